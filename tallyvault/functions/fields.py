@@ -5,6 +5,8 @@ decides what is valid and the cast only converts. Patterns end in `\\z`, as `$`
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,12 +22,23 @@ DATE = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 def strip_line(line: Column) -> Column:
     """The line without trailing white space. Leading white space belongs to the first field."""
-    return F.rtrim(line, F.lit(WHITE_SPACE))
+    # Trimming a set of characters decodes the whole line, so it is left to the lines that need it.
+    ends_in_space = reduce(or_, [line.endswith(character) for character in WHITE_SPACE])
+    return F.when(ends_in_space, F.rtrim(line, F.lit(WHITE_SPACE))).otherwise(line)
 
 
-def split_fields(line: Column, needed: int | None = None) -> Column:
-    """The fields of a stripped line. Given `needed`, whatever follows that many fields is left in one piece."""
-    return F.split(line, ",", -1 if needed is None else needed + 1)
+def field_at(line: Column, index: int) -> Column:
+    """The field at `index`, from 0, of a line that has it. Unlike a split it copies nothing else of the line."""
+    return F.substring_index(F.substring_index(line, ",", index + 1), ",", -1)
+
+
+def has_fields(line: Column, count: int) -> Column:
+    """Whether the line has at least `count` fields, for a `count` of two or more."""
+    return F.octet_length(F.substring_index(line, ",", count - 1)) < F.octet_length(line)
+
+
+def count_fields(line: Column) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
 
 
 def decode_flag(text: Column) -> Column:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
 from tallyvault.functions.calendar import WEEK, each_offset
-from tallyvault.operators.trailing import FEATURE_KEY, dated, trailing_count, with_total
+from tallyvault.operators.trailing import trailing_count
+from tallyvault.operators.user_days import FEATURE_KEY, dated, sum_before, with_day_features
 from tallyvault.schemas import schema_of
 from tallyvault.sources.files import Location
 from tallyvault.sources.scratch import Scratch
@@ -91,7 +92,12 @@ class FeatureTable:
             is_present = F.coalesce(F.max("is_present"), F.lit(True))
             return part.groupBy(*FEATURE_KEY).agg(F.max("old_total").alias("old_total"), is_present.alias("is_present"))
 
-        revised = with_total(rows.unionByName(changes, allowMissingColumns=True), settle, F.col("is_present"), WEEK)
+        revised = with_day_features(
+            rows.unionByName(changes, allowMissingColumns=True),
+            prepare=settle,
+            measures={"cnt_daily": F.count_if(F.col("transaction_id").isNotNull() & F.col("is_present"))},
+            features={"total": sum_before("cnt_daily", WEEK)},
+        )
         return self._placed(revised).where(F.col(self._period).cast("string").isin(reached)), reached
 
     def _placed(self, features: DataFrame) -> DataFrame:

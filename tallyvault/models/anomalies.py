@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyvault.operators.ordering import number_rows
 from tallyvault.operators.skew import per_key
-from tallyvault.operators.trailing import USER_DAY, dated
+from tallyvault.operators.user_days import USER_DAY, dated
 from tallyvault.schemas import AMOUNT
 from tallyvault.sources.scratch import Scratch
 

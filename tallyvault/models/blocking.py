@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyvault.functions.calendar import WEEK
-from tallyvault.operators.skew import HotKeys
-from tallyvault.operators.trailing import USER_DAY, over_user_days, sum_before
+from tallyvault.operators.user_days import sum_before, with_day_features
 from tallyvault.schemas import AMOUNT, CATEGORY, REGULAR_CATEGORIES
 
 USUAL_PACE_DAYS = 8 * WEEK
@@ -22,8 +21,11 @@ PREDICTORS = [
 def with_predictors(transactions: DataFrame) -> DataFrame:
     """The transactions that have a date, repeats included, with the `PREDICTORS`, which are never null."""
     rows = transactions.where(F.col("date").isNotNull())
-    look_back = {"last_week": sum_before("cnt_daily", WEEK), "last_weeks": sum_before("cnt_daily", USUAL_PACE_DAYS)}
-    counts = over_user_days(rows, lambda daily: daily.withColumns(look_back).drop("cnt_daily"))
+    counted = with_day_features(
+        rows,
+        measures={"cnt_daily": F.count_distinct("transaction_id")},
+        features={"last_week": sum_before("cnt_daily", WEEK), "last_weeks": sum_before("cnt_daily", USUAL_PACE_DAYS)},
+    )
     log_last_week = F.log1p(F.zeroifnull("last_week"))
     log_usual_week = F.log1p(F.zeroifnull("last_weeks") * WEEK / USUAL_PACE_DAYS)
     size = F.abs(F.zeroifnull(AMOUNT).cast("double"))
@@ -34,5 +36,5 @@ def with_predictors(transactions: DataFrame) -> DataFrame:
         F.greatest(log_last_week - log_usual_week, F.lit(0.0)),
         *[F.col(CATEGORY).eqNullSafe(category) for category in REGULAR_CATEGORIES],
     ]
-    joined = HotKeys(rows, "user_id").join(rows, counts, USER_DAY, "left")
-    return joined.select(*rows.columns, *[value.cast("double").alias(name) for name, value in zip(PREDICTORS, predictors)])
+    named = [value.cast("double").alias(name) for name, value in zip(PREDICTORS, predictors, strict=True)]
+    return counted.select(*rows.columns, *named)

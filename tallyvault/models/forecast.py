@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyvault.functions.calendar import WEEK, each_offset
 from tallyvault.models.logistic import as_vector, linear_term
-from tallyvault.operators.trailing import over_user_days
+from tallyvault.operators.user_days import over_user_days
 
 # The predictors are a user's mean weekly counts over these numbers of weeks.
 LOOK_BACK_WEEKS = (1, 4, 13, 52)

@@ -85,11 +85,11 @@ def _spans_in_force(spans: DataFrame) -> DataFrame:
     """Cut each agreement's spans wherever one of them starts or ends, and keep the version in force on each piece."""
     # Of versions with the same span only one can be in force, so the number of months bounds the window.
     candidates = greatest_per_key(spans, [KEY, "since", "until"], PRECEDENCE)
-    all_bounds = F.flatten(F.collect_list(F.array("since", "until")).over(Window.partitionBy(KEY)))
+    all_bounds = F.array_union(*[F.collect_set(bound).over(Window.partitionBy(KEY)) for bound in ("since", "until")])
     own_bounds = F.filter("all_bounds", lambda bound: bound.between(F.col("since"), F.col("until")))
     pieces = (
         candidates.withColumn("all_bounds", all_bounds)
-        .withColumn("bounds", F.sort_array(F.array_distinct(own_bounds)))
+        .withColumn("bounds", F.sort_array(own_bounds))
         .drop("all_bounds", "since", "until")
         .select("*", F.posexplode("bounds").alias("piece", "since"))
         .withColumn("until", F.get("bounds", F.col("piece") + 1))

@@ -65,7 +65,7 @@ def redundant_versions(history: DataFrame) -> DataFrame:
     """The versions that changed no tracked attribute, with the `previous_sk` that they repeat."""
     return (
         _in_order(history)
-        .with_neighbours(["sk", *TRACKED_ATTRIBUTES])
+        .with_previous()
         .where(~differs_from("previous", TRACKED_ATTRIBUTES))
         .select(*AGREEMENTS.names, F.col("previous.sk").alias("previous_sk"))
     )
@@ -77,7 +77,7 @@ def run_positions(history: DataFrame) -> DataFrame:
     position = F.when(starts & ends, "single").when(starts, "first").when(ends, "last").otherwise("interior")
     return (
         _in_order(history)
-        .with_neighbours(TRACKED_ATTRIBUTES)
+        .with_neighbours()
         .select("sk", KEY, starts.alias("is_run_start"), ends.alias("is_run_end"), position.alias("run_position"))
     )
 
@@ -86,7 +86,7 @@ def attribute_changes(history: DataFrame) -> DataFrame:
     """The versions that changed something, with the old values and a flag per attribute."""
     return (
         _in_order(history)
-        .with_neighbours(TRACKED_ATTRIBUTES)
+        .with_previous()
         .where(F.col("previous").isNotNull() & differs_from("previous", TRACKED_ATTRIBUTES))
         .select(
             "sk",
@@ -107,16 +107,16 @@ def violations(history: DataFrame) -> DataFrame:
     inverted = complete.where(F.col(START) > F.col(END)).select(
         "sk", F.lit("inverted").alias("violation"), KEY, F.datediff(START, END).alias("day_count")
     )
-    days_between = F.datediff(F.col("next")[START], END) - 1
+    days_between = F.datediff(START, F.col("previous")[END]) - 1
     misfits = (
         OrderedGroups(complete, KEY, [START, END, "sk"])
-        .with_neighbours(["sk", START])
+        .with_previous()
         .where(days_between != 0)
         .select(
-            "sk",
+            F.col("previous.sk").alias("sk"),
             F.when(days_between > 0, "gap").otherwise("overlap").alias("violation"),
             KEY,
-            F.col("next.sk").alias("next_sk"),
+            F.col("sk").alias("next_sk"),
             F.abs(days_between).alias("day_count"),
         )
     )
@@ -131,7 +131,7 @@ def compaction_effect(history: DataFrame) -> DataFrame:
     """
     is_break = F.col("previous").isNotNull() & ~F.datediff(START, F.col("previous")[END]).eqNullSafe(1)
     collapsed = _collapse(
-        _in_order(history).with_runs(TRACKED_ATTRIBUTES, previous_columns=[END]),
+        _in_order(history).with_runs(TRACKED_ATTRIBUTES),
         [],
         F.count_if(is_break).alias("breaks"),
         F.count_if(is_break & F.col("is_run_start")).alias("kept_breaks"),

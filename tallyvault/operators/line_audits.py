@@ -4,18 +4,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyvault.formats import CsvFormat
-from tallyvault.functions.fields import DECODERS, decode_flag, strip_line
-from tallyvault.operators.validation import field, is_blank, with_fields
+from tallyvault.functions.fields import DECODERS, count_fields, decode_flag
+from tallyvault.operators.validation import field, is_blank, is_complete, with_stripped
 
 
 def layout(lines: DataFrame, csv: CsvFormat) -> DataFrame:
     """Per file: the state of its header, and how many lines are blank or have too few, enough or too many fields."""
     is_header = F.col("line_no") == 0
     # Java's (?i) ignores ASCII case only. A byte order mark may come first.
-    header_fits = F.bool_and(F.when(is_header, strip_line(F.col("line_text")).rlike(rf"\A﻿?(?i){csv.header}\z")))
-    width = F.when(~is_header & ~is_blank(), F.size("fields"))
+    header_fits = F.bool_and(F.when(is_header, F.col("stripped").rlike(rf"\A\uFEFF?(?i){csv.header}\z")))
+    width = F.col("width")
     return (
-        with_fields(lines)
+        with_stripped(lines)
+        .withColumn("width", F.when(~is_header & ~is_blank(), count_fields(F.col("stripped"))))
         .groupBy("file_name")
         .agg(
             F.when(header_fits, "expected").when(~header_fits, "other").otherwise("absent").alias("header_state"),
@@ -61,4 +62,4 @@ def field_quality(lines: DataFrame, csv: CsvFormat) -> DataFrame:
 
 
 def _complete_lines(lines: DataFrame, csv: CsvFormat) -> DataFrame:
-    return with_fields(lines.where(F.col("line_no") != 0), csv.field_count).where(F.size("fields") >= csv.field_count)
+    return with_stripped(lines.where(F.col("line_no") != 0)).where(is_complete(csv))

@@ -35,96 +35,107 @@ def differs_from(neighbour: str, columns: Sequence[str]) -> Column:
 class OrderedGroups:
     """The rows of each `key` in the order of the columns `order`, which together must be unique.
 
-    A plain window sorts a whole group in one task. Here a hot group is cut, at sampled rows, into
+    A plain window sorts a whole group in one task. Here a hot group is cut, after sampled rows, into
     consecutive slices that are sorted in parallel. What crosses a cut (a neighbour, a running count)
-    is passed on through a table with one row per slice. Without hot groups it is the plain window.
+    is passed on through a table with one entry per slice. Without hot groups it is the plain window.
     """
 
     def __init__(self, rows: DataFrame, key: str, order: Sequence[str]):
-        self.key = key
-        self.order = list(order)
+        self._key = key
+        self._order = list(order)
         self._hot = HotKeys(rows, key)
-        self._slice = [key, "_slice"] if self._hot else [key]
-        self._rows = self._cut(rows) if self._hot else rows
+        self._slice = [key]
+        self._rows = rows
+        if self._hot:
+            self._slice = [key, "_slice"]
+            self._cuts, self._rows = self._cut(rows)
         self._in_slice = Window.partitionBy(*self._slice).orderBy(*ascending(order))
-        self._over_slices = Window.partitionBy(key).orderBy("_slice")
 
-    def with_neighbours(self, columns: Sequence[str]) -> DataFrame:
-        """Add the structs `previous` and `next` with the neighbours' `columns`, null at a group's ends."""
-        return self._neighbours(columns).drop("_slice")
+    def with_previous(self) -> DataFrame:
+        """Add the struct `previous` with the order columns of the row before, null on a group's first row."""
+        return self._with_previous(self._rows).drop("_slice")
 
-    def with_runs(self, attributes: Sequence[str], previous_columns: Sequence[str] = ()) -> DataFrame:
+    def with_neighbours(self) -> DataFrame:
+        """Like `with_previous`, and add the row after as `next`."""
+        row = F.struct(*self._order)
+        paired = self._with_previous(self._rows.withColumn("next", F.lead(row).over(self._in_slice)))
+        if not self._hot:
+            return paired
+        after_cuts = (
+            self._hot.hot_rows(self._rows)
+            .groupBy(self._key, (F.col("_slice") - 1).alias("_slice"))
+            .agg(F.min(self._sort_key()).alias("_after"))
+        )
+        return (
+            join_null_safe(paired, _pinned(after_cuts), self._slice, "left")
+            .withColumn("next", F.coalesce("next", self._row_of(F.col("_after"))))
+            .drop("_slice", "_after")
+        )
+
+    def with_runs(self, attributes: Sequence[str]) -> DataFrame:
         """Divide each group into runs: longest stretches of consecutive rows with equal `attributes`.
 
-        Adds `run_no`, which counts a group's runs from 1, `is_run_start`, `position`, which grows
-        along the group, and `previous` with the `previous_columns` of the row before.
+        Adds `previous`, `is_run_start`, `run_no`, which counts a group's runs from 1, and `position`,
+        which grows along the group.
         """
+        starts_run = differs_from("previous", attributes)
         so_far = self._in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         runs = (
-            self._neighbours([*attributes, *previous_columns])
-            .drop("next")
-            .withColumn("is_run_start", differs_from("previous", attributes))
+            self._with_previous(self._rows)
+            .withColumn("is_run_start", starts_run)
             .withColumns({"run_no": F.count_if("is_run_start").over(so_far), "position": F.count("*").over(so_far)})
         )
         if not self._hot:
             return runs
+        runs_so_far = F.sum("runs").over(Window.partitionBy(self._key).orderBy("_slice"))
         earlier_runs = (
-            self._hot.hot_rows(runs)
+            self._with_previous(self._hot.hot_rows(self._rows))
             .groupBy(*self._slice)
-            .agg(F.count_if("is_run_start").alias("runs"))
-            .select(*self._slice, (F.sum("runs").over(self._over_slices) - F.col("runs")).alias("_earlier_runs"))
+            .agg(F.count_if(starts_run).alias("runs"))
+            .select(*self._slice, (runs_so_far - F.col("runs")).alias("_earlier_runs"))
         )
         return (
-            join_null_safe(runs, F.broadcast(earlier_runs), self._slice, "left")
-            .withColumn("run_no", F.col("run_no") + F.coalesce("_earlier_runs", F.lit(0)))
-            .withColumn("position", F.col("position") + F.shiftleft(F.col("_slice").cast("long"), 40))
+            join_null_safe(runs, _pinned(earlier_runs), self._slice, "left")
+            .withColumn("run_no", F.col("run_no") + F.zeroifnull("_earlier_runs"))
+            .withColumn("position", F.col("position") + F.shiftleft(F.col("_slice").cast("long"), ROW_INDEX_BITS))
             .drop("_slice", "_earlier_runs")
         )
 
-    def _neighbours(self, columns: Sequence[str]) -> DataFrame:
-        row = F.struct(*columns)
-        paired = self._rows.withColumns(
-            {"previous": F.lag(row).over(self._in_slice), "next": F.lead(row).over(self._in_slice)}
-        )
+    def _with_previous(self, rows: DataFrame) -> DataFrame:
+        paired = rows.withColumn("previous", F.lag(F.struct(*self._order)).over(self._in_slice))
         if not self._hot:
             return paired
-        across_cuts = (
-            self._hot.hot_rows(self._rows)
-            .groupBy(*self._slice)
-            .agg(F.min_by(row, self._sort_key()).alias("first"), F.max_by(row, self._sort_key()).alias("last"))
-            .select(
-                *self._slice,
-                F.lag("last").over(self._over_slices).alias("_before"),
-                F.lead("first").over(self._over_slices).alias("_after"),
-            )
-        )
-        return (
-            join_null_safe(paired, _pinned(across_cuts), self._slice, "left")
-            .withColumns({"previous": F.coalesce("previous", "_before"), "next": F.coalesce("next", "_after")})
-            .drop("_before", "_after")
-        )
+        # The row before a slice's first is the cut point itself.
+        before_slice = self._row_of(F.get("_cuts", F.col("_slice") - 1))
+        with_cuts = join_null_safe(paired, self._cuts, [self._key], "left")
+        return with_cuts.withColumn("previous", F.coalesce("previous", before_slice)).drop("_cuts")
 
-    def _cut(self, rows: DataFrame) -> DataFrame:
-        """Add `_slice`: the number of the group's cut points that sort before the row."""
+    def _cut(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The sorted `_cuts` of each hot group, and `rows` with `_slice`, the number of cuts before each."""
         slice_rows = max(2, self._hot.threshold // SLICES_PER_HOT_KEY, 2 * self._hot.estimated_rows // MAX_CUTS)
-        cuts = (
+        cuts = _pinned(
             self._hot.hot_rows(rows.sample(1 / slice_rows, seed=0))
             .limit(MAX_CUTS)
-            .groupBy(self.key)
+            .groupBy(self._key)
             .agg(F.sort_array(F.collect_list(self._sort_key())).alias("_cuts"))
         )
-        sliced = join_null_safe(rows, _pinned(cuts), [self.key], "left").withColumn("_slice", F.lit(0))
+        sliced = join_null_safe(rows, cuts, [self._key], "left").withColumns(
+            {"_slice": F.lit(0), "_sort_key": F.when(F.col("_cuts").isNotNull(), self._sort_key())}
+        )
         # A binary search of the cut points, one bit of the slice number at a time.
         expected_cuts = self._hot.estimated_rows // slice_rows + 1
         for bit in reversed(range((2 * expected_cuts).bit_length())):
             further = F.col("_slice") + (1 << bit)
-            is_past = F.get("_cuts", further - 1) < self._sort_key()
+            is_past = F.get("_cuts", further - 1) < F.col("_sort_key")
             sliced = sliced.withColumn("_slice", F.when(is_past, further).otherwise(F.col("_slice")))
-        return sliced.drop("_cuts")
+        return cuts, sliced.drop("_cuts", "_sort_key")
 
     def _sort_key(self) -> Column:
         """One value that compares as the rows sort."""
-        return F.struct(*[part for name in self.order for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))])
+        return F.struct(*[part for name in self._order for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))])
+
+    def _row_of(self, sort_key: Column) -> Column:
+        return sort_key.dropFields(*[f"no_{name}" for name in self._order])
 
 
 def _pinned(bounded: DataFrame) -> DataFrame:

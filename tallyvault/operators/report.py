@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tallyvault.functions.calendar import WEEK, each_offset, month_of
 from tallyvault.operators.joins import join_null_safe
 from tallyvault.operators.skew import salted_join
-from tallyvault.operators.trailing import USER_DAY, trailing_totals
+from tallyvault.operators.trailing import trailing_totals
+from tallyvault.operators.user_days import USER_DAY
 from tallyvault.schemas import AMOUNT, CATEGORY
 
 PAIR = [CATEGORY, "user_id"]

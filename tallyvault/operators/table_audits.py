@@ -1,11 +1,11 @@
 """Checks of the stored tables for what silently changes the report: dropped rows and repeated keys."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyvault.operators.joins import unequal_copies
 from tallyvault.operators.report import PAIR, summed, unblocked, user_status
-from tallyvault.operators.skew import per_key
+from tallyvault.operators.skew import HotKeys
 from tallyvault.schemas import AMOUNT, CATEGORY, TRANSACTION_COLUMNS
 
 
@@ -74,13 +74,15 @@ def repeated_transaction_ids(transactions: DataFrame) -> DataFrame:
         .otherwise("changed_values")
     )
     identified = transactions.where(F.col("transaction_id").isNotNull())
-    return per_key(identified, "transaction_id", _count_repeats).withColumn("repeat_kind", repeat_kind)
-
-
-def _count_repeats(transactions: DataFrame) -> DataFrame:
-    variants = transactions.groupBy(*TRANSACTION_COLUMNS).agg(F.count("*").alias("row_count"))
+    hot = HotKeys(identified, "transaction_id")
+    # Most ids occur once, and are dropped after one shuffle. A hot id is known to repeat and skips the window.
+    rows_of_id = F.count("*").over(Window.partitionBy("transaction_id"))
+    repeated = hot.other_rows(identified).withColumn("rows", rows_of_id).where(F.col("rows") > 1).drop("rows")
     return (
-        variants.groupBy("transaction_id")
+        repeated.unionByName(hot.hot_rows(identified))
+        .groupBy(*TRANSACTION_COLUMNS)
+        .agg(F.count("*").alias("row_count"))
+        .groupBy("transaction_id")
         .agg(
             *summed("row_count"),
             F.count("*").alias("variant_count"),
@@ -88,6 +90,7 @@ def _count_repeats(transactions: DataFrame) -> DataFrame:
             F.count_distinct("date").alias("date_count"),
         )
         .where(F.col("row_count") > 1)
+        .withColumn("repeat_kind", repeat_kind)
     )
 
 

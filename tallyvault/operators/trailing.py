@@ -1,125 +1,107 @@
-"""Look-back features: what a user did in the days before a transaction.
+"""Look-back features: what a user did in the days before a transaction. The same day never counts."""
 
-A user's *daily count* is their number of distinct transaction ids on a day, blocked or not. Windows
-run over one row per user and day, so the calendar bounds them however many transactions a user has.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyvault.functions.calendar import WEEK, days_before, each_offset, within_days_before
-from tallyvault.operators.ordering import ascending
 from tallyvault.operators.skew import HotKeys, per_key
+from tallyvault.operators.user_days import (
+    FEATURE_KEY,
+    USER_DAY,
+    by_day,
+    dated,
+    days_since_previous,
+    in_feature_order,
+    over_user_days,
+    sum_before,
+    with_day_features,
+)
 from tallyvault.schemas import AMOUNT, CATEGORY, TRANSACTION_COLUMNS
 
-USER_DAY = ["user_id", "date"]
-FEATURE_KEY = ["transaction_id", *USER_DAY]
-
-
-def dated(transactions: DataFrame) -> DataFrame:
-    """The rows that have both a user and a date."""
-    return transactions.where(F.col("user_id").isNotNull() & F.col("date").isNotNull())
 
+def trailing_count(transactions: DataFrame, days: int = WEEK, ordered: bool = False) -> DataFrame:
+    """Each distinct transaction id, user and date with `total`, the user's daily counts of the `days` days before.
 
-def sum_before(column: Column | str, days: int) -> Column:
-    """The sum of `column` over the user's `days` previous days, or 0."""
-    return F.zeroifnull(F.sum(column).over(days_before(days, "user_id")))
+    An id used on two days counts twice. For `ordered`, see `with_day_features`.
+    """
+    return with_day_features(
+        dated(transactions).select(*FEATURE_KEY),
+        prepare=lambda rows: rows.distinct(),
+        measures={"cnt_daily": F.count("transaction_id")},
+        features={"total": sum_before("cnt_daily", days)},
+        ordered=ordered,
+    )
 
 
-def in_feature_order(features: DataFrame) -> DataFrame:
-    """Sort by user and date. The id comes third so that the sort can split one large user-day."""
-    return features.orderBy(*ascending([*USER_DAY, "transaction_id"]))
+def trailing_totals(transactions: DataFrame, days: int = WEEK) -> DataFrame:
+    """The `total` of `trailing_count`, once per user and transaction day."""
+    total = sum_before("cnt_daily", days).alias("total")
+    return over_user_days(transactions, lambda daily: daily.select(*USER_DAY, total))
 
 
-def daily_counts(transactions: DataFrame) -> DataFrame:
-    """`cnt_daily` per user and date. A null user or date groups like any other value."""
-    return transactions.groupBy(*USER_DAY).agg(F.count_distinct("transaction_id").alias("cnt_daily"))
+def trailing_count_by_range_join(transactions: DataFrame, days: int = WEEK) -> DataFrame:
+    """`trailing_count` worked out by adding up the pairs of days and joining the sums back, as a cross-check."""
+    keys = dated(transactions).select(*FEATURE_KEY)
+    totals = contributing_days(keys, days).groupBy(*USER_DAY).agg(F.zeroifnull(F.sum("cnt_daily")).alias("total"))
+    return HotKeys(keys, "user_id").join(keys.distinct(), totals, USER_DAY).select(*FEATURE_KEY, "total")
 
 
-def over_user_days(transactions: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply `compute`, which treats each user on their own, to the daily counts of the dated rows."""
-    return per_key(dated(transactions).select(*FEATURE_KEY), "user_id", lambda rows: compute(daily_counts(rows)))
+def trailing_distinct_count(transactions: DataFrame, days: int = WEEK) -> DataFrame:
+    """Like `trailing_count`, but ids are distinct over the whole window and rows without user or date get 0.
 
+    The rows come ordered by user and date, nulls last.
+    """
+    totals = with_day_features(
+        transactions.select(*FEATURE_KEY),
+        prepare=_with_days_to_reuse,
+        measures=_reuse_measures(days),
+        features={"total": sum_before("cnt_daily", days) - _counted_again(days)},
+        ordered=True,
+    )
+    return in_feature_order(totals.select(*FEATURE_KEY, F.zeroifnull("total").alias("total")))
 
-def trailing_totals(transactions: DataFrame, days: int = WEEK) -> DataFrame:
-    """`total` per user and transaction day: the sum of the daily counts of the `days` days before."""
-    total = sum_before("cnt_daily", days).alias("total")
-    return over_user_days(transactions, lambda daily: daily.select(*USER_DAY, total))
 
+def total_disagreements(transactions: DataFrame, days: int = WEEK) -> DataFrame:
+    """The user-days on which reused ids make the `summed_total` exceed the `distinct_total`."""
 
-def with_total(rows: DataFrame, one_per_key: Callable[[DataFrame], DataFrame], counts: Column, days: int) -> DataFrame:
-    """Reduce dated `rows` to `one_per_key`, and add `total`: the user's earlier rows that have an id and `counts`.
+    def compare(rows: DataFrame) -> DataFrame:
+        measures = [value.alias(name) for name, value in _reuse_measures(days).items()]
+        daily = _with_days_to_reuse(rows).groupBy(*USER_DAY).agg(*measures)
+        return daily.select(*USER_DAY, sum_before("cnt_daily", days).alias("summed_total"), _counted_again(days).alias("excess"))
 
-    Ordinary users take one shuffle and a window over their rows. A hot user's rows stay spread out:
-    the window runs over that user's daily counts, and its result is joined back.
-    """
-    hot = HotKeys(rows, "user_id")
-    count = F.count_if(F.col("transaction_id").isNotNull() & counts)
-    total = count.over(days_before(days, "user_id"))
-    if not hot:
-        return one_per_key(rows.repartition("user_id")).withColumn("total", total)
-    ordinary = one_per_key(hot.other_rows(rows).repartition("user_id")).withColumn("total", total)
-    heavy = one_per_key(hot.hot_rows(rows))
-    daily = heavy.groupBy(*USER_DAY).agg(count.alias("cnt_daily"))
-    totals = daily.select(*USER_DAY, sum_before("cnt_daily", days).alias("total"))
-    return ordinary.unionByName(hot.join(heavy, totals, USER_DAY))
+    return (
+        per_key(dated(transactions).select(*FEATURE_KEY), "user_id", compare)
+        .where(F.col("excess") > 0)
+        .select(*USER_DAY, "summed_total", (F.col("summed_total") - F.col("excess")).alias("distinct_total"))
+    )
 
 
-def trailing_count(transactions: DataFrame, days: int = WEEK) -> DataFrame:
-    """`total` for each distinct transaction id, user and date. An id used on two days counts twice."""
-    return with_total(dated(transactions).select(*FEATURE_KEY), lambda rows: rows.distinct(), F.lit(True), days)
+def _with_days_to_reuse(rows: DataFrame) -> DataFrame:
+    """The distinct `rows`, with the number of days until their user next uses the same id."""
+    same_id = Window.partitionBy("user_id", "transaction_id").orderBy("date")
+    days_to_reuse = F.when(F.col("transaction_id").isNotNull(), F.datediff(F.lead("date").over(same_id), "date"))
+    return rows.distinct().withColumn("days_to_reuse", days_to_reuse)
 
 
-def trailing_count_by_range_join(transactions: DataFrame, days: int = WEEK) -> DataFrame:
-    """`trailing_count` worked out from the pairs of days instead of a window frame, as a cross-check."""
-    keys = dated(transactions).select(*FEATURE_KEY)
-    totals = contributing_days(keys, days).groupBy(*USER_DAY).agg(F.zeroifnull(F.sum("cnt_daily")).alias("total"))
-    return HotKeys(keys, "user_id").join(keys.distinct(), totals, USER_DAY).select(*FEATURE_KEY, "total")
+def _reuse_measures(days: int) -> dict[str, Column]:
+    """A day's count, and `reused`, whose element `k` counts the day's ids that come back in fewer than `k` days."""
+    reused = F.array(*[F.count_if(F.col("days_to_reuse") < k) for k in range(1, days + 1)])
+    return {"cnt_daily": F.count("transaction_id"), "reused": reused}
 
 
-def both_totals(keys: DataFrame, days: int) -> DataFrame:
-    """Per user and day of the distinct, dated `keys`: `summed_total` and `distinct_total` of the days before.
+def _counted_again(days: int) -> Column:
+    """By how much the window's summed counts exceed its distinct ids. No set of ids is built for that.
 
-    An id counts once in a window if it is only counted on its last day there. So a day's id is left out
-    of the window `k` days later if it comes back in fewer than `k` days. No set of ids is ever built.
+    An id of `k` days ago is counted again in the window exactly if it comes back in fewer than `k` days.
     """
-    same_id = Window.partitionBy("user_id", "transaction_id").orderBy("date")
-    days_to_reuse = F.datediff(F.lead("date").over(same_id), "date")
-    has_id = F.col("transaction_id").isNotNull()
-    reused_within = [F.count_if(has_id & (F.col("days_to_reuse") < k)) for k in range(1, days + 1)]
-    daily = (
-        keys.withColumn("days_to_reuse", days_to_reuse)
-        .groupBy(*USER_DAY)
-        .agg(F.count("transaction_id").alias("cnt_daily"), F.array(*reused_within).alias("reused"))
-    )
     day_with_reuse = F.when(F.element_at("reused", days) > 0, F.struct("date", "reused"))
-    counted_again = F.aggregate(
-        "days_with_reuse",
+    return F.aggregate(
+        F.collect_list(day_with_reuse).over(days_before(days, "user_id")),
         F.lit(0).cast("long"),
         lambda count, day: count + F.element_at(day["reused"], F.datediff("date", day["date"])),
     )
-    return daily.select(
-        *USER_DAY,
-        sum_before("cnt_daily", days).alias("summed_total"),
-        F.collect_list(day_with_reuse).over(days_before(days, "user_id")).alias("days_with_reuse"),
-    ).select(*USER_DAY, "summed_total", (F.col("summed_total") - counted_again).alias("distinct_total"))
-
-
-def trailing_distinct_count(transactions: DataFrame, days: int = WEEK) -> DataFrame:
-    """Like `trailing_count`, but ids are distinct over the whole window and rows without user or date get 0."""
-    rows = transactions.select(*FEATURE_KEY)
-    totals = per_key(dated(rows), "user_id", lambda part: both_totals(part.distinct(), days))
-    joined = HotKeys(rows, "user_id").join(rows.distinct(), totals, USER_DAY, "left")
-    return joined.select(*FEATURE_KEY, F.zeroifnull("distinct_total").alias("total"))
-
-
-def total_disagreements(transactions: DataFrame, days: int = WEEK) -> DataFrame:
-    """The user-days on which reused ids make the summed and the distinct total differ."""
-    rows = dated(transactions).select(*FEATURE_KEY)
-    totals = per_key(rows, "user_id", lambda part: both_totals(part.distinct(), days))
-    return totals.where(F.col("summed_total") != F.col("distinct_total"))
 
 
 def contributing_days(transactions: DataFrame, days: int = WEEK) -> DataFrame:
@@ -156,17 +138,14 @@ def daily_series(transactions: DataFrame, days: int = WEEK) -> DataFrame:
 
 def snapshot(transactions: DataFrame, user_ids: DataFrame, as_of: Column, days: int = WEEK) -> DataFrame:
     """For each of `user_ids`, the `total` on the day `as_of` and their last transaction date before it."""
-    in_window = within_days_before(as_of, days) & F.col("transaction_id").isNotNull()
+    day_and_id = [F.when(within_days_before(as_of, days), F.col(name)) for name in ("date", "transaction_id")]
     per_user = (
         transactions.where(F.col("date") < as_of)
         .groupBy("user_id")
-        .agg(
-            F.count_distinct(F.when(in_window, F.col("date")), F.when(in_window, F.col("transaction_id"))).alias("ids"),
-            F.max("date").alias("last_date"),
-        )
+        .agg(F.count_distinct(*day_and_id).alias("total"), F.max("date").alias("last_date"))
     )
     return user_ids.join(per_user, "user_id", "left").select(
-        "user_id", as_of.alias("as_of_date"), F.zeroifnull("ids").alias("total"), "last_date"
+        "user_id", as_of.alias("as_of_date"), F.zeroifnull("total").alias("total"), "last_date"
     )
 
 
@@ -175,8 +154,8 @@ def activity_spells(transactions: DataFrame, days: int = WEEK) -> DataFrame:
 
     def collapse(daily: DataFrame) -> DataFrame:
         return (
-            daily.withColumn("pause", _days_since_previous())
-            .withColumn("spell", F.count_if(F.col("pause") > days).over(_by_day()))
+            daily.withColumn("pause", days_since_previous())
+            .withColumn("spell", F.count_if(F.col("pause") > days).over(by_day()))
             .groupBy("user_id", "spell")
             .agg(
                 F.min("date").alias("first_date"),
@@ -192,36 +171,29 @@ def activity_spells(transactions: DataFrame, days: int = WEEK) -> DataFrame:
 def wide_features(transactions: DataFrame, count_days: Sequence[int] = (1, WEEK, 30), days: int = WEEK) -> DataFrame:
     """Per transaction: counts over `count_days`; amount, blocked rows and categories over `days`; and recency."""
 
-    def per_day(rows: DataFrame) -> DataFrame:
-        daily = (
-            rows.distinct()
-            .groupBy(*USER_DAY)
-            .agg(
-                F.count_distinct("transaction_id").alias("cnt_daily"),
-                F.sum(AMOUNT).alias("amount"),
-                F.count_if("is_blocked").alias("blocked"),
-                F.collect_set(CATEGORY).alias("categories"),
-            )
+    def one_per_key(rows: DataFrame) -> DataFrame:
+        variants = rows.distinct().groupBy(*FEATURE_KEY)
+        return variants.agg(
+            F.sum(AMOUNT).alias("amount"),
+            F.count_if("is_blocked").alias("blocked"),
+            F.collect_set(CATEGORY).alias("categories"),
         )
-        categories = F.array_distinct(F.flatten(F.collect_list("categories").over(days_before(days, "user_id"))))
-        return daily.select(
-            *USER_DAY,
-            *[sum_before("cnt_daily", length).alias(f"count_{length}d") for length in count_days],
-            sum_before("amount", days).alias(f"amount_{days}d"),
-            sum_before("blocked", days).alias(f"blocked_{days}d"),
-            F.size(categories).cast("long").alias(f"categories_{days}d"),
-            _days_since_previous().alias("days_since_previous"),
-        )
-
-    rows = dated(transactions).select(*TRANSACTION_COLUMNS)
-    features = per_key(rows, "user_id", per_day)
-    joined = HotKeys(rows, "user_id").join(rows.select(*FEATURE_KEY).distinct(), features, USER_DAY)
-    return joined.select("transaction_id", *features.columns)
-
-
-def _by_day() -> WindowSpec:
-    return Window.partitionBy("user_id").orderBy(F.unix_date("date"))
-
 
-def _days_since_previous() -> Column:
-    return F.datediff("date", F.lag("date").over(_by_day()))
+    recent_categories = F.array_distinct(F.flatten(F.collect_list("day_categories").over(days_before(days, "user_id"))))
+    return with_day_features(
+        dated(transactions).select(*TRANSACTION_COLUMNS),
+        prepare=one_per_key,
+        measures={
+            "cnt_daily": F.count("transaction_id"),
+            "day_amount": F.sum("amount"),
+            "day_blocked": F.sum("blocked"),
+            "day_categories": F.array_distinct(F.flatten(F.collect_set("categories"))),
+        },
+        features={
+            **{f"count_{length}d": sum_before("cnt_daily", length) for length in count_days},
+            f"amount_{days}d": sum_before("day_amount", days),
+            f"blocked_{days}d": sum_before("day_blocked", days),
+            f"categories_{days}d": F.size(recent_categories).cast("long"),
+            "days_since_previous": days_since_previous(),
+        },
+    ).drop("amount", "blocked", "categories")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyvault.errors import DataQualityError
 from tallyvault.formats import CsvFormat
-from tallyvault.functions.fields import DECODERS, decode_flag, split_fields, strip_line
+from tallyvault.functions.fields import DECODERS, decode_flag, field_at, has_fields, strip_line
 
 # The outcomes of a line.
 HEADER, BLANK, DROPPED, REJECTED, LOADED = "header", "blank", "dropped", "rejected", "loaded"
@@ -17,22 +17,27 @@ HEADER, BLANK, DROPPED, REJECTED, LOADED = "header", "blank", "dropped", "reject
 FILE = ["source_name", "file_name"]
 
 
-def with_fields(lines: DataFrame, needed: int | None = None) -> DataFrame:
-    """Add `fields`, the array of a line's fields.
+def _computed_once(value: Column) -> Column:
+    """`value` as the output of a generator, which keeps later filters from inlining it wherever they mention it."""
+    return F.explode(F.array(value))
 
-    It comes out of a generator so that later filters stay above it. Pushed below, they would split
-    the line again for each field that they mention.
-    """
-    return lines.withColumn("fields", F.explode(F.array(split_fields(strip_line(F.col("line_text")), needed))))
+
+def with_stripped(lines: DataFrame) -> DataFrame:
+    """Add `stripped`, the line without trailing white space."""
+    return lines.withColumn("stripped", _computed_once(strip_line(F.col("line_text"))))
 
 
 def field(csv: CsvFormat, name: str) -> Column:
-    """The text of the field `name`, or null on a line that is too short."""
-    return F.get("fields", csv.schema.names.index(name))
+    """The text of the field `name` on a complete line."""
+    return field_at(F.col("stripped"), csv.schema.names.index(name))
 
 
 def is_blank() -> Column:
-    return (F.size("fields") == 1) & (F.get("fields", 0) == "")
+    return F.col("stripped") == ""
+
+
+def is_complete(csv: CsvFormat) -> Column:
+    return has_fields(F.col("stripped"), csv.field_count)
 
 
 def decode_lines(lines: DataFrame, csv: CsvFormat, load_all: bool = False) -> DataFrame:
@@ -41,21 +46,21 @@ def decode_lines(lines: DataFrame, csv: CsvFormat, load_all: bool = False) -> Da
     A line with too few fields is always rejected. Otherwise one that the format does not want (blocked,
     inactive) is dropped without decoding it, unless `load_all` is set. `line_text` is kept on rejected lines only.
     """
-    is_complete = F.size("fields") >= csv.field_count
-    is_wanted = is_complete if load_all else is_complete & (F.col(csv.flag) == csv.wanted)
-    typed = {name: F.when(is_wanted, DECODERS[csv.schema[name].dataType](field(csv, name))) for name in csv.checked}
-    reason = F.when(is_blank(), None).when(~is_complete, "field_count").when(~is_wanted, None)
+    complete = F.col("is_complete")
+    wanted = complete if load_all else complete & (F.col(csv.flag) == csv.wanted)
+    reason = F.when(is_blank(), None).when(~complete, "field_count").when(~wanted, None)
     for name in csv.checked:
         reason = reason.when(F.isnull(name), name)
-    is_rejected = F.col("reason").isNotNull()
-    outcome = F.when(is_rejected, REJECTED).when(is_wanted, LOADED).when(is_complete, DROPPED).otherwise(BLANK)
+    rejected = F.col("reason").isNotNull()
+    outcome = F.when(rejected, REJECTED).when(wanted, LOADED).when(complete, DROPPED).otherwise(BLANK)
     return (
-        with_fields(lines, csv.field_count)
-        .withColumn(csv.flag, decode_flag(field(csv, csv.flag)))
-        .withColumns(typed)
-        .withColumn("reason", reason)
-        .withColumns({"outcome": outcome, "line_text": F.when(is_rejected, F.col("line_text"))})
-        .drop("fields")
+        with_stripped(lines)
+        .withColumns({"is_complete": is_complete(csv), csv.flag: decode_flag(field(csv, csv.flag))})
+        .withColumns({name: F.when(wanted, field(csv, name)) for name in csv.checked})
+        .withColumns({name: DECODERS[csv.schema[name].dataType](F.col(name)) for name in csv.checked})
+        .withColumn("reason", _computed_once(reason))
+        .withColumns({"outcome": outcome, "line_text": F.when(rejected, F.col("line_text"))})
+        .drop("stripped", "is_complete")
     )
 
 

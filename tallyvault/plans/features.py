@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvault.functions.calendar import WEEK
-from tallyvault.operators import trailing
+from tallyvault.operators import trailing, user_days
 from tallyvault.operators.report import active_users
 from tallyvault.sources.scratch import output_folder
 from tallyvault.sources.tables import create_table_if_absent, publish_table, read_table
@@ -20,11 +20,12 @@ def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_count(spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = WEEK) -> DataFrame:
     """For each transaction, how many transactions its user made in the seven days before.
 
-    Creates the table `trailing_count`, ordered by user and date, unless it exists already.
+    Creates the table `trailing_count` unless it exists already. It is ordered by user and date, and
+    users who are too large for one task have files of their own.
     """
     return create_table_if_absent(
         output_folder(spark, output_dir) / "trailing_count",
-        lambda: trailing.in_feature_order(trailing.trailing_count(_transactions(spark, data_dir), days)),
+        lambda: trailing.trailing_count(_transactions(spark, data_dir), days, ordered=True),
     )
 
 
@@ -35,12 +36,12 @@ def trailing_count_by_range_join(spark: SparkSession, data_dir: str, days: int =
 
 def trailing_distinct_count(spark: SparkSession, data_dir: str, days: int = WEEK) -> DataFrame:
     """For each transaction, the distinct ids of its user's whole previous week. No row is dropped."""
-    return trailing.in_feature_order(trailing.trailing_distinct_count(_transactions(spark, data_dir), days))
+    return trailing.trailing_distinct_count(_transactions(spark, data_dir), days)
 
 
 def daily_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table behind the feature: distinct transactions per user and day."""
-    return trailing.daily_counts(_transactions(spark, data_dir))
+    return user_days.daily_counts(_transactions(spark, data_dir))
 
 
 def trailing_window_days(spark: SparkSession, data_dir: str, days: int = WEEK) -> DataFrame:

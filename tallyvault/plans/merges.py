@@ -21,7 +21,7 @@ from tallyvault.incremental.users import UserTable
 from tallyvault.operators import feeds
 from tallyvault.operators.joins import join_null_safe
 from tallyvault.operators.timeline import is_placeable
-from tallyvault.operators.trailing import dated
+from tallyvault.operators.user_days import dated
 from tallyvault.plans.report import read_report_inputs
 from tallyvault.schemas import CATEGORY, TRANSACTION_COLUMNS, TRANSACTIONS, schema_of
 from tallyvault.sources.scratch import Scratch, output_folder

@@ -8,7 +8,7 @@ from tallyvault.functions.calendar import WEEK, each_offset, month_of
 from tallyvault.operators.feeds import is_usable_status
 from tallyvault.operators.report import unblocked
 from tallyvault.operators.skew import HotKeys
-from tallyvault.operators.trailing import USER_DAY, dated
+from tallyvault.operators.user_days import USER_DAY, dated
 from tallyvault.schemas import AMOUNT, schema_of
 from tallyvault.sources.scratch import output_folder
 from tallyvault.sources.versioned import VersionedTable

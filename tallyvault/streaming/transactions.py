@@ -6,7 +6,7 @@ from pyspark.sql.types import DateType, LongType, StringType
 
 from tallyvault.incremental.features import FeatureTable
 from tallyvault.operators.feeds import delay_days, has_transaction_id
-from tallyvault.operators.trailing import FEATURE_KEY, USER_DAY
+from tallyvault.operators.user_days import FEATURE_KEY, USER_DAY
 from tallyvault.schemas import TRANSACTION_COLUMNS, TRANSACTION_FEED, TRANSACTIONS, schema_of
 from tallyvault.sources.scratch import Scratch, output_folder
 from tallyvault.sources.versioned import VersionedTable

@@ -36,7 +36,7 @@ class FeatureTable:
         return self._table.last_step
 
     def has_period(self, start: date) -> bool:
-        return self._table.has_partition(start)
+        return str(start) in self._table.partitions
 
     def read(self) -> DataFrame:
         return self._table.read().drop(self._period)

@@ -1,9 +1,13 @@
-"""Predictors of whether the bank blocks a transaction. None uses a flag, or a row dated after its own."""
+"""The chance that the bank blocks a transaction. No predictor uses a flag, or a row dated after its own."""
 
-from pyspark.sql import DataFrame
+from datetime import date, timedelta
+
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyvault.functions.calendar import WEEK
+from tallyvault.models import logistic
 from tallyvault.operators.user_days import sum_before, with_day_features
 from tallyvault.schemas import AMOUNT, CATEGORY, REGULAR_CATEGORIES
 
@@ -19,22 +23,39 @@ PREDICTORS = [
 
 
 def with_predictors(transactions: DataFrame) -> DataFrame:
-    """The transactions that have a date, repeats included, with the `PREDICTORS`, which are never null."""
-    rows = transactions.where(F.col("date").isNotNull())
+    """All transactions, repeats included, with the `PREDICTORS`, which are never null."""
     counted = with_day_features(
-        rows,
+        transactions,
         measures={"cnt_daily": F.count_distinct("transaction_id")},
         features={"last_week": sum_before("cnt_daily", WEEK), "last_weeks": sum_before("cnt_daily", USUAL_PACE_DAYS)},
     )
-    log_last_week = F.log1p(F.zeroifnull("last_week"))
-    log_usual_week = F.log1p(F.zeroifnull("last_weeks") * WEEK / USUAL_PACE_DAYS)
+    log_last_week = _coarse_log(F.zeroifnull("last_week"))
+    log_usual_week = _coarse_log(F.zeroifnull("last_weeks") * WEEK / USUAL_PACE_DAYS)
     size = F.abs(F.zeroifnull(AMOUNT).cast("double"))
     predictors = [
-        F.log1p(size),
+        _coarse_log(size),
         size == 0,
         log_last_week,
         F.greatest(log_last_week - log_usual_week, F.lit(0.0)),
         *[F.col(CATEGORY).eqNullSafe(category) for category in REGULAR_CATEGORIES],
     ]
     named = [value.cast("double").alias(name) for name, value in zip(PREDICTORS, predictors, strict=True)]
-    return counted.select(*rows.columns, *named)
+    return counted.select(*transactions.columns, *named)
+
+
+def train(transactions: DataFrame, before: date) -> LogisticRegressionModel:
+    """Learn from the transactions dated `before` a day whose flag is known."""
+    examples = with_predictors(transactions.where(F.col("date") < before)).where(F.col("is_blocked").isNotNull())
+    return logistic.fit(examples, F.col("is_blocked"), PREDICTORS)
+
+
+def score(transactions: DataFrame, model: LogisticRegressionModel, since: date) -> DataFrame:
+    """The transactions dated `since` a day, with their chance of being blocked as `score`."""
+    in_reach = transactions.where(F.col("date") >= since - timedelta(days=USUAL_PACE_DAYS))
+    scored = with_predictors(in_reach).where(F.col("date") >= since)
+    return scored.select(*transactions.columns, logistic.chance(model, PREDICTORS).alias("score"))
+
+
+def _coarse_log(value: Column) -> Column:
+    """`ln(1 + value)` to the nearest quarter, so that the training examples collapse into few distinct ones."""
+    return F.rint(F.log1p(value) * 4) / 4

@@ -21,12 +21,16 @@ def linear_term(intercept: float, weights: Sequence[float], predictors: Sequence
 
 
 def fit(examples: DataFrame, label: Column, predictors: Sequence[str]) -> LogisticRegressionModel:
-    """Fit the boolean `label`. One neutral example of each class is added, so that any input gives a model."""
-    neutral = examples.sparkSession.range(2, numPartitions=1).withColumns(dict.fromkeys(predictors, F.lit(0)))
-    training = examples.select(label.cast("long").alias("label"), as_vector(predictors)).union(
-        neutral.select("id", as_vector(predictors))
-    )
-    return LogisticRegression(regParam=RIDGE, tol=1e-4, family="binomial").fit(training)
+    """Fit the boolean `label`. One neutral example of each class is added, so that any input gives a model.
+
+    Equal examples enter as one with a weight. With coarse predictors the optimiser then iterates over a
+    small table, however many examples there are.
+    """
+    weighted = examples.groupBy(label.cast("long").alias("label"), *predictors).agg(F.count("*").alias("weight"))
+    both_classes = examples.sparkSession.range(0, 2, numPartitions=1).toDF("label")
+    neutral = both_classes.withColumns({**dict.fromkeys(predictors, F.lit(0)), "weight": F.lit(1)})
+    training = weighted.unionByName(neutral).select("label", "weight", as_vector(predictors))
+    return LogisticRegression(regParam=RIDGE, tol=1e-4, family="binomial", weightCol="weight").fit(training)
 
 
 def chance(model: LogisticRegressionModel, predictors: Sequence[str]) -> Column:

@@ -1,10 +1,12 @@
-"""Joins and comparisons in which null is a value like any other."""
+"""Helpers for joins: null-safe keys, size-checked broadcasts, and the difference of two tables."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Like `left.join(right, on, how)`, except that a null key matches a null key."""
@@ -16,6 +18,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return joined.drop(*twins.values())
 
 
+def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """`lookup` evaluated once and marked for broadcast if it has at most `max_rows` rows; else as it is, to be shuffled."""
+    head = lookup.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows:
+        return lookup
+    return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
+
+
 def unequal_copies(left: DataFrame, right: DataFrame, left_count: str, right_count: str) -> DataFrame:
     """The rows that the two tables hold a different number of times, with both numbers.
 

@@ -115,28 +115,33 @@ def compare_reports(got: DataFrame, expected: DataFrame) -> DataFrame:
 
 
 def partial_reports(transactions: DataFrame, users: DataFrame, batch: Column) -> DataFrame:
-    """One partial result per `batch`, in a form that `merge_partials` combines.
+    """One partial result for each value of `batch`, which is labelled by its text, or `rest` if it is null.
 
     Distinct counts of batches cannot be added, so a partial keeps one row per category and user.
     """
     sums = of_active_users(user_sums(transactions, batch.alias("batch")), users)
-    return sums.select("batch", *PAIR, "sum_amount", F.array("batch").alias("batches"))
+    return sums.select(*PAIR, "sum_amount", F.coalesce(F.col("batch").cast("string"), F.lit("rest")).alias("batch"))
 
 
 def merge_partials(partials: DataFrame) -> DataFrame:
-    """Combine partial results into one, which can be merged again."""
-    return partials.groupBy(*PAIR).agg(*summed("sum_amount"), _union_of("batches").alias("batches"))
+    """Combine partial results into one with the same columns, which can be merged again.
+
+    Per category it has a row for each user, with their sum, and a row for each batch that went in.
+    """
+    user_row = F.struct("user_id", "sum_amount", F.lit(None).alias("batch"))
+    batch_row = F.struct(F.lit(None).alias("user_id"), F.lit(None).alias("sum_amount"), "batch")
+    return (
+        partials.select(CATEGORY, F.inline(F.array(user_row, batch_row)))
+        .dropna(how="all", subset=["user_id", "batch"])
+        .groupBy(*PAIR, "batch")
+        .agg(*summed("sum_amount"))
+    )
 
 
 def report_from_partials(partials: DataFrame) -> DataFrame:
     """The report over any mix of merged and unmerged partials, with the number of batches per category."""
-    totals = category_totals(pair_sums(partials))
-    batches = partials.select(CATEGORY, F.explode("batches")).distinct()
-    return join_null_safe(totals, batches.groupBy(CATEGORY).agg(F.count("*").alias("batch_count")), [CATEGORY])
-
-
-def _union_of(arrays: str) -> Column:
-    return F.array_sort(F.array_distinct(F.flatten(F.collect_set(arrays))))
+    counts = [F.count("user_id").alias("num_users"), F.count("batch").alias("batch_count")]
+    return merge_partials(partials).groupBy(CATEGORY).agg(*summed("sum_amount"), *counts)
 
 
 def report_by_month(transactions: DataFrame, users: DataFrame) -> DataFrame:

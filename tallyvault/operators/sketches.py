@@ -10,7 +10,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyvault.functions.calendar import each_offset
+from tallyvault.functions.calendar import days_before, each_offset
 from tallyvault.schemas import AMOUNT, CATEGORY
 
 # A sketch keeps 2**14 hashes, 128 kB. It is exact up to that many users; beyond, its standard error is 0.8%.
@@ -50,18 +50,22 @@ def daily_user_sketches(transactions: DataFrame) -> DataFrame:
 
 
 def trailing_users(sketches: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """For each date of the daily `sketches`, the estimated users `approx_users_<n>d` of the `n` days before."""
+    """For each date of the daily `sketches`, the estimated users `approx_users_<n>d` of the `n` days before.
+
+    The calendar is cut into blocks as long as the longest window, which are merged in parallel. Each
+    block also gets the sketches of the block before it.
+    """
 
     def estimate(days: int) -> Column:
-        in_window = F.when(F.col("offset").between(1, days), F.col("sketch"))
-        return F.theta_sketch_estimate(F.theta_union_agg(in_window, SKETCH_SIZE_LOG2)).alias(f"approx_users_{days}d")
+        merged = F.theta_union_agg("sketch", SKETCH_SIZE_LOG2).over(days_before(days, "block"))
+        return F.theta_sketch_estimate(merged).alias(f"approx_users_{days}d")
 
     return (
-        sketches.withColumn("offset", each_offset(0, max(lengths)))
-        .groupBy(F.date_add("date", "offset").alias("date"))
-        .agg(F.min("offset").alias("nearest"), *map(estimate, lengths))
-        .where(F.col("nearest") == 0)
-        .drop("nearest")
+        sketches.withColumn("lent", each_offset(0, 1))
+        .withColumn("block", F.floor(F.unix_date("date") / max(lengths)) + F.col("lent"))
+        .select("date", "lent", *map(estimate, lengths))
+        .where(F.col("lent") == 0)
+        .drop("lent")
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyvault.formats import TRANSACTIONS_CSV, USERS_CSV
 from tallyvault.operators import report, trailing, validation
+from tallyvault.operators.joins import broadcast_if_small
 from tallyvault.operators.validation import FILE, loaded_lines
 from tallyvault.plans.report import publish_report
 from tallyvault.schemas import AMOUNT, CATEGORY
@@ -68,7 +69,7 @@ def category_report_strict(
         refused = publish_table(output / "refused_files", verdicts.where(~F.col("passed")))
         if enforce:
             validation.enforce(refused)
-        refused_names = scratch.store_lookup(refused.select(*FILE))
+        refused_names = broadcast_if_small(refused.select(*FILE))
         accepted = [loaded_lines(lines).join(refused_names, FILE, "left_anti") for lines in (transactions, users)]
         published = publish_report(output / "category_report_strict", report.category_report(*accepted))
     return report.with_amount_rank(published)

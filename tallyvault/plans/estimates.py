@@ -9,9 +9,8 @@ from tallyvault.functions.calendar import WEEK
 from tallyvault.operators import bloom, sketches
 from tallyvault.operators.report import active_users, counted_transactions, unblocked
 from tallyvault.operators.user_days import dated
-from tallyvault.plans.report import read_report_inputs
 from tallyvault.sources.scratch import output_folder
-from tallyvault.sources.tables import publish_table, read_table
+from tallyvault.sources.tables import publish_table, read_report_inputs, read_table
 
 
 def approx_category_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,9 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyvault.models import anomalies, blocking, forecast, inactivity, logistic, segments
-from tallyvault.plans.report import read_report_inputs
-from tallyvault.schemas import TRANSACTION_COLUMNS
+from tallyvault.models import anomalies, blocking, forecast, inactivity, segments
 from tallyvault.sources.scratch import Scratch, output_folder
-from tallyvault.sources.tables import publishing, read_table
+from tallyvault.sources.tables import publishing, read_report_inputs, read_table
 
 
 def predict_blocked(
@@ -21,12 +19,10 @@ def predict_blocked(
     Stores the model as `blocking_model`, and scores with the stored one.
     """
     target = output_folder(spark, output_dir) / "blocking_model"
-    rows = Scratch(spark).store(blocking.with_predictors(read_table(spark, data_dir, "bank_transactions")))
-    examples = rows.where((F.col("date") < score_from) & F.col("is_blocked").isNotNull())
+    transactions = read_table(spark, data_dir, "bank_transactions")
     with publishing(target) as path:
-        logistic.fit(examples, F.col("is_blocked"), blocking.PREDICTORS).save(path)
-    score = logistic.chance(LogisticRegressionModel.load(str(target)), blocking.PREDICTORS)
-    return rows.where(F.col("date") >= score_from).select(*TRANSACTION_COLUMNS, score.alias("score"))
+        blocking.train(transactions, before=score_from).save(path)
+    return blocking.score(transactions, LogisticRegressionModel.load(str(target)), since=score_from)
 
 
 def predict_inactive_users(

@@ -22,10 +22,9 @@ from tallyvault.operators import feeds
 from tallyvault.operators.joins import join_null_safe
 from tallyvault.operators.timeline import is_placeable
 from tallyvault.operators.user_days import dated
-from tallyvault.plans.report import read_report_inputs
 from tallyvault.schemas import CATEGORY, TRANSACTION_COLUMNS, TRANSACTIONS, schema_of
 from tallyvault.sources.scratch import Scratch, output_folder
-from tallyvault.sources.tables import publish_table, read_table
+from tallyvault.sources.tables import publish_table, read_report_inputs, read_table
 from tallyvault.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from tallyvault.formats import CSV_FORMATS, TRANSACTIONS_CSV, USERS_CSV, CsvFormat
 from tallyvault.operators import feeds, line_audits, report, table_audits, validation
 from tallyvault.plans.acceptance import accept
-from tallyvault.plans.report import read_report_inputs
 from tallyvault.schemas import TRANSACTION_COLUMNS
 from tallyvault.sources.csv_input import read_decoded, read_lines
 from tallyvault.sources.scratch import Scratch, output_folder
-from tallyvault.sources.tables import publish_table, read_table
+from tallyvault.sources.tables import publish_table, read_report_inputs, read_table
 
 
 def _for_each_format(compute: Callable[[CsvFormat], DataFrame]) -> DataFrame:

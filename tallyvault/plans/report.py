@@ -1,6 +1,9 @@
 """The category report over the stored tables, and the views that drill into it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyvault.functions.calendar import WEEK, month_of
 from tallyvault.operators import feeds, report
@@ -8,11 +11,8 @@ from tallyvault.schemas import AMOUNT, CATEGORY, REPORT
 from tallyvault.sources.csv_output import publish_csv
 from tallyvault.sources.files import Location
 from tallyvault.sources.scratch import output_folder
-from tallyvault.sources.tables import publish_table, publishing, read_table
-
-
-def read_report_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "bank_transactions"), read_table(spark, data_dir, "bank_users")
+from tallyvault.sources.tables import publish_table, read_report_inputs, read_table
+from tallyvault.sources.versioned import VersionedTable
 
 
 def read_report(target: Location) -> DataFrame:
@@ -53,16 +53,21 @@ def reportable_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("transaction_id", "user_id", AMOUNT, CATEGORY)
 
 
-def merge_partial_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The report made from stored monthly partial results, so that old transactions need not be read again.
+def merge_partial_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date | None = None
+) -> DataFrame:
+    """The report made from stored partial results, so that old transactions need not be read again.
 
-    Stores the table `partial_reports`, with one folder per month.
+    Keeps the table `partial_reports`, with a batch for each month and one for undated rows. Given `since`,
+    the batches of earlier months stay as they are stored and their transactions are not read.
     """
-    target = output_folder(spark, output_dir) / "partial_reports"
-    partials = report.partial_reports(*read_report_inputs(spark, data_dir), batch=month_of("date"))
-    with publishing(target) as path:
-        partials.hint("rebalance", "batch").write.partitionBy("batch").parquet(path)
-    return report.report_from_partials(spark.read.schema(partials.schema).parquet(str(target)))
+    transactions, users = read_report_inputs(spark, data_dir)
+    if since is not None:
+        transactions = transactions.where(F.isnull("date") | (F.col("date") >= since.replace(day=1)))
+    partials = report.partial_reports(transactions, users, batch=month_of("date"))
+    table = VersionedTable(output_folder(spark, output_dir) / "partial_reports", partials.schema, "batch")
+    table.replace_partitions(partials, [batch for batch in table.partitions if since is None or batch >= f"{since:%Y-%m}"])
+    return report.report_from_partials(table.read())
 
 
 def category_report_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

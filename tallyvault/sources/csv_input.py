@@ -14,7 +14,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tallyvault.errors import SchemaError
 from tallyvault.formats import CsvFormat
+from tallyvault.operators.joins import broadcast_if_small
 from tallyvault.operators.validation import decode_lines, skip_headers
+from tallyvault.schemas import LINES
 from tallyvault.sources.files import Location
 from tallyvault.sources.scratch import Scratch
 from tallyvault.sources.tables import read_table, table_path
@@ -46,7 +48,7 @@ def number_lines(scanned: DataFrame, base: Location, scratch: Scratch) -> DataFr
         .agg(F.count("*").alias("lines"), F.min("line_no").alias("first_id"))
         .select(*SPLIT, file_name.alias("file_name"), (first_line + lines_before - F.col("first_id")).alias("shift"))
     )
-    numbered = lines.join(scratch.store_lookup(splits), SPLIT)
+    numbered = lines.join(broadcast_if_small(splits), SPLIT)
     return numbered.withColumn("line_no", F.col("line_no") + F.col("shift")).drop(*SPLIT, "shift")
 
 
@@ -76,7 +78,7 @@ def read_lines(spark: SparkSession, data_dir: str, csv: CsvFormat) -> DataFrame:
     """`file_name`, `line_no` and `line_text` of the format's lines in `data_dir`, from its files or else its archive."""
     base = Location(spark, data_dir)
     if _has_files(base, csv):
-        return number_lines(scan_files(spark.read, base, csv), base, Scratch(spark))
+        return number_lines(scan_files(spark.read, base, csv), base, Scratch(spark)).select(*LINES.names)
     return read_table(spark, data_dir, csv.archive)
 
 

@@ -33,10 +33,6 @@ class Location:
         """The number of names in the absolute path."""
         return self._fs.makeQualified(self._path).depth()
 
-    def size(self) -> int:
-        """Bytes in all files at or below this path."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

@@ -4,14 +4,10 @@ import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyvault.errors import JobError
 from tallyvault.sources.files import Location, TemporaryFolder
 
-# Measured as compressed Parquet.
-MAX_BROADCAST_BYTES = 64 << 20
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may do without one."""
@@ -31,17 +27,9 @@ class Scratch(TemporaryFolder):
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and return them as a written table, cut off from their lineage."""
-        return self._store(rows, uuid4().hex)
-
-    def store_lookup(self, rows: DataFrame) -> DataFrame:
-        """Like `store`, for the smaller side of a join: it is broadcast if it proves small, and shuffled if not."""
-        name = uuid4().hex
-        stored = self._store(rows, name)
-        return F.broadcast(stored) if (self / name).size() <= MAX_BROADCAST_BYTES else stored
-
-    def _store(self, rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{self}/{name}")
-        return self.spark.read.schema(rows.schema).parquet(f"{self}/{name}")
+        path = f"{self}/{uuid4().hex}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Location:

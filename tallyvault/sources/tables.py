@@ -25,6 +25,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
 
 
+def read_report_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored transactions and the stored users."""
+    return read_table(spark, data_dir, "bank_transactions"), read_table(spark, data_dir, "bank_users")
+
+
 def check_schemas(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
     """Raise a `SchemaError` listing all missing tables and all missing or mistyped columns.
 

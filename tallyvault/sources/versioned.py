@@ -26,8 +26,13 @@ from tallyvault.sources.files import Location
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def _partition_in(folder: str) -> str | None:
+    value = folder.rpartition("=")[2]
+    return None if value == NULL_PARTITION else value
+
+
 class VersionedTable:
-    """A table at `location`, optionally partitioned by one date or integer column.
+    """A table at `location`, optionally partitioned by one column of dates, numbers or plain labels.
 
     A write may carry a `step`, a number that grows from write to write, such as a streaming batch id.
     A step that the table already has is computed, as Spark expects of a streaming sink, but takes no
@@ -62,8 +67,10 @@ class VersionedTable:
         """The subfolders that hold the current rows. All others belong to earlier versions."""
         return list(self._manifest["folders"])
 
-    def has_partition(self, value: object) -> bool:
-        return bool(self._folders_of([value]))
+    @property
+    def partitions(self) -> set[str | None]:
+        """The values of the stored partitions, as text."""
+        return {_partition_in(folder) for folder in self.folders}
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows, or those of the given partitions. Later writes do not affect the result."""
@@ -78,7 +85,7 @@ class VersionedTable:
         with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
             return reader.parquet(*[f"{self.location}/{folder}" for folder in folders]).select(*self.schema.names)
 
-    def partitions_of(self, rows: DataFrame) -> list[object]:
+    def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The partitions in which `rows` would be stored."""
         return [value for (value,) in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()]
 
@@ -100,8 +107,8 @@ class VersionedTable:
         self.replace_partitions(combine(both), partitions, step)
 
     def _folders_of(self, partitions: Iterable[object]) -> list[str]:
-        names = {f"{self.partition_by}={NULL_PARTITION if value is None else value}" for value in partitions}
-        return [folder for folder in self.folders if folder.rpartition("/")[2] in names]
+        wanted = {None if value is None else str(value) for value in partitions}
+        return [folder for folder in self.folders if _partition_in(folder) in wanted]
 
     def _write(self, rows: DataFrame, kept: list[str], step: int | None) -> None:
         version = self._manifest["version"] + 1

@@ -88,21 +88,24 @@ class ChangeLog:
         return logged.unionByName(salted_join(self._stored, logged.select(ID), ID, "left_anti"))
 
     def record(self, feed: DataFrame, step: int, scratch: Scratch) -> None:
-        """Log the messages that are later than what the log has of their id, and take back what they replace."""
+        """Log the messages that are later than what the log has of their id, and take back what they replace.
+
+        If there are none, no step is added.
+        """
         message = F.struct(*TRANSACTION_FEED.names)
         applied = latest_transactions(self._additions().join(feed.select(ID).distinct(), ID, "left_semi"))
-        fresh = (
+        fresh = scratch.store(
             latest_transactions(feed)
             .join(applied.select(ID, message.alias("applied")), ID, "left")
             .where(_is_later_than("applied"))
         )
+        if fresh.isEmpty():
+            return
+        replaced = fresh.where(F.col("applied").isNotNull()).select("applied.*")
         if self._stored is not None:
-            fresh = scratch.store(fresh)
-        swap = F.array(message.withField("weight", F.lit(1)), F.col("applied").withField("weight", F.lit(-1)))
-        changes = fresh.select(F.inline(swap)).where(F.col("weight").isNotNull())
-        if self._stored is not None:
-            replaced = salted_join(self._stored, fresh.where(F.isnull("applied")).select(ID), ID, "left_semi")
-            changes = changes.unionByName(replaced.withColumn("weight", F.lit(-1)), allowMissingColumns=True)
+            stored_rows = salted_join(self._stored, fresh.where(F.isnull("applied")).select(ID), ID, "left_semi")
+            replaced = replaced.unionByName(stored_rows, allowMissingColumns=True)
+        changes = fresh.drop("applied").withColumn("weight", F.lit(1)).unionByName(replaced.withColumn("weight", F.lit(-1)))
         self._log.append(changes.withColumn("step", F.lit(step)), step)
 
     def _additions(self) -> DataFrame:

@@ -13,7 +13,6 @@ from tallyvault.operators.user_days import (
     by_day,
     dated,
     days_since_previous,
-    in_feature_order,
     over_user_days,
     sum_before,
     with_day_features,
@@ -21,17 +20,29 @@ from tallyvault.operators.user_days import (
 from tallyvault.schemas import AMOUNT, CATEGORY, TRANSACTION_COLUMNS
 
 
-def trailing_count(transactions: DataFrame, days: int = WEEK, ordered: bool = False) -> DataFrame:
+def trailing_count(transactions: DataFrame, days: int = WEEK) -> DataFrame:
     """Each distinct transaction id, user and date with `total`, the user's daily counts of the `days` days before.
 
-    An id used on two days counts twice. For `ordered`, see `with_day_features`.
+    An id used on two days counts twice. The rows come ordered by user and date.
+
+    One range shuffle both orders the rows and brings an ordinary user's together for the window. A hot
+    user's rows get their totals beforehand, from that user's daily counts, so the shuffle may part them.
     """
-    return with_day_features(
-        dated(transactions).select(*FEATURE_KEY),
-        prepare=lambda rows: rows.distinct(),
-        measures={"cnt_daily": F.count("transaction_id")},
-        features={"total": sum_before("cnt_daily", days)},
-        ordered=ordered,
+    rows = dated(transactions).select(*FEATURE_KEY)
+    hot = HotKeys(rows, "user_id")
+    heavy = hot.hot_rows(rows).distinct()
+    heavy_days = heavy.groupBy(*USER_DAY).agg(F.count("transaction_id").alias("cnt_daily"))
+    heavy_totals = heavy_days.select(*USER_DAY, sum_before("cnt_daily", days).alias("total"))
+    finished = hot.join(heavy, heavy_totals, USER_DAY).withColumns({"hot_date": F.col("date"), "hot_id": F.col("transaction_id")})
+    kept_together = ["user_id", "hot_date", "hot_id"] if hot else ["user_id"]
+    return (
+        hot.other_rows(rows)
+        .unionByName(finished, allowMissingColumns=True)
+        .repartitionByRange(*kept_together)
+        .distinct()
+        .withColumn("total", F.coalesce("total", F.count("transaction_id").over(days_before(days, *kept_together))))
+        .select(*FEATURE_KEY, "total")
+        .sortWithinPartitions(*USER_DAY)
     )
 
 
@@ -60,7 +71,7 @@ def trailing_distinct_count(transactions: DataFrame, days: int = WEEK) -> DataFr
         features={"total": sum_before("cnt_daily", days) - _counted_again(days)},
         ordered=True,
     )
-    return in_feature_order(totals.select(*FEATURE_KEY, F.zeroifnull("total").alias("total")))
+    return totals.select(*FEATURE_KEY, F.zeroifnull("total").alias("total"))
 
 
 def total_disagreements(transactions: DataFrame, days: int = WEEK) -> DataFrame:

@@ -39,11 +39,6 @@ def days_since_previous() -> Column:
     return F.datediff("date", F.lag("date").over(by_day()))
 
 
-def in_feature_order(features: DataFrame) -> DataFrame:
-    """Sort by user and date, nulls last. The id comes third so that the sort can split one large user-day."""
-    return features.orderBy(*ascending([*USER_DAY, "transaction_id"]))
-
-
 def daily_counts(transactions: DataFrame) -> DataFrame:
     """`cnt_daily` per user and date. A null user or date groups like any other value."""
     return transactions.groupBy(*USER_DAY).agg(F.count_distinct("transaction_id").alias("cnt_daily"))
@@ -69,23 +64,25 @@ def with_day_features(
     Ordinary users are shuffled once. Their rows ride along in the user-day, which is small because the user
     is not hot. A hot user's rows stay spread out and are joined to the user-days instead.
 
-    If `ordered`, the ordinary users come in feature order at no further shuffle, followed by the hot ones.
+    If `ordered`, the rows come by user and date, nulls last.
     """
-    hot = HotKeys(transactions, "user_id")
-    others = hot.other_rows(transactions)
-    ordinary = prepare(others.repartitionByRange(*ascending(["user_id"])) if ordered else others.repartition("user_id"))
-    details = F.struct(*[name for name in ordinary.columns if name not in USER_DAY])
 
     def per_day(rows: DataFrame, **carried: Column) -> DataFrame:
         days = rows.groupBy(*USER_DAY).agg(*[value.alias(name) for name, value in {**measures, **carried}.items()])
-        return days.select(*USER_DAY, *carried, *[F.when(is_dated(), value).alias(name) for name, value in features.items()])
+        values = [F.when(is_dated(), value).alias(name) for name, value in features.items()]
+        return days.select(*USER_DAY, *carried, *values)
 
-    def finish(rows: DataFrame) -> DataFrame:
-        rows = rows.select(*ordinary.columns, *features)
-        return in_feature_order(rows) if ordered else rows
-
-    result = finish(per_day(ordinary, day_rows=F.collect_list(details)).select("*", F.inline("day_rows")))
-    if not hot:
-        return result
-    heavy = prepare(hot.hot_rows(transactions))
-    return result.unionByName(finish(hot.join(heavy, per_day(heavy), USER_DAY, "left")))
+    hot = HotKeys(transactions, "user_id")
+    if ordered and not hot:
+        # These ranges serve the final sort as well.
+        ordinary = prepare(transactions.repartitionByRange(*ascending(["user_id"])))
+    else:
+        ordinary = prepare(hot.other_rows(transactions).repartition("user_id"))
+    day_rows = F.collect_list(F.struct(*ordinary.drop(*USER_DAY).columns))
+    result = per_day(ordinary, day_rows=day_rows).select(*USER_DAY, F.inline("day_rows"), *features)
+    if hot:
+        heavy = prepare(hot.hot_rows(transactions))
+        result = result.unionByName(hot.join(heavy, per_day(heavy), USER_DAY, "left"))
+    result = result.select(*ordinary.columns, *features)
+    # The id comes third so that the sort can split one large user-day.
+    return result.orderBy(*ascending([*USER_DAY, "transaction_id"])) if ordered else result

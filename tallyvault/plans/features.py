@@ -20,12 +20,11 @@ def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_count(spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = WEEK) -> DataFrame:
     """For each transaction, how many transactions its user made in the seven days before.
 
-    Creates the table `trailing_count` unless it exists already. It is ordered by user and date, and
-    users who are too large for one task have files of their own.
+    Creates the table `trailing_count`, ordered by user and date, unless it exists already.
     """
     return create_table_if_absent(
         output_folder(spark, output_dir) / "trailing_count",
-        lambda: trailing.trailing_count(_transactions(spark, data_dir), days, ordered=True),
+        lambda: trailing.trailing_count(_transactions(spark, data_dir), days),
     )
 
 

@@ -29,7 +29,9 @@ def file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
 
 def watch_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """The files of an input table, present and future, as a stream with the declared schema."""
-    return file_reader(spark, files_per_batch).schema(TABLES[name]).parquet(table_path(data_dir, name))
+    # Given as a glob, the table may also be a single file. A plain path would have to be a folder.
+    glob = table_path(data_dir, "{" + name + "}")
+    return file_reader(spark, files_per_batch).schema(TABLES[name]).parquet(glob)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

@@ -93,6 +93,7 @@ def run_with_stops(monkeypatch, job) -> tuple[DataFrame, int]:
 
     def stop_first_time(source, target):
         if str(target) not in stopped_at and target.parent.name != "replaced":
+            assert len(stopped_at) < 15, "the job makes no progress from one restart to the next"
             stopped_at.add(str(target))
             raise SimulatedStop("simulated stop")
         rename(source, target)

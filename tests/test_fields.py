@@ -30,7 +30,7 @@ CASES = {
         **{"2024-02-29": date(2024, 2, 29), "2022-1-5": date(2022, 1, 5), "0001-01-01": date.min},
         **dict.fromkeys(["2022-02-30", "2022", "0000-01-01", "2022-001-01", "+12022-01-01", "2022-01-01T00", "", None]),
     },
-    fields.strip_line: {" a, b \t\r": " a, b", "a\x0b\x0c": "a", " \r": "", "a ": "a ", "": ""},
+    fields.strip_line: {" a, b \t\r": " a, b", "a\x0b\x0c": "a", " \r": "", "a\u00a0": "a\u00a0", "": ""},
     fields.count_fields: {"": 1, "a": 1, ",": 2, "é,,b,": 4},
 }
 

@@ -42,10 +42,8 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in find_jobs().items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.set_defaults(job=job)
-        command.add_argument(
-            "--input", dest="data_dir", default=base_dir, required=not base_dir, help="input folder (default: $BASE_DIR)"
-        )
+        command.set_defaults(job=job, data_dir=base_dir)
+        command.add_argument("--input", dest="data_dir", required=not base_dir, help="input folder, else $BASE_DIR")
         command.add_argument("--output", dest="output_dir", required=True, help="output folder")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if parameter.name != "output_dir":

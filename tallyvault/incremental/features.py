@@ -1,6 +1,7 @@
 """The trailing-count feature table, stored by period so that a change rewrites only the periods it reaches."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,21 @@ FEATURES = schema_of(transaction_id=StringType(), user_id=StringType(), date=Dat
 PERIOD_DAYS = {"day": 1, "week": 7, "month": 31}
 
 
+@dataclass(frozen=True)
+class Revision:
+    """All old and new `rows` of the `periods` that a change reaches, with `is_present`, `old_total` and `total`."""
+
+    step: int
+    periods: list[str]
+    rows: DataFrame
+
+    def changed_rows(self) -> DataFrame:
+        """The inserts, whose `old_total` is null, the updates, and the deletes, whose `new_total` is null."""
+        new_total = F.when(F.col("is_present"), F.col("total"))
+        changed = self.rows.where(~new_total.eqNullSafe(F.col("old_total")))
+        return changed.select(*FEATURE_KEY, "old_total", new_total.alias("new_total"))
+
+
 class FeatureTable:
     """The feature table. It holds every distinct id, user and date, so it is all the state that a revision needs."""
 
@@ -54,25 +70,20 @@ class FeatureTable:
 
     def add(self, transactions: DataFrame, step: int) -> None:
         """Insert transactions, and revise the totals of the week after each."""
-        revised, periods = self._revise(transactions.select(*FEATURE_KEY, F.lit(True).alias("is_present")))
-        self._table.replace_partitions(revised.where("is_present"), periods, step)
-
-    def apply(self, changes: DataFrame, step: int, scratch: Scratch) -> DataFrame:
-        """Take in a change log's rows, and return the feature rows that this inserts, updates or deletes.
-
-        They have `old_total`, which is null for an insert, and `new_total`, which is null for a delete.
-        """
-        is_present = F.max(F.struct("step", "weight"))["weight"] > 0
-        net_changes = scratch.store(changes.groupBy(*FEATURE_KEY).agg(is_present.alias("is_present")))
-        revised, periods = self._revise(net_changes)
-        revised = scratch.store(revised)
-        self._table.replace_partitions(revised.where("is_present"), periods, step)
-        new_total = F.when(F.col("is_present"), F.col("total"))
-        changed = revised.where(~new_total.eqNullSafe(F.col("old_total")))
-        return changed.select(*FEATURE_KEY, "old_total", new_total.alias("new_total"))
+        self.commit(self._revise(transactions.select(*FEATURE_KEY, F.lit(True).alias("is_present")), step))
+
+    def revision_from(self, log: ChangeLog, scratch: Scratch) -> Revision:
+        """Work out what the steps of `log` that the table does not have yet would do to it."""
+        is_present = (F.max(F.struct("step", "weight"))["weight"] > 0).alias("is_present")
+        net_changes = scratch.store(log.changes_after(self.last_step).groupBy(*FEATURE_KEY).agg(is_present))
+        revision = self._revise(net_changes, log.last_step)
+        return replace(revision, rows=scratch.store(revision.rows))
+
+    def commit(self, revision: Revision) -> None:
+        if revision.step > self.last_step:
+            self._table.replace_partitions(revision.rows.where("is_present"), revision.periods, revision.step)
 
-    def _revise(self, changes: DataFrame) -> tuple[DataFrame, list[str]]:
-        """The periods that `changes` reach, and all their rows with `is_present`, `old_total` and `total`."""
+    def _revise(self, changes: DataFrame, step: int) -> Revision:
         changes = dated(changes)
         # Recomputing a period takes its own rows and those of the week before it.
         needs = (
@@ -98,7 +109,7 @@ class FeatureTable:
             measures={"cnt_daily": F.count_if(F.col("transaction_id").isNotNull() & F.col("is_present"))},
             features={"total": sum_before("cnt_daily", WEEK)},
         )
-        return self._placed(revised).where(F.col(self._period).cast("string").isin(reached)), reached
+        return Revision(step, reached, self._placed(revised).where(F.col(self._period).cast("string").isin(reached)))
 
     def _placed(self, features: DataFrame) -> DataFrame:
         return features.withColumn(self._period, self._period_of(F.col("date")))

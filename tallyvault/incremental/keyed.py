@@ -28,9 +28,10 @@ class KeyedTable:
         combine: Callable[[DataFrame], DataFrame],
         buckets: int = DEFAULT_BUCKETS,
     ):
-        self._bucket_column = f"bucket_of_{buckets}"
-        self._bucket = F.pmod(F.hash(key), F.lit(buckets))
+        self._key = key
         self._combine = combine
+        self._buckets = buckets
+        self._bucket_column = f"bucket_of_{buckets}"
         stored_schema = schema_of(schema, **{self._bucket_column: IntegerType()})
         self._table = VersionedTable(location, stored_schema, self._bucket_column)
 
@@ -42,4 +43,10 @@ class KeyedTable:
         return self._table.read().drop(self._bucket_column)
 
     def merge(self, rows: DataFrame) -> None:
-        self._table.merge(rows.withColumn(self._bucket_column, self._bucket), self._combine)
+        """Take in `rows`, whose keys must not be null. Other keys in their buckets are copied, not combined again."""
+        rows = rows.withColumn(self._bucket_column, F.pmod(F.hash(self._key), F.lit(self._buckets)))
+        touched = self._table.partitions_of(rows) if self._table.folders else []
+        stored, keys = self._table.read(touched), rows.select(self._key).distinct()
+        changed = self._combine(stored.join(keys, self._key, "left_semi").unionByName(rows, allowMissingColumns=True))
+        unchanged = stored.join(keys, self._key, "left_anti")
+        self._table.replace_partitions(changed.select(*stored.columns).unionByName(unchanged), touched)

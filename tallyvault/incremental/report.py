@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
+from tallyvault.functions.aggregates import summed
+from tallyvault.incremental.transactions import ChangeLog
 from tallyvault.operators.joins import join_null_safe
-from tallyvault.operators.report import PAIR, of_active_users, summed, unblocked
+from tallyvault.operators.report import PAIR, of_active_users, unblocked
 from tallyvault.schemas import AMOUNT, CATEGORY, schema_of
 from tallyvault.sources.files import Location
 from tallyvault.sources.versioned import VersionedTable
@@ -23,6 +25,7 @@ class LiveReport:
 
     A step appends to the log and moves the totals by the difference that it makes. A user enters a
     category's count when their number of rows there rises above 0, and leaves it when that falls to 0.
+    `users` must stay the same for as long as the report is kept.
     """
 
     def __init__(self, location: Location, users: DataFrame):
@@ -39,9 +42,15 @@ class LiveReport:
         return self._totals.read().select(CATEGORY, amount, "num_users")
 
     def add(self, transactions: DataFrame, step: int) -> None:
-        self.apply(transactions.withColumn("weight", F.lit(1)), step)
+        self._apply(transactions.withColumn("weight", F.lit(1)), step)
 
-    def apply(self, changes: DataFrame, step: int) -> None:
+    def follow(self, log: ChangeLog) -> None:
+        """Take in the steps of `log` that the report does not have yet."""
+        self.catch_up()
+        if log.last_step > self.last_step:
+            self._apply(log.changes_after(self.last_step), log.last_step)
+
+    def _apply(self, changes: DataFrame, step: int) -> None:
         """Take in transactions with a `weight` of 1 (added) or -1 (taken back)."""
         weight = F.col("weight").cast("long")
         sums = (

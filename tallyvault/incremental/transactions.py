@@ -105,7 +105,8 @@ class ChangeLog:
         if self._stored is not None:
             stored_rows = salted_join(self._stored, fresh.where(F.isnull("applied")).select(ID), ID, "left_semi")
             replaced = replaced.unionByName(stored_rows, allowMissingColumns=True)
-        changes = fresh.drop("applied").withColumn("weight", F.lit(1)).unionByName(replaced.withColumn("weight", F.lit(-1)))
+        added = fresh.drop("applied").withColumn("weight", F.lit(1))
+        changes = added.unionByName(replaced.withColumn("weight", F.lit(-1)))
         self._log.append(changes.withColumn("step", F.lit(step)), step)
 
     def _additions(self) -> DataFrame:

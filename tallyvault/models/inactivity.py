@@ -1,8 +1,10 @@
 """The chance that a user is inactive, judged from their transactions."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyvault.models import logistic
@@ -45,6 +47,14 @@ def cross_fitted_scores(behaviour: DataFrame, folds: int) -> DataFrame:
         raise ValueError("cross-fitting needs at least two folds")
     fold = F.pmod(F.hash("user_id"), F.lit(folds))
     examples = behaviour.where(F.col("is_active").isNotNull())
-    models = [logistic.fit(examples.where(fold != held_out), ~F.col("is_active"), PREDICTORS) for held_out in range(folds)]
-    score = F.get(F.array(*[logistic.chance(model, PREDICTORS) for model in models]), fold)
+
+    def chance_without(held_out: int) -> Column:
+        model = logistic.fit(examples.where(fold != held_out), ~F.col("is_active"), PREDICTORS)
+        return logistic.chance(model, PREDICTORS)
+
+    # The folds are fitted side by side. Each thread takes its own copy of the caller's job group and tags.
+    spark = behaviour.sparkSession
+    with ThreadPoolExecutor(folds) as pool:
+        chances = [pool.submit(inheritable_thread_target(spark)(chance_without), number) for number in range(folds)]
+    score = F.get(F.array(*[chance.result() for chance in chances]), fold)
     return behaviour.select("user_id", "is_active", score.alias("score"))

@@ -7,8 +7,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyvault.sources.scratch import Scratch
+
 # A light ridge penalty keeps the weights finite when a predictor separates the classes.
 RIDGE = 1e-3
+MAX_PASSES = 15
 
 
 def as_vector(predictors: Sequence[str]) -> Column:
@@ -17,7 +20,8 @@ def as_vector(predictors: Sequence[str]) -> Column:
 
 def linear_term(intercept: float, weights: Sequence[float], predictors: Sequence[str]) -> Column:
     """A fitted linear model as a plain column, so that scoring stays in generated code."""
-    return sum((float(weight) * F.col(name) for weight, name in zip(weights, predictors)), F.lit(intercept))
+    terms = [float(weight) * F.col(name) for weight, name in zip(weights, predictors, strict=True)]
+    return sum(terms, F.lit(intercept))
 
 
 def fit(examples: DataFrame, label: Column, predictors: Sequence[str]) -> LogisticRegressionModel:
@@ -29,8 +33,10 @@ def fit(examples: DataFrame, label: Column, predictors: Sequence[str]) -> Logist
     weighted = examples.groupBy(label.cast("long").alias("label"), *predictors).agg(F.count("*").alias("weight"))
     both_classes = examples.sparkSession.range(0, 2, numPartitions=1).toDF("label")
     neutral = both_classes.withColumns({**dict.fromkeys(predictors, F.lit(0)), "weight": F.lit(1)})
-    training = weighted.unionByName(neutral).select("label", "weight", as_vector(predictors))
-    return LogisticRegression(regParam=RIDGE, tol=1e-4, family="binomial", weightCol="weight").fit(training)
+    estimator = LogisticRegression(family="binomial", weightCol="weight", regParam=RIDGE, maxIter=MAX_PASSES, tol=1e-4)
+    with Scratch(examples.sparkSession) as scratch:
+        training = scratch.store(weighted.unionByName(neutral).hint("rebalance"))
+        return estimator.fit(training.select("label", "weight", as_vector(predictors)))
 
 
 def chance(model: LogisticRegressionModel, predictors: Sequence[str]) -> Column:

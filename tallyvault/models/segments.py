@@ -27,7 +27,8 @@ def assign_segments(profiles: DataFrame, segments: int) -> DataFrame:
         assigned = profiles.withColumn("segment_id", F.lit(0))
     else:
         vectors = profiles.select("*", as_vector(SHARES))
-        assigned = KMeans(k=segments, seed=0, maxIter=30, tol=2e-3, predictionCol="segment_id").fit(vectors).transform(vectors)
+        model = KMeans(k=segments, seed=0, maxIter=30, tol=2e-3, predictionCol="segment_id").fit(vectors)
+        assigned = model.transform(vectors)
     # One row per segment.
     means = F.broadcast(assigned.groupBy("segment_id").agg(*[F.avg(name).alias(f"mean_{name}") for name in SHARES]))
     distance = sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in SHARES)

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyvault.functions.aggregates import summed
 from tallyvault.operators.history import END, KEY, START
 from tallyvault.operators.skew import per_key
 from tallyvault.operators.winners import greatest_per_key
@@ -59,10 +60,9 @@ def month_end_report(history: DataFrame, first_month: date, last_month: date) ->
         )
     )
     # A span counts its client only in the months that the client's earlier spans in this product leave open.
-    earlier_spans = (
-        Window.partitionBy("product_id", "client_id").orderBy("since", "until").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    sums = [F.sum(name).alias(name) for name in ("agreements", "rates", "rate_sum")]
+    same_holder = Window.partitionBy("product_id", "client_id").orderBy("since", "until")
+    earlier_spans = same_holder.rowsBetween(Window.unboundedPreceding, -1)
+    sums = summed("agreements", "rates", "rate_sum")
     new_clients = F.when(F.col("month_no") >= F.col("new_since"), F.col("clients")).otherwise(0)
     return (
         holdings.withColumn("new_since", F.greatest("since", F.max("until").over(earlier_spans)))

@@ -22,7 +22,7 @@ def linked_groups(
 
     Members are linked if they share a non-null `via`, and a group is all that chains of links join.
     """
-    memberships = scratch.store(rows.where(F.col(member).isNotNull()).select(F.col(member).alias("node"), via).distinct())
+    memberships = scratch.store(rows.dropna(subset=member).select(F.col(member).alias("node"), via).distinct())
     # Tying the members of each `via` to one of them connects them without forming all pairs.
     hubs = memberships.groupBy(via).agg(F.min("node").alias("other"), F.count("*").alias("members"))
     edges = _undirected(salted_join(memberships, hubs.where(F.col("members") > 1), via))

@@ -19,7 +19,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """`lookup` evaluated once and marked for broadcast if it has at most `max_rows` rows; else as it is, to be shuffled."""
+    """`lookup` marked for broadcast if it proves to have at most `max_rows` rows; else as it is, to be shuffled."""
     head = lookup.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows:
         return lookup

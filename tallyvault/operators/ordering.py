@@ -12,9 +12,6 @@ from tallyvault.sources.scratch import Scratch
 # Bounds the cut points, and with them every per-slice table that is broadcast here.
 MAX_CUTS = 50_000
 
-# Slices vary in size, so the mean slice is kept well below a key that is just hot.
-SLICES_PER_HOT_KEY = 10
-
 # `monotonically_increasing_id` holds the row's index in this many low bits, and the partition above them.
 ROW_INDEX_BITS = 33
 
@@ -112,7 +109,7 @@ class OrderedGroups:
 
     def _cut(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The sorted `_cuts` of each hot group, and `rows` with `_slice`, the number of cuts before each."""
-        slice_rows = max(2, self._hot.threshold // SLICES_PER_HOT_KEY, 2 * self._hot.estimated_rows // MAX_CUTS)
+        slice_rows = max(2, self._hot.piece_rows, 2 * self._hot.estimated_rows // MAX_CUTS)
         cuts = _pinned(
             self._hot.hot_rows(rows.sample(1 / slice_rows, seed=0))
             .limit(MAX_CUTS)

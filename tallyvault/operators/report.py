@@ -8,6 +8,7 @@ join as one per category, and counting those sums counts distinct users.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyvault.functions.aggregates import summed
 from tallyvault.functions.calendar import WEEK, each_offset, month_of
 from tallyvault.operators.joins import join_null_safe
 from tallyvault.operators.skew import salted_join
@@ -16,6 +17,7 @@ from tallyvault.operators.user_days import USER_DAY
 from tallyvault.schemas import AMOUNT, CATEGORY
 
 PAIR = [CATEGORY, "user_id"]
+NULL_BATCH = "rest"
 
 
 def unblocked(transactions: DataFrame) -> DataFrame:
@@ -52,11 +54,6 @@ def user_sums(transactions: DataFrame, *dimensions: Column | str) -> DataFrame:
     )
 
 
-def summed(*columns: str) -> list[Column]:
-    """The sum of each column, under the column's name."""
-    return [F.sum(name).alias(name) for name in columns]
-
-
 def pair_sums(sums: DataFrame) -> DataFrame:
     """Finer sums rolled up to one row per category and user."""
     return sums.groupBy(*PAIR).agg(*summed("sum_amount"))
@@ -115,12 +112,12 @@ def compare_reports(got: DataFrame, expected: DataFrame) -> DataFrame:
 
 
 def partial_reports(transactions: DataFrame, users: DataFrame, batch: Column) -> DataFrame:
-    """One partial result for each value of `batch`, which is labelled by its text, or `rest` if it is null.
+    """One partial result for each value of `batch`, which is labelled by its text, or `NULL_BATCH` if it is null.
 
     Distinct counts of batches cannot be added, so a partial keeps one row per category and user.
     """
     sums = of_active_users(user_sums(transactions, batch.alias("batch")), users)
-    return sums.select(*PAIR, "sum_amount", F.coalesce(F.col("batch").cast("string"), F.lit("rest")).alias("batch"))
+    return sums.select(*PAIR, "sum_amount", F.coalesce(F.col("batch").cast("string"), F.lit(NULL_BATCH)).alias("batch"))
 
 
 def merge_partials(partials: DataFrame) -> DataFrame:

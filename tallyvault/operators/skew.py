@@ -1,24 +1,27 @@
 """Finding the keys that hold too many rows for one task, and working around them."""
 
 from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyvault.operators.joins import join_null_safe
 
+# A key is hot if it alone fills an average shuffle partition, within these bounds. The setting fixes the size instead.
 HOT_KEY_ROWS_SETTING = "spark.tallyvault.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
+NEVER_HOT_BELOW = 50_000
+ALWAYS_HOT_FROM = 1_000_000
 
 # Bounds what is collected and broadcast. A key that is not among this many heaviest ones holds less than
 # 1 / MAX_HOT_KEYS of the rows, and is processed in full by the ordinary plan.
-MAX_HOT_KEYS = 10_000
+MAX_HOT_KEYS = 100_000
 
-# Rows that the sample is expected to draw from a key that is just large enough to be hot.
+# Rows that the sample is expected to draw from the smallest key that can be hot.
 SAMPLES_PER_HOT_KEY = 50
 
-# A hot key is spread so that each piece is a fraction of a key that is just hot.
-SAMPLES_PER_PIECE = 5
+# A hot key is spread in pieces of which this many would make a key that is just hot.
+PIECES_PER_HOT_KEY = 10
 MAX_PIECES = 4_096
 
 
@@ -30,23 +33,29 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, key: str):
         spark = rows.sparkSession
-        self.key = key
-        self.threshold = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        rate = min(1.0, SAMPLES_PER_HOT_KEY / self.threshold)
-        found = (
+        fixed = int(spark.conf.get(HOT_KEY_ROWS_SETTING, "0"))
+        rate = min(1.0, SAMPLES_PER_HOT_KEY / (fixed or NEVER_HOT_BELOW))
+        sizes = (
             rows.select(key)
             .sample(rate, seed=0)
-            .groupBy(key)
-            .agg(F.count("*").alias("samples"))
-            .where(F.col("samples") >= self.threshold * rate)
-            .orderBy(F.desc("samples"))
-            .limit(MAX_HOT_KEYS)
+            .rollup(key)
+            .agg((F.count("*") / rate).alias("rows"), F.grouping(key).alias("is_total"))
+            .where(F.col("rows") >= (fixed or NEVER_HOT_BELOW))
+            .orderBy(F.desc("is_total"), F.desc("rows"))
+            .limit(MAX_HOT_KEYS + 1)
             .toArrow()
         )
-        self.estimated_rows = int(sum(found["samples"].to_pylist()) / rate)
+        total_rows, *key_rows = sizes["rows"].to_pylist() or [0]
+        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        threshold = fixed or min(max(total_rows / partitions, NEVER_HOT_BELOW), ALWAYS_HOT_FROM)
+        hot_sizes = [size for size in key_rows if size >= threshold]
+
+        self.key = key
+        self.estimated_rows = int(sum(hot_sizes))
+        self.piece_rows = ceil(threshold / PIECES_PER_HOT_KEY)
         if self:
-            pieces = F.least(F.ceil(F.col("samples") / SAMPLES_PER_PIECE) + 1, F.lit(MAX_PIECES))
-            self._pieces = spark.createDataFrame(found).select(key, pieces.cast("int").alias("_pieces"))
+            pieces = F.least(F.ceil(F.col("rows") / self.piece_rows), F.lit(MAX_PIECES)).cast("int")
+            self._pieces = spark.createDataFrame(sizes.slice(1, len(hot_sizes))).select(key, pieces.alias("_pieces"))
 
     def __bool__(self) -> bool:
         return self.estimated_rows > 0

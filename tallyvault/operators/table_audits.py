@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyvault.functions.aggregates import summed
 from tallyvault.operators.joins import unequal_copies
-from tallyvault.operators.report import PAIR, summed, unblocked, user_status
+from tallyvault.operators.report import PAIR, unblocked, user_status
 from tallyvault.operators.skew import HotKeys
 from tallyvault.schemas import AMOUNT, CATEGORY, TRANSACTION_COLUMNS
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyvault.functions.aggregates import named
 from tallyvault.functions.calendar import WEEK, days_before, each_offset, within_days_before
 from tallyvault.operators.skew import HotKeys, per_key
 from tallyvault.operators.user_days import (
@@ -33,8 +34,10 @@ def trailing_count(transactions: DataFrame, days: int = WEEK) -> DataFrame:
     heavy = hot.hot_rows(rows).distinct()
     heavy_days = heavy.groupBy(*USER_DAY).agg(F.count("transaction_id").alias("cnt_daily"))
     heavy_totals = heavy_days.select(*USER_DAY, sum_before("cnt_daily", days).alias("total"))
-    finished = hot.join(heavy, heavy_totals, USER_DAY).withColumns({"hot_date": F.col("date"), "hot_id": F.col("transaction_id")})
-    kept_together = ["user_id", "hot_date", "hot_id"] if hot else ["user_id"]
+    # These two columns are null for ordinary users.
+    may_part_at = {"hot_date": F.col("date"), "hot_id": F.col("transaction_id")}
+    finished = hot.join(heavy, heavy_totals, USER_DAY).withColumns(may_part_at)
+    kept_together = ["user_id", *may_part_at] if hot else ["user_id"]
     return (
         hot.other_rows(rows)
         .unionByName(finished, allowMissingColumns=True)
@@ -78,9 +81,8 @@ def total_disagreements(transactions: DataFrame, days: int = WEEK) -> DataFrame:
     """The user-days on which reused ids make the `summed_total` exceed the `distinct_total`."""
 
     def compare(rows: DataFrame) -> DataFrame:
-        measures = [value.alias(name) for name, value in _reuse_measures(days).items()]
-        daily = _with_days_to_reuse(rows).groupBy(*USER_DAY).agg(*measures)
-        return daily.select(*USER_DAY, sum_before("cnt_daily", days).alias("summed_total"), _counted_again(days).alias("excess"))
+        daily = _with_days_to_reuse(rows).groupBy(*USER_DAY).agg(*named(_reuse_measures(days)))
+        return daily.withColumns({"summed_total": sum_before("cnt_daily", days), "excess": _counted_again(days)})
 
     return (
         per_key(dated(transactions).select(*FEATURE_KEY), "user_id", compare)

@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyvault.functions.aggregates import named
 from tallyvault.functions.calendar import days_before
 from tallyvault.operators.ordering import ascending
 from tallyvault.operators.skew import HotKeys, per_key
@@ -68,7 +69,7 @@ def with_day_features(
     """
 
     def per_day(rows: DataFrame, **carried: Column) -> DataFrame:
-        days = rows.groupBy(*USER_DAY).agg(*[value.alias(name) for name, value in {**measures, **carried}.items()])
+        days = rows.groupBy(*USER_DAY).agg(*named(measures), *named(carried))
         values = [F.when(is_dated(), value).alias(name) for name, value in features.items()]
         return days.select(*USER_DAY, *carried, *values)
 

@@ -12,7 +12,7 @@ from tallyvault.formats import CsvFormat
 from tallyvault.functions.fields import DECODERS, decode_flag, field_at, has_fields, strip_line
 
 # The outcomes of a line.
-HEADER, BLANK, DROPPED, REJECTED, LOADED = "header", "blank", "dropped", "rejected", "loaded"
+BLANK, DROPPED, REJECTED, LOADED = "blank", "dropped", "rejected", "loaded"
 
 FILE = ["source_name", "file_name"]
 
@@ -64,25 +64,30 @@ def decode_lines(lines: DataFrame, csv: CsvFormat, load_all: bool = False) -> Da
     )
 
 
-def skip_headers(decoded: DataFrame) -> DataFrame:
-    """Give every file's line 0 the outcome `header`, whatever it holds."""
-    return decoded.withColumn("outcome", F.when(F.col("line_no") == 0, HEADER).otherwise(F.col("outcome")))
+def mark_headers(decoded: DataFrame, skip_header: bool) -> DataFrame:
+    """Add `is_header`. With `skip_header` it holds for every file's line 0, whatever that line says."""
+    return decoded.withColumn("is_header", (F.col("line_no") == 0) & F.lit(skip_header))
+
+
+def has_outcome(*outcomes: str) -> Column:
+    """Whether a line is no header and has one of the `outcomes`."""
+    return F.col("outcome").isin(*outcomes) & ~F.col("is_header")
 
 
 def loaded_lines(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("outcome") == LOADED).drop("outcome", "reason", "line_text")
+    return decoded.where(has_outcome(LOADED)).drop("outcome", "is_header", "reason", "line_text")
 
 
 def rejected_lines(decoded: DataFrame) -> DataFrame:
     """The rows of a quarantine table."""
-    return decoded.where(F.col("outcome") == REJECTED).select(*FILE, "line_no", "reason", "line_text")
+    return decoded.where(has_outcome(REJECTED)).select(*FILE, "line_no", "reason", "line_text")
 
 
 def file_verdicts(decoded: DataFrame) -> DataFrame:
     """Per file: its data and rejected lines, the first bad line with its reason, and whether it `passed`."""
-    bad_line = F.when(F.col("outcome") == REJECTED, F.col("line_no"))
+    bad_line = F.when(has_outcome(REJECTED), F.col("line_no"))
     per_reason = decoded.groupBy(*FILE, "reason").agg(
-        F.count_if(~F.col("outcome").isin(HEADER, BLANK)).alias("data_lines"),
+        F.count_if(has_outcome(DROPPED, REJECTED, LOADED)).alias("data_lines"),
         F.count(bad_line).alias("rejected_lines"),
         F.min(bad_line).alias("first_bad_line"),
     )

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyvault.functions.aggregates import named
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Column) -> DataFrame:
     """For each value of `keys`, the row that is greatest by the columns `order`, where null is smallest.
@@ -15,6 +17,6 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     rest = [name for name in rows.columns if name not in (*keys, *order, *measures)]
     # A struct compares field by field, so its maximum is the winning row.
     winner = F.max(F.struct(*order, *rest)).alias("_winner")
-    grouped = rows.groupBy(*keys).agg(winner, *[measure.alias(name) for name, measure in measures.items()])
+    grouped = rows.groupBy(*keys).agg(winner, *named(measures))
     added = [name for name in measures if name not in rows.columns]
     return grouped.select(*keys, "_winner.*", *measures).select(*rows.columns, *added)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 
 from tallyvault.errors import DataQualityError
 from tallyvault.sources.files import Location
-from tallyvault.sources.tables import publish_table
+from tallyvault.sources.tables import publishing
 
 log = logging.getLogger(__name__)
 
@@ -17,11 +17,14 @@ def accept(target: Location, findings: DataFrame, passes: Column, enforce: bool)
 
     With `enforce` a failed check raises a `DataQualityError`, after the findings have been stored.
     """
-    stored = publish_table(target, findings)
-    failures = stored.where(~passes).count()
-    (target / "_verdict.json").create_text(json.dumps({"passed": failures == 0, "failing_rows": failures}))
+    reader = target.spark.read.schema(findings.schema)
+    with publishing(target) as path:
+        findings.write.parquet(path)
+        failures = reader.parquet(path).where(~passes).count()
+        summary = json.dumps({"passed": failures == 0, "failing_rows": failures})
+        (Location(target.spark, path) / "_verdict.json").create_text(summary)
     verdict = f"{target.name}: FAIL on {failures} rows" if failures else f"{target.name}: PASS"
     if failures and enforce:
         raise DataQualityError(verdict)
     log.log(logging.WARNING if failures else logging.INFO, verdict)
-    return stored
+    return reader.parquet(str(target))

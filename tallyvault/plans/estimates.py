@@ -33,19 +33,22 @@ def approx_trailing_users(
 ) -> DataFrame:
     """Estimate weekly and monthly transacting users for every day, from daily summaries alone.
 
-    Stores the table `daily_user_sketches`.
+    Stores the summaries as `daily_user_sketches` and the estimates as `trailing_users`.
     """
+    output = output_folder(spark, output_dir)
     daily = sketches.daily_user_sketches(dated(read_table(spark, data_dir, "bank_transactions")))
-    stored = publish_table(output_folder(spark, output_dir) / "daily_user_sketches", daily)
-    return sketches.trailing_users(stored, lengths)
+    stored = publish_table(output / "daily_user_sketches", daily)
+    return publish_table(output / "trailing_users", sketches.trailing_users(stored, lengths))
 
 
 def approx_active_user_filter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pre-filter unblocked transactions with a compact summary of the active users, and count who passes.
 
-    Stores the table `active_user_filter`, which `bloom.passing` can apply to any other table.
+    Stores `passing_users`, and the summary `active_user_filter`, which `bloom.passing` can apply to other tables.
     """
+    output = output_folder(spark, output_dir)
     transactions, users = read_report_inputs(spark, data_dir)
-    words = bloom.store_filter(output_folder(spark, output_dir) / "active_user_filter", active_users(users), "user_id")
+    words = bloom.store_filter(output / "active_user_filter", active_users(users), "user_id")
     candidates = unblocked(transactions).where(F.col("user_id").isNotNull())
-    return bloom.passing(candidates.groupBy("user_id").agg(F.count("*").alias("row_count")), "user_id", words)
+    row_counts = candidates.groupBy("user_id").agg(F.count("*").alias("row_count"))
+    return publish_table(output / "passing_users", bloom.passing(row_counts, "user_id", words))

@@ -26,7 +26,8 @@ WITH {VERSIONS} SELECT unnest(keys) AS old_sk, agrmnt_id, new_sk FROM (SELECT *,
 
 COLLAPSED_RUNS = f"""
 WITH {VERSIONS}
-SELECT keys[1] AS first_sk, keys[-1] AS last_sk, {VALIDITY_AND_STATE}, version_count FROM runs WHERE version_count > 1"""
+SELECT keys[1] AS first_sk, keys[-1] AS last_sk, {VALIDITY_AND_STATE}, version_count
+FROM runs WHERE version_count > 1"""
 
 REDUNDANT_VERSIONS = f"""
 WITH {VERSIONS}
@@ -68,7 +69,8 @@ sides AS (
     UNION ALL
     SELECT agrmnt_id, true, {IS_BREAK}, coalesce(actual_from_dt <= actual_to_dt, false) FROM runs)
 SELECT agrmnt_id, count(*) FILTER (NOT is_run) AS versions_before, count(*) FILTER (is_run) AS versions_after,
-       count(*) FILTER (is_break AND NOT is_run) AS breaks_before, count(*) FILTER (is_break AND is_run) AS breaks_after,
+       count(*) FILTER (is_break AND NOT is_run) AS breaks_before,
+       count(*) FILTER (is_break AND is_run) AS breaks_after,
        breaks_after = 0 AND bool_and(is_valid) AS is_smooth
 FROM sides GROUP BY 1"""
 
@@ -130,6 +132,7 @@ openers AS (
     SELECT * FROM winners
     QUALIFY is_active IS DISTINCT FROM lag(is_active) OVER (PARTITION BY user_id ORDER BY changed_on))
 SELECT user_id, changed_on AS actual_from_dt,
-       coalesce(lead(changed_on) OVER (PARTITION BY user_id ORDER BY changed_on) - 1, DATE '9999-12-31') AS actual_to_dt,
+       coalesce(lead(changed_on) OVER (PARTITION BY user_id ORDER BY changed_on) - 1, DATE '9999-12-31')
+           AS actual_to_dt,
        is_active
 FROM openers"""

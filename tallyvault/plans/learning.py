@@ -4,11 +4,10 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyvault.models import anomalies, blocking, forecast, inactivity, segments
 from tallyvault.sources.scratch import Scratch, output_folder
-from tallyvault.sources.tables import publishing, read_report_inputs, read_table
+from tallyvault.sources.tables import publish_table, publishing, read_report_inputs, read_table
 
 
 def predict_blocked(
@@ -16,13 +15,14 @@ def predict_blocked(
 ) -> DataFrame:
     """Train a model on the transactions before a day, and score all later ones for being blocked.
 
-    Stores the model as `blocking_model`, and scores with the stored one.
+    Stores the model as `blocking_model`, and the scores that the stored model gives as `blocking_scores`.
     """
     target = output_folder(spark, output_dir) / "blocking_model"
     transactions = read_table(spark, data_dir, "bank_transactions")
     with publishing(target) as path:
         blocking.train(transactions, before=score_from).save(path)
-    return blocking.score(transactions, LogisticRegressionModel.load(str(target)), since=score_from)
+    scored = blocking.score(transactions, LogisticRegressionModel.load(str(target)), since=score_from)
+    return publish_table(target.parent / "blocking_scores", scored)
 
 
 def predict_inactive_users(

@@ -95,15 +95,15 @@ def merge_agreement_feed(
     return history.versions()
 
 
-def _log_feed(spark: SparkSession, data_dir: str, changes: ChangeLog) -> None:
-    with Scratch(spark) as scratch:
-        changes.record(read_table(spark, data_dir, "transaction_feed"), max(changes.last_step, STORED_STEP) + 1, scratch)
+def _log_feed(changes: ChangeLog, data_dir: str, scratch: Scratch) -> None:
+    feed = read_table(scratch.spark, data_dir, "transaction_feed")
+    changes.record(feed, max(changes.last_step, STORED_STEP) + 1, scratch)
 
 
 def refresh_category_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring a stored report up to date with new and corrected transactions, and show it before and after.
 
-    Keeps the tables `report_state` and `transaction_changes`.
+    Keeps the tables `report_state` and `transaction_changes`, and stores the result as `refreshed_report`.
     """
     output = output_folder(spark, output_dir)
     stored, users = read_report_inputs(spark, data_dir)
@@ -112,9 +112,11 @@ def refresh_category_report(spark: SparkSession, data_dir: str, output_dir: str
         report.add(stored, STORED_STEP)
     report.catch_up()
     before = report.read().withColumnsRenamed({"sum_amount": "old_sum_amount", "num_users": "old_num_users"})
-    _log_feed(spark, data_dir, changes)
-    report.apply(changes.changes_after(report.last_step), changes.last_step)
-    return join_null_safe(before, report.read(), [CATEGORY], "full").fillna(0, ["old_num_users", "num_users"])
+    with Scratch(spark) as scratch:
+        _log_feed(changes, data_dir, scratch)
+    report.follow(changes)
+    both = join_null_safe(before, report.read(), [CATEGORY], "full")
+    return publish_table(output / "refreshed_report", both.fillna(0, ["old_num_users", "num_users"]))
 
 
 def refresh_trailing_count(
@@ -123,14 +125,20 @@ def refresh_trailing_count(
     """Update the feature table after late and corrected transactions, and return the rows that change.
 
     Keeps the tables `refreshed_features`, stored by day, week or month, and `transaction_changes`.
+    The rows that change are stored as `feature_changes`.
     """
     output, stored = output_folder(spark, output_dir), read_table(spark, data_dir, "bank_transactions")
     features = FeatureTable(output / "refreshed_features", stored_by)
     changes = ChangeLog(output / "transaction_changes", stored)
     if features.last_step < STORED_STEP:
         features.build(stored, STORED_STEP)
-    _log_feed(spark, data_dir, changes)
-    return features.apply(changes.changes_after(features.last_step), changes.last_step, Scratch(spark))
+    with Scratch(spark) as scratch:
+        _log_feed(changes, data_dir, scratch)
+        revision = features.revision_from(changes, scratch)
+        # Published first: once the revision is committed, a restart would find nothing left to report.
+        changed_rows = publish_table(output / "feature_changes", revision.changed_rows())
+        features.commit(revision)
+    return changed_rows
 
 
 def backfill_trailing_count(

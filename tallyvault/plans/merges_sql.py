@@ -25,12 +25,15 @@ UPSERT_USERS = f"""
 WITH {DECIDING_STATUS},
 listed AS (SELECT user_id, bool_or(is_active) AS is_active FROM bank_users WHERE user_id IS NOT NULL GROUP BY 1)
 SELECT user_id, coalesce(deciding.is_active, listed.is_active) AS is_active,
-       CASE WHEN feed_id IS NULL THEN 'kept' WHEN listed.user_id IS NULL THEN 'inserted' ELSE 'updated' END AS merge_action
+       CASE WHEN feed_id IS NULL THEN 'kept'
+            WHEN listed.user_id IS NULL THEN 'inserted' ELSE 'updated' END AS merge_action
 FROM listed FULL JOIN deciding USING (user_id)"""
 
 REFRESH_CATEGORY_REPORT = f"""
 WITH {MERGED},
-sides AS (SELECT *, 'before' AS side FROM bank_transactions UNION ALL SELECT * REPLACE ('after' AS merge_action) FROM merged)
+sides AS (
+    SELECT *, 'before' AS side FROM bank_transactions
+    UNION ALL SELECT * REPLACE ('after' AS merge_action) FROM merged)
 SELECT transaction_category_id,
        (sum(transaction_amount) FILTER (side = 'before'))::BIGINT AS old_sum_amount,
        count(DISTINCT user_id) FILTER (side = 'before') AS old_num_users,

@@ -13,7 +13,7 @@ from tallyvault.schemas import OPEN_END
 from tallyvault.session import timed
 from tallyvault.sources.files import Location
 from tallyvault.sources.scratch import output_folder
-from tallyvault.sources.tables import check_schemas
+from tallyvault.sources.tables import check_schemas, publish_table
 
 
 @dataclass(frozen=True)
@@ -48,17 +48,17 @@ def run_all_jobs(
     """Run the report, feature and compaction jobs, and describe each stored output by its rows and a control total.
 
     Input schemas are checked before anything starts. An output appears only when it is complete, so a
-    restart keeps the finished ones and redoes the rest.
+    restart keeps the finished ones and redoes the rest. The description is stored as `run_summary`.
     """
     chosen = {name: job for name, job in CORE_JOBS.items() if name in jobs}
     if not chosen or set(jobs) - set(chosen):
         raise JobError(f"choose jobs from {', '.join(CORE_JOBS)}")
     check_schemas(spark, data_dir, sorted({table for job in chosen.values() for table in job.inputs}))
-    output = str(output_folder(spark, output_dir))
+    output = output_folder(spark, output_dir)
     summaries = []
     for name, job in chosen.items():
         with timed(name):
-            stored = job.run(spark, data_dir, output)
+            stored = job.run(spark, data_dir, str(output))
         control_total = F.zeroifnull(F.expr(job.control_total)).alias("control_total")
         summaries.append(stored.agg(F.lit(name).alias("job_name"), F.count("*").alias("row_count"), control_total))
-    return reduce(DataFrame.unionByName, summaries)
+    return publish_table(output / "run_summary", reduce(DataFrame.unionByName, summaries))

@@ -8,4 +8,5 @@ CORE_JOB_TOTALS = f"""
 SELECT 'category_report' AS job_name, count(*) AS row_count, coalesce(sum(sum_amount), 0)::BIGINT AS control_total
 FROM ({CATEGORY_REPORT})
 UNION ALL SELECT 'trailing_count', count(*), coalesce(sum(total), 0)::BIGINT FROM ({TRAILING_COUNT})
-UNION ALL SELECT 'compact_history', count(*), count(*) FILTER (actual_to_dt = DATE '9999-12-31') FROM ({COMPACT_HISTORY})"""
+UNION ALL SELECT 'compact_history', count(*), count(*) FILTER (actual_to_dt = DATE '9999-12-31')
+FROM ({COMPACT_HISTORY})"""

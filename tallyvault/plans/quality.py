@@ -83,9 +83,8 @@ def reconcile_reports(
     """
     transactions, users = read_report_inputs(spark, data_dir)
     with Scratch(spark) as scratch:
-        file_transactions, file_users = (
-            validation.loaded_lines(read_decoded(spark, data_dir, csv, scratch)) for csv in (TRANSACTIONS_CSV, USERS_CSV)
-        )
+        file_transactions = validation.loaded_lines(read_decoded(spark, data_dir, TRANSACTIONS_CSV, scratch))
+        file_users = validation.loaded_lines(read_decoded(spark, data_dir, USERS_CSV, scratch))
         daily_sums = scratch.store(report.of_active_users(report.user_sums(file_transactions, "date"), file_users))
         got = report.category_totals(report.pair_sums(daily_sums))
         expected = report.inner_join_report(table_audits.on_dates_of(transactions, daily_sums), users)

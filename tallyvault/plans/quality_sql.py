@@ -50,7 +50,8 @@ CSV_LAYOUT_AUDIT = rf"""
 WITH {SPLIT_LINES},
 shapes AS (
     SELECT *, CASE WHEN line_no <> 0 AND stripped <> '' THEN len(fields) END AS width,
-           translate(regexp_replace(stripped, '^\x{{FEFF}}', ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+           translate(regexp_replace(stripped, '^\x{{FEFF}}', ''),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
                = if(source_name = 'users', 'user_id,is_active',
                     'transaction_id,date,user_id,is_blocked,transaction_amount,transaction_category_id') AS is_header
     FROM split_lines)

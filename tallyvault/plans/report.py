@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyvault.functions.calendar import WEEK, month_of
 from tallyvault.operators import feeds, report
-from tallyvault.schemas import AMOUNT, CATEGORY, REPORT
+from tallyvault.schemas import AMOUNT, CATEGORY, PARTIAL_REPORTS, REPORT
 from tallyvault.sources.csv_output import publish_csv
 from tallyvault.sources.files import Location
 from tallyvault.sources.scratch import output_folder
@@ -58,16 +58,19 @@ def merge_partial_reports(
 ) -> DataFrame:
     """The report made from stored partial results, so that old transactions need not be read again.
 
-    Keeps the table `partial_reports`, with a batch for each month and one for undated rows. Given `since`,
-    the batches of earlier months stay as they are stored and their transactions are not read.
+    Keeps the table `partial_reports`, with a batch for each month and one for undated rows, and stores
+    `merged_report`. Given `since`, a later run keeps the batches of earlier months and reads only the rest.
     """
+    output = output_folder(spark, output_dir)
+    table = VersionedTable(output / "partial_reports", PARTIAL_REPORTS, "batch")
     transactions, users = read_report_inputs(spark, data_dir)
-    if since is not None:
-        transactions = transactions.where(F.isnull("date") | (F.col("date") >= since.replace(day=1)))
-    partials = report.partial_reports(transactions, users, batch=month_of("date"))
-    table = VersionedTable(output_folder(spark, output_dir) / "partial_reports", partials.schema, "batch")
-    table.replace_partitions(partials, [batch for batch in table.partitions if since is None or batch >= f"{since:%Y-%m}"])
-    return report.report_from_partials(table.read())
+    outdated = table.partitions
+    if since is not None and table.exists:
+        first_day = since.replace(day=1)
+        transactions = transactions.where(F.isnull("date") | (F.col("date") >= first_day))
+        outdated = {batch for batch in outdated if batch == report.NULL_BATCH or batch >= str(first_day)}
+    table.replace_partitions(report.partial_reports(transactions, users, batch=month_of("date")), outdated)
+    return publish_table(output / "merged_report", report.report_from_partials(table.read()))
 
 
 def category_report_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tallyvault.errors import SchemaError
 from tallyvault.formats import CsvFormat
 from tallyvault.operators.joins import broadcast_if_small
-from tallyvault.operators.validation import decode_lines, skip_headers
+from tallyvault.operators.validation import decode_lines, mark_headers
 from tallyvault.schemas import LINES
 from tallyvault.sources.files import Location
 from tallyvault.sources.scratch import Scratch
@@ -75,7 +75,7 @@ def read_decoded(
 
 
 def read_lines(spark: SparkSession, data_dir: str, csv: CsvFormat) -> DataFrame:
-    """`file_name`, `line_no` and `line_text` of the format's lines in `data_dir`, from its files or else its archive."""
+    """The format's raw, numbered lines in `data_dir`, from its files or else its archive table."""
     base = Location(spark, data_dir)
     if _has_files(base, csv):
         return number_lines(scan_files(spark.read, base, csv), base, Scratch(spark)).select(*LINES.names)
@@ -91,8 +91,7 @@ def _has_files(base: Location, csv: CsvFormat) -> bool:
 
 
 def _labelled(decoded: DataFrame, csv: CsvFormat, skip_header: bool) -> DataFrame:
-    decoded = decoded.withColumn("source_name", F.lit(csv.name))
-    return skip_headers(decoded) if skip_header else decoded
+    return mark_headers(decoded, skip_header).withColumn("source_name", F.lit(csv.name))
 
 
 def _origin(uri: Column, base: Location) -> tuple[Column, Column]:

@@ -11,10 +11,10 @@ A write that stops before its manifest exists has no effect. One job at a time m
 """
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,6 +31,20 @@ def _partition_in(folder: str) -> str | None:
     return None if value == NULL_PARTITION else value
 
 
+def _latest_manifest(location: Location) -> dict | None:
+    names = location.glob("_versions/*.json")
+    return json.loads((location / f"_versions/{names[-1]}").read_text()) if names else None
+
+
+def read_versioned(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the versioned table at `path`."""
+    location = Location(spark, path)
+    manifest = _latest_manifest(location)
+    if manifest is None:
+        raise SchemaError(f"{path} is not a versioned table")
+    return VersionedTable(location, StructType.fromJson(manifest["schema"]), manifest["partition_by"]).read()
+
+
 class VersionedTable:
     """A table at `location`, optionally partitioned by one column of dates, numbers or plain labels.
 
@@ -43,13 +57,8 @@ class VersionedTable:
         self.location = location
         self.schema = schema
         self.partition_by = partition_by
-        self._manifests = location / "_versions"
-        versions = self._manifests.glob("*.json")
-        self._manifest = (
-            json.loads((self._manifests / versions[-1]).read_text())
-            if versions
-            else {"version": 0, "step": -1, "partition_by": partition_by, "folders": []}
-        )
+        blank = {"version": 0, "step": -1, "schema": schema.jsonValue(), "partition_by": partition_by, "folders": []}
+        self._manifest = _latest_manifest(location) or blank
         if self._manifest["partition_by"] != partition_by:
             raise SchemaError(f"{location} is stored by {self._manifest['partition_by']}, not by {partition_by}")
 
@@ -100,12 +109,6 @@ class VersionedTable:
         replaced = set(self._folders_of(partitions))
         self._write(rows, [folder for folder in self.folders if folder not in replaced], step)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], step: int | None = None) -> None:
-        """Replace the partitions that `rows` fall in by `combine` of their present rows together with `rows`."""
-        partitions = self.partitions_of(rows) if self.folders else []
-        both = self.read(partitions).unionByName(rows, allowMissingColumns=True)
-        self.replace_partitions(combine(both), partitions, step)
-
     def _folders_of(self, partitions: Iterable[object]) -> list[str]:
         wanted = {None if value is None else str(value) for value in partitions}
         return [folder for folder in self.folders if _partition_in(folder) in wanted]
@@ -127,5 +130,5 @@ class VersionedTable:
         elif step <= self.last_step:
             return
         manifest = {**self._manifest, "version": version, "step": step, "folders": kept + written}
-        (self._manifests / f"{version:012d}.json").create_text(json.dumps(manifest))
+        (self.location / f"_versions/{version:012d}.json").create_text(json.dumps(manifest))
         self._manifest = manifest

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from tallyvault.formats import TRANSACTIONS_CSV
-from tallyvault.operators.validation import DROPPED, loaded_lines, rejected_lines
+from tallyvault.operators.validation import DROPPED, has_outcome, loaded_lines, rejected_lines
 from tallyvault.schemas import AMOUNT, TRANSACTIONS, schema_of
 from tallyvault.sources.csv_input import decode_files, scan_files
 from tallyvault.sources.files import Location
@@ -91,7 +91,7 @@ def stream_csv_ingest(
 
     def store(decoded: DataFrame, batch_id: int) -> None:
         table.append(loaded_lines(decoded), batch_id)
-        blocked = decoded.where(F.col("outcome") == DROPPED)
+        blocked = decoded.where(has_outcome(DROPPED))
         blocked_counts.append(blocked.groupBy("file_name").agg(F.count("*").alias("blocked_lines")), batch_id)
 
     quarantine = _ingest(Location(spark, data_dir), folder, store, False, skip_header, files_per_batch, interval)

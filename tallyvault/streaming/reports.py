@@ -46,7 +46,7 @@ def stream_corrected_report(
     def handle(batch: DataFrame, batch_id: int) -> None:
         with Scratch(spark) as scratch:
             transactions.record(batch, batch_id, scratch)
-        report.apply(transactions.changes_after(report.last_step), batch_id)
+        report.follow(transactions)
 
     feed = watch_table(spark, data_dir, "transaction_feed", files_per_batch)
     run_batches(feed, handle, folder / "checkpoint", interval)

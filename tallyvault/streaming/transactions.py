@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
+from tallyvault.functions.aggregates import summed
 from tallyvault.incremental.features import FeatureTable
 from tallyvault.operators.feeds import delay_days, has_transaction_id
-from tallyvault.operators.user_days import FEATURE_KEY, USER_DAY
+from tallyvault.operators.user_days import FEATURE_KEY, USER_DAY, is_dated
 from tallyvault.schemas import TRANSACTION_COLUMNS, TRANSACTION_FEED, TRANSACTIONS, schema_of
 from tallyvault.sources.scratch import Scratch, output_folder
 from tallyvault.sources.versioned import VersionedTable
@@ -50,16 +51,16 @@ def stream_daily_counts(
     counts = VersionedTable(folder / "table", DAILY_COUNTS, "date")
     set_aside = VersionedTable(folder / "set_aside", TRANSACTION_FEED)
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*USER_DAY).agg(F.sum("cnt_daily").alias("cnt_daily"))
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         with Scratch(spark) as scratch:
             new = scratch.store(batch)
             set_aside.append(new.where(~F.col("is_accepted")), batch_id)
-            counts.merge(new.where("is_accepted").select(*USER_DAY, F.lit(1).alias("cnt_daily")), add_up, batch_id)
+            increments = new.where("is_accepted").select(*USER_DAY, F.lit(1).alias("cnt_daily"))
+            dates = counts.partitions_of(increments)
+            both = counts.read(dates).unionByName(increments)
+            counts.replace_partitions(both.groupBy(*USER_DAY).agg(*summed("cnt_daily")), dates, batch_id)
 
-    accepted = (has_transaction_id() & F.col("user_id").isNotNull() & delay_days().between(0, open_days)).eqNullSafe(True)
+    accepted = has_transaction_id() & is_dated() & delay_days().between(0, open_days)
     # An accepted message is reduced to its id, user and date, so that a correction of it is no new sighting.
     details = {name: F.when(~accepted, F.col(name)) for name in TRANSACTION_FEED.names if name not in FEATURE_KEY}
     feed = watch_table(spark, data_dir, "transaction_feed", files_per_batch)

@@ -8,7 +8,8 @@ from tallyvault.formats import TRANSACTIONS_CSV, USERS_CSV
 from tallyvault.schemas import OPEN_END
 from tests.support import uid
 
-USERS = [uid("heavy")] * 6 + [uid(f"u{n}") for n in range(12)] + [None, None, "", "#a,b", ' "quoted" ', uid("u1").upper()]
+ODD_USERS = [None, None, "", "#a,b", ' "quoted" ', uid("u1").upper()]
+USERS = [uid("heavy")] * 6 + [uid(f"u{n}") for n in range(12)] + ODD_USERS
 TRANSACTION_IDS = [uid(f"t{n}") for n in range(60)] + [uid("reused")] * 12 + [None] * 8 + ["", "#x", "two\nlines"]
 DAYS = [date(2024, 6, 12) + timedelta(days=n) for n in range(28)]
 ODD_DAYS = [None, None, date(1970, 1, 1), date(2099, 12, 31), date(2024, 2, 29), date(2024, 3, 7), date(1500, 1, 1)]
@@ -18,7 +19,8 @@ CATEGORIES = [None, 0, 1, 1, 2, 10, -1, 4096]
 # Deliberately misspelled and corrupted fields, made up for the tests.
 FLAG_TEXTS = ["true", "TRUE", "tRuE", "1", "0", "0", "false", "false", "False", "", "t", "yes", " true", "10"]
 INTEGER_TEXTS = ["+7", "-0", "007", " 8\t", "0" * 30 + "1", "2147483648", "1.0", "1_0", "", "４２", "--1", "9\x0b", "1e3"]
-DATE_TEXTS = ["2024-6-3", "0001-01-01", "1582-10-10", "0000-01-01", "2023-02-29", "2024", "2024-006-01", "2024-06-01 ", ""]
+BAD_DATE_TEXTS = ["0000-01-01", "2023-02-29", "2024", "2024-006-01", "2024-06-01 ", ""]
+DATE_TEXTS = ["2024-6-3", "0001-01-01", "1582-10-10", *BAD_DATE_TEXTS]
 LINE_ENDS = [""] * 12 + ["\r", " \t\r", ",extra", ",é,\rx,", "\x0b\x0c", "\u00a0", "\u2028"]
 FILE_NAMES = ["a.csv", "a.csv", "b c+%20.csv", "sub/_d.csv", "007"]
 
@@ -31,6 +33,9 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         flag = pick([False, False, False, True, None])
         return pick(TRANSACTION_IDS), pick(DAYS + ODD_DAYS), pick(USERS), flag, pick(AMOUNTS), pick(CATEGORIES)
 
+    def new_or_corrected_transaction():
+        return pick([*TRANSACTION_IDS[40:], uid("new1"), uid("new2")]), *transaction()[1:]
+
     def user():
         return pick(USERS), pick([True, True, False, None])
 
@@ -39,7 +44,8 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         return pick([None, None, 1, 1, 1, 1, 1, *range(2, 14), 2**40]), pick([start] * 9 + [None, date(2014, 1, 1)])
 
     def attributes():
-        return pick([7, 7, 7, 7, 8, None]), pick([300] * 6 + [301, None]), pick([Decimal("1.5")] * 6 + [Decimal(0), None])
+        rates = [Decimal("1.5")] * 6 + [Decimal(0), None]
+        return pick([7, 7, 7, 7, 8, None]), pick([300] * 6 + [301, None]), pick(rates)
 
     def version(sk):
         agreement, start = agreement_and_start()
@@ -67,6 +73,9 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         numbers = [pick(["5", "1", "-5"] * 20 + INTEGER_TEXTS) for _ in range(2)]
         return [ids[0], pick([str(value) for value in DAYS] * 2 + DATE_TEXTS), ids[1], pick(FLAG_TEXTS), *numbers]
 
+    def user_fields():
+        return [uuid_text(f"u{pick(range(12))}"), pick(FLAG_TEXTS)]
+
     def lines(csv, fields, size, clean_line):
         def text():
             whole = fields()
@@ -76,13 +85,14 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         clean = [("clean.csv", 0, ""), ("clean.csv", 1, clean_line), ("clean.csv", 250_000, clean_line)]
         return headers + clean + [(pick(FILE_NAMES), line_no, text()) for line_no in range(1, size)]
 
+    valid_transaction = f"{uid('t1')},2024-06-20,{uid('heavy')},0,5,1"
     return {
         "bank_transactions": with_copies([transaction() for _ in range(400)]),
         "bank_users": [(uid("heavy"), True)] * 2 + [user() for _ in range(25)],
         "dim_dep_agreement": [version(sk) for sk in generator.sample(range(-50, 5000), 300)],
-        "transaction_feed": feed(lambda: (pick([*TRANSACTION_IDS[40:], uid("new1"), uid("new2")]), *transaction()[1:]), 150),
+        "transaction_feed": feed(new_or_corrected_transaction, 150),
         "user_feed": feed(lambda: (*user(), pick([*DAYS[::3], None])), 60),
         "agreement_feed": feed(lambda: (*agreement_and_start(), *attributes()), 80),
-        "transaction_lines": lines(TRANSACTIONS_CSV, transaction_fields, 400, f"{uid('t1')},2024-06-20,{uid('heavy')},0,5,1"),
-        "user_lines": lines(USERS_CSV, lambda: [uuid_text(f"u{pick(range(12))}"), pick(FLAG_TEXTS)], 80, f"{uid('heavy')},1"),
+        "transaction_lines": lines(TRANSACTIONS_CSV, transaction_fields, 400, valid_transaction),
+        "user_lines": lines(USERS_CSV, user_fields, 80, f"{uid('heavy')},1"),
     }

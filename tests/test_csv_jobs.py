@@ -130,15 +130,16 @@ def test_features_from_files_count_blocked_lines_and_are_stored_once(spark, tmp_
     output = str(tmp_path / "out")
     first = rows_of(csv_jobs.trailing_count_from_csv(spark, deliver(tmp_path / "in"), output))
     assert {row[0]: row[3] for row in first} == {uid(f"t{n}"): int(n in (4, 5)) for n in range(1, 7)}
-    assert_same_rows(csv_jobs.trailing_count_from_csv(spark, deliver(tmp_path / "other", transactions=[]), output), first)
+    other_files = deliver(tmp_path / "other", transactions=[])
+    assert_same_rows(csv_jobs.trailing_count_from_csv(spark, other_files, output), first)
 
 
 def test_export_can_be_loaded_back_and_a_rerun_replaces_it(spark, tmp_path):
     good = [(uid(f"t{n}"), day("2024-01-31"), ANN, False, -n, n) for n in range(5)]
     unfit = ("a,b", None, None, None, None, None)
     output = tmp_path / "out"
-    csv_jobs.export_transactions_csv(spark, write_tables(tmp_path / "old", bank_transactions=good[:1] * 9), str(output))
-    csv_jobs.export_transactions_csv(spark, write_tables(tmp_path / "new", bank_transactions=[*good, unfit]), str(output))
+    for name, rows in {"old": good[:1] * 9, "new": [*good, unfit]}.items():
+        csv_jobs.export_transactions_csv(spark, write_tables(tmp_path / name, bank_transactions=rows), str(output))
     assert text_of(output / "transactions").startswith(TRANSACTIONS_CSV.header + "\n")
     loaded = csv_jobs.load_transactions(spark, str(output)).drop("file_name", "line_no")
     assert_same_rows(loaded, [row[:3] + row[4:] for row in good])

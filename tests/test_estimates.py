@@ -1,10 +1,8 @@
 """Estimates stay within their error bounds, also on inputs far larger than their summaries."""
 
 from collections import defaultdict
-from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyvault.operators import sketches
 from tallyvault.plans import estimates
@@ -53,7 +51,7 @@ def test_user_estimate_ignores_repetition_and_partitioning(spark, large_dir):
 
 def test_trailing_users_are_close_and_zero_on_an_empty_window(spark, data_dir):
     exact = """
-        WITH seen AS (SELECT DISTINCT user_id, date FROM bank_transactions WHERE user_id IS NOT NULL AND date IS NOT NULL)
+        WITH seen AS (SELECT DISTINCT user_id, date FROM bank_transactions WHERE user_id NOT NULL AND date NOT NULL)
         SELECT own.date, count(DISTINCT user_id) FILTER (own.date - seen.date <= 7), count(DISTINCT user_id)
         FROM (SELECT DISTINCT date FROM seen) own LEFT JOIN seen ON seen.date BETWEEN own.date - 30 AND own.date - 1
         GROUP BY 1"""
@@ -63,7 +61,8 @@ def test_trailing_users_are_close_and_zero_on_an_empty_window(spark, data_dir):
 
 def test_quantiles_are_amounts_close_to_their_rank(spark, data_dir):
     amounts = defaultdict(list)
-    for *_, amount, category in sql_rows(f"{REPORTABLE_TRANSACTIONS} WHERE transaction_amount NOT NULL ORDER BY 3", data_dir):
+    by_amount = f"{REPORTABLE_TRANSACTIONS} WHERE transaction_amount NOT NULL ORDER BY transaction_amount"
+    for *_, amount, category in sql_rows(by_amount, data_dir):
         amounts[category].append(amount)
     estimated = rows_of(estimates.approx_amount_quantiles(spark, data_dir))
     assert {row[0]: row[1] for row in estimated} == {category: len(values) for category, values in amounts.items()}
@@ -74,7 +73,8 @@ def test_quantiles_are_amounts_close_to_their_rank(spark, data_dir):
 
 
 def test_heavy_users_are_all_found_and_light_ones_are_not(spark, data_dir):
-    exact = dict(sql_rows("SELECT user_id, count(*) FROM bank_transactions WHERE user_id NOT NULL GROUP BY 1", data_dir))
+    rows_per_user = "SELECT user_id, count(*) FROM bank_transactions WHERE user_id NOT NULL GROUP BY 1"
+    exact = dict(sql_rows(rows_per_user, data_dir))
     total = sum(exact.values())
     reported = rows_of(estimates.approx_heavy_users(spark, data_dir))
     assert {user for user, rows in exact.items() if rows >= 0.005 * total} <= {user for user, _, _ in reported}
@@ -89,5 +89,5 @@ def test_filter_is_small_and_passes_all_active_users_and_few_others(spark, data_
     passed = dict(rows_of(estimates.approx_active_user_filter(spark, data_dir, str(tmp_path))))
     assert passed.items() <= candidates.items() and candidates.keys() & active <= passed.keys()
     assert len(passed.keys() - active) <= max(2, 0.005 * len(candidates.keys() - active))
-    stored_bytes = sum(path.stat().st_size for path in Path(tmp_path).rglob("*") if path.is_file())
+    stored_bytes = sum(path.stat().st_size for path in (tmp_path / "active_user_filter").iterdir())
     assert stored_bytes <= 3 * len(active) + 40_000

@@ -20,7 +20,8 @@ CASES = {
     },
     fields.decode_uuid: {
         **dict.fromkeys([ID, ID.upper(), BARE, f"{{{ID}}}", f"urn:uuid:{ID}", f"urn:uuid:{{{BARE}", f"-{BARE}--"], ID),
-        **dict.fromkeys([f" {ID}", f"{ID}\n", ID[:-1], f"{ID}0", f"g{ID[1:]}", f"URN:UUID:{ID}", f"-{{{ID}}}", "", None]),
+        **dict.fromkeys([f" {ID}", f"{ID}\n", ID[:-1], f"{ID}0", f"g{ID[1:]}"]),
+        **dict.fromkeys([f"URN:UUID:{ID}", f"-{{{ID}}}", "", None]),
     },
     fields.decode_integer: {
         **{"7": 7, "+7": 7, "-7": -7, " 007\t": 7, "0" * 40: 0, "2147483647": 2**31 - 1, "-2147483648": -(2**31)},

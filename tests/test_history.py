@@ -101,8 +101,8 @@ def test_repair_leaves_nothing_to_find_and_nothing_to_repair(spark, odd_dir, scr
 def test_compaction_job_runs_once_and_leaves_no_intermediate_table(spark, odd_dir, tmp_path):
     shared = Location(spark, shared_folder(spark))
     before = shared.glob("*")
-    output = tmp_path / "out"
-    assert jobs.compact_history(spark, write_tables(tmp_path / "in", dim_dep_agreement=SMOOTH), str(output)).count() == 6
+    data_dir, output = write_tables(tmp_path / "in", dim_dep_agreement=SMOOTH), tmp_path / "out"
+    assert jobs.compact_history(spark, data_dir, str(output)).count() == 6
     assert jobs.compact_history(spark, odd_dir, str(output)).count() == 6
     assert [path.name for path in output.iterdir()] == ["dim_dep_agreement_compacted"]
     assert shared.glob("*") == before

@@ -16,11 +16,12 @@ def area_under_curve(scores, is_positive) -> float:
 
 
 def altered(data_dir, folder, transactions="FROM bank_transactions", users="FROM bank_users") -> str:
-    return write_tables(folder, bank_transactions=sql_rows(transactions, data_dir), bank_users=sql_rows(users, data_dir))
+    write_tables(folder, bank_transactions=sql_rows(transactions, data_dir))
+    return write_tables(folder, bank_users=sql_rows(users, data_dir))
 
 
 def test_blocking_scores_rank_and_calibrate_on_later_months(spark, medium_dir, tmp_path):
-    scored = learning.predict_blocked(spark, medium_dir, str(tmp_path)).select("is_blocked", "score").dropna().toPandas()
+    scored = learning.predict_blocked(spark, medium_dir, str(tmp_path)).dropna(subset="is_blocked").toPandas()
     assert area_under_curve(scored.score, scored.is_blocked) >= 0.75
     assert scored.score.mean() == pytest.approx(scored.is_blocked.mean(), abs=0.02)
     assert (tmp_path / "blocking_model" / "metadata").exists()
@@ -28,7 +29,8 @@ def test_blocking_scores_rank_and_calibrate_on_later_months(spark, medium_dir, t
 
 def test_blocking_scores_use_neither_later_flags_nor_later_rows(spark, small_dir, tmp_path):
     def april_scores(data_dir):
-        return sorted(row.score for row in learning.predict_blocked(spark, data_dir).where("date < '2024-05-01'").collect())
+        april = learning.predict_blocked(spark, data_dir).where("date < '2024-05-01'")
+        return sorted(row.score for row in april.collect())
 
     flipped_and_cut = """
         SELECT * REPLACE (if(date >= '2024-04-01', NOT is_blocked, is_blocked) AS is_blocked)
@@ -83,7 +85,8 @@ def test_every_known_user_gets_a_forecast(spark, any_dir):
 def segments_and_distances(spark, data_dir):
     """The job's result, the profiles, and each profile's squared distance from each segment's mean."""
     rows = "FROM bank_transactions WHERE user_id IS NOT NULL AND transaction_category_id BETWEEN 0 AND 10"
-    counts = run_sql(rows, data_dir).to_pandas().value_counts(["user_id", "transaction_category_id"]).unstack(fill_value=0)
+    pairs = run_sql(rows, data_dir).to_pandas().value_counts(["user_id", "transaction_category_id"])
+    counts = pairs.unstack(fill_value=0)
     result = learning.user_segments(spark, data_dir).toPandas().set_index("user_id")
     assert dict(result.row_count) == dict(counts.sum(axis=1))
     profiles = counts.loc[result.index].div(result.row_count, axis=0)
@@ -93,7 +96,8 @@ def segments_and_distances(spark, data_dir):
 
 def test_segment_distances_are_from_the_plain_means(spark, any_dir):
     result, _, distances = segments_and_distances(spark, any_dir)
-    assert list(result.distance) == pytest.approx([distances[segment][user] for user, segment in result.segment_id.items()])
+    expected = [distances[segment][user] for user, segment in result.segment_id.items()]
+    assert list(result.distance) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("size", ["small", "medium"])

@@ -82,6 +82,7 @@ def test_stored_partials_stand_in_for_old_transactions(spark, tmp_path):
         data_dir = write_tables(tmp_path / name, bank_transactions=rows, bank_users=USER_ROWS)
         return rows_of(jobs.merge_partial_reports(spark, data_dir, str(tmp_path / "out"), since))
 
-    assert run("all", [spend("both", 1, 1, date="2024-01-31"), spend("both", 10, 1, date="2024-02-01")]) == [(1, 11, 1, 2)]
+    first = [spend("both", 1, 1, date="2024-01-31"), spend("both", 10, 1, date="2024-02-01")]
+    assert run("first", first) == [(1, 11, 1, 2)]
     recent = [spend("both", 100, 1, date="2024-02-01"), spend("twice", 1000, 1, date="2024-03-01")]
     assert run("recent", recent, since=day("2024-02-15")) == [(1, 1101, 2, 3)]

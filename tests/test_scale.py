@@ -85,7 +85,8 @@ def test_only_a_lookup_of_checked_size_is_broadcast(spark, as_if_large):
 def test_report_prunes_and_filters_in_the_scan_and_forces_no_broadcast(spark, small_dir, as_if_large):
     plan = plan_of(report.category_report(*read_report_inputs(spark, small_dir)))
     assert "transaction_id" not in plan and "date#" not in plan and "Broadcast" not in plan
-    assert re.search(r"PushedFilters: .*EqualTo\(is_blocked", plan) and re.search(r"PushedFilters: .*EqualTo\(is_active", plan)
+    assert re.search(r"PushedFilters: .*EqualTo\(is_blocked", plan)
+    assert re.search(r"PushedFilters: .*EqualTo\(is_active", plan)
 
 
 @pytest.mark.parametrize(

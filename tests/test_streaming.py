@@ -1,15 +1,16 @@
 """Streams of shuffled, repeated rows, stopped before each commit, end where a batch computation does."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyvault.formats import TRANSACTIONS_CSV
 from tallyvault.operators import feeds, history, report, trailing, user_days
 from tallyvault.plans import merges
-from tallyvault.schemas import TRANSACTION_COLUMNS, TRANSACTION_FEED
-from tallyvault.sources.files import Location
+from tallyvault.schemas import TRANSACTION_COLUMNS
 from tallyvault.sources.tables import read_report_inputs, read_table
-from tallyvault.sources.versioned import VersionedTable
+from tallyvault.sources.versioned import read_versioned
 from tallyvault.streaming import alerts, dimensions, ingest, reports, transactions
 from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, day, run_with_stops, uid, write_tables
@@ -29,7 +30,8 @@ def landing(tmp_path_factory) -> str:
 @pytest.fixture
 def drain(spark, landing, tmp_path, monkeypatch):
     def run(job, **options):
-        result, restarts = run_with_stops(monkeypatch, lambda: job(spark, landing, str(tmp_path), files_per_batch=1, **options))
+        start = partial(job, spark, landing, str(tmp_path), files_per_batch=1, **options)
+        result, restarts = run_with_stops(monkeypatch, start)
         assert restarts >= BATCHES and not result.isEmpty()
         return result
 
@@ -59,8 +61,7 @@ def test_each_row_is_appended_once(feed, drain):
 def test_daily_counts_and_the_messages_set_aside(spark, feed, drain, tmp_path):
     accepted = feed.dropna(subset=user_days.FEATURE_KEY).where("datediff(received_at, date) BETWEEN 0 AND 3")
     assert_same_rows(drain(transactions.stream_daily_counts), user_days.daily_counts(accepted))
-    set_aside = VersionedTable(Location(spark, f"{tmp_path}/daily_counts/set_aside"), TRANSACTION_FEED)
-    assert_same_rows(set_aside.read(), feed.subtract(accepted))
+    assert_same_rows(read_versioned(spark, f"{tmp_path}/daily_counts/set_aside"), feed.subtract(accepted))
 
 
 @pytest.mark.parametrize("stored_by", ["day", "month"])
@@ -88,7 +89,8 @@ def test_each_alert_is_raised_once_whichever_message_comes_first(spark, landing,
         for status in statuses
         if spent.user_id == status.user_id and not status.is_active and 1 <= (spent.date - status.changed_on).days <= 7
     }
-    assert_same_rows(drain(alerts.stream_spend_after_deactivation).select("transaction_feed_id", "user_feed_id"), expected)
+    raised = drain(alerts.stream_spend_after_deactivation)
+    assert_same_rows(raised.select("transaction_feed_id", "user_feed_id"), expected)
 
 
 def add_file(folder, number: int) -> str:

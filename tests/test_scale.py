@@ -49,6 +49,15 @@ def test_the_sample_finds_just_the_hot_key(skewed):
     assert HotKeys(skewed, "user_id").hot_rows(skewed).count() == ROWS // 2
 
 
+@pytest.mark.parametrize("partitions, hot_keys", [("4", {0}), ("16", {0, 1}), ("2000", {0, 1})])
+def test_by_default_a_key_is_hot_if_it_is_large_and_fills_a_partition(spark, partitions, hot_keys):
+    sizes = "CASE WHEN id < 400000 THEN 0 WHEN id < 550000 THEN 1 WHEN id < 560000 THEN 2 ELSE id END AS key"
+    rows = spark.range(1_000_000).selectExpr(sizes)
+    with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        hot = HotKeys(rows, "key")
+    assert {row.key for row in hot.hot_rows(rows).distinct().collect()} == hot_keys
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join_and_spreads_exact_copies(skewed, how):
     facts = skewed.select("user_id")

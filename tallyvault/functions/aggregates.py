@@ -1,16 +1,9 @@
-"""Shorthands for lists of named aggregates."""
-
-from collections.abc import Mapping
+"""Shorthands for aggregates."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    """Each column under its key."""
-    return [column.alias(name) for name, column in columns.items()]
-
-
 def summed(*columns: str) -> list[Column]:
     """The sum of each column, under the column's name."""
     return [F.sum(name).alias(name) for name in columns]

@@ -1,16 +1,23 @@
 """Day arithmetic shared by the features and the reports."""
 
-from pyspark.sql import Column, Window, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WEEK = 7
 
 
-def days_before(days: int, *group: str) -> WindowSpec:
-    """The rows of the same `group` dated from `date - days` to `date - 1`. The same day never counts."""
-    if days < 1:
+def over_days_before(aggregate: str, group: Sequence[str], farthest: int | None, nearest: int = 1) -> Column:
+    """The SQL `aggregate` over the rows of the same `group` dated `date - farthest` to `date - nearest`.
+
+    Without `farthest` it reaches back to the first row. The window is written in SQL because only there can
+    a range frame be ordered by a date, and so share its sort with other windows.
+    """
+    if farthest is not None and farthest < nearest:
         raise ValueError("a look-back window needs at least one day")
-    return Window.partitionBy(*group).orderBy(F.unix_date("date")).rangeBetween(-days, -1)
+    frame = f"RANGE BETWEEN {farthest or 'UNBOUNDED'} PRECEDING AND {nearest} PRECEDING"
+    return F.expr(f"{aggregate} OVER (PARTITION BY {', '.join(group)} ORDER BY date {frame})")
 
 
 def within_days_before(day: Column, days: int) -> Column:

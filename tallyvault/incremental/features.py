@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType, LongType, StringType
 from tallyvault.functions.calendar import WEEK, each_offset
 from tallyvault.incremental.transactions import ChangeLog
 from tallyvault.operators.trailing import trailing_count
-from tallyvault.operators.user_days import FEATURE_KEY, dated, sum_before, with_day_features
+from tallyvault.operators.user_days import FEATURE_KEY, LookBack, dated, per_user, sum_before
 from tallyvault.schemas import schema_of
 from tallyvault.sources.files import Location
 from tallyvault.sources.scratch import Scratch
@@ -38,6 +38,14 @@ class Revision:
         return changed.select(*FEATURE_KEY, "old_total", new_total.alias("new_total"))
 
 
+def _recount(rows: DataFrame, look_back: LookBack) -> DataFrame:
+    """Match stored rows, which have `old_total`, with changes, which have `is_present`, and count what is left."""
+    is_present = F.coalesce(F.max("is_present"), F.lit(True))
+    keys = rows.groupBy(*FEATURE_KEY).agg(F.max("old_total").alias("old_total"), is_present.alias("is_present"))
+    counts = F.col("is_present") & F.col("transaction_id").isNotNull()
+    return look_back.add(keys.withColumn("ids", counts.cast("int")), {"total": sum_before("ids", WEEK)}, sums=["ids"])
+
+
 class FeatureTable:
     """The feature table. It holds every distinct id, user and date, so it is all the state that a revision needs."""
 
@@ -46,7 +54,8 @@ class FeatureTable:
             raise ValueError(f"a feature table is stored by one of {', '.join(PERIOD_DAYS)}")
         self._unit = stored_by
         self._period = f"{stored_by}_start"
-        self._table = VersionedTable(location, schema_of(FEATURES, **{self._period: DateType()}), self._period)
+        schema = schema_of(FEATURES, **{self._period: DateType()})
+        self._table = VersionedTable(location, schema, self._period, gather=stored_by == "day")
 
     @property
     def last_step(self) -> int:
@@ -99,17 +108,7 @@ class FeatureTable:
         reached = sorted({period for period, _ in needs})
         stored = self._table.read({needed for _, needed in needs})
         rows = stored.select(*FEATURE_KEY, F.col("total").alias("old_total"))
-
-        def settle(part: DataFrame) -> DataFrame:
-            is_present = F.coalesce(F.max("is_present"), F.lit(True))
-            return part.groupBy(*FEATURE_KEY).agg(F.max("old_total").alias("old_total"), is_present.alias("is_present"))
-
-        revised = with_day_features(
-            rows.unionByName(changes, allowMissingColumns=True),
-            prepare=settle,
-            measures={"cnt_daily": F.count_if(F.col("transaction_id").isNotNull() & F.col("is_present"))},
-            features={"total": sum_before("cnt_daily", WEEK)},
-        )
+        revised = per_user(rows.unionByName(changes, allowMissingColumns=True), _recount)
         return Revision(step, reached, self._placed(revised).where(F.col(self._period).cast("string").isin(reached)))
 
     def _placed(self, features: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ class KeyedTable:
         self._buckets = buckets
         self._bucket_column = f"bucket_of_{buckets}"
         stored_schema = schema_of(schema, **{self._bucket_column: IntegerType()})
-        self._table = VersionedTable(location, stored_schema, self._bucket_column)
+        self._table = VersionedTable(location, stored_schema, self._bucket_column, gather=buckets > DEFAULT_BUCKETS)
 
     @property
     def exists(self) -> bool:

@@ -27,7 +27,8 @@ class TransactionTable:
     """
 
     def __init__(self, location: Location, stored: DataFrame):
-        self._table = VersionedTable(location, schema_of(TRANSACTION_FEED, merge_action=StringType()), "date")
+        schema = schema_of(TRANSACTION_FEED, merge_action=StringType())
+        self._table = VersionedTable(location, schema, "date", gather=True)
         if not self._table.exists:
             no_message = {name: F.lit(None) for name in MESSAGE_ORDER}
             self._table.replace(stored.withColumns({**no_message, "merge_action": F.lit("kept")}))

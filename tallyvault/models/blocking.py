@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyvault.functions.calendar import WEEK
 from tallyvault.models import logistic
-from tallyvault.operators.user_days import sum_before, with_day_features
+from tallyvault.operators.user_days import per_user, sum_before
 from tallyvault.schemas import AMOUNT, CATEGORY, REGULAR_CATEGORIES
 
 USUAL_PACE_DAYS = 8 * WEEK
@@ -24,11 +24,8 @@ PREDICTORS = [
 
 def with_predictors(transactions: DataFrame) -> DataFrame:
     """All transactions, repeats included, with the `PREDICTORS`, which are never null."""
-    counted = with_day_features(
-        transactions,
-        measures={"cnt_daily": F.count_distinct("transaction_id")},
-        features={"last_week": sum_before("cnt_daily", WEEK), "last_weeks": sum_before("cnt_daily", USUAL_PACE_DAYS)},
-    )
+    counts = {"last_week": sum_before("cnt_daily", WEEK), "last_weeks": sum_before("cnt_daily", USUAL_PACE_DAYS)}
+    counted = per_user(transactions, lambda rows, look_back: look_back.add(rows, counts))
     log_last_week = _coarse_log(F.zeroifnull("last_week"))
     log_usual_week = _coarse_log(F.zeroifnull("last_weeks") * WEEK / USUAL_PACE_DAYS)
     size = F.abs(F.zeroifnull(AMOUNT).cast("double"))

@@ -1,6 +1,7 @@
-"""Helpers for joins: null-safe keys, size-checked broadcasts, and the difference of two tables."""
+"""Combining tables: null-safe joins, unions, size-checked broadcasts, and the difference of two tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return joined.drop(*twins.values())
 
 
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all `tables`, with columns matched by name and null where a table lacks one."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """`lookup` marked for broadcast if it proves to have at most `max_rows` rows; else as it is, to be shuffled."""
     head = lookup.limit(max_rows + 1).toArrow()

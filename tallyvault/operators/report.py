@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyvault.functions.aggregates import summed
 from tallyvault.functions.calendar import WEEK, each_offset, month_of
-from tallyvault.operators.joins import join_null_safe
+from tallyvault.operators.joins import broadcast_if_small, join_null_safe
 from tallyvault.operators.skew import salted_join
-from tallyvault.operators.trailing import trailing_totals
-from tallyvault.operators.user_days import USER_DAY
+from tallyvault.operators.user_days import LookBack, dated, per_user, sum_before
 from tallyvault.schemas import AMOUNT, CATEGORY
+from tallyvault.sources.scratch import Scratch
 
 PAIR = [CATEGORY, "user_id"]
 NULL_BATCH = "rest"
@@ -152,15 +152,14 @@ def report_by_month(transactions: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def top_users(transactions: DataFrame, users: DataFrame, top: int) -> DataFrame:
+def top_users(transactions: DataFrame, users: DataFrame, top: int, scratch: Scratch) -> DataFrame:
     """The users of rank `top` or better by amount in each category. Tied users share a rank and all stay.
 
     Ranks are worked out on a category's `top` largest distinct sums, which each task picks before the
     shuffle, so neither a large category nor a large tie is sorted in one task.
     """
-    sums = of_active_users(user_sums(transactions.where(F.col(AMOUNT).isNotNull())), users)
-    # Reading every column of `sums` in all three of its uses lets them share one scan and shuffle.
-    levels = sums.where(F.col("row_count") > 0).groupBy(CATEGORY, "sum_amount").agg(F.count("*").alias("users"))
+    sums = scratch.store(of_active_users(user_sums(transactions.where(F.col(AMOUNT).isNotNull())), users))
+    levels = sums.groupBy(CATEGORY, "sum_amount").agg(F.count("*").alias("users"))
     largest_first = Window.partitionBy(CATEGORY).orderBy(F.desc("sum_amount"))
     ranks = (
         levels.withColumn("level", F.row_number().over(largest_first))
@@ -169,7 +168,8 @@ def top_users(transactions: DataFrame, users: DataFrame, top: int) -> DataFrame:
         .where(F.col("user_rank") <= top)
     )
     totals = levels.groupBy(CATEGORY).agg(F.sum(F.col("sum_amount") * F.col("users")).alias("category_amount"))
-    leaders = join_null_safe(sums, join_null_safe(ranks, totals, [CATEGORY]), [CATEGORY, "sum_amount"])
+    leading_sums = broadcast_if_small(join_null_safe(ranks, totals, [CATEGORY]))
+    leaders = join_null_safe(sums, leading_sums, [CATEGORY, "sum_amount"])
     return leaders.select(*PAIR, "sum_amount", "row_count", "user_rank", "category_amount")
 
 
@@ -196,12 +196,13 @@ def moving_report(transactions: DataFrame, users: DataFrame, days: int = WEEK) -
 
 def report_by_velocity(transactions: DataFrame, users: DataFrame, days: int = WEEK) -> DataFrame:
     """The report split by `total`, the number of transactions that the user made in the `days` days before."""
-    sums = of_active_users(user_sums(transactions, "date"), users)
-    return (
-        sums.join(trailing_totals(transactions, days), USER_DAY, "left")
-        .groupBy(CATEGORY, "total")
-        .agg(*summed("row_count", "sum_amount"), F.count_distinct("user_id").alias("num_users"))
-    )
+
+    def sum_by_total(rows: DataFrame, look_back: LookBack) -> DataFrame:
+        paced = look_back.add(rows, {"total": sum_before("cnt_daily", days)})
+        return of_active_users(user_sums(paced, "total"), users)
+
+    sums = per_user(transactions.where(F.col("user_id").isNotNull()), sum_by_total)
+    return sums.groupBy(CATEGORY, "total").agg(*summed("row_count", "sum_amount"), F.count("*").alias("num_users"))
 
 
 def point_in_time_report(transactions: DataFrame, status_changes: DataFrame, users: DataFrame) -> DataFrame:
@@ -210,7 +211,7 @@ def point_in_time_report(transactions: DataFrame, status_changes: DataFrame, use
     `status_changes` has one row per user and `changed_on`, and `users` gives the status before the first.
     Changes and daily sums are laid on one timeline per user, along which the last status is carried.
     """
-    sums = user_sums(transactions.dropna(subset=USER_DAY), "date")
+    sums = user_sums(dated(transactions), "date")
     statuses = active_users(users).select("user_id", F.lit(True).alias("is_active"), F.lit(None).alias("date"))
     statuses = statuses.unionByName(status_changes.select("user_id", "is_active", F.col("changed_on").alias("date")))
     changes_first = Window.partitionBy("user_id").orderBy(F.asc_nulls_first("date"), F.isnull("is_active"))

@@ -10,7 +10,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyvault.functions.calendar import days_before, each_offset
+from tallyvault.functions.calendar import each_offset, over_days_before
 from tallyvault.schemas import AMOUNT, CATEGORY
 
 # A sketch keeps 2**14 hashes, 128 kB. It is exact up to that many users; beyond, its standard error is 0.8%.
@@ -57,7 +57,7 @@ def trailing_users(sketches: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """
 
     def estimate(days: int) -> Column:
-        merged = F.theta_union_agg("sketch", SKETCH_SIZE_LOG2).over(days_before(days, "block"))
+        merged = over_days_before(f"theta_union_agg(sketch, {SKETCH_SIZE_LOG2})", ["block"], days)
         return F.theta_sketch_estimate(merged).alias(f"approx_users_{days}d")
 
     return (

@@ -1,22 +1,26 @@
 """Look-back features: what a user did in the days before a transaction. The same day never counts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyvault.functions.aggregates import named
-from tallyvault.functions.calendar import WEEK, days_before, each_offset, within_days_before
+from tallyvault.functions.aggregates import summed
+from tallyvault.functions.calendar import WEEK, each_offset, over_days_before, within_days_before
+from tallyvault.operators.ordering import ascending
 from tallyvault.operators.skew import HotKeys, per_key
 from tallyvault.operators.user_days import (
     FEATURE_KEY,
+    USER,
     USER_DAY,
-    by_day,
+    LookBack,
     dated,
-    days_since_previous,
+    is_dated,
+    is_first_with_id,
     over_user_days,
+    per_user,
     sum_before,
-    with_day_features,
 )
 from tallyvault.schemas import AMOUNT, CATEGORY, TRANSACTION_COLUMNS
 
@@ -25,96 +29,87 @@ def trailing_count(transactions: DataFrame, days: int = WEEK) -> DataFrame:
     """Each distinct transaction id, user and date with `total`, the user's daily counts of the `days` days before.
 
     An id used on two days counts twice. The rows come ordered by user and date.
-
-    One range shuffle both orders the rows and brings an ordinary user's together for the window. A hot
-    user's rows get their totals beforehand, from that user's daily counts, so the shuffle may part them.
     """
-    rows = dated(transactions).select(*FEATURE_KEY)
-    hot = HotKeys(rows, "user_id")
-    heavy = hot.hot_rows(rows).distinct()
-    heavy_days = heavy.groupBy(*USER_DAY).agg(F.count("transaction_id").alias("cnt_daily"))
-    heavy_totals = heavy_days.select(*USER_DAY, sum_before("cnt_daily", days).alias("total"))
-    # These two columns are null for ordinary users.
-    may_part_at = {"hot_date": F.col("date"), "hot_id": F.col("transaction_id")}
-    finished = hot.join(heavy, heavy_totals, USER_DAY).withColumns(may_part_at)
-    kept_together = ["user_id", *may_part_at] if hot else ["user_id"]
-    return (
-        hot.other_rows(rows)
-        .unionByName(finished, allowMissingColumns=True)
-        .repartitionByRange(*kept_together)
-        .distinct()
-        .withColumn("total", F.coalesce("total", F.count("transaction_id").over(days_before(days, *kept_together))))
-        .select(*FEATURE_KEY, "total")
-        .sortWithinPartitions(*USER_DAY)
-    )
-
 
-def trailing_totals(transactions: DataFrame, days: int = WEEK) -> DataFrame:
-    """The `total` of `trailing_count`, once per user and transaction day."""
-    total = sum_before("cnt_daily", days).alias("total")
-    return over_user_days(transactions, lambda daily: daily.select(*USER_DAY, total))
+    def with_weights(keys: DataFrame, user: Sequence[str]) -> DataFrame:
+        return keys.withColumn("ids", F.col("transaction_id").isNotNull().cast("int"))
 
-
-def trailing_count_by_range_join(transactions: DataFrame, days: int = WEEK) -> DataFrame:
-    """`trailing_count` worked out by adding up the pairs of days and joining the sums back, as a cross-check."""
-    keys = dated(transactions).select(*FEATURE_KEY)
-    totals = contributing_days(keys, days).groupBy(*USER_DAY).agg(F.zeroifnull(F.sum("cnt_daily")).alias("total"))
-    return HotKeys(keys, "user_id").join(keys.distinct(), totals, USER_DAY).select(*FEATURE_KEY, "total")
+    return _ordered_totals(dated(transactions), with_weights, lambda user: sum_before("ids", days, user=user))
 
 
 def trailing_distinct_count(transactions: DataFrame, days: int = WEEK) -> DataFrame:
-    """Like `trailing_count`, but ids are distinct over the whole window and rows without user or date get 0.
+    """Like `trailing_count`, but ids are distinct over the whole window, and rows without user or date get 0."""
+    return _ordered_totals(transactions, partial(_with_reuse, days=days), partial(_distinct_ids, days=days))
 
-    The rows come ordered by user and date, nulls last.
-    """
-    totals = with_day_features(
-        transactions.select(*FEATURE_KEY),
-        prepare=_with_days_to_reuse,
-        measures=_reuse_measures(days),
-        features={"total": sum_before("cnt_daily", days) - _counted_again(days)},
-        ordered=True,
-    )
-    return totals.select(*FEATURE_KEY, F.zeroifnull("total").alias("total"))
 
+def _ordered_totals(
+    transactions: DataFrame,
+    with_weights: Callable[[DataFrame, Sequence[str]], DataFrame],
+    total: Callable[[Sequence[str]], Column],
+) -> DataFrame:
+    """The distinct ids, users and dates with their `total`, ordered by user and date with nulls last.
 
-def total_disagreements(transactions: DataFrame, days: int = WEEK) -> DataFrame:
-    """The user-days on which reused ids make the `summed_total` exceed the `distinct_total`."""
+    `with_weights` adds the columns that the window `total` adds up. Both are told which columns stand for the user.
 
-    def compare(rows: DataFrame) -> DataFrame:
-        daily = _with_days_to_reuse(rows).groupBy(*USER_DAY).agg(*named(_reuse_measures(days)))
-        return daily.withColumns({"summed_total": sum_before("cnt_daily", days), "excess": _counted_again(days)})
+    One range shuffle both orders the rows and brings an ordinary user's together for the window. A hot
+    user's rows get their totals beforehand, from that user's daily sums, so the shuffle is free to part them.
+    """
+    rows, user = transactions.select(*FEATURE_KEY), USER
+    hot = HotKeys(rows, "user_id")
+    pending = hot.other_rows(rows).withColumn("total", F.when(~is_dated(), F.lit(0).cast("long")))
+    if hot:
+        heavy = with_weights(hot.hot_rows(rows).distinct(), user)
+        finished = LookBack(hot).add(heavy, {"total": total(user)}, sums=heavy.drop(*FEATURE_KEY).columns)
+        # The two further columns are null for ordinary users.
+        user = ["user_id", "hot_date", "hot_id"]
+        finished = finished.selectExpr(*FEATURE_KEY, "total", "date AS hot_date", "transaction_id AS hot_id")
+        pending = pending.unionByName(finished.fillna(0, "total"), allowMissingColumns=True)
+    keys = pending.repartitionByRange(*ascending(user)).withColumn("is_first", is_first_with_id(user)).where("is_first")
+    totals = with_weights(keys, user).select(*FEATURE_KEY, F.coalesce("total", total(user)).alias("total"))
+    return totals.sortWithinPartitions(*ascending(USER_DAY))
+
+
+def _with_reuse(keys: DataFrame, user: Sequence[str], days: int) -> DataFrame:
+    """Add three weights to distinct `keys`: whether a row has an id, `repeats` it, and sees it come back (`recurs`).
+
+    Only uses of the id by the same user and at most `days` days apart are considered.
+    """
+    same_id = Window.partitionBy(*user, "transaction_id").orderBy("date")
+    has_id = F.col("transaction_id").isNotNull()
+    weights = {
+        "ids": has_id,
+        "repeats": has_id & (F.datediff("date", F.lag("date").over(same_id)) <= days),
+        "recurs": has_id & (F.datediff(F.lead("date").over(same_id), "date") <= days),
+    }
+    return keys.withColumns({name: holds.cast("int") for name, holds in weights.items()})
 
-    return (
-        per_key(dated(transactions).select(*FEATURE_KEY), "user_id", compare)
-        .where(F.col("excess") > 0)
-        .select(*USER_DAY, "summed_total", (F.col("summed_total") - F.col("excess")).alias("distinct_total"))
-    )
 
+def _distinct_ids(user: Sequence[str], days: int) -> Column:
+    """The distinct ids of the `days` days before, from the weights of `_with_reuse`. No set of ids is built.
 
-def _with_days_to_reuse(rows: DataFrame) -> DataFrame:
-    """The distinct `rows`, with the number of days until their user next uses the same id."""
-    same_id = Window.partitionBy("user_id", "transaction_id").orderBy("date")
-    days_to_reuse = F.when(F.col("transaction_id").isNotNull(), F.datediff(F.lead("date").over(same_id), "date"))
-    return rows.distinct().withColumn("days_to_reuse", days_to_reuse)
+    They are the window's uses of ids, less each pair of successive uses that lies inside it: the pairs that
+    have ended before today, except those that began before the window.
+    """
+    pairs_inside = sum_before("repeats", None, user=user) - sum_before("recurs", None, nearest=days + 1, user=user)
+    return sum_before("ids", days, user=user) - pairs_inside
 
 
-def _reuse_measures(days: int) -> dict[str, Column]:
-    """A day's count, and `reused`, whose element `k` counts the day's ids that come back in fewer than `k` days."""
-    reused = F.array(*[F.count_if(F.col("days_to_reuse") < k) for k in range(1, days + 1)])
-    return {"cnt_daily": F.count("transaction_id"), "reused": reused}
+def total_disagreements(transactions: DataFrame, days: int = WEEK) -> DataFrame:
+    """The user-days on which reused ids make the `summed_total` exceed the `distinct_total`."""
+    totals = [sum_before("ids", days).alias("summed_total"), _distinct_ids(USER, days).alias("distinct_total")]
 
+    def compare(rows: DataFrame) -> DataFrame:
+        daily = _with_reuse(rows.distinct(), USER, days).groupBy(*USER_DAY).agg(*summed("ids", "repeats", "recurs"))
+        return daily.select(*USER_DAY, *totals).where(F.col("summed_total") != F.col("distinct_total"))
 
-def _counted_again(days: int) -> Column:
-    """By how much the window's summed counts exceed its distinct ids. No set of ids is built for that.
+    return per_key(dated(transactions).select(*FEATURE_KEY), "user_id", compare)
 
-    An id of `k` days ago is counted again in the window exactly if it comes back in fewer than `k` days.
-    """
-    day_with_reuse = F.when(F.element_at("reused", days) > 0, F.struct("date", "reused"))
-    return F.aggregate(
-        F.collect_list(day_with_reuse).over(days_before(days, "user_id")),
-        F.lit(0).cast("long"),
-        lambda count, day: count + F.element_at(day["reused"], F.datediff("date", day["date"])),
-    )
+
+def trailing_count_by_range_join(transactions: DataFrame, days: int = WEEK) -> DataFrame:
+    """`trailing_count` worked out by adding up the pairs of days and joining the sums back, as a cross-check."""
+    keys = dated(transactions).select(*FEATURE_KEY)
+    totals = contributing_days(keys, days).groupBy(*USER_DAY).agg(F.zeroifnull(F.sum("cnt_daily")).alias("total"))
+    return HotKeys(keys, "user_id").join(keys.distinct(), totals, USER_DAY).select(*FEATURE_KEY, "total")
 
 
 def contributing_days(transactions: DataFrame, days: int = WEEK) -> DataFrame:
@@ -124,9 +119,8 @@ def contributing_days(transactions: DataFrame, days: int = WEEK) -> DataFrame:
     """
 
     def pair(daily: DataFrame) -> DataFrame:
-        earlier = F.collect_list(F.struct(F.col("date").alias("earlier_date"), "cnt_daily"))
-        windows = daily.select(*USER_DAY, earlier.over(days_before(days, "user_id")).alias("earlier"))
-        return windows.select(*USER_DAY, F.inline_outer("earlier"))
+        earlier = over_days_before("collect_list(struct(date AS earlier_date, cnt_daily))", USER, days)
+        return daily.withColumn("earlier", earlier).select(*USER_DAY, F.inline_outer("earlier"))
 
     distance = F.datediff("date", "earlier_date").alias("days_before")
     return over_user_days(transactions, pair).select(*USER_DAY, "earlier_date", distance, "cnt_daily")
@@ -164,11 +158,12 @@ def snapshot(transactions: DataFrame, user_ids: DataFrame, as_of: Column, days:
 
 def activity_spells(transactions: DataFrame, days: int = WEEK) -> DataFrame:
     """Each user's transaction days collapsed into spells. A pause of more than `days` days starts a new one."""
+    by_day = Window.partitionBy("user_id").orderBy("date")
 
     def collapse(daily: DataFrame) -> DataFrame:
         return (
-            daily.withColumn("pause", days_since_previous())
-            .withColumn("spell", F.count_if(F.col("pause") > days).over(by_day()))
+            daily.withColumn("pause", F.datediff("date", F.lag("date").over(by_day)))
+            .withColumn("spell", F.count_if(F.col("pause") > days).over(by_day))
             .groupBy("user_id", "spell")
             .agg(
                 F.min("date").alias("first_date"),
@@ -183,30 +178,16 @@ def activity_spells(transactions: DataFrame, days: int = WEEK) -> DataFrame:
 
 def wide_features(transactions: DataFrame, count_days: Sequence[int] = (1, WEEK, 30), days: int = WEEK) -> DataFrame:
     """Per transaction: counts over `count_days`; amount, blocked rows and categories over `days`; and recency."""
-
-    def one_per_key(rows: DataFrame) -> DataFrame:
-        variants = rows.distinct().groupBy(*FEATURE_KEY)
-        return variants.agg(
-            F.sum(AMOUNT).alias("amount"),
-            F.count_if("is_blocked").alias("blocked"),
-            F.collect_set(CATEGORY).alias("categories"),
-        )
-
-    recent_categories = F.array_distinct(F.flatten(F.collect_list("day_categories").over(days_before(days, "user_id"))))
-    return with_day_features(
-        dated(transactions).select(*TRANSACTION_COLUMNS),
-        prepare=one_per_key,
-        measures={
-            "cnt_daily": F.count("transaction_id"),
-            "day_amount": F.sum("amount"),
-            "day_blocked": F.sum("blocked"),
-            "day_categories": F.array_distinct(F.flatten(F.collect_set("categories"))),
-        },
-        features={
-            **{f"count_{length}d": sum_before("cnt_daily", length) for length in count_days},
-            f"amount_{days}d": sum_before("day_amount", days),
-            f"blocked_{days}d": sum_before("day_blocked", days),
-            f"categories_{days}d": F.size(recent_categories).cast("long"),
-            "days_since_previous": days_since_previous(),
-        },
-    ).drop("amount", "blocked", "categories")
+    features = {
+        **{f"count_{length}d": sum_before("cnt_daily", length) for length in count_days},
+        f"amount_{days}d": sum_before(AMOUNT, days),
+        f"blocked_{days}d": sum_before("blocked", days),
+        f"categories_{days}d": F.size(over_days_before(f"collect_set({CATEGORY})", USER, days)).cast("long"),
+        "days_since_previous": F.datediff("date", over_days_before("max(date)", USER, None)),
+    }
+
+    def compute(rows: DataFrame, look_back: LookBack) -> DataFrame:
+        variants = rows.distinct().withColumn("blocked", F.col("is_blocked").cast("int"))
+        return look_back.add(variants, features, ["cnt_daily", AMOUNT, "blocked"], kinds=[CATEGORY], keys_only=True)
+
+    return per_user(dated(transactions).select(*TRANSACTION_COLUMNS), compute)

@@ -1,19 +1,19 @@
-"""The user-day, the grain at which all look-back features are computed.
+"""Windows over a user's earlier days, however many transactions the user has.
 
-A user's *daily count* is their number of distinct transaction ids on a day, blocked or not. Windows
-run over one row per user and day, so the calendar bounds them however many transactions a user has.
+A user's *daily count* is their number of distinct transaction ids on a day, blocked or not.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyvault.functions.aggregates import named
-from tallyvault.functions.calendar import days_before
-from tallyvault.operators.ordering import ascending
+from tallyvault.functions.aggregates import summed
+from tallyvault.functions.calendar import over_days_before
+from tallyvault.operators.joins import stack
 from tallyvault.operators.skew import HotKeys, per_key
 
+USER = ("user_id",)
 USER_DAY = ["user_id", "date"]
 FEATURE_KEY = ["transaction_id", *USER_DAY]
 
@@ -27,17 +27,15 @@ def dated(transactions: DataFrame) -> DataFrame:
     return transactions.where(is_dated())
 
 
-def by_day() -> WindowSpec:
-    return Window.partitionBy("user_id").orderBy(F.unix_date("date"))
+def sum_before(column: str, days: int | None, nearest: int = 1, user: Sequence[str] = USER) -> Column:
+    """The sum of `column` over the user's rows from `days` (None: any number of) to `nearest` days back, or 0."""
+    return F.coalesce(over_days_before(f"sum({column})", user, days, nearest), F.lit(0))
 
 
-def sum_before(column: Column | str, days: int) -> Column:
-    """The sum of `column` over the user's `days` previous days, or 0."""
-    return F.coalesce(F.sum(column).over(days_before(days, "user_id")), F.lit(0))
-
-
-def days_since_previous() -> Column:
-    return F.datediff("date", F.lag("date").over(by_day()))
+def is_first_with_id(group: Sequence[str]) -> Column:
+    """True on one of the rows of a `group` that share date and id. Windows over days can reuse its sort."""
+    in_order = Window.partitionBy(*group).orderBy("date", "transaction_id")
+    return F.row_number().over(in_order) == F.rank().over(in_order)
 
 
 def daily_counts(transactions: DataFrame) -> DataFrame:
@@ -46,44 +44,53 @@ def daily_counts(transactions: DataFrame) -> DataFrame:
 
 
 def over_user_days(transactions: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply `compute`, which treats each user on their own, to the daily counts of the dated rows."""
-    return per_key(dated(transactions).select(*FEATURE_KEY), "user_id", lambda rows: compute(daily_counts(rows)))
+    """Apply `compute`, which treats each user on their own, to the daily counts of the dated rows.
 
+    With one row per user and day, the calendar bounds every window that `compute` may open.
+    """
+    return per_key(dated(transactions).select(*FEATURE_KEY), "user_id", lambda rows: compute(daily_counts(rows)))
 
-def with_day_features(
-    transactions: DataFrame,
-    measures: Mapping[str, Column],
-    features: Mapping[str, Column],
-    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ordered: bool = False,
-) -> DataFrame:
-    """The rows that `prepare` makes of each user's transactions, with the `features` of their user-day.
 
-    `measures` aggregate the prepared rows of a user-day, and `features` are windows over those measures.
-    They are null on rows without user or date.
+class LookBack:
+    """Adds look-back features to transactions, in the way that suits either ordinary or `hot` users."""
 
-    Ordinary users are shuffled once. Their rows ride along in the user-day, which is small because the user
-    is not hot. A hot user's rows stay spread out and are joined to the user-days instead.
+    def __init__(self, hot: HotKeys | None = None):
+        self._hot = hot
 
-    If `ordered`, the rows come by user and date, nulls last.
-    """
+    def add(
+        self,
+        rows: DataFrame,
+        features: Mapping[str, Column],
+        sums: Sequence[str] = ("cnt_daily",),
+        kinds: Sequence[str] = (),
+        keys_only: bool = False,
+    ) -> DataFrame:
+        """`rows`, or if `keys_only` their distinct ids, users and dates, with the `features`.
 
-    def per_day(rows: DataFrame, **carried: Column) -> DataFrame:
-        days = rows.groupBy(*USER_DAY).agg(*named(measures), *named(carried))
+        A feature is a window over the user's earlier days, and null on rows without user or date. It may add
+        up the columns `sums`, of which `cnt_daily` is supplied here, and may ask which values of the columns
+        `kinds` occur. That makes it the same over single rows as over their sums per day and kind.
+        """
         values = [F.when(is_dated(), value).alias(name) for name, value in features.items()]
-        return days.select(*USER_DAY, *carried, *values)
-
+        if self._hot is None:
+            counts = F.col("is_first") & F.col("transaction_id").isNotNull()
+            counted = rows.withColumn("is_first", is_first_with_id(USER)).withColumn("cnt_daily", counts.cast("int"))
+            described = counted.select(*(FEATURE_KEY if keys_only else rows.columns), "is_first", *values)
+            return (described.where("is_first") if keys_only else described).drop("is_first")
+        days = [daily_counts(rows)] if "cnt_daily" in sums else []
+        plain_sums = summed(*[name for name in sums if name != "cnt_daily"])
+        if plain_sums or kinds:
+            days.append(rows.groupBy(*USER_DAY, *kinds).agg(F.count("*"), *plain_sums))
+        per_day = dated(stack(days)).select(*USER_DAY, *values).distinct()
+        return self._hot.join(rows.select(*FEATURE_KEY).distinct() if keys_only else rows, per_day, USER_DAY, "left")
+
+
+def per_user(transactions: DataFrame, compute: Callable[[DataFrame, LookBack], DataFrame]) -> DataFrame:
+    """`compute(rows, look_back)`, which treats each user on their own, over all of the transactions.
+
+    Ordinary users are shuffled once, and windows run over their rows. A hot user's rows stay spread
+    out: windows run over that user's daily sums, and the results are joined back.
+    """
     hot = HotKeys(transactions, "user_id")
-    if ordered and not hot:
-        # These ranges serve the final sort as well.
-        ordinary = prepare(transactions.repartitionByRange(*ascending(["user_id"])))
-    else:
-        ordinary = prepare(hot.other_rows(transactions).repartition("user_id"))
-    day_rows = F.collect_list(F.struct(*ordinary.drop(*USER_DAY).columns))
-    result = per_day(ordinary, day_rows=day_rows).select(*USER_DAY, F.inline("day_rows"), *features)
-    if hot:
-        heavy = prepare(hot.hot_rows(transactions))
-        result = result.unionByName(hot.join(heavy, per_day(heavy), USER_DAY, "left"))
-    result = result.select(*ordinary.columns, *features)
-    # The id comes third so that the sort can split one large user-day.
-    return result.orderBy(*ascending([*USER_DAY, "transaction_id"])) if ordered else result
+    result = compute(hot.other_rows(transactions).repartition("user_id"), LookBack())
+    return result.unionByName(compute(hot.hot_rows(transactions), LookBack(hot))) if hot else result

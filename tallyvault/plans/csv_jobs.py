@@ -5,14 +5,13 @@ stores the lines that it rejects, with file, line number and reason, in a table
 """
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvault.formats import TRANSACTIONS_CSV, USERS_CSV
 from tallyvault.operators import report, trailing, validation
-from tallyvault.operators.joins import broadcast_if_small
+from tallyvault.operators.joins import broadcast_if_small, stack
 from tallyvault.operators.validation import FILE, loaded_lines
 from tallyvault.plans.report import publish_report
 from tallyvault.schemas import AMOUNT, CATEGORY
@@ -27,8 +26,7 @@ log = logging.getLogger(__name__)
 
 
 def _quarantine(output: Location, job_name: str, *decoded: DataFrame) -> None:
-    rejected = reduce(DataFrame.unionByName, map(validation.rejected_lines, decoded))
-    publish_table(output / "quarantine" / job_name, rejected)
+    publish_table(output / "quarantine" / job_name, stack(map(validation.rejected_lines, decoded)))
 
 
 def category_report_from_csv(
@@ -65,7 +63,7 @@ def category_report_strict(
     with timed("strict category report"), Scratch(spark) as scratch:
         users = read_decoded(spark, data_dir, USERS_CSV, scratch, skip_header)
         transactions = read_decoded(spark, data_dir, TRANSACTIONS_CSV, scratch, skip_header)
-        verdicts = validation.file_verdicts(users.unionByName(transactions, allowMissingColumns=True))
+        verdicts = validation.file_verdicts(stack([users, transactions]))
         refused = publish_table(output / "refused_files", verdicts.where(~F.col("passed")))
         if enforce:
             validation.enforce(refused)

@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvault.errors import JobError
+from tallyvault.operators.joins import stack
 from tallyvault.plans import features, history, report
 from tallyvault.schemas import OPEN_END
 from tallyvault.session import timed
@@ -61,4 +61,4 @@ def run_all_jobs(
             stored = job.run(spark, data_dir, str(output))
         control_total = F.zeroifnull(F.expr(job.control_total)).alias("control_total")
         summaries.append(stored.agg(F.lit(name).alias("job_name"), F.count("*").alias("row_count"), control_total))
-    return publish_table(output / "run_summary", reduce(DataFrame.unionByName, summaries))
+    return publish_table(output / "run_summary", stack(summaries))

@@ -1,13 +1,13 @@
 """Data quality jobs on the CSV files, the stored tables and the transaction feed."""
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvault.formats import CSV_FORMATS, TRANSACTIONS_CSV, USERS_CSV, CsvFormat
 from tallyvault.operators import feeds, line_audits, report, table_audits, validation
+from tallyvault.operators.joins import stack
 from tallyvault.plans.acceptance import accept
 from tallyvault.schemas import TRANSACTION_COLUMNS
 from tallyvault.sources.csv_input import read_decoded, read_lines
@@ -15,13 +15,14 @@ from tallyvault.sources.scratch import Scratch, output_folder
 from tallyvault.sources.tables import publish_table, read_report_inputs, read_table
 
 
-def _for_each_format(compute: Callable[[CsvFormat], DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, map(compute, CSV_FORMATS))
+def _decode_both_formats(data_dir: str, scratch: Scratch) -> DataFrame:
+    return stack(read_decoded(scratch.spark, data_dir, csv, scratch) for csv in CSV_FORMATS)
 
 
 def _audit_lines(spark: SparkSession, data_dir: str, audit: Callable[[DataFrame, CsvFormat], DataFrame]) -> DataFrame:
-    return _for_each_format(
-        lambda csv: audit(read_lines(spark, data_dir, csv), csv).select(F.lit(csv.name).alias("source_name"), "*")
+    return stack(
+        audit(read_lines(spark, data_dir, csv), csv).select(F.lit(csv.name).alias("source_name"), "*")
+        for csv in CSV_FORMATS
     )
 
 
@@ -31,7 +32,7 @@ def reject_reasons(spark: SparkSession, data_dir: str, output_dir: str | None =
     Stores the table `rejected_lines`.
     """
     with Scratch(spark) as scratch:
-        rejected = _for_each_format(lambda csv: validation.rejected_lines(read_decoded(spark, data_dir, csv, scratch)))
+        rejected = validation.rejected_lines(_decode_both_formats(data_dir, scratch))
         return publish_table(output_folder(spark, output_dir) / "rejected_lines", rejected)
 
 
@@ -43,7 +44,7 @@ def validation_gate(
     Stores the table `file_verdicts`. With `enforce`, a refused file fails the job.
     """
     with Scratch(spark) as scratch:
-        verdicts = _for_each_format(lambda csv: validation.file_verdicts(read_decoded(spark, data_dir, csv, scratch)))
+        verdicts = validation.file_verdicts(_decode_both_formats(data_dir, scratch))
         verdicts = publish_table(output_folder(spark, output_dir) / "file_verdicts", verdicts)
     if enforce:
         validation.enforce(verdicts)

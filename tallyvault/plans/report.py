@@ -10,7 +10,7 @@ from tallyvault.operators import feeds, report
 from tallyvault.schemas import AMOUNT, CATEGORY, PARTIAL_REPORTS, REPORT
 from tallyvault.sources.csv_output import publish_csv
 from tallyvault.sources.files import Location
-from tallyvault.sources.scratch import output_folder
+from tallyvault.sources.scratch import Scratch, output_folder
 from tallyvault.sources.tables import publish_table, read_report_inputs, read_table
 from tallyvault.sources.versioned import VersionedTable
 
@@ -80,7 +80,7 @@ def category_report_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_users_by_category(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The active users who contribute most to each category's amount."""
-    return report.top_users(*read_report_inputs(spark, data_dir), top)
+    return report.top_users(*read_report_inputs(spark, data_dir), top, Scratch(spark))
 
 
 def category_report_trailing_week(spark: SparkSession, data_dir: str, days: int = WEEK) -> DataFrame:

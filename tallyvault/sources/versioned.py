@@ -48,15 +48,19 @@ def read_versioned(spark: SparkSession, path: str) -> DataFrame:
 class VersionedTable:
     """A table at `location`, optionally partitioned by one column of dates, numbers or plain labels.
 
+    Each task writes a file for every partition that it has rows of. Where a write spans many partitions,
+    set `gather`: a shuffle then brings a small partition into one file and spreads a large one over many.
+
     A write may carry a `step`, a number that grows from write to write, such as a streaming batch id.
     A step that the table already has is computed, as Spark expects of a streaming sink, but takes no
     effect. So a replayed batch is not applied twice.
     """
 
-    def __init__(self, location: Location, schema: StructType, partition_by: str | None = None):
+    def __init__(self, location: Location, schema: StructType, partition_by: str | None = None, gather: bool = False):
         self.location = location
         self.schema = schema
         self.partition_by = partition_by
+        self.gather = gather
         blank = {"version": 0, "step": -1, "schema": schema.jsonValue(), "partition_by": partition_by, "folders": []}
         self._manifest = _latest_manifest(location) or blank
         if self._manifest["partition_by"] != partition_by:
@@ -121,9 +125,10 @@ class VersionedTable:
             rows.write.parquet(f"{self.location}/{folder}")
             written = [folder]
         else:
-            # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-            writer.parquet(f"{self.location}/{folder}")
+            if self.gather:
+                # The second key lets a large partition be cut, even one that consists of copies.
+                rows = rows.repartitionByRange(self.partition_by, F.spark_partition_id())
+            rows.write.partitionBy(self.partition_by).parquet(f"{self.location}/{folder}")
             written = [f"{folder}/{name}" for name in (self.location / folder).glob(f"{self.partition_by}=*")]
         if step is None:
             step = self.last_step

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from tallyvault.formats import TRANSACTIONS_CSV
+from tallyvault.functions.aggregates import summed
+from tallyvault.operators.joins import stack
 from tallyvault.operators.validation import DROPPED, has_outcome, loaded_lines, rejected_lines
 from tallyvault.schemas import AMOUNT, TRANSACTIONS, schema_of
 from tallyvault.sources.csv_input import decode_files, scan_files
@@ -55,7 +57,7 @@ def load_transaction_table(
     Keeps `transaction_load/table`, stored by date, and `transaction_load/quarantine`.
     """
     folder = output_folder(spark, output_dir) / "transaction_load"
-    table = VersionedTable(folder / "table", TRANSACTIONS, "date")
+    table = VersionedTable(folder / "table", TRANSACTIONS, "date", gather=True)
 
     def store(decoded: DataFrame, batch_id: int) -> None:
         table.append(loaded_lines(decoded), batch_id)
@@ -98,9 +100,4 @@ def stream_csv_ingest(
     loaded = table.read().select("file_name", F.lit(1).alias("loaded_lines"), F.col(AMOUNT).alias("sum_amount"))
     rejected = quarantine.select("file_name", F.lit(1).alias("rejected_lines"))
     figures = ["loaded_lines", "blocked_lines", "rejected_lines", "sum_amount"]
-    return (
-        loaded.unionByName(rejected, allowMissingColumns=True)
-        .unionByName(blocked_counts.read(), allowMissingColumns=True)
-        .groupBy("file_name")
-        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in figures])
-    )
+    return stack([loaded, blocked_counts.read(), rejected]).groupBy("file_name").agg(*summed(*figures)).fillna(0)

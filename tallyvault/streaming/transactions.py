@@ -48,7 +48,7 @@ def stream_daily_counts(
     date would close every day. Keeps `daily_counts/table`, and all other messages in `daily_counts/set_aside`.
     """
     folder = output_folder(spark, output_dir) / "daily_counts"
-    counts = VersionedTable(folder / "table", DAILY_COUNTS, "date")
+    counts = VersionedTable(folder / "table", DAILY_COUNTS, "date", gather=True)
     set_aside = VersionedTable(folder / "set_aside", TRANSACTION_FEED)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -53,10 +53,10 @@ def test_published_order(spark, tmp_path, smallest_first, lines):
     assert part.read_text().splitlines() == ["transaction_category_id,sum_amount,num_users", *lines]
 
 
-def test_all_users_tied_at_the_last_rank_stay(spark):
+def test_all_users_tied_at_the_last_rank_stay(spark, scratch):
     amounts = {"a": 9, "b": 5, "c": 5, "d": 5, "e": 1}
     transactions = frame(spark, [spend(user, amount, 1) for user, amount in amounts.items()], TRANSACTIONS)
-    leaders = report.top_users(transactions, frame(spark, [(user, True) for user in amounts], USERS), top=2)
+    leaders = report.top_users(transactions, frame(spark, [(user, True) for user in amounts], USERS), 2, scratch)
     expected = [("a", 1, 25), ("b", 2, 25), ("c", 2, 25), ("d", 2, 25)]
     assert_same_rows(leaders.select("user_id", "user_rank", "category_amount"), expected)
 

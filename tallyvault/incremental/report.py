@@ -6,9 +6,9 @@ from pyspark.sql.types import IntegerType, LongType, StringType
 
 from tallyvault.functions.aggregates import summed
 from tallyvault.incremental.transactions import ChangeLog
-from tallyvault.operators.joins import join_null_safe
+from tallyvault.operators.joins import join_null_safe, stack
 from tallyvault.operators.report import PAIR, of_active_users, unblocked
-from tallyvault.schemas import AMOUNT, CATEGORY, schema_of
+from tallyvault.schemas import AMOUNT, CATEGORY, REPORT, schema_of
 from tallyvault.sources.files import Location
 from tallyvault.sources.versioned import VersionedTable
 
@@ -30,16 +30,15 @@ class LiveReport:
 
     def __init__(self, location: Location, users: DataFrame):
         self._users = users
-        self._totals = VersionedTable(location / "totals", schema_of(PER_CATEGORY, num_users=LongType()))
-        self._sums = VersionedTable(location / "sums", schema_of(PER_CATEGORY, user_id=StringType(), step=LongType()))
+        self._totals = VersionedTable(location / "report", schema_of(PER_CATEGORY, num_users=LongType()))
+        self._sums = VersionedTable(location / "sums", schema_of(PER_CATEGORY, user_id=StringType()))
 
     @property
     def last_step(self) -> int:
         return self._sums.last_step
 
     def read(self) -> DataFrame:
-        amount = F.when(F.col("amount_count") > 0, F.col("sum_amount")).alias("sum_amount")
-        return self._totals.read().select(CATEGORY, amount, "num_users")
+        return self._totals.read().select(*REPORT.names)
 
     def add(self, transactions: DataFrame, step: int) -> None:
         self._apply(transactions.withColumn("weight", F.lit(1)), step)
@@ -50,6 +49,27 @@ class LiveReport:
         if log.last_step > self.last_step:
             self._apply(log.changes_after(self.last_step), log.last_step)
 
+    def catch_up(self) -> None:
+        """Move the totals by the logged steps that they lack, such as one that a stop cut short."""
+        if self._totals.last_step == self.last_step:
+            return
+        log, new = self._sums.read(), self._sums.read_after(self._totals.last_step)
+        history = join_null_safe(log, new.select(*PAIR), PAIR, "left_semi")
+        rows_now = F.sum("all_rows")
+        rows_before = rows_now - F.sum("row_count")
+        moves = (
+            stack([new, history.select(*PAIR, F.col("row_count").alias("all_rows"))])
+            .groupBy(*PAIR)
+            .agg(*summed(*MEASURES.names), (F.sign(rows_now) - F.sign(rows_before)).cast("long").alias("num_users"))
+            .drop("user_id")
+        )
+        totals = moves.unionByName(self._totals.read()).groupBy(CATEGORY).agg(*summed(*MEASURES.names, "num_users"))
+        totals = totals.withColumn("sum_amount", F.when(F.col("amount_count") > 0, F.col("sum_amount")))
+        self._totals.replace(totals.where(F.col("row_count") > 0), self.last_step)
+        if len(self._sums.folders) > STEPS_PER_FOLD:
+            folded = log.groupBy(*PAIR).agg(*summed(*MEASURES.names))
+            self._sums.replace(folded.where(F.col("row_count") > 0))
+
     def _apply(self, changes: DataFrame, step: int) -> None:
         """Take in transactions with a `weight` of 1 (added) or -1 (taken back)."""
         weight = F.col("weight").cast("long")
@@ -62,27 +82,5 @@ class LiveReport:
                 F.sum(weight * F.col(AMOUNT)).alias("sum_amount"),
             )
         )
-        self._sums.append(of_active_users(sums, self._users).withColumn("step", F.lit(step)), step)
+        self._sums.append(of_active_users(sums, self._users), step)
         self.catch_up()
-
-    def catch_up(self) -> None:
-        """Move the totals by the logged steps that they lack, such as one that a stop cut short."""
-        if self._totals.last_step == self.last_step:
-            return
-        log = self._sums.read()
-        is_new = F.col("step") > self._totals.last_step
-        new = log.where(is_new)
-        earlier = join_null_safe(log.where(~is_new), new.select(*PAIR), PAIR, "left_semi")
-        rows_before = F.zeroifnull(F.sum("rows_before"))
-        entered = (rows_before + F.sum("row_count") > 0).cast("long") - (rows_before > 0).cast("long")
-        moves = (
-            new.unionByName(earlier.select(*PAIR, F.col("row_count").alias("rows_before")), allowMissingColumns=True)
-            .groupBy(*PAIR)
-            .agg(*summed(*MEASURES.names), entered.alias("num_users"))
-            .drop("user_id")
-        )
-        totals = moves.unionByName(self._totals.read()).groupBy(CATEGORY).agg(*summed(*MEASURES.names, "num_users"))
-        self._totals.replace(totals.where(F.col("row_count") > 0), self.last_step)
-        if len(self._sums.folders) > STEPS_PER_FOLD:
-            folded = log.groupBy(*PAIR).agg(*summed(*MEASURES.names), F.max("step").alias("step"))
-            self._sums.replace(folded.where(F.col("row_count") > 0))

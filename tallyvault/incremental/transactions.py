@@ -79,7 +79,7 @@ class ChangeLog:
         return self._log.last_step
 
     def changes_after(self, step: int) -> DataFrame:
-        return self._log.read().where(F.col("step") > step)
+        return self._log.read_after(step)
 
     def current(self) -> DataFrame:
         """The transactions as they stand after all steps."""

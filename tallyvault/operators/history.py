@@ -37,7 +37,8 @@ def _collapse(versions: DataFrame, attributes: Sequence[str], *measures: Column)
     )
 
 
-def _number(collapsed: DataFrame, scratch: Scratch) -> DataFrame:
+def _number_runs(versions: DataFrame, attributes: Sequence[str], scratch: Scratch) -> DataFrame:
+    collapsed = _collapse(versions, attributes).select(KEY, START, END, "run_no", *attributes)
     return number_rows(collapsed, ascending([KEY, START, END, "run_no"]), "sk", scratch)
 
 
@@ -48,7 +49,8 @@ def runs(history: DataFrame, attributes: Sequence[str] = TRACKED_ATTRIBUTES) ->
 
 def compact(history: DataFrame, scratch: Scratch) -> DataFrame:
     """The dimension with one version per run, renumbered 1 to N by agreement and validity."""
-    return _number(runs(history).drop("first_sk", "last_sk", "version_count"), scratch).select(*AGREEMENTS.names)
+    versions = OrderedGroups(history, KEY, VERSION_ORDER, sorted_later=True).with_runs(TRACKED_ATTRIBUTES)
+    return _number_runs(versions, TRACKED_ATTRIBUTES, scratch).select(*AGREEMENTS.names)
 
 
 def key_map(history: DataFrame, scratch: Scratch) -> DataFrame:
@@ -56,7 +58,7 @@ def key_map(history: DataFrame, scratch: Scratch) -> DataFrame:
     run = F.concat_ws("/", KEY, "run_no").alias("run")
     versions = _in_order(history).with_runs(TRACKED_ATTRIBUTES)
     versions = scratch.store(versions.select("sk", KEY, START, END, "run_no", "position"))
-    new_keys = _number(_collapse(versions, []).select(KEY, START, END, "run_no"), scratch)
+    new_keys = _number_runs(versions, [], scratch)
     old_keys = versions.select(F.col("sk").alias("old_sk"), KEY, run)
     return salted_join(old_keys, new_keys.select(run, F.col("sk").alias("new_sk")), "run").drop("run")
 

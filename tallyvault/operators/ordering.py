@@ -35,17 +35,20 @@ class OrderedGroups:
     A plain window sorts a whole group in one task. Here a hot group is cut, after sampled rows, into
     consecutive slices that are sorted in parallel. What crosses a cut (a neighbour, a running count)
     is passed on through a table with one entry per slice. Without hot groups it is the plain window.
+
+    Set `sorted_later` if the result is going to be sorted by `key`; one shuffle may then serve both.
     """
 
-    def __init__(self, rows: DataFrame, key: str, order: Sequence[str]):
+    def __init__(self, rows: DataFrame, key: str, order: Sequence[str], sorted_later: bool = False):
         self._key = key
         self._order = list(order)
         self._hot = HotKeys(rows, key)
-        self._slice = [key]
-        self._rows = rows
         if self._hot:
             self._slice = [key, "_slice"]
             self._cuts, self._rows = self._cut(rows)
+        else:
+            self._slice = [key]
+            self._rows = rows.repartitionByRange(*ascending([key])) if sorted_later else rows
         self._in_slice = Window.partitionBy(*self._slice).orderBy(*ascending(order))
 
     def with_previous(self) -> DataFrame:

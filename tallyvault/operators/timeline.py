@@ -45,6 +45,8 @@ def end_or_open(end: str) -> Column:
 def smooth(history: DataFrame, scratch: Scratch) -> DataFrame:
     """The dimension repaired and compacted. Starts are trusted over ends; of equal starts the greatest `sk` wins."""
     states = greatest_per_key(history.where(is_placeable()), [KEY, START], ["sk"])
+    # These ranges serve both the window and the numbering.
+    states = states.repartitionByRange(*ascending([KEY]))
     versions = with_periods(states, KEY, TRACKED_ATTRIBUTES, end_or_open(END)).where("opens_period")
     numbered = number_rows(versions.drop("sk", "opens_period"), ascending([KEY, START]), "sk", scratch)
     return numbered.select(*AGREEMENTS.names)

@@ -4,8 +4,6 @@
 stores the lines that it rejects, with file, line number and reason, in a table under `quarantine`.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +20,6 @@ from tallyvault.sources.files import Location
 from tallyvault.sources.scratch import Scratch, output_folder
 from tallyvault.sources.tables import create_table_if_absent, publish_table, read_table
 
-log = logging.getLogger(__name__)
-
 
 def _quarantine(output: Location, job_name: str, *decoded: DataFrame) -> None:
     publish_table(output / "quarantine" / job_name, stack(map(validation.rejected_lines, decoded)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyvault.functions.calendar import WEEK
 from tallyvault.operators import trailing, user_days
 from tallyvault.operators.report import active_users
+from tallyvault.operators.skew import per_key
 from tallyvault.sources.scratch import output_folder
 from tallyvault.sources.tables import create_table_if_absent, publish_table, read_table
 
@@ -40,7 +41,7 @@ def trailing_distinct_count(spark: SparkSession, data_dir: str, days: int = WEEK
 
 def daily_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table behind the feature: distinct transactions per user and day."""
-    return user_days.daily_counts(_transactions(spark, data_dir))
+    return per_key(_transactions(spark, data_dir), "user_id", user_days.daily_counts)
 
 
 def trailing_window_days(spark: SparkSession, data_dir: str, days: int = WEEK) -> DataFrame:

@@ -61,7 +61,7 @@ class VersionedTable:
         self.schema = schema
         self.partition_by = partition_by
         self.gather = gather
-        blank = {"version": 0, "step": -1, "schema": schema.jsonValue(), "partition_by": partition_by, "folders": []}
+        blank = {"version": 0, "step": -1, "schema": schema.jsonValue(), "partition_by": partition_by, "folders": {}}
         self._manifest = _latest_manifest(location) or blank
         if self._manifest["partition_by"] != partition_by:
             raise SchemaError(f"{location} is stored by {self._manifest['partition_by']}, not by {partition_by}")
@@ -87,53 +87,62 @@ class VersionedTable:
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows, or those of the given partitions. Later writes do not affect the result."""
-        spark = self.location.spark
-        folders = self.folders if partitions is None else self._folders_of(partitions)
-        if not folders:
-            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return spark.range(1).select(*columns).limit(0)
-        reader = spark.read.schema(self.schema).option("basePath", str(self.location))
-        # Left alone, Spark would start a task for every folder just to list it.
-        listing_tasks = str(spark.sparkContext.defaultParallelism)
-        with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-            return reader.parquet(*[f"{self.location}/{folder}" for folder in folders]).select(*self.schema.names)
+        return self._read(self.folders if partitions is None else self._folders_of(partitions))
+
+    def read_after(self, step: int) -> DataFrame:
+        """The current rows that were written in later steps than `step`."""
+        return self._read([folder for folder, written_in in self._manifest["folders"].items() if written_in > step])
 
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
-        """The partitions in which `rows` would be stored."""
+        """The partitions in which `rows` would be stored. These are days, months or buckets, so there are few."""
         return [value for (value,) in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()]
 
     def append(self, rows: DataFrame, step: int | None = None) -> None:
-        self._write(rows, self.folders, step)
+        self._commit(self.folders, self._write(rows), step)
 
     def replace(self, rows: DataFrame, step: int | None = None) -> None:
-        self._write(rows, [], step)
+        self._commit([], self._write(rows), step)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[object], step: int | None = None) -> None:
         """Make `rows` the content of `partitions`, emptying those that get none. Others keep their files."""
         replaced = set(self._folders_of(partitions))
-        self._write(rows, [folder for folder in self.folders if folder not in replaced], step)
+        self._commit([folder for folder in self.folders if folder not in replaced], self._write(rows), step)
 
     def _folders_of(self, partitions: Iterable[object]) -> list[str]:
         wanted = {None if value is None else str(value) for value in partitions}
         return [folder for folder in self.folders if _partition_in(folder) in wanted]
 
-    def _write(self, rows: DataFrame, kept: list[str], step: int | None) -> None:
-        version = self._manifest["version"] + 1
-        folder = f"write=v{version}-{uuid4().hex}"
+    def _read(self, folders: list[str]) -> DataFrame:
+        spark = self.location.spark
+        if not folders:
+            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            return spark.range(1).select(*columns).limit(0)
+        reader = spark.read.schema(self.schema).option("basePath", str(self.location))
+        # Left alone, Spark would start a task for every folder just to list it.
+        listing_tasks = str(spark.sparkContext.defaultParallelism)
+        with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+            return reader.parquet(*[f"{self.location}/{folder}" for folder in folders]).select(*self.schema.names)
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        """Write `rows` to new folders, which are not yet part of the table, and return these."""
+        folder = f"write=v{self._manifest['version'] + 1}-{uuid4().hex}"
         rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
         if self.partition_by is None:
             rows.write.parquet(f"{self.location}/{folder}")
-            written = [folder]
-        else:
-            if self.gather:
-                # The second key lets a large partition be cut, even one that consists of copies.
-                rows = rows.repartitionByRange(self.partition_by, F.spark_partition_id())
-            rows.write.partitionBy(self.partition_by).parquet(f"{self.location}/{folder}")
-            written = [f"{folder}/{name}" for name in (self.location / folder).glob(f"{self.partition_by}=*")]
+            return [folder]
+        if self.gather:
+            # The second key lets a large partition be cut, even one that consists of copies.
+            rows = rows.repartitionByRange(self.partition_by, F.spark_partition_id())
+        rows.write.partitionBy(self.partition_by).parquet(f"{self.location}/{folder}")
+        return [f"{folder}/{name}" for name in (self.location / folder).glob(f"{self.partition_by}=*")]
+
+    def _commit(self, kept: list[str], written: list[str], step: int | None) -> None:
         if step is None:
             step = self.last_step
         elif step <= self.last_step:
             return
-        manifest = {**self._manifest, "version": version, "step": step, "folders": kept + written}
+        version = self._manifest["version"] + 1
+        steps = {folder: self._manifest["folders"][folder] for folder in kept} | dict.fromkeys(written, step)
+        manifest = {**self._manifest, "version": version, "step": step, "folders": steps}
         (self.location / f"_versions/{version:012d}.json").create_text(json.dumps(manifest))
         self._manifest = manifest

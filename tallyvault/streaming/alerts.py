@@ -74,7 +74,7 @@ def _completed_pairs(messages: VersionedTable, step: int, days: int) -> DataFram
     newly_watched = watched_days.where(F.col("deactivation_step") == step)
     months = messages.partitions_of(newly_watched.select(month_of("date").alias("month_start")))
     spending = (
-        dated(messages.read().where(F.col("step") == step))
+        dated(messages.read_after(step - 1))
         .unionByName(messages.read(months).where(F.col("step") < step))
         .drop("user_feed_id", "changed_on")
     )

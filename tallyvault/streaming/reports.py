@@ -18,7 +18,7 @@ def stream_category_report(
 ) -> DataFrame:
     """Keep the category report current, with exact user counts, while transactions arrive.
 
-    Publishes the report in `live_report` after each batch.
+    Publishes the report in `live_report/report` after each batch.
     """
     folder = output_folder(spark, output_dir) / "live_report"
     report = LiveReport(folder, read_table(spark, data_dir, "bank_users"))
@@ -36,8 +36,8 @@ def stream_corrected_report(
 ) -> DataFrame:
     """Keep the report current over a feed in which later messages block, reprice or move earlier transactions.
 
-    Publishes the report in `corrected_report` after each batch. `corrected_report/transactions` is the
-    `ChangeLog` whose `current()` is the table of transactions as they stand.
+    Publishes the report in `corrected_report/report` after each batch. `corrected_report/transactions`
+    is the `ChangeLog` whose `current()` is the table of transactions as they stand.
     """
     folder = output_folder(spark, output_dir) / "corrected_report"
     transactions = ChangeLog(folder / "transactions")

@@ -22,6 +22,10 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[4]")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.driver.memory", "4g")
+        # The tests run thousands of tiny jobs, whose time goes into starting up rather than into rows.
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")

@@ -56,6 +56,7 @@ def test_a_step_takes_effect_once(spark, location):
     for step in (0, 0, 1, 0, 1):
         VersionedTable(location, SCHEMA).append(frame(spark, [(FIRST, step)], SCHEMA), step)
     assert_same_rows(VersionedTable(location, SCHEMA).read(), [(FIRST, 0), (FIRST, 1)])
+    assert_same_rows(VersionedTable(location, SCHEMA).read_after(0), [(FIRST, 1)])
 
 
 def test_a_writer_that_was_overtaken_fails(spark, location):

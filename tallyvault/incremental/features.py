@@ -10,6 +10,7 @@ from pyspark.sql.types import DateType, LongType, StringType
 
 from tallyvault.functions.calendar import WEEK, each_offset
 from tallyvault.incremental.transactions import ChangeLog
+from tallyvault.operators.joins import stack, try_broadcast
 from tallyvault.operators.trailing import trailing_count
 from tallyvault.operators.user_days import FEATURE_KEY, LookBack, dated, per_user, sum_before
 from tallyvault.schemas import schema_of
@@ -22,6 +23,9 @@ FEATURES = schema_of(transaction_id=StringType(), user_id=StringType(), date=Dat
 # The periods by which the table can be stored, with the most days that each can have.
 PERIOD_DAYS = {"day": 1, "week": 7, "month": 31}
 
+# If a revision concerns at most this many users, the rows of all others are copied without a shuffle.
+MAX_SINGLED_OUT_USERS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Revision:
@@ -42,8 +46,8 @@ def _recount(rows: DataFrame, look_back: LookBack) -> DataFrame:
     """Match stored rows, which have `old_total`, with changes, which have `is_present`, and count what is left."""
     is_present = F.coalesce(F.max("is_present"), F.lit(True))
     keys = rows.groupBy(*FEATURE_KEY).agg(F.max("old_total").alias("old_total"), is_present.alias("is_present"))
-    counts = F.col("is_present") & F.col("transaction_id").isNotNull()
-    return look_back.add(keys.withColumn("ids", counts.cast("int")), {"total": sum_before("ids", WEEK)}, sums=["ids"])
+    weighted = keys.withColumn("ids", (F.col("is_present") & F.col("transaction_id").isNotNull()).cast("int"))
+    return look_back.add(weighted, {"total": sum_before("ids", WEEK)}, sums=["ids"]).drop("ids")
 
 
 class FeatureTable:
@@ -108,7 +112,14 @@ class FeatureTable:
         reached = sorted({period for period, _ in needs})
         stored = self._table.read({needed for _, needed in needs})
         rows = stored.select(*FEATURE_KEY, F.col("total").alias("old_total"))
-        revised = per_user(rows.unionByName(changes, allowMissingColumns=True), _recount)
+        few_users = try_broadcast(changes.select("user_id").distinct(), MAX_SINGLED_OUT_USERS)
+        if few_users is None:
+            revised = per_user(stack([rows, changes]), _recount)
+        else:
+            others = rows.join(few_users, "user_id", "left_anti")
+            copied = others.withColumns({"is_present": F.lit(True), "total": F.col("old_total")})
+            affected = rows.join(few_users, "user_id", "left_semi")
+            revised = per_user(stack([affected, changes]), _recount).unionByName(copied)
         return Revision(step, reached, self._placed(revised).where(F.col(self._period).cast("string").isin(reached)))
 
     def _placed(self, features: DataFrame) -> DataFrame:

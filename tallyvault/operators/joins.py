@@ -24,14 +24,20 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """`lookup` marked for broadcast if it proves to have at most `max_rows` rows; else as it is, to be shuffled."""
+def try_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """`lookup` evaluated once and marked for broadcast, or None if it proves to have more than `max_rows` rows."""
     head = lookup.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows:
-        return lookup
+        return None
     return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
 
 
+def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """`lookup` to be broadcast if `try_broadcast` allows it, and otherwise as it is, to be shuffled."""
+    small = try_broadcast(lookup, max_rows)
+    return lookup if small is None else small
+
+
 def unequal_copies(left: DataFrame, right: DataFrame, left_count: str, right_count: str) -> DataFrame:
     """The rows that the two tables hold a different number of times, with both numbers.
 

@@ -17,6 +17,7 @@ from tallyvault.schemas import AMOUNT, CATEGORY
 from tallyvault.sources.scratch import Scratch
 
 PAIR = [CATEGORY, "user_id"]
+COLUMNS_READ = [*PAIR, AMOUNT, "is_blocked", "is_active"]
 NULL_BATCH = "rest"
 
 

@@ -64,9 +64,10 @@ def decode_lines(lines: DataFrame, csv: CsvFormat, load_all: bool = False) -> Da
     )
 
 
-def mark_headers(decoded: DataFrame, skip_header: bool) -> DataFrame:
-    """Add `is_header`. With `skip_header` it holds for every file's line 0, whatever that line says."""
-    return decoded.withColumn("is_header", (F.col("line_no") == 0) & F.lit(skip_header))
+def label_lines(numbered: DataFrame, csv: CsvFormat, skip_header: bool) -> DataFrame:
+    """Add `source_name` and `is_header`, which with `skip_header` holds for line 0, whatever that line says."""
+    is_header = (F.col("line_no") == 0) & F.lit(skip_header)
+    return numbered.withColumns({"source_name": F.lit(csv.name), "is_header": is_header})
 
 
 def has_outcome(*outcomes: str) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyvault.formats import TRANSACTIONS_CSV, USERS_CSV
 from tallyvault.operators import report, trailing, validation
 from tallyvault.operators.joins import broadcast_if_small, stack
+from tallyvault.operators.user_days import FEATURE_KEY
 from tallyvault.operators.validation import FILE, loaded_lines
 from tallyvault.plans.report import publish_report
 from tallyvault.schemas import AMOUNT, CATEGORY
@@ -38,8 +39,8 @@ def category_report_from_csv(
     """
     output = output_folder(spark, output_dir)
     with timed("category report"), Scratch(spark) as scratch:
-        users = read_decoded(spark, data_dir, USERS_CSV, scratch, skip_header)
-        transactions = read_decoded(spark, data_dir, TRANSACTIONS_CSV, scratch, skip_header)
+        users = read_decoded(data_dir, USERS_CSV, report.COLUMNS_READ, scratch, skip_header)
+        transactions = read_decoded(data_dir, TRANSACTIONS_CSV, report.COLUMNS_READ, scratch, skip_header)
         _quarantine(output, "category_report_from_csv", users, transactions)
         totals = report.category_report(loaded_lines(transactions), loaded_lines(users))
         published = publish_report(output / "category_report_from_csv", totals, smallest_first)
@@ -57,8 +58,8 @@ def category_report_strict(
     """
     output = output_folder(spark, output_dir)
     with timed("strict category report"), Scratch(spark) as scratch:
-        users = read_decoded(spark, data_dir, USERS_CSV, scratch, skip_header)
-        transactions = read_decoded(spark, data_dir, TRANSACTIONS_CSV, scratch, skip_header)
+        users = read_decoded(data_dir, USERS_CSV, report.COLUMNS_READ, scratch, skip_header)
+        transactions = read_decoded(data_dir, TRANSACTIONS_CSV, report.COLUMNS_READ, scratch, skip_header)
         verdicts = validation.file_verdicts(stack([users, transactions]))
         refused = publish_table(output / "refused_files", verdicts.where(~F.col("passed")))
         if enforce:
@@ -75,7 +76,7 @@ def load_active_users(
     """Validated load of the user files into the set of active user ids. Stores the table `active_users`."""
     output = output_folder(spark, output_dir)
     with Scratch(spark) as scratch:
-        users = read_decoded(spark, data_dir, USERS_CSV, scratch, skip_header)
+        users = read_decoded(data_dir, USERS_CSV, report.COLUMNS_READ, scratch, skip_header)
         _quarantine(output, "load_active_users", users)
         return publish_table(output / "active_users", report.active_users(loaded_lines(users)))
 
@@ -88,11 +89,12 @@ def load_transactions(
     Stores the table `unblocked_transactions`.
     """
     output = output_folder(spark, output_dir)
+    columns = ["transaction_id", "date", "user_id", AMOUNT, CATEGORY]
     with Scratch(spark) as scratch:
-        lines = read_decoded(spark, data_dir, TRANSACTIONS_CSV, scratch, skip_header)
+        lines = read_decoded(data_dir, TRANSACTIONS_CSV, columns, scratch, skip_header)
         _quarantine(output, "load_transactions", lines)
-        columns = ["file_name", "line_no", "transaction_id", "date", "user_id", AMOUNT, CATEGORY]
-        return publish_table(output / "unblocked_transactions", loaded_lines(lines).select(*columns))
+        loaded = loaded_lines(lines).select("file_name", "line_no", *columns)
+        return publish_table(output / "unblocked_transactions", loaded)
 
 
 def trailing_count_from_csv(
@@ -106,7 +108,7 @@ def trailing_count_from_csv(
     with Scratch(spark) as scratch:
 
         def build() -> DataFrame:
-            lines = read_decoded(spark, data_dir, TRANSACTIONS_CSV, scratch, skip_header, load_all=True)
+            lines = read_decoded(data_dir, TRANSACTIONS_CSV, FEATURE_KEY, scratch, skip_header, load_all=True)
             _quarantine(output, "trailing_count_from_csv", lines)
             return trailing.trailing_count(loaded_lines(lines))
 

@@ -16,7 +16,7 @@ from tallyvault.sources.tables import publish_table, read_report_inputs, read_ta
 
 
 def _decode_both_formats(data_dir: str, scratch: Scratch) -> DataFrame:
-    return stack(read_decoded(scratch.spark, data_dir, csv, scratch) for csv in CSV_FORMATS)
+    return stack(read_decoded(data_dir, csv, [], scratch) for csv in CSV_FORMATS)
 
 
 def _audit_lines(spark: SparkSession, data_dir: str, audit: Callable[[DataFrame, CsvFormat], DataFrame]) -> DataFrame:
@@ -69,9 +69,9 @@ def field_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_files_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the transactions that are lost, added, altered or differently repeated between files and table."""
     scratch = Scratch(spark)
-    loaded = validation.loaded_lines(read_decoded(spark, data_dir, TRANSACTIONS_CSV, scratch, load_all=True))
-    stored = read_table(spark, data_dir, "bank_transactions")
-    return table_audits.reconcile_with_table(scratch.store(loaded.select(*TRANSACTION_COLUMNS)), stored)
+    lines = read_decoded(data_dir, TRANSACTIONS_CSV, TRANSACTION_COLUMNS, scratch, load_all=True)
+    loaded = scratch.store(validation.loaded_lines(lines).select(*TRANSACTION_COLUMNS))
+    return table_audits.reconcile_with_table(loaded, read_table(spark, data_dir, "bank_transactions"))
 
 
 def reconcile_reports(
@@ -83,9 +83,10 @@ def reconcile_reports(
     `report_check` and one overall verdict. With `enforce`, a failed check fails the job.
     """
     transactions, users = read_report_inputs(spark, data_dir)
+    columns = [*report.COLUMNS_READ, "date"]
     with Scratch(spark) as scratch:
-        file_transactions = validation.loaded_lines(read_decoded(spark, data_dir, TRANSACTIONS_CSV, scratch))
-        file_users = validation.loaded_lines(read_decoded(spark, data_dir, USERS_CSV, scratch))
+        file_transactions = validation.loaded_lines(read_decoded(data_dir, TRANSACTIONS_CSV, columns, scratch))
+        file_users = validation.loaded_lines(read_decoded(data_dir, USERS_CSV, columns, scratch))
         daily_sums = scratch.store(report.of_active_users(report.user_sums(file_transactions, "date"), file_users))
         got = report.category_totals(report.pair_sums(daily_sums))
         expected = report.inner_join_report(table_audits.on_dates_of(transactions, daily_sums), users)

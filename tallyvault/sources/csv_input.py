@@ -8,6 +8,8 @@ The files of a format are all entries of the base folder whose name starts with
 writer may be delivered in pieces, each alone in a folder `file=<name>/first_line=<number>/`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -15,7 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tallyvault.errors import SchemaError
 from tallyvault.formats import CsvFormat
 from tallyvault.operators.joins import broadcast_if_small
-from tallyvault.operators.validation import decode_lines, mark_headers
+from tallyvault.operators.validation import decode_lines, label_lines
 from tallyvault.schemas import LINES
 from tallyvault.sources.files import Location
 from tallyvault.sources.scratch import Scratch
@@ -52,26 +54,25 @@ def number_lines(scanned: DataFrame, base: Location, scratch: Scratch) -> DataFr
     return numbered.withColumn("line_no", F.col("line_no") + F.col("shift")).drop(*SPLIT, "shift")
 
 
-def decode_files(
-    scanned: DataFrame, base: Location, csv: CsvFormat, scratch: Scratch, skip_header: bool, load_all: bool
-) -> DataFrame:
-    """Scanned files as decoded, numbered lines. Decoding comes first, so only typed values are stored."""
-    return _labelled(number_lines(decode_lines(scanned, csv, load_all), base, scratch), csv, skip_header)
-
-
 def read_decoded(
-    spark: SparkSession,
     data_dir: str,
     csv: CsvFormat,
+    columns: Sequence[str],
     scratch: Scratch,
     skip_header: bool = True,
     load_all: bool = False,
 ) -> DataFrame:
-    """The format's lines in `data_dir`, from its files or else its archive table, decoded by `decode_lines`."""
-    base = Location(spark, data_dir)
-    if _has_files(base, csv):
-        return decode_files(scan_files(spark.read, base, csv), base, csv, scratch, skip_header, load_all)
-    return _labelled(decode_lines(read_table(spark, data_dir, csv.archive), csv, load_all), csv, skip_header)
+    """The format's lines in `data_dir`, from its files or else its archive table, decoded by `decode_lines`.
+
+    Every field is validated, but only the typed `columns` are kept. Files are decoded before they are
+    numbered, so that just those values go through `scratch`.
+    """
+    spark, base = scratch.spark, Location(scratch.spark, data_dir)
+    unused = [name for name in csv.schema.names if name not in columns]
+    from_files = _has_files(base, csv)
+    lines = scan_files(spark.read, base, csv) if from_files else read_table(spark, data_dir, csv.archive)
+    decoded = decode_lines(lines, csv, load_all).drop(*unused)
+    return label_lines(number_lines(decoded, base, scratch) if from_files else decoded, csv, skip_header)
 
 
 def read_lines(spark: SparkSession, data_dir: str, csv: CsvFormat) -> DataFrame:
@@ -90,10 +91,6 @@ def _has_files(base: Location, csv: CsvFormat) -> bool:
     raise SchemaError(f"{base} holds neither {csv.name} files nor the table {csv.archive}")
 
 
-def _labelled(decoded: DataFrame, csv: CsvFormat, skip_header: bool) -> DataFrame:
-    return mark_headers(decoded, skip_header).withColumn("source_name", F.lit(csv.name))
-
-
 def _origin(uri: Column, base: Location) -> tuple[Column, Column]:
     """The name of the file at `uri`, relative to `base`, and the number of its first line."""
     path = _unescape(F.regexp_replace(uri, rf"^[^/]*(//[^/]*)?(/[^/]+){{{base.depth}}}/", ""))

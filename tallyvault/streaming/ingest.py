@@ -9,9 +9,16 @@ from pyspark.sql.types import LongType, StringType
 from tallyvault.formats import TRANSACTIONS_CSV
 from tallyvault.functions.aggregates import summed
 from tallyvault.operators.joins import stack
-from tallyvault.operators.validation import DROPPED, has_outcome, loaded_lines, rejected_lines
+from tallyvault.operators.validation import (
+    DROPPED,
+    decode_lines,
+    has_outcome,
+    label_lines,
+    loaded_lines,
+    rejected_lines,
+)
 from tallyvault.schemas import AMOUNT, TRANSACTIONS, schema_of
-from tallyvault.sources.csv_input import decode_files, scan_files
+from tallyvault.sources.csv_input import number_lines, scan_files
 from tallyvault.sources.files import Location
 from tallyvault.sources.scratch import Scratch, output_folder
 from tallyvault.sources.versioned import VersionedTable
@@ -26,17 +33,18 @@ def _ingest(
     base: Location,
     folder: Location,
     store: Callable[[DataFrame, int], None],
-    load_all: bool,
     skip_header: bool,
     files_per_batch: int,
-    interval: str | None,
+    interval: str | None = None,
+    load_all: bool = False,
 ) -> DataFrame:
     """Pass each batch of new files to `store` as decoded lines. Returns the quarantine, which is kept in `folder`."""
     quarantine = VersionedTable(folder / "quarantine", QUARANTINE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with Scratch(base.spark) as scratch:
-            decoded = decode_files(batch, base, TRANSACTIONS_CSV, scratch, skip_header, load_all)
+            numbered = number_lines(decode_lines(batch, TRANSACTIONS_CSV, load_all), base, scratch)
+            decoded = label_lines(numbered, TRANSACTIONS_CSV, skip_header)
             quarantine.append(rejected_lines(decoded), batch_id)
             store(decoded, batch_id)
 
@@ -62,7 +70,7 @@ def load_transaction_table(
     def store(decoded: DataFrame, batch_id: int) -> None:
         table.append(loaded_lines(decoded), batch_id)
 
-    _ingest(Location(spark, data_dir), folder, store, True, skip_header, files_per_batch, None)
+    _ingest(Location(spark, data_dir), folder, store, skip_header, files_per_batch, load_all=True)
     return (
         table.read()
         .groupBy("date")
@@ -96,7 +104,7 @@ def stream_csv_ingest(
         blocked = decoded.where(has_outcome(DROPPED))
         blocked_counts.append(blocked.groupBy("file_name").agg(F.count("*").alias("blocked_lines")), batch_id)
 
-    quarantine = _ingest(Location(spark, data_dir), folder, store, False, skip_header, files_per_batch, interval)
+    quarantine = _ingest(Location(spark, data_dir), folder, store, skip_header, files_per_batch, interval)
     loaded = table.read().select("file_name", F.lit(1).alias("loaded_lines"), F.col(AMOUNT).alias("sum_amount"))
     rejected = quarantine.select("file_name", F.lit(1).alias("rejected_lines"))
     figures = ["loaded_lines", "blocked_lines", "rejected_lines", "sum_amount"]

@@ -19,7 +19,7 @@ hypothesis.settings.load_profile("spark")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[4,2]")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.driver.memory", "4g")
         # The tests run thousands of tiny jobs, whose time goes into starting up rather than into rows.

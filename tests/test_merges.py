@@ -9,6 +9,7 @@ from tallyvault.incremental.transactions import ChangeLog
 from tallyvault.plans import features_sql, merges, merges_sql, nightly, nightly_sql
 from tallyvault.sources.files import Location
 from tallyvault.sources.tables import read_table
+from tallyvault.sources.versioned import read_versioned
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, assert_same_rows, day, rows_of, run_with_stops, sql_rows, write_tables
 
@@ -86,6 +87,18 @@ def test_upsert_rewrites_only_the_dates_that_change(spark, tmp_path):
     assert [path.split("/")[-2] for path in before & set(after.inputFiles())] == ["date=2024-01-01"]
 
 
+def test_a_moved_transaction_revises_both_its_weeks_and_no_other_user(spark, tmp_path):
+    january, february, march = day("2024-01-31"), day("2024-02-01"), day("2024-03-01")
+    keys = [("a", january, "ann"), ("b", february, "ann"), ("c", march, "ann")]
+    keys += [("d", january, "bo"), ("e", february, "bo")]
+    moved = (1, datetime(2024, 7, 1), "a", day("2024-02-29"), "ann", False, 1, 1)
+    write_tables(tmp_path / "in", bank_transactions=[(*key, False, 1, 1) for key in keys], transaction_feed=[moved])
+    changed = merges.refresh_trailing_count(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert_same_rows(changed.drop("user_id", "date"), [("a", 0, None), ("a", None, 0), ("b", 1, 0), ("c", 0, 1)])
+    stored = read_versioned(spark, str(tmp_path / "out" / "refreshed_features"))
+    assert_same_rows(stored.select("transaction_id", "total"), [("a", 0), ("b", 0), ("c", 1), ("d", 0), ("e", 1)])
+
+
 def test_backfill_skips_finished_months_and_redoes_only_the_chosen_one(spark, tmp_path):
     def backfill(name, dates, **options):
         rows = [(f"t{n}", day(date), "ann", False, 1, 1) for n, date in enumerate(dates)]

@@ -5,6 +5,7 @@ import io
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallyvault.operators import history, report, trailing
@@ -84,6 +85,22 @@ def test_rows_are_numbered_in_order_by_many_tasks(spark, many_tasks, scratch):
     assert len(numbered.inputFiles()) == 32
 
 
+def test_results_survive_tasks_that_fail_and_run_again(skewed, scratch):
+    def fail_once(batches):
+        yield from batches
+        task = TaskContext.get()
+        if task.attemptNumber() == 0 and task.partitionId() % 8 == 0:
+            raise RuntimeError("simulated loss of a task")
+
+    def unreliable(rows):
+        return rows.mapInArrow(fail_once, rows.schema)
+
+    joined = salted_join(unreliable(skewed), skewed.select("user_id").distinct(), "user_id", "left_anti")
+    others = skewed.where(F.col("user_id").isNotNull())
+    numbered = number_rows(unreliable(joined.unionByName(others)), [F.asc("id")], "number", scratch)
+    assert numbered.where(F.col("number") == F.col("id") + 1).count() == numbered.count() == ROWS
+
+
 def test_only_a_lookup_of_checked_size_is_broadcast(spark, as_if_large):
     facts = spark.range(100)
     assert "Broadcast" in plan_of(facts.join(broadcast_if_small(spark.range(10), max_rows=10), "id"))

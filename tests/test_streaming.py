@@ -64,8 +64,9 @@ def test_daily_counts_and_the_messages_set_aside(spark, feed, drain, tmp_path):
     assert_same_rows(read_versioned(spark, f"{tmp_path}/daily_counts/set_aside"), feed.subtract(accepted))
 
 
-@pytest.mark.parametrize("stored_by", ["day", "month"])
-def test_late_rows_revise_the_features(spark, landing, drain, stored_by):
+@pytest.mark.parametrize("stored_by, singled_out_users", [("day", 1_000), ("month", 1_000), ("week", 0)])
+def test_late_rows_revise_the_features(spark, landing, drain, monkeypatch, stored_by, singled_out_users):
+    monkeypatch.setattr("tallyvault.incremental.features.MAX_SINGLED_OUT_USERS", singled_out_users)
     expected = trailing.trailing_count(read_table(spark, landing, "bank_transactions"))
     assert_same_rows(drain(transactions.stream_trailing_count, stored_by=stored_by), expected)
 

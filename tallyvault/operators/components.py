@@ -5,6 +5,8 @@ same label become one node. That shrinks the graph by a constant factor on avera
 a chain of a million links takes a few dozen passes rather than a million.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,10 +81,8 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame, stored: DataFrame)
 def _finish(edges: DataFrame) -> DataFrame:
     """Label a graph of bounded size in one task, by hooking trees together and flattening them with NumPy."""
 
+    # Nested so that it is shipped with the task, which then needs no copy of this package.
     def label(batches):
-        import numpy as np
-        import pyarrow as pa
-
         parts = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
         if not parts:
             return

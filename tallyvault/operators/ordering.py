@@ -10,6 +10,7 @@ from tallyvault.operators.skew import HotKeys
 from tallyvault.sources.scratch import Scratch
 
 # Bounds the cut points, and with them every per-slice table that is broadcast here.
+# Every row lands in a slice however many cuts there are.
 MAX_CUTS = 50_000
 
 # `monotonically_increasing_id` holds the row's index in this many low bits, and the partition above them.

@@ -17,9 +17,11 @@ from tallyvault.schemas import AMOUNT, CATEGORY
 from tallyvault.sources.scratch import Scratch
 
 PAIR = [CATEGORY, "user_id"]
-COLUMNS_READ = [*PAIR, AMOUNT, "is_blocked", "is_active"]
 NULL_BATCH = "rest"
 
+# All that the plain report needs of transactions and users.
+COLUMNS_READ = [*PAIR, AMOUNT, "is_blocked", "is_active"]
+
 
 def unblocked(transactions: DataFrame) -> DataFrame:
     """Rows whose `is_blocked` is false. A null flag does not qualify."""

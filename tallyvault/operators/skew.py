@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyvault.operators.joins import join_null_safe
+from tallyvault.session import shuffle_width
 
 # A key is hot if it alone fills an average shuffle partition, within these bounds. The setting fixes the size instead.
 HOT_KEY_ROWS_SETTING = "spark.tallyvault.hotKeyRows"
@@ -46,8 +47,7 @@ class HotKeys:
             .toArrow()
         )
         total_rows, *key_rows = sizes["rows"].to_pylist() or [0]
-        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-        threshold = fixed or min(max(total_rows / partitions, NEVER_HOT_BELOW), ALWAYS_HOT_FROM)
+        threshold = fixed or min(max(total_rows / shuffle_width(spark), NEVER_HOT_BELOW), ALWAYS_HOT_FROM)
         hot_sizes = [size for size in key_rows if size >= threshold]
 
         self.key = key

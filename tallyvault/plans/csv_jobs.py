@@ -1,9 +1,11 @@
 """Jobs that start or end in CSV files.
 
-`data_dir` is the base folder with the `users*` and `transactions*` files. Each job that reads them
-stores the lines that it rejects, with file, line number and reason, in a table under `quarantine`.
+`data_dir` is the base folder with the `users*` and `transactions*` files. A job that skips bad lines
+stores them, with file, line number and reason, in a table under `quarantine`.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +23,13 @@ from tallyvault.sources.files import Location
 from tallyvault.sources.scratch import Scratch, output_folder
 from tallyvault.sources.tables import create_table_if_absent, publish_table, read_table
 
+log = logging.getLogger(__name__)
+
 
 def _quarantine(output: Location, job_name: str, *decoded: DataFrame) -> None:
-    publish_table(output / "quarantine" / job_name, stack(map(validation.rejected_lines, decoded)))
+    target = output / "quarantine" / job_name
+    if count := publish_table(target, stack(map(validation.rejected_lines, decoded))).count():
+        log.warning("%d lines were rejected; see %s", count, target)
 
 
 def category_report_from_csv(
@@ -64,6 +70,8 @@ def category_report_strict(
         refused = publish_table(output / "refused_files", verdicts.where(~F.col("passed")))
         if enforce:
             validation.enforce(refused)
+        elif count := refused.count():
+            log.warning("%d files were refused; see %s", count, output / "refused_files")
         refused_names = broadcast_if_small(refused.select(*FILE))
         accepted = [loaded_lines(lines).join(refused_names, FILE, "left_anti") for lines in (transactions, users)]
         published = publish_report(output / "category_report_strict", report.category_report(*accepted))

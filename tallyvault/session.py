@@ -1,4 +1,4 @@
-"""The Spark session of the command line, and timing of jobs."""
+"""The Spark session and its settings, and timing of jobs."""
 
 import logging
 import time
@@ -15,6 +15,11 @@ def get_session(job_name: str) -> SparkSession:
     return SparkSession.builder.appName(f"tallyvault {job_name}").config("spark.ui.enabled", "false").getOrCreate()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks to spread a shuffle over: the configured one, but at least one per core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within the block, give a value to those of the settings that the session leaves unset."""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyvault.errors import SchemaError
-from tallyvault.session import default_settings
+from tallyvault.session import default_settings, shuffle_width
 from tallyvault.sources.files import Location
 
 # Spark's folder name for a null partition value.
@@ -131,8 +131,9 @@ class VersionedTable:
             rows.write.parquet(f"{self.location}/{folder}")
             return [folder]
         if self.gather:
-            # The second key lets a large partition be cut, even one that consists of copies.
-            rows = rows.repartitionByRange(self.partition_by, F.spark_partition_id())
+            # The second key lets a large partition be cut, even one that consists of copies. Copies compress so
+            # well that adaptive execution would join the pieces again, were the number of tasks not fixed.
+            rows = rows.repartitionByRange(shuffle_width(rows.sparkSession), self.partition_by, F.spark_partition_id())
         rows.write.partitionBy(self.partition_by).parquet(f"{self.location}/{folder}")
         return [f"{folder}/{name}" for name in (self.location / folder).glob(f"{self.partition_by}=*")]
 

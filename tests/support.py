@@ -77,7 +77,10 @@ def settings(spark, values: dict[str, str]):
         yield
     finally:
         for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 class SimulatedStop(Exception):

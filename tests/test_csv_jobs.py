@@ -111,6 +111,16 @@ def test_line_numbers_hold_across_splits_compression_and_odd_names(spark, tmp_pa
     assert_same_rows(lines, [(name, n, text) for name, content in files.items() for n, text in enumerate(content)])
 
 
+def test_a_file_in_pieces_has_one_header_and_one_numbering(spark, tmp_path):
+    pieces = tmp_path / "users" / "file=large.csv"
+    write_csv(pieces / "first_line=0" / "part", [f"{ANN},1"], USERS_CSV.header)
+    write_csv(pieces / "first_line=2" / "part", [f"{BO},1", "7,1"], None)
+    loaded = csv_jobs.load_active_users(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_rows(loaded, [(ANN,), (BO,)])
+    rejected = spark.read.parquet(str(tmp_path / "out" / "quarantine" / "load_active_users"))
+    assert rows_of(rejected) == [("users", "large.csv", 3, "user_id", "7,1")]
+
+
 def test_strict_report_refuses_a_file_whole_even_for_an_inactive_users_line(spark, tmp_path):
     data_dir = deliver(tmp_path / "in")
     write_csv(tmp_path / "in" / "transactions_2.csv", [line(), line(user=BO, amount="x"), "x"], TRANSACTIONS_CSV.header)

@@ -1,25 +1,18 @@
 """Connected groups, found by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node takes the label of the neighbour, or itself, with the least hash. Nodes with the
-same label become one node. That shrinks the graph by a constant factor on average whatever its shape, so
-a chain of a million links takes a few dozen passes rather than a million.
+In each pass every node takes the label of the neighbour, or itself, that comes first in a random order. Nodes
+with the same label become one node. That shrinks the graph by a constant factor on average whatever its shape,
+so a chain of a million links takes a few dozen passes rather than a million. Passes go on until no edge is left.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyvault.operators.skew import HotKeys, salted_join
 from tallyvault.sources.scratch import Scratch
 
-# A graph that has been contracted to this many edges, 16 MB, is finished in a single task.
-FINISHING_EDGES = 1_000_000
 
-
-def linked_groups(
-    rows: DataFrame, member: str, via: str, scratch: Scratch, finishing_edges: int = FINISHING_EDGES
-) -> DataFrame:
+def linked_groups(rows: DataFrame, member: str, via: str, scratch: Scratch) -> DataFrame:
     """For each non-null `member`, a bigint: the least member (`group_id`) and the `group_size` of its group.
 
     Members are linked if they share a non-null `via`, and a group is all that chains of links join.
@@ -27,8 +20,8 @@ def linked_groups(
     memberships = scratch.store(rows.dropna(subset=member).select(F.col(member).alias("node"), via).distinct())
     # Tying the members of each `via` to one of them connects them without forming all pairs.
     hubs = memberships.groupBy(via).agg(F.min("node").alias("other"), F.count("*").alias("members"))
-    edges = _undirected(salted_join(memberships, hubs.where(F.col("members") > 1), via))
-    labels = scratch.store(component_labels(edges, scratch, finishing_edges))
+    edges = salted_join(memberships, hubs.where(F.col("members") > 1), via)
+    labels = component_labels(edges, scratch)
     groups = labels.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     grouped = salted_join(labels, groups, "label")
     return (
@@ -43,17 +36,17 @@ def linked_groups(
     )
 
 
-def component_labels(edges: DataFrame, scratch: Scratch, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
-    """Every `node` of the edges (`node`, `other`) with a `label` that exactly the nodes of its component share."""
+def component_labels(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Every `node` that the edges (`node`, `other`) link to another, with a `label` that just its component shares."""
     passes: list[DataFrame] = []
-    edges = scratch.store(edges)
-    while not passes or edges.count() > finishing_edges:
-        labels = scratch.store(_least_neighbours(edges, seed=len(passes)))
+    edges = scratch.store(_undirected(edges))
+    while not passes or not edges.isEmpty():
+        labels = scratch.store(_first_neighbours(edges, len(passes)))
         edges = scratch.store(_undirected(_relabel(_relabel(edges, "node", labels, edges), "other", labels, edges)))
         passes.append(labels)
-    final = _finish(edges)
+    final = passes.pop()
     for labels in reversed(passes):
-        final = _relabel(labels, "label", scratch.store(final), labels)
+        final = scratch.store(_relabel(labels, "label", final, labels))
     return final
 
 
@@ -62,13 +55,21 @@ def _undirected(pairs: DataFrame) -> DataFrame:
     return pairs.where(F.col("node") != F.col("other")).select(*ends).distinct()
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    first_is_less = F.xxhash64("node", F.lit(seed)) < F.xxhash64("other", F.lit(seed))
+def _rank(column: str, pass_number: int) -> Column:
+    """The order of nodes in a pass. Each order serves two passes, which collapse a star of any size.
+
+    The first is that of the ids, as edges often come as stars around the least member of a group.
+    """
+    return F.col(column) if pass_number < 2 else F.xxhash64(column, F.lit(pass_number // 2))
+
+
+def _first_neighbours(edges: DataFrame, pass_number: int) -> DataFrame:
+    node_is_first = _rank("node", pass_number) < _rank("other", pass_number)
     offers = edges.select(
-        F.when(first_is_less, F.col("node")).otherwise(F.col("other")).alias("label"),
+        F.when(node_is_first, F.col("node")).otherwise(F.col("other")).alias("label"),
         F.explode(F.array("node", "other")).alias("node"),
     )
-    return offers.groupBy("node").agg(F.min_by("label", F.xxhash64("label", F.lit(seed))).alias("label"))
+    return offers.groupBy("node").agg(F.min_by("label", _rank("label", pass_number)).alias("label"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, stored: DataFrame) -> DataFrame:
@@ -76,23 +77,3 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame, stored: DataFrame)
     renamed = labels.select(F.col("node").alias(column), F.col("label").alias("new_label"))
     joined = HotKeys(stored, column).join(rows, renamed, [column], "left")
     return joined.withColumn(column, F.coalesce("new_label", column)).drop("new_label")
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label a graph of bounded size in one task, by hooking trees together and flattening them with NumPy."""
-
-    # Nested so that it is shipped with the task, which then needs no copy of this package.
-    def label(batches):
-        parts = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not parts:
-            return
-        nodes, ends = np.unique(np.hstack(parts), return_inverse=True)
-        left, right = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "label": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, label bigint")

@@ -2,7 +2,6 @@
 
 import random
 
-import pytest
 from pyspark.sql.types import LongType
 
 from tallyvault.operators.components import linked_groups
@@ -26,8 +25,7 @@ def test_linked_clients(spark, any_dir):
     assert_same_rows(history.linked_clients(spark, any_dir), expected)
 
 
-@pytest.mark.parametrize("finishing_edges", [0, 150, 10_000])
-def test_long_chains_and_hubs_however_much_is_left_to_the_last_task(spark, as_if_large, scratch, finishing_edges):
+def test_long_chains_and_hubs_are_contracted_to_the_end(spark, as_if_large, scratch):
     generator = random.Random(0)
     chain = generator.sample(range(-(2**40), 2**40), 300)
     memberships = [(chain[link + end], link) for link in range(len(chain) - 1) for end in (0, 1)]
@@ -36,4 +34,4 @@ def test_long_chains_and_hubs_however_much_is_left_to_the_last_task(spark, as_if
     memberships += [(generator.randrange(700, 900), generator.randrange(3_000, 3_150)) for _ in range(200)]
     memberships += [(None, 1_000), (None, 0), (950, None), (951, None)]
     rows = frame(spark, memberships, schema_of(member=LongType(), via=LongType()))
-    assert_same_rows(linked_groups(rows, "member", "via", scratch, finishing_edges), brute_force(memberships))
+    assert_same_rows(linked_groups(rows, "member", "via", scratch), brute_force(memberships))

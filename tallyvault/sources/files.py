@@ -28,6 +28,11 @@ class Location:
     def parent(self) -> "Location":
         return Location(self.spark, self._path.getParent().toString() or ".")
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._fs.makeQualified(self._path).toString()
+
     @property
     def depth(self) -> int:
         """The number of names in the absolute path."""
@@ -57,11 +62,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = self.parent / f"draft-{uuid4().hex}"
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.rename(self)

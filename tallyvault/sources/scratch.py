@@ -6,15 +6,19 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyvault.errors import JobError
+from tallyvault.session import default_settings
 from tallyvault.sources.files import Location, TemporaryFolder
 
+# Once a table is written, nothing needs the shuffle files behind it any more.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may do without one."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] == "local":
         return tempfile.gettempdir()
     raise JobError("set spark.checkpoint.dir to a folder that all executors share")
 
@@ -28,7 +32,8 @@ class Scratch(TemporaryFolder):
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and return them as a written table, cut off from their lineage."""
         path = f"{self}/{uuid4().hex}"
-        rows.write.parquet(path)
+        with default_settings(self.spark, RELEASE_SHUFFLES):
+            rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 

@@ -68,7 +68,7 @@ class ItemIndex:
 
         self._lists, self._items = np.divmod(self._keys, self._end + 1)
         self._firsts = offsets_of(np.bincount(self._lists))[:-1]
-        self._list_maxima = np.maximum.reduceat(self._weights, self._firsts)[self._lists]
+        self._list_maxima = np.maximum.reduceat(self._weights, self._firsts)[self._lists] * (self._items < self._end)
         block_starts = np.flatnonzero((np.arange(len(order)) - self._firsts[self._lists]) % BLOCK_POSTINGS == 0)
         self._block_maxima = np.maximum.reduceat(self._weights, block_starts)
         self._block_keys = self._keys[np.append(block_starts[1:], len(order)) - 1]

@@ -9,9 +9,17 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """`name`, lengthened until `rows` has no such column."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Like `left.join(right, on, how)`, except that a null key matches a null key."""
-    twins = {name: f"_right_{name}" for name in on}
+    twins = {name: unused_name(left, f"_right_{name}") for name in on}
     matches = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
     joined = left.join(right.withColumnsRenamed(twins), matches, how)
     if how in ("right", "full"):

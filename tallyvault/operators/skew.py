@@ -6,7 +6,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyvault.operators.joins import join_null_safe
+from tallyvault.operators.joins import join_null_safe, unused_name
 from tallyvault.session import shuffle_width
 
 # A key is hot if it alone fills an average shuffle partition, within these bounds. The setting fixes the size instead.
@@ -74,13 +74,14 @@ class HotKeys:
         """
         if not self:
             return facts.join(lookup, list(on), how)
-        pieces = F.coalesce("_pieces", F.lit(1))
-        salted = self._match(facts, "left").withColumn("_salt", F.spark_partition_id() % pieces)
-        repeated = self._match(lookup, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return salted.drop("_pieces").join(repeated.drop("_pieces"), [*on, "_salt"], how).drop("_salt")
-
-    def _match(self, rows: DataFrame, how: str) -> DataFrame:
-        return join_null_safe(rows, F.broadcast(self._pieces), [self.key], how)
+        count, salt = unused_name(facts, "_pieces"), unused_name(facts, "_salt")
+        pieces = F.coalesce(count, F.lit(1))
+        salted = self._match(facts, "left", count).withColumn(salt, F.spark_partition_id() % pieces)
+        repeated = self._match(lookup, "left", count).withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+        return salted.drop(count).join(repeated.drop(count), [*on, salt], how).drop(salt)
+
+    def _match(self, rows: DataFrame, how: str, count: str = "_pieces") -> DataFrame:
+        return join_null_safe(rows, F.broadcast(self._pieces.toDF(self.key, count)), [self.key], how)
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:

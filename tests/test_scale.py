@@ -1,7 +1,5 @@
 """Properties of plans and of the spread of rows that decide whether a job survives large, skewed input."""
 
-import contextlib
-import io
 import re
 
 import pytest
@@ -13,17 +11,11 @@ from tallyvault.operators.joins import broadcast_if_small
 from tallyvault.operators.ordering import OrderedGroups, number_rows
 from tallyvault.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, salted_join
 from tallyvault.sources.tables import read_report_inputs, read_table
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, plan_of, settings
 
 ROWS = 60_000
 
 
-def plan_of(result) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
-
-
 def shuffles(result) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan_of(result), re.MULTILINE))
 

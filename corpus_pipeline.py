@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvault.llm import decontamination, quality
-from tallyvault.llm.documents import read_corpus_table, unused_name
+from tallyvault.llm.documents import read_corpus_table
 from tallyvault.llm.jobs import training_labels
 from tallyvault.llm.near_duplicates import drop_near_duplicates
 from tallyvault.llm.secret_scans import Ledger
 from tallyvault.llm.tokenization import Tokenizer
+from tallyvault.operators.joins import unused_name
 from tallyvault.session import get_session
 from tallyvault.sources.files import Location
 from tallyvault.sources.scratch import Scratch

@@ -9,15 +9,20 @@ A position that has led nowhere is never entered again, which makes the time lin
 import json
 import math
 import os
+import re
+import sys
+import unicodedata
 from array import array
 from collections.abc import Mapping, Sequence
-from functools import cached_property
+from functools import cache, cached_property
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyvault.llm.words import offsets_of
 
@@ -31,6 +36,8 @@ REMEMBERED_WORDS = 500_000
 REMEMBERED_WORD_LENGTH = 64
 REMEMBERED_PAIRS = 500_000
 
+_LAST = chr(sys.maxunicode)
+
 
 def _byte_of_letter() -> dict[int, int]:
     """Tokenizer files spell a visible Latin-1 byte as itself, and the others as the letters from U+0100 on."""
@@ -39,6 +46,15 @@ def _byte_of_letter() -> dict[int, int]:
     return dict(zip(visible, visible)) | dict(enumerate(hidden, start=256))
 
 
+@cache
+def _too_recent() -> str:
+    """The letters and digits that are newer than the Unicode tables of `tokenizers`, which takes them for symbols."""
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    recent = [sign for sign in regex.findall(r"[\p{L}\p{N}]", everything) if unicodedata.category(sign) == "Cn"]
+    splitter = ByteLevel(add_prefix_space=False)
+    return "".join(sign for sign in recent if len(splitter.pre_tokenize_str(f"{sign}#")) == 1)
+
+
 class _Memo(dict):
     """The results of `compute`, all forgotten whenever there are `limit` of them."""
 
@@ -55,14 +71,19 @@ class _Memo(dict):
 
 
 class Vocabulary:
-    """A byte-level BPE tokenizer: the bytes of each id, the `merges` in order of priority, and special tokens."""
+    """A byte-level BPE tokenizer: the bytes of each id, the `merges` in order of priority, and `special` tokens.
 
-    def __init__(self, tokens: Sequence[bytes], merges: Sequence[tuple[int, int]], special: Mapping[str, int]):
-        self.tokens, self.merges, self.special = tokens, merges, special
+    When a text is cut into words, the characters `as_symbols` count as neither letters nor digits.
+    """
+
+    def __init__(
+        self, tokens: Sequence[bytes], merges: Sequence[tuple[int, int]], special: Mapping[str, int], as_symbols: str
+    ):
+        self.tokens, self.merges, self.special, self.as_symbols = tokens, merges, special, as_symbols
 
     def __reduce__(self):
         """Tables and memos stay behind; each worker builds its own on first use."""
-        return Vocabulary, (self.tokens, self.merges, self.special)
+        return Vocabulary, (self.tokens, self.merges, self.special, self.as_symbols)
 
     @classmethod
     def load(cls, path: str | None = None) -> "Vocabulary":
@@ -72,19 +93,20 @@ class Vocabulary:
         model, splitter, added = spec["model"], spec["pre_tokenizer"] or {}, spec["added_tokens"]
         unsupported = [
             spec["normalizer"],
-            splitter.get("type") != "ByteLevel" or splitter.get("add_prefix_space") or not splitter.get("use_regex", True),
-            *[model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")],
+            splitter.get("type") != "ByteLevel",
+            splitter.get("add_prefix_space") or not splitter.get("use_regex", True),
+            *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
             *[token[name] for token in added for name in ("single_word", "lstrip", "rstrip")],
         ]
         if any(unsupported):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         ids, to_bytes = model["vocab"], _byte_of_letter()
         special = {token["content"]: token["id"] for token in added}
-        by_id = {number: spelling.translate(to_bytes).encode("latin-1") for spelling, number in ids.items()}
+        by_id = {number: name.translate(to_bytes).encode("latin-1") for name, number in ids.items() if name not in special}
         by_id |= {number: content.encode() for content, number in special.items()}
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         tokens = [by_id.get(number, b"") for number in range(max(by_id) + 1)]
-        return cls(tokens, [(ids[left], ids[right]) for left, right in pairs], special)
+        return cls(tokens, [(ids[left], ids[right]) for left, right in pairs], special, _too_recent())
 
     @cached_property
     def offsets(self) -> np.ndarray:
@@ -140,17 +162,25 @@ class _Encoder:
 
         self._compatible = _Memo(lambda pair: pair not in self._ranks and self._halves_meet(*pair), REMEMBERED_PAIRS)
         self._words = _Memo(self._encode_word, REMEMBERED_WORDS, lambda word: len(word) <= REMEMBERED_WORD_LENGTH)
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._find_words = regex.compile(SPLIT_PATTERN).findall
+        self._to_symbol = dict.fromkeys(map(ord, vocabulary.as_symbols), "#")
+        self._may_have_such = re.compile(f"[{min(vocabulary.as_symbols, default=_LAST)}-{_LAST}]").search
         self._special = {content: array("i", [number]).tobytes() for content, number in vocabulary.special.items()}
         longest_first = sorted(map(regex.escape, self._special), key=len, reverse=True)
         self._split_at_special = regex.compile(f"({'|'.join(longest_first) or '(?!)'})").split
 
     def encode(self, text: str) -> bytes:
         return b"".join(
-            self._special[part] if place % 2 else b"".join(map(self._words.__getitem__, self._split(part, concurrent=False)))
+            self._special[part] if place % 2 else b"".join(map(self._words.__getitem__, self._split(part)))
             for place, part in enumerate(self._split_at_special(text))
         )
 
+    def _split(self, text: str) -> list[str]:
+        if not self._may_have_such(text) or (masked := text.translate(self._to_symbol)) == text:
+            return self._find_words(text, concurrent=False)
+        borders = accumulate(map(len, self._find_words(masked)), initial=0)
+        return [text[start:end] for start, end in pairwise(borders)]
+
     def _halves_meet(self, left: int, right: int) -> bool:
         """Whether merging their bytes side by side produces both tokens, with no earlier merge across the border.
 

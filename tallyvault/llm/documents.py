@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyvault.sources.tables import table_path
 
+ROW_KEY = "struct<doc_id: long, text_hash: long>"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One of `documents`, `labels` and `benchmark`, with all the columns that it is stored with."""
@@ -18,7 +20,7 @@ def whole_text(column: str = "text") -> Column:
 
 def row_key() -> Column:
     """What identifies a document even if ids are null or reused: its id with a hash of its text."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast(ROW_KEY)
 
 
 def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
@@ -26,14 +28,6 @@ def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(row_key().alias("row_key"), whole_text().alias("text"), *more)
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """`name`, lengthened until `rows` has no such column."""
-    taken = {column.lower() for column in rows.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
-
-
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of the decimal `doc_id` puts a document into `fold`. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

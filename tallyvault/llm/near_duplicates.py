@@ -20,11 +20,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyvault.llm.documents import keyed_texts, row_key, unused_name
+from tallyvault.llm.documents import ROW_KEY, keyed_texts, row_key
 from tallyvault.llm.sketch_cells import Similarity, link_cells
 from tallyvault.llm.tasks import map_batches, map_pieces
 from tallyvault.llm.words import offsets_of
 from tallyvault.operators.components import component_labels
+from tallyvault.operators.joins import unused_name
 from tallyvault.operators.skew import HotKeys, salted_join
 from tallyvault.session import shuffle_width
 from tallyvault.sources.scratch import Scratch
@@ -64,8 +65,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _groups(docs: DataFrame, similarity: Similarity, cell_nodes: int) -> DataFrame:
     """For each row: `row_key`, `n_shingles`, the key of its group's `keeper`, and that one's id as `component_id`."""
     scratch, texts = Scratch(docs.sparkSession), keyed_texts(docs)
-    key_type = texts.schema["row_key"].dataType.simpleString()
-    profile_columns = f"row_key {key_type}, n_shingles long, digest binary, sketch array<long>"
+    profile_columns = f"row_key {ROW_KEY}, n_shingles long, digest binary, sketch array<long>"
     profiles = scratch.store(map_pieces(texts, partial(_profile, similarity=similarity), profile_columns))
     nodes = scratch.store(
         profiles.where(F.col("n_shingles") > 0)

@@ -1,6 +1,6 @@
-"""Days on which a user made far more transactions, or moved far more money, than they usually do.
+"""Days that depart from a user's rhythm: far more or fewer transactions or money than usual, or a long silence before.
 
-Both measures are modelled on a log scale as a weekday effect, learned over all users, plus a level and a
+Each measure is modelled on a log scale as a weekday effect, learned over all users, plus a level and a
 spread per user. A day is judged against the user's *other* days, so that it cannot hide by shifting its own
 baseline, and a short history is filled up with the behaviour of the whole population.
 """
@@ -14,7 +14,7 @@ from tallyvault.operators.user_days import USER_DAY, dated
 from tallyvault.schemas import AMOUNT
 from tallyvault.sources.scratch import Scratch
 
-MEASURES = ("count", "amount")
+MEASURES = ("count", "amount", "pause")
 
 # The population weighs as much as this many days of a user's own history.
 PRIOR_DAYS = 5
@@ -24,17 +24,22 @@ MIN_SPREAD = 0.25
 
 
 def day_totals(transactions: DataFrame) -> DataFrame:
-    """Per user and day: `day_count` of distinct rows and `day_amount`, the money moved in either direction."""
+    """Per user and day: `day_count` of distinct rows, `day_amount` moved in either direction, and `day_pause`.
+
+    The pause is the number of days without a transaction just before. A user's first day has none.
+    """
+    pause = F.datediff("date", F.lag("date").over(Window.partitionBy("user_id").orderBy("date"))) - 1
 
     def add_up(rows: DataFrame) -> DataFrame:
         moved = F.zeroifnull(F.sum(F.abs(F.col(AMOUNT).cast("long"))))
-        return rows.distinct().groupBy(*USER_DAY).agg(F.count("*").alias("day_count"), moved.alias("day_amount"))
+        days = rows.distinct().groupBy(*USER_DAY).agg(F.count("*").alias("day_count"), moved.alias("day_amount"))
+        return days.withColumn("day_pause", F.coalesce(pause, F.lit(0)))
 
     return per_key(dated(transactions), "user_id", add_up)
 
 
 def score_days(days: DataFrame) -> DataFrame:
-    """Add per measure the `usual_` value and `_excess`, the number of spreads above it; `score` combines both."""
+    """Add per measure the `usual_` value and `_excess`, the signed number of spreads from it, and one `score`."""
     days = days.withColumn("weekday", F.dayofweek("date"))
     population = days.groupBy("weekday").agg(
         *[F.avg(F.log1p(f"day_{measure}")).alias(f"{measure}_level") for measure in MEASURES],
@@ -44,17 +49,24 @@ def score_days(days: DataFrame) -> DataFrame:
     compared = days.join(F.broadcast(population), "weekday").select(
         *USER_DAY, *[column for measure in MEASURES for column in _compare(measure)]
     )
-    excesses = [F.greatest(f"{measure}_excess", F.lit(0.0)) for measure in MEASURES]
-    return compared.withColumn("score", F.hypot(*excesses))
+    squares = [F.greatest(size, F.lit(0.0)) ** 2 for size in _departures().values()]
+    return compared.withColumn("score", F.sqrt(sum(squares)))
 
 
 def rank_for_review(scored: DataFrame, min_score: float, scratch: Scratch) -> DataFrame:
-    """The days that reach `min_score`, with the measure that stands out more as `reason`, ranked from 1."""
-    reason = F.when(F.col("count_excess") >= F.col("amount_excess"), "count").otherwise("amount")
+    """The days that reach `min_score`, with the departure that stands out most as `reason`, ranked from 1."""
+    named = [F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in _departures().items()]
+    reason = F.greatest(*named)["name"]
     unusual = scored.where(F.col("score") >= min_score).withColumn("reason", reason)
     return number_rows(unusual, [F.desc("score"), *map(F.asc, USER_DAY)], "review_rank", scratch)
 
 
+def _departures() -> dict[str, Column]:
+    """How far a day goes in each direction that matters. A pause shorter than usual does not."""
+    count, amount, pause = (F.col(f"{measure}_excess") for measure in MEASURES)
+    return {"count": count, "low_count": -count, "amount": amount, "low_amount": -amount, "silence": pause}
+
+
 def _compare(measure: str) -> list[Column]:
     user = Window.partitionBy("user_id")
     deviation = F.log1p(f"day_{measure}") - F.col(f"{measure}_level")

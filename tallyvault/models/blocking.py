@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyvault.functions.calendar import WEEK
@@ -26,11 +26,11 @@ def with_predictors(transactions: DataFrame) -> DataFrame:
     """All transactions, repeats included, with the `PREDICTORS`, which are never null."""
     counts = {"last_week": sum_before("cnt_daily", WEEK), "last_weeks": sum_before("cnt_daily", USUAL_PACE_DAYS)}
     counted = per_user(transactions, lambda rows, look_back: look_back.add(rows, counts))
-    log_last_week = _coarse_log(F.zeroifnull("last_week"))
-    log_usual_week = _coarse_log(F.zeroifnull("last_weeks") * WEEK / USUAL_PACE_DAYS)
+    log_last_week = F.log1p(F.zeroifnull("last_week"))
+    log_usual_week = F.log1p(F.zeroifnull("last_weeks") * WEEK / USUAL_PACE_DAYS)
     size = F.abs(F.zeroifnull(AMOUNT).cast("double"))
     predictors = [
-        _coarse_log(size),
+        F.log1p(size),
         size == 0,
         log_last_week,
         F.greatest(log_last_week - log_usual_week, F.lit(0.0)),
@@ -51,8 +51,3 @@ def score(transactions: DataFrame, model: LogisticRegressionModel, since: date)
     in_reach = transactions.where(F.col("date") >= since - timedelta(days=USUAL_PACE_DAYS))
     scored = with_predictors(in_reach).where(F.col("date") >= since)
     return scored.select(*transactions.columns, logistic.chance(model, PREDICTORS).alias("score"))
-
-
-def _coarse_log(value: Column) -> Column:
-    """`ln(1 + value)` to the nearest quarter, so that the training examples collapse into few distinct ones."""
-    return F.rint(F.log1p(value) * 4) / 4

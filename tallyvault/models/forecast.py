@@ -1,68 +1,62 @@
-"""Each user's number of transactions in a coming week, from one regression over all users' past weeks."""
+"""Each user's number of transactions in a coming week, from one regression over all users' past weeks.
+
+Weeks are numbered from the forecast one, 0, so past weeks are negative. A week in which nobody has a transaction is
+taken to be missing from the data, not to be quiet; so a stray date long ago adds one week and not thousands.
+"""
 
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyvault.functions.calendar import WEEK, each_offset
+from tallyvault.functions.calendar import WEEK
 from tallyvault.models.logistic import as_vector, linear_term
 from tallyvault.operators.user_days import over_user_days
+from tallyvault.sources.scratch import Scratch
 
-# The predictors are a user's mean weekly counts over these numbers of weeks.
-LOOK_BACK_WEEKS = (1, 4, 13, 52)
-
-# Each of this many weeks before the forecast one serves as an example of each user.
-TRAINING_WEEKS = 8
+# The predictors are a user's mean weekly counts from these weeks up to the week before.
+LOOK_BACKS = {"week": -1, "month": -4, "quarter": -13, "year": -52, "ever": Window.unboundedPreceding}
+PREDICTORS = [f"log_mean_{name}" for name in LOOK_BACKS]
 
 
 def weekly_counts(transactions: DataFrame, week_start: date) -> DataFrame:
-    """Per user seen before `week_start`: `counts`, a map from weeks back to transactions, and `first_week` back.
-
-    Week 0 begins on `week_start`. Weeks beyond the model's reach are lumped together, which bounds the map.
-    """
-    weeks_back = F.ceil(F.datediff(F.lit(week_start), "date") / WEEK).cast("int")
-    week = F.least(weeks_back, F.lit(TRAINING_WEEKS + max(LOOK_BACK_WEEKS) + 1))
-
-    def gather(daily: DataFrame) -> DataFrame:
-        weekly = daily.groupBy("user_id", week.alias("week")).agg(F.sum("cnt_daily").alias("count"))
-        counts = F.map_from_entries(F.collect_list(F.struct("week", "count")))
-        return weekly.groupBy("user_id").agg(counts.alias("counts"), F.max("week").alias("first_week"))
-
+    """The `count` of each user and `week` in which they have a row, up to week 0, which begins on `week_start`."""
+    week = F.floor(F.datediff("date", F.lit(week_start)) / WEEK).cast("int").alias("week")
     in_reach = transactions.where(F.col("date") < F.date_add(F.lit(week_start), WEEK))
-    return over_user_days(in_reach, gather).where(F.col("first_week") > 0)
+    return over_user_days(in_reach, lambda daily: daily.groupBy("user_id", week).agg(F.sum("cnt_daily").alias("count")))
+
 
+def forecast_week(weekly: DataFrame, scratch: Scratch) -> DataFrame:
+    """`last_week`, `actual_count` and the `forecast` of week 0, for each user seen before it.
 
-def forecast_week(weekly: DataFrame) -> DataFrame:
-    """`last_week`, `actual_count` and the `forecast` of week 0. Week 0 itself plays no part in the forecast."""
-    predictors = [f"log_mean_{weeks}w" for weeks in LOOK_BACK_WEEKS]
-    past = weekly.withColumn("target", each_offset(1, TRAINING_WEEKS)).where(F.col("target") < F.col("first_week"))
+    Every past week after a user's first is an example. Week 0 itself plays no part in the forecast.
+    """
+    examples = scratch.store(_with_predictors(scratch.store(weekly)))
+    past = examples.where(F.col("week") < 0)
     if past.isEmpty():
-        estimate = F.col(predictors[0])
+        estimate = F.col(PREDICTORS[0])
     else:
         # Counts are compared on a log scale, so that the heaviest users do not decide the fit.
-        examples = _with_predictors(past).select(F.log1p(_count(F.col("target"))).alias("label"), as_vector(predictors))
-        model = LinearRegression(solver="normal", regParam=1e-4).fit(examples)
-        estimate = linear_term(model.intercept, model.coefficients.toArray(), predictors)
-    return _with_predictors(weekly.withColumn("target", F.lit(0))).select(
-        "user_id",
-        _count(F.lit(1)).alias("last_week"),
-        _count(F.lit(0)).alias("actual_count"),
-        F.expm1(F.greatest(estimate, F.lit(0.0))).alias("forecast"),
-    )
-
-
-def _count(week: Column) -> Column:
-    return F.zeroifnull(F.try_element_at("counts", week))
+        labelled = past.select(F.log1p("count").alias("label"), as_vector(PREDICTORS))
+        model = LinearRegression(solver="normal", regParam=1e-4).fit(labelled)
+        estimate = linear_term(model.intercept, model.coefficients.toArray(), PREDICTORS)
+    forecast = F.expm1(F.greatest(estimate, F.lit(0.0))).alias("forecast")
+    return examples.where("week = 0").select("user_id", "last_week", F.col("count").alias("actual_count"), forecast)
 
 
 def _with_predictors(weekly: DataFrame) -> DataFrame:
-    """Add the mean counts before each row's `target` week, over no more weeks than the user has been known."""
-
-    def log_mean(weeks: int) -> Column:
-        earlier = F.map_filter("counts", lambda week, _: (week - F.col("target")).between(1, weeks))
-        total = F.aggregate(F.map_values(earlier), F.lit(0).cast("long"), lambda so_far, count: so_far + count)
-        return F.log1p(total / F.least(F.lit(weeks), F.col("first_week") - F.col("target")))
-
-    return weekly.withColumns({f"log_mean_{weeks}w": log_mean(weeks) for weeks in LOOK_BACK_WEEKS})
+    """One row per user and week after their first. The calendar bounds the weeks, and so each user's window."""
+    weeks = sorted({0, *[week for (week,) in weekly.select("week").distinct().collect()]})
+    counts = F.map_from_entries(F.collect_list(F.struct("week", "count")))
+    by_week = Window.partitionBy("user_id").orderBy("week")
+    means = [F.zeroifnull(F.avg("count").over(by_week.rangeBetween(first, -1))) for first in LOOK_BACKS.values()]
+    return (
+        weekly.groupBy("user_id")
+        .agg(counts.alias("counts"), F.min("week").alias("first_week"))
+        .withColumn("week", F.explode(F.lit(weeks)))
+        .where(F.col("week") >= F.col("first_week"))
+        .select("user_id", "first_week", "week", F.zeroifnull(F.try_element_at("counts", F.col("week"))).alias("count"))
+        .withColumns({"last_week": means[0].cast("long"), **dict(zip(PREDICTORS, map(F.log1p, means)))})
+        .where(F.col("week") > F.col("first_week"))
+    )

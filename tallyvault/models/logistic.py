@@ -1,5 +1,6 @@
 """Logistic regression on named columns."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -9,9 +10,18 @@ from pyspark.sql import functions as F
 
 from tallyvault.sources.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 # A light ridge penalty keeps the weights finite when a predictor separates the classes.
 RIDGE = 1e-3
-MAX_PASSES = 15
+
+# A fit ends when it has converged, after some tens of passes. This only stops one that never does.
+MAX_PASSES = 1_000
+
+
+def warn_unless_converged(name: str, passes: int) -> None:
+    if passes >= MAX_PASSES:
+        log.warning("%s has not converged after %d passes", name, passes)
 
 
 def as_vector(predictors: Sequence[str]) -> Column:
@@ -25,18 +35,16 @@ def linear_term(intercept: float, weights: Sequence[float], predictors: Sequence
 
 
 def fit(examples: DataFrame, label: Column, predictors: Sequence[str]) -> LogisticRegressionModel:
-    """Fit the boolean `label`. One neutral example of each class is added, so that any input gives a model.
-
-    Equal examples enter as one with a weight. With coarse predictors the optimiser then iterates over a
-    small table, however many examples there are.
-    """
-    weighted = examples.groupBy(label.cast("long").alias("label"), *predictors).agg(F.count("*").alias("weight"))
+    """Fit the boolean `label`. One neutral example of each class is added, so that any input gives a model."""
+    labelled = examples.select(label.cast("long").alias("label"), *predictors)
     both_classes = examples.sparkSession.range(0, 2, numPartitions=1).toDF("label")
-    neutral = both_classes.withColumns({**dict.fromkeys(predictors, F.lit(0)), "weight": F.lit(1)})
-    estimator = LogisticRegression(family="binomial", weightCol="weight", regParam=RIDGE, maxIter=MAX_PASSES, tol=1e-4)
+    neutral = both_classes.withColumns(dict.fromkeys(predictors, F.lit(0)))
+    estimator = LogisticRegression(family="binomial", regParam=RIDGE, maxIter=MAX_PASSES, tol=1e-6)
     with Scratch(examples.sparkSession) as scratch:
-        training = scratch.store(weighted.unionByName(neutral).hint("rebalance"))
-        return estimator.fit(training.select("label", "weight", as_vector(predictors)))
+        training = scratch.store(labelled.unionByName(neutral))
+        model = estimator.fit(training.select("label", as_vector(predictors)))
+    warn_unless_converged("the logistic regression", model.summary.totalIterations)
+    return model
 
 
 def chance(model: LogisticRegressionModel, predictors: Sequence[str]) -> Column:

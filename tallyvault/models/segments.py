@@ -4,7 +4,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyvault.models.logistic import as_vector
+from tallyvault.models.logistic import MAX_PASSES, as_vector, warn_unless_converged
 from tallyvault.schemas import CATEGORY, REGULAR_CATEGORIES
 
 SHARES = [f"share_{category}" for category in REGULAR_CATEGORIES]
@@ -27,7 +27,8 @@ def assign_segments(profiles: DataFrame, segments: int) -> DataFrame:
         assigned = profiles.withColumn("segment_id", F.lit(0))
     else:
         vectors = profiles.select("*", as_vector(SHARES))
-        model = KMeans(k=segments, seed=0, maxIter=30, tol=2e-3, predictionCol="segment_id").fit(vectors)
+        model = KMeans(k=segments, seed=0, maxIter=MAX_PASSES, tol=2e-3, predictionCol="segment_id").fit(vectors)
+        warn_unless_converged("k-means", model.summary.numIter)
         assigned = model.transform(vectors)
     # One row per segment.
     means = F.broadcast(assigned.groupBy("segment_id").agg(*[F.avg(name).alias(f"mean_{name}") for name in SHARES]))

@@ -36,7 +36,7 @@ def predict_inactive_users(
 def forecast_weekly_count(spark: SparkSession, data_dir: str, week_start: date = date(2024, 6, 24)) -> DataFrame:
     """Forecast each user's transactions in a week from the weeks before, next to what has really happened."""
     weekly = forecast.weekly_counts(read_table(spark, data_dir, "bank_transactions"), week_start)
-    return forecast.forecast_week(Scratch(spark).store(weekly))
+    return forecast.forecast_week(weekly, Scratch(spark))
 
 
 def user_segments(spark: SparkSession, data_dir: str, segment_count: int = 5) -> DataFrame:
@@ -46,7 +46,7 @@ def user_segments(spark: SparkSession, data_dir: str, segment_count: int = 5) ->
 
 
 def unusual_user_days(spark: SparkSession, data_dir: str, min_score: float = 3.0) -> DataFrame:
-    """Learn each user's usual counts and amounts, and rank the days that exceed them for review."""
+    """Learn each user's usual counts, amounts and pauses, and rank the days that depart from them for review."""
     scratch = Scratch(spark)
     days = scratch.store(anomalies.day_totals(read_table(spark, data_dir, "bank_transactions")))
     return anomalies.rank_for_review(anomalies.score_days(days), min_score, scratch)

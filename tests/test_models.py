@@ -6,7 +6,9 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from tallyvault.models import blocking, logistic
 from tallyvault.plans import learning
+from tallyvault.sources.tables import read_table
 from tests.support import assert_same_rows, day, run_sql, sql_rows, write_tables
 
 
@@ -43,6 +45,15 @@ def test_every_later_row_gets_a_blocking_score(spark, any_dir):
     assert_same_rows(scored, sql_rows("FROM bank_transactions WHERE date >= '2024-04-01'", any_dir))
 
 
+def test_a_fit_runs_until_it_converges_and_warns_if_it_cannot(spark, small_dir, monkeypatch, caplog):
+    transactions = read_table(spark, small_dir, "bank_transactions")
+    *_, before_last, last = blocking.train(transactions, day("2024-04-01")).summary.objectiveHistory
+    assert last == pytest.approx(before_last, rel=1e-6) and "not converged" not in caplog.text
+    monkeypatch.setattr(logistic, "MAX_PASSES", 2)
+    blocking.train(transactions, day("2024-04-01"))
+    assert "not converged" in caplog.text
+
+
 def test_inactivity_scores_find_inactive_users(spark, medium_dir):
     scored = learning.predict_inactive_users(spark, medium_dir).dropna().toPandas()
     assert area_under_curve(scored.score, ~scored.is_active) >= 0.7
@@ -72,6 +83,20 @@ def test_forecast_beats_repeating_last_week_without_seeing_its_own_week(spark, m
     assert list(blind.forecast) == pytest.approx(list(result.forecast))
 
 
+def test_weeks_long_past_still_teach_the_forecast(spark, tmp_path):
+    def forecast_of_other_user(name: str, old_count: int) -> float:
+        counts = {(user, week): 1 + (week + len(user)) % 3 for user in ("ann", "bo") for week in range(1, 80)}
+        rows = [
+            (f"t{n}", day("2024-06-24") - timedelta(weeks=week), user, False, 1, 1)
+            for (user, week), count in (counts | {("ann", 75): old_count}).items()
+            for n in range(count)
+        ]
+        result = learning.forecast_weekly_count(spark, write_tables(tmp_path / name, bank_transactions=rows))
+        return result.where("user_id = 'bo'").first().forecast
+
+    assert forecast_of_other_user("plain", 1) != pytest.approx(forecast_of_other_user("burst", 90), rel=1e-3)
+
+
 def test_every_known_user_gets_a_forecast(spark, any_dir):
     expected = """
         SELECT user_id, count(transaction_id) FILTER (date BETWEEN '2024-06-17' AND '2024-06-23') AS last_week,
@@ -123,6 +148,18 @@ def test_days_are_unusual_by_their_own_users_standard(spark, tmp_path):
     assert found == {("plain0", 40): "count", ("plain1", 60): "amount"}
 
 
+def test_drops_and_silences_are_unusual_too(spark, tmp_path):
+    first = day("2024-01-01")
+    planted = {("user0", 40): (1, 10_000), ("user1", 50): (20, 1)} | {("user2", n): (0, 0) for n in range(20, 30)}
+    rows = []
+    for user, offset in ((f"user{number}", offset) for number in range(5) for offset in range(90)):
+        count, amount = planted.get((user, offset), (20, 500))
+        rows += [(f"{n}", first + timedelta(days=offset), user, False, amount, 1) for n in range(count)]
+    unusual = learning.unusual_user_days(spark, write_tables(tmp_path, bank_transactions=rows)).collect()
+    found = {(row.user_id, (row.date - first).days): row.reason for row in unusual}
+    assert found == {("user0", 40): "low_count", ("user1", 50): "low_amount", ("user2", 30): "silence"}
+
+
 def test_unusual_days_are_ranked_without_holes(spark, any_dir):
     ranked = learning.unusual_user_days(spark, any_dir, min_score=1.0).orderBy("review_rank").collect()
     assert [row.review_rank for row in ranked] == list(range(1, len(ranked) + 1))

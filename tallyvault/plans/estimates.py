@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyvault.functions.calendar import WEEK
 from tallyvault.operators import bloom, sketches
-from tallyvault.operators.report import active_users, counted_transactions, unblocked
+from tallyvault.operators.report import active_users, counted_transactions, of_active_users, unblocked, user_sums
 from tallyvault.operators.user_days import dated
 from tallyvault.sources.scratch import output_folder
 from tallyvault.sources.tables import publish_table, read_report_inputs, read_table
@@ -15,7 +15,8 @@ from tallyvault.sources.tables import publish_table, read_report_inputs, read_ta
 
 def approx_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report with exact sums and estimated distinct users, for when the sets of users are too large."""
-    return sketches.estimated_report(counted_transactions(*read_report_inputs(spark, data_dir)))
+    transactions, users = read_report_inputs(spark, data_dir)
+    return sketches.estimated_report(of_active_users(user_sums(transactions), users))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 128 << 20
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -33,11 +34,12 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def try_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
-    """`lookup` evaluated once and marked for broadcast, or None if it proves to have more than `max_rows` rows."""
-    head = lookup.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return None
-    return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
+    """`lookup` marked for broadcast, or None if it proves to have too many rows or bytes.
+
+    The executors measure it, so it is computed once more when it is used and should be stored or cheap.
+    """
+    rows, size = lookup.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()
+    return F.broadcast(lookup) if rows <= max_rows and size <= MAX_BROADCAST_BYTES else None
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -171,7 +171,7 @@ def top_users(transactions: DataFrame, users: DataFrame, top: int, scratch: Scra
         .where(F.col("user_rank") <= top)
     )
     totals = levels.groupBy(CATEGORY).agg(F.sum(F.col("sum_amount") * F.col("users")).alias("category_amount"))
-    leading_sums = broadcast_if_small(join_null_safe(ranks, totals, [CATEGORY]))
+    leading_sums = broadcast_if_small(scratch.store(join_null_safe(ranks, totals, [CATEGORY])))
     leaders = join_null_safe(sums, leading_sums, [CATEGORY, "sum_amount"])
     return leaders.select(*PAIR, "sum_amount", "row_count", "user_rank", "category_amount")
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyvault.functions.aggregates import summed
 from tallyvault.functions.calendar import over_days_before
-from tallyvault.operators.joins import stack
+from tallyvault.operators.joins import stack, try_broadcast
 from tallyvault.operators.skew import HotKeys, per_key
+from tallyvault.sources.scratch import Scratch
 
 USER = ("user_id",)
 USER_DAY = ["user_id", "date"]
@@ -81,15 +82,18 @@ class LookBack:
         plain_sums = summed(*[name for name in sums if name != "cnt_daily"])
         if plain_sums or kinds:
             days.append(rows.groupBy(*USER_DAY, *kinds).agg(F.count("*"), *plain_sums))
-        per_day = dated(stack(days)).select(*USER_DAY, *values).distinct()
-        return self._hot.join(rows.select(*FEATURE_KEY).distinct() if keys_only else rows, per_day, USER_DAY, "left")
+        per_day = Scratch(rows.sparkSession).store(dated(stack(days)).select(*USER_DAY, *values).distinct())
+        rows = rows.select(*FEATURE_KEY).distinct() if keys_only else rows
+        if (few_days := try_broadcast(per_day)) is not None:
+            return rows.join(few_days, USER_DAY, "left")
+        return self._hot.join(rows, per_day, USER_DAY, "left")
 
 
 def per_user(transactions: DataFrame, compute: Callable[[DataFrame, LookBack], DataFrame]) -> DataFrame:
     """`compute(rows, look_back)`, which treats each user on their own, over all of the transactions.
 
     Ordinary users are shuffled once, and windows run over their rows. A hot user's rows stay spread
-    out: windows run over that user's daily sums, and the results are joined back.
+    out: windows run over that user's daily sums, and the results are stored once and joined back.
     """
     hot = HotKeys(transactions, "user_id")
     result = compute(hot.other_rows(transactions).repartition("user_id"), LookBack())

@@ -10,6 +10,7 @@ from tallyvault.operators import history, report, trailing
 from tallyvault.operators.joins import broadcast_if_small
 from tallyvault.operators.ordering import OrderedGroups, number_rows
 from tallyvault.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, salted_join
+from tallyvault.plans import estimates
 from tallyvault.sources.tables import read_report_inputs, read_table
 from tests.support import assert_same_rows, plan_of, settings
 
@@ -100,6 +101,22 @@ def test_only_a_lookup_of_checked_size_is_broadcast(spark, as_if_large):
     assert "Broadcast" not in plan_of(beyond) and beyond.count() == 50
 
 
+def test_a_lookup_of_few_but_long_rows_is_not_broadcast(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("tallyvault.operators.joins.MAX_BROADCAST_BYTES", 1000)
+    lookup = spark.range(2).withColumn("text", F.lit("x" * 600))
+    assert "Broadcast" not in plan_of(spark.range(100).join(broadcast_if_small(lookup), "id"))
+
+
+def test_a_hot_user_costs_one_more_scan_and_no_shuffled_join(spark, small_dir, as_if_large):
+    plan = plan_of(trailing.trailing_count(read_table(spark, small_dir, "bank_transactions")))
+    assert len(re.findall(r"Location: .*bank_transactions", plan)) == 2 and "SortMergeJoin" not in plan
+
+
+def test_the_estimated_report_shuffles_no_single_transactions(spark, small_dir, as_if_large):
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(estimates.approx_category_report(spark, small_dir)))
+    assert shuffled and not any("transaction_amount" in columns for columns in shuffled)
+
+
 def test_report_prunes_and_filters_in_the_scan_and_forces_no_broadcast(spark, small_dir, as_if_large):
     plan = plan_of(report.category_report(*read_report_inputs(spark, small_dir)))
     assert "transaction_id" not in plan and "date#" not in plan and "Broadcast" not in plan

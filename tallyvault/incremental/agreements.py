@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType
+from pyspark.sql.types import BooleanType, DateType, StructType
 
 from tallyvault.incremental.keyed import KeyedTable
 from tallyvault.operators.feeds import MESSAGE_ORDER
@@ -29,22 +29,25 @@ def _settle(states: DataFrame) -> DataFrame:
 
 
 class AgreementHistory:
-    """The winning state of each agreement and start date, with the versions that follow from them.
+    """The `versions` of each agreement, smooth after every commit, and apart from them the `states` behind them.
 
-    States that open no version are kept as well, because a back-dated state can make them matter again.
+    These are the winners of each agreement and start date. Those that open no version are kept as well, because a
+    back-dated state can make them matter again. The versions have the columns of `schema`.
     """
 
-    def __init__(self, location: Location, buckets: int):
-        self._states = KeyedTable(location, STATES, KEY, _settle, buckets)
+    def __init__(self, versions: Location, states: Location, schema: StructType = AGREEMENTS):
+        self._versions = KeyedTable(versions, schema, KEY)
+        self._states = KeyedTable(states, STATES, KEY)
 
     def start_from(self, dimension: DataFrame) -> None:
         """Take over the versions of a stored dimension, unless the history has been started already."""
         if not self._states.exists:
-            self._states.merge(dimension.where(is_placeable()).withColumnRenamed(END, "stated_end"))
+            self.merge(dimension.withColumnRenamed(END, "stated_end"))
 
-    def merge(self, feed: DataFrame) -> None:
+    def merge(self, feed: DataFrame, step: int | None = None) -> None:
         """Merge messages. The versions that they open have no surrogate key unless `feed` brings an `sk`."""
-        self._states.merge(feed.where(is_placeable()))
+        self._states.merge(feed.where(is_placeable()), _settle, step)
+        self._versions.follow(self._states, F.col("opens_period"))
 
     def merge_with_keys(self, feed: DataFrame, scratch: Scratch) -> None:
         """Merge messages, giving the versions that they open keys above all present ones."""
@@ -54,4 +57,4 @@ class AgreementHistory:
         self.merge(keyed.withColumn("sk", F.col("sk") + last_key))
 
     def versions(self) -> DataFrame:
-        return self._states.read().where("opens_period").select(*AGREEMENTS.names)
+        return self._versions.read()

@@ -1,6 +1,5 @@
 """The trailing-count feature table, stored by period so that a change rewrites only the periods it reaches."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -75,12 +74,11 @@ class FeatureTable:
         """Compute the whole table from `transactions`."""
         self._table.replace(self._placed(trailing_count(transactions)), step)
 
-    def rebuild(self, transactions: DataFrame, starts: Sequence[date]) -> None:
-        """Recompute the periods that begin on `starts`, reading only them and the week before."""
-        first_day = F.date_sub(F.lit(min(starts)), WEEK)
-        last_day = F.date_add(F.lit(max(starts)), PERIOD_DAYS[self._unit] - 1)
+    def rebuild(self, transactions: DataFrame, start: date) -> None:
+        """Recompute the period that begins on `start`, reading only it and the week before."""
+        first_day, last_day = (F.date_add(F.lit(start), days) for days in (-WEEK, PERIOD_DAYS[self._unit] - 1))
         features = self._placed(trailing_count(transactions.where(F.col("date").between(first_day, last_day))))
-        self._table.replace_partitions(features.where(F.col(self._period).isin(*starts)), starts)
+        self._table.replace_partitions(features.where(F.col(self._period) == start), [start])
 
     def add(self, transactions: DataFrame, step: int) -> None:
         """Insert transactions, and revise the totals of the week after each."""

@@ -1,52 +1,72 @@
-"""Tables of current state per key."""
+"""Tables of current state per key, to which a change writes only the keys that it concerns."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import StructType
 
-from tallyvault.schemas import schema_of
 from tallyvault.sources.files import Location
+from tallyvault.sources.layers import REMOVED, STEP, current_rows, layered, newest, overlay, present
 from tallyvault.sources.versioned import VersionedTable
 
-DEFAULT_BUCKETS = 8
+# More layers than this are folded together.
+MAX_LAYERS = 16
 
 
 class KeyedTable:
-    """A table stored in hash buckets of `key`, of which a merge rewrites only those that it has rows for.
+    """A table with a bounded number of rows for each `key`, which is never null.
 
-    `combine` reduces a key's stored and incoming rows to its new state. The number of buckets is fixed
-    when the table is created; it pays off when it is larger than the number of keys in a typical merge.
+    A change appends one layer with the new rows of its keys. Now and then the later layers are folded into one,
+    and into the first only when they have outgrown it, so the whole table is rewritten ever more rarely.
     """
 
-    def __init__(
-        self,
-        location: Location,
-        schema: StructType,
-        key: str,
-        combine: Callable[[DataFrame], DataFrame],
-        buckets: int = DEFAULT_BUCKETS,
-    ):
+    def __init__(self, location: Location, schema: StructType, key: str):
         self._key = key
-        self._combine = combine
-        self._buckets = buckets
-        self._bucket_column = f"bucket_of_{buckets}"
-        stored_schema = schema_of(schema, **{self._bucket_column: IntegerType()})
-        self._table = VersionedTable(location, stored_schema, self._bucket_column, gather=buckets > DEFAULT_BUCKETS)
+        self._table = VersionedTable(location, layered(schema, key))
 
     @property
     def exists(self) -> bool:
         return self._table.exists
 
+    @property
+    def last_step(self) -> int:
+        return self._table.last_step
+
     def read(self) -> DataFrame:
-        return self._table.read().drop(self._bucket_column)
-
-    def merge(self, rows: DataFrame) -> None:
-        """Take in `rows`, whose keys must not be null. Other keys in their buckets are copied, not combined again."""
-        rows = rows.withColumn(self._bucket_column, F.pmod(F.hash(self._key), F.lit(self._buckets)))
-        touched = self._table.partitions_of(rows) if self._table.folders else []
-        stored, keys = self._table.read(touched), rows.select(self._key).distinct()
-        changed = self._combine(stored.join(keys, self._key, "left_semi").unionByName(rows, allowMissingColumns=True))
-        unchanged = stored.join(keys, self._key, "left_anti")
-        self._table.replace_partitions(changed.select(*stored.columns).unionByName(unchanged), touched)
+        return current_rows(*self._table.first_and_later_writes(), self._key)
+
+    def rows_of(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the keys that `rows` have."""
+        keys = rows.select(self._key).distinct()
+        return present(newest(self._table.read().join(keys, self._key, "left_semi"), self._key))
+
+    def put(self, rows: DataFrame, step: int) -> None:
+        """Make `rows` all that their keys have."""
+        self._add_layer(rows.withColumn(REMOVED, F.lit(False)), step)
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], step: int | None = None) -> None:
+        """Take in `rows`, unless the table has their `step`. `combine` reduces a key's old and new rows to its next."""
+        step = self.last_step + 1 if step is None else step
+        if step > self.last_step:
+            self.put(combine(self.rows_of(rows).unionByName(rows, allowMissingColumns=True)), step)
+
+    def follow(self, source: "KeyedTable", condition: Column) -> None:
+        """Hold the rows of `source` that meet `condition`, by taking over the keys that have changed there."""
+        if source.last_step > self.last_step:
+            changed = source._table.read_after(self.last_step).where(F.col(STEP) > self.last_step)
+            if source.last_step > self.last_step + 1:
+                changed = newest(changed, self._key)
+            columns = {name: F.when(condition, F.col(name)) for name in self._table.schema.names if name != self._key}
+            self._add_layer(changed.withColumns(columns | {REMOVED: ~condition.eqNullSafe(True)}), source.last_step)
+
+    def _add_layer(self, rows: DataFrame, step: int) -> None:
+        table = self._table
+        table.append((rows if table.exists else rows.where(~F.col(REMOVED))).withColumn(STEP, F.lit(step)), step)
+        if len(table.folders) > MAX_LAYERS:
+            base_size, *later_sizes = [(table.location / folder).size() for folder in table.folders]
+            base, later = table.first_and_later_writes()
+            if sum(later_sizes) < base_size:
+                table.replace_later_writes(newest(later, self._key))
+            else:
+                table.replace(overlay(base, later, self._key).where(~F.col(REMOVED)))

@@ -40,6 +40,10 @@ class LiveReport:
     def read(self) -> DataFrame:
         return self._totals.read().select(*REPORT.names)
 
+    def read_previous(self) -> DataFrame:
+        """The report as it was before it last moved."""
+        return self._totals.read_previous().select(*REPORT.names)
+
     def add(self, transactions: DataFrame, step: int) -> None:
         self._apply(transactions.withColumn("weight", F.lit(1)), step)
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
+from tallyvault.incremental.keyed import KeyedTable
 from tallyvault.operators.feeds import MESSAGE_ORDER, latest_transactions
 from tallyvault.operators.skew import HotKeys, salted_join
 from tallyvault.schemas import TRANSACTION_COLUMNS, TRANSACTION_FEED, schema_of
@@ -66,13 +67,15 @@ class TransactionTable:
 class ChangeLog:
     """What a feed has done to the transactions, as numbered steps of rows with `weight` 1 (added) or -1 (taken back).
 
-    Nothing is ever rewritten: the log lies over the `stored` transactions, if there are any. Derived
-    tables follow it by asking for the changes after the last step that they have applied.
+    The log lies over the `stored` transactions, if there are any. Derived tables follow it by asking for the changes
+    after the last step that they have applied, so no step is read twice. One of them is kept here: the table `current`
+    has the latest message of each id.
     """
 
     def __init__(self, location: Location, stored: DataFrame | None = None):
         self._stored = stored
-        self._log = VersionedTable(location, schema_of(TRANSACTION_FEED, weight=IntegerType(), step=LongType()))
+        self._log = VersionedTable(location / "log", schema_of(TRANSACTION_FEED, weight=IntegerType(), step=LongType()))
+        self._latest = KeyedTable(location / "current", TRANSACTION_FEED, ID)
 
     @property
     def last_step(self) -> int:
@@ -83,7 +86,7 @@ class ChangeLog:
 
     def current(self) -> DataFrame:
         """The transactions as they stand after all steps."""
-        logged = latest_transactions(self._additions()).select(*TRANSACTION_COLUMNS)
+        logged = self._latest.read().select(*TRANSACTION_COLUMNS)
         if self._stored is None:
             return logged
         return logged.unionByName(salted_join(self._stored, logged.select(ID), ID, "left_anti"))
@@ -93,13 +96,9 @@ class ChangeLog:
 
         If there are none, no step is added.
         """
-        message = F.struct(*TRANSACTION_FEED.names)
-        applied = latest_transactions(self._additions().join(feed.select(ID).distinct(), ID, "left_semi"))
-        fresh = scratch.store(
-            latest_transactions(feed)
-            .join(applied.select(ID, message.alias("applied")), ID, "left")
-            .where(_is_later_than("applied"))
-        )
+        self._catch_up()
+        applied = self._latest.rows_of(feed).select(ID, F.struct(*TRANSACTION_FEED.names).alias("applied"))
+        fresh = scratch.store(latest_transactions(feed).join(applied, ID, "left").where(_is_later_than("applied")))
         if fresh.isEmpty():
             return
         replaced = fresh.where(F.col("applied").isNotNull()).select("applied.*")
@@ -109,6 +108,9 @@ class ChangeLog:
         added = fresh.drop("applied").withColumn("weight", F.lit(1))
         changes = added.unionByName(replaced.withColumn("weight", F.lit(-1)))
         self._log.append(changes.withColumn("step", F.lit(step)), step)
+        self._catch_up()
 
-    def _additions(self) -> DataFrame:
-        return self._log.read().where(F.col("weight") > 0).select(*TRANSACTION_FEED.names)
+    def _catch_up(self) -> None:
+        """Apply the newest step to the latest messages, if a stop has not let that happen yet."""
+        if self._latest.last_step < self.last_step:
+            self._latest.put(self.changes_after(self._latest.last_step).where(F.col("weight") > 0), self.last_step)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BooleanType, DateType, StringType
 
 from tallyvault.incremental.keyed import KeyedTable
 from tallyvault.operators.feeds import STATUS_ORDER, is_usable_status
@@ -10,6 +10,8 @@ from tallyvault.operators.winners import greatest_per_key
 from tallyvault.schemas import USER_FEED, schema_of
 from tallyvault.sources.files import Location
 
+ACTIVE_USERS = schema_of(user_id=StringType(), changed_on=DateType())
+
 
 def _deciding_rows(rows: DataFrame) -> DataFrame:
     # Stored rows have no dates and lose to any message. Among themselves, true beats false and false beats null.
@@ -22,14 +24,19 @@ class UserTable:
     Each row remembers the message that decided it, so messages can be merged in any order and any number of times.
     """
 
-    def __init__(self, location: Location, stored_users: DataFrame, buckets: int):
-        schema = schema_of(USER_FEED, was_stored=BooleanType())
-        self._table = KeyedTable(location, schema, "user_id", _deciding_rows, buckets)
+    def __init__(self, location: Location, stored_users: DataFrame):
+        self._table = KeyedTable(location, schema_of(USER_FEED, was_stored=BooleanType()), "user_id")
         if not self._table.exists:
-            self._table.merge(stored_users.where(F.col("user_id").isNotNull()).withColumn("was_stored", F.lit(True)))
+            known = stored_users.where(F.col("user_id").isNotNull())
+            self._table.merge(known.withColumn("was_stored", F.lit(True)), _deciding_rows)
+
+    def merge(self, feed: DataFrame, step: int | None = None) -> None:
+        """Merge messages. Steps, if they are given, count from 1, and one that is repeated is skipped."""
+        self._table.merge(feed.where(is_usable_status()).withColumn("was_stored", F.lit(False)), _deciding_rows, step)
 
-    def merge(self, feed: DataFrame) -> None:
-        self._table.merge(feed.where(is_usable_status()).withColumn("was_stored", F.lit(False)))
+    def publish_active(self, target: KeyedTable) -> None:
+        """Bring `target`, a table of `ACTIVE_USERS`, up to date."""
+        target.follow(self._table, F.col("is_active"))
 
     def read(self) -> DataFrame:
         """`user_id`, `is_active`, `changed_on` of the deciding message, and what the feed did as `merge_action`."""

@@ -14,7 +14,6 @@ from pyspark.sql.types import BooleanType
 from tallyvault.functions.calendar import month_of
 from tallyvault.incremental.agreements import AgreementHistory
 from tallyvault.incremental.features import FeatureTable
-from tallyvault.incremental.keyed import DEFAULT_BUCKETS
 from tallyvault.incremental.report import LiveReport
 from tallyvault.incremental.transactions import ChangeLog, TransactionTable
 from tallyvault.incremental.users import UserTable
@@ -36,15 +35,16 @@ STORED_STEP = 0
 def append_new_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Combine stored and newly delivered transactions into one table in which no row occurs twice.
 
-    Keeps the table `distinct_transactions`, in which `is_new` marks the rows that only the feed had.
+    Keeps the table `distinct_transactions`, stored by date, in which `is_new` marks the rows that only the feed had.
     """
     location = output_folder(spark, output_dir) / "distinct_transactions"
-    target = VersionedTable(location, schema_of(TRANSACTIONS, is_new=BooleanType()))
+    target = VersionedTable(location, schema_of(TRANSACTIONS, is_new=BooleanType()), "date", gather=True)
     if not target.exists:
         target.replace(read_table(spark, data_dir, "bank_transactions").distinct().withColumn("is_new", F.lit(False)))
     delivered = read_table(spark, data_dir, "transaction_feed").select(*TRANSACTION_COLUMNS).distinct()
-    # An anti join against the target would shuffle all of it. This way a small feed only streams past it.
-    known = join_null_safe(target.read().drop("is_new"), delivered, TRANSACTION_COLUMNS, "left_semi")
+    on_same_dates = target.read(target.partitions_of(delivered)).drop("is_new")
+    # An anti join against these would shuffle them all. This way a small feed only streams past them.
+    known = join_null_safe(on_same_dates, delivered, TRANSACTION_COLUMNS, "left_semi")
     target.append(join_null_safe(delivered, known, TRANSACTION_COLUMNS, "left_anti").withColumn("is_new", F.lit(True)))
     return target.read()
 
@@ -62,33 +62,29 @@ def upsert_transactions(spark: SparkSession, data_dir: str, output_dir: str | No
     return target.read()
 
 
-def upsert_users(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def upsert_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge status changes from the feed into the user table, leaving one current row per user.
 
     Keeps the table `merged_users`, and sets `unusable_status_messages` aside.
     """
     output, feed = output_folder(spark, output_dir), read_table(spark, data_dir, "user_feed")
     publish_table(output / "unusable_status_messages", feed.where(~feeds.is_usable_status()))
-    target = UserTable(output / "merged_users", read_table(spark, data_dir, "bank_users"), buckets)
+    target = UserTable(output / "merged_users", read_table(spark, data_dir, "bank_users"))
     target.merge(feed)
     return target.read().drop("changed_on")
 
 
-def merge_agreement_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def merge_agreement_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The dimension load: merge agreement states, opening a version only when a tracked attribute changes.
 
-    Keeps the table `merged_agreements`, and sets versions and messages without agreement or start aside
-    in `unplaced_states`.
+    Keeps the history `merged_agreements` and the `agreement_states` behind it, and sets versions and messages
+    without agreement or start aside in `unplaced_states`.
     """
     output = output_folder(spark, output_dir)
     dimension, feed = read_table(spark, data_dir, "dim_dep_agreement"), read_table(spark, data_dir, "agreement_feed")
     unplaced = dimension.unionByName(feed, allowMissingColumns=True).where(~is_placeable())
     publish_table(output / "unplaced_states", unplaced)
-    history = AgreementHistory(output / "merged_agreements", buckets)
+    history = AgreementHistory(output / "merged_agreements", output / "agreement_states")
     history.start_from(dimension)
     with Scratch(spark) as scratch:
         history.merge_with_keys(feed, scratch)
@@ -104,17 +100,18 @@ def refresh_category_report(spark: SparkSession, data_dir: str, output_dir: str
     """Bring a stored report up to date with new and corrected transactions, and show it before and after.
 
     Keeps the tables `report_state` and `transaction_changes`, and stores the result as `refreshed_report`.
+    "Before" is before the last feed that changed anything, so a restart or a repeated run gives the same result.
     """
     output = output_folder(spark, output_dir)
     stored, users = read_report_inputs(spark, data_dir)
     report, changes = LiveReport(output / "report_state", users), ChangeLog(output / "transaction_changes", stored)
     if report.last_step < STORED_STEP:
         report.add(stored, STORED_STEP)
-    report.catch_up()
-    before = report.read().withColumnsRenamed({"sum_amount": "old_sum_amount", "num_users": "old_num_users"})
     with Scratch(spark) as scratch:
         _log_feed(changes, data_dir, scratch)
     report.follow(changes)
+    before = report.read_previous() if report.last_step > STORED_STEP else report.read()
+    before = before.withColumnsRenamed({"sum_amount": "old_sum_amount", "num_users": "old_num_users"})
     both = join_null_safe(before, report.read(), [CATEGORY], "full")
     return publish_table(output / "refreshed_report", both.fillna(0, ["old_num_users", "num_users"]))
 
@@ -148,12 +145,11 @@ def backfill_trailing_count(
     first_month: date | None = None,
     last_month: date | None = None,
     redo: bool = False,
-    months_per_step: int = 6,
 ) -> DataFrame:
-    """Rebuild the feature table by months, with correct values across month borders, and summarise each month.
+    """Rebuild the feature table month by month, with correct values across month borders, and summarise each month.
 
     Keeps the table `backfilled_features`. Months that it already has are skipped unless `redo` is set.
-    A step reads the source once for `months_per_step` months, and is the most that a stop can lose.
+    Each month reads just its own dates and the week before, and is committed on its own.
     """
     features = FeatureTable(output_folder(spark, output_dir) / "backfilled_features", "month")
     transactions = read_table(spark, data_dir, "bank_transactions")
@@ -166,11 +162,10 @@ def backfill_trailing_count(
     if last_month is not None:
         days = days.where(F.col("date") <= F.last_day(F.lit(last_month)))
     months = sorted(month for (month,) in days.select(month_of("date")).distinct().collect())
-    open_months = [month for month in months if redo or not features.has_period(month)]
-    for first in range(0, len(open_months), months_per_step):
-        step = open_months[first : first + months_per_step]
-        features.rebuild(transactions, step)
-        log.info("backfilled %s", ", ".join(f"{month:%Y-%m}" for month in step))
+    for month in months:
+        if redo or not features.has_period(month):
+            features.rebuild(transactions, month)
+            log.info("backfilled %s", f"{month:%Y-%m}")
     return (
         features.read()
         .groupBy(month_of("date").alias("month_start"))

@@ -20,6 +20,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self}/{name}")
 
+    def resolve(self, path: str) -> "Location":
+        """`path` itself if it is absolute, and otherwise taken from this folder."""
+        return Location(self.spark, self.spark._jvm.org.apache.hadoop.fs.Path(self._path, path).toString())
+
     @property
     def name(self) -> str:
         return self._path.getName()
@@ -41,6 +45,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """Names of the entries of this folder that match `pattern`."""
         matches = self._fs.globStatus((self / pattern)._path) or []
@@ -61,28 +69,35 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        self.create_bytes(text.encode())
-
     def create_bytes(self, content: bytes) -> None:
-        """Create a small file that appears whole or not at all."""
-        draft = self.parent / f"draft-{uuid4().hex}"
-        stream = self._fs.create(draft._path, False)
+        stream = self._fs.create(self._path, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        draft.rename(self)
 
+    def create_text(self, text: str) -> None:
+        """Create a small file that appears whole or not at all."""
+        draft = self.parent / f"draft-{uuid4().hex}"
+        draft.create_bytes(text.encode())
+        draft.rename(self)
 
-class TemporaryFolder(Location):
-    """A newly made, uniquely named folder below `parent`: the only kind of path that this library deletes.
 
-    It goes when its `with` block ends or, used without one, when the application does.
-    """
+class OwnFolder(Location):
+    """A new, uniquely named folder below `parent`: the only kind of path that this library deletes."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A folder that goes when its `with` block ends or, used without one, when the application does."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent, prefix)
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
@@ -90,5 +105,5 @@ class TemporaryFolder(Location):
         return self
 
     def __exit__(self, *_) -> None:
-        self._fs.delete(self._path, True)
+        self.remove()
         self._fs.cancelDeleteOnExit(self._path)

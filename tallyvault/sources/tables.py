@@ -21,20 +21,33 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, which is one Parquet file or a folder of them, with its declared schema."""
+    require_columns(spark, data_dir, name)
     schema = TABLES[name]
     return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
 
 
+def require_columns(spark: SparkSession, data_dir: str, name: str) -> None:
+    """Raise a `SchemaError` if the table lacks a declared column, which Spark would silently fill with nulls.
+
+    A folder that has no files yet passes. A column of the wrong type fails by itself when it is read.
+    """
+    try:
+        stored = {column.lower() for column in spark.read.parquet(table_path(data_dir, name)).columns}
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return
+        raise SchemaError(f"{name} cannot be read ({error.getCondition()})") from error
+    if missing := [column for column in TABLES[name].names if column not in stored]:
+        raise SchemaError(f"{name} has no column {', '.join(missing)}")
+
+
 def read_report_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The stored transactions and the stored users."""
     return read_table(spark, data_dir, "bank_transactions"), read_table(spark, data_dir, "bank_users")
 
 
 def check_schemas(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
-    """Raise a `SchemaError` listing all missing tables and all missing or mistyped columns.
-
-    Reading with a declared schema does not notice a missing column: it fills it with nulls.
-    """
+    """Raise a `SchemaError` listing all missing tables and all missing or mistyped columns."""
     problems = []
     for name in names:
         try:

@@ -12,7 +12,6 @@ A write that stops before its manifest exists has no effect. One job at a time m
 
 import json
 from collections.abc import Iterable
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +19,15 @@ from pyspark.sql.types import StructType
 
 from tallyvault.errors import SchemaError
 from tallyvault.session import default_settings, shuffle_width
-from tallyvault.sources.files import Location
+from tallyvault.sources.files import Location, OwnFolder
+from tallyvault.sources.layers import current_rows, key_of
 
 # Spark's folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# If this is set to n, a job deletes what it has itself written once neither the newest version nor the n before use it.
+KEEP_VERSIONS_SETTING = "spark.tallyvault.keepVersions"
+
 
 def _partition_in(folder: str) -> str | None:
     value = folder.rpartition("=")[2]
@@ -42,7 +45,9 @@ def read_versioned(spark: SparkSession, path: str) -> DataFrame:
     manifest = _latest_manifest(location)
     if manifest is None:
         raise SchemaError(f"{path} is not a versioned table")
-    return VersionedTable(location, StructType.fromJson(manifest["schema"]), manifest["partition_by"]).read()
+    table = VersionedTable(location, StructType.fromJson(manifest["schema"]), manifest["partition_by"])
+    key = key_of(table.schema)
+    return table.read() if key is None else current_rows(*table.first_and_later_writes(), key)
 
 
 class VersionedTable:
@@ -63,6 +68,8 @@ class VersionedTable:
         self.gather = gather
         blank = {"version": 0, "step": -1, "schema": schema.jsonValue(), "partition_by": partition_by, "folders": {}}
         self._manifest = _latest_manifest(location) or blank
+        # The folders that this object has made, each with the last version that uses it.
+        self._own_writes: dict[OwnFolder, int] = {}
         if self._manifest["partition_by"] != partition_by:
             raise SchemaError(f"{location} is stored by {self._manifest['partition_by']}, not by {partition_by}")
 
@@ -93,6 +100,15 @@ class VersionedTable:
         """The current rows that were written in later steps than `step`."""
         return self._read([folder for folder, written_in in self._manifest["folders"].items() if written_in > step])
 
+    def read_previous(self) -> DataFrame:
+        """The rows as they were before the last write, of which there must have been at least two."""
+        earlier = json.loads(self._manifest_at(self._manifest["version"] - 1).read_text())
+        return self._read(list(earlier["folders"]))
+
+    def first_and_later_writes(self) -> tuple[DataFrame, DataFrame]:
+        """The current rows of an unpartitioned table: those of its oldest write, and all others."""
+        return self._read(self.folders[:1]), self._read(self.folders[1:])
+
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The partitions in which `rows` would be stored. These are days, months or buckets, so there are few."""
         return [value for (value,) in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()]
@@ -103,6 +119,9 @@ class VersionedTable:
     def replace(self, rows: DataFrame, step: int | None = None) -> None:
         self._commit([], self._write(rows), step)
 
+    def replace_later_writes(self, rows: DataFrame) -> None:
+        self._commit(self.folders[:1], self._write(rows), None)
+
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[object], step: int | None = None) -> None:
         """Make `rows` the content of `partitions`, emptying those that get none. Others keep their files."""
         replaced = set(self._folders_of(partitions))
@@ -125,7 +144,8 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write `rows` to new folders, which are not yet part of the table, and return these."""
-        folder = f"write=v{self._manifest['version'] + 1}-{uuid4().hex}"
+        own = OwnFolder(self.location.spark, str(self.location), f"write=v{self._manifest['version'] + 1}")
+        folder, self._own_writes[own] = own.name, 0
         rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
         if self.partition_by is None:
             rows.write.parquet(f"{self.location}/{folder}")
@@ -145,5 +165,21 @@ class VersionedTable:
         version = self._manifest["version"] + 1
         steps = {folder: self._manifest["folders"][folder] for folder in kept} | dict.fromkeys(written, step)
         manifest = {**self._manifest, "version": version, "step": step, "folders": steps}
-        (self.location / f"_versions/{version:012d}.json").create_text(json.dumps(manifest))
+        self._manifest_at(version).create_text(json.dumps(manifest))
         self._manifest = manifest
+        self._remove_superseded()
+
+    def _manifest_at(self, version: int) -> Location:
+        return self.location / f"_versions/{version:012d}.json"
+
+    def _remove_superseded(self) -> None:
+        kept_versions = int(self.location.spark.conf.get(KEEP_VERSIONS_SETTING, "0"))
+        version, in_use = self._manifest["version"], {folder.partition("/")[0] for folder in self.folders}
+        for own, last_used in list(self._own_writes.items()):
+            if kept_versions < 1:
+                del self._own_writes[own]
+            elif own.name in in_use:
+                self._own_writes[own] = version
+            elif last_used < version - kept_versions:
+                own.remove()
+                del self._own_writes[own]

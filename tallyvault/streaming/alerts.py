@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType
 
-from tallyvault.functions.calendar import WEEK, each_offset, month_of
+from tallyvault.functions.calendar import WEEK, each_offset
 from tallyvault.operators.feeds import is_usable_status
 from tallyvault.operators.report import unblocked
 from tallyvault.operators.skew import HotKeys
 from tallyvault.operators.user_days import USER_DAY, dated
 from tallyvault.schemas import AMOUNT, schema_of
-from tallyvault.sources.scratch import output_folder
+from tallyvault.sources.scratch import Scratch, output_folder
 from tallyvault.sources.versioned import VersionedTable
 from tallyvault.streaming.runner import FILES_PER_BATCH, first_sightings, run_batches, watch_table
 
@@ -24,8 +24,8 @@ ALERTS = schema_of(
     changed_on=DateType(),
 )
 
-# A message of either feed fills its own columns of an alert. A deactivation has no date, and so no month.
-MESSAGES = schema_of(ALERTS, step=LongType(), month_start=DateType())
+# A message of either feed fills its own columns of an alert.
+MESSAGES = schema_of(ALERTS, step=LongType())
 
 
 def stream_spend_after_deactivation(
@@ -38,17 +38,29 @@ def stream_spend_after_deactivation(
 ) -> DataFrame:
     """Alert on unblocked transactions made in the week after their user was deactivated.
 
-    Either message may come first, however late, so none can be forgotten. They are kept in
-    `deactivation_alerts/messages`, stored by month, of which a batch reads the months that it can match.
-    Each alert is appended to `deactivation_alerts/table` in the batch that brings its second message.
+    Either message may come first, however late, so none can be forgotten. Under `deactivation_alerts` they are kept
+    as `spending` and `deactivations`, both stored by date, of which a batch reads the dates that it can match.
+    Each alert is appended to `table` in the batch that brings its second message.
     """
     folder = output_folder(spark, output_dir) / "deactivation_alerts"
-    messages = VersionedTable(folder / "messages", MESSAGES, "month_start")
+    spent = VersionedTable(folder / "spending", MESSAGES, "date", gather=True)
+    deactivated = VersionedTable(folder / "deactivations", MESSAGES, "changed_on", gather=True)
     alerts = VersionedTable(folder / "table", ALERTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        messages.append(batch.withColumns({"step": F.lit(batch_id), "month_start": month_of("date")}), batch_id)
-        alerts.append(_completed_pairs(messages, batch_id, days), batch_id)
+        with Scratch(spark) as scratch:
+            new, is_earlier = scratch.store(batch.withColumn("step", F.lit(batch_id))), F.col("step") < batch_id
+            new_spending, new_deactivations = (new.dropna(subset=day) for day in ("date", "changed_on"))
+            before_spending = deactivated.partitions_of(_days_from(new_spending, "date", -days, -1, "changed_on"))
+            after_deactivations = spent.partitions_of(_days_from(new_deactivations, "changed_on", 1, days, "date"))
+            pairs = _pairs(
+                spent.read(after_deactivations).where(is_earlier).unionByName(new_spending),
+                deactivated.read(before_spending).where(is_earlier).unionByName(new_deactivations),
+                days,
+            )
+            alerts.append(pairs.where(F.greatest("step", "deactivation_step") == batch_id), batch_id)
+            spent.append(new_spending, batch_id)
+            deactivated.append(new_deactivations, batch_id)
 
     spending = unblocked(dated(watch_table(spark, data_dir, "transaction_feed", files_per_batch))).select(
         F.col("feed_id").alias("transaction_feed_id"), "user_id", "transaction_id", "date", AMOUNT
@@ -63,20 +75,18 @@ def stream_spend_after_deactivation(
     return alerts.read()
 
 
-def _completed_pairs(messages: VersionedTable, step: int, days: int) -> DataFrame:
-    """The matching pairs of messages of which at least one came in `step`."""
+def _days_from(messages: DataFrame, day: str, first: int, last: int, name: str) -> DataFrame:
+    """The dates, as column `name`, that lie `first` to `last` days after the `day` of some message."""
+    offsets = messages.select(day).distinct().withColumn("offset", each_offset(first, last))
+    return offsets.select(F.date_add(day, "offset").alias(name))
+
+
+def _pairs(spending: DataFrame, deactivations: DataFrame, days: int) -> DataFrame:
+    """Each transaction with each deactivation of its user in the `days` days before."""
     watched_days = (
-        messages.read([None])
-        .select("user_feed_id", "user_id", "changed_on", F.col("step").alias("deactivation_step"))
+        deactivations.select("user_feed_id", "user_id", "changed_on", F.col("step").alias("deactivation_step"))
         .withColumn("offset", each_offset(1, days))
         .withColumn("date", F.date_add("changed_on", "offset"))
     )
-    newly_watched = watched_days.where(F.col("deactivation_step") == step)
-    months = messages.partitions_of(newly_watched.select(month_of("date").alias("month_start")))
-    spending = (
-        dated(messages.read_after(step - 1))
-        .unionByName(messages.read(months).where(F.col("step") < step))
-        .drop("user_feed_id", "changed_on")
-    )
-    pairs = HotKeys(spending, "user_id").join(spending, watched_days, USER_DAY)
-    return pairs.where(F.greatest("step", "deactivation_step") == step)
+    spending = spending.drop("user_feed_id", "changed_on")
+    return HotKeys(spending, "user_id").join(spending, watched_days, USER_DAY)

@@ -1,12 +1,12 @@
-"""Users and agreements kept from their feeds. Both merges are idempotent, so a replayed batch does no harm."""
+"""Users and agreements kept from their feeds. A replayed batch is recognised by its id and not merged again."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyvault.incremental.agreements import AgreementHistory
-from tallyvault.incremental.keyed import DEFAULT_BUCKETS
-from tallyvault.incremental.users import UserTable
+from tallyvault.incremental.keyed import KeyedTable
+from tallyvault.incremental.users import ACTIVE_USERS, UserTable
 from tallyvault.operators.timeline import is_placeable
-from tallyvault.schemas import AGREEMENT_FEED
+from tallyvault.schemas import AGREEMENT_FEED, AGREEMENTS
 from tallyvault.sources.scratch import output_folder
 from tallyvault.sources.tables import read_table
 from tallyvault.sources.versioned import VersionedTable
@@ -17,41 +17,47 @@ def stream_user_status(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep the set of active users current from the stream of status changes.
 
-    Publishes every user's status in `live_users/table` after each batch, and returns the active ones.
+    Publishes the set in `live_users/table` after each batch. `live_users/statuses` keeps every user's status.
     """
     folder = output_folder(spark, output_dir) / "live_users"
-    users = UserTable(folder / "table", read_table(spark, data_dir, "bank_users"), buckets)
+    users = UserTable(folder / "statuses", read_table(spark, data_dir, "bank_users"))
+    active = KeyedTable(folder / "table", ACTIVE_USERS, "user_id")
+    users.publish_active(active)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        users.merge(batch, batch_id + 1)
+        users.publish_active(active)
+
     feed = watch_table(spark, data_dir, "user_feed", files_per_batch)
-    run_batches(feed, lambda batch, _: users.merge(batch), folder / "checkpoint", interval)
-    return users.read().where("is_active").select("user_id", "changed_on")
+    run_batches(feed, handle, folder / "checkpoint", interval)
+    return active.read()
 
 
 def stream_agreement_history(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Build an agreement history from the feed of states, smooth and compact after every batch.
 
-    Keeps `live_agreements/table`, and messages without agreement or start in `live_agreements/set_aside`.
+    Keeps under `live_agreements` the history as `table`, the `states` behind it, and as `set_aside` the messages
+    without agreement or start.
     """
     folder = output_folder(spark, output_dir) / "live_agreements"
-    history = AgreementHistory(folder / "table", buckets)
+    history = AgreementHistory(folder / "table", folder / "states", AGREEMENTS[1:])
     set_aside = VersionedTable(folder / "set_aside", AGREEMENT_FEED)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         set_aside.append(batch.where(~is_placeable()), batch_id)
-        history.merge(batch)
+        history.merge(batch, batch_id)
 
     feed = watch_table(spark, data_dir, "agreement_feed", files_per_batch)
     run_batches(feed, handle, folder / "checkpoint", interval)
-    return history.versions().drop("sk")
+    return history.versions()

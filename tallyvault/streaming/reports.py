@@ -1,12 +1,18 @@
 """The category report over streams of transactions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyvault.functions.aggregates import summed
 from tallyvault.incremental.report import LiveReport
 from tallyvault.incremental.transactions import ChangeLog
+from tallyvault.operators.joins import stack
+from tallyvault.operators.report import PAIR, of_active_users, unblocked
+from tallyvault.schemas import AMOUNT, CATEGORY, REPORT
 from tallyvault.sources.scratch import Scratch, output_folder
 from tallyvault.sources.tables import read_table
-from tallyvault.streaming.runner import FILES_PER_BATCH, run_batches, watch_table
+from tallyvault.sources.versioned import VersionedTable
+from tallyvault.streaming.runner import FILES_PER_BATCH, first_sightings, run_batches, watch_table
 
 
 def stream_category_report(
@@ -18,12 +24,23 @@ def stream_category_report(
 ) -> DataFrame:
     """Keep the category report current, with exact user counts, while transactions arrive.
 
-    Publishes the report in `live_report/report` after each batch.
+    Publishes the report in `live_report/report` after each batch. The stream's state tells which users are new to a
+    category, so a batch reads nothing of earlier ones.
     """
-    folder = output_folder(spark, output_dir) / "live_report"
-    report = LiveReport(folder, read_table(spark, data_dir, "bank_users"))
-    transactions = watch_table(spark, data_dir, "bank_transactions", files_per_batch)
-    run_batches(transactions, report.add, folder / "checkpoint", interval)
+    folder, users = output_folder(spark, output_dir) / "live_report", read_table(spark, data_dir, "bank_users")
+    report = VersionedTable(folder / "report", REPORT)
+    measures = summed("sum_amount", "num_users")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with Scratch(spark) as scratch:
+            # Stored first: the whole batch must be computed for its state to be saved, even if no user is active.
+            moves = of_active_users(scratch.store(batch.groupBy(*PAIR).agg(*measures)), users).drop("user_id")
+            report.replace(moves.unionByName(report.read()).groupBy(CATEGORY).agg(*measures), batch_id)
+
+    counted = unblocked(watch_table(spark, data_dir, "bank_transactions", files_per_batch))
+    amounts = counted.select(*PAIR, F.col(AMOUNT).alias("sum_amount"))
+    newcomers = first_sightings(counted.select(*PAIR)).withColumn("num_users", F.lit(1))
+    run_batches(stack([amounts, newcomers]), handle, folder / "checkpoint", interval)
     return report.read()
 
 
@@ -36,8 +53,8 @@ def stream_corrected_report(
 ) -> DataFrame:
     """Keep the report current over a feed in which later messages block, reprice or move earlier transactions.
 
-    Publishes the report in `corrected_report/report` after each batch. `corrected_report/transactions`
-    is the `ChangeLog` whose `current()` is the table of transactions as they stand.
+    Publishes the report in `corrected_report/report` after each batch. The table
+    `corrected_report/transactions/current` has each transaction as it stands.
     """
     folder = output_folder(spark, output_dir) / "corrected_report"
     transactions = ChangeLog(folder / "transactions")

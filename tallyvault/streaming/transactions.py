@@ -73,14 +73,14 @@ def stream_trailing_count(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    stored_by: str = "month",
+    stored_by: str = "day",
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep the seven-day feature table current, revising earlier values when late transactions come.
 
-    Keeps `live_features/table`. A batch rewrites the periods that it reaches, so a busy stream should be
-    `stored_by` day or week rather than month.
+    Keeps `live_features/table`. A batch rewrites the days of its rows and the week after each. A small
+    table has fewer files if it is `stored_by` week or month.
     """
     folder = output_folder(spark, output_dir) / "live_features"
     features = FeatureTable(folder / "table", stored_by)

@@ -2,10 +2,12 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyvault.incremental.features import FeatureTable
 from tallyvault.incremental.transactions import ChangeLog
+from tallyvault.operators import history
 from tallyvault.plans import features_sql, merges, merges_sql, nightly, nightly_sql
 from tallyvault.sources.files import Location
 from tallyvault.sources.tables import read_table
@@ -39,7 +41,8 @@ MERGES = {
     refreshed_report: REFRESHED_REPORT,
     refreshed_features: MERGED_FEATURES,
 }
-RESUMABLE = MERGES | {
+RESUMABLE = {job: sql for job, sql in MERGES.items() if job is not refreshed_report} | {
+    merges.refresh_category_report: merges_sql.REFRESH_CATEGORY_REPORT,
     merges.refresh_trailing_count: merges_sql.REFRESH_TRAILING_COUNT,
     merges.backfill_trailing_count: merges_sql.BACKFILL_TRAILING_COUNT,
     nightly.run_all_jobs: nightly_sql.CORE_JOB_TOTALS,
@@ -70,6 +73,56 @@ def test_the_same_feed_again_changes_no_feature_and_no_key(spark, odd_dir, tmp_p
     assert_same_rows(merges.merge_agreement_feed(spark, odd_dir, output), first)
 
 
+def test_a_refresh_shows_the_same_before_and_after_when_stopped_or_repeated(spark, tmp_path, monkeypatch):
+    stored = [("a", day("2024-01-01"), "ann", False, 5, 1), ("b", day("2024-01-01"), "ann", False, 7, 2)]
+    moved = (1, datetime(2024, 7, 1), "a", day("2024-01-01"), "ann", False, 6, 3)
+    write_tables(tmp_path / "in", bank_transactions=stored, bank_users=[("ann", True)], transaction_feed=[moved])
+
+    def refresh():
+        return merges.refresh_category_report(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+
+    expected = [(1, 5, 1, None, 0), (2, 7, 1, 7, 1), (3, None, 0, 6, 1)]
+    assert_same_rows(run_with_stops(monkeypatch, refresh)[0], expected)
+    assert_same_rows(refresh(), expected)
+    write_tables(tmp_path / "in", transaction_feed=[(2, datetime(2024, 7, 2), *moved[2:6], 9, 3)])
+    assert_same_rows(refresh(), [(2, 7, 1, 7, 1), (3, 6, 1, 9, 1)])
+
+
+def test_the_stored_agreement_history_is_the_returned_one_and_smooth(spark, odd_dir, tmp_path):
+    returned = merges.merge_agreement_feed(spark, odd_dir, str(tmp_path))
+    stored = read_versioned(spark, f"{tmp_path}/merged_agreements")
+    assert_same_rows(stored, returned)
+    assert history.violations(stored).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [merges.upsert_users, merges.merge_agreement_feed, merges.append_new_transactions, merges.refresh_category_report],
+)
+def test_a_small_feed_writes_few_rows_however_large_the_table(spark, tmp_path, job):
+    def rows_written() -> int:
+        return sum(pq.read_metadata(path).num_rows for path in (tmp_path / "out").rglob("part-*.parquet"))
+
+    start, received = day("2024-01-01"), datetime(2024, 7, 1)
+    data_dir = write_tables(
+        tmp_path / "in",
+        bank_users=[(f"user{n}", True) for n in range(5000)],
+        bank_transactions=[(f"t{n}", start, f"user{n}", False, 1, 1) for n in range(5000)],
+        dim_dep_agreement=[(n, n, start, None, 1, 1, None) for n in range(5000)],
+        **dict.fromkeys(FEEDS, []),
+    )
+    job(spark, data_dir, str(tmp_path / "out"))
+    before = rows_written()
+    write_tables(
+        tmp_path / "in",
+        user_feed=[(n, received, f"user{n}", False, start) for n in range(20)],
+        transaction_feed=[(n, received, f"t{n}", start, f"user{n}", False, 2, 2) for n in range(20)],
+        agreement_feed=[(n, received, n, day("2024-07-01"), 2, 2, None) for n in range(20)],
+    )
+    job(spark, data_dir, str(tmp_path / "out"))
+    assert before >= 5000 and 20 <= rows_written() - before <= 120
+
+
 def test_change_log_shows_the_merged_transactions(spark, odd_dir, tmp_path, scratch):
     log = ChangeLog(Location(spark, str(tmp_path)), read_table(spark, odd_dir, "bank_transactions"))
     log.record(read_table(spark, odd_dir, "transaction_feed"), 1, scratch)
@@ -103,7 +156,7 @@ def test_backfill_skips_finished_months_and_redoes_only_the_chosen_one(spark, tm
     def backfill(name, dates, **options):
         rows = [(f"t{n}", day(date), "ann", False, 1, 1) for n, date in enumerate(dates)]
         data_dir = write_tables(tmp_path / name, bank_transactions=rows)
-        summary = merges.backfill_trailing_count(spark, data_dir, str(tmp_path / "out"), months_per_step=1, **options)
+        summary = merges.backfill_trailing_count(spark, data_dir, str(tmp_path / "out"), **options)
         return {row.month_start.month: (row.row_count, row.sum_total) for row in summary.collect()}
 
     february = {"first_month": day("2024-02-10"), "last_month": day("2024-02-10")}

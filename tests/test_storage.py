@@ -5,15 +5,19 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
 from tallyvault.errors import JobError, SchemaError
+from tallyvault.incremental.keyed import KeyedTable
+from tallyvault.plans.report import category_report
 from tallyvault.schemas import schema_of
 from tallyvault.sources.files import Location
 from tallyvault.sources.scratch import Scratch, shared_folder
 from tallyvault.sources.tables import publish_table, publishing
-from tallyvault.sources.versioned import VersionedTable
-from tests.support import SimulatedStop, assert_same_rows, day, frame
+from tallyvault.sources.versioned import KEEP_VERSIONS_SETTING, VersionedTable, read_versioned
+from tallyvault.streaming.reports import stream_category_report
+from tests.support import SimulatedStop, assert_same_rows, day, frame, settings, write_tables
 
 SCHEMA = schema_of(date=DateType(), value=LongType())
 FIRST, SECOND = day("2024-01-01"), day("2024-01-02")
@@ -73,6 +77,39 @@ def test_a_table_cannot_be_reopened_with_other_partitioning(spark, location):
         VersionedTable(location, SCHEMA, "value")
 
 
+def test_retention_removes_only_superseded_folders_that_the_same_run_wrote(spark, location):
+    VersionedTable(location, SCHEMA).replace(frame(spark, [(FIRST, 0)], SCHEMA))
+    table = VersionedTable(location, SCHEMA)
+    with settings(spark, {KEEP_VERSIONS_SETTING: "1"}):
+        for value in range(1, 5):
+            table.replace(frame(spark, [(FIRST, value)], SCHEMA))
+    assert [name.partition("-")[0] for name in location.glob("write=*")] == ["write=v1", "write=v4", "write=v5"]
+    assert_same_rows(table.read_previous().union(table.read()), [(FIRST, 3), (FIRST, 4)])
+
+
+@pytest.mark.parametrize("size", [1, 5000])
+def test_a_keyed_table_and_its_follower_stay_right_while_layers_are_folded(spark, location, monkeypatch, size):
+    monkeypatch.setattr("tallyvault.incremental.keyed.MAX_LAYERS", 2)
+    schema, expected = schema_of(key=LongType(), value=LongType()), {}
+    table, positive = (KeyedTable(location / name, schema, "key") for name in ("all", "positive"))
+    for step, change in enumerate([dict.fromkeys(range(size), 1), {0: -1, 1: 2}, {1: -2}, {0: 3, 2: None}, {1: 4}]):
+        table.put(frame(spark, change.items(), schema), step)
+        expected |= change
+        if step != 2:
+            positive.follow(table, F.col("value") > 0)
+            assert_same_rows(positive.read(), [(key, value) for key, value in expected.items() if (value or 0) > 0])
+    assert_same_rows(read_versioned(spark, f"{location}/all"), expected.items())
+    assert any("write=v1-" in path for path in table.read().inputFiles()) == (size == 5000)
+
+
+@pytest.mark.parametrize("job", [category_report, stream_category_report])
+def test_a_missing_column_fails_the_job(spark, small_dir, tmp_path, job):
+    transactions = spark.read.parquet(f"{small_dir}/bank_transactions.parquet")
+    transactions.drop("is_blocked").write.parquet(f"{tmp_path}/bank_transactions.parquet")
+    with pytest.raises(SchemaError, match="bank_transactions has no column is_blocked"):
+        job(spark, write_tables(tmp_path, bank_users=[]))
+
+
 def test_scratch_lies_in_the_shared_folder_and_goes_with_its_block(spark):
     with Scratch(spark) as scratch:
         assert scratch.store(spark.range(3)).count() == 3

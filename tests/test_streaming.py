@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyvault.formats import TRANSACTIONS_CSV
+from tallyvault.incremental.agreements import AgreementHistory
 from tallyvault.operators import feeds, history, report, trailing, user_days
 from tallyvault.plans import merges
 from tallyvault.schemas import TRANSACTION_COLUMNS
@@ -47,10 +48,12 @@ def test_live_report(spark, landing, drain):
     assert_same_rows(drain(reports.stream_category_report), report.category_report(*read_report_inputs(spark, landing)))
 
 
-def test_corrected_report_also_when_its_sums_are_folded(spark, landing, feed, drain, monkeypatch):
+def test_corrected_report_also_when_its_sums_are_folded(spark, landing, feed, drain, tmp_path, monkeypatch):
     monkeypatch.setattr("tallyvault.incremental.report.STEPS_PER_FOLD", 1)
     expected = report.category_report(feeds.latest_transactions(feed), read_table(spark, landing, "bank_users"))
     assert_same_rows(drain(reports.stream_corrected_report), expected)
+    current = read_versioned(spark, f"{tmp_path}/corrected_report/transactions/current")
+    assert_same_rows(current, feeds.latest_transactions(feed))
     assert_same_rows(reports.stream_corrected_report(spark, landing, files_per_batch=1), expected)
 
 
@@ -71,15 +74,29 @@ def test_late_rows_revise_the_features(spark, landing, drain, monkeypatch, store
     assert_same_rows(drain(transactions.stream_trailing_count, stored_by=stored_by), expected)
 
 
-def test_active_users(spark, landing, drain):
-    expected = merges.upsert_users(spark, landing).where("is_active").select("user_id")
-    assert_same_rows(drain(dimensions.stream_user_status).select("user_id"), expected)
+def test_the_active_users_are_published(spark, landing, drain, tmp_path):
+    active = drain(dimensions.stream_user_status)
+    assert_same_rows(active.select("user_id"), merges.upsert_users(spark, landing).where("is_active").select("user_id"))
+    assert_same_rows(read_versioned(spark, f"{tmp_path}/live_users/table"), active)
 
 
-def test_agreement_history_is_smooth(spark, landing, drain):
+def test_the_stored_agreement_history_is_smooth_after_each_batch(spark, landing, drain, tmp_path, monkeypatch):
+    merge, audited = AgreementHistory.merge, []
+
+    def merge_and_audit(*arguments):
+        merge(*arguments)
+        stored = read_versioned(spark, f"{tmp_path}/live_agreements/table")
+        assert history.violations(stored.withColumn("sk", F.xxhash64("agrmnt_id", "actual_from_dt"))).isEmpty()
+        audited.append(stored)
+
+    monkeypatch.setattr(AgreementHistory, "merge", merge_and_audit)
     versions = drain(dimensions.stream_agreement_history)
+    monkeypatch.undo()
+    assert len(audited) == BATCHES
+    assert_same_rows(versions, audited[-1])
     assert_same_rows(versions, merges.merge_agreement_feed(spark, landing).drop("sk"))
-    assert history.violations(versions.withColumn("sk", F.xxhash64("agrmnt_id", "actual_from_dt"))).isEmpty()
+    unplaced = read_table(spark, landing, "agreement_feed").where("agrmnt_id IS NULL OR actual_from_dt IS NULL")
+    assert_same_rows(read_versioned(spark, f"{tmp_path}/live_agreements/set_aside"), unplaced)
 
 
 def test_each_alert_is_raised_once_whichever_message_comes_first(spark, landing, feed, drain):
@@ -122,6 +139,13 @@ def test_no_file_is_loaded_twice(spark, tmp_path, monkeypatch, job, row_of_file)
         assert_same_rows(load(), map(row_of_file, (1, 2, 3)))
 
 
+def test_the_bulk_load_quarantines_bad_lines_even_if_they_are_blocked(spark, tmp_path):
+    ingest.load_transaction_table(spark, add_file(tmp_path / "in", 1), str(tmp_path / "out"))
+    quarantine = read_versioned(spark, f"{tmp_path}/out/transaction_load/quarantine").drop("source_name", "line_text")
+    expected = [("transactions_1.csv", 4, "transaction_id"), ("transactions_1.csv", 6, "field_count")]
+    assert_same_rows(quarantine, expected)
+
+
 def test_a_table_that_is_a_single_file_can_be_streamed(spark, small_dir):
     expected = report.category_report(*read_report_inputs(spark, small_dir))
     assert_same_rows(reports.stream_category_report(spark, small_dir), expected)

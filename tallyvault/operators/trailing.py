@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyvault.functions.aggregates import summed
 from tallyvault.functions.calendar import WEEK, each_offset, over_days_before, within_days_before
+from tallyvault.operators.joins import stack
 from tallyvault.operators.ordering import ascending
 from tallyvault.operators.skew import HotKeys, per_key
 from tallyvault.operators.user_days import (
@@ -15,6 +16,7 @@ from tallyvault.operators.user_days import (
     USER,
     USER_DAY,
     LookBack,
+    daily_counts,
     dated,
     is_dated,
     is_first_with_id,
@@ -106,12 +108,26 @@ def total_disagreements(transactions: DataFrame, days: int = WEEK) -> DataFrame:
 
 
 def trailing_count_by_range_join(transactions: DataFrame, days: int = WEEK) -> DataFrame:
-    """`trailing_count` worked out by adding up the pairs of days and joining the sums back, as a cross-check."""
+    """`trailing_count` without any window: each day is joined with the days whose look-back it lies in."""
+
+    def add_up(daily: DataFrame) -> DataFrame:
+        seen_from = daily.withColumn("ahead", each_offset(1, days)).withColumn("date", F.date_add("date", "ahead"))
+        pairs = daily.select(*USER_DAY).join(seen_from, USER_DAY, "left")
+        return pairs.groupBy(*USER_DAY).agg(F.zeroifnull(F.sum("cnt_daily")).alias("total"))
+
     keys = dated(transactions).select(*FEATURE_KEY)
-    totals = contributing_days(keys, days).groupBy(*USER_DAY).agg(F.zeroifnull(F.sum("cnt_daily")).alias("total"))
+    totals = add_up(daily_counts(keys))
     return HotKeys(keys, "user_id").join(keys.distinct(), totals, USER_DAY).select(*FEATURE_KEY, "total")
 
 
+def compare_totals(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each id, user and date of either feature table with `total`, `stored_total`, `stored_rows` and `is_equal`."""
+    found = stored.select(*FEATURE_KEY, F.col("total").alias("stored_total"), F.lit(1).alias("stored_rows"))
+    both = stack([expected, found]).groupBy(*FEATURE_KEY).agg(*summed("total", "stored_total", "stored_rows"))
+    is_equal = (F.col("total") == F.col("stored_total")) & (F.col("stored_rows") == 1)
+    return both.fillna(0, "stored_rows").withColumn("is_equal", is_equal.eqNullSafe(True))
+
+
 def contributing_days(transactions: DataFrame, days: int = WEEK) -> DataFrame:
     """Each user-day paired with the user's days in its window, or with nulls if there are none.
 

@@ -6,11 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyvault.functions.aggregates import summed
 from tallyvault.functions.calendar import WEEK
 from tallyvault.operators import trailing, user_days
 from tallyvault.operators.report import active_users
 from tallyvault.operators.skew import per_key
-from tallyvault.sources.scratch import output_folder
+from tallyvault.plans.acceptance import accept
+from tallyvault.sources.scratch import Scratch, output_folder
 from tallyvault.sources.tables import create_table_if_absent, publish_table, read_table
 
 
@@ -29,9 +31,26 @@ def trailing_count(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def trailing_count_by_range_join(spark: SparkSession, data_dir: str, days: int = WEEK) -> DataFrame:
-    """The seven-day count added up from pairs of days, a second route by which to check a stored feature table."""
-    return trailing.trailing_count_by_range_join(_transactions(spark, data_dir), days)
+def trailing_count_by_range_join(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = WEEK, enforce: bool = False
+) -> DataFrame:
+    """Check the stored feature table against the same counts worked out by a join of days, and sum that up per date.
+
+    Reads the table `trailing_count`, which is first created if it is absent. Stores the rows that are wrong, missing,
+    repeated or unexpected as `feature_check`, with one overall verdict. With `enforce`, any such row fails the job.
+    """
+    output = output_folder(spark, output_dir)
+    expected = trailing.trailing_count_by_range_join(_transactions(spark, data_dir), days)
+    compared = trailing.compare_totals(expected, trailing_count(spark, data_dir, str(output), days))
+    # One pass serves both results: equal rows collapse into one per date, and the others stay apart.
+    difference = F.when(~F.col("is_equal"), F.struct(*compared.columns)).alias("difference")
+    tallies = compared.groupBy("date", difference).agg(F.count("*").alias("rows"), *summed("total"))
+    tallies = Scratch(spark).store(tallies)
+    differs = F.col("difference").isNotNull()
+    accept(output / "feature_check", tallies.where(differs).select("difference.*"), F.col("is_equal"), enforce)
+    return tallies.groupBy("date").agg(
+        F.sum("rows").alias("row_count"), F.sum("total").alias("sum_total"), F.count_if(differs).alias("differing_rows")
+    )
 
 
 def trailing_distinct_count(spark: SparkSession, data_dir: str, days: int = WEEK) -> DataFrame:

@@ -14,6 +14,10 @@ GROUP BY ALL"""
 
 TRAILING_COUNT = TRAILING_COUNT_OF_TABLE.format(table="bank_transactions")
 
+TRAILING_COUNT_BY_RANGE_JOIN = f"""
+SELECT date, count(*) AS row_count, sum(total)::BIGINT AS sum_total, 0::BIGINT AS differing_rows
+FROM ({TRAILING_COUNT}) GROUP BY 1"""
+
 TRAILING_DISTINCT_COUNT = f"""
 SELECT *, (SELECT count(DISTINCT earlier.transaction_id) FROM bank_transactions earlier WHERE {WEEK_BEFORE}) AS total
 FROM (SELECT DISTINCT transaction_id, user_id, date FROM bank_transactions) own"""

@@ -7,9 +7,11 @@ Null equals null throughout, and a value that returns starts a new run.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyvault.functions.aggregates import summed
+from tallyvault.operators.joins import stack
 from tallyvault.operators.ordering import OrderedGroups, ascending, differs_from, number_rows
 from tallyvault.operators.skew import salted_join
 from tallyvault.schemas import AGREEMENTS, TRACKED_ATTRIBUTES
@@ -146,3 +148,40 @@ def compaction_effect(history: DataFrame) -> DataFrame:
         F.sum("kept_breaks").alias("breaks_after"),
         F.bool_and(fits).alias("is_smooth"),
     )
+
+
+def differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The longest stretches of days on which only one of two histories holds a state of an agreement.
+
+    The `difference` is `gained` if only `after` holds it, and `lost` if only `before` does. No interval is expanded
+    into days: each adds 1 where it starts and takes it back after its end, and these steps are summed per state and
+    day before a window, which the calendar thus bounds, runs over them.
+    """
+    state = [KEY, *TRACKED_ATTRIBUTES]
+
+    def steps(history: DataFrame, side: str) -> DataFrame:
+        covering = history.where(F.col(KEY).isNotNull() & (F.col(START) <= F.col(END)))
+        # Days are numbers here, as the day after the open end is no date.
+        ends = F.create_map(F.unix_date(START), F.lit(1), F.unix_date(END) + 1, F.lit(-1))
+        return covering.select(*state, F.explode(ends).alias("day", side))
+
+    by_day = Window.partitionBy(*state).orderBy("day")
+    held_before, held_after = (F.zeroifnull(F.sum(side).over(by_day)) > 0 for side in ("before", "after"))
+    difference = F.when(held_after & ~held_before, "gained").when(held_before & ~held_after, "lost")
+    return (
+        stack([steps(before, "before"), steps(after, "after")])
+        .groupBy(*state, "day")
+        .agg(*summed("before", "after"))
+        .withColumn("difference", difference)
+        .withColumn("previous", F.lag("difference").over(by_day))
+        .where(~F.col("difference").eqNullSafe(F.col("previous")))
+        .withColumn("next_day", F.lead("day").over(by_day))
+        .where(F.col("difference").isNotNull())
+        .select(
+            *state,
+            "difference",
+            F.date_from_unix_date("day").alias("first_date"),
+            F.date_from_unix_date(F.col("next_day") - 1).alias("last_date"),
+            (F.col("next_day") - F.col("day")).alias("day_count"),
+        )
+    )

@@ -28,6 +28,15 @@ def compact_history(spark: SparkSession, data_dir: str, output_dir: str | None =
         return create_table_if_absent(target, lambda: history.compact(_dimension(spark, data_dir), scratch))
 
 
+def compaction_differences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List the periods in which the compacted dimension says something else about an agreement than the original.
+
+    Compares with the stored table `dim_dep_agreement_compacted`, which is first created if it is absent. A history
+    without gaps, overlaps and broken intervals gives no rows.
+    """
+    return history.differences(_dimension(spark, data_dir), compact_history(spark, data_dir, output_dir))
+
+
 def surrogate_key_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Map each old surrogate key to its key after compaction, to re-point tables that refer to the dimension.
 

@@ -21,6 +21,28 @@ FOLLOWS = "own.agrmnt_id IS NOT DISTINCT FROM earlier.agrmnt_id AND own.place =
 
 COMPACT_HISTORY = f"WITH {VERSIONS} SELECT {NEW_KEY} AS sk, {VALIDITY_AND_STATE} FROM runs"
 
+COMPACTION_DIFFERENCES = f"""
+WITH {VERSIONS},
+covers AS (
+    FROM (SELECT false AS is_new, state, {VALIDITY_AND_STATE} FROM placed
+          UNION ALL SELECT true, state, {VALIDITY_AND_STATE} FROM runs)
+    WHERE agrmnt_id IS NOT NULL AND actual_from_dt <= actual_to_dt),
+borders AS (
+    SELECT DISTINCT agrmnt_id, state, client_id, product_id, interest_rate,
+           unnest([actual_from_dt, actual_to_dt + 1]) AS day
+    FROM covers),
+pieces AS (
+    SELECT *, lead(day) OVER by_day AS next_day, row_number() OVER by_day AS place,
+           (SELECT CASE WHEN bool_and(is_new) THEN 'gained' WHEN NOT bool_or(is_new) THEN 'lost' END FROM covers
+            WHERE covers.agrmnt_id = borders.agrmnt_id AND covers.state = borders.state
+              AND day BETWEEN actual_from_dt AND actual_to_dt) AS difference
+    FROM borders WINDOW by_day AS (PARTITION BY agrmnt_id, state ORDER BY day))
+SELECT agrmnt_id, client_id, product_id, interest_rate, difference, min(day) AS first_date,
+       max(next_day) - 1 AS last_date, (max(next_day) - min(day))::INT AS day_count
+FROM (SELECT *, place - row_number() OVER (PARTITION BY agrmnt_id, state, difference ORDER BY day) AS island
+      FROM pieces WHERE difference IS NOT NULL)
+GROUP BY 1, 2, 3, 4, 5, island"""
+
 SURROGATE_KEY_MAP = f"""
 WITH {VERSIONS} SELECT unnest(keys) AS old_sk, agrmnt_id, new_sk FROM (SELECT *, {NEW_KEY} AS new_sk FROM runs)"""
 

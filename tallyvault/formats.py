@@ -11,7 +11,7 @@ from tallyvault.schemas import AMOUNT, CATEGORY, TRANSACTIONS, USERS
 class CsvFormat:
     """A positional, unquoted format whose fields are the columns of `schema`.
 
-    Files are found by the prefix `name`; `archive` is the table that keeps their lines. A load wants
+    Files are found by `name`; `archive` is the table that keeps their lines. A load wants
     the lines whose `flag` reads as `wanted`, and validates their `checked` fields in that order.
     """
 

@@ -17,7 +17,8 @@ WHITE_SPACE = " \t\r\n\f\v"
 CANONICAL_UUID = r"\A[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 UUID_DIGITS = r"\A(\p{XDigit}{8})(\p{XDigit}{4})(\p{XDigit}{4})(\p{XDigit}{4})(\p{XDigit}{12})\z"
 INTEGER = r"\A[ \t]*+[+-]?[0-9]++[ \t]*+\z"
-DATE = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+DATE_DIGITS = "[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+DATE = rf"\A(?!0000){DATE_DIGITS}\z"
 
 
 def strip_line(line: Column) -> Column:
@@ -46,10 +47,14 @@ def decode_flag(text: Column) -> Column:
     return F.coalesce(F.lower(text).isin("true", "1"), F.lit(False))
 
 
+def _uuid_digits(text: Column) -> Column:
+    unwrapped = F.btrim(F.regexp_replace(text, r"\Aurn:uuid:", ""), F.lit("{}"))
+    return F.replace(unwrapped, F.lit("-"), F.lit(""))
+
+
 def decode_uuid(text: Column) -> Column:
     """The lower-case 8-4-4-4-12 form of a UUID, whatever its case, hyphens, braces or `urn:uuid:` prefix."""
-    unwrapped = F.btrim(F.regexp_replace(text, r"\Aurn:uuid:", ""), F.lit("{}"))
-    digits = F.replace(unwrapped, F.lit("-"), F.lit(""))
+    digits = _uuid_digits(text)
     respelled = F.lower(F.regexp_replace(digits, UUID_DIGITS, "$1-$2-$3-$4-$5"))
     return F.when(text.rlike(CANONICAL_UUID), text).when(digits.rlike(UUID_DIGITS), respelled)
 
@@ -71,3 +76,14 @@ DECODERS: dict[DataType, Callable[[Column], Column]] = {
     IntegerType(): decode_integer,
     StringType(): decode_uuid,
 }
+
+
+def why_invalid(text: Column, kind: DataType) -> Column:
+    """Why a field is no valid `kind`: `empty`, `length`, `range` or `syntax`. Null if it is valid."""
+    particular = {
+        StringType(): (F.length(_uuid_digits(text)) != 32, "length"),
+        IntegerType(): (text.rlike(INTEGER), "range"),
+        DateType(): (text.rlike(rf"\A{DATE_DIGITS}\z"), "range"),
+    }
+    is_valid = DECODERS[kind](text).isNotNull()
+    return F.when(is_valid, None).when(text == "", "empty").when(*particular[kind]).otherwise("syntax")

@@ -10,7 +10,7 @@ from tallyvault.operators.validation import field, is_blank, is_complete, with_s
 
 def layout(lines: DataFrame, csv: CsvFormat) -> DataFrame:
     """Per file: the state of its header, and how many lines are blank or have too few, enough or too many fields."""
-    is_header = F.col("line_no") == 0
+    is_header = F.col("line_no").eqNullSafe(0)
     # Java's (?i) ignores ASCII case only. A byte order mark may come first.
     header_fits = F.bool_and(F.when(is_header, F.col("stripped").rlike(rf"\A\uFEFF?(?i){csv.header}\z")))
     width = F.col("width")
@@ -62,4 +62,4 @@ def field_quality(lines: DataFrame, csv: CsvFormat) -> DataFrame:
 
 
 def _complete_lines(lines: DataFrame, csv: CsvFormat) -> DataFrame:
-    return with_stripped(lines.where(F.col("line_no") != 0)).where(is_complete(csv))
+    return with_stripped(lines.where(~F.col("line_no").eqNullSafe(0))).where(is_complete(csv))

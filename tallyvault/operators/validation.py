@@ -8,8 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyvault.errors import DataQualityError
-from tallyvault.formats import CsvFormat
-from tallyvault.functions.fields import DECODERS, decode_flag, field_at, has_fields, strip_line
+from tallyvault.formats import CSV_FORMATS, CsvFormat
+from tallyvault.functions.fields import (
+    DECODERS,
+    WHITE_SPACE,
+    decode_flag,
+    field_at,
+    has_fields,
+    strip_line,
+    why_invalid,
+)
 
 # The outcomes of a line.
 BLANK, DROPPED, REJECTED, LOADED = "blank", "dropped", "rejected", "loaded"
@@ -66,7 +74,7 @@ def decode_lines(lines: DataFrame, csv: CsvFormat, load_all: bool = False) -> Da
 
 def label_lines(numbered: DataFrame, csv: CsvFormat, skip_header: bool) -> DataFrame:
     """Add `source_name` and `is_header`, which with `skip_header` holds for line 0, whatever that line says."""
-    is_header = (F.col("line_no") == 0) & F.lit(skip_header)
+    is_header = F.col("line_no").eqNullSafe(0) & F.lit(skip_header)
     return numbered.withColumns({"source_name": F.lit(csv.name), "is_header": is_header})
 
 
@@ -76,7 +84,7 @@ def has_outcome(*outcomes: str) -> Column:
 
 
 def loaded_lines(decoded: DataFrame) -> DataFrame:
-    return decoded.where(has_outcome(LOADED)).drop("outcome", "is_header", "reason", "line_text")
+    return decoded.where(has_outcome(LOADED)).drop("outcome", "is_header", "reason", "line_text", "lines")
 
 
 def rejected_lines(decoded: DataFrame) -> DataFrame:
@@ -88,7 +96,7 @@ def file_verdicts(decoded: DataFrame) -> DataFrame:
     """Per file: its data and rejected lines, the first bad line with its reason, and whether it `passed`."""
     bad_line = F.when(has_outcome(REJECTED), F.col("line_no"))
     per_reason = decoded.groupBy(*FILE, "reason").agg(
-        F.count_if(has_outcome(DROPPED, REJECTED, LOADED)).alias("data_lines"),
+        F.sum(F.when(has_outcome(DROPPED, REJECTED, LOADED), F.col("lines")).otherwise(0)).alias("data_lines"),
         F.count(bad_line).alias("rejected_lines"),
         F.min(bad_line).alias("first_bad_line"),
     )
@@ -104,8 +112,39 @@ def file_verdicts(decoded: DataFrame) -> DataFrame:
     )
 
 
-def enforce(verdicts: DataFrame) -> None:
-    """Raise a `DataQualityError` for the first bad line of the first file, by name, that did not pass."""
-    refused = verdicts.where(~F.col("passed")).orderBy(*FILE).first()
-    if refused is not None:
-        raise DataQualityError(f"{refused.file_name}, line {refused.first_bad_line}: bad {refused.first_reason}")
+def enforce(decoded: DataFrame) -> None:
+    """Raise a `DataQualityError` for the first rejected line of the first file, by name, with the offending value."""
+    first = rejected_lines(decoded).orderBy(*FILE, "line_no").first()
+    if first is not None:
+        (csv,) = [csv for csv in CSV_FORMATS if csv.name == first.source_name]
+        values = dict(zip(csv.schema.names, first.line_text.rstrip(WHITE_SPACE).split(",")))
+        value = values.get(first.reason, len(values))
+        raise DataQualityError(f"{first.file_name}, line {first.line_no}: bad {first.reason} {value!r}")
+
+
+def with_faults(lines: DataFrame, csv: CsvFormat) -> DataFrame:
+    """Check every field of each complete line, whatever its flag. A line with `faults` has the outcome rejected."""
+    checks = [
+        F.struct(
+            F.lit(name).alias("field_name"),
+            F.col(name).alias("field_value"),
+            why_invalid(F.col(name), csv.schema[name].dataType).alias("cause"),
+        )
+        for name in csv.checked
+    ]
+    faults = F.filter(F.col("checks"), lambda check: check["cause"].isNotNull())
+    return (
+        with_stripped(lines)
+        .withColumns({name: field(csv, name) for name in csv.checked})
+        .withColumn("checks", _computed_once(F.when(is_complete(csv), F.array(*checks))))
+        .withColumns({"faults": faults, "is_wanted": decode_flag(field(csv, csv.flag)) == csv.wanted})
+        .withColumn("outcome", F.when(F.size("faults") > 0, REJECTED).otherwise(DROPPED))
+        .drop("line_text", "stripped", "checks", *csv.checked)
+    )
+
+
+def invalid_fields(checked: DataFrame) -> DataFrame:
+    """One row for each fault. The first of a line that a load wants is the one that `rejects_line`."""
+    faults = checked.where(has_outcome(REJECTED)).select("*", F.posexplode("faults").alias("place", "fault"))
+    rejects_line = F.col("is_wanted") & (F.col("place") == 0)
+    return faults.select(*FILE, "line_no", "fault.*", rejects_line.alias("rejects_line"))

@@ -1,7 +1,8 @@
 """Jobs that start or end in CSV files.
 
-`data_dir` is the base folder with the `users*` and `transactions*` files. A job that skips bad lines
-stores them, with file, line number and reason, in a table under `quarantine`.
+`data_dir` is the base folder with the user and transaction files. `users_file` and `transactions_file`, which are
+absolute or relative to it, name a file or folder to read instead. A job that skips bad lines stores them, with file,
+line number and reason, in a table under `quarantine`.
 """
 
 import logging
@@ -9,16 +10,19 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyvault.errors import SchemaError
 from tallyvault.formats import TRANSACTIONS_CSV, USERS_CSV
 from tallyvault.operators import report, trailing, validation
 from tallyvault.operators.joins import broadcast_if_small, stack
+from tallyvault.operators.report import COLUMNS_READ
 from tallyvault.operators.user_days import FEATURE_KEY
 from tallyvault.operators.validation import FILE, loaded_lines
+from tallyvault.plans.acceptance import accept
 from tallyvault.plans.report import publish_report
 from tallyvault.schemas import AMOUNT, CATEGORY
 from tallyvault.session import timed
-from tallyvault.sources.csv_input import read_decoded
-from tallyvault.sources.csv_output import fits_unquoted, print_csv, publish_csv
+from tallyvault.sources.csv_input import named_files, read_decoded, read_numbered
+from tallyvault.sources.csv_output import fits_unquoted, numbered_lines, print_csv, publish_csv
 from tallyvault.sources.files import Location
 from tallyvault.sources.scratch import Scratch, output_folder
 from tallyvault.sources.tables import create_table_if_absent, publish_table, read_table
@@ -26,7 +30,7 @@ from tallyvault.sources.tables import create_table_if_absent, publish_table, rea
 log = logging.getLogger(__name__)
 
 
-def _quarantine(output: Location, job_name: str, *decoded: DataFrame) -> None:
+def quarantine(output: Location, job_name: str, *decoded: DataFrame) -> None:
     target = output / "quarantine" / job_name
     if count := publish_table(target, stack(map(validation.rejected_lines, decoded))).count():
         log.warning("%d lines were rejected; see %s", count, target)
@@ -38,6 +42,8 @@ def category_report_from_csv(
     output_dir: str | None = None,
     skip_header: bool = True,
     smallest_first: bool = False,
+    users_file: str | None = None,
+    transactions_file: str | None = None,
 ) -> DataFrame:
     """The whole report job: validate raw CSV files, and publish amount and distinct active users per category.
 
@@ -45,9 +51,9 @@ def category_report_from_csv(
     """
     output = output_folder(spark, output_dir)
     with timed("category report"), Scratch(spark) as scratch:
-        users = read_decoded(data_dir, USERS_CSV, report.COLUMNS_READ, scratch, skip_header)
-        transactions = read_decoded(data_dir, TRANSACTIONS_CSV, report.COLUMNS_READ, scratch, skip_header)
-        _quarantine(output, "category_report_from_csv", users, transactions)
+        users = read_decoded(data_dir, USERS_CSV, COLUMNS_READ, scratch, skip_header, users_file)
+        transactions = read_decoded(data_dir, TRANSACTIONS_CSV, COLUMNS_READ, scratch, skip_header, transactions_file)
+        quarantine(output, "category_report_from_csv", users, transactions)
         totals = report.category_report(loaded_lines(transactions), loaded_lines(users))
         published = publish_report(output / "category_report_from_csv", totals, smallest_first)
     print_csv(published)
@@ -55,7 +61,13 @@ def category_report_from_csv(
 
 
 def category_report_strict(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, skip_header: bool = True, enforce: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    skip_header: bool = True,
+    enforce: bool = False,
+    users_file: str | None = None,
+    transactions_file: str | None = None,
 ) -> DataFrame:
     """The report job in strict mode: a file with any invalid line is refused whole.
 
@@ -64,12 +76,13 @@ def category_report_strict(
     """
     output = output_folder(spark, output_dir)
     with timed("strict category report"), Scratch(spark) as scratch:
-        users = read_decoded(data_dir, USERS_CSV, report.COLUMNS_READ, scratch, skip_header)
-        transactions = read_decoded(data_dir, TRANSACTIONS_CSV, report.COLUMNS_READ, scratch, skip_header)
-        verdicts = validation.file_verdicts(stack([users, transactions]))
+        users = read_decoded(data_dir, USERS_CSV, COLUMNS_READ, scratch, skip_header, users_file)
+        transactions = read_decoded(data_dir, TRANSACTIONS_CSV, COLUMNS_READ, scratch, skip_header, transactions_file)
+        both = stack([users, transactions])
+        verdicts = validation.file_verdicts(both)
         refused = publish_table(output / "refused_files", verdicts.where(~F.col("passed")))
         if enforce:
-            validation.enforce(refused)
+            validation.enforce(both)
         elif count := refused.count():
             log.warning("%d files were refused; see %s", count, output / "refused_files")
         refused_names = broadcast_if_small(refused.select(*FILE))
@@ -78,35 +91,76 @@ def category_report_strict(
     return report.with_amount_rank(published)
 
 
+def check_result_file(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    skip_header: bool = True,
+    enforce: bool = False,
+    users_file: str = "users.csv",
+    transactions_file: str = "transactions.csv",
+    result_file: str = "result.csv",
+) -> DataFrame:
+    """Accept or refuse a report run: make the report from two named inputs and compare its text with a result file.
+
+    Stores both texts, line beside line, as `result_check`, with one overall verdict. With `enforce`, any line that
+    differs fails the job.
+    """
+    output, supplied = output_folder(spark, output_dir), named_files(spark, data_dir, result_file)
+    if supplied.names().count() > 1:
+        raise SchemaError(f"{result_file} holds several files, whose lines have no order")
+    with Scratch(spark) as scratch:
+        users = read_decoded(data_dir, USERS_CSV, COLUMNS_READ, scratch, skip_header, users_file)
+        transactions = read_decoded(data_dir, TRANSACTIONS_CSV, COLUMNS_READ, scratch, skip_header, transactions_file)
+        quarantine(output, "check_result_file", users, transactions)
+        totals = report.category_report(loaded_lines(transactions), loaded_lines(users))
+        got = numbered_lines(totals, report.amount_order()).toDF("line_no", "got_line")
+        without_ending = F.regexp_replace("line_text", r"\r\z", "").alias("expected_line")
+        both = got.join(read_numbered(supplied, scratch).select("line_no", without_ending), "line_no", "full")
+        compared = both.withColumn("is_equal", F.col("got_line").eqNullSafe(F.col("expected_line")))
+        return accept(output / "result_check", compared, F.col("is_equal"), enforce)
+
+
 def load_active_users(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, skip_header: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    skip_header: bool = True,
+    users_file: str | None = None,
 ) -> DataFrame:
     """Validated load of the user files into the set of active user ids. Stores the table `active_users`."""
     output = output_folder(spark, output_dir)
     with Scratch(spark) as scratch:
-        users = read_decoded(data_dir, USERS_CSV, report.COLUMNS_READ, scratch, skip_header)
-        _quarantine(output, "load_active_users", users)
+        users = read_decoded(data_dir, USERS_CSV, COLUMNS_READ, scratch, skip_header, users_file)
+        quarantine(output, "load_active_users", users)
         return publish_table(output / "active_users", report.active_users(loaded_lines(users)))
 
 
 def load_transactions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, skip_header: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    skip_header: bool = True,
+    transactions_file: str | None = None,
 ) -> DataFrame:
     """Validated, typed load of the unblocked transaction lines, each traceable to its file and line.
 
     Stores the table `unblocked_transactions`.
     """
     output = output_folder(spark, output_dir)
-    columns = ["transaction_id", "date", "user_id", AMOUNT, CATEGORY]
+    columns = ["file_name", "line_no", "transaction_id", "date", "user_id", AMOUNT, CATEGORY]
     with Scratch(spark) as scratch:
-        lines = read_decoded(data_dir, TRANSACTIONS_CSV, columns, scratch, skip_header)
-        _quarantine(output, "load_transactions", lines)
-        loaded = loaded_lines(lines).select("file_name", "line_no", *columns)
-        return publish_table(output / "unblocked_transactions", loaded)
+        lines = read_decoded(data_dir, TRANSACTIONS_CSV, columns, scratch, skip_header, transactions_file)
+        quarantine(output, "load_transactions", lines)
+        return publish_table(output / "unblocked_transactions", loaded_lines(lines).select(*columns))
 
 
 def trailing_count_from_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, skip_header: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    skip_header: bool = True,
+    transactions_file: str | None = None,
 ) -> DataFrame:
     """The feature job from raw input: each transaction's count for the week before, blocked lines included.
 
@@ -116,8 +170,10 @@ def trailing_count_from_csv(
     with Scratch(spark) as scratch:
 
         def build() -> DataFrame:
-            lines = read_decoded(data_dir, TRANSACTIONS_CSV, FEATURE_KEY, scratch, skip_header, load_all=True)
-            _quarantine(output, "trailing_count_from_csv", lines)
+            lines = read_decoded(
+                data_dir, TRANSACTIONS_CSV, FEATURE_KEY, scratch, skip_header, transactions_file, load_all=True
+            )
+            quarantine(output, "trailing_count_from_csv", lines)
             return trailing.trailing_count(loaded_lines(lines))
 
         return create_table_if_absent(output / "trailing_count_from_csv", build)

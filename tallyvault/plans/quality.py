@@ -1,56 +1,105 @@
 """Data quality jobs on the CSV files, the stored tables and the transaction feed."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyvault.errors import DataQualityError
 from tallyvault.formats import CSV_FORMATS, TRANSACTIONS_CSV, USERS_CSV, CsvFormat
 from tallyvault.operators import feeds, line_audits, report, table_audits, validation
 from tallyvault.operators.joins import stack
 from tallyvault.plans.acceptance import accept
 from tallyvault.schemas import TRANSACTION_COLUMNS
-from tallyvault.sources.csv_input import read_decoded, read_lines
+from tallyvault.sources.csv_input import find_files, read_decoded, read_judged, scan_lines
 from tallyvault.sources.scratch import Scratch, output_folder
 from tallyvault.sources.tables import publish_table, read_report_inputs, read_table
 
 
-def _decode_both_formats(data_dir: str, scratch: Scratch) -> DataFrame:
-    return stack(read_decoded(data_dir, csv, [], scratch) for csv in CSV_FORMATS)
+def _decode_both_formats(data_dir: str, scratch: Scratch, skip_header: bool, paths: Sequence[str | None]) -> DataFrame:
+    return stack(read_decoded(data_dir, csv, [], scratch, skip_header, path) for csv, path in zip(CSV_FORMATS, paths))
+
+
+def _listed_files(spark: SparkSession, data_dir: str, paths: Sequence[str | None]) -> list[DataFrame]:
+    """A row for every file of each format, so that one without a single line is not overlooked."""
+    found = {csv.name: find_files(spark, data_dir, csv, path) for csv, path in zip(CSV_FORMATS, paths)}
+    return [files.names().withColumn("source_name", F.lit(name)) for name, files in found.items() if files]
 
 
 def _audit_lines(spark: SparkSession, data_dir: str, audit: Callable[[DataFrame, CsvFormat], DataFrame]) -> DataFrame:
     return stack(
-        audit(read_lines(spark, data_dir, csv), csv).select(F.lit(csv.name).alias("source_name"), "*")
+        audit(scan_lines(spark, data_dir, csv), csv).select(F.lit(csv.name).alias("source_name"), "*")
         for csv in CSV_FORMATS
     )
 
 
-def reject_reasons(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def reject_reasons(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    skip_header: bool = True,
+    users_file: str | None = None,
+    transactions_file: str | None = None,
+) -> DataFrame:
     """List every CSV line that the report job refuses, with the first check that it fails.
 
     Stores the table `rejected_lines`.
     """
     with Scratch(spark) as scratch:
-        rejected = validation.rejected_lines(_decode_both_formats(data_dir, scratch))
-        return publish_table(output_folder(spark, output_dir) / "rejected_lines", rejected)
+        decoded = _decode_both_formats(data_dir, scratch, skip_header, [users_file, transactions_file])
+        return publish_table(output_folder(spark, output_dir) / "rejected_lines", validation.rejected_lines(decoded))
 
 
 def validation_gate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, enforce: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    skip_header: bool = True,
+    enforce: bool = False,
+    users_file: str | None = None,
+    transactions_file: str | None = None,
 ) -> DataFrame:
     """Decide for each CSV file whether it may be loaded, and name the line on which a strict load stops.
 
     Stores the table `file_verdicts`. With `enforce`, a refused file fails the job.
     """
+    paths = [users_file, transactions_file]
     with Scratch(spark) as scratch:
-        verdicts = validation.file_verdicts(_decode_both_formats(data_dir, scratch))
+        decoded = _decode_both_formats(data_dir, scratch, skip_header, paths)
+        verdicts = validation.file_verdicts(stack([decoded, *_listed_files(spark, data_dir, paths)]))
         verdicts = publish_table(output_folder(spark, output_dir) / "file_verdicts", verdicts)
-    if enforce:
-        validation.enforce(verdicts)
+        if enforce:
+            validation.enforce(decoded)
     return verdicts
 
 
+def explain_invalid_fields(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    skip_header: bool = True,
+    enforce: bool = False,
+    users_file: str | None = None,
+    transactions_file: str | None = None,
+) -> DataFrame:
+    """Say why each CSV field fails to decode, with the offending value, so that a file can be corrected in one go.
+
+    Covers all fields of all complete lines, blocked and inactive ones too. Stores the table `invalid_fields`. With
+    `enforce`, a field for which a load rejects its line fails the job.
+    """
+    with Scratch(spark) as scratch:
+        checked = stack(
+            read_judged(data_dir, csv, partial(validation.with_faults, csv=csv), scratch, skip_header, path)
+            for csv, path in zip(CSV_FORMATS, [users_file, transactions_file])
+        )
+        fields = publish_table(output_folder(spark, output_dir) / "invalid_fields", validation.invalid_fields(checked))
+    if enforce and (bad := fields.where("rejects_line").orderBy(*validation.FILE, "line_no").first()):
+        place = f"{bad.file_name}, line {bad.line_no}"
+        raise DataQualityError(f"{place}: bad {bad.field_name} {bad.field_value!r} ({bad.cause})")
+    return fields
+
+
 def csv_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each CSV file's shape: its header, blank lines, and lines with too few or too many fields."""
     return _audit_lines(spark, data_dir, line_audits.layout)

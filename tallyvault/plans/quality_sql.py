@@ -68,17 +68,30 @@ SELECT source_name, fields[flag_place] AS flag_text, count(*) AS line_count, fla
        left(fields[flag_place], 1) IN ('t', 'T', '1') AS read_by_prefix
 FROM data_lines WHERE len(fields) >= needed GROUP BY ALL"""
 
-FIELD_ERROR_COUNTS = f"""
-WITH {DATA_LINES},
-checked (source_name, field_name, place) AS (
-    VALUES ('users', 'user_id', 1), ('transactions', 'transaction_id', 1), ('transactions', 'date', 2),
-           ('transactions', 'user_id', 3), ('transactions', 'transaction_amount', 5),
-           ('transactions', 'transaction_category_id', 6)),
+CELLS = """checked (source_name, field_name, place, turn) AS (
+    VALUES ('users', 'user_id', 1, 1), ('transactions', 'transaction_id', 1, 1), ('transactions', 'date', 2, 5),
+           ('transactions', 'user_id', 3, 2), ('transactions', 'transaction_amount', 5, 3),
+           ('transactions', 'transaction_category_id', 6, 4)),
 cells AS (
-    SELECT source_name, field_name, fields[place] AS text,
+    SELECT source_name, file_name, line_no, flag, field_name, place, turn, fields[place] AS text,
            [transaction_id, date::VARCHAR, user_id, NULL, transaction_amount::VARCHAR,
             transaction_category_id::VARCHAR][place] AS canonical
-    FROM checked LEFT JOIN (FROM data_lines WHERE len(fields) >= needed) USING (source_name))
+    FROM checked LEFT JOIN (FROM data_lines WHERE len(fields) >= needed) USING (source_name))"""
+
+EXPLAIN_INVALID_FIELDS = rf"""
+WITH {DATA_LINES}, {CELLS}
+SELECT source_name, file_name, line_no, field_name, text AS field_value,
+       CASE WHEN text = '' THEN 'empty'
+            WHEN place IN (1, 3) AND length({HEX_DIGITS.format("text")}) <> 32 THEN 'length'
+            WHEN place = 2 AND regexp_full_match(text, '\d\d\d\d-\d\d?-\d\d?') THEN 'range'
+            WHEN place > 4 AND regexp_full_match(text, '[ \t]*[+-]?\d+[ \t]*') THEN 'range'
+            ELSE 'syntax' END AS cause,
+       flag = (source_name = 'users')
+           AND turn = min(turn) OVER (PARTITION BY source_name, file_name, line_no) AS rejects_line
+FROM cells WHERE text IS NOT NULL AND canonical IS NULL"""
+
+FIELD_ERROR_COUNTS = f"""
+WITH {DATA_LINES}, {CELLS}
 SELECT source_name, field_name, count(*) FILTER (text = '') AS empty_count,
        count(*) FILTER (text <> '' AND canonical IS NULL) AS invalid_count,
        count(*) FILTER (text = canonical) AS canonical_count, count(*) FILTER (text <> canonical) AS respelled_count

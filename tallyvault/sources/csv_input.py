@@ -3,55 +3,91 @@
 Files are read as text and split into fields afterwards. Spark's CSV reader would hide what validation
 needs: it drops blank lines, pads short ones, and does not tell a row's line number.
 
-The files of a format are all entries of the base folder whose name starts with the format's name
-(`users.csv`, `transactions_07.csv.gz`, a folder `transactions/`). A file that is too large for one
-writer may be delivered in pieces, each alone in a folder `file=<name>/first_line=<number>/`.
+Unless a job is given a path, the files of a format are those of the base folder that are named like
+`transactions.csv` or `transactions_07.csv.gz`, and all in the folder `transactions/`. Others, such as a
+`transactions.csv.bak`, are left out with a warning. Where there are none, the format's archive table is read.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tallyvault.errors import SchemaError
 from tallyvault.formats import CsvFormat
 from tallyvault.operators.joins import broadcast_if_small
-from tallyvault.operators.validation import decode_lines, label_lines
+from tallyvault.operators.validation import BLANK, DROPPED, REJECTED, decode_lines, label_lines
 from tallyvault.schemas import LINES
 from tallyvault.sources.files import Location
 from tallyvault.sources.scratch import Scratch
 from tallyvault.sources.tables import read_table, table_path
+from tallyvault.sources.text_lines import SPLIT, TextFiles, split_offsets, with_line_numbers
 
-SPLIT = ["file_path", "split_start"]
+log = logging.getLogger(__name__)
 
+# The endings of CSV files, plain and in the compressions that Hadoop reads.
+ENDINGS = (".csv", ".csv.bz2", ".csv.deflate", ".csv.gz", ".csv.lz4", ".csv.snappy", ".csv.zst")
 
-def scan_files(reader: DataFrameReader | DataStreamReader, base: Location, csv: CsvFormat) -> DataFrame:
-    """`line_text` of the format's files, with the file split that each line came from."""
-    lines = reader.option("recursiveFileLookup", True).text(f"{base}/{csv.name}*", lineSep="\n")
-    return lines.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
-    )
 
+def default_files(base: Location, csv: CsvFormat) -> TextFiles:
+    files = TextFiles(base, "{" + ",".join([csv.name, *[f"{csv.name}*{ending}" for ending in ENDINGS]]) + "}")
+    if strays := set(base.glob(f"{csv.name}*")) - set(base.glob(files.pattern)):
+        log.warning("not read as CSV files: %s", ", ".join(sorted(strays)))
+    return files
 
-def number_lines(scanned: DataFrame, base: Location, scratch: Scratch) -> DataFrame:
-    """Replace the split of each row by `file_name` and `line_no`. `scanned` must still have every line, in order.
 
-    The files are read once and their lines are never shuffled: a task numbers the lines of its own
-    splits, and a table with one row per split supplies the number of lines before each.
+def named_files(spark: SparkSession, data_dir: str, path: str) -> TextFiles:
+    """The file or folder `path`, which is absolute or relative to `data_dir`."""
+    location = Location(spark, data_dir).resolve(path)
+    if not location.exists():
+        raise SchemaError(f"{location} does not exist")
+    return TextFiles.at(location)
+
+
+def find_files(spark: SparkSession, data_dir: str, csv: CsvFormat, path: str | None = None) -> TextFiles | None:
+    """The files at `path`, or else the format's own in `data_dir`. None stands for its archive table."""
+    if path is not None:
+        return named_files(spark, data_dir, path)
+    files = default_files(Location(spark, data_dir), csv)
+    if files.base.glob(files.pattern):
+        return files
+    if Location(spark, table_path(data_dir, csv.archive)).exists():
+        return None
+    raise SchemaError(f"{data_dir} holds neither {csv.name} files nor the table {csv.archive}")
+
+
+def store_judged(judged: DataFrame, files: TextFiles, scratch: Scratch, number_all: bool = False) -> DataFrame:
+    """Store the lines of `files`, which have been given an `outcome`. Of blank and dropped ones only counts are kept.
+
+    Rejected lines get their `line_no`. Others are sure to have it only with `number_all`, or if it is 0.
     """
-    lines = scratch.store(scanned.withColumn("line_no", F.monotonically_increasing_id()))
-    file_name, first_line = _origin(F.col("file_path"), base)
-    lines_before = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start")) - F.col("lines")
-    splits = (
-        lines.groupBy(*SPLIT)
-        .agg(F.count("*").alias("lines"), F.min("line_no").alias("first_id"))
-        .select(*SPLIT, file_name.alias("file_name"), (first_line + lines_before - F.col("first_id")).alias("shift"))
-    )
-    numbered = lines.join(broadcast_if_small(splits), SPLIT)
-    return numbered.withColumn("line_no", F.col("line_no") + F.col("shift")).drop(*SPLIT, "shift")
+    stored = scratch.store(files.place(judged, only_counted=(BLANK, DROPPED)))
+    if number_all:
+        numbered = with_line_numbers(stored, broadcast_if_small(split_offsets(stored)))
+    else:
+        is_rejected = F.col("outcome") == REJECTED
+        rejected = with_line_numbers(stored.where(is_rejected), split_offsets(stored))
+        numbered = stored.where(~is_rejected).unionByName(rejected)
+    return numbered.drop(*SPLIT, "line_in_split")
+
+
+def read_judged(
+    data_dir: str,
+    csv: CsvFormat,
+    judge: Callable[[DataFrame], DataFrame],
+    scratch: Scratch,
+    skip_header: bool = True,
+    path: str | None = None,
+    number_all: bool = False,
+) -> DataFrame:
+    """The format's lines after `judge` has given each an `outcome`. A row stands for as many as its `lines` says."""
+    files = find_files(scratch.spark, data_dir, csv, path)
+    if files is None:
+        lines = judge(read_table(scratch.spark, data_dir, csv.archive)).withColumn("lines", F.lit(1))
+    else:
+        lines = store_judged(judge(files.scan(scratch.spark.read)), files, scratch, number_all)
+    return label_lines(lines, csv, skip_header)
 
 
 def read_decoded(
@@ -60,45 +96,29 @@ def read_decoded(
     columns: Sequence[str],
     scratch: Scratch,
     skip_header: bool = True,
+    path: str | None = None,
     load_all: bool = False,
 ) -> DataFrame:
-    """The format's lines in `data_dir`, from its files or else its archive table, decoded by `decode_lines`.
+    """The format's lines as `decode_lines` judges them.
 
-    Every field is validated, but only the typed `columns` are kept. Files are decoded before they are
-    numbered, so that just those values go through `scratch`.
+    Every field is validated, but only the typed `columns` are kept. Name `line_no` too if loaded lines need it.
     """
-    spark, base = scratch.spark, Location(scratch.spark, data_dir)
     unused = [name for name in csv.schema.names if name not in columns]
-    from_files = _has_files(base, csv)
-    lines = scan_files(spark.read, base, csv) if from_files else read_table(spark, data_dir, csv.archive)
-    decoded = decode_lines(lines, csv, load_all).drop(*unused)
-    return label_lines(number_lines(decoded, base, scratch) if from_files else decoded, csv, skip_header)
-
-
-def read_lines(spark: SparkSession, data_dir: str, csv: CsvFormat) -> DataFrame:
-    """The format's raw, numbered lines in `data_dir`, from its files or else its archive table."""
-    base = Location(spark, data_dir)
-    if _has_files(base, csv):
-        return number_lines(scan_files(spark.read, base, csv), base, Scratch(spark)).select(*LINES.names)
-    return read_table(spark, data_dir, csv.archive)
 
+    def judge(lines: DataFrame) -> DataFrame:
+        return decode_lines(lines, csv, load_all).drop(*unused)
 
-def _has_files(base: Location, csv: CsvFormat) -> bool:
-    if base.glob(f"{csv.name}*"):
-        return True
-    if Location(base.spark, table_path(str(base), csv.archive)).exists():
-        return False
-    raise SchemaError(f"{base} holds neither {csv.name} files nor the table {csv.archive}")
+    return read_judged(data_dir, csv, judge, scratch, skip_header, path, number_all="line_no" in columns)
 
 
-def _origin(uri: Column, base: Location) -> tuple[Column, Column]:
-    """The name of the file at `uri`, relative to `base`, and the number of its first line."""
-    path = _unescape(F.regexp_replace(uri, rf"^[^/]*(//[^/]*)?(/[^/]+){{{base.depth}}}/", ""))
-    piece = r"(?s)/file=([^/]+)/first_line=([0-9]+)/[^/]+\z"
-    name = F.when(path.rlike(piece), _unescape(F.regexp_extract(path, piece, 1))).otherwise(path)
-    return name, F.zeroifnull(F.regexp_extract(path, piece, 2).try_cast("long"))
+def scan_lines(spark: SparkSession, data_dir: str, csv: CsvFormat) -> DataFrame:
+    """The format's raw lines without any copy of them. `line_no` may be null unless it is 0."""
+    files = find_files(spark, data_dir, csv)
+    lines = read_table(spark, data_dir, csv.archive) if files is None else files.place(files.scan(spark.read))
+    return lines.select(*LINES.names)
 
 
-def _unescape(text: Column) -> Column:
-    """Undo percent-encoding. In a path, unlike in a form, a plus sign stands for itself."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def read_numbered(files: TextFiles, scratch: Scratch) -> DataFrame:
+    """All raw lines of `files` with their numbers."""
+    stored = scratch.store(files.place(files.scan(scratch.spark.read)))
+    return with_line_numbers(stored, broadcast_if_small(split_offsets(stored))).select(*LINES.names)

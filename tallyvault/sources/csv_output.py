@@ -1,6 +1,8 @@
 """Writing the unquoted CSV format."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyvault.sources.files import Location
@@ -29,6 +31,13 @@ def publish_csv(target: Location, rows: DataFrame) -> None:
         rows.write.options(header=True, lineSep="\n", **UNQUOTED).csv(path)
 
 
+def numbered_lines(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """`line_no` and `line_text` of the one file that a small table, such as a report, makes. The header is line 0."""
+    header = rows.sparkSession.range(1, numPartitions=1).withColumn("text", F.lit(",".join(rows.columns)))
+    body = rows.select(F.row_number().over(Window.orderBy(*order)), F.to_csv(F.struct(*rows.columns), UNQUOTED))
+    return header.union(body).toDF("line_no", "line_text")
+
+
 def print_csv(rows: DataFrame) -> None:
     """Print a header and `rows`, in their order, to standard output. One partition is fetched at a time."""
     print(",".join(rows.columns))

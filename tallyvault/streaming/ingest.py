@@ -18,7 +18,7 @@ from tallyvault.operators.validation import (
     rejected_lines,
 )
 from tallyvault.schemas import AMOUNT, TRANSACTIONS, schema_of
-from tallyvault.sources.csv_input import number_lines, scan_files
+from tallyvault.sources.csv_input import default_files, store_judged
 from tallyvault.sources.files import Location
 from tallyvault.sources.scratch import Scratch, output_folder
 from tallyvault.sources.versioned import VersionedTable
@@ -37,19 +37,19 @@ def _ingest(
     files_per_batch: int,
     interval: str | None = None,
     load_all: bool = False,
+    number_all: bool = False,
 ) -> DataFrame:
     """Pass each batch of new files to `store` as decoded lines. Returns the quarantine, which is kept in `folder`."""
-    quarantine = VersionedTable(folder / "quarantine", QUARANTINE)
+    quarantine, files = VersionedTable(folder / "quarantine", QUARANTINE), default_files(base, TRANSACTIONS_CSV)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with Scratch(base.spark) as scratch:
-            numbered = number_lines(decode_lines(batch, TRANSACTIONS_CSV, load_all), base, scratch)
+            numbered = store_judged(decode_lines(batch, TRANSACTIONS_CSV, load_all), files, scratch, number_all)
             decoded = label_lines(numbered, TRANSACTIONS_CSV, skip_header)
             quarantine.append(rejected_lines(decoded), batch_id)
             store(decoded, batch_id)
 
-    files = scan_files(file_reader(base.spark, files_per_batch), base, TRANSACTIONS_CSV)
-    run_batches(files, handle, folder / "checkpoint", interval)
+    run_batches(files.scan(file_reader(base.spark, files_per_batch)), handle, folder / "checkpoint", interval)
     return quarantine.read()
 
 
@@ -102,9 +102,10 @@ def stream_csv_ingest(
     def store(decoded: DataFrame, batch_id: int) -> None:
         table.append(loaded_lines(decoded), batch_id)
         blocked = decoded.where(has_outcome(DROPPED))
-        blocked_counts.append(blocked.groupBy("file_name").agg(F.count("*").alias("blocked_lines")), batch_id)
+        blocked_counts.append(blocked.groupBy("file_name").agg(F.sum("lines").alias("blocked_lines")), batch_id)
 
-    quarantine = _ingest(Location(spark, data_dir), folder, store, skip_header, files_per_batch, interval)
+    base = Location(spark, data_dir)
+    quarantine = _ingest(base, folder, store, skip_header, files_per_batch, interval, number_all=True)
     loaded = table.read().select("file_name", F.lit(1).alias("loaded_lines"), F.col(AMOUNT).alias("sum_amount"))
     rejected = quarantine.select("file_name", F.lit(1).alias("rejected_lines"))
     figures = ["loaded_lines", "blocked_lines", "rejected_lines", "sum_amount"]

@@ -10,7 +10,7 @@ import pytest
 from tallyvault.errors import DataQualityError, SchemaError
 from tallyvault.formats import CSV_FORMATS, TRANSACTIONS_CSV, USERS_CSV
 from tallyvault.plans import csv_jobs, quality, quality_sql
-from tallyvault.sources.csv_input import read_lines
+from tallyvault.sources.csv_input import find_files, read_decoded, read_numbered
 from tests.support import assert_matches_sql, assert_same_rows, day, rows_of, settings, uid, write_tables
 
 ANN, BO, CY, DEE = map(uid, ["ann", "bo", "cy", "dee"])
@@ -99,18 +99,74 @@ def test_each_bad_line_is_quarantined_with_its_first_failing_check(spark, tmp_pa
     )
 
 
-def test_line_numbers_hold_across_splits_compression_and_odd_names(spark, tmp_path):
+def test_line_numbers_hold_across_splits_compression_and_odd_names(spark, tmp_path, scratch):
     texts = [f"line {n}" + "x" * (n % 50) if n % 7 else "" for n in range(900)]
     base = tmp_path / "base folder"
     write_csv(base / "users" / "a+b %20.csv", texts, None)
     write_csv(base / "users" / "more" / "a+b %20.csv", texts[:3], None)
     (base / "users_2.csv.gz").write_bytes(gzip.compress("\n".join(texts).encode()))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "10"}):
-        lines = read_lines(spark, str(base), USERS_CSV)
+        lines = read_numbered(find_files(spark, str(base), USERS_CSV), scratch)
     files = {"users/a+b %20.csv": texts, "users/more/a+b %20.csv": texts[:3], "users_2.csv.gz": texts}
     assert_same_rows(lines, [(name, n, text) for name, content in files.items() for n, text in enumerate(content)])
 
 
+def test_dropped_lines_are_counted_but_not_stored_and_line_numbers_stay_exact(spark, tmp_path, scratch):
+    special = {1: line(), 2500: "x", 2501: "", 4000: line(), 5000: line(amount="x")}
+    data_dir = deliver(tmp_path, transactions=[special.get(n, line(blocked="1")) for n in range(1, 5001)])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100000"}):
+        decoded = read_decoded(data_dir, TRANSACTIONS_CSV, ["line_no"], scratch).where("NOT is_header")
+        verdict = quality.validation_gate(spark, data_dir).where("source_name = 'transactions'")
+    assert spark.read.parquet(f"{scratch}/*").count() < 20
+    numbered = decoded.where("outcome IN ('loaded', 'rejected')").select("line_no", "outcome")
+    assert_same_rows(numbered, [(1, "loaded"), (2500, "rejected"), (4000, "loaded"), (5000, "rejected")])
+    assert rows_of(verdict) == [("transactions", "transactions.csv", 4999, 2, 2500, "field_count", False)]
+
+
+def test_stray_files_are_left_out_and_named_ones_are_read_alone(spark, tmp_path, caplog):
+    data_dir = deliver(tmp_path / "in")
+    write_csv(tmp_path / "in" / "transactions.csv.bak", [line(amount="7")], TRANSACTIONS_CSV.header)
+    write_csv(tmp_path / "elsewhere" / "people [1].txt", [f"{ANN},1"], USERS_CSV.header)
+    assert rows_of(csv_jobs.category_report_from_csv(spark, data_dir)) == [(1, 400, 2, 1), (2, 20, 1, 2)]
+    assert "transactions.csv.bak" in caplog.text
+    named = {"users_file": f"{tmp_path}/elsewhere/people [1].txt", "transactions_file": "transactions.csv.bak"}
+    assert rows_of(csv_jobs.category_report_from_csv(spark, data_dir, **named)) == [(1, 7, 1, 1)]
+    with pytest.raises(SchemaError, match="absent.csv"):
+        csv_jobs.load_active_users(spark, data_dir, users_file="absent.csv")
+
+
+def test_gate_lists_files_without_a_byte_and_can_judge_the_first_line(spark, tmp_path):
+    data_dir = deliver(tmp_path, users=[], transactions=["x"], headers=False)
+    assert_same_rows(
+        quality.validation_gate(spark, data_dir, skip_header=False).drop("source_name"),
+        [("users.csv", 0, 0, None, None, True), ("transactions.csv", 1, 1, 0, "field_count", False)],
+    )
+
+
+def test_each_invalid_field_is_explained(spark, tmp_path):
+    lines = [line(blocked="1", user="x" * 32, amount=""), line(date="2022-02-30", user="7", category="9" * 11), "x"]
+    data_dir = deliver(tmp_path, transactions=lines)
+    assert_same_rows(
+        quality.explain_invalid_fields(spark, data_dir).select("line_no", "field_value", "cause", "rejects_line"),
+        [(1, "x" * 32, "syntax", False), (1, "", "empty", False), (2, "7", "length", True)]
+        + [(2, "9" * 11, "range", False), (2, "2022-02-30", "range", False)],
+    )
+    with pytest.raises(DataQualityError, match=r"transactions.csv, line 2: bad user_id '7' \(length\)"):
+        quality.explain_invalid_fields(spark, data_dir, enforce=True)
+
+
+def test_a_supplied_result_passes_only_if_every_line_is_equal(spark, tmp_path):
+    data_dir, header = deliver(tmp_path / "in"), "transaction_category_id,sum_amount,num_users"
+    write_csv(tmp_path / "in" / "transactions_2.csv", [line()], TRANSACTIONS_CSV.header)
+    write_csv(tmp_path / "in" / "result.csv", ["1,400,2\r", "2,20,1"], header)
+    write_csv(tmp_path / "in" / "wrong.csv", ["1,401,2", "2,20,1", "3,1,1"], header)
+    assert csv_jobs.check_result_file(spark, data_dir, enforce=True).count() == 3
+    with pytest.raises(DataQualityError, match="FAIL on 2 rows"):
+        csv_jobs.check_result_file(spark, data_dir, str(tmp_path / "out"), enforce=True, result_file="wrong.csv")
+    unequal = spark.read.parquet(str(tmp_path / "out" / "result_check")).where("NOT is_equal").drop("is_equal")
+    assert_same_rows(unequal, [(1, "1,400,2", "1,401,2"), (3, None, "3,1,1")])
+
+
 def test_a_file_in_pieces_has_one_header_and_one_numbering(spark, tmp_path):
     pieces = tmp_path / "users" / "file=large.csv"
     write_csv(pieces / "first_line=0" / "part", [f"{ANN},1"], USERS_CSV.header)
@@ -132,7 +188,7 @@ def test_strict_report_refuses_a_file_whole_even_for_an_inactive_users_line(spar
 
 def test_gate_names_the_first_bad_user_line(spark, tmp_path):
     assert all(row.passed for row in quality.validation_gate(spark, deliver(tmp_path / "a"), enforce=True).collect())
-    with pytest.raises(DataQualityError, match="users.csv, line 3: bad user_id"):
+    with pytest.raises(DataQualityError, match="users.csv, line 3: bad user_id '7'"):
         quality.validation_gate(spark, deliver(tmp_path / "b", users=[f"{ANN},1", "7,0", "7,1", "7"]), enforce=True)
 
 
@@ -169,10 +225,13 @@ def test_reports_reconcile_only_if_files_and_tables_agree(spark, tmp_path):
     assert '"passed": false' in (tmp_path / "out" / "report_check" / "_verdict.json").read_text()
 
 
-@pytest.mark.parametrize("name", ["reject_reasons", "validation_gate", "csv_layout_audit", "field_error_counts"])
+@pytest.mark.parametrize(
+    "name", ["reject_reasons", "validation_gate", "csv_layout_audit", "field_error_counts", "explain_invalid_fields"]
+)
 def test_audits_give_the_same_on_files_as_on_their_archive(spark, small_dir, tmp_path, name):
     for csv in CSV_FORMATS:
         lines = pq.read_table(f"{small_dir}/{csv.archive}.parquet").to_pandas().sort_values("line_no")
         for file_name, content in lines.groupby("file_name"):
             write_csv(tmp_path / file_name, list(content.line_text), None)
-    assert_matches_sql(getattr(quality, name)(spark, str(tmp_path)), getattr(quality_sql, name.upper()), small_dir)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        assert_matches_sql(getattr(quality, name)(spark, str(tmp_path)), getattr(quality_sql, name.upper()), small_dir)

@@ -5,13 +5,24 @@ import inspect
 import logging
 import os
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tallyvault.errors import JobError
-from tallyvault.plans import csv_jobs, estimates, features, history, learning, merges, nightly, quality, report
+from tallyvault.plans import (
+    csv_jobs,
+    estimates,
+    features,
+    history,
+    learning,
+    merges,
+    nightly,
+    quality,
+    report,
+    warehouse,
+)
 from tallyvault.session import get_session, timed
 from tallyvault.sources.files import Location
 from tallyvault.sources.tables import publish_table
@@ -19,7 +30,7 @@ from tallyvault.streaming import alerts, dimensions, ingest, reports, transactio
 
 log = logging.getLogger(__name__)
 
-BATCH_MODULES = (nightly, report, csv_jobs, features, history, quality, merges, estimates, learning)
+BATCH_MODULES = (nightly, warehouse, report, csv_jobs, features, history, quality, merges, estimates, learning)
 STREAM_MODULES = (ingest, reports, transactions, dimensions, alerts)
 
 
@@ -35,11 +46,11 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable[..., DataFrame]] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyvault", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     base_dir = os.environ.get("BASE_DIR")
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job, data_dir=base_dir)
@@ -62,9 +73,9 @@ def _parsing_of(annotation: object) -> dict[str, object]:
     return {"type": date.fromisoformat if kind is date else kind, "nargs": "+" if many else None}
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] | None = None) -> int:
     """Run a job and return the exit status. A job with no outputs of its own has its result stored under its name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output_dir = options.pop("job"), options.pop("output_dir")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

@@ -102,7 +102,7 @@ class Vocabulary:
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         ids, to_bytes = model["vocab"], _byte_of_letter()
         special = {token["content"]: token["id"] for token in added}
-        by_id = {number: name.translate(to_bytes).encode("latin-1") for name, number in ids.items() if name not in special}
+        by_id = {ids[name]: name.translate(to_bytes).encode("latin-1") for name in ids.keys() - special.keys()}
         by_id |= {number: content.encode() for content, number in special.items()}
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         tokens = [by_id.get(number, b"") for number in range(max(by_id) + 1)]

@@ -51,7 +51,7 @@ class Overlap:
             raise ValueError("a run must be longer than an n-gram")
 
     def measure(self, question: np.ndarray, answer: np.ndarray, region: np.ndarray) -> tuple | None:
-        """The overlaps of both parts and the longest shared run, if they show that the item has leaked into `region`."""
+        """The overlaps of both parts and the longest shared run, if the item has leaked into `region`."""
         shared = np.isin(ngram_hashes(np.concatenate([question, answer]), self.ngram), ngram_hashes(region, self.ngram))
         if not shared.any():
             return None
@@ -78,7 +78,8 @@ def completion_items(benchmark: DataFrame) -> DataFrame:
     text = whole_text()
     lead = F.regexp_extract(text, r"(?s)^(.*[.?!]\s+)\S", 1)
     question = F.when(lead == "", text).otherwise(lead)
-    return benchmark.select("item_id", question.alias("question"), F.substr(text, F.length(question) + 1).alias("answer"))
+    answer = F.substr(text, F.length(question) + 1)
+    return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
 def leaks_in(text: Column, items: DataFrame, overlap: Overlap = Overlap(), shard_words: int = SHARD_WORDS) -> Column:
@@ -95,10 +96,11 @@ def leaks_in(text: Column, items: DataFrame, overlap: Overlap = Overlap(), shard
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """For each row: `doc_id`, whether it is `contaminated`, with how many items, and the figures of the most complete."""
+    """For each row: `doc_id`, whether it is `contaminated`, `n_items`, and the figures of the most complete one."""
     found = docs.select("doc_id", leaks_in(whole_text(), items, overlap).alias("leaks"))
     n_items, best = F.size("leaks").cast("long"), F.get("leaks", 0)
-    figures = [best[name].alias(name) for name in ("item_id", "bm25", "question_overlap", "answer_overlap", "longest_run")]
+    names = ("item_id", "bm25", "question_overlap", "answer_overlap", "longest_run")
+    figures = [best[name].alias(name) for name in names]
     return found.select("doc_id", (n_items > 0).alias("contaminated"), n_items.alias("n_items"), *figures)
 
 
@@ -156,7 +158,8 @@ def _find_leaks(texts: pa.Array, shard: Broadcast, overlap: Overlap) -> list[lis
     for (owner, item), hits in retrieved.items():
         question, answer = (part.view(np.uint64) for part in pairs[item])
         reach = len(question) + len(answer) + 2 * stride
-        first, end = max(min(hits)[0] - reach, words.bounds[owner]), min(max(hits)[0] + 2 * reach, words.bounds[owner + 1])
+        first = max(min(start for start, _ in hits) - reach, words.bounds[owner])
+        end = min(max(start for start, _ in hits) + reach, words.bounds[owner + 1])
         if figures := overlap.measure(question, answer, words.hashes[first:end]):
             leaks[owner].append((*figures, max(score for _, score in hits), item_ids[item]))
     return leaks

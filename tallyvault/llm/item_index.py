@@ -44,7 +44,7 @@ class Statistics:
 
 
 class ItemIndex:
-    """An index of `items`, each given as the word hashes of its non-empty parts.
+    """An index of `items`, each given as the word hashes of its parts, of which the first is not empty.
 
     An item's threshold is the least score that `run` consecutive words of it get, or a whole shorter first part. So a
     query that holds such a run always retrieves the item.
@@ -60,7 +60,8 @@ class ItemIndex:
             words = np.concatenate(parts)
             terms, own_weights = statistics.weights(words)
             codes = np.searchsorted(self._terms[terms], words)
-            self.thresholds[item] = min(_weakest_run(some, own_weights, run) for some in (codes, codes[: len(parts[0])]))
+            first_part = codes[: len(parts[0])]
+            self.thresholds[item] = min(_weakest_run(some, own_weights, run) for some in (codes, first_part))
             keys.append(self._key(terms, item))
             weights.append(own_weights / self.thresholds[item])
         order = np.argsort(np.concatenate(keys))
@@ -103,7 +104,7 @@ class ItemIndex:
         return tuple(map(np.concatenate, zip(*found)))
 
     def _advance(self, cursors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-        """Move each row's sorted cursors past its pivot, and return the pivot's score, or 0 if its blocks rule it out."""
+        """Move each row's sorted cursors past its pivot. Returns the pivot's score, or 0 if its blocks rule it out."""
         is_behind = cursors < (pivots[:, None] + 1) << 32
         n_behind = np.count_nonzero(is_behind, axis=1)
         rows, firsts = np.repeat(np.arange(len(pivots)), n_behind), offsets_of(n_behind)[:-1]
@@ -123,6 +124,6 @@ class ItemIndex:
 
 
 def _weakest_run(codes: np.ndarray, weights: np.ndarray, run: int) -> float:
-    """The least sum of the `weights` of the distinct terms in `run` consecutive `codes`, or in all if they are fewer."""
+    """The least sum of the `weights` of the distinct terms in `run` consecutive `codes`, or in all, if fewer."""
     windows = np.sort(sliding_window_view(codes, min(run, len(codes))), axis=1)
     return (weights[windows] * (np.diff(windows, prepend=-1) != 0)).sum(axis=1).min()

@@ -1,4 +1,4 @@
-"""The licence notices that are looked for. Braces mark the key phrases that a text must have; the rest adds to its score."""
+"""Licence notices. Braces mark the key phrases that a text must have; the other words add to its score."""
 
 from typing import NamedTuple
 

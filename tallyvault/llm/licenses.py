@@ -77,7 +77,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
 
 
 def summarise(scanned: DataFrame) -> DataFrame:
-    """Flatten a scan: the number and range of places of the base phrases, their labels, all labels, and the best score."""
+    """Flatten a scan: the base phrases' number, range of places and labels, then all labels and the best score."""
     notices = F.col("notices")
     base = F.filter(notices, lambda notice: notice["is_base"])
 
@@ -162,4 +162,5 @@ def _coverage() -> Column:
     def total(weights: Column) -> Column:
         return F.aggregate(weights["idf"], F.lit(0.0), lambda so_far, idf: so_far + idf)
 
-    return total(F.filter("weights", lambda weight: F.array_contains("around", weight["word"]))) / total(F.col("weights"))
+    present = F.filter("weights", lambda weight: F.array_contains("around", weight["word"]))
+    return total(present) / total(F.col("weights"))

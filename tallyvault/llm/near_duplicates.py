@@ -127,7 +127,9 @@ def _inverted_lists(nodes: DataFrame, similarity: Similarity, scratch: Scratch)
     )
 
 
-def _members(texts: DataFrame, nodes: DataFrame, lists: DataFrame, similarity: Similarity, cell_nodes: int) -> DataFrame:
+def _members(
+    texts: DataFrame, nodes: DataFrame, lists: DataFrame, similarity: Similarity, cell_nodes: int
+) -> DataFrame:
     """The nodes that share a list, with their family's `hub`, their `shingles`, and the `load` they put on a cell."""
     hubs = lists.groupBy("value").agg(F.max(F.struct("centrality", "node")).alias("hub"), F.count("*").alias("length"))
     homes = (
@@ -183,7 +185,8 @@ def _link_the_rest(
     placed = scratch.store(members.join(cores, "node", "left").select("node", "load", family.alias("family")))
     # Of two families the smaller visits the larger, which is the order of these structs.
     home = F.struct("cells", "family").alias("home")
-    homes = scratch.store(salted_join(placed, placed.groupBy("family").agg(_cell_count()), "family").select("node", home))
+    sizes = placed.groupBy("family").agg(_cell_count())
+    homes = scratch.store(salted_join(placed, sizes, "family").select("node", home))
 
     listed = lists.drop("centrality").join(homes, "node")
     hosts = listed.select("value", F.col("home").alias("host")).distinct()
@@ -209,5 +212,6 @@ def _compare(residents: DataFrame, visitors: DataFrame, similarity: Similarity)
     columns = [F.struct("family", "place").alias("cell"), "connected", "node", "shingles"]
     seats = residents.select(*columns, F.lit(False).alias("is_visitor")).union(visitors.select(*columns, F.lit(True)))
     # A fixed number of tasks, as the work in a cell is much greater than its size in bytes suggests.
-    cells = seats.repartition(shuffle_width(seats.sparkSession), "cell").sortWithinPartitions("cell", "is_visitor", "node")
-    return map_batches(cells, partial(link_cells, similarity=similarity), "node long, other long")
+    cells = seats.repartition(shuffle_width(seats.sparkSession), "cell")
+    in_order = cells.sortWithinPartitions("cell", "is_visitor", "node")
+    return map_batches(in_order, partial(link_cells, similarity=similarity), "node long, other long")

@@ -12,13 +12,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvault.llm.documents import whole_text
 from tallyvault.llm.tasks import text_function
 from tallyvault.llm.words import Words, ngram_hashes
 from tallyvault.operators.skew import salted_join
+from tallyvault.sources.shipping import ship_package
 
 ACCEPT_FROM = 0.7
 
@@ -69,7 +70,7 @@ def _measure(texts: pa.Array) -> pa.Array:
 
 @dataclass(frozen=True)
 class Gaussian:
-    """A class: its `mean`, the inverse of its covariance's Cholesky factor, and its log prior less half the log determinant."""
+    """A class: `whitening` is the inverse Cholesky factor, `offset` the log prior less half the log determinant."""
 
     mean: np.ndarray
     whitening: np.ndarray
@@ -98,6 +99,7 @@ class Discriminant:
             log_odds = self.good.log_density(matrix) - self.poor.log_density(matrix)
             return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
 
+        ship_package(SparkSession.active())
         return F.arrow_udf(chance, "double")(points)
 
 

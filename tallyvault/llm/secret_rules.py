@@ -7,7 +7,7 @@ from dataclasses import astuple, dataclass
 
 @dataclass(frozen=True)
 class Rule:
-    """A secret is `group` of a leftmost, non-overlapping match of `pattern`, if it has at least `min_length` characters."""
+    """A secret is `group` of a leftmost, non-overlapping match of `pattern`, from `min_length` characters on."""
 
     kind: str
     pattern: str

@@ -99,7 +99,8 @@ class Cell:
         codes = np.minimum(np.searchsorted(self._values, shingles), len(self._values) - 1)
         present = np.flatnonzero(self._values[codes] == shingles)
         self._places[codes[present]] = present
-        waiting = self._by_estimate(np.flatnonzero(100 * np.minimum(sizes, size) >= percent * np.maximum(sizes, size)), size)
+        alike_in_size = np.flatnonzero(100 * np.minimum(sizes, size) >= percent * np.maximum(sizes, size))
+        waiting = self._by_estimate(alike_in_size, size)
         linked, step = {}, 4
         while len(waiting):
             tried, waiting, step = waiting[:step], waiting[step:], step * 8

@@ -8,9 +8,10 @@ import pytest
 
 from tallyvault.llm import jobs, near_duplicates
 from tallyvault.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from tallyvault.llm.near_duplicates_sql import NEAR_DUPLICATE_GROUPS
 from tallyvault.llm.sketch_cells import Cell, Similarity
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows
 
 
 def brute_force(rows) -> list[tuple]:
@@ -35,7 +36,9 @@ def edited(text: str, edits: int, seed: int) -> str:
 
 
 def test_sample_documents(spark, small_dir, sample_rows):
-    assert_same_rows(jobs.near_duplicates(spark, small_dir), brute_force(sample_rows))
+    groups = jobs.near_duplicates(spark, small_dir)
+    assert_same_rows(groups, brute_force(sample_rows))
+    assert_matches_sql(groups, NEAR_DUPLICATE_GROUPS, small_dir)
 
 
 def test_crowds_chains_boilerplate_and_the_exact_threshold(spark, as_if_large):

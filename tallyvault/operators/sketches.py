@@ -25,10 +25,10 @@ def _user_sketch() -> Column:
     return F.theta_sketch_agg(F.xxhash64("user_id"), SKETCH_SIZE_LOG2)
 
 
-def estimated_report(sums: DataFrame) -> DataFrame:
-    """Exact `sum_amount` and estimated distinct users per category, from sums in which a user may come many times."""
-    return sums.groupBy(CATEGORY).agg(
-        F.sum("sum_amount").alias("sum_amount"), F.theta_sketch_estimate(_user_sketch()).alias("approx_users")
+def estimated_report(counted: DataFrame, amount: str = AMOUNT) -> DataFrame:
+    """Exact `sum_amount` and estimated distinct users per category, from transactions or from sums of them."""
+    return counted.groupBy(CATEGORY).agg(
+        F.sum(amount).alias("sum_amount"), F.theta_sketch_estimate(_user_sketch()).alias("approx_users")
     )
 
 

@@ -16,7 +16,7 @@ from tallyvault.sources.tables import publish_table, read_report_inputs, read_ta
 def approx_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report with exact sums and estimated distinct users, for when the sets of users are too large."""
     transactions, users = read_report_inputs(spark, data_dir)
-    return sketches.estimated_report(of_active_users(user_sums(transactions), users))
+    return sketches.estimated_report(of_active_users(user_sums(transactions), users), "sum_amount")
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:

@@ -75,7 +75,7 @@ def _groups(docs: DataFrame, similarity: Similarity, cell_nodes: int) -> DataFra
     )
     lists = _inverted_lists(nodes, similarity, scratch)
     members = scratch.store(_members(texts, nodes, lists, similarity, cell_nodes))
-    pivot_links = scratch.store(_link_with_pivots(members, similarity))
+    pivot_links = scratch.store(_link_with_pivots(members, similarity, scratch))
     other_links = _link_the_rest(members, pivot_links, lists, similarity, scratch)
     labels = component_labels(pivot_links.union(other_links), scratch)
 
@@ -162,17 +162,20 @@ def _each_cell_below(end: Column) -> Column:
     return F.explode(F.when(end > 0, F.sequence(F.lit(0), end - 1)))
 
 
-def _link_with_pivots(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _link_with_pivots(members: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """The links between the members of each family of several cells and the family's pivots."""
-    crowded = members.groupBy("hub").agg(_cell_count()).where(F.col("cells") > 1)
     chosen = F.array(F.max_by("node", F.struct("centrality", "node")), F.min_by("node", F.xxhash64("node")))
-    crowd = salted_join(members, crowded, "hub").withColumns({"family": F.col("hub"), "connected": F.lit(False)})
-    pivots = (
-        crowd.groupBy("hub", F.pmod(F.hash("node"), F.lit(PIVOTS)))
-        .agg(F.array_distinct(chosen).alias("chosen"))
-        .select(F.explode("chosen").alias("node"))
+    crowded = scratch.store(
+        members.groupBy("hub", F.pmod(F.hash("node"), F.lit(PIVOTS)))
+        .agg(F.sum("load").alias("load"), chosen.alias("chosen"))
+        .groupBy("hub")
+        .agg(_cell_count(), F.array_distinct(F.flatten(F.collect_list("chosen"))).alias("pivots"))
+        .where(F.col("cells") > 1)
+        .withColumns({"family": F.col("hub"), "connected": F.lit(False)})
     )
-    residents = crowd.join(pivots, "node").withColumn("place", _each_cell_below(F.col("cells")))
+    pivots = crowded.withColumn("node", F.explode("pivots")).join(members.select("node", "shingles"), "node")
+    crowd = salted_join(members, crowded.drop("pivots"), "hub")
+    residents = pivots.withColumn("place", _each_cell_below(F.col("cells")))
     return _compare(residents, crowd.withColumn("place", _own_cell()), similarity)
 
 

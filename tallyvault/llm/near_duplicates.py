@@ -64,9 +64,23 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _groups(docs: DataFrame, similarity: Similarity, cell_nodes: int) -> DataFrame:
     """For each row: `row_key`, `n_shingles`, the key of its group's `keeper`, and that one's id as `component_id`."""
-    scratch, texts = Scratch(docs.sparkSession), keyed_texts(docs)
+    lasting, texts = Scratch(docs.sparkSession), keyed_texts(docs)
     profile_columns = f"row_key {ROW_KEY}, n_shingles long, digest binary, sketch array<long>"
-    profiles = scratch.store(map_pieces(texts, partial(_profile, similarity=similarity), profile_columns))
+    profiles = lasting.store(map_pieces(texts, partial(_profile, similarity=similarity), profile_columns))
+    with Scratch(docs.sparkSession) as scratch:
+        labelled = lasting.store(_label_sets(texts, profiles, similarity, cell_nodes, scratch))
+    keepers = labelled.groupBy("label").agg(_first_row().alias("keeper"))
+    keeper_of_set = salted_join(labelled, keepers, "label").select("digest", "keeper")
+    keeper = F.coalesce("keeper", "row_key")
+    return salted_join(profiles, keeper_of_set, "digest", "left").select(
+        "row_key", "n_shingles", keeper.alias("keeper"), keeper["doc_id"].alias("component_id")
+    )
+
+
+def _label_sets(
+    texts: DataFrame, profiles: DataFrame, similarity: Similarity, cell_nodes: int, scratch: Scratch
+) -> DataFrame:
+    """For each set that several rows have or that has a link: its `digest`, first `row_key` and component's `label`."""
     nodes = scratch.store(
         profiles.where(F.col("n_shingles") > 0)
         .groupBy("digest")
@@ -77,19 +91,11 @@ def _groups(docs: DataFrame, similarity: Similarity, cell_nodes: int) -> DataFra
     members = scratch.store(_members(texts, nodes, lists, similarity, cell_nodes))
     pivot_links = scratch.store(_link_with_pivots(members, similarity, scratch))
     other_links = _link_the_rest(members, pivot_links, lists, similarity, scratch)
-    labels = component_labels(pivot_links.union(other_links), scratch)
-
-    labelled = scratch.store(
-        nodes.join(labels, "node", "left")
+    return (
+        nodes.join(component_labels(pivot_links.union(other_links), scratch), "node", "left")
         .where(F.col("label").isNotNull() | (F.col("copies") > 1))
         .select("digest", "row_key", F.coalesce("label", "node").alias("label"))
     )
-    keepers = labelled.groupBy("label").agg(_first_row().alias("keeper"))
-    keeper_of_set = salted_join(labelled, keepers, "label").select("digest", "keeper")
-    keeper = F.coalesce("keeper", "row_key")
-    return salted_join(profiles, keeper_of_set, "digest", "left").select(
-        "row_key", "n_shingles", keeper.alias("keeper"), keeper["doc_id"].alias("component_id")
-    )
 
 
 def _first_row() -> Column:

@@ -7,6 +7,7 @@ corpus has never meets in one task.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 
@@ -37,9 +38,9 @@ def remove_repeats(
     """For each row: `doc_id`, its `text` without repeats, and what was `removed`.
 
     That is an array of spans from `start` to the exclusive `end`, in code points of the original text, each with the
-    document in which its first unit is kept, `kept_in`. A span takes the white space after it along.
-    The text is hashed by each kind of `units`. A stretch of consecutive repeated units goes if it has at least
-    `min_words` words, so that short phrases, which repeat by chance, stay; 1 removes every repeat.
+    document in which most of it is kept, `kept_in`. A span takes the white space after it along. The text is hashed
+    by each kind of `units`. A stretch of consecutive repeated units goes if one document keeps at least `min_words`
+    of its words, so that short phrases, which repeat and meet by chance, stay; 1 removes every repeat.
 
     Occurrences rank by `rank`, such as a crawl date, then by `doc_id`, both with nulls last, and then by position, so
     a repeat within one document goes too. Null and empty texts come back empty. Rows equal in id and text are one
@@ -73,7 +74,7 @@ def remove_repeats(
             F.sum("n_words").alias("n_words"),
         )
         .where(F.col("n_words") >= min_words)
-        .select("row_key", F.sort_array("repeats").alias("repeats"))
+        .drop("n_words")
     )
     return map_pieces(salted_join(texts, repeats, "row_key", "left"), partial(_cut, min_words=min_words), _CLEANED)
 
@@ -97,22 +98,31 @@ def _hash_units(piece: pa.RecordBatch, units: Sequence[str]) -> dict:
     }
 
 
-def _stretches(repeats: list[dict], min_words: int) -> list[list]:
-    """Join sorted units that touch into [first word, end word, keeper of the first unit], and keep the long ones."""
-    stretches = []
-    for unit in repeats:
-        end = unit["first_word"] + unit["n_words"]
-        if stretches and unit["first_word"] <= stretches[-1][1]:
-            stretches[-1][1] = max(stretches[-1][1], end)
-        else:
-            stretches.append([unit["first_word"], end, unit["doc_id"]])
-    return [stretch for stretch in stretches if stretch[1] - stretch[0] >= min_words]
+def _stretches(repeats: pa.Array, min_words: int) -> dict[int, list[tuple]]:
+    """By row: the stretches of touching repeats that go, as first word, end word and the document that has most."""
+    firsts, sizes, keepers = repeats.flatten().flatten()
+    # With the row above the word's place, the units of all rows lie on one line.
+    starts = np.repeat(np.arange(len(repeats)) << 32, repeats.value_lengths().fill_null(0)) + firsts.to_numpy()
+    order = np.lexsort((-sizes.to_numpy(), starts))
+    starts, ends = starts[order], np.maximum.accumulate((starts + sizes.to_numpy())[order])
+    end_before = np.append(-1, ends)[:-1]
+    heads, stretch = np.flatnonzero(starts > end_before), np.cumsum(starts > end_before)
+
+    keeper_codes = keepers.dictionary_encode(null_encoding="encode").indices.to_numpy()[order]
+    _, source = np.unique(stretch << 32 | keeper_codes, return_inverse=True)
+    from_same_source = np.bincount(source, ends - np.maximum(starts, end_before))[source]
+    main_units, tails = np.lexsort((-from_same_source, stretch))[heads], np.append(heads, len(starts))[1:] - 1
+    by_row = defaultdict(list)
+    for head, tail, main in np.column_stack([heads, tails, main_units])[from_same_source[main_units] >= min_words]:
+        row, first = divmod(int(starts[head]), 1 << 32)
+        by_row[row].append((first, first + int(ends[tail] - starts[head]), keepers[order[main]].as_py()))
+    return by_row
 
 
 def _cut(piece: pa.RecordBatch, min_words: int) -> dict:
     texts, removed = piece["text"].to_pylist(), [[] for _ in range(len(piece))]
-    stretches = [_stretches(repeats or [], min_words) for repeats in piece["repeats"].to_pylist()]
-    rows = np.flatnonzero([bool(own) for own in stretches])
+    stretches = _stretches(piece["repeats"], min_words)
+    rows = np.fromiter(stretches, np.int64)
     words = Words(piece["text"].take(rows), loose=True)
     starts, origins = (code_points_before(words.raw, places) for places in (words.starts, words.offsets))
     for number, row in enumerate(rows):

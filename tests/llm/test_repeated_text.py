@@ -46,7 +46,8 @@ def test_long_passages_go_wherever_they_stand_and_short_phrases_stay(spark):
         (1, f"See also.\n{passage}\n{prose(11, 30)}"),
         (2, f"😀 {prose(12, 30)}\n{passage}\n{prose(13, 4)}\nSee also."),
         (3, f"{prose(14, 8)}. {passage} {prose(15, 8)}"),
-        (4, f"See also.\n{prose(16, 40)}"),
+        (4, f"See also.\n{prose(16, 40)}\n{prose(17, 15)}"),
+        (5, f"{prose(17, 15)}\n{prose(0, 11)}."),
     ]
     cleaned = {row.doc_id: row for row in remove_repeats(documents(spark, rows)).collect()}
     for doc_id, text in rows:

@@ -101,7 +101,9 @@ class Ledger:
             .groupBy(hot_blobs.key)
             .agg(F.transform(ordered, finding).alias(column))
         )
-        joined = hot_blobs.join(rows, findings, [hot_blobs.key], "left").drop(hot_blobs.key)
+        # Stored, the few blobs with findings have a known size, and Spark is free to split the other side's skew.
+        stored = Scratch(rows.sparkSession).store(findings)
+        joined = hot_blobs.join(rows, stored, [hot_blobs.key], "left").drop(hot_blobs.key)
         return joined.withColumn(column, F.coalesce(column, F.array()))
 
 

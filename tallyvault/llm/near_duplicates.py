@@ -5,6 +5,7 @@
    out of its longest lists, which are those of boilerplate, and still meet every partner in another.
 3. No list is expanded into pairs. Each node joins the *family* of the most central node in its lists, and families
    are cut into *cells* of bounded size. A node visits the cells of any other family that it shares a list with.
+   A cell with many visitors is copied into *lanes*, each of which receives a bounded share of them.
 4. Inside a cell, the sketch of each pair's union estimates their similarity, the full sets decide it, and only links
    that join two groups come out.
 5. A family of more than one cell is first compared with a few of its members. All who link with these are connected
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyvault.llm.documents import ROW_KEY, keyed_texts, row_key
-from tallyvault.llm.sketch_cells import Similarity, link_cells
+from tallyvault.llm.sketch_cells import Similarity, link_lanes
 from tallyvault.llm.tasks import map_batches, map_pieces
 from tallyvault.llm.words import offsets_of
 from tallyvault.operators.components import component_labels
@@ -30,7 +31,7 @@ from tallyvault.operators.skew import HotKeys, salted_join
 from tallyvault.session import shuffle_width
 from tallyvault.sources.scratch import Scratch
 
-# A cell is full with this many nodes or this many shingles.
+# A cell is full with this many nodes or this many shingles. A lane takes as many visitors as a cell has nodes.
 CELL_NODES = 512
 CELL_SHINGLES = 1 << 20
 
@@ -90,7 +91,8 @@ def _label_sets(
     lists = _inverted_lists(nodes, similarity, scratch)
     members = scratch.store(_members(texts, nodes, lists, similarity, cell_nodes))
     pivot_links = scratch.store(_link_with_pivots(members, similarity, scratch))
-    other_links = _link_the_rest(members, pivot_links, lists, similarity, scratch)
+    homes, visits = _plan_visits(members, pivot_links, lists, scratch)
+    other_links = _link_in_lanes(members, homes, visits, similarity, cell_nodes, scratch)
     return (
         nodes.join(component_labels(pivot_links.union(other_links), scratch), "node", "left")
         .where(F.col("label").isNotNull() | (F.col("copies") > 1))
@@ -164,7 +166,7 @@ def _own_cell() -> Column:
     return F.pmod(F.xxhash64("node"), F.col("cells"))
 
 
-def _each_cell_below(end: Column) -> Column:
+def _each_below(end: Column) -> Column:
     return F.explode(F.when(end > 0, F.sequence(F.lit(0), end - 1)))
 
 
@@ -177,18 +179,18 @@ def _link_with_pivots(members: DataFrame, similarity: Similarity, scratch: Scrat
         .groupBy("hub")
         .agg(_cell_count(), F.array_distinct(F.flatten(F.collect_list("chosen"))).alias("pivots"))
         .where(F.col("cells") > 1)
-        .withColumns({"family": F.col("hub"), "connected": F.lit(False)})
+        .withColumns({"cell": F.col("hub"), "connected": F.lit(False)})
     )
     pivots = crowded.withColumn("node", F.explode("pivots")).join(members.select("node", "shingles"), "node")
     crowd = salted_join(members, crowded.drop("pivots"), "hub")
-    residents = pivots.withColumn("place", _each_cell_below(F.col("cells")))
-    return _compare(residents, crowd.withColumn("place", _own_cell()), similarity)
+    residents = pivots.withColumn("lane", _each_below(F.col("cells")))
+    return _compare(residents, crowd.withColumn("lane", _own_cell()), similarity)
 
 
-def _link_the_rest(
-    members: DataFrame, pivot_links: DataFrame, lists: DataFrame, similarity: Similarity, scratch: Scratch
-) -> DataFrame:
-    """Enough links to connect every linked pair that shares a list and is not connected through a pivot."""
+def _plan_visits(
+    members: DataFrame, pivot_links: DataFrame, lists: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Each node's own `cell` and those it visits, so that all who share a list meet, unless a pivot connects them."""
     cores = pivot_links.groupBy("node").agg(F.min("other").alias("core"))
     family = F.struct(F.col("core").isNotNull().alias("connected"), F.coalesce("core", "hub").alias("hub"))
     placed = scratch.store(members.join(cores, "node", "left").select("node", "load", family.alias("family")))
@@ -205,22 +207,34 @@ def _link_the_rest(
         .where(F.col("host") > F.col("home"))
         .select("node", "host.*")
         .distinct()
-        .withColumn("place", _each_cell_below(F.col("cells")))
+        .withColumn("place", _each_below(F.col("cells")))
     )
     at_home = homes.select("node", "home.*")
-    next_door = at_home.where(~F.col("family.connected")).withColumn("place", _each_cell_below(_own_cell()))
-    residents, visitors = (
-        seats.join(members.select("node", "shingles"), "node").withColumn("connected", F.col("family.connected"))
-        for seats in (at_home.withColumn("place", _own_cell()), abroad.unionByName(next_door))
-    )
-    return _compare(residents, visitors, similarity)
+    next_door = at_home.where(~F.col("family.connected")).withColumn("place", _each_below(_own_cell()))
+    cell = F.struct("family", "place").alias("cell")
+    visits = scratch.store(abroad.unionByName(next_door).select("node", cell))
+    return at_home.withColumn("place", _own_cell()).select("node", cell), visits
+
+
+def _link_in_lanes(
+    members: DataFrame, homes: DataFrame, visits: DataFrame, similarity: Similarity, cell_nodes: int, scratch: Scratch
+) -> DataFrame:
+    """The links within each cell and with its visitors. A connected cell that nobody visits needs no lane at all."""
+    lanes = scratch.store(visits.groupBy("cell").agg(F.ceil(F.count("*") / cell_nodes).alias("lanes")))
+    connected = F.col("cell.family.connected")
+    each_lane = _each_below(F.coalesce("lanes", (~connected).cast("long")))
+    residents = homes.join(lanes, "cell", "left").withColumn("lane", each_lane)
+    visitors = salted_join(visits, lanes, "cell").withColumn("lane", F.pmod(F.hash("node"), F.col("lanes")))
+    sets = members.select("node", "shingles")
+    with_sets = [side.withColumn("connected", connected).join(sets, "node") for side in (residents, visitors)]
+    return _compare(*with_sets, similarity)
 
 
 def _compare(residents: DataFrame, visitors: DataFrame, similarity: Similarity) -> DataFrame:
-    """Bring each cell, a `place` in a `family`, together and return its links as (`node`, `other`)."""
-    columns = [F.struct("family", "place").alias("cell"), "connected", "node", "shingles"]
+    """Bring each `lane` of each `cell` together and return its links as (`node`, `other`)."""
+    columns = [F.struct("cell", "lane").alias("lane"), "connected", "node", "shingles"]
     seats = residents.select(*columns, F.lit(False).alias("is_visitor")).union(visitors.select(*columns, F.lit(True)))
-    # A fixed number of tasks, as the work in a cell is much greater than its size in bytes suggests.
-    cells = seats.repartition(shuffle_width(seats.sparkSession), "cell")
-    in_order = cells.sortWithinPartitions("cell", "is_visitor", "node")
-    return map_batches(in_order, partial(link_cells, similarity=similarity), "node long, other long")
+    # A fixed number of tasks, as the work in a lane is much greater than its size in bytes suggests.
+    lanes = seats.repartition(shuffle_width(seats.sparkSession), "lane")
+    in_order = lanes.sortWithinPartitions("lane", "is_visitor", "node")
+    return map_batches(in_order, partial(link_lanes, similarity=similarity), "node long, other long")

@@ -12,9 +12,6 @@ import pyarrow as pa
 
 from tallyvault.llm.words import Words, ngram_hashes, offsets_of
 
-# A cell reports its links after this many visitors, so that any number of them can stream past it.
-VISITORS_AT_ONCE = 1024
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -125,13 +122,13 @@ class Cell:
         return residents[passed[np.argsort(-agreement[passed])]]
 
 
-def link_cells(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[dict]:
-    """Links that span the groups of each `cell`, from rows sorted by cell and with the residents first."""
+def link_lanes(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[dict]:
+    """Links that span the groups in each `lane` of a cell, from rows sorted by lane and with the residents first."""
     rows = (
-        (cell, is_visitor, connected, node, np.frombuffer(shingles.as_py(), np.int64))
+        (lane, is_visitor, connected, node, np.frombuffer(shingles.as_py(), np.int64))
         for batch in batches
-        for cell, is_visitor, connected, node, shingles in zip(
-            *[batch[name].to_pylist() for name in ("cell", "is_visitor", "connected", "node")], batch["shingles"]
+        for lane, is_visitor, connected, node, shingles in zip(
+            *[batch[name].to_pylist() for name in ("lane", "is_visitor", "connected", "node")], batch["shingles"]
         )
     )
     links = (link for _, own_rows in groupby(rows, itemgetter(0)) for link in _links_of(own_rows, similarity))
@@ -140,13 +137,13 @@ def link_cells(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Ite
 
 
 def _links_of(rows: Iterator[tuple], similarity: Similarity) -> Iterator[tuple[int, int]]:
+    """Only the residents' sets are held; the visitors stream past them."""
     cell = None
     for is_visitor, members in groupby(rows, itemgetter(1)):
         if not is_visitor:
             _, _, connected, nodes, sets = zip(*members)
             cell = Cell(nodes, sets, similarity, connected[0])
         elif cell is not None:
-            for _, some in groupby(enumerate(members), lambda numbered: numbered[0] // VISITORS_AT_ONCE):
-                yield from cell.visitor_links(member[3:] for _, member in some)
+            yield from cell.visitor_links(member[3:] for member in members)
     if cell is not None:
         yield from cell.resident_links()

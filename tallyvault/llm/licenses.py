@@ -25,7 +25,8 @@ from tallyvault.llm.license_templates import TEMPLATES, Template
 # Everything in ASCII but digits and lower-case letters separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-INDEXED_WORDS = 3
+# A template has at most this many postings, of words that at most so many times more files have than its rarest.
+INDEXED_WORDS, TIMES_COMMONER = 3, 16
 
 # How many words a later key phrase may stand from its place in the template.
 SLACK = 8
@@ -127,6 +128,8 @@ def _index(
     postings, definitions = [], []
     for number, (template, (words, phrases)) in enumerate(zip(templates, parsed)):
         rarest = sorted(phrases[0], key=lambda place: -rarity[words[place]])[:INDEXED_WORDS]
+        least_rarity = rarity[words[rarest[0]]] - math.log(TIMES_COMMONER)
+        rarest = [place for place in rarest if rarity[words[place]] >= least_rarity]
         postings += [
             {"word": words[place], "template": number, "offset": place, "extent": len(words), "vote": 1 << bit}
             for bit, place in enumerate(rarest)

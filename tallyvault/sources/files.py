@@ -5,12 +5,17 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    """By its whole name, which takes one call to the JVM instead of one for each package."""
+    return getattr(spark._jvm, name)
+
+
 class Location:
     """A path on a Hadoop file system. `str()` gives the form that Spark's readers and writers take."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._path = _java_class(spark, "org.apache.hadoop.fs.Path")(str(path))
         self._text = self._path.toString()
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -22,7 +27,7 @@ class Location:
 
     def resolve(self, path: str) -> "Location":
         """`path` itself if it is absolute, and otherwise taken from this folder."""
-        return Location(self.spark, self.spark._jvm.org.apache.hadoop.fs.Path(self._path, path).toString())
+        return Location(self.spark, _java_class(self.spark, "org.apache.hadoop.fs.Path")(self._path, path).toString())
 
     @property
     def name(self) -> str:
@@ -69,6 +74,17 @@ class Location:
         finally:
             stream.close()
 
+    def parquet_columns(self) -> list[str]:
+        """The column names in the footer of this Parquet file."""
+        input_file = _java_class(self.spark, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        file = input_file.fromPath(self._path, self.spark._jsparkSession.sessionState().newHadoopConf())
+        reader = _java_class(self.spark, "org.apache.parquet.hadoop.ParquetFileReader").open(file)
+        try:
+            schema = reader.getFileMetaData().getSchema()
+            return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
+        finally:
+            reader.close()
+
     def create_bytes(self, content: bytes) -> None:
         stream = self._fs.create(self._path, False)
         try:

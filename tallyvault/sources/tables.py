@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,25 +21,31 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, which is one Parquet file or a folder of them, with its declared schema."""
-    require_columns(spark, data_dir, name)
-    schema = TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
-
-
-def require_columns(spark: SparkSession, data_dir: str, name: str) -> None:
-    """Raise a `SchemaError` if the table lacks a declared column, which Spark would silently fill with nulls.
+    """An input table, which is one Parquet file or a folder of them, with its declared schema.
 
+    Raises a `SchemaError` if the table lacks a declared column, which Spark would silently fill with nulls.
     A folder that has no files yet passes. A column of the wrong type fails by itself when it is read.
     """
+    schema, path = TABLES[name], table_path(data_dir, name)
     try:
-        stored = {column.lower() for column in spark.read.parquet(table_path(data_dir, name)).columns}
+        table = spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return
         raise SchemaError(f"{name} cannot be read ({error.getCondition()})") from error
-    if missing := [column for column in TABLES[name].names if column not in stored]:
-        raise SchemaError(f"{name} has no column {', '.join(missing)}")
+    if _first_file_lacks_columns(table):
+        # They may be partition columns. Spark's inference knows, at the price of a job and a second listing.
+        stored = {column.lower() for column in spark.read.parquet(path).columns}
+        if missing := [column for column in schema.names if column not in stored]:
+            raise SchemaError(f"{name} has no column {', '.join(missing)}")
+    return table.select(*schema.names)
+
+
+def _first_file_lacks_columns(table: DataFrame) -> bool:
+    # The listing stays in the JVM, as it may be long.
+    files = table._jdf.inputFiles()
+    if not len(files):
+        return False
+    stored = Location(table.sparkSession, unquote(files[0])).parquet_columns()
+    return not set(table.columns) <= set(stored)
 
 
 def read_report_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

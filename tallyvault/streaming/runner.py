@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tallyvault.schemas import TABLES
 from tallyvault.session import default_settings
 from tallyvault.sources.files import Location
-from tallyvault.sources.tables import require_columns, table_path
+from tallyvault.sources.tables import read_table, table_path
 
 FILES_PER_BATCH = 1_000
 
@@ -30,7 +30,8 @@ def file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
 def watch_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """The files of an input table, present and future, as a stream with the declared schema."""
     if Location(spark, table_path(data_dir, name)).exists():
-        require_columns(spark, data_dir, name)
+        # Fails if the files that are there lack a column.
+        read_table(spark, data_dir, name)
     # Given as a glob, the table may also be a single file. A plain path would have to be a folder.
     glob = table_path(data_dir, "{" + name + "}")
     return file_reader(spark, files_per_batch).schema(TABLES[name]).parquet(glob)

@@ -14,7 +14,7 @@ from tallyvault.plans.report import category_report
 from tallyvault.schemas import schema_of
 from tallyvault.sources.files import Location
 from tallyvault.sources.scratch import Scratch, shared_folder
-from tallyvault.sources.tables import publish_table, publishing
+from tallyvault.sources.tables import publish_table, publishing, read_table
 from tallyvault.sources.versioned import KEEP_VERSIONS_SETTING, VersionedTable, read_versioned
 from tallyvault.streaming.reports import stream_category_report
 from tests.support import SimulatedStop, assert_same_rows, day, frame, settings, write_tables
@@ -110,6 +110,23 @@ def test_a_missing_column_fails_the_job(spark, small_dir, tmp_path, job):
         job(spark, write_tables(tmp_path, bank_users=[]))
 
 
+def test_checking_the_columns_of_a_table_starts_no_job(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "100% odd é+name", bank_users=[("ann", True)])
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "column check")
+    users = read_table(spark, data_dir, "bank_users")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert_same_rows(users, [("ann", True)])
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("column check") == []
+
+
+def test_a_column_may_be_a_partition_column_but_the_table_must_exist(spark, small_dir, tmp_path):
+    users = read_table(spark, small_dir, "bank_users")
+    users.write.partitionBy("is_active").parquet(f"{tmp_path}/bank_users.parquet")
+    assert_same_rows(read_table(spark, str(tmp_path), "bank_users"), users)
+    with pytest.raises(SchemaError, match="user_feed cannot be read"):
+        read_table(spark, str(tmp_path), "user_feed")
+
+
 def test_scratch_lies_in_the_shared_folder_and_goes_with_its_block(spark):
     with Scratch(spark) as scratch:
         assert scratch.store(spark.range(3)).count() == 3

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from functools import partial
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 from tallyvault.llm.documents import whole_text
 from tallyvault.llm.secret_rules import RULES, Rule
 from tallyvault.llm.tasks import map_pieces, text_function
+from tallyvault.llm.words import utf8_of
 from tallyvault.operators.joins import unused_name
 from tallyvault.operators.skew import HotKeys
 from tallyvault.sources.files import Location
@@ -81,7 +83,8 @@ class Ledger:
             unseen = scratch.store(unseen.where(F.size("rules") > 0))
             if unseen.isEmpty():
                 return
-            contents = versions.select(blob_of(whole_text()).alias("blob"), whole_text().alias("text"))
+            packed = text_function(_pack, "binary", whole_text())
+            contents = versions.select(blob_of(whole_text()).alias("blob"), packed.alias("text"))
             # Copies are combined before the shuffle. If few blobs are unseen, Spark moves the semi join ahead of that.
             wanted = contents.dropDuplicates(["blob"]).join(unseen, "blob", "left_semi").join(unseen, "blob")
             self._table.append(map_pieces(wanted, partial(_scan_blobs, rules=self._rules), _ENTRIES))
@@ -107,10 +110,16 @@ class Ledger:
         return joined.withColumn(column, F.coalesce(column, F.array()))
 
 
+def _pack(texts: pa.Array) -> list[bytes]:
+    """Texts are nearly all of the shuffle, and its own codec, which a job cannot choose, does little for prose."""
+    return list(map(zstandard.ZstdCompressor(level=1).compress, utf8_of(texts)))
+
+
 def _scan_blobs(piece: pa.RecordBatch, rules: dict[str, Rule]) -> dict:
+    texts = (raw.decode() for raw in map(zstandard.ZstdDecompressor().decompress, piece["text"].to_pylist()))
     found = [
         [(version, *span) for version in versions for span in rules[version].spans(text)]
-        for text, versions in zip(piece["text"].to_pylist(), piece["rules"].to_pylist())
+        for text, versions in zip(texts, piece["rules"].to_pylist())
     ]
     return {"blob": piece["blob"], "rules": piece["rules"], "found": found}
 

@@ -1,7 +1,8 @@
 """Finding the items of a benchmark in training documents: BM25 retrieval, then a check of the words that overlap.
 
 Every document is cut into overlapping passages, and every passage queries an index of the test items. The index is
-broadcast in shards of checked size, so the corpus is only scanned, once per shard, and never shuffled.
+broadcast in shards of checked size, one at a time, and the corpus is scanned once for each. A benchmark that fits
+one shard needs no shuffle; with more, what the earlier scans have found is stored and joined to the last.
 
 Words are compared without case or punctuation. Null and empty texts are clean. An item with a null id is reported
 as such, and one with fewer words than an n-gram is never found, as it cannot be told from chance. Repeated items count
@@ -20,10 +21,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyvault.llm.documents import whole_text
+from tallyvault.llm.documents import row_key, whole_text
 from tallyvault.llm.item_index import ItemIndex, Statistics
 from tallyvault.llm.tasks import text_function
 from tallyvault.llm.words import Words, ngram_hashes, offsets_of
+from tallyvault.operators.joins import stack, unused_name
+from tallyvault.operators.skew import salted_join
 from tallyvault.sources.scratch import Scratch
 
 # The items of one shard have about this many words, which makes an index of at most about 100 MB.
@@ -82,22 +85,36 @@ def completion_items(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
-def leaks_in(text: Column, items: DataFrame, overlap: Overlap = Overlap(), shard_words: int = SHARD_WORDS) -> Column:
-    """An array of the `items` (`item_id`, `question`, `answer`) that `text` holds, the most complete first.
+def with_leaks(
+    docs: DataFrame,
+    items: DataFrame,
+    overlap: Overlap = Overlap(),
+    column: str = "leaks",
+    shard_words: int = SHARD_WORDS,
+) -> DataFrame:
+    """Add or replace `column`, an array of the `items` (`item_id`, `question`, `answer`) that a row's text holds.
 
     Each has `question_overlap`, `answer_overlap` (null for a part without words), `longest_run` of words in shared
-    n-grams, the `bm25` score of its best passage, and `item_id`.
+    n-grams, the `bm25` score of its best passage, and `item_id`. The most complete comes first.
     """
-    found = [
-        text_function(partial(_find_leaks, shard=shard, overlap=overlap), _LEAKS, text)
-        for shard in _shards(items, overlap, shard_words)
-    ]
-    return F.sort_array(F.concat(F.array().cast(_LEAKS), *found), asc=False)
+    key, earlier = unused_name(docs, f"{column}_key"), unused_name(docs, f"{column}_earlier")
+    scratch, stored, found = Scratch(docs.sparkSession), [], F.array().cast(_LEAKS)
+    for shard, is_last in _shards(items, overlap, shard_words):
+        found = text_function(partial(_find_leaks, shard=shard, overlap=overlap), _LEAKS, whole_text())
+        if not is_last:
+            stored.append(scratch.store(docs.select(row_key().alias(key), F.explode(found).alias(earlier))))
+            shard.destroy()
+    rows = docs.withColumns({key: row_key(), column: found})
+    if stored:
+        by_row = stack(stored).groupBy(key).agg(F.collect_set(earlier).alias(earlier))
+        both = F.concat(column, F.coalesce(earlier, F.array()))
+        rows = salted_join(rows, by_row, key, "left").withColumn(column, both).drop(earlier)
+    return rows.drop(key).withColumn(column, F.sort_array(column, asc=False))
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """For each row: `doc_id`, whether it is `contaminated`, `n_items`, and the figures of the most complete one."""
-    found = docs.select("doc_id", leaks_in(whole_text(), items, overlap).alias("leaks"))
+    found = with_leaks(docs.select("doc_id", "text"), items, overlap)
     n_items, best = F.size("leaks").cast("long"), F.get("leaks", 0)
     names = ("item_id", "bm25", "question_overlap", "answer_overlap", "longest_run")
     figures = [best[name].alias(name) for name in names]
@@ -106,7 +123,8 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, overlap: Overlap = Over
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows that hold no item, with all their columns."""
-    return docs.where(F.size(leaks_in(whole_text(), items, overlap)) == 0)
+    leaks = unused_name(docs, "leaks")
+    return with_leaks(docs, items, overlap, leaks).where(F.size(leaks) == 0).drop(leaks)
 
 
 def _word_lists(texts: pa.Array) -> pa.Array:
@@ -114,8 +132,8 @@ def _word_lists(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(words.bounds, words.hashes.view(np.int64))
 
 
-def _shards(items: DataFrame, overlap: Overlap, shard_words: int) -> Iterator[Broadcast]:
-    """Indexes that hold all items between them, each with the statistics of the whole benchmark."""
+def _shards(items: DataFrame, overlap: Overlap, shard_words: int) -> Iterator[tuple[Broadcast, bool]]:
+    """Indexes that hold all items between them, with the whole benchmark's statistics, and whether each is the last."""
     spark = items.sparkSession
     parts = [text_function(_word_lists, "array<long>", whole_text(name)).alias(name) for name in ("question", "answer")]
     words = F.concat("question", "answer")
@@ -136,7 +154,7 @@ def _shards(items: DataFrame, overlap: Overlap, shard_words: int) -> Iterator[Br
             # A question too short to be found on its own is indexed as one part with its answer.
             indexed = [pair if len(pair[0]) >= overlap.ngram else [np.concatenate(pair)] for pair in pairs]
             index = ItemIndex(indexed, statistics, overlap.run)
-            yield spark.sparkContext.broadcast((index, own["item_id"].to_pylist(), pairs))
+            yield spark.sparkContext.broadcast((index, own["item_id"].to_pylist(), pairs)), number == n_shards - 1
 
 
 def _find_leaks(texts: pa.Array, shard: Broadcast, overlap: Overlap) -> list[list[tuple]]:

@@ -25,6 +25,9 @@ BLOCK_POSTINGS = 16
 # Weights are divided by their item's threshold, so all items have this one. It leaves room for rounding.
 _THRESHOLD = 1 - 1e-9
 
+# Weights are multiples of this. Their sums are then exact, in whatever order the other items put the cursors.
+_WEIGHT_UNIT = 2.0**-40
+
 
 @dataclass(frozen=True)
 class Statistics:
@@ -63,7 +66,7 @@ class ItemIndex:
             first_part = codes[: len(parts[0])]
             self.thresholds[item] = min(_weakest_run(some, own_weights, run) for some in (codes, first_part))
             keys.append(self._key(terms, item))
-            weights.append(own_weights / self.thresholds[item])
+            weights.append(np.round(own_weights / self.thresholds[item] / _WEIGHT_UNIT) * _WEIGHT_UNIT)
         order = np.argsort(np.concatenate(keys))
         self._keys, self._weights = np.concatenate(keys)[order], np.concatenate(weights)[order]
 

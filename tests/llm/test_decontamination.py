@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from tallyvault.llm import jobs
-from tallyvault.llm.decontamination import completion_items, drop_contaminated, flag_contaminated, leaks_in
+from tallyvault.llm.decontamination import completion_items, drop_contaminated, flag_contaminated, with_leaks
 from tallyvault.llm.item_index import ItemIndex, Statistics
 from tallyvault.schemas import schema_of
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, plan_of, rows_of
 
 ITEMS = schema_of(item_id=LongType(), question=StringType(), answer=StringType())
 QUESTION, ANSWER = prose(1, 40), prose(2, 3)
@@ -64,9 +64,19 @@ def test_a_run_is_found_at_any_place_and_with_any_sharding(spark, shard_words):
     runs = [(n, " ".join(f"{question} {answer}".split()[n : n + 13])) for n, question, answer in items]
     rows = [(n, f"{prose(200, n)} {run} {prose(201, n % 3)}") for n, run in runs]
     rows.append((0, f"{prose(202, 60_000)} {runs[0][1]}"))
-    leaks = leaks_in(F.col("text"), frame(spark, items, ITEMS), shard_words=shard_words)
-    found = documents(spark, rows).select("doc_id", F.explode(leaks["item_id"]))
-    assert_same_rows(found, [(doc_id, doc_id) for doc_id, _ in rows])
+    found = with_leaks(documents(spark, rows), frame(spark, items, ITEMS), shard_words=shard_words)
+    assert_same_rows(found.select("doc_id", F.explode("leaks.item_id")), [(doc_id, doc_id) for doc_id, _ in rows])
+
+
+def test_shards_are_held_one_at_a_time_and_do_not_change_the_result(spark, as_if_large):
+    questions = [prose(number, 20) for number in range(9)]
+    items = frame(spark, [(number, question, None) for number, question in enumerate(questions)], ITEMS)
+    docs = documents(spark, [*ODD_ROWS, *[(None, " ".join(questions))] * 40, *[(1, text) for text in questions]])
+    whole, sharded = with_leaks(docs, items), with_leaks(docs, items, shard_words=60)
+    assert plan_of(sharded).count("run(") == plan_of(whole).count("run(") == 1
+    assert sharded.columns == [*docs.columns, "leaks"]
+    assert_same_rows(*[found.withColumn("leaks", F.to_json("leaks")) for found in (sharded, whole)])
+    assert whole.where(F.size("leaks") == len(questions)).count() == 40
 
 
 def test_sample_documents_are_contaminated_if_they_quote_an_item(spark, small_dir, sample_rows):

@@ -22,11 +22,14 @@ from tallyvault.llm.words import Words, code_points_before, sequence_hashes
 from tallyvault.operators.skew import HotKeys, salted_join
 from tallyvault.sources.scratch import Scratch
 
+# Closing quotes, brackets and markup may stand between a sentence's last mark and the space after it.
+_TO_SPACE = rb"(?:[^\w\s.!?\x80-\xff]|\xc2.|\xe2\x80.)*+\s"
+
 # What ends a unit of each kind. Sentences find a passage that was pasted into the middle of a line.
 UNIT_ENDS = {
     "paragraph": re.compile(rb"\n[ \t\r]*\n"),
     "line": re.compile(rb"\n"),
-    "sentence": re.compile(rb"\n|\.\s|!\s|\?\s"),
+    "sentence": re.compile(rb"\n|%b|\.%b|!%b|\?%b" % ("。".encode(), _TO_SPACE, _TO_SPACE, _TO_SPACE)),
 }
 
 _CLEANED = "doc_id long, text string, removed array<struct<start: long, end: long, kept_in: long>>"

@@ -57,6 +57,16 @@ def test_long_passages_go_wherever_they_stand_and_short_phrases_stay(spark):
         assert (passage in cleaned[doc_id].text) == (doc_id == 1)
 
 
+def test_sentences_end_behind_quotes_and_markup_and_at_ideographic_stops(spark):
+    rows, expected = [(0, "." * 70_000 + "x")], [(0, "." * 70_000 + "x")]
+    for number, end in enumerate(['." ', "?) ", "!** ", ".” ", ".» ", "。"], start=1):
+        passage = "".join(prose(10 * number + seed, 11) + end for seed in range(5))
+        before, after = prose(100 + number, 8) + end, prose(200 + number, 8)
+        rows += [(number, passage), (10 + number, before + passage + after)]
+        expected += [(number, passage), (10 + number, before + after)]
+    assert_same_rows(remove_repeats(documents(spark, rows)).select("doc_id", "text"), expected)
+
+
 def test_rank_comes_before_id_and_nulls_come_last(spark):
     docs = documents(spark, [(doc_id, prose(0, 25)) for doc_id in (None, 1, 2, 3)])
     for rank, keeper in ((None, 1), (F.expr("nullif(-doc_id, -3)"), 2)):

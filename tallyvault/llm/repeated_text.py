@@ -32,6 +32,10 @@ UNIT_ENDS = {
     "sentence": re.compile(rb"\n|%b|\.%b|!%b|\?%b" % ("。".encode(), _TO_SPACE, _TO_SPACE, _TO_SPACE)),
 }
 
+# A whole line or paragraph does not repeat by chance if it has this many words, or else occurs this often.
+BOILERPLATE_WORDS = 3
+BOILERPLATE_COUNT = 4
+
 _CLEANED = "doc_id long, text string, removed array<struct<start: long, end: long, kept_in: long>>"
 
 
@@ -42,8 +46,11 @@ def remove_repeats(
 
     That is an array of spans from `start` to the exclusive `end`, in code points of the original text, each with the
     document in which most of it is kept, `kept_in`. A span takes the white space after it along. The text is hashed
-    by each kind of `units`. A stretch of consecutive repeated units goes if one document keeps at least `min_words`
-    of its words, so that short phrases, which repeat and meet by chance, stay; 1 removes every repeat.
+    by each kind of `units`. Every later occurrence of a whole line or paragraph goes, unless it is both shorter than
+    `BOILERPLATE_WORDS` and rarer than `BOILERPLATE_COUNT`.
+
+    Such lines, and sentences within a line, repeat and meet by chance. They go with the stretch of consecutive
+    repeated units that they are in, if one document keeps at least `min_words` of its words; 1 removes every repeat.
 
     Occurrences rank by `rank`, such as a crawl date, then by `doc_id`, both with nulls last, and then by position, so
     a repeat within one document goes too. Null and empty texts come back empty. Rows equal in id and text are one
@@ -55,7 +62,7 @@ def remove_repeats(
     ranks = [] if rank is None else ["rank"]
     texts = keyed_texts(docs, *[rank.alias(name) for name in ranks])
     passed_on = ", ".join(f"{name} {kind}" for name, kind in texts.drop("text").dtypes)
-    unit_columns = f"{passed_on}, digest long, first_word int, n_words int"
+    unit_columns = f"{passed_on}, digest long, first_word int, n_words int, is_whole boolean"
     occurrences = scratch.store(map_pieces(texts, partial(_hash_units, units=units), unit_columns))
 
     order = [key for name in [*ranks, "row_key.doc_id"] for key in (F.isnull(name), F.col(name))]
@@ -64,20 +71,24 @@ def remove_repeats(
     shared = scratch.store(occurrences.groupBy("digest").count().where(F.col("count") > 1).drop("count"))
     hot_digests = HotKeys(occurrences, "digest")
     rivals = scratch.store(hot_digests.join(occurrences, shared, ["digest"], "left_semi"))
-    firsts = rivals.groupBy("digest").agg(F.min(place).alias("first"))
-    is_first = (F.col("row_key") == F.struct("first.doc_id", "first.text_hash")) & (
-        F.col("first_word") == F.col("first.first_word")
+    is_whole, is_short = F.col("is_whole"), F.col("n_words") < BOILERPLATE_WORDS
+    firsts = rivals.groupBy("digest").agg(
+        F.min(place).alias("first"),
+        F.min(F.when(is_whole, place)).alias("first_whole"),
+        (F.count_distinct(F.when(is_whole & is_short, place)) >= BOILERPLATE_COUNT).alias("is_frequent"),
     )
+    is_boilerplate = is_whole & (place != F.col("first_whole")) & (~is_short | F.col("is_frequent"))
     repeats = scratch.store(
         hot_digests.join(rivals, firsts, ["digest"])
-        .where(~is_first)
+        .where(place != F.col("first"))
+        .withColumn("is_boilerplate", is_boilerplate)
         .groupBy("row_key")
         .agg(
-            F.collect_set(F.struct("first_word", "n_words", "first.doc_id")).alias("repeats"),
-            F.sum("n_words").alias("n_words"),
+            F.collect_set(F.struct("first_word", "n_words", "is_boilerplate", "first.doc_id")).alias("repeats"),
+            (F.bool_or("is_boilerplate") | (F.sum("n_words") >= min_words)).alias("may_be_cut"),
         )
-        .where(F.col("n_words") >= min_words)
-        .drop("n_words")
+        .where("may_be_cut")
+        .drop("may_be_cut")
     )
     return map_pieces(salted_join(texts, repeats, "row_key", "left"), partial(_cut, min_words=min_words), _CLEANED)
 
@@ -85,12 +96,13 @@ def remove_repeats(
 def _hash_units(piece: pa.RecordBatch, units: Sequence[str]) -> dict:
     words = Words(piece["text"], loose=True)
     found = []
-    for unit in units:
+    for unit in sorted(units, key=lambda unit: unit == "sentence"):
         ends = np.array([match.end() for match in UNIT_ENDS[unit].finditer(words.raw)], np.int64)
         borders = np.union1d(np.searchsorted(words.starts, ends), words.bounds)
-        found.append((borders[:-1], np.diff(borders), sequence_hashes(words.hashes, borders[:-1]).view(np.int64)))
-    firsts, sizes, digests = map(np.concatenate, zip(*found))
-    # A line of one sentence is one unit.
+        digests = sequence_hashes(words.hashes, borders[:-1]).view(np.int64)
+        found.append((borders[:-1], np.diff(borders), digests, np.full(len(digests), unit != "sentence")))
+    firsts, sizes, digests, is_whole = map(np.concatenate, zip(*found))
+    # A line of one sentence is one unit, and a whole one, as sentences come last.
     _, distinct = np.unique(firsts << 32 | sizes, return_index=True)
     owners = np.searchsorted(words.bounds, firsts[distinct], "right") - 1
     return {
@@ -98,27 +110,38 @@ def _hash_units(piece: pa.RecordBatch, units: Sequence[str]) -> dict:
         "digest": digests[distinct],
         "first_word": firsts[distinct] - words.bounds[owners],
         "n_words": sizes[distinct],
+        "is_whole": is_whole[distinct],
     }
 
 
+def _touching(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For units in order of `starts`: those that open a stretch, each one's stretch, and the words it adds to that."""
+    ends = np.maximum.accumulate(starts + sizes)
+    end_before = np.append(-1, ends)[:-1]
+    is_head = starts > end_before
+    return np.flatnonzero(is_head), np.cumsum(is_head) - 1, ends - np.maximum(starts, end_before)
+
+
 def _stretches(repeats: pa.Array, min_words: int) -> dict[int, list[tuple]]:
     """By row: the stretches of touching repeats that go, as first word, end word and the document that has most."""
-    firsts, sizes, keepers = repeats.flatten().flatten()
+    *columns, keepers = repeats.flatten().flatten()
+    firsts, sizes, is_boilerplate = (column.to_numpy(zero_copy_only=False) for column in columns)
+    keeper_codes = keepers.dictionary_encode(null_encoding="encode").indices.to_numpy()
     # With the row above the word's place, the units of all rows lie on one line.
-    starts = np.repeat(np.arange(len(repeats)) << 32, repeats.value_lengths().fill_null(0)) + firsts.to_numpy()
-    order = np.lexsort((-sizes.to_numpy(), starts))
-    starts, ends = starts[order], np.maximum.accumulate((starts + sizes.to_numpy())[order])
-    end_before = np.append(-1, ends)[:-1]
-    heads, stretch = np.flatnonzero(starts > end_before), np.cumsum(starts > end_before)
-
-    keeper_codes = keepers.dictionary_encode(null_encoding="encode").indices.to_numpy()[order]
-    _, source = np.unique(stretch << 32 | keeper_codes, return_inverse=True)
-    from_same_source = np.bincount(source, ends - np.maximum(starts, end_before))[source]
-    main_units, tails = np.lexsort((-from_same_source, stretch))[heads], np.append(heads, len(starts))[1:] - 1
+    starts = np.repeat(np.arange(len(repeats)) << 32, repeats.value_lengths().fill_null(0)) + firsts
+    order = np.lexsort((-sizes, starts))
+    heads, stretch, added = _touching(starts[order], sizes[order])
+    _, source = np.unique(stretch << 32 | keeper_codes[order], return_inverse=True)
+    is_passage = np.maximum.reduceat(np.bincount(source, added)[source], heads) >= min_words
+
+    order = order[is_passage[stretch] | is_boilerplate[order]]
+    heads, stretch, added = _touching(starts[order], sizes[order])
+    _, source = np.unique(stretch << 32 | keeper_codes[order], return_inverse=True)
+    main_units = order[np.lexsort((-np.bincount(source, added)[source], stretch))[heads]]
     by_row = defaultdict(list)
-    for head, tail, main in np.column_stack([heads, tails, main_units])[from_same_source[main_units] >= min_words]:
-        row, first = divmod(int(starts[head]), 1 << 32)
-        by_row[row].append((first, first + int(ends[tail] - starts[head]), keepers[order[main]].as_py()))
+    for start, size, main in zip(starts[order[heads]].tolist(), np.add.reduceat(added, heads).tolist(), main_units):
+        row, first = divmod(start, 1 << 32)
+        by_row[row].append((first, first + size, keepers[main].as_py()))
     return by_row
 
 

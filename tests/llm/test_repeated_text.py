@@ -53,10 +53,21 @@ def test_long_passages_go_wherever_they_stand_and_short_phrases_stay(spark):
     for doc_id, text in rows:
         start = text.find(passage)
         spans = [(start, start + len(passage) + 1, 1)] if doc_id in (2, 3) else []
+        spans += [(0, len(prose(17, 15)) + 1, 4)] if doc_id == 5 else []
         assert list(map(tuple, cleaned[doc_id].removed)) == spans
         assert (passage in cleaned[doc_id].text) == (doc_id == 1)
 
 
+def test_short_lines_go_unless_they_may_be_chance(spark):
+    notice, motto = prose(0, 9), prose(1, 3)
+    lines = [notice, motto, "Read more", "Yes"] * 2 + ["Read more"] * 2 + ["Yes"]
+    rows = [(n, f"{prose(10 + n, 30)}\n{line}\n{prose(30 + n, 5)}") for n, line in enumerate(lines)]
+    # Neither a sentence within a line nor a repeated row is one more occurrence of a line.
+    rows += [(n, f"{prose(60 + n, 8)}. {notice}. Yes. {prose(80 + n, 8)}") for n in (-1, 11)] + [rows[7]]
+    expected = [(n, text.replace(f"{lines[n]}\n", "") if n in (4, 5, 6, 8, 9) else text) for n, text in rows]
+    assert_same_rows(remove_repeats(documents(spark, rows)).select("doc_id", "text"), expected)
+
+
 def test_sentences_end_behind_quotes_and_markup_and_at_ideographic_stops(spark):
     rows, expected = [(0, "." * 70_000 + "x")], [(0, "." * 70_000 + "x")]
     for number, end in enumerate(['." ', "?) ", "!** ", ".” ", ".» ", "。"], start=1):

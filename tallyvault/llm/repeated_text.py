@@ -3,7 +3,8 @@
 Each unit is normalised to its words, without case, punctuation or spacing, and hashed. The digests are grouped over
 the whole corpus, the occurrence that ranks first stays, and the others are cut out of their documents. Finding the
 first is an aggregate that each task begins on its own, and the join back is salted, so a line that a third of the
-corpus has never meets in one task.
+corpus has never meets in one task. Runs of consecutive short units are hashed too, which tells a copied passage from
+phrases that merely meet, wherever each of them first occurred.
 """
 
 import re
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyvault.llm.documents import keyed_texts
 from tallyvault.llm.tasks import map_pieces
-from tallyvault.llm.words import Words, code_points_before, sequence_hashes
+from tallyvault.llm.words import Words, code_points_before, offsets_of, sequence_hashes
 from tallyvault.operators.skew import HotKeys, salted_join
 from tallyvault.sources.scratch import Scratch
 
@@ -36,6 +37,9 @@ UNIT_ENDS = {
 BOILERPLATE_WORDS = 3
 BOILERPLATE_COUNT = 4
 
+# Repeated units do not meet by chance for this many words, even if no other text has them in this order.
+LONG_STRETCH_WORDS = 51
+
 _CLEANED = "doc_id long, text string, removed array<struct<start: long, end: long, kept_in: long>>"
 
 
@@ -50,7 +54,8 @@ def remove_repeats(
     `BOILERPLATE_WORDS` and rarer than `BOILERPLATE_COUNT`.
 
     Such lines, and sentences within a line, repeat and meet by chance. They go with the stretch of consecutive
-    repeated units that they are in, if one document keeps at least `min_words` of its words; 1 removes every repeat.
+    repeated units that they are in, if units of at least `min_words` words in it have occurred in the same sequence
+    before, or if it has that many words and `LONG_STRETCH_WORDS` in all. A `min_words` of 1 removes every repeat.
 
     Occurrences rank by `rank`, such as a crawl date, then by `doc_id`, both with nulls last, and then by position, so
     a repeat within one document goes too. Null and empty texts come back empty. Rows equal in id and text are one
@@ -63,7 +68,8 @@ def remove_repeats(
     texts = keyed_texts(docs, *[rank.alias(name) for name in ranks])
     passed_on = ", ".join(f"{name} {kind}" for name, kind in texts.drop("text").dtypes)
     unit_columns = f"{passed_on}, digest long, first_word int, n_words int, is_whole boolean"
-    occurrences = scratch.store(map_pieces(texts, partial(_hash_units, units=units), unit_columns))
+    hash_units = partial(_hash_units, units=units, min_words=min_words)
+    occurrences = scratch.store(map_pieces(texts, hash_units, unit_columns))
 
     order = [key for name in [*ranks, "row_key.doc_id"] for key in (F.isnull(name), F.col(name))]
     place = F.struct(*order, "row_key.text_hash", "first_word")
@@ -93,14 +99,16 @@ def remove_repeats(
     return map_pieces(salted_join(texts, repeats, "row_key", "left"), partial(_cut, min_words=min_words), _CLEANED)
 
 
-def _hash_units(piece: pa.RecordBatch, units: Sequence[str]) -> dict:
+def _hash_units(piece: pa.RecordBatch, units: Sequence[str], min_words: int) -> dict:
     words = Words(piece["text"], loose=True)
-    found = []
+    found, all_borders = [], words.bounds
     for unit in sorted(units, key=lambda unit: unit == "sentence"):
         ends = np.array([match.end() for match in UNIT_ENDS[unit].finditer(words.raw)], np.int64)
         borders = np.union1d(np.searchsorted(words.starts, ends), words.bounds)
         digests = sequence_hashes(words.hashes, borders[:-1]).view(np.int64)
         found.append((borders[:-1], np.diff(borders), digests, np.full(len(digests), unit != "sentence")))
+        all_borders = np.union1d(all_borders, borders)
+    found.append(_hash_runs(words, all_borders, min_words))
     firsts, sizes, digests, is_whole = map(np.concatenate, zip(*found))
     # A line of one sentence is one unit, and a whole one, as sentences come last.
     _, distinct = np.unique(firsts << 32 | sizes, return_index=True)
@@ -114,6 +122,17 @@ def _hash_units(piece: pa.RecordBatch, units: Sequence[str]) -> dict:
     }
 
 
+def _hash_runs(words: Words, borders: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+    """From each shorter unit on, the fewest units of its text that have `min_words`, as one more unit."""
+    firsts = borders[:-1][np.diff(borders) < min_words]
+    firsts = firsts[firsts + min_words <= words.bounds[np.searchsorted(words.bounds, firsts, "right")]]
+    sizes = borders[np.searchsorted(borders, firsts + min_words)] - firsts
+    offsets = offsets_of(sizes)
+    members = np.arange(offsets[-1]) + np.repeat(firsts - offsets[:-1], sizes)
+    digests = sequence_hashes(words.hashes[members], offsets[:-1]).view(np.int64)
+    return firsts, sizes, digests, np.zeros(len(firsts), bool)
+
+
 def _touching(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For units in order of `starts`: those that open a stretch, each one's stretch, and the words it adds to that."""
     ends = np.maximum.accumulate(starts + sizes)
@@ -131,8 +150,8 @@ def _stretches(repeats: pa.Array, min_words: int) -> dict[int, list[tuple]]:
     starts = np.repeat(np.arange(len(repeats)) << 32, repeats.value_lengths().fill_null(0)) + firsts
     order = np.lexsort((-sizes, starts))
     heads, stretch, added = _touching(starts[order], sizes[order])
-    _, source = np.unique(stretch << 32 | keeper_codes[order], return_inverse=True)
-    is_passage = np.maximum.reduceat(np.bincount(source, added)[source], heads) >= min_words
+    is_long = np.add.reduceat(added, heads) >= max(min_words, LONG_STRETCH_WORDS)
+    is_passage = is_long | (np.maximum.reduceat(sizes[order], heads) >= min_words)
 
     order = order[is_passage[stretch] | is_boilerplate[order]]
     heads, stretch, added = _touching(starts[order], sizes[order])

@@ -68,6 +68,21 @@ def test_short_lines_go_unless_they_may_be_chance(spark):
     assert_same_rows(remove_repeats(documents(spark, rows)).select("doc_id", "text"), expected)
 
 
+def test_a_passage_goes_wherever_its_units_first_occurred(spark):
+    rows, expected = [], []
+    # Words in a unit, units, their end, and whether they stay where they first meet.
+    cases = [(10, 6, "\n", False), (10, 6, ". ", False), (7, 4, ". ", True), (2, 10, "\n", True)]
+    for base, (size, count, end, stays) in zip(range(0, 400, 100), cases):
+        units = [(base + n, prose(base + n, size) + end) for n in range(count)]
+        passage = "".join(unit for _, unit in units)
+        rows, expected = rows + units, expected + units
+        for n, left in ((base + 50, passage * stays), (base + 51, "")):
+            before, after = prose(n, 8) + end, prose(n + 10, 8)
+            rows.append((n, before + passage + after))
+            expected.append((n, before + left + after))
+    assert_same_rows(remove_repeats(documents(spark, rows)).select("doc_id", "text"), expected)
+
+
 def test_sentences_end_behind_quotes_and_markup_and_at_ideographic_stops(spark):
     rows, expected = [(0, "." * 70_000 + "x")], [(0, "." * 70_000 + "x")]
     for number, end in enumerate(['." ', "?) ", "!** ", ".” ", ".» ", "。"], start=1):

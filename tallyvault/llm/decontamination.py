@@ -1,8 +1,11 @@
 """Finding the items of a benchmark in training documents: BM25 retrieval, then a check of the words that overlap.
 
-Every document is cut into overlapping passages, and every passage queries an index of the test items. The index is
-broadcast in shards of checked size, one at a time, and the corpus is scanned once for each. A benchmark that fits
-one shard needs no shuffle; with more, what the earlier scans have found is stored and joined to the last.
+Every document is cut into overlapping passages, which query an index of the test items. Each item's threshold is the
+least score that a leak of it can have, and only passages without any n-gram that reaches a threshold are passed over.
+So the leaks are those that checking every item against every whole document would find.
+
+The index is broadcast in shards of checked size, one at a time, and the corpus is scanned once for each. A benchmark
+that fits one shard needs no shuffle; with more, what the earlier scans have found is stored and joined to the last.
 
 Words are compared without case or punctuation. Null and empty texts are clean. An item with a null id is reported
 as such, and one with fewer words than an n-gram is never found, as it cannot be told from chance. Repeated items count
@@ -11,12 +14,13 @@ once. Repeated rows get equal results.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,6 +69,30 @@ class Overlap:
         has_leaked = longest_run >= self.run or max(telling) >= self.percent / 100
         return (of_question, of_answer, longest_run) if has_leaked else None
 
+    def least_score(self, parts: Sequence[np.ndarray], scores: np.ndarray) -> float:
+        """Given the `scores` of an item's n-grams, the least that the best shared one can have if the item has leaked.
+
+        It is infinite for an item that is too short to leak.
+        """
+        if self.percent <= 0:
+            return scores.min()
+        n_question, n_answer = map(len, parts)
+        bounds = [math.inf]
+        if n_question + n_answer >= self.run:
+            bounds.append(sliding_window_view(scores, self.run - self.ngram + 1).max(axis=1).min())
+        if n_question >= self.ngram:
+            bounds.append(self._covering_score(scores[: n_question - self.ngram + 1]))
+        if n_answer >= self.run:
+            bounds.append(self._covering_score(scores[n_question:]))
+        return min(bounds)
+
+    def _covering_score(self, scores: np.ndarray) -> float:
+        """The least score such that the n-grams of a part with no more than that cover `percent` of its words."""
+        padded = np.pad(scores, self.ngram - 1, constant_values=math.inf)
+        of_words = np.sort(sliding_window_view(padded, self.ngram).min(axis=1))
+        shares = np.arange(1, len(of_words) + 1) / len(of_words)
+        return of_words[shares >= self.percent / 100].min(initial=math.inf)
+
     def _share(self, part: np.ndarray, region: np.ndarray) -> float | None:
         if not len(part):
             return None
@@ -151,9 +179,7 @@ def _shards(items: DataFrame, overlap: Overlap, shard_words: int) -> Iterator[tu
             statistics = Statistics(count, total_words / count, terms["term"].to_numpy(), terms["items"].to_numpy())
             own = placed.where(is_here).toArrow()
             pairs = [(q.values.to_numpy(), a.values.to_numpy()) for q, a in zip(own["question"], own["answer"])]
-            # A question too short to be found on its own is indexed as one part with its answer.
-            indexed = [pair if len(pair[0]) >= overlap.ngram else [np.concatenate(pair)] for pair in pairs]
-            index = ItemIndex(indexed, statistics, overlap.run)
+            index = ItemIndex(pairs, statistics, overlap.ngram, overlap.least_score)
             yield spark.sparkContext.broadcast((index, own["item_id"].to_pylist(), pairs)), number == n_shards - 1
 
 
@@ -165,19 +191,20 @@ def _find_leaks(texts: pa.Array, shard: Broadcast, overlap: Overlap) -> list[lis
     per_text = np.maximum(-(-(np.diff(words.bounds) - stride) // stride), 1)
     owners = np.repeat(np.arange(len(texts)), per_text)
     starts = words.bounds[owners] + (np.arange(len(owners)) - offsets_of(per_text)[owners]) * stride
+    # Every leak holds a cue. Other passages reach a threshold only by scattered words, and often do.
+    cues, ends = index.cue_places(words.hashes), np.minimum(starts + 2 * stride, words.bounds[owners + 1])
+    has_cue = np.searchsorted(cues, starts) < np.searchsorted(cues, ends - overlap.ngram, "right")
+    owners, starts = owners[has_cue], starts[has_cue]
     places = starts[:, None] + np.arange(2 * stride)
     terms = np.append(index.term_numbers(words.hashes.view(np.int64)), -1)
     passages, items, scores = index.search(terms[np.where(places < words.bounds[owners + 1, None], places, -1)])
 
-    retrieved = defaultdict(list)
-    for owner, item, start, score in zip(owners[passages].tolist(), items.tolist(), starts[passages], scores):
-        retrieved[owner, item].append((start, score))
+    best_scores = defaultdict(float)
+    for owner, item, score in zip(owners[passages].tolist(), items.tolist(), scores.tolist()):
+        best_scores[owner, item] = max(best_scores[owner, item], score)
     leaks = [[] for _ in range(len(texts))]
-    for (owner, item), hits in retrieved.items():
+    for (owner, item), score in best_scores.items():
         question, answer = (part.view(np.uint64) for part in pairs[item])
-        reach = len(question) + len(answer) + 2 * stride
-        first = max(min(start for start, _ in hits) - reach, words.bounds[owner])
-        end = min(max(start for start, _ in hits) + reach, words.bounds[owner + 1])
-        if figures := overlap.measure(question, answer, words.hashes[first:end]):
-            leaks[owner].append((*figures, max(score for _, score in hits), item_ids[item]))
+        if figures := overlap.measure(question, answer, words.hashes[words.bounds[owner] : words.bounds[owner + 1]]):
+            leaks[owner].append((*figures, score, item_ids[item]))
     return leaks

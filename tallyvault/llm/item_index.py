@@ -6,7 +6,7 @@ it. If the greatest weights of just the blocks around the pivot reach it too, th
 cursors skip past those blocks. Many queries take these steps together, as the rows of an array.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,7 +14,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pandas import Index
 
-from tallyvault.llm.words import offsets_of
+from tallyvault.llm.words import ngram_hashes, offsets_of
 
 # The usual BM25 parameters.
 SATURATION = 1.2
@@ -47,26 +47,35 @@ class Statistics:
 
 
 class ItemIndex:
-    """An index of `items`, each given as the word hashes of its parts, of which the first is not empty.
+    """An index of `items`, each given as the word hashes of its parts, which are not all empty.
 
-    An item's threshold is the least score that `run` consecutive words of it get, or a whole shorter first part. So a
-    query that holds such a run always retrieves the item.
+    `threshold` picks an item's threshold, given its parts and the score of each `run` consecutive words of it; by
+    default the least. The runs that reach it are *cues*: a query that holds one always retrieves the item.
     """
 
-    def __init__(self, items: Sequence[Sequence[np.ndarray]], statistics: Statistics, run: int):
+    def __init__(
+        self,
+        items: Sequence[Sequence[np.ndarray]],
+        statistics: Statistics,
+        run: int,
+        threshold: Callable[[Sequence[np.ndarray], np.ndarray], float] = lambda _, scores: scores.min(),
+    ):
         self._terms, self._end = statistics.terms, len(items)
         self.thresholds = np.empty(len(items))
         # Every list ends with a weightless posting beyond all items. One more list, of just that, is for unknown terms.
         n_lists = len(self._terms) + 1
         keys, weights = [self._key(np.arange(n_lists), self._end)], [np.zeros(n_lists)]
+        cues = [np.empty(0, np.uint64)]
         for item, parts in enumerate(items):
             words = np.concatenate(parts)
             terms, own_weights = statistics.weights(words)
             codes = np.searchsorted(self._terms[terms], words)
-            first_part = codes[: len(parts[0])]
-            self.thresholds[item] = min(_weakest_run(some, own_weights, run) for some in (codes, first_part))
+            scores = _run_scores(codes, own_weights, run)
+            self.thresholds[item] = threshold(parts, scores)
+            cues.append(ngram_hashes(words.view(np.uint64), min(run, len(words)))[scores >= self.thresholds[item]])
             keys.append(self._key(terms, item))
             weights.append(np.round(own_weights / self.thresholds[item] / _WEIGHT_UNIT) * _WEIGHT_UNIT)
+        self._run, self._cues = run, np.unique(np.concatenate(cues))
         order = np.argsort(np.concatenate(keys))
         self._keys, self._weights = np.concatenate(keys)[order], np.concatenate(weights)[order]
 
@@ -84,6 +93,14 @@ class ItemIndex:
     def _term_index(self) -> Index:
         return Index(self._terms)
 
+    @cached_property
+    def _cue_index(self) -> Index:
+        return Index(self._cues)
+
+    def cue_places(self, words: np.ndarray) -> np.ndarray:
+        """Where in `words` a cue of `run` words begins, ascending."""
+        return np.flatnonzero(self._cue_index.get_indexer(ngram_hashes(words.view(np.uint64), self._run)) >= 0)
+
     def term_numbers(self, words: np.ndarray) -> np.ndarray:
         """The number of each word's posting list, or -1."""
         return self._term_index.get_indexer(words)
@@ -126,7 +143,7 @@ class ItemIndex:
         return lists * (self._end + 1) + items
 
 
-def _weakest_run(codes: np.ndarray, weights: np.ndarray, run: int) -> float:
-    """The least sum of the `weights` of the distinct terms in `run` consecutive `codes`, or in all, if fewer."""
+def _run_scores(codes: np.ndarray, weights: np.ndarray, run: int) -> np.ndarray:
+    """The sum of the `weights` of the distinct terms in each `run` consecutive `codes`, or in all, if fewer."""
     windows = np.sort(sliding_window_view(codes, min(run, len(codes))), axis=1)
-    return (weights[windows] * (np.diff(windows, prepend=-1) != 0)).sum(axis=1).min()
+    return (weights[windows] * (np.diff(windows, prepend=-1) != 0)).sum(axis=1)

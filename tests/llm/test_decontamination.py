@@ -1,14 +1,16 @@
 """Retrieval against exhaustive BM25 scoring, and leaks planted in made-up documents."""
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from tallyvault.llm import jobs
-from tallyvault.llm.decontamination import completion_items, drop_contaminated, flag_contaminated, with_leaks
+from tallyvault.llm.decontamination import Overlap, completion_items, drop_contaminated, flag_contaminated, with_leaks
 from tallyvault.llm.item_index import ItemIndex, Statistics
+from tallyvault.llm.words import Words
 from tallyvault.schemas import schema_of
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, frame, plan_of, rows_of
@@ -58,6 +60,26 @@ def test_whole_edited_and_partial_items_are_found_and_look_alikes_are_not(spark)
     assert flagged.count() == len(rows + ODD_ROWS)
 
 
+@pytest.mark.parametrize("overlap", [Overlap(), Overlap(run=8, ngram=3, percent=50)])
+def test_retrieval_loses_nothing_that_checking_every_item_finds(spark, overlap):
+    items = [(n, prose(n, n), prose(100 + n, n * 5 % 17)) for n in range(1, 25)]
+    quotes = []
+    for words in (part.split() for _, *parts in items for part in (*parts, " ".join(parts))):
+        quotes += [" ".join([*words[:n], "changed", *words[n + 1 :]]) for n in range(0, len(words), 4)]
+        for step in (1, 4):
+            quotes.append(f" {prose(200, 70)} ".join(" ".join(words[n : n + 4]) for n in range(0, len(words), step)))
+    hashed = [(item_id, *Words(pa.array(parts), loose=True).by_text()) for item_id, *parts in items]
+    expected = [
+        (doc_id, *figures, item_id)
+        for doc_id, words in enumerate(Words(pa.array(quotes), loose=True).by_text())
+        for item_id, question, answer in hashed
+        if (figures := overlap.measure(question, answer, words))
+    ]
+    found = with_leaks(documents(spark, list(enumerate(quotes))), frame(spark, items, ITEMS), overlap)
+    assert len(expected) > 100
+    assert_same_rows(found.select("doc_id", F.inline("leaks")).drop("bm25"), expected)
+
+
 @pytest.mark.parametrize("shard_words", [200, 10_000])
 def test_a_run_is_found_at_any_place_and_with_any_sharding(spark, shard_words):
     items = [(number, prose(number, 25), prose(100 + number, 5)) for number in range(18)]

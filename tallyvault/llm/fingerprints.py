@@ -4,6 +4,9 @@ A k-mer, a run of k symbols, is a closed syncmer if the least of its inner subst
 first or its last. That depends on the k-mer alone, so a passage gives the same anchors in whatever surrounds it, and
 any shared passage of 2k - s - 1 symbols holds a shared anchor. Fingerprinting needs no shuffle.
 
+Words give few or no anchors in a short text or in one without spaces, so the fingerprint of such a document has the
+syncmers of its characters too. Against a text that has those of words only, it is less alike than their words are.
+
 A null or empty text has no anchors. One too short to have a syncmer is its own single anchor. If several inner
 substrings tie for least, one at an edge is enough. Every row is treated on its own, whatever its id.
 """
@@ -19,13 +22,17 @@ from pyspark.sql import functions as F
 from tallyvault.llm.documents import whole_text
 from tallyvault.operators.skew import salted_join
 
+# A text has few anchors if it has fewer characters than the first, or its mean symbol has more than the second.
+SHORT_TEXT_CHARS = 384
+LONG_SYMBOL_CHARS = 12
+
 
 def words(text: Column) -> Column:
     return F.array_remove(F.split(text, r"\s+"), "")
 
 
 def characters(text: Column) -> Column:
-    """Symbols for scripts without spaces. They want a longer k-mer, such as k=20 and s=8."""
+    """Symbols for short texts and scripts without spaces. Long prose wants a longer k-mer, such as k=20 and s=8."""
     return F.array_remove(F.split(text, ""), "")
 
 
@@ -36,11 +43,15 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 @dataclass(frozen=True)
 class Syncmers:
-    """The choice of anchors: k-mers of `k` symbols, judged by their substrings of `s` symbols."""
+    """The choice of anchors: k-mers of `k` symbols, judged by their substrings of `s` symbols.
+
+    The fingerprint of a text in which these are few also has the `finer` anchors, if given.
+    """
 
     k: int = 8
     s: int = 2
     symbols: Callable[[Column], Column] = words
+    finer: "Syncmers | None" = None
 
     def __post_init__(self):
         if not 0 < self.s < self.k - 1:
@@ -48,13 +59,34 @@ class Syncmers:
 
     def anchors(self, text: Column) -> Column:
         """An array of the anchors' `position`, in symbols from 0, and 64-bit `hash`, in order of position."""
-        return self._each(text, lambda position, value: F.struct(position.alias("position"), value.alias("hash")))
+
+        def placed(position: Column, value: Column) -> Column:
+            return F.struct(position.alias("position"), value.alias("hash"))
+
+        return _let(self.symbols(F.coalesce(text, F.lit(""))), lambda symbols: self._closed_or_whole(symbols, placed))
 
     def fingerprint(self, text: Column) -> Column:
         """The distinct anchors in order of first appearance, each as 32 bits, which is ample between two texts."""
-        return F.array_distinct(self._each(text, lambda _, value: F.shiftright(value, 32).cast("int")))
 
-    def _each(self, text: Column, make: Callable[[Column, Column], Column]) -> Column:
+        def shortened(_: Column, value: Column) -> Column:
+            return F.shiftright(value, 32).cast("int")
+
+        def of_symbols(symbols: Column) -> Column:
+            own = self._closed_or_whole(symbols, shortened)
+            if self.finer is None:
+                return own
+            spaced, count = F.array_join(symbols, " "), F.size(symbols).cast("long")
+            has_enough = _let(F.length(spaced), lambda n: n.between(SHORT_TEXT_CHARS, LONG_SYMBOL_CHARS * count))
+            both = F.concat(F.coalesce(self._closed(symbols, shortened), F.array()), self.finer.fingerprint(spaced))
+            return F.when(has_enough, own).otherwise(both)
+
+        return F.array_distinct(_let(self.symbols(F.coalesce(text, F.lit(""))), of_symbols))
+
+    def _closed_or_whole(self, symbols: Column, make: Callable[[Column, Column], Column]) -> Column:
+        whole = F.filter(F.array(make(F.lit(0), F.xxhash64(symbols))), lambda _: F.size(symbols) > 0)
+        return _let(self._closed(symbols, make), lambda anchors: F.when(F.size(anchors) > 0, anchors).otherwise(whole))
+
+    def _closed(self, symbols: Column, make: Callable[[Column, Column], Column]) -> Column:
         last = self.k - self.s
 
         def of_substrings(inner: Column) -> Column:
@@ -68,16 +100,15 @@ class Syncmers:
             edges = F.zip_with(F.slice(inner, 1, count), F.slice(inner, last + 1, count), lambda a, b: F.least(a, b))
             return F.transform(F.array_compact(F.transform(edges, if_closed)), anchor)
 
-        def of_symbols(symbols: Column) -> Column:
-            inner = F.transform(
-                F.sequence(F.lit(0), F.size(symbols) - self.s),
-                lambda start: F.xxhash64(*[symbols[start + step] for step in range(self.s)]),
-            )
-            found = F.when(F.size(symbols) >= self.k, _let(inner, of_substrings))
-            whole = F.filter(F.array(make(F.lit(0), F.xxhash64(symbols))), lambda _: F.size(symbols) > 0)
-            return _let(found, lambda anchors: F.when(F.size(anchors) > 0, anchors).otherwise(whole))
+        inner = F.transform(
+            F.sequence(F.lit(0), F.size(symbols) - self.s),
+            lambda start: F.xxhash64(*[symbols[start + step] for step in range(self.s)]),
+        )
+        return F.when(F.size(symbols) >= self.k, _let(inner, of_substrings))
+
 
-        return _let(self.symbols(F.coalesce(text, F.lit(""))), of_symbols)
+CHARACTER_SYNCMERS = Syncmers(symbols=characters)
+DOCUMENT_SYNCMERS = Syncmers(finer=CHARACTER_SYNCMERS)
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -94,7 +125,7 @@ def as_text(fingerprint: Column) -> Column:
     return F.concat_ws(",", fingerprint.cast("array<string>"))
 
 
-def fingerprint_documents(docs: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
+def fingerprint_documents(docs: DataFrame, syncmers: Syncmers = DOCUMENT_SYNCMERS) -> DataFrame:
     """`doc_id` and `fingerprint` of every row."""
     return docs.select("doc_id", syncmers.fingerprint(whole_text()).alias("fingerprint"))
 

@@ -50,6 +50,26 @@ def test_likeness_follows_the_shared_part_of_the_whole_text(spark):
     assert got == {0: 1.0, 1: pytest.approx(0.5, abs=0.1), 2: 0.0, 3: 0.0}
 
 
+@pytest.mark.parametrize(
+    "text",
+    [prose(0, 5), prose(1, 11), prose(2, 300).replace(" ", ";"), "".join(map(chr, range(0x4E00, 0x5000)))],
+    ids=["no_kmer", "few_kmers", "minified", "ideographs"],
+)
+def test_texts_with_few_words_resemble_their_edited_copies(spark, text):
+    kept = len(text) * 2 // 3
+    other = prose(3, 500)[: len(text)]
+    rows = list(enumerate([text, f" {text}\n", text[:kept] + other[kept:].replace(" ", "_"), other]))
+    prints = {doc_id: set(found) for doc_id, found in fingerprint_documents(documents(spark, rows)).collect()}
+    spaced, edited, unrelated = (len(prints[0] & prints[n]) / len(prints[0] | prints[n]) for n in (1, 2, 3))
+    assert spaced == 1 and 0.2 < edited < 0.8 and unrelated < 0.05
+
+
+def test_a_short_text_keeps_the_word_anchors_that_find_it_in_a_long_one(spark):
+    rows = [(0, prose(0, 13)), (1, f"{prose(1, 100)} {prose(0, 13)}")]
+    short, long = (set(row.fingerprint) for row in fingerprint_documents(documents(spark, rows)).collect())
+    assert short & long
+
+
 def test_null_and_empty_texts_have_the_same_empty_fingerprint(spark):
     prints = fingerprint_documents(documents(spark, [(1, None), (None, "")]))
     alike = likeness(F.col("fingerprint"), F.col("fingerprint"))

@@ -9,7 +9,7 @@ ROW_KEY = "struct<doc_id: long, text_hash: long>"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One of `documents`, `labels` and `benchmark`, with all the columns that it is stored with."""
+    """A table of the corpus, with all the columns that it is stored with."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

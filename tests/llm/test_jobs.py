@@ -14,7 +14,7 @@ from tests.support import plan_of
 @pytest.fixture(scope="module")
 def empty_corpus(small_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty_corpus")
-    for name in ("documents", "labels", "benchmark"):
+    for name in ("documents", "labels", "benchmark", "conversations", "embeddings"):
         pq.write_table(pq.read_table(f"{small_dir}/{name}.parquet").slice(0, 0), folder / f"{name}.parquet")
     return str(folder)
 

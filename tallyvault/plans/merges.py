@@ -22,7 +22,7 @@ from tallyvault.operators.joins import join_null_safe
 from tallyvault.operators.timeline import is_placeable
 from tallyvault.operators.user_days import dated
 from tallyvault.schemas import CATEGORY, TRANSACTION_COLUMNS, TRANSACTIONS, schema_of
-from tallyvault.sources.scratch import Scratch, output_folder
+from tallyvault.sources.scratch import Scratch, output_folder, releasing_scratch
 from tallyvault.sources.tables import publish_table, read_report_inputs, read_table
 from tallyvault.sources.versioned import VersionedTable
 
@@ -164,7 +164,8 @@ def backfill_trailing_count(
     months = sorted(month for (month,) in days.select(month_of("date")).distinct().collect())
     for month in months:
         if redo or not features.has_period(month):
-            features.rebuild(transactions, month)
+            with releasing_scratch():
+                features.rebuild(transactions, month)
             log.info("backfilled %s", f"{month:%Y-%m}")
     return (
         features.read()

@@ -2,10 +2,14 @@
 
 from uuid import uuid4
 
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_CHECKSUM_FILE_SYSTEM = "org.apache.hadoop.fs.ChecksumFileSystem"
 
-def _java_class(spark: SparkSession, name: str):
+
+def java_class(spark: SparkSession, name: str):
     """By its whole name, which takes one call to the JVM instead of one for each package."""
     return getattr(spark._jvm, name)
 
@@ -15,7 +19,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._path = _java_class(spark, "org.apache.hadoop.fs.Path")(str(path))
+        self._path = java_class(spark, "org.apache.hadoop.fs.Path")(str(path))
         self._text = self._path.toString()
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -27,7 +31,7 @@ class Location:
 
     def resolve(self, path: str) -> "Location":
         """`path` itself if it is absolute, and otherwise taken from this folder."""
-        return Location(self.spark, _java_class(self.spark, "org.apache.hadoop.fs.Path")(self._path, path).toString())
+        return Location(self.spark, java_class(self.spark, "org.apache.hadoop.fs.Path")(self._path, path).toString())
 
     @property
     def name(self) -> str:
@@ -50,6 +54,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.isDirectory(self._path)
+
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -67,6 +74,23 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
 
+    def rename_over(self, target: "Location") -> bool:
+        """Move this file to `target` in one step. False if the file system will not do that as a file is there."""
+        # Bypassing the local file system's checksums leaves no second, hidden file beside the target.
+        keeps_checksums = is_instance_of(self.spark.sparkContext._gateway, self._fs, _CHECKSUM_FILE_SYSTEM)
+        if keeps_checksums and not self._fs.exists(self._fs.getChecksumFile(target._path)):
+            return self._fs.getRawFileSystem().rename(self._path, target._path)
+        try:
+            return self._fs.rename(self._path, target._path)
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() != "FileAlreadyExistsException":
+                raise
+            return False
+
+    def copy(self, target: "Location") -> None:
+        file_util = java_class(self.spark, "org.apache.hadoop.fs.FileUtil")
+        file_util.copy(self._fs, self._path, target._fs, target._path, False, False, self._fs.getConf())
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -74,16 +98,14 @@ class Location:
         finally:
             stream.close()
 
-    def parquet_columns(self) -> list[str]:
-        """The column names in the footer of this Parquet file."""
-        input_file = _java_class(self.spark, "org.apache.parquet.hadoop.util.HadoopInputFile")
-        file = input_file.fromPath(self._path, self.spark._jsparkSession.sessionState().newHadoopConf())
-        reader = _java_class(self.spark, "org.apache.parquet.hadoop.ParquetFileReader").open(file)
+    def read_tail(self, count: int) -> bytes:
+        """The last `count` bytes of this file, or all if it is shorter."""
+        stream = self._fs.open(self._path)
         try:
-            schema = reader.getFileMetaData().getSchema()
-            return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
+            stream.seek(max(self._fs.getFileStatus(self._path).getLen() - count, 0))
+            return bytes(stream.readAllBytes())
         finally:
-            reader.close()
+            stream.close()
 
     def create_bytes(self, content: bytes) -> None:
         stream = self._fs.create(self._path, False)
@@ -122,4 +144,7 @@ class TemporaryFolder(OwnFolder):
 
     def __exit__(self, *_) -> None:
         self.remove()
+
+    def remove(self) -> None:
+        super().remove()
         self._fs.cancelDeleteOnExit(self._path)

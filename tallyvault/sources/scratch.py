@@ -1,6 +1,13 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor.
+
+An operator that returns a lazy result cannot remove the tables behind it. These belong to whoever runs that result to
+its end and says so with `releasing_scratch`. Where nobody does, they go with the application.
+"""
 
 import tempfile
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +19,8 @@ from tallyvault.sources.files import Location, TemporaryFolder
 # Once a table is written, nothing needs the shuffle files behind it any more.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_owner: ContextVar[ExitStack | None] = ContextVar("owner of new scratch folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may do without one."""
@@ -28,6 +37,8 @@ class Scratch(TemporaryFolder):
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, shared_folder(spark), "tallyvault")
+        if (owner := _owner.get()) is not None:
+            owner.push(self)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and return them as a written table, cut off from their lineage."""
@@ -37,6 +48,34 @@ class Scratch(TemporaryFolder):
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Remove, when the block ends, every `Scratch` that this thread makes within it. Of nested blocks, the inner does."""
+    with ExitStack() as folders:
+        token = _owner.set(folders)
+        try:
+            yield
+        finally:
+            _owner.reset(token)
+
+
+def run_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each stage to the stored result of the one before, and return the stored result of the last.
+
+    A stage's working tables and its input go as soon as its result is written, or as it fails. So the shared folder
+    never holds more than two results.
+    """
+    spark = rows.sparkSession
+    with ExitStack() as held:
+        for stage in stages:
+            with held.pop_all():
+                result = held.enter_context(Scratch(spark))
+                with releasing_scratch():
+                    rows = result.store(stage(rows))
+        held.pop_all()
+    return rows
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
-    """Where a job stores its outputs: `output_dir`, or else a scratch folder that lasts as long as the application."""
+    """Where a job stores its outputs: `output_dir`, or else a scratch folder that outlasts the job."""
     return Scratch(spark) if output_dir is None else Location(spark, output_dir)

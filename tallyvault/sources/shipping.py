@@ -8,7 +8,8 @@ from threading import Lock
 
 from pyspark.sql import SparkSession
 
-from tallyvault.sources.scratch import Scratch
+from tallyvault.sources.files import TemporaryFolder
+from tallyvault.sources.scratch import shared_folder
 
 PACKAGE = __package__.partition(".")[0]
 
@@ -25,7 +26,8 @@ def ship_package(spark: SparkSession) -> None:
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as archive:
             _add_sources(archive, files(PACKAGE), PACKAGE)
-        target = Scratch(spark) / f"{PACKAGE}-{application}.zip"
+        # No job may release this folder, as executors that start later fetch from it too.
+        target = TemporaryFolder(spark, shared_folder(spark), PACKAGE) / f"{PACKAGE}-{application}.zip"
         target.create_bytes(content.getvalue())
         spark.sparkContext.addPyFile(target.qualified)
         _supplied_applications.add(application)

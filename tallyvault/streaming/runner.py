@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tallyvault.schemas import TABLES
 from tallyvault.session import default_settings
 from tallyvault.sources.files import Location
+from tallyvault.sources.scratch import releasing_scratch
 from tallyvault.sources.tables import read_table, table_path
 
 FILES_PER_BATCH = 1_000
@@ -59,9 +60,15 @@ def run_batches(
     """Call `handle(batch, batch_id)` until the input is drained or, given an `interval` such as `1 minute`, for ever.
 
     After a stop Spark replays the unfinished batch with the same id and rows; `handle` must allow for that.
+    A batch's working tables go when it is done.
     """
+
+    def handle_and_release(batch: DataFrame, batch_id: int) -> None:
+        with releasing_scratch():
+            handle(batch, batch_id)
+
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_release).trigger(**trigger)
     with default_settings(stream.sparkSession, STATE_ON_DISK):
         query = writer.option("checkpointLocation", str(checkpoint)).start()
     try:

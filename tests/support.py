@@ -2,6 +2,8 @@
 
 import hashlib
 import io
+import json
+import tempfile
 import uuid
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyvault.schemas import TABLES
-from tallyvault.sources.files import Location
+from tallyvault.sources.files import Location, java_class
 
 day = date.fromisoformat
 
@@ -90,6 +92,35 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def measured(spark):
+    """Yields a counter that, once the block is over, holds its `rows_read`, `rows_shuffled` and `bytes_shuffled`.
+
+    They come from an event log of just that block, as does the number of `python_plans`.
+    """
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        place, no_attempt = java_class(spark, "java.net.URI")(Path(folder).as_uri()), context.applicationAttemptId()
+        listener_class = java_class(spark, "org.apache.spark.scheduler.EventLoggingListener")
+        listener = listener_class("events", no_attempt, place, plain, context.hadoopConfiguration())
+        listener.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(listener)
+        try:
+            yield work
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(listener)
+            listener.stop()
+        for event in map(json.loads, Path(folder, "events").read_bytes().splitlines()):
+            work["python_plans"] += any(node in event.get("physicalPlanDescription", "") for node in ("Arrow", "Python"))
+            if metrics := event.get("Task Metrics"):
+                work["rows_read"] += metrics["Input Metrics"]["Records Read"]
+                work["rows_shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                work["bytes_shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+
+
 class SimulatedStop(Exception):
     pass
 

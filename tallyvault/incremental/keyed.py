@@ -1,4 +1,4 @@
-"""Tables of current state per key, to which a change writes only the keys that it concerns."""
+"""Tables of current state per key, of which a change reads and writes only the keys that it concerns."""
 
 from collections.abc import Callable
 
@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from tallyvault.sources.files import Location
 from tallyvault.sources.layers import REMOVED, STEP, current_rows, layered, newest, overlay, present
+from tallyvault.sources.lookups import rows_with_keys_of
+from tallyvault.sources.scratch import Scratch
 from tallyvault.sources.versioned import VersionedTable
 
 # More layers than this are folded together.
@@ -19,11 +21,12 @@ class KeyedTable:
 
     A change appends one layer with the new rows of its keys. Now and then the later layers are folded into one,
     and into the first only when they have outgrown it, so the whole table is rewritten ever more rarely.
+    Each layer is sorted by key, which lets a small change skip nearly all of it.
     """
 
     def __init__(self, location: Location, schema: StructType, key: str):
         self._key = key
-        self._table = VersionedTable(location, layered(schema, key))
+        self._table = VersionedTable(location, layered(schema, key), sort_by=key)
 
     @property
     def exists(self) -> bool:
@@ -36,10 +39,9 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return current_rows(*self._table.first_and_later_writes(), self._key)
 
-    def rows_of(self, rows: DataFrame) -> DataFrame:
+    def rows_of(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
         """The current rows of the keys that `rows` have."""
-        keys = rows.select(self._key).distinct()
-        return present(newest(self._table.read().join(keys, self._key, "left_semi"), self._key))
+        return present(newest(rows_with_keys_of(self._table, rows, scratch), self._key))
 
     def put(self, rows: DataFrame, step: int) -> None:
         """Make `rows` all that their keys have."""
@@ -49,7 +51,8 @@ class KeyedTable:
         """Take in `rows`, unless the table has their `step`. `combine` reduces a key's old and new rows to its next."""
         step = self.last_step + 1 if step is None else step
         if step > self.last_step:
-            self.put(combine(self.rows_of(rows).unionByName(rows, allowMissingColumns=True)), step)
+            with Scratch(self._table.location.spark) as scratch:
+                self.put(combine(self.rows_of(rows, scratch).unionByName(rows, allowMissingColumns=True)), step)
 
     def follow(self, source: "KeyedTable", condition: Column) -> None:
         """Hold the rows of `source` that meet `condition`, by taking over the keys that have changed there."""
@@ -64,7 +67,7 @@ class KeyedTable:
         table = self._table
         table.append((rows if table.exists else rows.where(~F.col(REMOVED))).withColumn(STEP, F.lit(step)), step)
         if len(table.folders) > MAX_LAYERS:
-            base_size, *later_sizes = [(table.location / folder).size() for folder in table.folders]
+            base_size, *later_sizes = table.folder_sizes()
             base, later = table.first_and_later_writes()
             if sum(later_sizes) < base_size:
                 table.replace_later_writes(newest(later, self._key))

@@ -6,32 +6,58 @@ from pyspark.sql.types import IntegerType, LongType, StringType
 
 from tallyvault.functions.aggregates import summed
 from tallyvault.incremental.transactions import ChangeLog
-from tallyvault.operators.joins import join_null_safe, stack
-from tallyvault.operators.report import PAIR, of_active_users, unblocked
+from tallyvault.operators.joins import stack
+from tallyvault.operators.report import PAIR, active_users, unblocked
 from tallyvault.schemas import AMOUNT, CATEGORY, REPORT, schema_of
 from tallyvault.sources.files import Location
+from tallyvault.sources.lookups import rows_with_keys_of
+from tallyvault.sources.scratch import Scratch
 from tallyvault.sources.versioned import VersionedTable
 
 # All three can be taken back by adding their negatives. `amount_count` tells a sum of 0 from no sum at all.
 MEASURES = schema_of(row_count=LongType(), amount_count=LongType(), sum_amount=LongType())
 PER_CATEGORY = schema_of(schema_of(transaction_category_id=IntegerType()), MEASURES)
+PER_USER = schema_of(PER_CATEGORY, user_id=StringType())
 
-# After this many steps the per-user sums are folded into one row per category and user.
+# After this many steps the log of per-user sums is folded.
 STEPS_PER_FOLD = 16
 
 
+def weighted_sums(changes: DataFrame) -> DataFrame:
+    """The `MEASURES` per category and user of unblocked transactions with a `weight` of 1, or -1 if taken back."""
+    weight = F.col("weight").cast("long")
+    return (
+        unblocked(changes)
+        .groupBy(*PAIR)
+        .agg(
+            F.sum(weight).alias("row_count"),
+            F.sum(F.when(F.col(AMOUNT).isNotNull(), weight)).alias("amount_count"),
+            F.sum(weight * F.col(AMOUNT)).alias("sum_amount"),
+        )
+    )
+
+
+def net_sums(sums: DataFrame) -> DataFrame:
+    """A log of `weighted_sums` added up, for the categories and users that still have rows."""
+    net = sums.groupBy(*PAIR).agg(*summed(*MEASURES.names)).where(F.col("row_count") > 0)
+    return net.withColumn("sum_amount", F.when(F.col("amount_count") > 0, F.col("sum_amount")))
+
+
 class LiveReport:
     """The report's totals, and behind them a log of sums per category and user.
 
     A step appends to the log and moves the totals by the difference that it makes. A user enters a
     category's count when their number of rows there rises above 0, and leaves it when that falls to 0.
-    `users` must stay the same for as long as the report is kept.
+    The active ones among `users` are stored at the first start and count for as long as the report is kept.
+    They and the log are sorted by user, so a small step reads only what lies near its own users.
     """
 
     def __init__(self, location: Location, users: DataFrame):
-        self._users = users
+        self._active = VersionedTable(location / "active_users", schema_of(user_id=StringType()), sort_by="user_id")
+        if not self._active.exists:
+            self._active.replace(active_users(users))
         self._totals = VersionedTable(location / "report", schema_of(PER_CATEGORY, num_users=LongType()))
-        self._sums = VersionedTable(location / "sums", schema_of(PER_CATEGORY, user_id=StringType()))
+        self._sums = VersionedTable(location / "sums", PER_USER, sort_by="user_id")
 
     @property
     def last_step(self) -> int:
@@ -57,34 +83,29 @@ class LiveReport:
         """Move the totals by the logged steps that they lack, such as one that a stop cut short."""
         if self._totals.last_step == self.last_step:
             return
-        log, new = self._sums.read(), self._sums.read_after(self._totals.last_step)
-        history = join_null_safe(log, new.select(*PAIR), PAIR, "left_semi")
+        new = self._sums.read_after(self._totals.last_step)
         rows_now = F.sum("all_rows")
-        rows_before = rows_now - F.sum("row_count")
-        moves = (
-            stack([new, history.select(*PAIR, F.col("row_count").alias("all_rows"))])
-            .groupBy(*PAIR)
-            .agg(*summed(*MEASURES.names), (F.sign(rows_now) - F.sign(rows_before)).cast("long").alias("num_users"))
-            .drop("user_id")
-        )
-        totals = moves.unionByName(self._totals.read()).groupBy(CATEGORY).agg(*summed(*MEASURES.names, "num_users"))
-        totals = totals.withColumn("sum_amount", F.when(F.col("amount_count") > 0, F.col("sum_amount")))
-        self._totals.replace(totals.where(F.col("row_count") > 0), self.last_step)
+        entering = (F.sign(rows_now) - F.sign(rows_now - F.sum("row_count"))).cast("long").alias("num_users")
+        with Scratch(new.sparkSession) as scratch:
+            history = rows_with_keys_of(self._sums, new, scratch).select(*PAIR, F.col("row_count").alias("all_rows"))
+            moves = stack([new, history]).groupBy(*PAIR).agg(*summed(*MEASURES.names), entering).drop("user_id")
+            totals = moves.unionByName(self._totals.read()).groupBy(CATEGORY).agg(*summed(*MEASURES.names, "num_users"))
+            totals = totals.withColumn("sum_amount", F.when(F.col("amount_count") > 0, F.col("sum_amount")))
+            self._totals.replace(totals.where(F.col("row_count") > 0), self.last_step)
+        self._fold_sums()
+
+    def _fold_sums(self) -> None:
+        """The first write, which holds most of the log, is rewritten only when the later ones have outgrown it."""
         if len(self._sums.folders) > STEPS_PER_FOLD:
-            folded = log.groupBy(*PAIR).agg(*summed(*MEASURES.names))
-            self._sums.replace(folded.where(F.col("row_count") > 0))
+            first_size, *later_sizes = self._sums.folder_sizes()
+            if len(later_sizes) > 1 and sum(later_sizes) < first_size:
+                _, later = self._sums.first_and_later_writes()
+                self._sums.replace_later_writes(later.groupBy(*PAIR).agg(*summed(*MEASURES.names)))
+            else:
+                self._sums.replace(net_sums(self._sums.read()))
 
     def _apply(self, changes: DataFrame, step: int) -> None:
-        """Take in transactions with a `weight` of 1 (added) or -1 (taken back)."""
-        weight = F.col("weight").cast("long")
-        sums = (
-            unblocked(changes)
-            .groupBy(*PAIR)
-            .agg(
-                F.sum(weight).alias("row_count"),
-                F.sum(F.when(F.col(AMOUNT).isNotNull(), weight)).alias("amount_count"),
-                F.sum(weight * F.col(AMOUNT)).alias("sum_amount"),
-            )
-        )
-        self._sums.append(of_active_users(sums, self._users), step)
+        with Scratch(self._sums.location.spark) as scratch:
+            sums = scratch.store(weighted_sums(changes))
+            self._sums.append(sums.join(rows_with_keys_of(self._active, sums, scratch), "user_id", "left_semi"), step)
         self.catch_up()

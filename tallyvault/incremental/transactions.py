@@ -97,7 +97,7 @@ class ChangeLog:
         If there are none, no step is added.
         """
         self._catch_up()
-        applied = self._latest.rows_of(feed).select(ID, F.struct(*TRANSACTION_FEED.names).alias("applied"))
+        applied = self._latest.rows_of(feed, scratch).select(ID, F.struct(*TRANSACTION_FEED.names).alias("applied"))
         fresh = scratch.store(latest_transactions(feed).join(applied, ID, "left").where(_is_later_than("applied")))
         if fresh.isEmpty():
             return

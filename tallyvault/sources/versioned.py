@@ -28,6 +28,12 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # If this is set to n, a job deletes what it has itself written once neither the newest version nor the n before use it.
 KEEP_VERSIONS_SETTING = "spark.tallyvault.keepVersions"
 
+# A reader that wants one key of a sorted table takes this many rows.
+PAGE_ROWS = 1_024
+
+# `append_and_fold` keeps a table to this many folders.
+MAX_FOLDERS = 16
+
 
 def _partition_in(folder: str) -> str | None:
     value = folder.rpartition("=")[2]
@@ -55,17 +61,26 @@ class VersionedTable:
 
     Each task writes a file for every partition that it has rows of. Where a write spans many partitions,
     set `gather`: a shuffle then brings a small partition into one file and spreads a large one over many.
+    Each write to an unpartitioned table with `sort_by` is sorted by that column, so that keys can be looked up in it.
 
     A write may carry a `step`, a number that grows from write to write, such as a streaming batch id.
     A step that the table already has is computed, as Spark expects of a streaming sink, but takes no
     effect. So a replayed batch is not applied twice.
     """
 
-    def __init__(self, location: Location, schema: StructType, partition_by: str | None = None, gather: bool = False):
+    def __init__(
+        self,
+        location: Location,
+        schema: StructType,
+        partition_by: str | None = None,
+        gather: bool = False,
+        sort_by: str | None = None,
+    ):
         self.location = location
         self.schema = schema
         self.partition_by = partition_by
         self.gather = gather
+        self.sort_by = sort_by
         blank = {"version": 0, "step": -1, "schema": schema.jsonValue(), "partition_by": partition_by, "folders": {}}
         self._manifest = _latest_manifest(location) or blank
         # The folders that this object has made, each with the last version that uses it.
@@ -92,6 +107,9 @@ class VersionedTable:
         """The values of the stored partitions, as text."""
         return {_partition_in(folder) for folder in self.folders}
 
+    def folder_sizes(self) -> list[int]:
+        return [(self.location / folder).size() for folder in self.folders]
+
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows, or those of the given partitions. Later writes do not affect the result."""
         return self._read(self.folders if partitions is None else self._folders_of(partitions))
@@ -116,6 +134,17 @@ class VersionedTable:
     def append(self, rows: DataFrame, step: int | None = None) -> None:
         self._commit(self.folders, self._write(rows), step)
 
+    def append_and_fold(self, rows: DataFrame, step: int | None = None) -> None:
+        """Append to an unpartitioned table whose steps are never read apart, and join its newest folders if need be.
+
+        A folder is rewritten only once the later ones have outgrown it, so each row ever more rarely.
+        """
+        self.append(rows, step)
+        if len(self.folders) > MAX_FOLDERS:
+            sizes = self.folder_sizes()
+            first = next((n for n, size in enumerate(sizes) if size < sum(sizes[n + 1 :])), len(sizes) - 2)
+            self._commit(self.folders[:first], self._write(self._read(self.folders[first:])), None)
+
     def replace(self, rows: DataFrame, step: int | None = None) -> None:
         self._commit([], self._write(rows), step)
 
@@ -148,7 +177,10 @@ class VersionedTable:
         folder, self._own_writes[own] = own.name, 0
         rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
         if self.partition_by is None:
-            rows.write.parquet(f"{self.location}/{folder}")
+            writer = rows.write
+            if self.sort_by is not None:
+                writer = rows.orderBy(self.sort_by).write.option("parquet.page.row.count.limit", PAGE_ROWS)
+            writer.parquet(f"{self.location}/{folder}")
             return [folder]
         if self.gather:
             # The second key lets a large partition be cut, even one that consists of copies. Copies compress so

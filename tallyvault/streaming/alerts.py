@@ -58,7 +58,7 @@ def stream_spend_after_deactivation(
                 deactivated.read(before_spending).where(is_earlier).unionByName(new_deactivations),
                 days,
             )
-            alerts.append(pairs.where(F.greatest("step", "deactivation_step") == batch_id), batch_id)
+            alerts.append_and_fold(pairs.where(F.greatest("step", "deactivation_step") == batch_id), batch_id)
             spent.append(new_spending, batch_id)
             deactivated.append(new_deactivations, batch_id)
 

@@ -55,7 +55,7 @@ def stream_agreement_history(
     set_aside = VersionedTable(folder / "set_aside", AGREEMENT_FEED)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        set_aside.append(batch.where(~is_placeable()), batch_id)
+        set_aside.append_and_fold(batch.where(~is_placeable()), batch_id)
         history.merge(batch, batch_id)
 
     feed = watch_table(spark, data_dir, "agreement_feed", files_per_batch)

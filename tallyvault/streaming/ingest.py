@@ -46,7 +46,7 @@ def _ingest(
         with Scratch(base.spark) as scratch:
             numbered = store_judged(decode_lines(batch, TRANSACTIONS_CSV, load_all), files, scratch, number_all)
             decoded = label_lines(numbered, TRANSACTIONS_CSV, skip_header)
-            quarantine.append(rejected_lines(decoded), batch_id)
+            quarantine.append_and_fold(rejected_lines(decoded), batch_id)
             store(decoded, batch_id)
 
     run_batches(files.scan(file_reader(base.spark, files_per_batch)), handle, folder / "checkpoint", interval)
@@ -100,9 +100,9 @@ def stream_csv_ingest(
     blocked_counts = VersionedTable(folder / "blocked_counts", BLOCKED_COUNTS)
 
     def store(decoded: DataFrame, batch_id: int) -> None:
-        table.append(loaded_lines(decoded), batch_id)
-        blocked = decoded.where(has_outcome(DROPPED))
-        blocked_counts.append(blocked.groupBy("file_name").agg(F.sum("lines").alias("blocked_lines")), batch_id)
+        table.append_and_fold(loaded_lines(decoded), batch_id)
+        blocked = decoded.where(has_outcome(DROPPED)).groupBy("file_name").agg(F.sum("lines").alias("blocked_lines"))
+        blocked_counts.append_and_fold(blocked, batch_id)
 
     base = Location(spark, data_dir)
     quarantine = _ingest(base, folder, store, skip_header, files_per_batch, interval, number_all=True)

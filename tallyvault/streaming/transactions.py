@@ -30,7 +30,8 @@ def stream_dedup_transactions(
     folder = output_folder(spark, output_dir) / "deduplicated"
     table = VersionedTable(folder / "table", TRANSACTIONS)
     feed = watch_table(spark, data_dir, "transaction_feed", files_per_batch)
-    run_batches(first_sightings(feed.select(*TRANSACTION_COLUMNS)), table.append, folder / "checkpoint", interval)
+    new_rows = first_sightings(feed.select(*TRANSACTION_COLUMNS))
+    run_batches(new_rows, table.append_and_fold, folder / "checkpoint", interval)
     return table.read()
 
 
@@ -54,7 +55,7 @@ def stream_daily_counts(
     def handle(batch: DataFrame, batch_id: int) -> None:
         with Scratch(spark) as scratch:
             new = scratch.store(batch)
-            set_aside.append(new.where(~F.col("is_accepted")), batch_id)
+            set_aside.append_and_fold(new.where(~F.col("is_accepted")), batch_id)
             increments = new.where("is_accepted").select(*USER_DAY, F.lit(1).alias("cnt_daily"))
             dates = counts.partitions_of(increments)
             both = counts.read(dates).unionByName(increments)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyvault.functions.aggregates import summed
-from tallyvault.operators.joins import unequal_copies
+from tallyvault.operators.joins import stack, unequal_copies
 from tallyvault.operators.report import PAIR, unblocked, user_status
 from tallyvault.operators.skew import HotKeys
 from tallyvault.schemas import AMOUNT, CATEGORY, TRANSACTION_COLUMNS
@@ -95,6 +95,26 @@ def repeated_transaction_ids(transactions: DataFrame) -> DataFrame:
     )
 
 
+def verdicts_by_date(passed: DataFrame, refused: DataFrame) -> DataFrame:
+    """Per date: all its rows, and either their `unblocked_amount` or why some were refused.
+
+    `passed` are transactions. `refused` has a `row_count` for a `date`, `verdict` and `column_name`; of several
+    verdicts on one date, the first in the alphabet is given.
+    """
+    fault = F.min(F.when(F.col("verdict").isNotNull(), F.struct("verdict", "column_name")))
+    amount = F.zeroifnull(F.sum(F.when(~F.col("is_blocked"), F.col(AMOUNT))))
+    return (
+        stack([passed.withColumn("row_count", F.lit(1)), refused])
+        .groupBy("date")
+        .agg(
+            fault["verdict"].alias("verdict"),
+            fault["column_name"].alias("column_name"),
+            F.zeroifnull(F.sum("row_count")).alias("row_count"),
+            F.when(fault.isNull(), amount).alias("unblocked_amount"),
+        )
+    )
+
+
 def on_dates_of(transactions: DataFrame, loaded: DataFrame) -> DataFrame:
     """The `transactions` whose date occurs among `loaded` lines of CSV files."""
     # The format's years have four digits, which bounds the broadcast at 3.7 million dates.

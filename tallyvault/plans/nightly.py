@@ -13,7 +13,7 @@ from tallyvault.schemas import OPEN_END
 from tallyvault.session import timed
 from tallyvault.sources.files import Location
 from tallyvault.sources.scratch import output_folder
-from tallyvault.sources.tables import check_schemas, publish_table
+from tallyvault.sources.tables import check_schemas, is_published, publish_table
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class CoreJob:
 
 def _report_unless_stored(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     target = Location(spark, output_dir) / "category_report"
-    return report.read_report(target) if target.exists() else report.category_report(spark, data_dir, output_dir)
+    return report.read_report(target) if is_published(target) else report.category_report(spark, data_dir, output_dir)
 
 
 CORE_JOBS = {

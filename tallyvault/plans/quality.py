@@ -1,20 +1,26 @@
 """Data quality jobs on the CSV files, the stored tables and the transaction feed."""
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyvault.errors import DataQualityError
+from tallyvault.errors import DataQualityError, JobError
 from tallyvault.formats import CSV_FORMATS, TRANSACTIONS_CSV, USERS_CSV, CsvFormat
 from tallyvault.operators import feeds, line_audits, report, table_audits, validation
 from tallyvault.operators.joins import stack
 from tallyvault.plans.acceptance import accept
-from tallyvault.schemas import TRANSACTION_COLUMNS
+from tallyvault.schemas import AMOUNT, TRANSACTION_COLUMNS
+from tallyvault.sources import footers
 from tallyvault.sources.csv_input import find_files, read_decoded, read_judged, scan_lines
 from tallyvault.sources.scratch import Scratch, output_folder
-from tallyvault.sources.tables import publish_table, read_report_inputs, read_table
+from tallyvault.sources.tables import declared_table, publish_table, read_report_inputs, read_table
+
+log = logging.getLogger(__name__)
+
+TRANSACTION_TABLES = ("bank_transactions", "transaction_feed")
 
 
 def _decode_both_formats(data_dir: str, scratch: Scratch, skip_header: bool, paths: Sequence[str | None]) -> DataFrame:
@@ -143,6 +149,37 @@ def reconcile_reports(
         return accept(target, report.compare_reports(got, expected), F.col("verdict") == "equal", enforce)
 
 
+def table_schema_gate(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str = "bank_transactions",
+    enforce: bool = False,
+) -> DataFrame:
+    """Check every file of a transaction table against its declared schema, and show which dates can be trusted.
+
+    Stores `files_with_wrong_schema`, each with its path, column and verdict, and `schema_verdicts`, with the rows of
+    each date and, if all its files pass, their unblocked amount. Rows whose date cannot be read count as undated.
+    With `enforce`, a refused file fails the job and nothing is stored.
+    """
+    if table not in TRANSACTION_TABLES:
+        raise JobError(f"choose a table from {', '.join(TRANSACTION_TABLES)}")
+    output, stored = output_folder(spark, output_dir), declared_table(spark, data_dir, table)
+    with Scratch(spark) as scratch:
+        files = stored.verdicts(scratch)
+        if enforce:
+            footers.enforce(files)
+        refused = publish_table(output / "files_with_wrong_schema", footers.refused_files(files))
+        if count := refused.count():
+            log.warning("%d files were refused; see %s", count, output / "files_with_wrong_schema")
+        has_dates = ~F.array_contains("unusable_columns", "date")
+        passed = stored.read_files(files.where(F.col("verdict") == footers.PASSED)).select("date", "is_blocked", AMOUNT)
+        dates = stored.read_files(refused.where(has_dates)).groupBy("file_path", "date").count()
+        dated = dates.join(refused, "file_path").withColumn("row_count", F.col("count"))
+        verdicts = table_audits.verdicts_by_date(passed, stack([dated, refused.where(~has_dates)]))
+        return publish_table(output / "schema_verdicts", verdicts.fillna(footers.PASSED, "verdict"))
+
+
 def report_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every stored transaction: whether the report counts it, and if not, why."""
     return table_audits.report_exclusions(*read_report_inputs(spark, data_dir))

@@ -2,16 +2,18 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyvault.functions.calendar import WEEK, month_of
 from tallyvault.operators import feeds, report
 from tallyvault.schemas import AMOUNT, CATEGORY, PARTIAL_REPORTS, REPORT
-from tallyvault.sources.csv_output import publish_csv
+from tallyvault.sources.csv_input import read_numbered
+from tallyvault.sources.csv_output import publish_csv, publish_csv_file
 from tallyvault.sources.files import Location
 from tallyvault.sources.scratch import Scratch, output_folder
 from tallyvault.sources.tables import publish_table, read_report_inputs, read_table
+from tallyvault.sources.text_lines import TextFiles
 from tallyvault.sources.versioned import VersionedTable
 
 
@@ -38,6 +40,22 @@ def category_report(
     return report.with_amount_rank(publish_report(target, totals, smallest_first))
 
 
+def publish_result_file(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, result_file: str = "result.csv"
+) -> DataFrame:
+    """Deliver the report as one plain file that other programs open by name and never find half written.
+
+    `result_file` is absolute or relative to the output folder. A rerun replaces the file, and a failed one leaves it.
+    Returns its lines as read back, each with the number of bytes before it.
+    """
+    target = output_folder(spark, output_dir).resolve(result_file)
+    publish_csv_file(target, report.category_report(*read_report_inputs(spark, data_dir)), report.amount_order())
+    size = F.octet_length("line_text") + 1
+    byte_offset = F.sum(size).over(Window.partitionBy("file_name").orderBy("line_no")) - size
+    lines = read_numbered(TextFiles.at(target), Scratch(spark))
+    return lines.select("line_no", "line_text", byte_offset.alias("byte_offset"))
+
+
 def category_report_inner_join(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The report as a plain SQL join gives it, where each repeated active user row adds the amounts again.
 

@@ -14,6 +14,16 @@ RANK = "rank() OVER (ORDER BY sum(transaction_amount) DESC NULLS FIRST) AS amoun
 
 CATEGORY_REPORT = f"WITH {COUNTED} SELECT transaction_category_id, {MEASURES}, {RANK} FROM counted GROUP BY 1"
 
+PUBLISH_RESULT_FILE = f"""
+WITH lines AS (
+    SELECT 0::BIGINT AS line_no, 'transaction_category_id,sum_amount,num_users' AS line_text
+    UNION ALL
+    SELECT row_number() OVER (ORDER BY amount_rank, transaction_category_id NULLS LAST),
+           concat(transaction_category_id, ',', sum_amount, ',', num_users)
+    FROM ({CATEGORY_REPORT}))
+SELECT *, (SELECT coalesce(sum(length(line_text) + 1), 0) FROM lines WHERE line_no < own.line_no)::BIGINT AS byte_offset
+FROM lines own"""
+
 CATEGORY_REPORT_INNER_JOIN = f"""
 SELECT transaction_category_id, {MEASURES}, {RANK}
 FROM bank_transactions JOIN bank_users USING (user_id)

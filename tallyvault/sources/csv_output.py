@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyvault.sources.files import Location
-from tallyvault.sources.tables import publishing
+from tallyvault.sources.files import Location, TemporaryFolder
+from tallyvault.sources.tables import publish_file, publishing
 
 # Spark's writer cannot turn quoting off. It is given special characters that no written value contains.
 UNQUOTED = {
@@ -28,7 +28,20 @@ def fits_unquoted(rows: DataFrame) -> Column:
 def publish_csv(target: Location, rows: DataFrame) -> None:
     """Make `target` a folder of CSV files with `rows`. Every file starts with a header; a null is an empty field."""
     with publishing(target) as path:
-        rows.write.options(header=True, lineSep="\n", **UNQUOTED).csv(path)
+        _write_csv(rows, path)
+
+
+def publish_csv_file(target: Location, rows: DataFrame, order: Sequence[Column]) -> None:
+    """Make `target` one plain CSV file with a header and `rows`, which are few, such as a report's, in `order`."""
+    with TemporaryFolder(target.spark, str(target.parent), "pending") as pending:
+        parts = pending / "parts"
+        _write_csv(rows.repartition(1).sortWithinPartitions(*order), str(parts), maxRecordsPerFile=0, compression="none")
+        (name,) = parts.glob("part-*")
+        publish_file(parts / name, target)
+
+
+def _write_csv(rows: DataFrame, path: str, **options: object) -> None:
+    rows.write.options(header=True, lineSep="\n", **UNQUOTED, **options).csv(path)
 
 
 def numbered_lines(rows: DataFrame, order: Sequence[Column]) -> DataFrame:

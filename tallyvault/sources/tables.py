@@ -4,14 +4,14 @@ import logging
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyvault.errors import SchemaError
+from tallyvault.errors import JobError, SchemaError
 from tallyvault.schemas import TABLES
 from tallyvault.sources.files import Location, TemporaryFolder
+from tallyvault.sources.footers import DeclaredTable
+from tallyvault.sources.scratch import releasing_scratch
 
 log = logging.getLogger(__name__)
 
@@ -20,32 +20,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def declared_table(spark: SparkSession, data_dir: str, name: str) -> DeclaredTable:
+    return DeclaredTable(Location(spark, table_path(data_dir, name)), TABLES[name], name)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, which is one Parquet file or a folder of them, with its declared schema.
 
-    Raises a `SchemaError` if the table lacks a declared column, which Spark would silently fill with nulls.
-    A folder that has no files yet passes. A column of the wrong type fails by itself when it is read.
+    Raises a `SchemaError` if any file lacks a declared column or has it with another type. A folder that has no files
+    yet passes.
     """
-    schema, path = TABLES[name], table_path(data_dir, name)
-    try:
-        table = spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        raise SchemaError(f"{name} cannot be read ({error.getCondition()})") from error
-    if _first_file_lacks_columns(table):
-        # They may be partition columns. Spark's inference knows, at the price of a job and a second listing.
-        stored = {column.lower() for column in spark.read.parquet(path).columns}
-        if missing := [column for column in schema.names if column not in stored]:
-            raise SchemaError(f"{name} has no column {', '.join(missing)}")
-    return table.select(*schema.names)
-
-
-def _first_file_lacks_columns(table: DataFrame) -> bool:
-    # The listing stays in the JVM, as it may be long.
-    files = table._jdf.inputFiles()
-    if not len(files):
-        return False
-    stored = Location(table.sparkSession, unquote(files[0])).parquet_columns()
-    return not set(table.columns) <= set(stored)
+    return declared_table(spark, data_dir, name).read()
 
 
 def read_report_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -58,14 +43,9 @@ def check_schemas(spark: SparkSession, data_dir: str, names: Iterable[str]) -> N
     problems = []
     for name in names:
         try:
-            stored = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
-        except AnalysisException as error:
-            problems.append(f"{name} cannot be read ({error.getCondition()})")
-            continue
-        for field in TABLES[name]:
-            declared, found = field.dataType.simpleString(), stored.get(field.name, "missing")
-            if found != declared:
-                problems.append(f"{name}.{field.name} should be {declared} but is {found}")
+            read_table(spark, data_dir, name)
+        except SchemaError as error:
+            problems.append(str(error))
     if problems:
         raise SchemaError("; ".join(problems))
 
@@ -80,11 +60,50 @@ def publishing(target: Location) -> Iterator[str]:
     with TemporaryFolder(target.spark, str(target.parent), "pending") as pending:
         draft = pending / target.name
         yield str(draft)
-        if target.exists():
-            archive = target.parent / "replaced"
-            archive.make_folder()
-            target.rename(archive / f"{target.name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+        _swap_in(draft, target)
+
+
+def publish_file(draft: Location, target: Location) -> None:
+    """Make the finished file `draft` the plain file `target`. A copy of the one that it replaces goes to `replaced`.
+
+    Where the file system can rename over a file, there is no moment without one of the two in place.
+    """
+    if target.is_folder():
+        raise JobError(f"{target} is a folder")
+    if is_published(target):
+        target.copy(_archived(target))
+    if not draft.rename_over(target):
+        _swap_in(draft, target)
+
+
+def is_published(target: Location) -> bool:
+    """Whether the output `target` exists. If a run was killed while replacing it, it is first put back."""
+    outgoing = _outgoing(target)
+    if outgoing.exists():
+        outgoing.rename(_archived(target) if target.exists() else target)
+    return target.exists()
+
+
+def _swap_in(draft: Location, target: Location) -> None:
+    """Takes two renames. Between them the previous output waits under a fixed name, where any run can find it."""
+    if not is_published(target):
+        draft.rename(target)
+        return
+    outgoing = _outgoing(target)
+    outgoing.parent.make_folder()
+    target.rename(outgoing)
+    try:
         draft.rename(target)
+    finally:
+        is_published(target)
+
+
+def _outgoing(target: Location) -> Location:
+    return target.parent / f"replaced/{target.name}-outgoing"
+
+
+def _archived(target: Location) -> Location:
+    return target.parent / f"replaced/{target.name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
 
 
 def publish_table(target: Location, rows: DataFrame) -> DataFrame:
@@ -96,7 +115,8 @@ def publish_table(target: Location, rows: DataFrame) -> DataFrame:
 
 def create_table_if_absent(target: Location, build: Callable[[], DataFrame]) -> DataFrame:
     """The table `target`, which is first created from `build()` unless it exists already."""
-    if target.exists():
+    if is_published(target):
         log.info("%s exists already and is left as it is", target)
         return target.spark.read.parquet(str(target))
-    return publish_table(target, build())
+    with releasing_scratch():
+        return publish_table(target, build())

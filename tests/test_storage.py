@@ -13,10 +13,11 @@ from tallyvault.incremental.keyed import KeyedTable
 from tallyvault.plans.report import category_report
 from tallyvault.schemas import schema_of
 from tallyvault.sources.files import Location
-from tallyvault.sources.scratch import Scratch, shared_folder
-from tallyvault.sources.tables import publish_table, publishing, read_table
+from tallyvault.sources.scratch import Scratch, releasing_scratch, run_stages, shared_folder
+from tallyvault.sources.tables import create_table_if_absent, publish_table, publishing, read_table
 from tallyvault.sources.versioned import KEEP_VERSIONS_SETTING, VersionedTable, read_versioned
 from tallyvault.streaming.reports import stream_category_report
+from tallyvault.streaming.transactions import stream_trailing_count
 from tests.support import SimulatedStop, assert_same_rows, day, frame, settings, write_tables
 
 SCHEMA = schema_of(date=DateType(), value=LongType())
@@ -44,6 +45,34 @@ def test_a_replaced_output_is_kept(spark, location, tmp_path):
     assert spark.read.parquet(str(earlier)).count() == 3
 
 
+@pytest.mark.parametrize("is_killed", [False, True])
+def test_a_stop_between_the_two_renames_does_not_lose_the_previous_output(spark, location, monkeypatch, is_killed):
+    publish_table(location, spark.range(3))
+    rename = Location.rename
+
+    def stop_on_the_way_in(source, target):
+        if str(target) == str(location) and (is_killed or "pending" in str(source)):
+            raise SimulatedStop
+        rename(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(SimulatedStop):
+        patch.setattr(Location, "rename", stop_on_the_way_in)
+        publish_table(location, spark.range(5))
+    assert location.exists() != is_killed
+    assert create_table_if_absent(location, lambda: spark.range(7)).count() == 3
+    assert publish_table(location, spark.range(5)).count() == 5
+
+
+def test_an_appended_table_keeps_few_folders_and_leaves_a_large_one_alone(spark, location, monkeypatch):
+    monkeypatch.setattr("tallyvault.sources.versioned.MAX_FOLDERS", 3)
+    table, first = VersionedTable(location, SCHEMA), [(FIRST, value) for value in range(20_000)]
+    table.append_and_fold(frame(spark, first, SCHEMA), 0)
+    for step in (1, 2, 3, 3, 4, 5, 6):
+        table.append_and_fold(frame(spark, [(SECOND, step)], SCHEMA), step)
+        assert len(table.folders) <= 3 and table.folders[0].startswith("write=v1-")
+    assert_same_rows(table.read(), first + [(SECOND, step) for step in range(1, 7)])
+
+
 def test_replacing_partitions_can_empty_them_and_leaves_the_others(spark, location):
     table = VersionedTable(location, SCHEMA, "date")
     assert not table.exists and table.read().dtypes == [("date", "date"), ("value", "bigint")]
@@ -106,7 +135,7 @@ def test_a_keyed_table_and_its_follower_stay_right_while_layers_are_folded(spark
 def test_a_missing_column_fails_the_job(spark, small_dir, tmp_path, job):
     transactions = spark.read.parquet(f"{small_dir}/bank_transactions.parquet")
     transactions.drop("is_blocked").write.parquet(f"{tmp_path}/bank_transactions.parquet")
-    with pytest.raises(SchemaError, match="bank_transactions has no column is_blocked"):
+    with pytest.raises(SchemaError, match="bank_transactions.is_blocked should be boolean but is missing in .*/part-"):
         job(spark, write_tables(tmp_path, bank_users=[]))
 
 
@@ -135,6 +164,45 @@ def test_scratch_lies_in_the_shared_folder_and_goes_with_its_block(spark):
     assert not folder.exists() and folder.parent.exists()
 
 
+@pytest.fixture
+def stored_tables(tmp_path, monkeypatch):
+    """Counts the tables in a shared folder that the test has to itself."""
+    monkeypatch.setattr("tallyvault.sources.scratch.shared_folder", lambda _: str(tmp_path / "shared"))
+    return lambda: len(list(tmp_path.glob("shared/*/*/_SUCCESS")))
+
+
+def test_scratch_belongs_to_the_innermost_block_that_releases_it(spark, stored_tables):
+    lasting = Scratch(spark)
+    with releasing_scratch():
+        outer = Scratch(spark).store(spark.range(3))
+        with releasing_scratch():
+            result = lasting.store(Scratch(spark).store(outer))
+            assert stored_tables() == 3
+        assert stored_tables() == 2
+    assert stored_tables() == 1 and result.count() == 3
+
+
+def test_a_stage_finds_nothing_stored_but_its_input_and_a_failure_leaves_nothing(spark, stored_tables):
+    found = []
+
+    def add_one(rows):
+        found.append(stored_tables())
+        return Scratch(spark).store(rows).selectExpr("id + 1 AS id")
+
+    def fail(rows):
+        raise SimulatedStop
+
+    with pytest.raises(SimulatedStop):
+        run_stages(spark.range(2), [add_one, fail])
+    assert_same_rows(run_stages(spark.range(2), [add_one] * 4), [(4,), (5,)])
+    assert found == [0, 0, 1, 1, 1] and stored_tables() == 1
+
+
+def test_a_stream_keeps_no_working_table_of_a_finished_batch(spark, odd_dir, as_if_large, tmp_path, stored_tables):
+    assert not stream_trailing_count(spark, odd_dir, str(tmp_path / "out"), stored_by="month").isEmpty()
+    assert (tmp_path / "shared").exists() and stored_tables() == 0
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "/shared"}, sparkContext=context)) == "/shared"

@@ -1,4 +1,4 @@
-"""Combining tables: null-safe joins, unions, size-checked broadcasts, and the difference of two tables."""
+"""Combining tables: null-safe joins, unions and size-checked broadcasts."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -46,16 +46,3 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     """`lookup` to be broadcast if `try_broadcast` allows it, and otherwise as it is, to be shuffled."""
     small = try_broadcast(lookup, max_rows)
     return lookup if small is None else small
-
-
-def unequal_copies(left: DataFrame, right: DataFrame, left_count: str, right_count: str) -> DataFrame:
-    """The rows that the two tables hold a different number of times, with both numbers.
-
-    One aggregation finds the differences in both directions, and copies collapse before the shuffle.
-    """
-    sides = left.withColumn("_is_left", F.lit(True)).unionByName(right.withColumn("_is_left", F.lit(False)))
-    return (
-        sides.groupBy(*left.columns)
-        .agg(F.count_if("_is_left").alias(left_count), F.count_if(~F.col("_is_left")).alias(right_count))
-        .where(F.col(left_count) != F.col(right_count))
-    )

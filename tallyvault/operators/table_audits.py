@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyvault.functions.aggregates import summed
-from tallyvault.operators.joins import stack, unequal_copies
+from tallyvault.operators.differences import unequal_copies
+from tallyvault.operators.joins import stack
 from tallyvault.operators.report import PAIR, unblocked, user_status
 from tallyvault.operators.skew import HotKeys
 from tallyvault.schemas import AMOUNT, CATEGORY, TRANSACTION_COLUMNS
@@ -124,4 +125,4 @@ def on_dates_of(transactions: DataFrame, loaded: DataFrame) -> DataFrame:
 def reconcile_with_table(loaded: DataFrame, stored: DataFrame) -> DataFrame:
     """The transactions of which the files and the table hold different numbers, on the dates that the files cover."""
     comparable = on_dates_of(stored, loaded).select(*TRANSACTION_COLUMNS)
-    return unequal_copies(loaded.select(*TRANSACTION_COLUMNS), comparable, "file_copies", "table_copies")
+    return unequal_copies(loaded.select(*TRANSACTION_COLUMNS), comparable, "file_copies", "table_copies", "date")

@@ -1,14 +1,17 @@
-"""The user table, kept current from status messages."""
+"""The user table, kept current from status messages, and the users' lasting numbers."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, StringType
+from pyspark.sql.types import BooleanType, DateType, LongType, StringType
 
 from tallyvault.incremental.keyed import KeyedTable
 from tallyvault.operators.feeds import STATUS_ORDER, is_usable_status
+from tallyvault.operators.ordering import ascending, number_rows
 from tallyvault.operators.winners import greatest_per_key
 from tallyvault.schemas import USER_FEED, schema_of
 from tallyvault.sources.files import Location
+from tallyvault.sources.scratch import Scratch
+from tallyvault.sources.versioned import VersionedTable
 
 ACTIVE_USERS = schema_of(user_id=StringType(), changed_on=DateType())
 
@@ -42,3 +45,18 @@ class UserTable:
         """`user_id`, `is_active`, `changed_on` of the deciding message, and what the feed did as `merge_action`."""
         action = F.when(F.isnull("feed_id"), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
         return self._table.read().select("user_id", "is_active", "changed_on", action.alias("merge_action"))
+
+
+class UserNumbers:
+    """A dictionary that numbers users densely from 1. It only grows, so whatever refers to a number stays valid."""
+
+    def __init__(self, location: Location):
+        self._table = VersionedTable(location, schema_of(user_id=StringType(), user_no=LongType()))
+
+    def of(self, user_ids: DataFrame) -> DataFrame:
+        """The distinct `user_ids` with their `user_no`. Those that are new get the next free ones."""
+        known = self._table.read()
+        with Scratch(user_ids.sparkSession) as scratch:
+            new = number_rows(user_ids.join(known, "user_id", "left_anti"), ascending(["user_id"]), "user_no", scratch)
+            self._table.append_and_fold(new.withColumn("user_no", F.col("user_no") + known.count()))
+        return self._table.read().join(user_ids, "user_id", "left_semi")

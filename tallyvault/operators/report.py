@@ -17,7 +17,6 @@ from tallyvault.schemas import AMOUNT, CATEGORY
 from tallyvault.sources.scratch import Scratch
 
 PAIR = [CATEGORY, "user_id"]
-NULL_BATCH = "rest"
 
 # All that the plain report needs of transactions and users.
 COLUMNS_READ = [*PAIR, AMOUNT, "is_blocked", "is_active"]
@@ -114,36 +113,6 @@ def compare_reports(got: DataFrame, expected: DataFrame) -> DataFrame:
     return both.withColumn("verdict", verdict)
 
 
-def partial_reports(transactions: DataFrame, users: DataFrame, batch: Column) -> DataFrame:
-    """One partial result for each value of `batch`, which is labelled by its text, or `NULL_BATCH` if it is null.
-
-    Distinct counts of batches cannot be added, so a partial keeps one row per category and user.
-    """
-    sums = of_active_users(user_sums(transactions, batch.alias("batch")), users)
-    return sums.select(*PAIR, "sum_amount", F.coalesce(F.col("batch").cast("string"), F.lit(NULL_BATCH)).alias("batch"))
-
-
-def merge_partials(partials: DataFrame) -> DataFrame:
-    """Combine partial results into one with the same columns, which can be merged again.
-
-    Per category it has a row for each user, with their sum, and a row for each batch that went in.
-    """
-    user_row = F.struct("user_id", "sum_amount", F.lit(None).alias("batch"))
-    batch_row = F.struct(F.lit(None).alias("user_id"), F.lit(None).alias("sum_amount"), "batch")
-    return (
-        partials.select(CATEGORY, F.inline(F.array(user_row, batch_row)))
-        .dropna(how="all", subset=["user_id", "batch"])
-        .groupBy(*PAIR, "batch")
-        .agg(*summed("sum_amount"))
-    )
-
-
-def report_from_partials(partials: DataFrame) -> DataFrame:
-    """The report over any mix of merged and unmerged partials, with the number of batches per category."""
-    counts = [F.count("user_id").alias("num_users"), F.count("batch").alias("batch_count")]
-    return merge_partials(partials).groupBy(CATEGORY).agg(*summed("sum_amount"), *counts)
-
-
 def report_by_month(transactions: DataFrame, users: DataFrame) -> DataFrame:
     """The report by month and category, with both subtotals and a grand total. Users are distinct at each grain."""
     sums = of_active_users(user_sums(transactions, month_of("date").alias("month_start")), users)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyvault.functions.calendar import WEEK, month_of
-from tallyvault.operators import feeds, report
-from tallyvault.schemas import AMOUNT, CATEGORY, PARTIAL_REPORTS, REPORT
+from tallyvault.incremental.users import UserNumbers
+from tallyvault.operators import feeds, partials, report
+from tallyvault.schemas import AMOUNT, CATEGORY, REPORT
 from tallyvault.sources.csv_input import read_numbered
 from tallyvault.sources.csv_output import publish_csv, publish_csv_file
 from tallyvault.sources.files import Location
@@ -76,19 +77,21 @@ def merge_partial_reports(
 ) -> DataFrame:
     """The report made from stored partial results, so that old transactions need not be read again.
 
-    Keeps the table `partial_reports`, with a batch for each month and one for undated rows, and stores
-    `merged_report`. Given `since`, a later run keeps the batches of earlier months and reads only the rest.
+    Keeps the table `partial_reports`, with a batch for each month and one for undated rows, and the `user_numbers` to
+    which its bitmaps refer. Stores `merged_report`. Given `since`, a later run keeps the batches of earlier months and
+    reads only the rest.
     """
     output = output_folder(spark, output_dir)
-    table = VersionedTable(output / "partial_reports", PARTIAL_REPORTS, "batch")
+    table = VersionedTable(output / "partial_reports", partials.PARTIALS, "batch")
     transactions, users = read_report_inputs(spark, data_dir)
     outdated = table.partitions
     if since is not None and table.exists:
         first_day = since.replace(day=1)
         transactions = transactions.where(F.isnull("date") | (F.col("date") >= first_day))
-        outdated = {batch for batch in outdated if batch == report.NULL_BATCH or batch >= str(first_day)}
-    table.replace_partitions(report.partial_reports(transactions, users, batch=month_of("date")), outdated)
-    return publish_table(output / "merged_report", report.report_from_partials(table.read()))
+        outdated = {batch for batch in outdated if batch == partials.NULL_BATCH or batch >= str(first_day)}
+    numbered = UserNumbers(output / "user_numbers").of(report.active_users(users))
+    table.replace_partitions(partials.partial_reports(transactions, numbered, batch=month_of("date")), outdated)
+    return publish_table(output / "merged_report", partials.report_from_partials(table.read()))
 
 
 def category_report_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,9 +57,6 @@ TABLES = {
 }
 
 REPORT = schema_of(transaction_category_id=IntegerType(), sum_amount=LongType(), num_users=LongType())
-PARTIAL_REPORTS = schema_of(
-    transaction_category_id=IntegerType(), user_id=StringType(), sum_amount=LongType(), batch=StringType()
-)
 
 AMOUNT = "transaction_amount"
 CATEGORY = "transaction_category_id"

@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyvault.incremental.users import UserNumbers
 from tallyvault.operators import report
+from tallyvault.operators.partials import merge_partials, partial_reports, report_from_partials
 from tallyvault.plans import report as jobs
 from tallyvault.schemas import REPORT, TRANSACTIONS, USERS
 from tallyvault.sources.tables import read_report_inputs
@@ -68,13 +70,35 @@ def test_every_verdict_of_a_comparison(spark):
     assert verdicts == {None: "equal", 1: "unexpected", 2: "order", 3: "values", 4: "missing"}
 
 
-def test_partials_of_any_split_can_be_merged_in_any_grouping(spark, odd_dir):
-    inputs = read_report_inputs(spark, odd_dir)
-    partials = report.partial_reports(*inputs, batch=F.pmod(F.hash("transaction_id"), F.lit(3)))
+def test_partials_of_any_split_can_be_merged_in_any_grouping(spark, odd_dir, scratch):
+    transactions, users = read_report_inputs(spark, odd_dir)
+    numbered = UserNumbers(scratch / "numbers").of(report.active_users(users))
+    # Spread out, the numbers fall into several blocks and onto their borders.
+    numbered = numbered.withColumn("user_no", F.col("user_no") * 16_384)
+    partials = partial_reports(transactions, numbered, batch=F.pmod(F.hash("transaction_id"), F.lit(3)))
+    partials = scratch.store(partials)
     first, second, third = (partials.where(F.col("batch") == label) for label in "012")
-    regrouped = report.merge_partials(report.merge_partials(third.union(first)).unionByName(second))
-    assert_same_rows(report.report_from_partials(regrouped), report.report_from_partials(partials))
-    assert_same_rows(report.report_from_partials(regrouped).drop("batch_count"), report.category_report(*inputs))
+    merged = report_from_partials(merge_partials(merge_partials(third.union(first)).unionByName(second)))
+    assert_same_rows(merged, report_from_partials(partials))
+    assert_same_rows(merged.drop("batch_count"), report.category_report(transactions, users))
+
+
+def test_users_keep_their_numbers_while_others_come_and_go(spark, scratch):
+    def numbers(*user_ids):
+        ids = spark.createDataFrame([(user_id,) for user_id in user_ids], "user_id string")
+        return dict(rows_of(UserNumbers(scratch / "numbers").of(ids)))
+
+    assert numbers("d", "b") == {"b": 1, "d": 2}
+    assert numbers("a", "d", "c") == {"a": 3, "c": 4, "d": 2}
+    assert numbers("b") == {"b": 1}
+
+
+def test_bitmaps_and_their_dictionary_are_much_smaller_than_lists_of_ids(spark, medium_dir, scratch):
+    jobs.merge_partial_reports(spark, medium_dir, f"{scratch}/bitmaps")
+    transactions, users = read_report_inputs(spark, medium_dir)
+    sums = report.of_active_users(report.user_sums(transactions, F.trunc("date", "month").alias("batch")), users)
+    sums.drop("row_count").repartition("batch").write.partitionBy("batch").parquet(f"{scratch}/ids")
+    assert (scratch / "bitmaps").size() < (scratch / "ids").size() / 2
 
 
 def test_stored_partials_stand_in_for_old_transactions(spark, tmp_path):

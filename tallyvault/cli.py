@@ -35,14 +35,14 @@ STREAM_MODULES = (ingest, reports, transactions, dimensions, alerts)
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job modules that take a session and an input folder, by name."""
+    """The public functions of the job modules that take a session, by name."""
     return {
         name: function
         for module in BATCH_MODULES + STREAM_MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and list(inspect.signature(function).parameters)[:1] == ["spark"]
     }
 
 
@@ -53,13 +53,17 @@ def build_parser(jobs: Mapping[str, Callable[..., DataFrame]] | None = None) ->
     for name, job in (jobs or find_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.set_defaults(job=job, data_dir=base_dir)
-        command.add_argument("--input", dest="data_dir", required=not base_dir, help="input folder, else $BASE_DIR")
-        command.add_argument("--output", dest="output_dir", required=True, help="output folder")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            if parameter.name != "output_dir":
-                flag = "--" + parameter.name.replace("_", "-")
-                parsing = _parsing_of(parameter.annotation)
+        command.set_defaults(job=job)
+        _, *parameters = inspect.signature(job).parameters.values()
+        for parameter in parameters:
+            flag, parsing = "--" + parameter.name.replace("_", "-"), _parsing_of(parameter.annotation)
+            if parameter.name == "data_dir":
+                folder = {"dest": "data_dir", "default": base_dir, "required": not base_dir}
+                command.add_argument("--input", help="input folder, else $BASE_DIR", **folder)
+                command.add_argument("--output", dest="output_dir", required=True, help="output folder")
+            elif parameter.default is parameter.empty:
+                command.add_argument(flag, required=True, **parsing)
+            elif parameter.name != "output_dir":
                 command.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
     return parser
 
@@ -74,15 +78,20 @@ def _parsing_of(annotation: object) -> dict[str, object]:
 
 
 def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] | None = None) -> int:
-    """Run a job and return the exit status. A job with no outputs of its own has its result stored under its name."""
+    """Run a job and return the exit status.
+
+    A job with no outputs of its own has its result stored under its name. One without folders has its summary printed.
+    """
     options = vars(build_parser(jobs).parse_args(arguments))
-    job, output_dir = options.pop("job"), options.pop("output_dir")
+    job, output_dir = options.pop("job"), options.pop("output_dir", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = get_session(job.__name__)
     try:
         with timed(job.__name__):
-            if "output_dir" in inspect.signature(job).parameters:
+            if output_dir is None:
+                job(spark, **options).show(truncate=False)
+            elif "output_dir" in inspect.signature(job).parameters:
                 job(spark, output_dir=output_dir, **options)
             else:
                 publish_table(Location(spark, output_dir) / job.__name__, job(spark, **options))

@@ -12,7 +12,11 @@ LATEST_MESSAGES = """latest AS (
 MEASURES = "sum(transaction_amount)::BIGINT AS sum_amount, count(DISTINCT user_id) AS num_users"
 RANK = "rank() OVER (ORDER BY sum(transaction_amount) DESC NULLS FIRST) AS amount_rank"
 
-CATEGORY_REPORT = f"WITH {COUNTED} SELECT transaction_category_id, {MEASURES}, {RANK} FROM counted GROUP BY 1"
+REPORT_OF_TABLES = f"""
+SELECT transaction_category_id, {MEASURES}, {RANK} FROM {{transactions}}
+WHERE NOT is_blocked AND user_id IN (SELECT user_id FROM {{users}} WHERE is_active) GROUP BY 1"""
+
+CATEGORY_REPORT = REPORT_OF_TABLES.format(transactions="bank_transactions", users="bank_users")
 
 PUBLISH_RESULT_FILE = f"""
 WITH lines AS (

@@ -1,61 +1,129 @@
-"""The three core jobs on named tables of the session's catalog."""
+"""The core jobs on named tables of the session's catalog."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyvault.errors import JobError
 from tallyvault.formats import TRANSACTIONS_CSV, USERS_CSV, CsvFormat
-from tallyvault.operators import history, report, trailing
+from tallyvault.operators import colocated, history, report
+from tallyvault.operators.colocated import HEAVY
 from tallyvault.operators.joins import stack
+from tallyvault.operators.user_days import FEATURE_KEY, USER, USER_DAY
 from tallyvault.operators.validation import loaded_lines
 from tallyvault.plans.csv_jobs import quarantine
-from tallyvault.schemas import OPEN_END
+from tallyvault.schemas import AGREEMENTS, OPEN_END, TRANSACTIONS, USERS
+from tallyvault.session import shuffle_width
+from tallyvault.sources.catalog import Buckets, CatalogTable, create_database
 from tallyvault.sources.csv_input import read_decoded
-from tallyvault.sources.files import Location
 from tallyvault.sources.scratch import Scratch, output_folder
-from tallyvault.sources.tables import create_table_if_absent, read_table
+from tallyvault.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 _CURRENT_VERSIONS = f"count_if(actual_to_dt = DATE '{OPEN_END}')"
 
-# For each table, an aggregate by which two loads can be compared.
+
+@dataclass(frozen=True)
+class TableJob:
+    """`compute` takes one table for each of the `inputs`, which say what it is and which columns it needs.
+
+    `control_total` is an SQL aggregate over the output, by which two runs can be compared.
+    """
+
+    inputs: dict[str, StructType]
+    compute: Callable[..., DataFrame]
+    control_total: str
+
+    def on(self, tables: Sequence[CatalogTable]) -> Callable[[], DataFrame]:
+        """Check the tables now, and return the job for when it is needed."""
+        if len(tables) != len(self.inputs):
+            raise JobError(f"name one table for each of: {', '.join(self.inputs)}")
+        inputs = [table.read_columns(needed, HEAVY) for table, needed in zip(tables, self.inputs.values())]
+        return partial(self.compute, *inputs)
+
+
+def _transactions_with(names: Sequence[str]) -> StructType:
+    return StructType([field for field in TRANSACTIONS if field.name in names])
+
+
+def _report_job(totals: Callable[[DataFrame, DataFrame], DataFrame]) -> TableJob:
+    def compute(transactions: DataFrame, users: DataFrame) -> DataFrame:
+        return report.with_amount_rank(colocated.added_reports(totals, transactions, users))
+
+    inputs = {"transactions": _transactions_with(report.COLUMNS_READ), "users": USERS}
+    return TableJob(inputs, compute, "sum(sum_amount)")
+
+
+def _compact(dimension: DataFrame) -> DataFrame:
+    return history.compact(dimension, Scratch(dimension.sparkSession))
+
+
+TABLE_JOBS = {
+    "category_report": _report_job(report.category_report),
+    "category_report_inner_join": _report_job(report.inner_join_report),
+    "trailing_count": TableJob(
+        {"transactions": _transactions_with(FEATURE_KEY)}, colocated.trailing_count, "sum(total)"
+    ),
+    "compact_history": TableJob({"agreements": AGREEMENTS}, _compact, _CURRENT_VERSIONS),
+}
+
+# The warehouse's output tables, each with its job and that job's inputs.
+OUTPUTS = {
+    "result": ("category_report_inner_join", ["transactions", "users"]),
+    "trailing_count": ("trailing_count", ["transactions"]),
+    "dim_dep_agreement_compacted": ("compact_history", ["dim_dep_agreement"]),
+}
 CONTROL_TOTALS = {
     "users": "count_if(is_active)",
     "transactions": "sum(transaction_amount)",
     "dim_dep_agreement": _CURRENT_VERSIONS,
-    "result": "sum(sum_amount)",
-    "trailing_count": "sum(total)",
-    "dim_dep_agreement_compacted": _CURRENT_VERSIONS,
+    **{name: TABLE_JOBS[job_name].control_total for name, (job_name, _) in OUTPUTS.items()},
 }
 
 
-class Database:
-    """A database of the session's catalog, which is created at `location` unless it exists."""
+def _is_absent(table: CatalogTable) -> bool:
+    if table.exists:
+        log.info("the table %s exists already and is left as it is", table.name)
+    return not table.exists
 
-    def __init__(self, name: str, location: Location):
-        self._spark, self._name = location.spark, "`" + name.replace("`", "``") + "`"
-        place = {"place": location.qualified}
-        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._name} LOCATION :place", args=place)
 
-    def table(self, name: str) -> DataFrame:
-        return self._spark.table(f"{self._name}.{name}")
+def _described(table: CatalogTable, control_total: str, **labels: str) -> DataFrame:
+    figures = [F.count("*").alias("row_count"), F.zeroifnull(F.expr(control_total)).alias("control_total")]
+    return table.read().agg(*[F.lit(label).alias(name) for name, label in labels.items()], *figures)
 
-    def create_if_absent(self, name: str, build: Callable[[], DataFrame]) -> None:
-        """The files are published whole before the table is registered, so a stop never leaves half a table."""
-        catalog = self._spark.catalog
-        if catalog.tableExists(f"{self._name}.{name}"):
-            log.info("the table %s exists already and is left as it is", name)
-            return
-        target = Location(self._spark, catalog.getDatabase(self._name).locationUri) / name
-        create_table_if_absent(target, build)
-        catalog.createTable(f"{self._name}.{name}", target.qualified, "parquet")
+
+def run_job_on_named_tables(
+    spark: SparkSession, job_name: str, input_tables: Sequence[str], output_table: str
+) -> DataFrame:
+    """Run one job on tables of the session's catalog, and store its result under a chosen name.
+
+    The reports take a table of transactions and one of users, `trailing_count` one of transactions, and
+    `compact_history` one of agreements. Any name may begin with a database and a dot. Columns are found by name, and
+    a missing table or column fails the run before anything is written. An `output_table` that exists is left as it is.
+    Returns its rows and control total as read back.
+    """
+    if job_name not in TABLE_JOBS:
+        raise JobError(f"choose a job from {', '.join(TABLE_JOBS)}")
+    job, output = TABLE_JOBS[job_name], CatalogTable(spark, output_table)
+    build = job.on([CatalogTable(spark, name) for name in input_tables])
+    if _is_absent(output):
+        output.create(build)
+    return _described(output, job.control_total, output_table=output_table, job_name=job_name)
 
 
 def build_warehouse(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = "bank", skip_header: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str = "bank",
+    skip_header: bool = True,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Load the CSV files and the dimension as catalog tables, and create each core job's output table from them.
 
@@ -63,32 +131,27 @@ def build_warehouse(
     `trailing_count` and `dim_dep_agreement_compacted`. Each is created only if the `database` lacks it, so the jobs
     also run on tables that are there already. A new database lies in the output folder, and lines that do not load
     go to `quarantine` there. Returns each table's rows and control total as read back.
+
+    Users and transactions are stored in the same `buckets` by user, by default one for each shuffle partition, so
+    that no later job has to shuffle them by user. Very heavy users lie apart, in the partition `is_heavy_user`.
     """
-    output = output_folder(spark, output_dir)
-    tables = Database(database, output / f"{database}.db")
-    with Scratch(spark) as scratch:
-
-        def load(csv: CsvFormat) -> DataFrame:
-            lines = read_decoded(data_dir, csv, csv.schema.names, scratch, skip_header, load_all=True)
-            quarantine(output, f"{database}.{csv.name}", lines)
-            return loaded_lines(lines).select(*csv.schema.names)
-
-        def joined_report() -> DataFrame:
-            return report.inner_join_report(tables.table("transactions"), tables.table("users"))
-
-        tables.create_if_absent("users", lambda: load(USERS_CSV))
-        tables.create_if_absent("transactions", lambda: load(TRANSACTIONS_CSV))
-        tables.create_if_absent("dim_dep_agreement", lambda: read_table(spark, data_dir, "dim_dep_agreement"))
-        tables.create_if_absent("result", lambda: report.with_amount_rank(joined_report()))
-        tables.create_if_absent("trailing_count", lambda: trailing.trailing_count(tables.table("transactions")))
-        tables.create_if_absent(
-            "dim_dep_agreement_compacted", lambda: history.compact(tables.table("dim_dep_agreement"), scratch)
-        )
-    return stack(
-        tables.table(name).agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.zeroifnull(F.expr(total)).alias("control_total"),
-        )
-        for name, total in CONTROL_TOTALS.items()
-    )
+    output, buckets = output_folder(spark, output_dir), buckets or shuffle_width(spark)
+    create_database(database, output / f"{database}.db")
+    tables = {name: CatalogTable(spark, f"{database}.{name}") for name in CONTROL_TOTALS}
+
+    def load(csv: CsvFormat, arrange: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+        lines = read_decoded(data_dir, csv, csv.schema.names, Scratch(spark), skip_header, load_all=True)
+        quarantine(output, f"{database}.{csv.name}", lines)
+        return arrange(loaded_lines(lines).select(*csv.schema.names), buckets)
+
+    if _is_absent(tables["users"]):
+        tables["users"].create_from_folder(partial(load, USERS_CSV, colocated.by_bucket), Buckets(buckets, USER))
+    if _is_absent(tables["transactions"]):
+        load_transactions = partial(load, TRANSACTIONS_CSV, colocated.with_heavy_users_apart)
+        tables["transactions"].create_from_folder(load_transactions, Buckets(buckets, USER_DAY, [HEAVY]))
+    if _is_absent(tables["dim_dep_agreement"]):
+        tables["dim_dep_agreement"].create_from_folder(partial(read_table, spark, data_dir, "dim_dep_agreement"))
+    for name, (job_name, inputs) in OUTPUTS.items():
+        if _is_absent(tables[name]):
+            tables[name].create_from_folder(TABLE_JOBS[job_name].on([tables[own] for own in inputs]))
+    return stack(_described(tables[name], total, table_name=name) for name, total in CONTROL_TOTALS.items())

@@ -1,14 +1,20 @@
 """The core jobs on catalog tables."""
 
+import re
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyvault import cli
+from tallyvault.errors import JobError
+from tallyvault.operators import colocated, report
 from tallyvault.plans import features_sql, history_sql, report_sql
-from tallyvault.plans.warehouse import build_warehouse
+from tallyvault.plans.warehouse import build_warehouse, run_job_on_named_tables
 from tallyvault.plans.warehouse_sql import WAREHOUSE_TOTALS
+from tallyvault.sources.catalog import Buckets, CatalogTable
 from tallyvault.sources.tables import read_table
-from tests.support import assert_matches_sql, run_with_stops
+from tests.support import SimulatedStop, assert_matches_sql, measured, plan_of, rows_of, run_with_stops
 
 
 @pytest.fixture
@@ -33,3 +39,98 @@ def test_the_jobs_run_on_tables_that_are_there_already(spark, small_dir, databas
     assert_matches_sql(spark.table(f"{database}.result"), report_sql.CATEGORY_REPORT_INNER_JOIN, small_dir)
     assert_matches_sql(spark.table(f"{database}.trailing_count"), features_sql.TRAILING_COUNT, small_dir)
     assert_matches_sql(spark.table(f"{database}.dim_dep_agreement_compacted"), history_sql.COMPACT_HISTORY, small_dir)
+
+
+def shuffle_keys(result) -> list[str]:
+    return re.findall(r"\) Exchange\nInput .*\nArguments: (.*)", plan_of(result))
+
+
+def test_ordinary_users_are_never_shuffled_also_in_a_catalog_that_starts_empty(
+    spark, small_dir, database, tmp_path, as_if_large
+):
+    build_warehouse(spark, small_dir, str(tmp_path), database, buckets=3)
+    for name in ("users", "transactions"):
+        spark.sql(f"DROP TABLE {database}.{name}")
+    totals = build_warehouse(spark, str(tmp_path / "no inputs"), str(tmp_path), database)
+    assert_matches_sql(totals, WAREHOUSE_TOTALS, small_dir)
+
+    users, transactions = spark.table(f"{database}.users"), spark.table(f"{database}.transactions")
+    ordinary, heavy = colocated.ordinary_and_heavy(transactions)
+    assert not ordinary.isEmpty() and not heavy.isEmpty() and ordinary.join(heavy, "user_id").isEmpty()
+    assert "SortMergeJoin" in plan_of(ordinary.join(users, "user_id"))
+    assert shuffle_keys(ordinary.join(users, "user_id")) == []
+    for totals in (report.category_report, report.inner_join_report):
+        (by_category,) = shuffle_keys(totals(ordinary, users))
+        assert "user_id" not in by_category
+    features = colocated.trailing_count(ordinary)
+    with measured(spark) as work:
+        assert features.collect()
+    assert work["rows_shuffled"] == 0
+
+
+def test_a_heavy_user_is_written_and_read_by_many_tasks(spark, database, as_if_large):
+    rows = spark.range(0, 9_000, numPartitions=16).selectExpr("if(id % 3 = 0, 'heavy', string(id)) AS user_id", "id")
+    spark.sql(f"CREATE DATABASE {database}")
+    table, layout = CatalogTable(spark, f"{database}.rows"), Buckets(8, ["user_id"], [colocated.HEAVY])
+    table.create_from_folder(lambda: colocated.with_heavy_users_apart(rows, 8), layout)
+    ordinary, heavy = colocated.ordinary_and_heavy(table.read())
+    assert ordinary.select(F.input_file_name()).distinct().count() == 8
+    tasks = heavy.withColumn("task", F.spark_partition_id()).groupBy("user_id", "task").count().collect()
+    assert sum(row["count"] for row in tasks) == 3_000 and max(row["count"] for row in tasks) < 1_000
+
+
+@pytest.fixture
+def named(spark, small_dir, database):
+    """Runs a job in a database that holds the tables `people` and, with a further column, `payments`."""
+    spark.sql(f"CREATE DATABASE {database}")
+    transactions = read_table(spark, small_dir, "bank_transactions")
+    shuffled = transactions.select(*[F.col(name).alias(name.upper()) for name in reversed(transactions.columns)])
+    shuffled.withColumn(colocated.HEAVY, F.rand(0) < 0.5).write.saveAsTable(f"{database}.payments")
+    read_table(spark, small_dir, "bank_users").write.saveAsTable(f"{database}.people")
+
+    def run(job_name: str, inputs: list[str], output: str = "output"):
+        return run_job_on_named_tables(spark, job_name, [f"{database}.{n}" for n in inputs], f"{database}.{output}")
+
+    return run
+
+
+def tables_in(spark, database: str) -> list[str]:
+    return sorted(table.name for table in spark.catalog.listTables(database))
+
+
+def test_one_job_runs_on_the_tables_named_and_creates_its_output_once(spark, small_dir, database, named):
+    first = rows_of(named("category_report", ["payments", "people"]))
+    assert_matches_sql(spark.table(f"{database}.output"), report_sql.CATEGORY_REPORT, small_dir)
+    spark.sql(f"TRUNCATE TABLE {database}.people")
+    assert rows_of(named("category_report", ["payments", "people"])) == first
+    spark.sql(f"DROP TABLE {database}.output")
+    again = named("category_report", ["payments", "people"])
+    assert rows_of(again) == [(f"{database}.output", "category_report", 0, 0)]
+
+
+def test_a_run_that_fails_or_stops_leaves_no_table(spark, database, named, monkeypatch):
+    def stop(*_):
+        raise SimulatedStop
+
+    spark.sql(f"CREATE TABLE {database}.retyped USING parquet AS SELECT 1 AS user_id, true AS is_active")
+    for job_name, inputs, message in [
+        ("category_report", ["payments", "nobody"], "there is no table .*nobody"),
+        ("category_report", ["payments", "retyped"], "retyped.user_id should be string but is int"),
+        ("category_report", ["payments"], "transactions, users"),
+        ("trailing_count", ["people"], "people has no column transaction_id; .*people has no column date"),
+        ("trailing_count", ["payments`; DROP TABLE x"], "is not a name"),
+        ("other", ["payments"], "choose a job"),
+    ]:
+        with pytest.raises(JobError, match=message):
+            named(job_name, inputs)
+    monkeypatch.setattr(CatalogTable, "_take_over", stop)
+    with pytest.raises(SimulatedStop):
+        named("trailing_count", ["payments"])
+    assert tables_in(spark, database) == ["payments", "people", "retyped"]
+
+
+def test_the_command_line_takes_names_with_and_without_a_database(spark, small_dir, database, named, capsys):
+    options = f"--job-name trailing_count --input-tables {database}.payments --output-table of_{database}"
+    assert cli.main(["run_job_on_named_tables", *options.split()]) == 0
+    assert f"of_{database}" in capsys.readouterr().out
+    assert_matches_sql(spark.table(f"of_{database}"), features_sql.TRAILING_COUNT, small_dir)

@@ -26,6 +26,10 @@ PERIOD_DAYS = {"day": 1, "week": 7, "month": 31}
 MAX_SINGLED_OUT_USERS = 1_000_000
 
 
+def period_of(day: Column, unit: str) -> Column:
+    return day if unit == "day" else F.trunc(day, unit)
+
+
 @dataclass(frozen=True)
 class Revision:
     """All old and new `rows` of the `periods` that a change reaches, with `is_present`, `old_total` and `total`."""
@@ -124,4 +128,4 @@ class FeatureTable:
         return features.withColumn(self._period, self._period_of(F.col("date")))
 
     def _period_of(self, day: Column) -> Column:
-        return day if self._unit == "day" else F.trunc(day, self._unit)
+        return period_of(day, self._unit)

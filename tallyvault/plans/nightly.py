@@ -1,4 +1,4 @@
-"""The three core jobs behind one entry point."""
+"""The entry points of a night: the three core jobs from scratch, or a refresh of all tables from the feeds."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -7,13 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvault.errors import JobError
+from tallyvault.incremental.warehouse import SCHEMAS, Snapshot, Warehouse
+from tallyvault.operators.differences import count_changes
+from tallyvault.operators.feeds import has_transaction_id, is_usable_status
 from tallyvault.operators.joins import stack
+from tallyvault.operators.timeline import is_placeable
 from tallyvault.plans import features, history, report
 from tallyvault.schemas import OPEN_END
 from tallyvault.session import timed
 from tallyvault.sources.files import Location
-from tallyvault.sources.scratch import output_folder
-from tallyvault.sources.tables import check_schemas, is_published, publish_table
+from tallyvault.sources.scratch import output_folder, releasing_scratch
+from tallyvault.sources.tables import check_schemas, is_published, publish_table, read_table
 
 
 @dataclass(frozen=True)
@@ -62,3 +66,36 @@ def run_all_jobs(
         control_total = F.zeroifnull(F.expr(job.control_total)).alias("control_total")
         summaries.append(stored.agg(F.lit(name).alias("job_name"), F.count("*").alias("row_count"), control_total))
     return publish_table(output / "run_summary", stack(summaries))
+
+
+def refresh_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stored_by: str = "month"
+) -> DataFrame:
+    """Apply the three feeds to the stored tables, and bring the report and the feature table into line with them.
+
+    Keeps `transactions`, `users`, `agreements`, `category_report` and `trailing_count` in `warehouse`. The first run
+    loads them from the input tables; later ones need only the feeds. Messages that cannot be applied go to
+    `warehouse/set_aside/refresh=<number>/<feed>`. Stores `warehouse_changes`: each table's rows before and after, and
+    how many were added and removed, whatever their surrogate keys.
+    """
+    output = output_folder(spark, output_dir)
+    usable = {"transaction_feed": has_transaction_id, "user_feed": is_usable_status, "agreement_feed": is_placeable}
+    feeds = {name: read_table(spark, data_dir, name) for name in usable}
+    warehouse = Warehouse(output / "warehouse", stored_by)
+    if warehouse.latest() is None:
+        stored = ("bank_transactions", "bank_users", "dim_dep_agreement")
+        warehouse.load(*[read_table(spark, data_dir, name) for name in stored])
+    before, after = warehouse.latest(), warehouse.apply(**feeds)
+    for name, feed in feeds.items():
+        publish_table(output / f"warehouse/set_aside/refresh={after.number}/{name}", feed.where(~usable[name]()))
+    with releasing_scratch():
+        # Published first: once the refresh is committed, a restart would find nothing left to report.
+        changes = publish_table(output / "warehouse_changes", stack(_changes(name, before, after) for name in SCHEMAS))
+    after.commit()
+    return changes
+
+
+def _changes(name: str, before: Snapshot, after: Snapshot) -> DataFrame:
+    old, new = before.read(name).drop("sk"), after.read(name).drop("sk")
+    counts = count_changes(old, new, "date" if "date" in old.columns else None)
+    return counts.select(F.lit(name).alias("table_name"), "*")

@@ -40,18 +40,29 @@ def _partition_in(folder: str) -> str | None:
     return None if value == NULL_PARTITION else value
 
 
-def _latest_manifest(location: Location) -> dict | None:
+def _manifest_at(location: Location, version: int) -> Location:
+    return location / f"_versions/{version:012d}.json"
+
+
+def latest_version(location: Location) -> int:
+    """The number of commits that the table at `location` has had."""
     names = location.glob("_versions/*.json")
-    return json.loads((location / f"_versions/{names[-1]}").read_text()) if names else None
+    return int(names[-1].removesuffix(".json")) if names else 0
+
 
+def _read_manifest(location: Location, version: int | None = None) -> dict | None:
+    version = latest_version(location) if version is None else version
+    return json.loads(_manifest_at(location, version).read_text()) if version else None
 
-def read_versioned(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of the versioned table at `path`."""
+
+def read_versioned(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The rows of the versioned table at `path`: the current ones, or those of an earlier `version`."""
     location = Location(spark, path)
-    manifest = _latest_manifest(location)
+    manifest = _read_manifest(location, version)
     if manifest is None:
         raise SchemaError(f"{path} is not a versioned table")
     table = VersionedTable(location, StructType.fromJson(manifest["schema"]), manifest["partition_by"])
+    table._manifest = manifest
     key = key_of(table.schema)
     return table.read() if key is None else current_rows(*table.first_and_later_writes(), key)
 
@@ -82,11 +93,13 @@ class VersionedTable:
         self.gather = gather
         self.sort_by = sort_by
         blank = {"version": 0, "step": -1, "schema": schema.jsonValue(), "partition_by": partition_by, "folders": {}}
-        self._manifest = _latest_manifest(location) or blank
+        self._manifest = _read_manifest(location) or blank
         # The folders that this object has made, each with the last version that uses it.
         self._own_writes: dict[OwnFolder, int] = {}
         if self._manifest["partition_by"] != partition_by:
             raise SchemaError(f"{location} is stored by {self._manifest['partition_by']}, not by {partition_by}")
+        if (stored := StructType.fromJson(self._manifest["schema"]).names) != schema.names:
+            raise SchemaError(f"{location} has the columns {', '.join(stored)}, not {', '.join(schema.names)}")
 
     @property
     def exists(self) -> bool:
@@ -120,8 +133,7 @@ class VersionedTable:
 
     def read_previous(self) -> DataFrame:
         """The rows as they were before the last write, of which there must have been at least two."""
-        earlier = json.loads(self._manifest_at(self._manifest["version"] - 1).read_text())
-        return self._read(list(earlier["folders"]))
+        return read_versioned(self.location.spark, str(self.location), self._manifest["version"] - 1)
 
     def first_and_later_writes(self) -> tuple[DataFrame, DataFrame]:
         """The current rows of an unpartitioned table: those of its oldest write, and all others."""
@@ -197,13 +209,10 @@ class VersionedTable:
         version = self._manifest["version"] + 1
         steps = {folder: self._manifest["folders"][folder] for folder in kept} | dict.fromkeys(written, step)
         manifest = {**self._manifest, "version": version, "step": step, "folders": steps}
-        self._manifest_at(version).create_text(json.dumps(manifest))
+        _manifest_at(self.location, version).create_text(json.dumps(manifest))
         self._manifest = manifest
         self._remove_superseded()
 
-    def _manifest_at(self, version: int) -> Location:
-        return self.location / f"_versions/{version:012d}.json"
-
     def _remove_superseded(self) -> None:
         kept_versions = int(self.location.spark.conf.get(KEEP_VERSIONS_SETTING, "0"))
         version, in_use = self._manifest["version"], {folder.partition("/")[0] for folder in self.folders}

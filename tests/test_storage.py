@@ -100,10 +100,12 @@ def test_a_writer_that_was_overtaken_fails(spark, location):
     assert_same_rows(VersionedTable(location, SCHEMA).read(), [(FIRST, 1)])
 
 
-def test_a_table_cannot_be_reopened_with_other_partitioning(spark, location):
+def test_a_table_cannot_be_reopened_with_other_partitioning_or_columns(spark, location):
     VersionedTable(location, SCHEMA, "date").append(frame(spark, [], SCHEMA))
     with pytest.raises(SchemaError, match="stored by date"):
         VersionedTable(location, SCHEMA, "value")
+    with pytest.raises(SchemaError, match="has the columns date, value"):
+        VersionedTable(location, SCHEMA[:1], "date")
 
 
 def test_retention_removes_only_superseded_folders_that_the_same_run_wrote(spark, location):

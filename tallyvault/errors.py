@@ -11,3 +11,11 @@ class SchemaError(JobError):
 
 class DataQualityError(JobError):
     """The data breaks a rule that the job was asked to enforce."""
+
+
+class RejectedLine(DataQualityError):
+    """A line of a CSV file fails the check `reason` on `value`."""
+
+    def __init__(self, source_name: str, file_name: str, line_no: int, reason: str, value: object):
+        super().__init__(f"{file_name}, line {line_no}: bad {reason} {value!r}")
+        self.source_name, self.file_name, self.line_no, self.reason = source_name, file_name, line_no, reason

@@ -59,6 +59,16 @@ def decode_uuid(text: Column) -> Column:
     return F.when(text.rlike(CANONICAL_UUID), text).when(digits.rlike(UUID_DIGITS), respelled)
 
 
+def pack_uuid(canonical: Column) -> Column:
+    """A decoded UUID as 16 bytes instead of 36. Packed ids compare and sort as their texts do."""
+    return F.unhex(F.replace(canonical, F.lit("-")))
+
+
+def unpack_uuid(packed: Column) -> Column:
+    groups = [F.hex(F.substring(packed, first, size)) for first, size in ((1, 4), (5, 2), (7, 2), (9, 2), (11, 6))]
+    return F.when(packed.isNotNull(), F.lower(F.concat_ws("-", *groups)))
+
+
 def decode_integer(text: Column) -> Column:
     """A signed 32-bit integer, which may have a sign, leading zeros, and spaces or tabs around it."""
     return F.when(text.rlike(INTEGER), text.try_cast("int"))

@@ -4,10 +4,10 @@ A line's verdict is data, not an exception raised inside the plan: Spark skips s
 it prunes the column or filters the row out first, so bad lines would pass unnoticed.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyvault.errors import DataQualityError
+from tallyvault.errors import RejectedLine
 from tallyvault.formats import CSV_FORMATS, CsvFormat
 from tallyvault.functions.fields import (
     DECODERS,
@@ -15,7 +15,9 @@ from tallyvault.functions.fields import (
     decode_flag,
     field_at,
     has_fields,
+    pack_uuid,
     strip_line,
+    unpack_uuid,
     why_invalid,
 )
 
@@ -23,6 +25,7 @@ from tallyvault.functions.fields import (
 BLANK, DROPPED, REJECTED, LOADED = "blank", "dropped", "rejected", "loaded"
 
 FILE = ["source_name", "file_name"]
+IDS = ("transaction_id", "user_id")
 
 
 def _computed_once(value: Column) -> Column:
@@ -72,10 +75,19 @@ def decode_lines(lines: DataFrame, csv: CsvFormat, load_all: bool = False) -> Da
     )
 
 
-def label_lines(numbered: DataFrame, csv: CsvFormat, skip_header: bool) -> DataFrame:
+def label_lines(lines: DataFrame, csv: CsvFormat, skip_header: bool) -> DataFrame:
     """Add `source_name` and `is_header`, which with `skip_header` holds for line 0, whatever that line says."""
-    is_header = F.col("line_no").eqNullSafe(0) & F.lit(skip_header)
-    return numbered.withColumns({"source_name": F.lit(csv.name), "is_header": is_header})
+    is_header = F.col("is_first_line") & F.lit(skip_header)
+    return lines.withColumns({"source_name": F.lit(csv.name), "is_header": is_header}).drop("is_first_line")
+
+
+def with_packed_ids(rows: DataFrame) -> DataFrame:
+    """Decoded ids in the form in which they are cheapest to store, shuffle and compare."""
+    return rows.withColumns({name: pack_uuid(F.col(name)) for name in IDS if name in rows.columns})
+
+
+def with_text_ids(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: unpack_uuid(F.col(name)) for name in IDS if name in rows.columns})
 
 
 def has_outcome(*outcomes: str) -> Column:
@@ -113,13 +125,17 @@ def file_verdicts(decoded: DataFrame) -> DataFrame:
 
 
 def enforce(decoded: DataFrame) -> None:
-    """Raise a `DataQualityError` for the first rejected line of the first file, by name, with the offending value."""
+    """Raise a `RejectedLine` for the first rejected line of the first file, by name."""
     first = rejected_lines(decoded).orderBy(*FILE, "line_no").first()
     if first is not None:
-        (csv,) = [csv for csv in CSV_FORMATS if csv.name == first.source_name]
-        values = dict(zip(csv.schema.names, first.line_text.rstrip(WHITE_SPACE).split(",")))
-        value = values.get(first.reason, len(values))
-        raise DataQualityError(f"{first.file_name}, line {first.line_no}: bad {first.reason} {value!r}")
+        raise rejection(first, first.line_no)
+
+
+def rejection(line: Row, line_no: int) -> RejectedLine:
+    """The error for a rejected line, with the offending value or the number of its fields."""
+    (csv,) = [csv for csv in CSV_FORMATS if csv.name == line.source_name]
+    values = dict(zip(csv.schema.names, line.line_text.rstrip(WHITE_SPACE).split(",")))
+    return RejectedLine(csv.name, line.file_name, line_no, line.reason, values.get(line.reason, len(values)))
 
 
 def with_faults(lines: DataFrame, csv: CsvFormat) -> DataFrame:

@@ -6,6 +6,7 @@ line number and reason, in a table under `quarantine`.
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,19 +17,22 @@ from tallyvault.operators import report, trailing, validation
 from tallyvault.operators.joins import broadcast_if_small, stack
 from tallyvault.operators.report import COLUMNS_READ
 from tallyvault.operators.user_days import FEATURE_KEY
-from tallyvault.operators.validation import FILE, loaded_lines
+from tallyvault.operators.validation import FILE, loaded_lines, with_packed_ids, with_text_ids
 from tallyvault.plans.acceptance import accept
 from tallyvault.plans.report import publish_report
-from tallyvault.schemas import AMOUNT, CATEGORY
+from tallyvault.schemas import AMOUNT, CATEGORY, REPORT
 from tallyvault.session import timed
 from tallyvault.sources.csv_input import named_files, read_decoded, read_numbered
 from tallyvault.sources.csv_output import fits_unquoted, numbered_lines, print_csv, publish_csv
 from tallyvault.sources.files import Location
+from tallyvault.sources.first_error import read_or_stop
 from tallyvault.sources.scratch import Scratch, output_folder
 from tallyvault.sources.tables import create_table_if_absent, publish_table, read_table
 
 log = logging.getLogger(__name__)
 
+_read_for_report = partial(read_decoded, columns=COLUMNS_READ, pack_ids=True)
+
 
 def quarantine(output: Location, job_name: str, *decoded: DataFrame) -> None:
     target = output / "quarantine" / job_name
@@ -51,8 +55,8 @@ def category_report_from_csv(
     """
     output = output_folder(spark, output_dir)
     with timed("category report"), Scratch(spark) as scratch:
-        users = read_decoded(data_dir, USERS_CSV, COLUMNS_READ, scratch, skip_header, users_file)
-        transactions = read_decoded(data_dir, TRANSACTIONS_CSV, COLUMNS_READ, scratch, skip_header, transactions_file)
+        read = partial(_read_for_report, data_dir, scratch=scratch, skip_header=skip_header)
+        users, transactions = read(USERS_CSV, path=users_file), read(TRANSACTIONS_CSV, path=transactions_file)
         quarantine(output, "category_report_from_csv", users, transactions)
         totals = report.category_report(loaded_lines(transactions), loaded_lines(users))
         published = publish_report(output / "category_report_from_csv", totals, smallest_first)
@@ -76,8 +80,8 @@ def category_report_strict(
     """
     output = output_folder(spark, output_dir)
     with timed("strict category report"), Scratch(spark) as scratch:
-        users = read_decoded(data_dir, USERS_CSV, COLUMNS_READ, scratch, skip_header, users_file)
-        transactions = read_decoded(data_dir, TRANSACTIONS_CSV, COLUMNS_READ, scratch, skip_header, transactions_file)
+        read = partial(_read_for_report, data_dir, scratch=scratch, skip_header=skip_header, keep_all=True)
+        users, transactions = read(USERS_CSV, path=users_file), read(TRANSACTIONS_CSV, path=transactions_file)
         both = stack([users, transactions])
         verdicts = validation.file_verdicts(both)
         refused = publish_table(output / "refused_files", verdicts.where(~F.col("passed")))
@@ -91,6 +95,30 @@ def category_report_strict(
     return report.with_amount_rank(published)
 
 
+def stop_at_first_error(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    skip_header: bool = True,
+    users_file: str | None = None,
+    transactions_file: str | None = None,
+) -> DataFrame:
+    """The report job for a delivery that must be flawless: it fails at the first invalid line, and does so early.
+
+    Users come before transactions, then files by name, then lines. The error names file, line and reason, and nothing
+    is written. Without any active user the transactions are not looked at. A delivery that passes gives the CSV report
+    `checked_report`.
+    """
+    with timed("checked category report"), Scratch(spark) as scratch:
+        read = partial(read_or_stop, data_dir, columns=COLUMNS_READ, scratch=scratch, skip_header=skip_header)
+        users = scratch.store(with_packed_ids(read(USERS_CSV, path=users_file)))
+        if users.isEmpty():
+            totals = spark.createDataFrame([], REPORT)
+        else:
+            totals = report.category_report(with_packed_ids(read(TRANSACTIONS_CSV, path=transactions_file)), users)
+        return report.with_amount_rank(publish_report(output_folder(spark, output_dir) / "checked_report", totals))
+
+
 def check_result_file(
     spark: SparkSession,
     data_dir: str,
@@ -107,11 +135,11 @@ def check_result_file(
     differs fails the job.
     """
     output, supplied = output_folder(spark, output_dir), named_files(spark, data_dir, result_file)
-    if supplied.names().count() > 1:
+    if supplied.paths().select("file_name").distinct().count() > 1:
         raise SchemaError(f"{result_file} holds several files, whose lines have no order")
     with Scratch(spark) as scratch:
-        users = read_decoded(data_dir, USERS_CSV, COLUMNS_READ, scratch, skip_header, users_file)
-        transactions = read_decoded(data_dir, TRANSACTIONS_CSV, COLUMNS_READ, scratch, skip_header, transactions_file)
+        read = partial(_read_for_report, data_dir, scratch=scratch, skip_header=skip_header)
+        users, transactions = read(USERS_CSV, path=users_file), read(TRANSACTIONS_CSV, path=transactions_file)
         quarantine(output, "check_result_file", users, transactions)
         totals = report.category_report(loaded_lines(transactions), loaded_lines(users))
         got = numbered_lines(totals, report.amount_order()).toDF("line_no", "got_line")
@@ -150,7 +178,7 @@ def load_transactions(
     output = output_folder(spark, output_dir)
     columns = ["file_name", "line_no", "transaction_id", "date", "user_id", AMOUNT, CATEGORY]
     with Scratch(spark) as scratch:
-        lines = read_decoded(data_dir, TRANSACTIONS_CSV, columns, scratch, skip_header, transactions_file)
+        lines = read_decoded(data_dir, TRANSACTIONS_CSV, columns, scratch, skip_header, transactions_file, keep_all=True)
         quarantine(output, "load_transactions", lines)
         return publish_table(output / "unblocked_transactions", loaded_lines(lines).select(*columns))
 
@@ -170,11 +198,10 @@ def trailing_count_from_csv(
     with Scratch(spark) as scratch:
 
         def build() -> DataFrame:
-            lines = read_decoded(
-                data_dir, TRANSACTIONS_CSV, FEATURE_KEY, scratch, skip_header, transactions_file, load_all=True
-            )
+            options = {"skip_header": skip_header, "path": transactions_file, "load_all": True, "pack_ids": True}
+            lines = read_decoded(data_dir, TRANSACTIONS_CSV, FEATURE_KEY, scratch, **options)
             quarantine(output, "trailing_count_from_csv", lines)
-            return trailing.trailing_count(loaded_lines(lines))
+            return with_text_ids(trailing.trailing_count(loaded_lines(lines)))
 
         return create_table_if_absent(output / "trailing_count_from_csv", build)
 

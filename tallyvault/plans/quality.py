@@ -30,7 +30,7 @@ def _decode_both_formats(data_dir: str, scratch: Scratch, skip_header: bool, pat
 def _listed_files(spark: SparkSession, data_dir: str, paths: Sequence[str | None]) -> list[DataFrame]:
     """A row for every file of each format, so that one without a single line is not overlooked."""
     found = {csv.name: find_files(spark, data_dir, csv, path) for csv, path in zip(CSV_FORMATS, paths)}
-    return [files.names().withColumn("source_name", F.lit(name)) for name, files in found.items() if files]
+    return [files.paths().withColumn("source_name", F.lit(name)) for name, files in found.items() if files]
 
 
 def _audit_lines(spark: SparkSession, data_dir: str, audit: Callable[[DataFrame, CsvFormat], DataFrame]) -> DataFrame:

@@ -6,23 +6,26 @@ needs: it drops blank lines, pads short ones, and does not tell a row's line num
 Unless a job is given a path, the files of a format are those of the base folder that are named like
 `transactions.csv` or `transactions_07.csv.gz`, and all in the folder `transactions/`. Others, such as a
 `transactions.csv.bak`, are left out with a warning. Where there are none, the format's archive table is read.
+
+Files are decoded once, and what a job needs of the outcome is stored: by `store_loaded`, `store_rejected` or `store_all`.
 """
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvault.errors import SchemaError
 from tallyvault.formats import CsvFormat
 from tallyvault.operators.joins import broadcast_if_small
-from tallyvault.operators.validation import BLANK, DROPPED, REJECTED, decode_lines, label_lines
+from tallyvault.operators.validation import LOADED, REJECTED, decode_lines, label_lines, with_packed_ids
 from tallyvault.schemas import LINES
 from tallyvault.sources.files import Location
 from tallyvault.sources.scratch import Scratch
 from tallyvault.sources.tables import read_table, table_path
-from tallyvault.sources.text_lines import SPLIT, TextFiles, split_offsets, with_line_numbers
+from tallyvault.sources.text_lines import PLACE, SPLIT, TextFiles, split_offsets
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +35,8 @@ ENDINGS = (".csv", ".csv.bz2", ".csv.deflate", ".csv.gz", ".csv.lz4", ".csv.snap
 
 def default_files(base: Location, csv: CsvFormat) -> TextFiles:
     files = TextFiles(base, "{" + ",".join([csv.name, *[f"{csv.name}*{ending}" for ending in ENDINGS]]) + "}")
-    if strays := set(base.glob(f"{csv.name}*")) - set(base.glob(files.pattern)):
+    if base.count(f"{csv.name}*") > base.count(files.pattern):
+        strays = set(base.glob(f"{csv.name}*")) - set(base.glob(files.pattern))
         log.warning("not read as CSV files: %s", ", ".join(sorted(strays)))
     return files
 
@@ -50,26 +54,49 @@ def find_files(spark: SparkSession, data_dir: str, csv: CsvFormat, path: str | N
     if path is not None:
         return named_files(spark, data_dir, path)
     files = default_files(Location(spark, data_dir), csv)
-    if files.base.glob(files.pattern):
+    if files.base.count(files.pattern):
         return files
     if Location(spark, table_path(data_dir, csv.archive)).exists():
         return None
     raise SchemaError(f"{data_dir} holds neither {csv.name} files nor the table {csv.archive}")
 
 
-def store_judged(judged: DataFrame, files: TextFiles, scratch: Scratch, number_all: bool = False) -> DataFrame:
-    """Store the lines of `files`, which have been given an `outcome`. Of blank and dropped ones only counts are kept.
+def archived_lines(spark: SparkSession, data_dir: str, csv: CsvFormat) -> DataFrame:
+    return read_table(spark, data_dir, csv.archive).withColumn("is_first_line", F.col("line_no").eqNullSafe(0))
+
+
+def store_loaded(judged: DataFrame, files: TextFiles, scratch: Scratch, number_all: bool = False) -> DataFrame:
+    """Store the loaded and the rejected lines. The loaded ones have a file and a number only with `number_all`.
 
-    Rejected lines get their `line_no`. Others are sure to have it only with `number_all`, or if it is 0.
+    The pass observes whether a line that needs its number lies beyond a first split. Only the files with such a line
+    are read a second time, to count their lines.
     """
-    stored = scratch.store(files.place(judged, only_counted=(BLANK, DROPPED)))
-    if number_all:
-        numbered = with_line_numbers(stored, broadcast_if_small(split_offsets(stored)))
-    else:
-        is_rejected = F.col("outcome") == REJECTED
-        rejected = with_line_numbers(stored.where(is_rejected), split_offsets(stored))
-        numbered = stored.where(~is_rejected).unionByName(rejected)
-    return numbered.drop(*SPLIT, "line_in_split")
+    needs_number = F.lit(number_all) | (F.col("outcome") == REJECTED)
+    kept = judged.where(F.col("outcome").isin(LOADED, REJECTED)).withColumn("lines", F.lit(1))
+    kept = kept.withColumns({name: F.when(needs_number, F.col(name)) for name in PLACE})
+    far_lines, is_far = Observation(), F.col("split_start") > 0
+    stored = scratch.store(kept.observe(far_lines, F.count_if(is_far).alias("count")))
+    if not far_lines.get["count"]:
+        return files.numbered(stored)
+    counted = files.lines(only=stored.where(is_far).select("file_path").distinct()).withColumn("lines", F.lit(1))
+    offsets = broadcast_if_small(scratch.store(split_offsets(counted)))
+    return files.numbered(stored.where(needs_number), offsets).unionByName(files.numbered(stored.where(~needs_number)))
+
+
+def store_rejected(judged: DataFrame, files: TextFiles, scratch: Scratch) -> DataFrame:
+    """Store the rejected lines. All others are only counted, before the shuffle, by split and outcome."""
+    coarse = [*SPLIT, "is_first_line", "outcome"]
+    is_rejected = F.col("outcome") == REJECTED
+    details = [F.when(is_rejected, F.col(name)).alias(name) for name in judged.columns if name not in coarse]
+    stored = scratch.store(judged.groupBy(*coarse, *details).agg(F.count("*").alias("lines")))
+    rejected = files.numbered(stored.where(is_rejected), split_offsets(stored))
+    return rejected.unionByName(files.numbered(stored.where(~is_rejected)))
+
+
+def store_all(lines: DataFrame, files: TextFiles, scratch: Scratch) -> DataFrame:
+    """Store every line, so that all get their file and number from a single read."""
+    stored = scratch.store(lines).withColumn("lines", F.lit(1))
+    return files.numbered(stored, broadcast_if_small(scratch.store(split_offsets(stored))))
 
 
 def read_judged(
@@ -79,14 +106,14 @@ def read_judged(
     scratch: Scratch,
     skip_header: bool = True,
     path: str | None = None,
-    number_all: bool = False,
+    store: Callable[[DataFrame, TextFiles, Scratch], DataFrame] = store_rejected,
 ) -> DataFrame:
     """The format's lines after `judge` has given each an `outcome`. A row stands for as many as its `lines` says."""
     files = find_files(scratch.spark, data_dir, csv, path)
     if files is None:
-        lines = judge(read_table(scratch.spark, data_dir, csv.archive)).withColumn("lines", F.lit(1))
+        lines = judge(archived_lines(scratch.spark, data_dir, csv)).withColumn("lines", F.lit(1))
     else:
-        lines = store_judged(judge(files.scan(scratch.spark.read)), files, scratch, number_all)
+        lines = store(judge(files.lines()), files, scratch)
     return label_lines(lines, csv, skip_header)
 
 
@@ -98,27 +125,33 @@ def read_decoded(
     skip_header: bool = True,
     path: str | None = None,
     load_all: bool = False,
+    keep_all: bool = False,
+    pack_ids: bool = False,
 ) -> DataFrame:
-    """The format's lines as `decode_lines` judges them.
+    """The format's loaded and rejected lines as `decode_lines` judges them, and with `keep_all` the others too.
 
-    Every field is validated, but only the typed `columns` are kept. Name `line_no` too if loaded lines need it.
+    Every field is validated, but only the typed `columns` are kept, and with `pack_ids` the ids as bytes. Name `line_no`
+    too if loaded lines need their file and number. Without any columns, all lines that are not rejected are counted.
     """
     unused = [name for name in csv.schema.names if name not in columns]
 
     def judge(lines: DataFrame) -> DataFrame:
-        return decode_lines(lines, csv, load_all).drop(*unused)
+        decoded = decode_lines(lines, csv, load_all).drop(*unused)
+        return with_packed_ids(decoded) if pack_ids else decoded
 
-    return read_judged(data_dir, csv, judge, scratch, skip_header, path, number_all="line_no" in columns)
+    store = partial(store_loaded, number_all="line_no" in columns) if columns else store_rejected
+    return read_judged(data_dir, csv, judge, scratch, skip_header, path, store_all if keep_all else store)
 
 
 def scan_lines(spark: SparkSession, data_dir: str, csv: CsvFormat) -> DataFrame:
     """The format's raw lines without any copy of them. `line_no` may be null unless it is 0."""
     files = find_files(spark, data_dir, csv)
-    lines = read_table(spark, data_dir, csv.archive) if files is None else files.place(files.scan(spark.read))
-    return lines.select(*LINES.names)
+    if files is None:
+        return read_table(spark, data_dir, csv.archive)
+    origin = {"file_name": files.file_name(), "line_no": F.when(F.col("is_first_line"), 0)}
+    return files.lines().withColumns(origin).select(*LINES.names)
 
 
 def read_numbered(files: TextFiles, scratch: Scratch) -> DataFrame:
     """All raw lines of `files` with their numbers."""
-    stored = scratch.store(files.place(files.scan(scratch.spark.read)))
-    return with_line_numbers(stored, broadcast_if_small(split_offsets(stored))).select(*LINES.names)
+    return store_all(files.lines(), files, scratch).select(*LINES.names)

@@ -66,6 +66,10 @@ class Location:
         matches = self._fs.globStatus((self / pattern)._path) or []
         return sorted(match.getPath().getName() for match in matches)
 
+    def count(self, pattern: str) -> int:
+        """The length of `glob(pattern)`, without fetching any name."""
+        return len(self._fs.globStatus((self / pattern)._path) or [])
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -1,38 +1,34 @@
-"""Lines of text files with their file names and line numbers, from one pass and without a shuffle of lines.
+"""Lines of text files with their file names and line numbers, in built-in functions and without a shuffle of lines.
 
-A task numbers the lines of its own file splits, and a table with one row per split supplies the number of lines
-before each. A file that is too large for one writer may be delivered in pieces, each alone in a folder
-`file=<name>/first_line=<number>/`.
+Files are read so that every task gets a single split. A row's number within its task is then its line's number within
+the split, and in a file's first split that is all there is to know. For later splits, a table with one row for each
+supplies the number of lines before them. A file that is too large for one writer may be delivered in pieces, each alone
+in a folder `file=<name>/first_line=<number>/`.
 """
 
-import hashlib
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
-from urllib.parse import unquote, urlsplit
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, DataFrameReader, Window
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import LongType, StringType
 
 from tallyvault.functions.aggregates import summed
-from tallyvault.schemas import schema_of
+from tallyvault.operators.ordering import ROW_INDEX_BITS
 from tallyvault.sources.files import Location
-from tallyvault.sources.shipping import ship_package
+from tallyvault.sources.listing import file_path, is_from, listed_files
+
+SPLIT = ["file_path", "split_start"]
+PLACE = [*SPLIT, "line_in_split"]
 
-SPLIT = ["file_id", "split_start"]
-PLACE = schema_of(file_name=StringType(), file_id=LongType(), line_in_split=LongType(), lines=LongType())
+_PIECE = r"/file=([^/]+)/first_line=([0-9]+)/[^/]+\z"
 
 
 @dataclass(frozen=True)
 class TextFiles:
-    """The entries of the folder `base` that match the glob `pattern`, and all files below them."""
+    """The entries of the folder `base` that match the glob `pattern`, and all files below them, listed once."""
 
     base: Location
     pattern: str
@@ -42,75 +38,102 @@ class TextFiles:
         """Just the file or folder `path`."""
         return cls(path.parent, re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path.name))
 
-    def scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """Each line's `line_text`, with the file split that it came from."""
+    def lines(self, only: DataFrame | None = None) -> DataFrame:
+        """Each line's `line_text` and `PLACE`, in all files or in those whose `file_path` is in `only`."""
+        return with_places(self._scan if only is None else self._scan.where(is_from(only)))
+
+    def watch(self, reader_of: Callable[[SparkSession], DataStreamReader]) -> DataFrame:
+        """The lines of present and future files as a stream. Give each of its batches to `with_places`."""
+        session = _cloned(self.base.spark)
+        _give_each_task_one_split(session)
+        return self._read(reader_of(session))
+
+    def paths(self) -> DataFrame:
+        """The `file_path` and `file_name` of every file, also of those without a byte."""
+        return listed_files(self._scan).withColumn("file_name", self.file_name())
+
+    def sizes(self) -> DataFrame:
+        """The `file_path`, `file_name` and `length` in bytes of every file that has any. No file is opened."""
+        files = self.base.spark.read.load(f"{self.base}/{self.pattern}", "binaryFile", recursiveFileLookup=True)
+        return files.select(file_path(), "length").withColumn("file_name", self.file_name())
+
+    def file_name(self) -> Column:
+        """The name, from the base folder on, of the file at `file_path`, or of the file that it is a piece of."""
+        below_base = F.regexp_replace("file_path", rf"\A[^/]*(?://[^/]*+)?+(?:/[^/]*){{{self.base.depth}}}/", "")
+        of_piece = _unescaped(_unescaped(F.nullif(_piece_says(1), F.lit(""))))
+        return F.coalesce(of_piece, _unescaped(below_base))
+
+    def numbered(self, placed: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
+        """`file_name` and `line_no` in the stead of `PLACE`. Lines beyond a first split need `split_offsets`."""
+        lines_before = F.when(F.col("split_start") == 0, 0)
+        if offsets is not None:
+            placed, lines_before = placed.join(offsets, SPLIT, "left"), F.coalesce(lines_before, "lines_before")
+        line_no = first_line() + lines_before + F.col("line_in_split")
+        return placed.withColumns({"file_name": self.file_name(), "line_no": line_no}).drop(*PLACE, "lines_before")
+
+    def count_lines_before(self, path: str, split_start: int) -> int:
+        """The lines of one file before one of its splits, from a read that ends there."""
+        if split_start == 0:
+            return 0
+        before, is_before = Observation(), F.col("split_start") < split_start
+        lines = self._scan.where(F.col("file_path") == path)
+        lines.observe(before, F.count_if(is_before).alias("lines")).where(~is_before).select("split_start").first()
+        return before.get["lines"]
+
+    @cached_property
+    def _scan(self) -> DataFrame:
+        session = _cloned(self.base.spark)
+        lines = self._read(session.read)
+        _give_each_task_one_split(session, lines._jdf.queryExecution().analyzed().collectLeaves().head().stats())
+        return lines
+
+    def _read(self, reader) -> DataFrame:
         lines = reader.option("recursiveFileLookup", True).text(f"{self.base}/{self.pattern}", lineSep="\n")
-        return lines.select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("value").alias("line_text"),
-        )
-
-    def names(self) -> DataFrame:
-        """The `file_name` of every file, also of those without a line, from the listing that Spark holds."""
-        spark, depth = self.base.spark, self.base.depth
-        names = {_origin(uri, depth)[0] for uri in self.scan(spark.read).inputFiles()}
-        return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
-
-    def place(self, scanned: DataFrame, only_counted: Sequence[str] = ()) -> DataFrame:
-        """Add `file_name`, and `line_no` as far as a task knows it: in a file's first split. `scanned` has all lines.
-
-        Lines whose `outcome` is among `only_counted` are reduced to a few rows that stand for several `lines` each.
-        A file's first line always keeps a row of its own.
-        """
-        ship_package(self.base.spark)
-        schema = schema_of(scanned.drop("file_path").schema, PLACE)
-        placed = scanned.mapInArrow(partial(_place, depth=self.base.depth, only_counted=only_counted), schema)
-        return placed.withColumn("line_no", F.when(F.col("split_start") == 0, F.col("line_in_split")))
-
-
-def split_offsets(placed: DataFrame) -> DataFrame:
-    """The number of `lines_before` each split that is not the first of its file."""
-    before = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split_start")) - F.col("lines")
-    offsets = placed.groupBy(*SPLIT).agg(*summed("lines")).select(*SPLIT, before.alias("lines_before"))
-    return offsets.where(F.col("lines_before") > 0)
-
-
-def with_line_numbers(placed: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Fill in `line_no` for all splits."""
-    line_no = F.col("line_in_split") + F.zeroifnull("lines_before")
-    return placed.join(offsets, SPLIT, "left").withColumn("line_no", line_no).drop("lines_before")
-
-
-def _origin(uri: str, depth: int) -> tuple[str, int]:
-    """The name of the file at `uri` without its first `depth` folders, and the number of its first line."""
-    path = unquote(urlsplit(uri).path.split("/", depth + 1)[-1])
-    piece = re.search(r"/file=([^/]+)/first_line=([0-9]+)/[^/]+\Z", path)
-    return (unquote(piece[1]), int(piece[2])) if piece else (path, 0)
-
-
-def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        changes = pc.or_(*[pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file_path", "split_start")])
-        for first, end in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
-            yield batch.slice(first, end - first)
-
-
-def _place(batches: Iterator[pa.RecordBatch], depth: int, only_counted: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """An aggregation could count lines too, but would shuffle all those that stay."""
-    split, seen = None, 0
-    for batch in _by_split(batches):
-        uri, start = batch["file_path"][0].as_py(), batch["split_start"][0].as_py()
-        if split != (uri, start):
-            split, seen = (uri, start), 0
-        places, lines = seen + np.arange(len(batch)), np.ones(len(batch), np.int64)
-        seen += len(batch)
-        for outcome in only_counted:
-            alike = np.flatnonzero(np.asarray(pc.equal(batch["outcome"], outcome)) & (places > 0))
-            lines[alike] = 0
-            lines[alike[:1]] = len(alike)
-        kept, (name, first_line) = np.flatnonzero(lines), _origin(uri, depth)
-        file_id = int.from_bytes(hashlib.sha256(uri.encode()).digest()[:8], signed=True)
-        added = [pa.repeat(name, len(kept)), pa.repeat(file_id, len(kept)), places[kept] + first_line, lines[kept]]
-        rest = batch.drop_columns("file_path").take(kept)
-        yield pa.record_batch([*rest.columns, *added], [*rest.schema.names, *PLACE.names])
+        split_start = F.col("_metadata.file_block_start").alias("split_start")
+        return lines.select(file_path(), split_start, F.col("value").alias("line_text"))
+
+
+def with_places(scanned: DataFrame) -> DataFrame:
+    """Add `line_in_split`, and `is_first_line` of its file. No line of a split may have been filtered out yet."""
+    placed = scanned.withColumn("line_in_split", F.monotonically_increasing_id() % (1 << ROW_INDEX_BITS))
+    opens_piece = (F.col("line_in_split") == 0) & (F.col("split_start") == 0)
+    return placed.withColumn("is_first_line", opens_piece & (first_line() == 0))
+
+
+def first_line() -> Column:
+    """The number of the first line of the file or piece at `file_path`."""
+    return F.zeroifnull(F.nullif(_piece_says(2), F.lit("")).cast("long"))
+
+
+def split_offsets(counted: DataFrame) -> DataFrame:
+    """The `lines_before` each split but the first of its file. A row of `counted` stands for so many `lines`."""
+    before = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start")) - F.col("lines")
+    offsets = counted.groupBy(*SPLIT).agg(*summed("lines")).select(*SPLIT, before.alias("lines_before"))
+    return offsets.where(F.col("split_start") > 0)
+
+
+def _piece_says(group: int) -> Column:
+    path = F.col("file_path")
+    return F.when(path.contains("/first_line="), F.regexp_extract(F.substring_index(path, "/", -4), _PIECE, group))
+
+
+def _unescaped(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+def _cloned(spark: SparkSession) -> SparkSession:
+    """A scan is cut into tasks by the settings of the session that made it, and other scans must keep theirs."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
+def _give_each_task_one_split(session: SparkSession, statistics=None) -> None:
+    """Splits keep the size that Spark would choose. If opening one is said to cost that much, no two are packed."""
+    settings, cores = session._jsparkSession.sessionState().conf(), session.sparkContext.defaultParallelism
+    split_bytes = settings.filesMaxPartitionBytes()
+    if statistics is not None:
+        split_bytes = min(split_bytes, max(settings.filesOpenCostInBytes(), statistics.sizeInBytes() // cores + 1))
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    session.conf.set("spark.sql.files.openCostInBytes", split_bytes)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    # A search for the first line of some kind starts with a split for each core.
+    session.conf.set("spark.sql.limit.initialNumPartitions", cores)

@@ -1,6 +1,7 @@
 """Loading transaction CSV files exactly once. The stream's checkpoint is the record of which files are in."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,10 @@ from tallyvault.operators.validation import (
     rejected_lines,
 )
 from tallyvault.schemas import AMOUNT, TRANSACTIONS, schema_of
-from tallyvault.sources.csv_input import default_files, store_judged
+from tallyvault.sources.csv_input import default_files, store_all
 from tallyvault.sources.files import Location
 from tallyvault.sources.scratch import Scratch, output_folder
+from tallyvault.sources.text_lines import with_places
 from tallyvault.sources.versioned import VersionedTable
 from tallyvault.streaming.runner import FILES_PER_BATCH, file_reader, run_batches
 
@@ -37,19 +39,19 @@ def _ingest(
     files_per_batch: int,
     interval: str | None = None,
     load_all: bool = False,
-    number_all: bool = False,
 ) -> DataFrame:
     """Pass each batch of new files to `store` as decoded lines. Returns the quarantine, which is kept in `folder`."""
     quarantine, files = VersionedTable(folder / "quarantine", QUARANTINE), default_files(base, TRANSACTIONS_CSV)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with Scratch(base.spark) as scratch:
-            numbered = store_judged(decode_lines(batch, TRANSACTIONS_CSV, load_all), files, scratch, number_all)
+            numbered = store_all(decode_lines(with_places(batch), TRANSACTIONS_CSV, load_all), files, scratch)
             decoded = label_lines(numbered, TRANSACTIONS_CSV, skip_header)
             quarantine.append_and_fold(rejected_lines(decoded), batch_id)
             store(decoded, batch_id)
 
-    run_batches(files.scan(file_reader(base.spark, files_per_batch)), handle, folder / "checkpoint", interval)
+    lines = files.watch(partial(file_reader, files_per_batch=files_per_batch))
+    run_batches(lines, handle, folder / "checkpoint", interval)
     return quarantine.read()
 
 
@@ -105,7 +107,7 @@ def stream_csv_ingest(
         blocked_counts.append_and_fold(blocked, batch_id)
 
     base = Location(spark, data_dir)
-    quarantine = _ingest(base, folder, store, skip_header, files_per_batch, interval, number_all=True)
+    quarantine = _ingest(base, folder, store, skip_header, files_per_batch, interval)
     loaded = table.read().select("file_name", F.lit(1).alias("loaded_lines"), F.col(AMOUNT).alias("sum_amount"))
     rejected = quarantine.select("file_name", F.lit(1).alias("rejected_lines"))
     figures = ["loaded_lines", "blocked_lines", "rejected_lines", "sum_amount"]

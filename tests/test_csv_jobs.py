@@ -11,7 +11,7 @@ from tallyvault.errors import DataQualityError, SchemaError
 from tallyvault.formats import CSV_FORMATS, TRANSACTIONS_CSV, USERS_CSV
 from tallyvault.plans import csv_jobs, quality, quality_sql
 from tallyvault.sources.csv_input import find_files, read_decoded, read_numbered
-from tests.support import assert_matches_sql, assert_same_rows, day, rows_of, settings, uid, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, day, measured, rows_of, settings, uid, write_tables
 
 ANN, BO, CY, DEE = map(uid, ["ann", "bo", "cy", "dee"])
 USERS = [f"{ANN},1", f"{BO},0", f"{CY},false", f"{DEE},True"]
@@ -123,6 +123,34 @@ def test_dropped_lines_are_counted_but_not_stored_and_line_numbers_stay_exact(sp
     assert rows_of(verdict) == [("transactions", "transactions.csv", 4999, 2, 2500, "field_count", False)]
 
 
+def test_the_report_uses_no_python_and_reads_again_only_a_file_with_a_far_reject(spark, tmp_path):
+    blocked = [line(blocked="1")] * 2_000
+    data_dir = deliver(tmp_path / "in", transactions=[*blocked, line()])
+    write_csv(tmp_path / "in" / "transactions_near.csv", ["x", *blocked], TRANSACTIONS_CSV.header)
+    write_csv(tmp_path / "in" / "transactions_far.csv", [*blocked, "x"], TRANSACTIONS_CSV.header)
+    small_splits = {"spark.sql.files.maxPartitionBytes": "50000", "spark.sql.files.maxPartitionNum": "1"}
+    with settings(spark, small_splits), measured(spark) as work:
+        totals = csv_jobs.category_report_from_csv(spark, data_dir, str(tmp_path / "out"))
+    assert rows_of(totals) == [(1, 10, 1, 1)]
+    assert work["python_plans"] == 0 and 4 * len(blocked) < work["rows_read"] < 4 * len(blocked) + 200
+    rejected = spark.read.parquet(f"{tmp_path}/out/quarantine/category_report_from_csv").select("file_name", "line_no")
+    assert_same_rows(rejected, [("transactions_near.csv", 1), ("transactions_far.csv", 2_001)])
+
+
+@pytest.mark.parametrize("job", [csv_jobs.category_report_from_csv, csv_jobs.trailing_count_from_csv])
+def test_ids_as_bytes_give_the_same_rows_from_a_smaller_shuffle(spark, tmp_path, monkeypatch, job):
+    users = [uid(f"user {n}") for n in range(5_000)]
+    data_dir = deliver(tmp_path, [f"{user},1" for user in users], [line(user, user=user.upper()) for user in users])
+    with measured(spark) as as_bytes:
+        packed = job(spark, data_dir)
+    for name in ("pack_uuid", "unpack_uuid"):
+        monkeypatch.setattr(f"tallyvault.operators.validation.{name}", lambda text: text)
+    with measured(spark) as as_text:
+        plain = job(spark, data_dir)
+    assert_same_rows(packed, plain)
+    assert as_bytes["bytes_shuffled"] < 0.7 * as_text["bytes_shuffled"]
+
+
 def test_stray_files_are_left_out_and_named_ones_are_read_alone(spark, tmp_path, caplog):
     data_dir = deliver(tmp_path / "in")
     write_csv(tmp_path / "in" / "transactions.csv.bak", [line(amount="7")], TRANSACTIONS_CSV.header)

@@ -14,7 +14,7 @@ from tallyvault.sources.tables import read_report_inputs, read_table
 from tallyvault.sources.versioned import read_versioned
 from tallyvault.streaming import alerts, dimensions, ingest, reports, transactions
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, day, run_with_stops, uid, write_tables
+from tests.support import assert_same_rows, day, run_with_stops, settings, uid, write_tables
 
 STREAMED = ("bank_transactions", "transaction_feed", "user_feed", "agreement_feed")
 BATCHES = 3
@@ -149,3 +149,13 @@ def test_the_bulk_load_quarantines_bad_lines_even_if_they_are_blocked(spark, tmp
 def test_a_table_that_is_a_single_file_can_be_streamed(spark, small_dir):
     expected = report.category_report(*read_report_inputs(spark, small_dir))
     assert_same_rows(reports.stream_category_report(spark, small_dir), expected)
+
+
+def test_streamed_lines_keep_their_numbers_across_splits_and_files(spark, tmp_path):
+    for number in (1, 2, 3):
+        add_file(tmp_path / "in", number)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}):
+        ingest.stream_csv_ingest(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    for table, numbers in (("table", (1, 2)), ("quarantine", (6,))):
+        stored = read_versioned(spark, f"{tmp_path}/out/csv_ingest/{table}").select("file_name", "line_no")
+        assert_same_rows(stored, [(f"transactions_{n}.csv", line_no) for n in (1, 2, 3) for line_no in numbers])

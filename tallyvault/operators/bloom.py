@@ -7,7 +7,9 @@ is then a grouping by word, and a lookup is a join on the word's number.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyvault.operators.joins import unused_name
 from tallyvault.sources.files import Location
+from tallyvault.sources.scratch import Scratch
 from tallyvault.sources.tables import publishing
 
 # 21 bits of filter per key let about 0.15% of all other keys pass.
@@ -16,6 +18,10 @@ BITS_SET_PER_KEY = 7
 MIN_WORDS = 4_096
 WORDS_PER_FILE = 1 << 24
 
+# Bounds a `Sieve`, which is broadcast. With more keys in a word than this, too many others would pass.
+MAX_SIEVE_WORDS = 1 << 20
+MAX_KEYS_PER_WORD = 12
+
 
 def store_filter(target: Location, keys: DataFrame, key: str) -> DataFrame:
     """Store a filter of the values of `key`, at about 3 bytes for each distinct one, and return it."""
@@ -43,6 +49,30 @@ def passing(rows: DataFrame, key: str, words: DataFrame) -> DataFrame:
     return probes.join(words, in_word & (missing_bits == 0), "left_semi").drop("_bits")
 
 
+class Sieve:
+    """Parts rows, where they lie, into those that may have one of the stored, distinct `keys` and those that have none.
+
+    Put before a join with few keys, it keeps most rows out of the shuffle. With too many keys all rows may have one.
+    """
+
+    def __init__(self, keys: DataFrame, key: str, scratch: Scratch):
+        n_keys, self._words = keys.count(), None
+        self._word_count = min(max(MIN_WORDS, n_keys // KEYS_PER_WORD), MAX_SIEVE_WORDS)
+        if n_keys <= self._word_count * MAX_KEYS_PER_WORD:
+            words = keys.groupBy(_word_no(key, self._word_count).alias("word_no"))
+            self._words = scratch.store(words.agg(F.bit_or(_bits(key)).alias("bits")))
+
+    def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """The rows whose `key` may be among the keys, and all others."""
+        if self._words is None:
+            return rows, rows.limit(0)
+        word_no, bits, wanted = (unused_name(rows, name) for name in ("word_no", "bits", "wanted_bits"))
+        probes = rows.withColumns({word_no: _word_no(key, self._word_count), wanted: _bits(key)})
+        probed = probes.join(F.broadcast(self._words.toDF(word_no, bits)), word_no, "left")
+        passes = F.col(wanted).bitwiseAND(F.bitwise_not(F.zeroifnull(bits))) == 0
+        return probed.where(passes).drop(word_no, bits, wanted), probed.where(~passes).drop(word_no, bits, wanted)
+
+
 def _word_no(key: str, word_count: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(word_count))
 

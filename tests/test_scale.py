@@ -7,6 +7,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallyvault.operators import history, report, trailing
+from tallyvault.operators.bloom import Sieve
 from tallyvault.operators.joins import broadcast_if_small
 from tallyvault.operators.ordering import OrderedGroups, number_rows
 from tallyvault.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, salted_join
@@ -107,6 +108,15 @@ def test_a_lookup_of_few_but_long_rows_is_not_broadcast(spark, as_if_large, monk
     assert "Broadcast" not in plan_of(spark.range(100).join(broadcast_if_small(lookup), "id"))
 
 
+@pytest.mark.parametrize("max_words, most_passing", [(1 << 20, 1_010), (8, ROWS)])
+def test_a_sieve_loses_no_key_and_shuffles_nothing(spark, scratch, as_if_large, monkeypatch, max_words, most_passing):
+    monkeypatch.setattr("tallyvault.operators.bloom.MAX_SIEVE_WORDS", max_words)
+    rows = spark.range(ROWS).withColumn("bits", F.lit("own"))
+    maybe, others = Sieve(spark.range(1_000), "id", scratch).split(rows, "id")
+    assert others.where("id < 1000").isEmpty() and ROWS - others.count() == maybe.count() <= most_passing
+    assert maybe.columns == rows.columns and shuffles(maybe) == shuffles(others) == 0
+
+
 def test_a_hot_user_costs_one_more_scan_and_no_shuffled_join(spark, small_dir, as_if_large):
     plan = plan_of(trailing.trailing_count(read_table(spark, small_dir, "bank_transactions")))
     assert len(re.findall(r"Location: .*bank_transactions", plan)) == 2 and "SortMergeJoin" not in plan

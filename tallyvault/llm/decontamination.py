@@ -1,15 +1,16 @@
 """Finding the items of a benchmark in training documents: BM25 retrieval, then a check of the words that overlap.
 
-Every document is cut into overlapping passages, which query an index of the test items. Each item's threshold is the
-least score that a leak of it can have, and only passages without any n-gram that reaches a threshold are passed over.
-So the leaks are those that checking every item against every whole document would find.
+Every document is cut into overlapping passages, and every passage queries an index of the test items, whose terms are
+pairs of neighbouring words. Each item's threshold is the least score that a leak of it can have, and all items that
+reach theirs are verified. So the leaks are those that checking every item against every whole document would find.
 
 The index is broadcast in shards of checked size, one at a time, and the corpus is scanned once for each. A benchmark
 that fits one shard needs no shuffle; with more, what the earlier scans have found is stored and joined to the last.
 
 Words are compared without case or punctuation. Null and empty texts are clean. An item with a null id is reported
 as such, and one with fewer words than an n-gram is never found, as it cannot be told from chance. Repeated items count
-once. Repeated rows get equal results.
+once, and of equally complete ones the greatest id is named. Repeated rows get equal results. A text of any length is
+queried whole, other columns may have any name, and no rows or no items give no leaks.
 """
 
 import math
@@ -47,23 +48,27 @@ class Overlap:
 
     The item has leaked if the document has `run` consecutive words of it, or `percent` of its question, or `percent`
     of an answer of at least `run` words. A shorter answer alone proves nothing.
+
+    A term of the index has `term_words` words. That changes no leak, but single words retrieve far more items in vain.
     """
 
     run: int = 13
     ngram: int = 4
     percent: int = 70
+    term_words: int = 2
 
     def __post_init__(self):
-        if not 1 <= self.ngram < self.run:
-            raise ValueError("a run must be longer than an n-gram")
+        if not 1 <= self.term_words <= self.ngram < self.run:
+            raise ValueError("a run must be longer than an n-gram, and that at least as long as a term")
 
     def measure(self, question: np.ndarray, answer: np.ndarray, region: np.ndarray) -> tuple | None:
         """The overlaps of both parts and the longest shared run, if the item has leaked into `region`."""
-        shared = np.isin(ngram_hashes(np.concatenate([question, answer]), self.ngram), ngram_hashes(region, self.ngram))
-        if not shared.any():
+        item_grams = ngram_hashes(np.concatenate([question, answer]), self.ngram)
+        region_grams = ngram_hashes(region, self.ngram)
+        shared_places = np.flatnonzero(np.isin(region_grams, item_grams))
+        if not len(shared_places):
             return None
-        edges = np.flatnonzero(np.diff(shared, prepend=False, append=False))
-        longest_run = int((edges[1::2] - edges[0::2]).max()) + self.ngram - 1
+        longest_run = _longest_diagonal(item_grams, region_grams, shared_places) + self.ngram - 1
         of_question, of_answer = self._share(question, region), self._share(answer, region)
         telling = [of_question if len(question) >= self.ngram else 0, of_answer if len(answer) >= self.run else 0]
         has_leaked = longest_run >= self.run or max(telling) >= self.percent / 100
@@ -101,6 +106,16 @@ class Overlap:
         return float(np.mean(np.convolve(shared, np.ones(size)) > 0))
 
 
+def _longest_diagonal(item: np.ndarray, region: np.ndarray, shared_places: np.ndarray) -> int:
+    """The most values that follow each other in both. Only the `shared_places` of `region` can have any."""
+    values, follows = region[shared_places], np.diff(shared_places, prepend=-2) == 1
+    ending_here, longest = np.zeros(len(values), np.int64), 0
+    for value in item:
+        ending_here = (np.append(0, ending_here[:-1]) * follows + 1) * (values == value)
+        longest = max(longest, int(ending_here.max()))
+    return longest
+
+
 def completion_items(benchmark: DataFrame) -> DataFrame:
     """Items that are one `text`, read as a `question` to be continued by its last sentence, the `answer`.
 
@@ -160,18 +175,24 @@ def _word_lists(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(words.bounds, words.hashes.view(np.int64))
 
 
+def _term_lists(texts: pa.Array, term_words: int) -> list[np.ndarray]:
+    return [ngram_hashes(words, term_words).view(np.int64) for words in Words(texts, loose=True).by_text()]
+
+
 def _shards(items: DataFrame, overlap: Overlap, shard_words: int) -> Iterator[tuple[Broadcast, bool]]:
     """Indexes that hold all items between them, with the whole benchmark's statistics, and whether each is the last."""
     spark = items.sparkSession
     parts = [text_function(_word_lists, "array<long>", whole_text(name)).alias(name) for name in ("question", "answer")]
-    words = F.concat("question", "answer")
+    both = F.concat_ws(" ", whole_text("question"), whole_text("answer"))
+    parts.append(text_function(partial(_term_lists, term_words=overlap.term_words), "array<long>", both).alias("terms"))
+    terms_per_ngram = overlap.ngram - overlap.term_words + 1
     with Scratch(spark) as scratch:
         hashed = scratch.store(items.select(F.col("item_id").cast("long"), *parts).distinct())
-        hashed = hashed.where(F.size(words) >= overlap.ngram)
-        count, total_words = hashed.agg(F.count("*"), F.zeroifnull(F.sum(F.size(words)))).first()
+        hashed = hashed.where(F.size("terms") >= terms_per_ngram)
+        count, total_words = hashed.agg(F.count("*"), F.zeroifnull(F.sum(F.size("terms")))).first()
         n_shards = math.ceil(total_words / shard_words)
         placed = hashed.withColumn("shard", F.pmod(F.xxhash64(*hashed.columns), F.lit(n_shards)))
-        postings = placed.select("shard", F.explode(F.array_distinct(words)).alias("term"))
+        postings = placed.select("shard", F.explode(F.array_distinct("terms")).alias("term"))
         for number in range(n_shards):
             is_here = F.col("shard") == number
             terms = postings.groupBy("term").agg(F.count("*").alias("items"), F.bool_or(is_here).alias("is_here"))
@@ -179,10 +200,15 @@ def _shards(items: DataFrame, overlap: Overlap, shard_words: int) -> Iterator[tu
             statistics = Statistics(count, total_words / count, terms["term"].to_numpy(), terms["items"].to_numpy())
             own = placed.where(is_here).toArrow()
             pairs = [(q.values.to_numpy(), a.values.to_numpy()) for q, a in zip(own["question"], own["answer"])]
-            index = ItemIndex(pairs, statistics, overlap.ngram, overlap.least_score)
+            in_order = [own_terms.values.to_numpy() for own_terms in own["terms"]]
+            index = ItemIndex(in_order, statistics, terms_per_ngram, partial(_threshold, pairs, overlap))
             yield spark.sparkContext.broadcast((index, own["item_id"].to_pylist(), pairs)), number == n_shards - 1
 
 
+def _threshold(pairs: list[tuple], overlap: Overlap, item: int, scores: np.ndarray) -> float:
+    return overlap.least_score(pairs[item], scores)
+
+
 def _find_leaks(texts: pa.Array, shard: Broadcast, overlap: Overlap) -> list[list[tuple]]:
     index, item_ids, pairs = shard.value
     words = Words(texts, loose=True)
@@ -191,13 +217,10 @@ def _find_leaks(texts: pa.Array, shard: Broadcast, overlap: Overlap) -> list[lis
     per_text = np.maximum(-(-(np.diff(words.bounds) - stride) // stride), 1)
     owners = np.repeat(np.arange(len(texts)), per_text)
     starts = words.bounds[owners] + (np.arange(len(owners)) - offsets_of(per_text)[owners]) * stride
-    # Every leak holds a cue. Other passages reach a threshold only by scattered words, and often do.
-    cues, ends = index.cue_places(words.hashes), np.minimum(starts + 2 * stride, words.bounds[owners + 1])
-    has_cue = np.searchsorted(cues, starts) < np.searchsorted(cues, ends - overlap.ngram, "right")
-    owners, starts = owners[has_cue], starts[has_cue]
-    places = starts[:, None] + np.arange(2 * stride)
-    terms = np.append(index.term_numbers(words.hashes.view(np.int64)), -1)
-    passages, items, scores = index.search(terms[np.where(places < words.bounds[owners + 1, None], places, -1)])
+    places = starts[:, None] + np.arange(2 * stride - overlap.term_words + 1)
+    is_inside = places + overlap.term_words <= words.bounds[owners + 1, None]
+    terms = np.append(index.term_numbers(ngram_hashes(words.hashes, overlap.term_words).view(np.int64)), -1)
+    passages, items, scores = index.search(terms[np.where(is_inside, places, -1)])
 
     best_scores = defaultdict(float)
     for owner, item, score in zip(owners[passages].tolist(), items.tolist(), scores.tolist()):

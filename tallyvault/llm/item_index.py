@@ -14,7 +14,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pandas import Index
 
-from tallyvault.llm.words import ngram_hashes, offsets_of
+from tallyvault.llm.words import offsets_of
 
 # The usual BM25 parameters.
 SATURATION = 1.2
@@ -47,35 +47,31 @@ class Statistics:
 
 
 class ItemIndex:
-    """An index of `items`, each given as the word hashes of its parts, which are not all empty.
+    """An index of `items`, each given as the hashes of its one or more terms in order.
 
-    `threshold` picks an item's threshold, given its parts and the score of each `run` consecutive words of it; by
-    default the least. The runs that reach it are *cues*: a query that holds one always retrieves the item.
+    `threshold` picks an item's threshold, given its number and the score of each `run` consecutive terms of it; by
+    default the least.
     """
 
     def __init__(
         self,
-        items: Sequence[Sequence[np.ndarray]],
+        items: Sequence[np.ndarray],
         statistics: Statistics,
         run: int,
-        threshold: Callable[[Sequence[np.ndarray], np.ndarray], float] = lambda _, scores: scores.min(),
+        threshold: Callable[[int, np.ndarray], float] = lambda _, scores: scores.min(),
     ):
         self._terms, self._end = statistics.terms, len(items)
         self.thresholds = np.empty(len(items))
         # Every list ends with a weightless posting beyond all items. One more list, of just that, is for unknown terms.
         n_lists = len(self._terms) + 1
         keys, weights = [self._key(np.arange(n_lists), self._end)], [np.zeros(n_lists)]
-        cues = [np.empty(0, np.uint64)]
-        for item, parts in enumerate(items):
-            words = np.concatenate(parts)
+        for item, words in enumerate(items):
             terms, own_weights = statistics.weights(words)
             codes = np.searchsorted(self._terms[terms], words)
             scores = _run_scores(codes, own_weights, run)
-            self.thresholds[item] = threshold(parts, scores)
-            cues.append(ngram_hashes(words.view(np.uint64), min(run, len(words)))[scores >= self.thresholds[item]])
+            self.thresholds[item] = threshold(item, scores)
             keys.append(self._key(terms, item))
             weights.append(np.round(own_weights / self.thresholds[item] / _WEIGHT_UNIT) * _WEIGHT_UNIT)
-        self._run, self._cues = run, np.unique(np.concatenate(cues))
         order = np.argsort(np.concatenate(keys))
         self._keys, self._weights = np.concatenate(keys)[order], np.concatenate(weights)[order]
 
@@ -93,14 +89,6 @@ class ItemIndex:
     def _term_index(self) -> Index:
         return Index(self._terms)
 
-    @cached_property
-    def _cue_index(self) -> Index:
-        return Index(self._cues)
-
-    def cue_places(self, words: np.ndarray) -> np.ndarray:
-        """Where in `words` a cue of `run` words begins, ascending."""
-        return np.flatnonzero(self._cue_index.get_indexer(ngram_hashes(words.view(np.uint64), self._run)) >= 0)
-
     def term_numbers(self, words: np.ndarray) -> np.ndarray:
         """The number of each word's posting list, or -1."""
         return self._term_index.get_indexer(words)

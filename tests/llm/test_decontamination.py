@@ -1,5 +1,7 @@
 """Retrieval against exhaustive BM25 scoring, and leaks planted in made-up documents."""
 
+from difflib import SequenceMatcher
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -7,10 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from tallyvault.llm import jobs
+from tallyvault.llm import decontamination, jobs
 from tallyvault.llm.decontamination import Overlap, completion_items, drop_contaminated, flag_contaminated, with_leaks
 from tallyvault.llm.item_index import ItemIndex, Statistics
-from tallyvault.llm.words import Words
 from tallyvault.schemas import schema_of
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, frame, plan_of, rows_of
@@ -24,7 +25,7 @@ def test_wand_retrieves_exactly_what_scoring_every_item_does():
     items = [generator.zipf(1.3, generator.integers(4, 40)) % 300 for _ in range(400)]
     terms, frequencies = np.unique(np.concatenate([np.unique(item) for item in items]), return_counts=True)
     mean_length = np.mean([len(item) for item in items])
-    index = ItemIndex([[item] for item in items], Statistics(len(items), mean_length, terms, frequencies), run=9)
+    index = ItemIndex(items, Statistics(len(items), mean_length, terms, frequencies), run=9)
 
     counts = np.array([np.bincount(item, minlength=350) for item in items])
     holders = (counts > 0).sum(axis=0)
@@ -60,7 +61,19 @@ def test_whole_edited_and_partial_items_are_found_and_look_alikes_are_not(spark)
     assert flagged.count() == len(rows + ODD_ROWS)
 
 
-@pytest.mark.parametrize("overlap", [Overlap(), Overlap(run=8, ngram=3, percent=50)])
+def plain_check(question: list[str], answer: list[str], text: list[str], overlap: Overlap) -> tuple | None:
+    def share(part: list[str]) -> float | None:
+        size, spaced = min(overlap.ngram, len(part)), f" {' '.join(text)} "
+        starts = [start for start in range(len(part) - size + 1) if f" {' '.join(part[start:][:size])} " in spaced]
+        return len({start + step for start in starts for step in range(size)}) / len(part) if part else None
+
+    run = SequenceMatcher(None, question + answer, text, autojunk=False).find_longest_match().size
+    telling = [part for part, least in ((question, overlap.ngram), (answer, overlap.run)) if len(part) >= least]
+    has_leaked = run >= overlap.run or any(100 * share(part) >= overlap.percent - 1e-9 for part in telling)
+    return (share(question), share(answer), run) if has_leaked else None
+
+
+@pytest.mark.parametrize("overlap", [Overlap(), Overlap(run=8, ngram=3, percent=50), Overlap(term_words=1)])
 def test_retrieval_loses_nothing_that_checking_every_item_finds(spark, overlap):
     items = [(n, prose(n, n), prose(100 + n, n * 5 % 17)) for n in range(1, 25)]
     quotes = []
@@ -68,18 +81,32 @@ def test_retrieval_loses_nothing_that_checking_every_item_finds(spark, overlap):
         quotes += [" ".join([*words[:n], "changed", *words[n + 1 :]]) for n in range(0, len(words), 4)]
         for step in (1, 4):
             quotes.append(f" {prose(200, 70)} ".join(" ".join(words[n : n + 4]) for n in range(0, len(words), step)))
-    hashed = [(item_id, *Words(pa.array(parts), loose=True).by_text()) for item_id, *parts in items]
     expected = [
         (doc_id, *figures, item_id)
-        for doc_id, words in enumerate(Words(pa.array(quotes), loose=True).by_text())
-        for item_id, question, answer in hashed
-        if (figures := overlap.measure(question, answer, words))
+        for doc_id, quote in enumerate(quotes)
+        for item_id, question, answer in items
+        if (figures := plain_check(question.split(), answer.split(), quote.split(), overlap))
     ]
     found = with_leaks(documents(spark, list(enumerate(quotes))), frame(spark, items, ITEMS), overlap)
     assert len(expected) > 100
     assert_same_rows(found.select("doc_id", F.inline("leaks")).drop("bm25"), expected)
 
 
+def test_every_passage_queries_the_index(spark, monkeypatch):
+    ((shard, _),) = decontamination._shards(frame(spark, [(1, QUESTION, ANSWER)], ITEMS), Overlap(), 1_000)
+    search, n_queries = ItemIndex.search, []
+    monkeypatch.setattr(ItemIndex, "search", lambda index, rows: n_queries.append(len(rows)) or search(index, rows))
+    leaks = decontamination._find_leaks(pa.array([prose(5, 12 * 100), "", QUESTION]), shard, Overlap())
+    assert n_queries == [99 + 1 + 3] and list(map(len, leaks)) == [0, 0, 1]
+
+
+def test_ngrams_that_lie_scattered_make_no_run_and_a_tie_names_the_greatest_id(spark):
+    grams = [" ".join(QUESTION.split()[start : start + 4]) for start in reversed(range(10))]
+    docs = documents(spark, [(1, f" {prose(5, 50)} ".join(grams)), (2, QUESTION)])
+    flagged = flag_contaminated(docs, frame(spark, [(item_id, QUESTION, ANSWER) for item_id in (8, 9, 7)], ITEMS))
+    assert_same_rows(flagged.select("doc_id", "n_items", "item_id"), [(1, 0, None), (2, 3, 9)])
+
+
 @pytest.mark.parametrize("shard_words", [200, 10_000])
 def test_a_run_is_found_at_any_place_and_with_any_sharding(spark, shard_words):
     items = [(number, prose(number, 25), prose(100 + number, 5)) for number in range(18)]

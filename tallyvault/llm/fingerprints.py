@@ -4,11 +4,12 @@ A k-mer, a run of k symbols, is a closed syncmer if the least of its inner subst
 first or its last. That depends on the k-mer alone, so a passage gives the same anchors in whatever surrounds it, and
 any shared passage of 2k - s - 1 symbols holds a shared anchor. Fingerprinting needs no shuffle.
 
-Words give few or no anchors in a short text or in one without spaces, so the fingerprint of such a document has the
-syncmers of its characters too. Against a text that has those of words only, it is less alike than their words are.
+A document's symbols are its syllables. They are fine enough for a few words or a script without spaces, and cost a
+third as much as characters. The rule is the same for every text, however short or long.
 
 A null or empty text has no anchors. One too short to have a syncmer is its own single anchor. If several inner
-substrings tie for least, one at an edge is enough. Every row is treated on its own, whatever its id.
+substrings tie for least, one at an edge is enough. Every row is treated on its own, whatever its id and other columns,
+so repeated rows get equal results and an empty table gives none.
 """
 
 import operator
@@ -22,17 +23,21 @@ from pyspark.sql import functions as F
 from tallyvault.llm.documents import whole_text
 from tallyvault.operators.skew import salted_join
 
-# A text has few anchors if it has fewer characters than the first, or its mean symbol has more than the second.
-SHORT_TEXT_CHARS = 384
-LONG_SYMBOL_CHARS = 12
+# Latin consonants, then any one character, then Latin vowels.
+SYLLABLE = r"(?s)[b-df-hj-np-tv-zB-DF-HJ-NP-TV-Z]*.[aeiouAEIOU]*"
 
 
 def words(text: Column) -> Column:
     return F.array_remove(F.split(text, r"\s+"), "")
 
 
+def syllables(text: Column) -> Column:
+    """White space plays no part. Outside the Latin alphabet, each character is a syllable."""
+    return F.regexp_extract_all(F.regexp_replace(text, r"\s+", ""), F.lit(SYLLABLE), 0)
+
+
 def characters(text: Column) -> Column:
-    """Symbols for short texts and scripts without spaces. Long prose wants a longer k-mer, such as k=20 and s=8."""
+    """Prose wants a long k-mer of these, such as k=20 and s=8."""
     return F.array_remove(F.split(text, ""), "")
 
 
@@ -43,15 +48,11 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 @dataclass(frozen=True)
 class Syncmers:
-    """The choice of anchors: k-mers of `k` symbols, judged by their substrings of `s` symbols.
-
-    The fingerprint of a text in which these are few also has the `finer` anchors, if given.
-    """
+    """The choice of anchors: k-mers of `k` symbols, judged by their substrings of `s` symbols."""
 
     k: int = 8
     s: int = 2
     symbols: Callable[[Column], Column] = words
-    finer: "Syncmers | None" = None
 
     def __post_init__(self):
         if not 0 < self.s < self.k - 1:
@@ -71,16 +72,8 @@ class Syncmers:
         def shortened(_: Column, value: Column) -> Column:
             return F.shiftright(value, 32).cast("int")
 
-        def of_symbols(symbols: Column) -> Column:
-            own = self._closed_or_whole(symbols, shortened)
-            if self.finer is None:
-                return own
-            spaced, count = F.array_join(symbols, " "), F.size(symbols).cast("long")
-            has_enough = _let(F.length(spaced), lambda n: n.between(SHORT_TEXT_CHARS, LONG_SYMBOL_CHARS * count))
-            both = F.concat(F.coalesce(self._closed(symbols, shortened), F.array()), self.finer.fingerprint(spaced))
-            return F.when(has_enough, own).otherwise(both)
-
-        return F.array_distinct(_let(self.symbols(F.coalesce(text, F.lit(""))), of_symbols))
+        symbols = self.symbols(F.coalesce(text, F.lit("")))
+        return F.array_distinct(_let(symbols, lambda own: self._closed_or_whole(own, shortened)))
 
     def _closed_or_whole(self, symbols: Column, make: Callable[[Column, Column], Column]) -> Column:
         whole = F.filter(F.array(make(F.lit(0), F.xxhash64(symbols))), lambda _: F.size(symbols) > 0)
@@ -107,8 +100,7 @@ class Syncmers:
         return F.when(F.size(symbols) >= self.k, _let(inner, of_substrings))
 
 
-CHARACTER_SYNCMERS = Syncmers(symbols=characters)
-DOCUMENT_SYNCMERS = Syncmers(finer=CHARACTER_SYNCMERS)
+DOCUMENT_SYNCMERS = Syncmers(k=4, s=1, symbols=syllables)
 
 
 def likeness(left: Column, right: Column) -> Column:

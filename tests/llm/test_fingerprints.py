@@ -6,15 +6,16 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tallyvault.llm.fingerprints import Syncmers, align, characters, fingerprint_documents, likeness
+from tallyvault.llm.fingerprints import DOCUMENT_SYNCMERS, Syncmers, align, characters, fingerprint_documents, likeness
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
-def spark_hash(symbols: list[str]) -> int:
+def spark_hash(symbols) -> int:
     seed = 42
     for symbol in symbols:
-        seed = xxhash.xxh64_intdigest(symbol.encode(), seed)
+        raw = symbol.encode() if isinstance(symbol, str) else symbol.to_bytes(8, "little", signed=True)
+        seed = xxhash.xxh64_intdigest(raw, seed)
     return seed - (seed >> 63 << 64)
 
 
@@ -64,12 +65,39 @@ def test_texts_with_few_words_resemble_their_edited_copies(spark, text):
     assert spaced == 1 and 0.2 < edited < 0.8 and unrelated < 0.05
 
 
-def test_a_short_text_keeps_the_word_anchors_that_find_it_in_a_long_one(spark):
+def test_a_short_text_has_the_anchors_that_find_it_in_a_long_one(spark):
     rows = [(0, prose(0, 13)), (1, f"{prose(1, 100)} {prose(0, 13)}")]
     short, long = (set(row.fingerprint) for row in fingerprint_documents(documents(spark, rows)).collect())
     assert short & long
 
 
+def plain_fingerprint(text: str | None) -> list[int]:
+    symbols, has_nucleus = [], True
+    for character in re.sub(r"(?a)\s", "", text or ""):
+        is_vowel = character in "aeiouAEIOU"
+        if not symbols or (has_nucleus and not is_vowel):
+            symbols.append("")
+        symbols[-1] += character
+        has_nucleus = is_vowel or not (character.isascii() and character.isalpha())
+    inner = [spark_hash([symbol]) for symbol in symbols]
+    kmers = [kmer for kmer in zip(*[inner[step:] for step in range(4)]) if min(kmer) in (kmer[0], kmer[-1])]
+    anchors = [spark_hash(kmer) for kmer in kmers] or [spark_hash(symbols)] * bool(symbols)
+    return list(dict.fromkeys(anchor >> 32 for anchor in anchors))
+
+
+def test_fingerprints_equal_those_of_a_plain_loop(spark, sample_rows):
+    rows = sample_rows + ODD_ROWS + [(1, "aei Oua x\U0001f600a\u2028b\x85")]
+    got = [(doc_id, tuple(found)) for doc_id, found in fingerprint_documents(documents(spark, rows)).collect()]
+    assert_same_rows(got, [(doc_id, tuple(plain_fingerprint(text))) for doc_id, text in rows])
+
+
+def test_four_more_characters_change_little_at_any_length(spark):
+    rows = [(size, prose(seed, 200)[: size + 4]) for size in (150, 378, 382, 386, 1_000) for seed in range(20)]
+    sides = [DOCUMENT_SYNCMERS.fingerprint(text) for text in (F.col("text"), F.expr("left(text, length(text) - 4)"))]
+    means = documents(spark, rows).select("doc_id", likeness(*sides).alias("alike")).groupBy("doc_id").avg("alike")
+    assert all(mean > 0.9 for _, mean in means.collect())
+
+
 def test_null_and_empty_texts_have_the_same_empty_fingerprint(spark):
     prints = fingerprint_documents(documents(spark, [(1, None), (None, "")]))
     alike = likeness(F.col("fingerprint"), F.col("fingerprint"))

@@ -1,19 +1,22 @@
 """Removing text that the corpus has already, by hashing its lines or paragraphs.
 
-Each unit is normalised to its words, without case, punctuation or spacing, and hashed. The digests are grouped over
-the whole corpus, the occurrence that ranks first stays, and the others are cut out of their documents. Finding the
-first is an aggregate that each task begins on its own, and the join back is salted, so a line that a third of the
-corpus has never meets in one task. Runs of consecutive short units are hashed too, which tells a copied passage from
-phrases that merely meet, wherever each of them first occurred.
+Each unit is normalised to its words and hashed. Case, spacing, a list's bullet and the mark that ends a word do not
+count; signs, operators and brackets do. The digests are grouped over the whole corpus, the occurrence that ranks first
+stays, and the others are cut out of their documents. Finding the first is an aggregate that each task begins on its
+own, and the join back is salted, so a line that a third of the corpus has never meets in one task. Runs of consecutive
+short units are hashed too, which tells a copied passage from phrases that merely meet, wherever each first occurred.
 """
 
 import re
+import string
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,9 @@ from tallyvault.llm.words import Words, code_points_before, offsets_of, sequence
 from tallyvault.operators.skew import HotKeys, salted_join
 from tallyvault.sources.scratch import Scratch
 
+_MARKS, _BULLETS, _LETTERS = (list(members.encode()) for members in (".,;:!?", "-*", string.ascii_lowercase))
+_IDEOGRAPHIC_STOP = "。".encode()
+
 # Closing quotes, brackets and markup may stand between a sentence's last mark and the space after it.
 _TO_SPACE = rb"(?:[^\w\s.!?\x80-\xff]|\xc2.|\xe2\x80.)*+\s"
 
@@ -30,36 +36,45 @@ _TO_SPACE = rb"(?:[^\w\s.!?\x80-\xff]|\xc2.|\xe2\x80.)*+\s"
 UNIT_ENDS = {
     "paragraph": re.compile(rb"\n[ \t\r]*\n"),
     "line": re.compile(rb"\n"),
-    "sentence": re.compile(rb"\n|%b|\.%b|!%b|\?%b" % ("。".encode(), _TO_SPACE, _TO_SPACE, _TO_SPACE)),
+    "sentence": re.compile(rb"\n|%b|\.%b|!%b|\?%b" % (_IDEOGRAPHIC_STOP, _TO_SPACE, _TO_SPACE, _TO_SPACE)),
 }
 
-# A whole line or paragraph does not repeat by chance if it has this many words, or else occurs this often.
-BOILERPLATE_WORDS = 3
-BOILERPLATE_COUNT = 4
+_CLEANED = "doc_id long, text string, removed array<struct<start: long, end: long, kept_in: long>>"
 
-# Repeated units do not meet by chance for this many words, even if no other text has them in this order.
-LONG_STRETCH_WORDS = 51
 
-_CLEANED = "doc_id long, text string, removed array<struct<start: long, end: long, kept_in: long>>"
+@dataclass(frozen=True)
+class Chance:
+    """What does not repeat by chance: a whole line or paragraph that has `line_words` words or occurs `line_count`
+    times, and `stretch_words` words of repeated units, even if no other text has them in this order.
+    """
+
+    line_words: int = 3
+    line_count: int = 4
+    stretch_words: int = 51
 
 
 def remove_repeats(
-    docs: DataFrame, units: Sequence[str] = ("line", "sentence"), min_words: int = 20, rank: Column | None = None
+    docs: DataFrame,
+    units: Sequence[str] = ("line", "sentence"),
+    min_words: int = 20,
+    rank: Column | None = None,
+    chance: Chance = Chance(),
 ) -> DataFrame:
     """For each row: `doc_id`, its `text` without repeats, and what was `removed`.
 
     That is an array of spans from `start` to the exclusive `end`, in code points of the original text, each with the
     document in which most of it is kept, `kept_in`. A span takes the white space after it along. The text is hashed
-    by each kind of `units`. Every later occurrence of a whole line or paragraph goes, unless it is both shorter than
-    `BOILERPLATE_WORDS` and rarer than `BOILERPLATE_COUNT`.
+    by each kind of `units`. Every later occurrence of a whole line or paragraph goes, unless it is both too short
+    and too rare to rule out `chance`.
 
     Such lines, and sentences within a line, repeat and meet by chance. They go with the stretch of consecutive
     repeated units that they are in, if units of at least `min_words` words in it have occurred in the same sequence
-    before, or if it has that many words and `LONG_STRETCH_WORDS` in all. A `min_words` of 1 removes every repeat.
+    before, or if it has that many words and `chance.stretch_words`. A `min_words` of 1 removes every repeat.
 
     Occurrences rank by `rank`, such as a crawl date, then by `doc_id`, both with nulls last, and then by position, so
     a repeat within one document goes too. Null and empty texts come back empty. Rows equal in id and text are one
-    document: they are not repeats of each other, and each gets the same result.
+    document: they are not repeats of each other, and each gets the same result. Texts are hashed whole, however long.
+    Other columns play no part, and an empty table gives an empty result.
     """
     if not units or not set(units) <= set(UNIT_ENDS):
         raise ValueError(f"units must be some of {', '.join(UNIT_ENDS)}")
@@ -77,11 +92,11 @@ def remove_repeats(
     shared = scratch.store(occurrences.groupBy("digest").count().where(F.col("count") > 1).drop("count"))
     hot_digests = HotKeys(occurrences, "digest")
     rivals = scratch.store(hot_digests.join(occurrences, shared, ["digest"], "left_semi"))
-    is_whole, is_short = F.col("is_whole"), F.col("n_words") < BOILERPLATE_WORDS
+    is_whole, is_short = F.col("is_whole"), F.col("n_words") < chance.line_words
     firsts = rivals.groupBy("digest").agg(
         F.min(place).alias("first"),
         F.min(F.when(is_whole, place)).alias("first_whole"),
-        (F.count_distinct(F.when(is_whole & is_short, place)) >= BOILERPLATE_COUNT).alias("is_frequent"),
+        (F.count_distinct(F.when(is_whole & is_short, place)) >= chance.line_count).alias("is_frequent"),
     )
     is_boilerplate = is_whole & (place != F.col("first_whole")) & (~is_short | F.col("is_frequent"))
     repeats = scratch.store(
@@ -96,11 +111,27 @@ def remove_repeats(
         .where("may_be_cut")
         .drop("may_be_cut")
     )
-    return map_pieces(salted_join(texts, repeats, "row_key", "left"), partial(_cut, min_words=min_words), _CLEANED)
+    cut = partial(_cut, min_words=min_words, stretch_words=chance.stretch_words)
+    return map_pieces(salted_join(texts, repeats, "row_key", "left"), cut, _CLEANED)
+
+
+def _unit_words(texts: pa.Array) -> Words:
+    """Words end at white space and behind an ideographic stop. Each loses one closing mark, and bullets are none."""
+    words = Words(pc.utf8_lower(texts))
+    raw = np.frombuffer(words.raw + b"  ", np.uint8)
+    stops = np.array([match.end() for match in re.finditer(_IDEOGRAPHIC_STOP + rb"(?=\S)", words.raw)], np.int64)
+    starts, ends = (np.insert(edges, np.searchsorted(edges, stops), stops) for edges in (words.starts, words.ends))
+    openers = np.searchsorted(starts, np.append(0, np.flatnonzero(raw == ord("\n"))))
+    openers = openers[openers < len(starts)]
+    sign, space, letter = (raw[starts[openers] + step] for step in range(3))
+    bullets = openers[np.isin(sign, _BULLETS) & (space == ord(" ")) & (np.isin(letter, _LETTERS) | (letter > 127))]
+    ends -= np.isin(raw[ends - 1], _MARKS) & (ends - starts > 1)
+    words.set_spans(np.delete(starts, bullets), np.delete(ends, bullets))
+    return words
 
 
 def _hash_units(piece: pa.RecordBatch, units: Sequence[str], min_words: int) -> dict:
-    words = Words(piece["text"], loose=True)
+    words = _unit_words(piece["text"])
     found, all_borders = [], words.bounds
     for unit in sorted(units, key=lambda unit: unit == "sentence"):
         ends = np.array([match.end() for match in UNIT_ENDS[unit].finditer(words.raw)], np.int64)
@@ -141,7 +172,7 @@ def _touching(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.flatnonzero(is_head), np.cumsum(is_head) - 1, ends - np.maximum(starts, end_before)
 
 
-def _stretches(repeats: pa.Array, min_words: int) -> dict[int, list[tuple]]:
+def _stretches(repeats: pa.Array, min_words: int, stretch_words: int) -> dict[int, list[tuple]]:
     """By row: the stretches of touching repeats that go, as first word, end word and the document that has most."""
     *columns, keepers = repeats.flatten().flatten()
     firsts, sizes, is_boilerplate = (column.to_numpy(zero_copy_only=False) for column in columns)
@@ -150,7 +181,7 @@ def _stretches(repeats: pa.Array, min_words: int) -> dict[int, list[tuple]]:
     starts = np.repeat(np.arange(len(repeats)) << 32, repeats.value_lengths().fill_null(0)) + firsts
     order = np.lexsort((-sizes, starts))
     heads, stretch, added = _touching(starts[order], sizes[order])
-    is_long = np.add.reduceat(added, heads) >= max(min_words, LONG_STRETCH_WORDS)
+    is_long = np.add.reduceat(added, heads) >= max(min_words, stretch_words)
     is_passage = is_long | (np.maximum.reduceat(sizes[order], heads) >= min_words)
 
     order = order[is_passage[stretch] | is_boilerplate[order]]
@@ -164,11 +195,11 @@ def _stretches(repeats: pa.Array, min_words: int) -> dict[int, list[tuple]]:
     return by_row
 
 
-def _cut(piece: pa.RecordBatch, min_words: int) -> dict:
+def _cut(piece: pa.RecordBatch, min_words: int, stretch_words: int) -> dict:
     texts, removed = piece["text"].to_pylist(), [[] for _ in range(len(piece))]
-    stretches = _stretches(piece["repeats"], min_words)
+    stretches = _stretches(piece["repeats"], min_words, stretch_words)
     rows = np.fromiter(stretches, np.int64)
-    words = Words(piece["text"].take(rows), loose=True)
+    words = _unit_words(piece["text"].take(rows))
     starts, origins = (code_points_before(words.raw, places) for places in (words.starts, words.offsets))
     for number, row in enumerate(rows):
         text = texts[row]

@@ -80,8 +80,11 @@ class Words:
         if loose:
             self._blank_wide_punctuation()
         edges = np.flatnonzero(np.diff(self._folded != SPACE, prepend=False))
-        self.starts, self.ends = edges[0::2].copy(), edges[1::2].copy()
-        self.bounds = np.searchsorted(self.starts, self.offsets)
+        self.set_spans(edges[0::2].copy(), edges[1::2].copy())
+
+    def set_spans(self, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Take these spans of `raw` as the words, before any is hashed."""
+        self.starts, self.ends, self.bounds = starts, ends, np.searchsorted(starts, self.offsets)
 
     @cached_property
     def hashes(self) -> np.ndarray:

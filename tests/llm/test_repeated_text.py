@@ -2,11 +2,15 @@
 
 import random
 import re
+from collections import defaultdict
+from itertools import groupby, pairwise
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyvault.llm.repeated_text import remove_repeats
+from tallyvault.llm import jobs
+from tallyvault.llm.repeated_text import Chance, remove_repeats
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, rows_of
 
@@ -102,3 +106,64 @@ def test_rank_comes_before_id_and_nulls_come_last(spark):
 def test_odd_rows_come_back_unchanged(spark):
     cleaned = remove_repeats(documents(spark, ODD_ROWS), min_words=1).select("doc_id", "text")
     assert_same_rows(cleaned, [(doc_id, text or "") for doc_id, text in ODD_ROWS])
+
+
+def test_signs_and_operators_count_and_a_cut_takes_no_other_line_along(spark):
+    repeated = f"{prose(0, 6)}\n"
+    first = f"total = price + tax\nif x > y then stop\nThe balance is 100 EUR\nwhile a = b do\n{repeated}"
+    second = f"total = price - tax\nif x < y then stop\nThe balance is -100 EUR\nwhile a != b do\n{repeated}"
+    rows = [(1, first), (2, f"{second}}}\n<=> +++ ???\n"), (3, f"...\n{repeated}?")]
+    expected = [rows[0], *[(doc_id, text.replace(repeated, "")) for doc_id, text in rows[1:]]]
+    assert_same_rows(remove_repeats(documents(spark, rows)).select("doc_id", "text"), expected)
+
+
+def test_what_may_be_chance_is_a_parameter(spark):
+    docs = documents(spark, [(n, f"{prose(n, 9)}\nYes") for n in range(2)])
+    for chance, n_cut in ((Chance(), 0), (Chance(line_words=1), 1), (Chance(line_count=2), 1)):
+        assert remove_repeats(docs, chance=chance).where("size(removed) > 0").count() == n_cut
+
+
+def plain_units(text: str) -> tuple[list[re.Match], dict[range, bool]]:
+    """The words of a text, and its lines, sentences and runs of 20 words, each with whether it is a whole line."""
+    words = [word for word in re.finditer(r"(?am)^ *[-*] (?=[a-z])|(\S+)", text.lower()) if word[1]]
+    lines, sentences = {0, len(words)}, set()
+    for place, (word, following) in enumerate(pairwise(words), start=1):
+        lines |= {place} if "\n" in text[word.end() : following.start()] else set()
+        sentences |= {place} if re.search(r"[.!?][^\w.!?]*$", word[1]) else set()
+    borders = sorted(lines | sentences)
+    units = dict.fromkeys([range(*pair) for pair in pairwise(borders)], False)
+    for first in (first for first in borders if first + 20 <= len(words)):
+        units[range(first, next(end for end in borders if end >= first + 20))] = False
+    return words, units | dict.fromkeys([range(*pair) for pair in pairwise(sorted(lines))], True)
+
+
+def stretches(places: set[int]) -> list[list[int]]:
+    groups = groupby(enumerate(sorted(places)), lambda pair: pair[1] - pair[0])
+    return [[place for _, place in group] for _, group in groups]
+
+
+def test_the_job_cuts_the_spans_of_a_plain_version_of_its_rule(spark, medium_dir):
+    texts = dict(zip(*pq.read_table(f"{medium_dir}/documents.parquet", columns=["doc_id", "text"]).to_pydict().values()))
+    words_of, occurrences = {}, defaultdict(list)
+    for doc_id, text in sorted(texts.items()):
+        words_of[doc_id], units = plain_units(text)
+        bare = [re.sub(r"(?<=.)[.,;:!?]$", "", word[1]) for word in words_of[doc_id]]
+        for unit in sorted(units, key=lambda unit: unit.start):
+            occurrences[tuple(bare[unit.start : unit.stop])].append((doc_id, unit, units[unit]))
+
+    repeated, in_long_unit, gone = (defaultdict(set) for _ in range(3))
+    for key, found in occurrences.items():
+        for doc_id, unit, _ in found[1:]:
+            repeated[doc_id].update(unit)
+            in_long_unit[doc_id].update(unit if len(key) >= 20 else ())
+        lines = [(doc_id, unit) for doc_id, unit, is_line in found if is_line]
+        for doc_id, unit in lines[1:] if len(key) >= 3 or len(lines) >= 4 else ():
+            gone[doc_id].update(unit)
+    expected = []
+    for doc_id, text in texts.items():
+        for stretch in stretches(repeated[doc_id]):
+            gone[doc_id].update(stretch if len(stretch) > 50 or in_long_unit[doc_id] & set(stretch) else ())
+        starts = [0, *[word.start() for word in words_of[doc_id][1:]], len(text)]
+        expected.append((doc_id, ",".join(f"{starts[own[0]]}:{starts[own[-1] + 1]}" for own in stretches(gone[doc_id]))))
+    assert sum(bool(spans) for _, spans in expected) > 100
+    assert_same_rows(jobs.repeated_passages(spark, medium_dir).select("doc_id", "removed_spans"), expected)

@@ -38,7 +38,7 @@ _COMMONS_LICENSES = (
     ("by-nc-sa", "Attribution-NonCommercial-ShareAlike"),
     ("by-nc-nd", "Attribution-NonCommercial-NoDerivatives"),
 )
-_COMMONS_VERSIONS = ("3.0", "4.0")
+_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
 # The standard short notices and opening grants of other common licences, under their SPDX names.
 _OTHER_NOTICES = (
@@ -71,6 +71,12 @@ _OTHER_NOTICES = (
     Template("cc0-1.0", "This work is marked with {CC0 1.0} Universal."),
 )
 
+# SPDX identifiers of common licences. Those of the GNU licences may go on with `-only` or `-or-later`.
+_SPDX_IDENTIFIERS = (
+    *"apache-2.0 bsd-2-clause bsd-3-clause bsl-1.0 cc0-1.0 epl-2.0 isc mit mpl-2.0 unlicense zlib".split(),
+    *[f"{label}-{float(version)}" for label, _, versions in _GNU_LICENSES for version in versions],
+)
+
 TEMPLATES = (
     *BASE_PHRASES,
     *[
@@ -86,4 +92,5 @@ TEMPLATES = (
         for name in (f"CC {code}", f"Creative Commons {title}")
     ],
     *_OTHER_NOTICES,
+    *[Template(label, f"{{SPDX-License-Identifier: {label}}}") for label in _SPDX_IDENTIFIERS],
 )

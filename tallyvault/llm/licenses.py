@@ -31,6 +31,9 @@ INDEXED_WORDS, TIMES_COMMONER = 3, 16
 # How many words a later key phrase may stand from its place in the template.
 SLACK = 8
 
+# A base phrase alone may be no notice at all, as in "sent cc by mail", and counts this much in a summary.
+BASE_SCORE = 0.5
+
 _POSTING = "word: string, template: int, offset: int, extent: int, vote: int"
 _DEFINITION = """
     template: int, label: string, is_base: boolean, all_votes: int,
@@ -44,7 +47,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     A notice has the `position` of its first key phrase in words from 0, its template's `label` and `is_base`, and a
     `score`: the IDF-weighted share of the template's words that stand around it. Notices may overlap, and templates
     that tie are all reported. A null or empty text has no words and no notices. Rows that are equal in id and text
-    are one document with one result; ids may be null.
+    are one document with one result; ids may be null. A text of any length is searched whole, other columns play no
+    part, and an empty table gives an empty result.
     """
     spark = docs.sparkSession
     files = keyed_texts(docs).select("row_key", _words(F.col("text")).alias("words"))
@@ -81,6 +85,7 @@ def summarise(scanned: DataFrame) -> DataFrame:
     """Flatten a scan: the base phrases' number, range of places and labels, then all labels and the best score."""
     notices = F.col("notices")
     base = F.filter(notices, lambda notice: notice["is_base"])
+    scores = F.transform(notices, lambda notice: F.when(notice["is_base"], BASE_SCORE).otherwise(notice["score"]))
 
     def joined(labels: Column) -> Column:
         return F.concat_ws(",", F.sort_array(F.array_distinct(labels)))
@@ -93,7 +98,7 @@ def summarise(scanned: DataFrame) -> DataFrame:
         F.array_max(base["position"]).alias("last_word"),
         joined(base["label"]).alias("base_labels"),
         joined(notices["label"]).alias("labels"),
-        F.coalesce(F.array_max(notices["score"]), F.lit(0.0)).alias("score"),
+        F.coalesce(F.array_max(scores), F.lit(0.0)).alias("score"),
     )
 
 

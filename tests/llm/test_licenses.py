@@ -1,6 +1,8 @@
 """Licence notices: the base phrases against a plain search, and the templates on made-up files."""
 
+import math
 import re
+from collections import Counter
 
 import pytest
 
@@ -12,8 +14,12 @@ from tests.support import assert_same_rows
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
 
+def words_of(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+
+
 def plain_search(doc_id, text) -> tuple:
-    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+    words = words_of(text)
     found = [
         (start, label)
         for start in range(len(words))
@@ -32,6 +38,30 @@ def test_base_phrases_are_found_at_all_their_places(spark, sample_rows):
     assert_same_rows(scanned.drop("labels", "score"), [plain_search(*row) for row in set(rows)])
 
 
+def test_labels_and_scores_equal_a_trial_of_every_template_at_every_place(spark, sample_rows):
+    halved = [" ".join(template.notice.split()[n % 3 :]) for n, template in enumerate(TEMPLATES)]
+    rows = sample_rows + [(1000 + n, f"{prose(n, 9)} {notice}") for n, notice in enumerate(halved)]
+    holders = Counter(word for _, text in rows for word in set(words_of(text)))
+
+    def weight(words: set[str]) -> float:
+        return sum(math.log((len(rows) + 1) / (holders[word] + 0.5)) for word in words)
+
+    def scores(words: list[str], template: Template):
+        own, marked = words_of(template.notice), re.finditer("{(.*?)}", template.notice)
+        (offset, first), *later = [(len(words_of(key.string[: key.start()])), words_of(key[1])) for key in marked]
+        for start in (n - offset for n, word in enumerate(words) if word == first[0] and words[n:][: len(first)] == first):
+            places = [(range(max(start + at - 8, 0), start + at + 9), phrase) for at, phrase in later]
+            if all(any(words[n:][: len(phrase)] == phrase for n in near) for near, phrase in places):
+                around = set(words[max(start - 8, 0) : start + len(own) + 8])
+                yield 0.5 if template.is_base else weight(around & set(own)) / weight(set(own))
+
+    got = {row.doc_id: (row.labels, row.score) for row in summarise(scan_licenses(documents(spark, rows))).collect()}
+    for doc_id, words in ((doc_id, words_of(text)) for doc_id, text in rows):
+        found = [(template.label, score) for template in TEMPLATES for score in scores(words, template)]
+        best = max((score for _, score in found), default=0)
+        assert got[doc_id] == (",".join(sorted({label for label, _ in found})), pytest.approx(best))
+
+
 def test_every_template_finds_its_own_notice_in_full(spark):
     rows = [(n, f"{prose(n, n % 12)} {template.notice} {prose(n, n % 5)}") for n, template in enumerate(TEMPLATES)]
     for row in scan_licenses(documents(spark, rows)).collect():
@@ -49,10 +79,16 @@ def test_key_phrases_are_mandatory_and_must_stand_near_their_places(spark):
         "under the GNU General Public License, version 3.": "gpl,gpl-3.0",
         "GNU Lesser General Public License version 2.1": "gpl,lgpl-2.1",
         "ein Haus mit Garten, license pending": "",
+        "// SPDX-License-Identifier: MIT": "mit",
+        "# SPDX-License-Identifier: Apache-2.0": "apache-2.0",
+        "/* SPDX-License-Identifier: GPL-3.0-or-later */": "gpl-3.0",
+        "CC BY-NC-SA 2.0": "cc-by,cc-by-nc-sa-2.0",
+        "sent cc by mail": "cc-by",
     }
     scanned = summarise(scan_licenses(documents(spark, list(enumerate(cases))))).orderBy("doc_id").collect()
     assert [row.labels for row in scanned] == list(cases.values())
     assert scanned[0].score == 1.0 > scanned[1].score > scanned[2].score == 0.0
+    assert scanned[-1].score == 0.5
 
 
 def test_a_template_needs_a_key_phrase(spark):

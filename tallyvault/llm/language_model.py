@@ -4,6 +4,9 @@ Both models grow with the corpus, so neither is broadcast or collected. Texts ar
 Each block lists its distinct byte grams and words once, with their counts; Spark adds those up, builds the models and
 joins each block's list with them; and each block is scored with just its own part. However frequent a word is, it
 has one row per block.
+
+A text longer than a block makes a longer block and is scored whole. Other columns play no part, and an empty table
+gives an empty result.
 """
 
 import math

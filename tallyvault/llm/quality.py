@@ -4,7 +4,8 @@ Each class is one Gaussian over the statistics. Spark adds up the classes' momen
 covariance is shrunk towards the pooled one and towards a diagonal, and factored once; scoring a document then takes
 two small matrix products. The model has a fixed size and travels with the tasks, so scoring needs no shuffle.
 
-A score depends on the text alone. Null and empty texts get one like any other, and repeated rows get equal ones.
+A score depends on the whole text alone, however long, and on no other column. Null and empty texts get one like any
+other, and repeated rows get equal ones. A score exactly at the threshold is accepted. An empty table gives no rows.
 """
 
 import string

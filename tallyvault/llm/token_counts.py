@@ -3,6 +3,8 @@
 Encoding the sections apart would give other tokens at every border. So a document is encoded once, each token is
 mapped to the code points that it has bytes of, and those spans are interval-joined with the sections. A document's
 tokens and sections lie in the same row, so the join runs inside the task and no token is ever shuffled.
+
+A text of any length is encoded whole. Other columns may have any name, and an empty table gives an empty result.
 """
 
 import re

@@ -1,6 +1,8 @@
 """Encoding texts as token ids and decoding them, as column functions. The vocabulary, of fixed size, is broadcast.
 
 Each row is treated on its own, with no shuffle. A null text has no tokens, and a null list of ids is the empty text.
+A text of any length is encoded whole. Repeated rows get equal results, other columns may have any name, and an empty
+table gives an empty result.
 """
 
 import pyarrow as pa

@@ -1,5 +1,10 @@
 """The quality classifier: its arithmetic, its accuracy on held-out labels, and what it must not see."""
 
+import math
+import re
+from itertools import pairwise
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -61,3 +66,25 @@ def test_odd_rows_and_odd_labels_still_give_every_row_a_score(spark, labels, kno
     model = quality.train(measured, spark.sql(f"VALUES {labels} AS labels(doc_id, quality)"))
     assert model.knows_both_classes == knows_both_classes
     assert measured.where(model.score(F.col("statistics")).between(0, 1)).count() == len(ODD_ROWS)
+
+
+def plain_statistics(text: str | None) -> list[float]:
+    raw = (text or "").encode()
+    words = raw.lower().split()
+    trigrams = list(zip(words, words[1:], words[2:]))
+    classes = [rb"[A-Z]", rb"[0-9]", rb"[.,;:'\"()?-]", rb"[!#-&*+/<=>@\[-`{-~]", rb"[ \t]", rb"\n"]
+    counts = [sum(least <= len(word) <= most for word in words) for least, most in ((1, 1), (2, 3), (21, len(raw)))]
+    counts += [sum(first == second for first, second in pairwise(words)), len(trigrams) - len(set(trigrams))]
+    shares = [len(re.findall(own, raw)) / (len(raw) + 24) for own in classes] + [n / (len(words) + 4) for n in counts]
+    return [math.log(len(words) + 1), *[math.asin(math.sqrt(share)) for share in shares]]
+
+
+def test_the_statistics_equal_a_plain_count(spark, sample_rows):
+    texts = [text for _, text in sample_rows + ODD_ROWS] + ["".join(map(chr, range(200)))]
+    for place, values in quality.measure_documents(documents(spark, list(enumerate(texts)))).collect():
+        assert values == pytest.approx(plain_statistics(texts[place]))
+
+
+def test_a_score_exactly_at_the_threshold_is_accepted(spark):
+    model = SimpleNamespace(score=lambda _: F.col("doc_id") / 10)
+    assert rows_of(quality.keep_good(documents(spark, [(6, "a"), (7, "b")]), model).select("doc_id")) == [(7,)]

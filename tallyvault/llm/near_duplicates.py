@@ -9,10 +9,13 @@
 4. Inside a cell, the sketch of each pair's union estimates their similarity, the full sets decide it, and only links
    that join two groups come out.
 5. A family of more than one cell is first compared with a few of its members. All who link with these are connected
-   and need not meet each other, so a group of near copies costs time in proportion to its size. Only documents that
-   resemble each other *without* being connected are all compared, cell by cell.
+   and need not meet each other, so a group of near copies costs time in proportion to its size.
+6. If a crowd remains, as pages with one template make, its sketches were too short to reach past the boilerplate. The
+   nodes that the sketches have brought together are then listed again, by the rarest shingles of their full sets, and
+   those with too many shingles of their own to link with each other are kept apart. Neither loses a link.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -23,8 +26,9 @@ from pyspark.sql import functions as F
 
 from tallyvault.llm.documents import ROW_KEY, keyed_texts, row_key
 from tallyvault.llm.sketch_cells import Similarity, link_lanes
-from tallyvault.llm.tasks import map_batches, map_pieces
+from tallyvault.llm.tasks import map_batches, map_pieces, pieces
 from tallyvault.llm.words import offsets_of
+from tallyvault.operators.bloom import Sieve
 from tallyvault.operators.components import component_labels
 from tallyvault.operators.joins import unused_name
 from tallyvault.operators.skew import HotKeys, salted_join
@@ -38,6 +42,9 @@ CELL_SHINGLES = 1 << 20
 # A crowded family is first compared with this many of its most central members, and as many arbitrary ones.
 PIVOTS = 4
 
+# The members that the pivots leave unconnected are a crowd if they fill more cells than this.
+CROWD_CELLS = 4
+
 
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), cell_nodes: int = CELL_NODES
@@ -47,7 +54,8 @@ def near_duplicate_groups(
     Words are split at ASCII white space and compared without the case of A-Z. A text with too few words for a shingle
     has its whole word sequence as one. A null, empty or blank text has none and is linked with nothing.
     Every row is judged by its own text, so repeated rows get equal results. A null id is never a group's least,
-    unless the group has no other. `cell_nodes` only decides how the work is spread.
+    unless the group has no other. Texts are compared whole, however long. Other columns play no part, and an empty
+    table gives an empty result. `cell_nodes` only decides how the work is spread.
     """
     groups = _groups(docs, similarity, cell_nodes)
     return groups.select("row_key.doc_id", "n_shingles", "component_id").withColumn(
@@ -58,9 +66,12 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each group, with all its columns: one with the least id, however often that is repeated."""
     key = unused_name(docs, "row_key")
-    groups = _groups(docs, similarity, CELL_NODES)
-    keepers = groups.where(F.col("row_key") == F.col("keeper")).select(F.col("row_key").alias(key)).distinct()
-    return docs.withColumn(key, row_key()).dropDuplicates([key]).join(keepers, key).drop(key)
+    scratch, goes = Scratch(docs.sparkSession), F.col("row_key") != F.col("keeper")
+    by_row = _groups(docs, similarity, CELL_NODES).groupBy("row_key", goes.alias("goes")).count()
+    contested = scratch.store(by_row.where(F.col("goes") | (F.col("count") > 1)))
+    doubtful, others = Sieve(contested, "row_key", scratch).split(docs.withColumn(key, row_key()), key)
+    losers = contested.where("goes").select(F.col("row_key").alias(key))
+    return others.unionByName(doubtful.dropDuplicates([key]).join(losers, key, "left_anti")).drop(key)
 
 
 def _groups(docs: DataFrame, similarity: Similarity, cell_nodes: int) -> DataFrame:
@@ -88,9 +99,12 @@ def _label_sets(
         .agg(_first_row(), F.first("sketch").alias("sketch"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    lists = _inverted_lists(nodes, similarity, scratch)
-    members = scratch.store(_members(texts, nodes, lists, similarity, cell_nodes))
+    lists = _inverted_lists(nodes, "sketch", similarity.least_agreement, similarity.sketch_size, scratch)
+    members = scratch.store(_members(texts, nodes, lists, similarity, cell_nodes, scratch))
     pivot_links = scratch.store(_link_with_pivots(members, similarity, scratch))
+    if _leaves_a_crowd(members, pivot_links):
+        lists, members = _relist_by_full_sets(members, similarity, scratch)
+        pivot_links = scratch.store(_link_with_pivots(members, similarity, scratch))
     homes, visits = _plan_visits(members, pivot_links, lists, scratch)
     other_links = _link_in_lanes(members, homes, visits, similarity, cell_nodes, scratch)
     return (
@@ -115,47 +129,78 @@ def _profile(piece: pa.RecordBatch, similarity: Similarity) -> dict:
     }
 
 
-def _inverted_lists(nodes: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """The lists as (`value`, `node`), with each node's `centrality`: how widely its values are shared.
+def _inverted_lists(nodes: DataFrame, values: str, agreeing: int, out_of: int, scratch: Scratch) -> DataFrame:
+    """The lists as (`value`, `node`), with how many of the node's `values` are `shared`, and how widely: `centrality`.
 
-    Two nodes that pass the estimate share at least `needed` values. The rarest of these is among the `needed` - 1
-    most frequent values of neither, so those can be left out.
+    A partner has at least `agreeing` in every `out_of` of them, which makes `needed`. The rarest of these is among the
+    `needed` - 1 most frequent values of neither, so those can be left out.
     """
-    postings = nodes.select("node", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
+    postings = nodes.select("node", F.size(values).cast("long").alias("size"), F.explode(values).alias("value"))
     lengths = postings.groupBy("value").agg(F.count("*").alias("length")).where(F.col("length") > 1)
     by_length = Window.partitionBy("node").orderBy(F.desc("length"), "value")
     whole_node = by_length.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    needed = F.col("size") * similarity.least_agreement / similarity.sketch_size
+    needed = F.col("size") * agreeing / out_of
     return scratch.store(
         salted_join(postings, scratch.store(lengths), "value")
         .withColumn("centrality", F.sum(F.log("length")).over(whole_node) / F.col("size"))
+        .withColumn("shared", F.count("*").over(whole_node))
         .withColumn("rank", F.row_number().over(by_length))
         .where(F.col("rank") >= needed)
-        .select("value", "node", "centrality")
+        .select("value", "node", "centrality", "shared")
     )
 
 
-def _members(
-    texts: DataFrame, nodes: DataFrame, lists: DataFrame, similarity: Similarity, cell_nodes: int
-) -> DataFrame:
-    """The nodes that share a list, with their family's `hub`, their `shingles`, and the `load` they put on a cell."""
+def _hubs(lists: DataFrame) -> DataFrame:
+    """The nodes that share a list, each with its family's `hub`."""
     hubs = lists.groupBy("value").agg(F.max(F.struct("centrality", "node")).alias("hub"), F.count("*").alias("length"))
-    homes = (
+    return (
         salted_join(lists, hubs.where(F.col("length") > 1), "value")
         .groupBy("node")
-        .agg(F.max("hub")["node"].alias("hub"), F.max("centrality").alias("centrality"))
-        .join(nodes.select("node", "row_key"), "node")
+        .agg(F.max("hub")["node"].alias("hub"), *[F.max(name).alias(name) for name in ("centrality", "shared")])
     )
 
+
+def _members(
+    texts: DataFrame, nodes: DataFrame, lists: DataFrame, similarity: Similarity, cell_nodes: int, scratch: Scratch
+) -> DataFrame:
+    """The nodes that share a list, with their `hub`, their `shingles`, and the `load` that they put on a cell."""
+    homes = scratch.store(_hubs(lists).join(nodes.select("node", "row_key"), "node"))
+
     def with_sets(piece: pa.RecordBatch) -> dict:
         sets = [shingles.tobytes() for shingles in similarity.shingle_sets(piece["text"])]
         return {**{name: piece[name] for name in ("node", "hub", "centrality")}, "shingles": sets}
 
-    wanted = texts.dropDuplicates(["row_key"]).join(homes, "row_key").drop("row_key")
+    likely, _ = Sieve(homes, "row_key", scratch).split(texts, "row_key")
+    wanted = likely.dropDuplicates(["row_key"]).join(homes, "row_key").drop("row_key")
     members = map_pieces(wanted, with_sets, "node long, hub long, centrality double, shingles binary")
     # Whole numbers, so that a family's total is the same however often and in whatever order it is added up.
     load = F.greatest(F.lit(CELL_SHINGLES // cell_nodes), F.shiftright(F.length("shingles"), 3))
-    return members.withColumn("load", F.least(load, F.lit(CELL_SHINGLES)))
+    return members.withColumns({"load": F.least(load, F.lit(CELL_SHINGLES)), "apart": F.lit(False)})
+
+
+def _leaves_a_crowd(members: DataFrame, pivot_links: DataFrame) -> bool:
+    unconnected = members.join(pivot_links, "node", "left_anti").groupBy("hub").agg(_cell_count())
+    return not unconnected.where(F.col("cells") > CROWD_CELLS).isEmpty()
+
+
+def _relist_by_full_sets(members: DataFrame, similarity: Similarity, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """New lists, and the members that still share one. Two members that are `apart` cannot have a link.
+
+    That is because a link at the threshold t takes 2t / (1 + t) of the smaller set, which neither shares with anyone.
+    """
+
+    def as_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for piece in pieces(batches, "shingles"):
+            sets = [np.frombuffer(shingles, np.int64) for shingles in piece["shingles"].to_pylist()]
+            yield {"node": piece["node"], "shingles": sets}
+
+    sets = map_batches(members.select("node", "shingles"), as_arrays, "node long, shingles array<long>")
+    with Scratch(members.sparkSession) as passing:
+        lists = _inverted_lists(passing.store(sets), "shingles", similarity.percent, 100, scratch)
+    size = F.shiftright(F.length("shingles"), 3).cast("long")
+    apart = F.col("shared") * (100 + similarity.percent) < size * 2 * similarity.percent
+    relisted = members.select("node", "shingles", "load").join(_hubs(lists), "node").withColumn("apart", apart)
+    return lists, scratch.store(relisted)
 
 
 def _cell_count() -> Column:
@@ -192,25 +237,28 @@ def _plan_visits(
 ) -> tuple[DataFrame, DataFrame]:
     """Each node's own `cell` and those it visits, so that all who share a list meet, unless a pivot connects them."""
     cores = pivot_links.groupBy("node").agg(F.min("other").alias("core"))
-    family = F.struct(F.col("core").isNotNull().alias("connected"), F.coalesce("core", "hub").alias("hub"))
+    connected = F.col("core").isNotNull()
+    apart = (F.col("apart") & ~connected).alias("apart")
+    family = F.struct(connected.alias("connected"), apart, F.coalesce("core", "hub").alias("hub"))
     placed = scratch.store(members.join(cores, "node", "left").select("node", "load", family.alias("family")))
     # Of two families the smaller visits the larger, which is the order of these structs.
     home = F.struct("cells", "family").alias("home")
     sizes = placed.groupBy("family").agg(_cell_count())
     homes = scratch.store(salted_join(placed, sizes, "family").select("node", home))
 
-    listed = lists.drop("centrality").join(homes, "node")
+    listed = lists.select("value", "node").join(homes, "node")
     hosts = listed.select("value", F.col("home").alias("host")).distinct()
     abroad = (
         HotKeys(lists, "value")
         .join(listed, hosts, ["value"])
-        .where(F.col("host") > F.col("home"))
+        .where((F.col("host") > F.col("home")) & ~(F.col("host.family.apart") & F.col("home.family.apart")))
         .select("node", "host.*")
         .distinct()
         .withColumn("place", _each_below(F.col("cells")))
     )
     at_home = homes.select("node", "home.*")
-    next_door = at_home.where(~F.col("family.connected")).withColumn("place", _each_below(_own_cell()))
+    must_meet = ~F.col("family.connected") & ~F.col("family.apart")
+    next_door = at_home.where(must_meet).withColumn("place", _each_below(_own_cell()))
     cell = F.struct("family", "place").alias("cell")
     visits = scratch.store(abroad.unionByName(next_door).select("node", cell))
     return at_home.withColumn("place", _own_cell()).select("node", cell), visits
@@ -235,6 +283,8 @@ def _compare(residents: DataFrame, visitors: DataFrame, similarity: Similarity)
     columns = [F.struct("cell", "lane").alias("lane"), "connected", "node", "shingles"]
     seats = residents.select(*columns, F.lit(False).alias("is_visitor")).union(visitors.select(*columns, F.lit(True)))
     # A fixed number of tasks, as the work in a lane is much greater than its size in bytes suggests.
-    lanes = seats.repartition(shuffle_width(seats.sparkSession), "lane")
+    # The lanes of a cell go to consecutive ones.
+    width = shuffle_width(seats.sparkSession)
+    lanes = seats.repartitionById(width, F.pmod(F.hash("lane.cell") + F.col("lane.lane"), F.lit(width)).cast("int"))
     in_order = lanes.sortWithinPartitions("lane", "is_visitor", "node")
     return map_batches(in_order, partial(link_lanes, similarity=similarity), "node long, other long")

@@ -53,14 +53,29 @@ def test_crowds_chains_boilerplate_and_the_exact_threshold(spark, as_if_large):
     assert_same_rows(near_duplicate_groups(documents(spark, rows), cell_nodes=8), brute_force(rows))
 
 
-def test_a_crowd_of_near_copies_is_compared_in_proportion_to_its_size(spark, monkeypatch):
-    seats, compare = [], near_duplicates._compare
+@pytest.fixture
+def seats(monkeypatch) -> list[int]:
+    """The number of full sets that go into each comparison."""
+    counts, compare = [], near_duplicates._compare
 
     def counting(residents, visitors, similarity):
-        seats.append(residents.count() + visitors.count())
+        counts.append(residents.count() + visitors.count())
         return compare(residents, visitors, similarity)
 
     monkeypatch.setattr(near_duplicates, "_compare", counting)
+    return counts
+
+
+@pytest.mark.parametrize("template_words", [120, 165])
+def test_pages_with_one_template_are_compared_in_proportion_to_their_number(spark, seats, template_words):
+    pages = [f"{prose(0, template_words)} {prose(number, 200 - template_words)}" for number in range(1, 2001)]
+    rows = list(enumerate(pages + [f"{page} updated" for page in pages[:3]]))
+    groups = near_duplicate_groups(documents(spark, rows), cell_nodes=32)
+    assert_same_rows(groups.where("NOT kept").select("doc_id", "component_id"), [(2000, 0), (2001, 1), (2002, 2)])
+    assert sum(seats) < 5 * len(rows)
+
+
+def test_a_crowd_of_near_copies_is_compared_in_proportion_to_its_size(spark, seats):
     rows = [(number, f"{prose(0, 150)} copy{number}") for number in range(2000)]
     groups = near_duplicate_groups(documents(spark, rows), cell_nodes=32)
     assert groups.where("component_id = 0").count() == len(rows)

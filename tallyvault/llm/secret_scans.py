@@ -4,7 +4,8 @@ A version's content is a *blob*, named by its SHA-256. A ledger records which bl
 versions of the rules, and what was found. A run scans only the pairs that the ledger lacks, so copies, renames and
 unchanged files are never scanned twice, and a changed rule is run alone. The ledger holds places, never the secrets.
 
-A null text is the empty blob. Paths, ids and all other columns are only passed on, so they may be null or repeat.
+A null text is the empty blob. Paths, ids and all other columns are only passed on, so they may be null, repeat
+or have any name. A text of any length is scanned whole, and an empty table gives an empty result.
 """
 
 from collections.abc import Sequence
@@ -20,6 +21,7 @@ from tallyvault.llm.documents import whole_text
 from tallyvault.llm.secret_rules import RULES, Rule
 from tallyvault.llm.tasks import map_pieces, text_function
 from tallyvault.llm.words import utf8_of
+from tallyvault.operators.bloom import Sieve
 from tallyvault.operators.joins import unused_name
 from tallyvault.operators.skew import HotKeys
 from tallyvault.sources.files import Location
@@ -55,22 +57,24 @@ class Ledger:
         blob = unused_name(versions, f"{column}_blob")
         paths = Scratch(versions.sparkSession).store(versions.withColumn(blob, blob_of(whole_text())).drop("text"))
         self._scan_unseen(versions, paths.select(F.col(blob).alias("blob")))
-        return self._join_findings(paths.drop(column), HotKeys(paths, blob), column)
+        return _join_findings(paths.drop(column), HotKeys(paths, blob), self._findings(blob, column), column)
 
     def redact(self, versions: DataFrame, mask: str = MASK) -> DataFrame:
         """Bring the ledger up to date, and return all rows with `mask` in the place of each stretch of secrets.
 
-        Texts without secrets, null ones included, stay as they are.
+        Texts without secrets, null ones included, stay as they are, and nearly all of them where they are.
         """
         blob, secrets = unused_name(versions, "blob"), unused_name(versions, "secrets")
         addressed = versions.withColumn(blob, blob_of(whole_text()))
         with Scratch(versions.sparkSession) as scratch:
             blobs = scratch.store(addressed.select(blob))
             self._scan_unseen(versions, blobs.toDF("blob"))
-            joined = self._join_findings(addressed, HotKeys(blobs, blob), secrets)
+            findings = self._findings(blob, secrets)
+            suspects, clean = Sieve(findings, blob, Scratch(versions.sparkSession)).split(addressed, blob)
+            joined = _join_findings(suspects, HotKeys(blobs, blob), findings, secrets)
         with_secrets = F.when(F.size(secrets) > 0, whole_text())
         masked = text_function(partial(_mask_all, mask=mask), "string", with_secrets, F.col(secrets))
-        return joined.withColumn("text", F.coalesce(masked, "text")).drop(secrets)
+        return clean.drop(blob).unionByName(joined.withColumn("text", F.coalesce(masked, "text")).drop(secrets))
 
     def _versions(self) -> Column:
         return F.lit(list(self._rules)).cast("array<string>")
@@ -83,13 +87,15 @@ class Ledger:
             unseen = scratch.store(unseen.where(F.size("rules") > 0))
             if unseen.isEmpty():
                 return
-            packed = text_function(_pack, "binary", whole_text())
-            contents = versions.select(blob_of(whole_text()).alias("blob"), packed.alias("text"))
-            # Copies are combined before the shuffle. If few blobs are unseen, Spark moves the semi join ahead of that.
-            wanted = contents.dropDuplicates(["blob"]).join(unseen, "blob", "left_semi").join(unseen, "blob")
+            contents = versions.select(blob_of(whole_text()).alias("blob"), whole_text().alias("text"))
+            if self._table.exists:
+                contents, _ = Sieve(unseen, "blob", scratch).split(contents, "blob")
+            packed = contents.withColumn("text", text_function(_pack, "binary", F.col("text")))
+            # Copies are combined before the shuffle.
+            wanted = packed.dropDuplicates(["blob"]).join(unseen, "blob")
             self._table.append(map_pieces(wanted, partial(_scan_blobs, rules=self._rules), _ENTRIES))
 
-    def _join_findings(self, rows: DataFrame, hot_blobs: HotKeys, column: str) -> DataFrame:
+    def _findings(self, blob: str, column: str) -> DataFrame:
         rank = F.array_position(self._versions(), F.col("rule")).alias("rank")
         ordered = F.sort_array(F.collect_set(F.struct("start", rank, "end", "rule")))
 
@@ -99,15 +105,18 @@ class Ledger:
 
         findings = (
             self.entries()
-            .select(F.col("blob").alias(hot_blobs.key), F.inline("found"))
+            .select(F.col("blob").alias(blob), F.inline("found"))
             .where(F.col("rule").isin(list(self._rules)))
-            .groupBy(hot_blobs.key)
+            .groupBy(blob)
             .agg(F.transform(ordered, finding).alias(column))
         )
         # Stored, the few blobs with findings have a known size, and Spark is free to split the other side's skew.
-        stored = Scratch(rows.sparkSession).store(findings)
-        joined = hot_blobs.join(rows, stored, [hot_blobs.key], "left").drop(hot_blobs.key)
-        return joined.withColumn(column, F.coalesce(column, F.array()))
+        return Scratch(findings.sparkSession).store(findings)
+
+
+def _join_findings(rows: DataFrame, hot_blobs: HotKeys, findings: DataFrame, column: str) -> DataFrame:
+    joined = hot_blobs.join(rows, findings, [hot_blobs.key], "left").drop(hot_blobs.key)
+    return joined.withColumn(column, F.coalesce(column, F.array()))
 
 
 def _pack(texts: pa.Array) -> list[bytes]:

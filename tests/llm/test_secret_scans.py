@@ -6,10 +6,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyvault.llm import jobs
+from tallyvault.llm import jobs, secret_scans
 from tallyvault.llm.secret_rules import BASE_RULES, RULES, Rule
 from tallyvault.llm.secret_scans import Ledger
-from tests.llm.corpus import ODD_ROWS, documents
+from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, rows_of, run_with_stops
 
 HEX, ACCESS = "0123456789abcdef", "AKIA" + "X" * 14
@@ -66,6 +66,15 @@ def test_only_unseen_blobs_and_changed_rules_are_scanned(spark, scratch, monkeyp
         assert scans_by_rule(Ledger(scratch)) == {"assign": 3, "access": 3, "hex": 6}
 
 
+def test_a_rescan_packs_and_shuffles_little_more_than_the_new_texts(spark, as_if_large, scratch, monkeypatch):
+    history = [(number, prose(number, 20)) for number in range(2_000)]
+    Ledger(scratch).scan(documents(spark, history[20:]))
+    pack, n_packed = secret_scans._pack, spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(secret_scans, "_pack", lambda texts: n_packed.add(len(texts)) or pack(texts))
+    assert Ledger(scratch).scan(documents(spark, history)).count() == Ledger(scratch).entries().count() == len(history)
+    assert 20 <= n_packed.value < 30
+
+
 def test_redaction_masks_each_stretch_once_and_changes_nothing_else(spark, as_if_large, scratch):
     masked = {f"{HEX}": "[REDACTED]", f"é token={HEX}Z, {ACCESS}{HEX}.": "é token=[REDACTED], [REDACTED]."}
     before, after = ([*ODD_ROWS, *enumerate([*texts] * 30)] for texts in (masked, masked.values()))

@@ -4,10 +4,12 @@
 
 The input folder holds the tables `documents`, `labels` and `benchmark`. Each stage takes all that the one before
 has kept, and all but the last return the columns that they were given, whatever these are named. Any column may be
-null: a null text counts as empty, and a null id is treated like any other. No rows in give no rows out.
+null: a null text counts as empty, and a null id is treated like any other. Texts of any length are taken whole,
+and no rows in give no rows out.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from tallyvault.llm.tokenization import Tokenizer
 from tallyvault.operators.joins import unused_name
 from tallyvault.session import get_session
 from tallyvault.sources.files import Location
-from tallyvault.sources.scratch import Scratch
+from tallyvault.sources.scratch import Scratch, run_stages
 from tallyvault.sources.tables import publish_table
 
 
@@ -72,11 +74,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read again."""
-    scratch, docs = Scratch(spark), read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = scratch.store(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to `documents`.
+
+    Each result is written as Parquet to the shared folder and read again, and goes once the next one is written.
+    """
+    stages = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return run_stages(read_corpus_table(spark, sf_dir), stages)
 
 
 if __name__ == "__main__":

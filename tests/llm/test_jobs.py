@@ -1,5 +1,7 @@
 """What holds for all jobs on a corpus, and for the pipeline that chains them."""
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tallyvault.llm import jobs
 from tallyvault.llm.documents import read_corpus_table
-from tests.llm.corpus import ODD_ROWS, documents
+from tallyvault.llm.tasks import PIECE_BYTES
+from tallyvault.sources.scratch import Scratch
+from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import plan_of
 
 
@@ -67,3 +71,52 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, small_dir, sample_
 def test_every_stage_passes_odd_rows_on(spark, small_dir, name, stage):
     expected = set(ODD_ROWS) if stage is corpus_pipeline.keep_one_of_each_group else ODD_ROWS
     assert len(stage(spark, documents(spark, ODD_ROWS), small_dir).collect()) == len(expected)
+
+
+@pytest.fixture(scope="module")
+def long_corpus(spark, small_dir, tmp_path_factory) -> str:
+    """Two texts that are longer than a piece and differ only at their ends. The password is made up for the test."""
+    folder, body = tmp_path_factory.mktemp("long_corpus"), ".\n".join(prose(seed, 130) for seed in range(1_000))
+    item = pq.read_table(f"{small_dir}/benchmark.parquet")["text"][0].as_py()
+    rows = [(1, body), (2, f"{body}\n{item}\nAll rights reserved. password={'z' * 14}")]
+    assert len(body.encode()) > PIECE_BYTES
+    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    for name in ("labels", "benchmark"):
+        shutil.copy(f"{small_dir}/{name}.parquet", folder)
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "job, measure",
+    [
+        (jobs.document_fingerprints, "size(fingerprint)"),
+        (jobs.language_model_scores, "n_tokens"),
+        (jobs.near_duplicates, "n_shingles * int(component_id = 1)"),
+        (jobs.section_token_counts, "n_tokens"),
+        (jobs.token_digests, "n_tokens * int(is_lossless)"),
+        (jobs.benchmark_leaks, "n_items"),
+        (jobs.license_labels, "n_base"),
+        (jobs.quality_scores, "doc_id * int(score BETWEEN 0 AND 1)"),
+        (jobs.secret_findings, "n_assign"),
+        (jobs.repeated_passages, "removed_chars"),
+        (jobs.line_dedup, "n_lines"),
+    ],
+)
+def test_a_very_long_text_is_processed_to_its_end(spark, long_corpus, job, measure):
+    totals = dict(job(spark, long_corpus).groupBy("doc_id").agg(F.sum(F.expr(measure))).collect())
+    assert totals[2] > totals[1] >= 0
+
+
+def test_the_pipeline_never_stores_more_than_two_copies_of_the_corpus(spark, small_dir, tmp_path, monkeypatch):
+    store, copies = Scratch.store, []
+
+    def store_and_count(scratch, rows):
+        stored = store(scratch, rows)
+        files = [next(table.glob("*.parquet")) for table in tmp_path.glob("*/*") if (table / "_SUCCESS").exists()]
+        copies.append(sum(bool({"text", "token_ids"} & set(pq.read_schema(file).names)) for file in files))
+        return stored
+
+    monkeypatch.setattr("tallyvault.sources.scratch.shared_folder", lambda _: str(tmp_path))
+    monkeypatch.setattr(Scratch, "store", store_and_count)
+    assert not corpus_pipeline.run(spark, small_dir).isEmpty()
+    assert max(copies) == 2 and len(list(tmp_path.iterdir())) == 1

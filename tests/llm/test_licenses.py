@@ -49,7 +49,7 @@ def test_labels_and_scores_equal_a_trial_of_every_template_at_every_place(spark,
     def scores(words: list[str], template: Template):
         own, marked = words_of(template.notice), re.finditer("{(.*?)}", template.notice)
         (offset, first), *later = [(len(words_of(key.string[: key.start()])), words_of(key[1])) for key in marked]
-        for start in (n - offset for n, word in enumerate(words) if word == first[0] and words[n:][: len(first)] == first):
+        for start in (n - offset for n in range(len(words)) if words[n : n + len(first)] == first):
             places = [(range(max(start + at - 8, 0), start + at + 9), phrase) for at, phrase in later]
             if all(any(words[n:][: len(phrase)] == phrase for n in near) for near, phrase in places):
                 around = set(words[max(start - 8, 0) : start + len(own) + 8])

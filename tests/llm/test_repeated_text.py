@@ -143,8 +143,8 @@ def stretches(places: set[int]) -> list[list[int]]:
 
 
 def test_the_job_cuts_the_spans_of_a_plain_version_of_its_rule(spark, medium_dir):
-    texts = dict(zip(*pq.read_table(f"{medium_dir}/documents.parquet", columns=["doc_id", "text"]).to_pydict().values()))
-    words_of, occurrences = {}, defaultdict(list)
+    table = pq.read_table(f"{medium_dir}/documents.parquet", columns=["doc_id", "text"])
+    texts, words_of, occurrences = dict(zip(*table.to_pydict().values())), {}, defaultdict(list)
     for doc_id, text in sorted(texts.items()):
         words_of[doc_id], units = plain_units(text)
         bare = [re.sub(r"(?<=.)[.,;:!?]$", "", word[1]) for word in words_of[doc_id]]
@@ -164,6 +164,7 @@ def test_the_job_cuts_the_spans_of_a_plain_version_of_its_rule(spark, medium_dir
         for stretch in stretches(repeated[doc_id]):
             gone[doc_id].update(stretch if len(stretch) > 50 or in_long_unit[doc_id] & set(stretch) else ())
         starts = [0, *[word.start() for word in words_of[doc_id][1:]], len(text)]
-        expected.append((doc_id, ",".join(f"{starts[own[0]]}:{starts[own[-1] + 1]}" for own in stretches(gone[doc_id]))))
+        spans = [f"{starts[own[0]]}:{starts[own[-1] + 1]}" for own in stretches(gone[doc_id])]
+        expected.append((doc_id, ",".join(spans)))
     assert sum(bool(spans) for _, spans in expected) > 100
     assert_same_rows(jobs.repeated_passages(spark, medium_dir).select("doc_id", "removed_spans"), expected)

@@ -11,6 +11,7 @@ A write that stops before its manifest exists has no effect. One job at a time m
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ KEEP_VERSIONS_SETTING = "spark.tallyvault.keepVersions"
 # A reader that wants one key of a sorted table takes this many rows.
 PAGE_ROWS = 1_024
 
-# `append_and_fold` keeps a table to this many folders.
+# `append_and_fold` keeps each partition to this many folders.
 MAX_FOLDERS = 16
 
 
@@ -147,15 +148,20 @@ class VersionedTable:
         self._commit(self.folders, self._write(rows), step)
 
     def append_and_fold(self, rows: DataFrame, step: int | None = None) -> None:
-        """Append to an unpartitioned table whose steps are never read apart, and join its newest folders if need be.
+        """Append to a table whose steps are never read apart, and join the newest folders of a crowded partition.
 
         A folder is rewritten only once the later ones have outgrown it, so each row ever more rarely.
         """
         self.append(rows, step)
-        if len(self.folders) > MAX_FOLDERS:
-            sizes = self.folder_sizes()
-            first = next((n for n, size in enumerate(sizes) if size < sum(sizes[n + 1 :])), len(sizes) - 2)
-            self._commit(self.folders[:first], self._write(self._read(self.folders[first:])), None)
+        by_partition, folded = defaultdict(list), set()
+        for folder in self.folders:
+            by_partition[folder.partition("/")[2]].append(folder)
+        for folders in (folders for folders in by_partition.values() if len(folders) > MAX_FOLDERS):
+            sizes = [(self.location / folder).size() for folder in folders]
+            folded.update(folders[next((n for n, size in enumerate(sizes) if size < sum(sizes[n + 1 :])), -2) :])
+        if folded:
+            kept = [folder for folder in self.folders if folder not in folded]
+            self._commit(kept, self._write(self._read(sorted(folded))), None)
 
     def replace(self, rows: DataFrame, step: int | None = None) -> None:
         self._commit([], self._write(rows), step)

@@ -73,6 +73,15 @@ def test_an_appended_table_keeps_few_folders_and_leaves_a_large_one_alone(spark,
     assert_same_rows(table.read(), first + [(SECOND, step) for step in range(1, 7)])
 
 
+def test_only_a_crowded_partition_is_folded(spark, location, monkeypatch):
+    monkeypatch.setattr("tallyvault.sources.versioned.MAX_FOLDERS", 2)
+    table, batches = VersionedTable(location, SCHEMA, "date"), [[(FIRST, 0), (None, 0)], [(None, 1)], [(None, 2)]]
+    for step, rows in enumerate(batches):
+        table.append_and_fold(frame(spark, rows, SCHEMA), step)
+    assert [folder.partition("-")[0] for folder in table.folders] == ["write=v1", "write=v4"]
+    assert_same_rows(table.read(), [row for rows in batches for row in rows])
+
+
 def test_replacing_partitions_can_empty_them_and_leaves_the_others(spark, location):
     table = VersionedTable(location, SCHEMA, "date")
     assert not table.exists and table.read().dtypes == [("date", "date"), ("value", "bigint")]

@@ -178,7 +178,9 @@ def load_transactions(
     output = output_folder(spark, output_dir)
     columns = ["file_name", "line_no", "transaction_id", "date", "user_id", AMOUNT, CATEGORY]
     with Scratch(spark) as scratch:
-        lines = read_decoded(data_dir, TRANSACTIONS_CSV, columns, scratch, skip_header, transactions_file, keep_all=True)
+        lines = read_decoded(
+            data_dir, TRANSACTIONS_CSV, columns, scratch, skip_header, transactions_file, keep_all=True
+        )
         quarantine(output, "load_transactions", lines)
         return publish_table(output / "unblocked_transactions", loaded_lines(lines).select(*columns))
 

@@ -15,6 +15,7 @@ from tallyvault.plans.acceptance import accept
 from tallyvault.schemas import AMOUNT, TRANSACTION_COLUMNS
 from tallyvault.sources import footers
 from tallyvault.sources.csv_input import find_files, read_decoded, read_judged, scan_lines
+from tallyvault.sources.listing import is_from
 from tallyvault.sources.scratch import Scratch, output_folder
 from tallyvault.sources.tables import declared_table, publish_table, read_report_inputs, read_table
 
@@ -173,8 +174,8 @@ def table_schema_gate(
         if count := refused.count():
             log.warning("%d files were refused; see %s", count, output / "files_with_wrong_schema")
         has_dates = ~F.array_contains("unusable_columns", "date")
-        passed = stored.read_files(files.where(F.col("verdict") == footers.PASSED)).select("date", "is_blocked", AMOUNT)
-        dates = stored.read_files(refused.where(has_dates)).groupBy("file_path", "date").count()
+        passed = stored.read_unchecked().where(~is_from(refused)).select("date", "is_blocked", AMOUNT)
+        dates = stored.read_unchecked().where(is_from(refused.where(has_dates))).groupBy("file_path", "date").count()
         dated = dates.join(refused, "file_path").withColumn("row_count", F.col("count"))
         verdicts = table_audits.verdicts_by_date(passed, stack([dated, refused.where(~has_dates)]))
         return publish_table(output / "schema_verdicts", verdicts.fillna(footers.PASSED, "verdict"))

@@ -1,4 +1,4 @@
-"""Named tables of the session's catalog. Each is made under a draft name and renamed, so none is ever seen half done."""
+"""Named tables of the session's catalog. Each is made under a draft name and renamed, so none is seen half done."""
 
 import json
 import re

@@ -7,7 +7,7 @@ Unless a job is given a path, the files of a format are those of the base folder
 `transactions.csv` or `transactions_07.csv.gz`, and all in the folder `transactions/`. Others, such as a
 `transactions.csv.bak`, are left out with a warning. Where there are none, the format's archive table is read.
 
-Files are decoded once, and what a job needs of the outcome is stored: by `store_loaded`, `store_rejected` or `store_all`.
+Files are decoded once, and what a job needs of them is stored: by `store_loaded`, `store_rejected` or `store_all`.
 """
 
 import logging
@@ -130,8 +130,8 @@ def read_decoded(
 ) -> DataFrame:
     """The format's loaded and rejected lines as `decode_lines` judges them, and with `keep_all` the others too.
 
-    Every field is validated, but only the typed `columns` are kept, and with `pack_ids` the ids as bytes. Name `line_no`
-    too if loaded lines need their file and number. Without any columns, all lines that are not rejected are counted.
+    Every field is validated, but only the typed `columns` are kept, and with `pack_ids` the ids as bytes. Name
+    `line_no` too if loaded lines need their file and number. Without any columns, all but rejected lines are counted.
     """
     unused = [name for name in csv.schema.names if name not in columns]
 

@@ -34,8 +34,8 @@ def publish_csv(target: Location, rows: DataFrame) -> None:
 def publish_csv_file(target: Location, rows: DataFrame, order: Sequence[Column]) -> None:
     """Make `target` one plain CSV file with a header and `rows`, which are few, such as a report's, in `order`."""
     with TemporaryFolder(target.spark, str(target.parent), "pending") as pending:
-        parts = pending / "parts"
-        _write_csv(rows.repartition(1).sortWithinPartitions(*order), str(parts), maxRecordsPerFile=0, compression="none")
+        parts, in_order = pending / "parts", rows.repartition(1).sortWithinPartitions(*order)
+        _write_csv(in_order, str(parts), maxRecordsPerFile=0, compression="none")
         (name,) = parts.glob("part-*")
         publish_file(parts / name, target)
 

@@ -28,7 +28,7 @@ from tallyvault.errors import SchemaError
 from tallyvault.operators.joins import stack
 from tallyvault.schemas import schema_of
 from tallyvault.sources.files import Location
-from tallyvault.sources.listing import few_files, file_path, is_from, listed_files
+from tallyvault.sources.listing import few_files, file_path, listed_files
 from tallyvault.sources.scratch import Scratch
 from tallyvault.sources.shipping import ship_package
 
@@ -66,21 +66,34 @@ class DeclaredTable:
 
     def read(self) -> DataFrame:
         """All rows, from the very files that have been checked. Raises a `SchemaError` if any of them is refused."""
+        self.check()
+        return self._scan.select(*self._rule.declared)
+
+    def check(self, passed: "DeclaredTable | None" = None) -> None:
+        """Raise a `SchemaError` if a file is refused. Those of an earlier listing that has `passed` may be skipped."""
         paths = few_files(self._scan, FEW_FILES)
         if paths is None:
             with Scratch(self._location.spark) as scratch:
-                enforce(self.verdicts(scratch))
+                files = listed_files(self._scan)
+                new = files if passed is None else files.join(listed_files(passed._scan), "file_path", "left_anti")
+                enforce(self._judge_on_executors(new, scratch))
         elif refused := [file for file in map(self._judge_here, sorted(paths)) if file["verdict"] != PASSED]:
             raise _refusal(refused[0], len(refused))
-        return self._scan.select(*self._rule.declared)
 
     def verdicts(self, scratch: Scratch) -> DataFrame:
         """The `FILE_VERDICTS`, one row for each file."""
         if (paths := few_files(self._scan, FEW_FILES)) is not None:
             return self._table_of(map(self._judge_here, paths))
+        return self._judge_on_executors(listed_files(self._scan), scratch)
+
+    def read_unchecked(self) -> DataFrame:
+        """All rows, each with its `file_path`. Filter them by `is_from`, so that no unfit file is opened."""
+        return self._scan.select(file_path(), *self._rule.declared)
+
+    def _judge_on_executors(self, files: DataFrame, scratch: Scratch) -> DataFrame:
         ship_package(self._location.spark)
         judge = partial(_judge_in_task, rule=self._rule, root=quote(self._location.qualified, safe="/:@"))
-        judged = scratch.store(listed_files(self._scan).mapInArrow(judge, FILE_VERDICTS))
+        judged = scratch.store(files.mapInArrow(judge, FILE_VERDICTS))
         parts, unreached = [judged.dropna(subset="verdict")], judged.where(F.isnull("verdict"))
         if not unreached.isEmpty():
             waiting = (row.file_path for row in unreached.toLocalIterator())
@@ -89,10 +102,6 @@ class DeclaredTable:
                     parts.append(scratch.store(self._table_of(readers.map(self._judge_here, paths))))
         return stack(parts)
 
-    def read_files(self, files: DataFrame) -> DataFrame:
-        """The rows of just the `files`, unchecked and each with its `file_path`."""
-        return self._scan.select(file_path(), *self._rule.declared).where(is_from(files))
-
     def _judge_here(self, uri: str) -> dict:
         return self._rule.judge(uri, Location(self._location.spark, unquote(uri)).read_tail)
 
@@ -142,11 +151,14 @@ class _Rule:
         supplied = {name.partition("=")[0].lower() for name in self.names_below(uri)[:-1] if "=" in name}
         found = {name: stored.get(name.lower()) for name in self.declared if name.lower() not in supplied}
         if unusable := [name for name, kind in found.items() if kind != self.declared[name]]:
-            problems = [f"{self.table}.{n} should be {self.declared[n]} but is {found[n] or 'missing'}" for n in unusable]
-            file |= {"unusable_columns": unusable, "column_name": unusable[0], "problem": ", ".join(problems)}
+            problem = ", ".join(self._problem(name, found[name]) for name in unusable)
+            file |= {"unusable_columns": unusable, "column_name": unusable[0], "problem": problem}
             file["verdict"] = WRONG_TYPE if found[unusable[0]] else MISSING_COLUMN
         return file
 
+    def _problem(self, column: str, found: str | None) -> str:
+        return f"{self.table}.{column} should be {self.declared[column]} but is {found or 'missing'}"
+
 
 def _parse(footer: bytes) -> pq.FileMetaData | None:
     try:

@@ -50,7 +50,7 @@ class Scratch(TemporaryFolder):
 
 @contextmanager
 def releasing_scratch() -> Iterator[None]:
-    """Remove, when the block ends, every `Scratch` that this thread makes within it. Of nested blocks, the inner does."""
+    """Remove, when the block ends, every `Scratch` that this thread makes within it and within no inner block."""
     with ExitStack() as folders:
         token = _owner.set(folders)
         try:

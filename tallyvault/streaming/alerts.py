@@ -12,7 +12,7 @@ from tallyvault.operators.user_days import USER_DAY, dated
 from tallyvault.schemas import AMOUNT, schema_of
 from tallyvault.sources.scratch import Scratch, output_folder
 from tallyvault.sources.versioned import VersionedTable
-from tallyvault.streaming.runner import FILES_PER_BATCH, first_sightings, run_batches, watch_table
+from tallyvault.streaming.runner import FILES_PER_BATCH, Landing, first_sightings
 
 ALERTS = schema_of(
     transaction_feed_id=LongType(),
@@ -59,19 +59,20 @@ def stream_spend_after_deactivation(
                 days,
             )
             alerts.append_and_fold(pairs.where(F.greatest("step", "deactivation_step") == batch_id), batch_id)
-            spent.append(new_spending, batch_id)
-            deactivated.append(new_deactivations, batch_id)
+            spent.append_and_fold(new_spending, batch_id)
+            deactivated.append_and_fold(new_deactivations, batch_id)
 
-    spending = unblocked(dated(watch_table(spark, data_dir, "transaction_feed", files_per_batch))).select(
+    landing = Landing(spark, data_dir, files_per_batch)
+    spending = unblocked(dated(landing.watch("transaction_feed"))).select(
         F.col("feed_id").alias("transaction_feed_id"), "user_id", "transaction_id", "date", AMOUNT
     )
     deactivations = (
-        watch_table(spark, data_dir, "user_feed", files_per_batch)
+        landing.watch("user_feed")
         .where(is_usable_status() & ~F.col("is_active"))
         .select(F.col("feed_id").alias("user_feed_id"), "user_id", "changed_on")
     )
     both = spending.unionByName(deactivations, allowMissingColumns=True)
-    run_batches(first_sightings(both), handle, folder / "checkpoint", interval)
+    landing.run_batches(first_sightings(both), handle, folder / "checkpoint", interval)
     return alerts.read()
 
 

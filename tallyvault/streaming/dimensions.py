@@ -10,7 +10,7 @@ from tallyvault.schemas import AGREEMENT_FEED, AGREEMENTS
 from tallyvault.sources.scratch import output_folder
 from tallyvault.sources.tables import read_table
 from tallyvault.sources.versioned import VersionedTable
-from tallyvault.streaming.runner import FILES_PER_BATCH, run_batches, watch_table
+from tallyvault.streaming.runner import FILES_PER_BATCH, Landing
 
 
 def stream_user_status(
@@ -33,8 +33,9 @@ def stream_user_status(
         users.merge(batch, batch_id + 1)
         users.publish_active(active)
 
-    feed = watch_table(spark, data_dir, "user_feed", files_per_batch)
-    run_batches(feed, handle, folder / "checkpoint", interval)
+    landing = Landing(spark, data_dir, files_per_batch)
+    feed = landing.watch("user_feed")
+    landing.run_batches(feed, handle, folder / "checkpoint", interval)
     return active.read()
 
 
@@ -58,6 +59,7 @@ def stream_agreement_history(
         set_aside.append_and_fold(batch.where(~is_placeable()), batch_id)
         history.merge(batch, batch_id)
 
-    feed = watch_table(spark, data_dir, "agreement_feed", files_per_batch)
-    run_batches(feed, handle, folder / "checkpoint", interval)
+    landing = Landing(spark, data_dir, files_per_batch)
+    feed = landing.watch("agreement_feed")
+    landing.run_batches(feed, handle, folder / "checkpoint", interval)
     return history.versions()

@@ -12,7 +12,7 @@ from tallyvault.schemas import AMOUNT, CATEGORY, REPORT
 from tallyvault.sources.scratch import Scratch, output_folder
 from tallyvault.sources.tables import read_table
 from tallyvault.sources.versioned import VersionedTable
-from tallyvault.streaming.runner import FILES_PER_BATCH, first_sightings, run_batches, watch_table
+from tallyvault.streaming.runner import FILES_PER_BATCH, Landing, first_sightings
 
 
 def stream_category_report(
@@ -37,10 +37,11 @@ def stream_category_report(
             moves = of_active_users(scratch.store(batch.groupBy(*PAIR).agg(*measures)), users).drop("user_id")
             report.replace(moves.unionByName(report.read()).groupBy(CATEGORY).agg(*measures), batch_id)
 
-    counted = unblocked(watch_table(spark, data_dir, "bank_transactions", files_per_batch))
+    landing = Landing(spark, data_dir, files_per_batch)
+    counted = unblocked(landing.watch("bank_transactions"))
     amounts = counted.select(*PAIR, F.col(AMOUNT).alias("sum_amount"))
     newcomers = first_sightings(counted.select(*PAIR)).withColumn("num_users", F.lit(1))
-    run_batches(stack([amounts, newcomers]), handle, folder / "checkpoint", interval)
+    landing.run_batches(stack([amounts, newcomers]), handle, folder / "checkpoint", interval)
     return report.read()
 
 
@@ -65,6 +66,7 @@ def stream_corrected_report(
             transactions.record(batch, batch_id, scratch)
         report.follow(transactions)
 
-    feed = watch_table(spark, data_dir, "transaction_feed", files_per_batch)
-    run_batches(feed, handle, folder / "checkpoint", interval)
+    landing = Landing(spark, data_dir, files_per_batch)
+    feed = landing.watch("transaction_feed")
+    landing.run_batches(feed, handle, folder / "checkpoint", interval)
     return report.read()

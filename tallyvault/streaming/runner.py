@@ -9,8 +9,9 @@ from pyspark.sql.streaming import DataStreamReader
 from tallyvault.schemas import TABLES
 from tallyvault.session import default_settings
 from tallyvault.sources.files import Location
+from tallyvault.sources.footers import DeclaredTable
 from tallyvault.sources.scratch import releasing_scratch
-from tallyvault.sources.tables import read_table, table_path
+from tallyvault.sources.tables import declared_table, table_path
 
 FILES_PER_BATCH = 1_000
 
@@ -28,16 +29,6 @@ def file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
-def watch_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """The files of an input table, present and future, as a stream with the declared schema."""
-    if Location(spark, table_path(data_dir, name)).exists():
-        # Fails if the files that are there lack a column.
-        read_table(spark, data_dir, name)
-    # Given as a glob, the table may also be a single file. A plain path would have to be a folder.
-    glob = table_path(data_dir, "{" + name + "}")
-    return file_reader(spark, files_per_batch).schema(TABLES[name]).parquet(glob)
-
-
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch in which it first arrives.
 
@@ -75,3 +66,37 @@ def run_batches(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+class Landing:
+    """The input tables of one stream, in `data_dir`. No batch gets a file that has not passed the schema check."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, files_per_batch: int):
+        self._spark, self._data_dir, self._files_per_batch = spark, data_dir, files_per_batch
+        self._passed: dict[str, DeclaredTable | None] = {}
+
+    def watch(self, name: str) -> DataFrame:
+        """The files of an input table, present and future, as a stream with the declared schema."""
+        self._passed[name] = None
+        self._check_new_files(name)
+        # Given as a glob, the table may also be a single file. A plain path would have to be a folder.
+        glob = table_path(self._data_dir, "{" + name + "}")
+        return file_reader(self._spark, self._files_per_batch).schema(TABLES[name]).parquet(glob)
+
+    def run_batches(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: Location, interval: str | None
+    ) -> None:
+        """Like `run_batches`. Only a stream with an `interval` takes files that arrive after its start."""
+
+        def check_and_handle(batch: DataFrame, batch_id: int) -> None:
+            for name in self._passed:
+                self._check_new_files(name)
+            handle(batch, batch_id)
+
+        run_batches(stream, handle if interval is None else check_and_handle, checkpoint, interval)
+
+    def _check_new_files(self, name: str) -> None:
+        if Location(self._spark, table_path(self._data_dir, name)).exists():
+            table = declared_table(self._spark, self._data_dir, name)
+            table.check(self._passed[name])
+            self._passed[name] = table

@@ -11,7 +11,7 @@ from tallyvault.operators.user_days import FEATURE_KEY, USER_DAY, is_dated
 from tallyvault.schemas import TRANSACTION_COLUMNS, TRANSACTION_FEED, TRANSACTIONS, schema_of
 from tallyvault.sources.scratch import Scratch, output_folder
 from tallyvault.sources.versioned import VersionedTable
-from tallyvault.streaming.runner import FILES_PER_BATCH, first_sightings, run_batches, watch_table
+from tallyvault.streaming.runner import FILES_PER_BATCH, Landing, first_sightings
 
 DAILY_COUNTS = schema_of(user_id=StringType(), date=DateType(), cnt_daily=LongType())
 
@@ -29,9 +29,10 @@ def stream_dedup_transactions(
     """
     folder = output_folder(spark, output_dir) / "deduplicated"
     table = VersionedTable(folder / "table", TRANSACTIONS)
-    feed = watch_table(spark, data_dir, "transaction_feed", files_per_batch)
+    landing = Landing(spark, data_dir, files_per_batch)
+    feed = landing.watch("transaction_feed")
     new_rows = first_sightings(feed.select(*TRANSACTION_COLUMNS))
-    run_batches(new_rows, table.append_and_fold, folder / "checkpoint", interval)
+    landing.run_batches(new_rows, table.append_and_fold, folder / "checkpoint", interval)
     return table.read()
 
 
@@ -64,9 +65,10 @@ def stream_daily_counts(
     accepted = has_transaction_id() & is_dated() & delay_days().between(0, open_days)
     # An accepted message is reduced to its id, user and date, so that a correction of it is no new sighting.
     details = {name: F.when(~accepted, F.col(name)) for name in TRANSACTION_FEED.names if name not in FEATURE_KEY}
-    feed = watch_table(spark, data_dir, "transaction_feed", files_per_batch)
+    landing = Landing(spark, data_dir, files_per_batch)
+    feed = landing.watch("transaction_feed")
     sightings = first_sightings(feed.withColumns({"is_accepted": accepted, **details}))
-    run_batches(sightings, handle, folder / "checkpoint", interval)
+    landing.run_batches(sightings, handle, folder / "checkpoint", interval)
     return counts.read()
 
 
@@ -85,6 +87,7 @@ def stream_trailing_count(
     """
     folder = output_folder(spark, output_dir) / "live_features"
     features = FeatureTable(folder / "table", stored_by)
-    transactions = watch_table(spark, data_dir, "bank_transactions", files_per_batch)
-    run_batches(transactions.select(*FEATURE_KEY), features.add, folder / "checkpoint", interval)
+    landing = Landing(spark, data_dir, files_per_batch)
+    transactions = landing.watch("bank_transactions")
+    landing.run_batches(transactions.select(*FEATURE_KEY), features.add, folder / "checkpoint", interval)
     return features.read()

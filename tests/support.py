@@ -3,6 +3,7 @@
 import hashlib
 import io
 import json
+import re
 import tempfile
 import uuid
 from collections import Counter
@@ -114,7 +115,7 @@ def measured(spark):
             context.removeSparkListener(listener)
             listener.stop()
         for event in map(json.loads, Path(folder, "events").read_bytes().splitlines()):
-            work["python_plans"] += any(node in event.get("physicalPlanDescription", "") for node in ("Arrow", "Python"))
+            work["python_plans"] += bool(re.search("Arrow|Python", event.get("physicalPlanDescription", "")))
             if metrics := event.get("Task Metrics"):
                 work["rows_read"] += metrics["Input Metrics"]["Records Read"]
                 work["rows_shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]

@@ -29,8 +29,8 @@ def test_transactions_are_not_opened_after_a_bad_user_or_without_an_active_one(s
     deliver(tmp_path / "idle", users=[f"{ANN},0"])
     for name in ("bad", "idle"):
         (tmp_path / name / "transactions-0.csv.gz").write_text("no gzip")
-    assert first_error(spark, tmp_path / "bad", output_dir=str(tmp_path / "out")) == ("users", "users.csv", 3, "user_id")
-    assert not (tmp_path / "out").exists()
+    error = first_error(spark, tmp_path / "bad", output_dir=str(tmp_path / "out"))
+    assert error == ("users", "users.csv", 3, "user_id") and not (tmp_path / "out").exists()
     assert stop_at_first_error(spark, str(tmp_path / "idle"), str(tmp_path / "out")).isEmpty()
     assert text_of(tmp_path / "out" / "checked_report") == HEADER
 

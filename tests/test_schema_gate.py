@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallyvault.errors import SchemaError
 from tallyvault.plans.quality import table_schema_gate
@@ -13,6 +14,7 @@ from tallyvault.schemas import TRANSACTIONS, USER_FEED
 from tallyvault.sources.files import Location
 from tallyvault.sources.footers import DeclaredTable
 from tallyvault.sources.tables import declared_table, read_table
+from tallyvault.streaming.runner import Landing
 from tests.support import arrow_table, assert_same_rows, day, measured, rows_of, write_tables
 
 
@@ -116,3 +118,19 @@ def test_files_that_only_hadoop_can_open_are_checked_too(spark, tmp_path, scratc
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.gate.link./mounted", tmp_path.as_uri())
     table = declared_table(spark, f"viewfs://gate/mounted/{Path(data_dir).name}", "bank_transactions")
     assert_same_rows(table.verdicts(scratch).groupBy("verdict").count(), [("passed", 39), ("missing_column", 1)])
+
+
+@pytest.mark.parametrize("n_files", [1, 40])
+def test_a_running_stream_stops_before_it_takes_a_file_without_a_column(spark, tmp_path, n_files):
+    data_dir, handled = deliver(tmp_path, [rows_on(1)] * n_files), []
+
+    def handle_and_deliver(batch, batch_id):
+        assert not handled, "the file without the column reached a batch"
+        handled.append(batch.count())
+        pq.write_table(rows_on(2).drop_columns("is_blocked"), tmp_path / "late.parquet")
+        (tmp_path / "late.parquet").rename(f"{data_dir}/bank_transactions.parquet/late.parquet")
+
+    landing, checkpoint = Landing(spark, data_dir, n_files), Location(spark, f"{tmp_path}/checkpoint")
+    with pytest.raises(StreamingQueryException, match="is_blocked should be boolean but is missing in .*late.parquet"):
+        landing.run_batches(landing.watch("bank_transactions"), handle_and_deliver, checkpoint, "100 milliseconds")
+    assert handled == [3 * n_files]

@@ -4,6 +4,8 @@ A line's verdict is data, not an exception raised inside the plan: Spark skips s
 it prunes the column or filters the row out first, so bad lines would pass unnoticed.
 """
 
+from functools import cache, reduce
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -33,9 +35,13 @@ def _computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def _stripped() -> Column:
+    return _computed_once(strip_line(F.col("line_text")))
+
+
 def with_stripped(lines: DataFrame) -> DataFrame:
     """Add `stripped`, the line without trailing white space."""
-    return lines.withColumn("stripped", _computed_once(strip_line(F.col("line_text"))))
+    return lines.withColumn("stripped", _stripped())
 
 
 def field(csv: CsvFormat, name: str) -> Column:
@@ -57,6 +63,13 @@ def decode_lines(lines: DataFrame, csv: CsvFormat, load_all: bool = False) -> Da
     A line with too few fields is always rejected. Otherwise one that the format does not want (blocked,
     inactive) is dropped without decoding it, unless `load_all` is set. `line_text` is kept on rejected lines only.
     """
+    steps = _decoding_steps(csv, load_all)
+    return reduce(lambda rows, step: rows.withColumns(step), steps, lines).drop("stripped", "is_complete")
+
+
+@cache
+def _decoding_steps(csv: CsvFormat, load_all: bool) -> tuple[dict[str, Column], ...]:
+    """Built once, as that takes thousands of calls to the JVM, and a stream needs them for every batch."""
     complete = F.col("is_complete")
     wanted = complete if load_all else complete & (F.col(csv.flag) == csv.wanted)
     reason = F.when(is_blank(), None).when(~complete, "field_count").when(~wanted, None)
@@ -65,13 +78,12 @@ def decode_lines(lines: DataFrame, csv: CsvFormat, load_all: bool = False) -> Da
     rejected = F.col("reason").isNotNull()
     outcome = F.when(rejected, REJECTED).when(wanted, LOADED).when(complete, DROPPED).otherwise(BLANK)
     return (
-        with_stripped(lines)
-        .withColumns({"is_complete": is_complete(csv), csv.flag: decode_flag(field(csv, csv.flag))})
-        .withColumns({name: F.when(wanted, field(csv, name)) for name in csv.checked})
-        .withColumns({name: DECODERS[csv.schema[name].dataType](F.col(name)) for name in csv.checked})
-        .withColumn("reason", _computed_once(reason))
-        .withColumns({"outcome": outcome, "line_text": F.when(rejected, F.col("line_text"))})
-        .drop("stripped", "is_complete")
+        {"stripped": _stripped()},
+        {"is_complete": is_complete(csv), csv.flag: decode_flag(field(csv, csv.flag))},
+        {name: F.when(wanted, field(csv, name)) for name in csv.checked},
+        {name: DECODERS[csv.schema[name].dataType](F.col(name)) for name in csv.checked},
+        {"reason": _computed_once(reason)},
+        {"outcome": outcome, "line_text": F.when(rejected, F.col("line_text"))},
     )
 
 

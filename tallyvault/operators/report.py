@@ -39,7 +39,8 @@ def user_status(users: DataFrame) -> DataFrame:
 
 def of_active_users(sums: DataFrame, users: DataFrame) -> DataFrame:
     """The rows of active users, for a table with few rows per user. Repeated users multiply nothing."""
-    return sums.join(active_users(users), "user_id", "left_semi")
+    # Spark would move a semi join below the aggregation, where a heavy user still has all their rows.
+    return sums.join(active_users(users), "user_id")
 
 
 def counted_transactions(transactions: DataFrame, users: DataFrame) -> DataFrame:

@@ -127,6 +127,11 @@ def test_the_estimated_report_shuffles_no_single_transactions(spark, small_dir,
     assert shuffled and not any("transaction_amount" in columns for columns in shuffled)
 
 
+def test_users_are_looked_up_after_the_sums_even_if_they_seem_few(spark, small_dir):
+    tree = plan_of(report.category_report(*read_report_inputs(spark, small_dir))).partition("\n\n")[0]
+    assert re.search(r"Join .*\n.*HashAggregate", tree)
+
+
 def test_report_prunes_and_filters_in_the_scan_and_forces_no_broadcast(spark, small_dir, as_if_large):
     plan = plan_of(report.category_report(*read_report_inputs(spark, small_dir)))
     assert "transaction_id" not in plan and "date#" not in plan and "Broadcast" not in plan

@@ -3,8 +3,9 @@
 from collections.abc import Callable, Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from tallyvault.operators.joins import join_null_safe, unused_name
 from tallyvault.session import shuffle_width
@@ -25,6 +26,9 @@ SAMPLES_PER_HOT_KEY = 50
 PIECES_PER_HOT_KEY = 10
 MAX_PIECES = 4_096
 
+# The types that go into a salt. Sums of floats and collected arrays may come out otherwise when a task runs again.
+_EXACT_TYPES = {"boolean", "integer", "long", "decimal", "string", "binary", "date", "timestamp", "timestamp_ntz"}
+
 
 class HotKeys:
     """The values of `key`, null included, on which a sample of `rows` is concentrated.
@@ -69,14 +73,16 @@ class HotKeys:
     def join(self, facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join in which each hot key's facts are salted over several tasks.
 
-        The salt is the number of the fact's input partition. Unlike a hash of the row it also spreads
-        exact copies, and unlike a random number it is the same when a lost task runs again.
+        The salt is a hash of the fact plus the number of its input partition. The hash spreads a key that
+        is packed into few partitions, as in a table sorted by it, and the number spreads exact copies. Unlike
+        a random number, both are the same when a lost task runs again.
         """
         if not self:
             return facts.join(lookup, list(on), how)
         count, salt = unused_name(facts, "_pieces"), unused_name(facts, "_salt")
         pieces = F.coalesce(count, F.lit(1))
-        salted = self._match(facts, "left", count).withColumn(salt, F.spark_partition_id() % pieces)
+        piece = F.when(pieces > 1, F.pmod(_row_hash(facts) + F.spark_partition_id(), pieces)).otherwise(0)
+        salted = self._match(facts, "left", count).withColumn(salt, piece.cast("int"))
         repeated = self._match(lookup, "left", count).withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
         return salted.drop(count).join(repeated.drop(count), [*on, salt], how).drop(salt)
 
@@ -98,3 +104,13 @@ def per_key(rows: DataFrame, key: str, compute: Callable[[DataFrame], DataFrame]
     hot = HotKeys(rows, key)
     result = compute(hot.other_rows(rows).repartition(key))
     return result.unionByName(compute(hot.hot_rows(rows))) if hot else result
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    def is_exact(kind: DataType) -> bool:
+        if isinstance(kind, StructType):
+            return all(is_exact(field.dataType) for field in kind)
+        return kind.typeName() in _EXACT_TYPES
+
+    names = [field.name.replace("`", "``") for field in rows.schema if is_exact(field.dataType)]
+    return F.hash(F.lit(0), *[F.col(f"`{name}`") for name in names]).cast("long")

@@ -62,6 +62,15 @@ def test_salted_join_equals_a_plain_join_and_spreads_exact_copies(skewed, how):
     assert largest_share(salted) < 0.2
 
 
+def test_a_hot_key_that_lies_in_one_partition_is_spread(skewed):
+    odd_columns = {"tags": F.create_map("id", "id"), "share": F.col("id") / ROWS, "dotted.name": F.lit(1)}
+    facts = skewed.repartition("user_id").withColumns(odd_columns)
+    joined = salted_join(facts, skewed.select("user_id").distinct().withColumn("value", F.lit(1)), "user_id", "left")
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("value")).collect()
+    sizes = [size for _, size, _ in tasks]
+    assert sum(sizes) == ROWS and max(sizes) < 0.1 * ROWS
+
+
 def test_a_hot_group_is_ordered_by_many_tasks(skewed):
     paired = OrderedGroups(skewed, "user_id", ["id"]).with_previous()
     assert largest_share(paired.where(F.col("previous").isNotNull())) < 0.2

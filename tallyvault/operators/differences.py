@@ -1,12 +1,16 @@
 """The difference of two tables, without shuffling the parts in which they are equal.
 
-A first scan deals the rows into buckets by a hash, and adds up a second hash in each bucket: positive for one table and
-negative for the other. Sums do not depend on order, so each task hands on one row per bucket. Where a sum is 0 the
-tables agree, but for a chance of about 2^-64. A second scan compares the rows of the other buckets exactly.
+A first scan deals the rows into buckets by a hash. Each bucket adds up its rows, their hashes and a checksum of each
+hash: positive for one table and negative for the other. Sums do not depend on order, so each task hands on one row per
+bucket. Where all sums are 0 the tables agree, but for a chance of about 2^-64.
+
+Where just one row of a bucket differs, the sums are multiples of that row's own, and so reveal its hash (as in an
+invertible Bloom filter; Eppstein, Goodrich, Uyeda and Varghese, 2011). A second scan takes only that row from such a
+bucket, however large the tables are, and all rows from a bucket with several differences. It compares them exactly.
 """
 
 from functools import reduce
-from operator import or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +23,30 @@ BUCKETS = 2_048
 REGIONS = 512
 
 
-def _hash_of(names: list[str], seed: int) -> Column:
+def _hash_of(names: list[str]) -> Column:
     # Spark's hash skips nulls, and would take (null, 1) for (1, null).
-    return F.xxhash64(F.lit(seed), *[part for name in names for part in (F.isnull(name), F.col(name))])
+    return F.xxhash64(*[part for name in names for part in (F.isnull(name), F.col(name))])
+
+
+def _terms(row_hash: Column) -> dict[str, Column]:
+    """What one copy of a row adds to its bucket. Halves of 32 bits leave room for the sums."""
+    terms = {"copies": F.lit(1)}
+    for name, value in {"hash": row_hash, "checksum": F.xxhash64(row_hash)}.items():
+        terms |= {f"{name}_high": F.shiftright(value, 32), f"{name}_low": F.shiftright(F.shiftleft(value, 32), 32)}
+    return terms
+
+
+def _unequal_buckets(hashes: DataFrame) -> DataFrame:
+    """Each `bucket` in which the tables differ, with the hash of its `only` differing row, or null for several."""
+    signed = [F.try_sum(F.col("sign") * term).alias(name) for name, term in _terms(F.col("hash")).items()]
+    high, low = (F.expr(f"{name} div nullif(copies, 0)") for name in ("hash_high", "hash_low"))
+    guess = F.shiftleft(high, 32).bitwiseOR(low.bitwiseAND(0xFFFFFFFF))
+    terms = _terms(F.col("guess"))
+    # A sum that overflows is null, and leaves its whole bucket to the exact comparison.
+    agrees = reduce(and_, [F.col(name).eqNullSafe(0) for name in terms])
+    fits_guess = reduce(and_, [F.col(name) == F.try_multiply("copies", term) for name, term in terms.items()])
+    unequal = hashes.groupBy("bucket").agg(*signed).where(~agrees).withColumn("guess", guess)
+    return unequal.select("bucket", F.when(fits_guess, F.col("guess")).alias("only"))
 
 
 def unequal_copies(
@@ -32,20 +57,20 @@ def unequal_copies(
     If differences gather at few values of a column, as they do at recent dates, name it as `clustered_by`. However
     many there are, they then leave the buckets of the other values equal. Both tables are read twice.
     """
-    sign, bucket = unused_name(left, "sign"), unused_name(left, "bucket")
+    own_names = ("sign", "hash", "bucket", "unequal_bucket", "only")
+    sign, row_hash, bucket, unequal_bucket, only = (unused_name(left, name) for name in own_names)
     region = F.lit(0) if clustered_by is None else F.pmod(F.hash(clustered_by), F.lit(REGIONS))
     sides = (
         left.withColumn(sign, F.lit(1))
         .unionByName(right.withColumn(sign, F.lit(-1)))
-        .withColumn(bucket, (region * BUCKETS + F.pmod(_hash_of(left.columns, 0), F.lit(BUCKETS))).cast("int"))
+        .withColumn(row_hash, _hash_of(left.columns))
+        .withColumn(bucket, (region * BUCKETS + F.pmod(row_hash, F.lit(BUCKETS))).cast("int"))
     )
-    checksums = sides.select(bucket, sign, _hash_of(left.columns, 1)).toDF("bucket", "sign", "checksum")
-    halves = [F.shiftright("checksum", 32), F.shiftright(F.shiftleft("checksum", 32), 32)]
-    # A sum that overflows is null, and leaves its bucket to the exact comparison.
-    differs = reduce(or_, [~F.try_sum(F.col("sign") * part).eqNullSafe(0) for part in (F.lit(1), *halves)])
-    unequal = checksums.groupBy(F.col("bucket").alias(bucket)).agg(differs.alias("differs")).where("differs")
+    unequal = _unequal_buckets(sides.select(bucket, sign, row_hash).toDF("bucket", "sign", "hash"))
+    unequal = F.broadcast(Scratch(left.sparkSession).store(unequal).toDF(unequal_bucket, only))
+    may_differ = (F.col(bucket) == F.col(unequal_bucket)) & (F.isnull(only) | (F.col(only) == F.col(row_hash)))
     return (
-        sides.join(F.broadcast(Scratch(left.sparkSession).store(unequal.select(bucket))), bucket, "left_semi")
+        sides.join(unequal, may_differ, "left_semi")
         .groupBy(*left.columns)
         .agg(F.count_if(F.col(sign) > 0).alias(left_count), F.count_if(F.col(sign) < 0).alias(right_count))
         .where(F.col(left_count) != F.col(right_count))

@@ -41,6 +41,26 @@ def test_one_altered_row_costs_a_checksum_for_each_bucket_and_the_rows_of_two(sp
     assert work["rows_shuffled"] < 2 * tasks * BUCKETS + 5 * size / BUCKETS
 
 
+@pytest.mark.parametrize("size", [100_000, 2_000_000])
+def test_rows_that_differ_alone_in_their_buckets_are_all_that_is_compared(spark, size):
+    left = spark.range(size).selectExpr("id", "id % 7 AS value")
+    altered = left.where("id != 5").selectExpr("id", "if(id = 70, -1, value) AS value")
+    found = unequal_copies(left, altered.union(spark.range(3).selectExpr("7L", "0L")), "old", "new")
+    expected = [(5, 5, 1, 0), (7, 0, 1, 4), (70, 0, 1, 0), (70, -1, 0, 1)]
+    with measured(spark) as work:
+        assert_same_rows(found, expected)
+    assert work["rows_shuffled"] <= sum(old + new for *_, old, new in expected)
+
+
+def test_scattered_differences_cost_only_the_buckets_that_hold_several(spark):
+    size, lost = 1_000_000, 500
+    left = spark.range(size)
+    found = unequal_copies(left, left.where(f"id % {size // lost} != 0"), "old", "new")
+    with measured(spark) as work:
+        assert_same_rows(found, [(number, 1, 0) for number in range(0, size, size // lost)])
+    assert work["rows_shuffled"] < 2 * size * (lost / BUCKETS) ** 2
+
+
 def test_many_differences_on_one_day_leave_the_other_days_unshuffled(spark):
     left = spark.range(400_000).selectExpr("id", "id DIV 20000 AS day")
     found = unequal_copies(left, left.where("day < 19"), "old", "new", clustered_by="day")

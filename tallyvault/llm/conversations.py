@@ -7,8 +7,8 @@ inserted. A role counts by its first letter.
 
 Each conversation is reduced to a signature of one letter per turn. The distinct signatures are sorted from their ends
 into ranges, so that all with a common suffix meet in one `SuffixAutomaton`; only the path across the border of two
-ranges is computed twice. Turns are numbered by ranges and then joined by their numbers, so those of a very long
-conversation never meet in one task. Only its letters do, as its audit is a single value.
+ranges is computed twice. A first scan measures all conversations. A short one is gathered into one row and edited
+there, while the turns of a long one stay spread over many tasks. Both ways give the same result.
 
 The table has `conv_id`, an integer `turn`, `role` and `text`; other columns play no part. Turns go by `turn`, nulls
 first, and ties by role and then text, so a repeated row is a duplicate. A null role or text is empty, and all rows with
@@ -24,24 +24,25 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyvault.functions.fields import strip_line
+from tallyvault.llm import long_conversations, short_conversations
 from tallyvault.llm.documents import whole_text
-from tallyvault.llm.repair_automaton import DELETE, INSERT, KEEP, MUST_GO, Costs, SuffixAutomaton
+from tallyvault.llm.repair_automaton import DELETE, INSERT, Costs, SuffixAutomaton
 from tallyvault.llm.tasks import map_batches, pieces
+from tallyvault.llm.turn_rules import FAULTS
 from tallyvault.llm.words import utf8_of
 from tallyvault.operators.joins import stack, try_broadcast
-from tallyvault.operators.ordering import number_rows
 from tallyvault.operators.skew import salted_join
 from tallyvault.session import shuffle_width
 from tallyvault.sources.scratch import Scratch
 
-FAULTS = BLANK, DUPLICATE, TRUNCATED = "blank", "duplicate", "truncated"
+# A conversation is short within both bounds. Spark reads some thousands of such rows at a time.
+SHORT_TURNS = 256
+SHORT_BYTES = 64 << 10
 
-# The letters of this many turns are joined before those of a whole conversation are.
-STRETCH_TURNS = 4_096
+_REPORT = ("conv_id", "gaps", *FAULTS, "illegal", "cost", "audit")
 
 
 @dataclass(frozen=True)
@@ -53,28 +54,44 @@ class Repairs:
     Keep, Rerole, Delete and Insert in order.
 
     turns: `conv_id`, `turn` from 0, `role`, `text`, the `edit` that gave it, and the `source_turn` that it had before.
+    Those of short conversations come from the arrays in `gathered`, and those of long ones, if any, from `spread`.
     """
 
     report: DataFrame
-    turns: DataFrame
+    gathered: DataFrame
+    spread: DataFrame | None = None
+
+    @property
+    def turns(self) -> DataFrame:
+        turns = self.gathered.select("conv_id", F.inline("turns"))
+        return turns if self.spread is None else turns.unionByName(self.spread)
+
+    def digests(self) -> DataFrame:
+        """The `transcript_digests` of `turns`, for which no short conversation is shuffled again."""
+        lines = F.transform("turns", lambda turn: F.concat_ws(":", turn["role"], turn["text"]))
+        digests = self.gathered.select("conv_id", F.sha2(F.array_join(lines, "\n"), 256).alias("sha256"))
+        return digests if self.spread is None else digests.unionByName(transcript_digests(self.spread))
 
 
 def repair_conversations(conversations: DataFrame, costs: Costs = Costs()) -> Repairs:
     """Make every conversation well formed at the least cost. Of equally cheap repairs, the least audit is chosen."""
     spark = conversations.sparkSession
     lasting = Scratch(spark)
-    turns = _in_order(conversations, lasting)
     with Scratch(spark) as scratch:
-        described = scratch.store(_describe(scratch.store(_mark_faults(turns))))
-        plans = scratch.store(plan_repairs(described.select("signature"), costs))
-        few_plans = try_broadcast(plans)
-        if few_plans is None:
-            planned = salted_join(described, plans, "signature")
-        else:
-            planned = described.join(few_plans, "signature")
-        planned = lasting.store(planned.drop("signature"))
-    report = planned.select("conv_id", "gaps", *FAULTS, "illegal", "cost", "audit")
-    return Repairs(report, _edit(turns, planned))
+        short_turns, long_turns = _split_by_size(conversations, scratch)
+        short = lasting.store(short_conversations.describe(short_turns))
+        signatures = short.select("signature")
+        if long_turns is not None:
+            placed = long_conversations.in_order(long_turns, lasting)
+            long = scratch.store(long_conversations.describe(placed, scratch))
+            signatures = signatures.union(long.select("signature"))
+        plans = lasting.store(plan_repairs(signatures, costs))
+        short = _look_up(short, plans, "signature")
+        if long_turns is None:
+            return Repairs(short.select(*_REPORT), short_conversations.edit(short))
+        long = lasting.store(_look_up(long, plans, "signature"))
+    report = stack(planned.select(*_REPORT) for planned in (short, long))
+    return Repairs(report, short_conversations.edit(short), long_conversations.edit(placed, long))
 
 
 def plan_repairs(signatures: DataFrame, costs: Costs) -> DataFrame:
@@ -98,79 +115,23 @@ def transcript_digests(turns: DataFrame) -> DataFrame:
     return map_batches(in_order, _digest_in_order, f"conv_id {dict(turns.dtypes)['conv_id']}, sha256 string")
 
 
-def _in_order(conversations: DataFrame, scratch: Scratch) -> DataFrame:
-    """The turns with their `place` among those of all conversations, and what they show when looked at alone."""
-    stripped = strip_line(F.col("text"))
-    flaw = F.when(stripped == "", BLANK).when(~F.right(stripped, F.lit(1)).isin(*".!?"), TRUNCATED)
-    turns = (
-        conversations.select("conv_id", F.col("turn").cast("long"), *[whole_text(n).alias(n) for n in ("role", "text")])
-        .withColumns({"flaw": flaw, "digest": F.unhex(F.sha2("text", 256))})
-        # Copies may take any order among themselves, and this key lets a range end amid them.
-        .withColumn("origin", F.spark_partition_id())
-    )
-    order = [F.asc_nulls_first(name) for name in ("conv_id", "turn", "role", "text", "origin")]
-    return number_rows(turns, order, "place", scratch)
-
-
-def _mark_faults(turns: DataFrame) -> DataFrame:
-    """`conv_id`, `turn`, `place`, the `letter` of the role, and the first `fault`."""
-    firsts = turns.groupBy("conv_id", "role", "digest").agg(F.min("place").alias("first")).select("first")
-    fault = F.when(F.col("flaw") == BLANK, BLANK).when(F.isnull("first"), DUPLICATE).otherwise(F.col("flaw"))
-    initial = F.left("role", F.lit(1))
-    letter = F.when(initial.isin(*"sua"), initial).otherwise("o")
-    marked = turns.join(firsts, F.col("place") == F.col("first"), "left")
-    return marked.select("conv_id", "turn", "place", letter.alias("letter"), fault.alias("fault"))
-
-
-def _describe(marks: DataFrame) -> DataFrame:
-    """Each conversation's first `place`, its `signature` and its counts."""
-
-    def joined(name: str) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(F.struct("place", name)))[name], "").alias(name)
-
-    fault, letter, first_place = F.col("fault"), F.col("letter"), F.min("place").alias("place")
-    symbol = F.when(fault.isNull(), letter).when(fault == TRUNCATED, F.upper(letter)).otherwise(MUST_GO)
-    spelled = [first_place, joined("letter"), joined("signature")]
-    legal = F.regexp_count(letter, F.lit("s(?=u)|u(?=a)|a(?=u)"))
-    signatures = (
-        marks.withColumn("signature", symbol)
-        .groupBy("conv_id", F.floor(F.col("place") / STRETCH_TURNS).alias("stretch"))
-        .agg(*spelled)
-        .groupBy("conv_id")
-        .agg(*spelled)
-        .select("place", "signature", (F.length(letter) - 1 - legal).cast("long").alias("illegal"))
-    )
-    # Turn numbers that span more than a long can count give null.
-    gaps = F.try_subtract(F.max("turn"), F.min("turn")) - (F.count_distinct("turn") - 1)
-    counts = marks.groupBy("conv_id").agg(
-        first_place,
-        F.when(F.count("turn") > 0, gaps).otherwise(0).alias("gaps"),
-        *[F.count_if(fault == name).alias(name) for name in FAULTS],
-    )
-    return counts.join(signatures, "place")
-
-
-def _edit(turns: DataFrame, planned: DataFrame) -> DataFrame:
-    edits = F.split(F.replace("audit", F.lit(DELETE)), "")
-    # The last turn is the assistant's.
-    due_role = F.when((F.col("n_turns") - F.col("turn")) % 2 == 1, "assistant").otherwise("user")
-    steps = (
-        planned.withColumns({"edits": edits, "n_turns": F.size("sources")})
-        .where(F.col("n_turns") > 0)
-        .select("*", F.posexplode(F.arrays_zip("edits", "sources")).alias("turn", "step"))
-        .select(
-            "conv_id",
-            F.col("turn").cast("long"),
-            due_role.alias("role"),
-            F.col("step.edits").alias("edit"),
-            (F.col("place") + F.col("step.sources")).alias("place"),
-        )
-    )
-    sources = turns.select("place", F.col("role").alias("source_role"), "text", F.col("turn").alias("source_turn"))
-    role = F.when(F.col("edit") == KEEP, F.col("source_role")).otherwise(F.col("role"))
-    carried = steps.where(F.col("edit") != INSERT).join(sources, "place").withColumn("role", role)
-    inserted = steps.where(F.col("edit") == INSERT).withColumn("text", F.lit(""))
-    return stack([carried, inserted]).select("conv_id", "turn", "role", "text", "edit", "source_turn")
+def _split_by_size(conversations: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame | None]:
+    """The turns of the short conversations, and those of the long ones if there are any. A null id counts as long."""
+    spelled = [whole_text(name).alias(name) for name in ("role", "text")]
+    turns = conversations.select("conv_id", F.col("turn").cast("long"), *spelled)
+    size = F.sum(F.octet_length("role").cast("long") + F.octet_length("text"))
+    sizes = turns.groupBy("conv_id").agg(((F.count("*") > SHORT_TURNS) | (size > SHORT_BYTES)).alias("exceeds"))
+    is_long = F.col("exceeds").eqNullSafe(True) | F.isnull("conv_id")
+    long_ids = scratch.store(sizes.where(is_long))
+    if long_ids.isEmpty():
+        return turns, None
+    marked = _look_up(turns, long_ids, "conv_id", "left")
+    return marked.where(~is_long).drop("exceeds"), scratch.store(marked.where(is_long).drop("exceeds"))
+
+
+def _look_up(rows: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    small = try_broadcast(stored)
+    return salted_join(rows, stored, key, how) if small is None else rows.join(small, key, how)
 
 
 def _plan_range(batches: Iterator[pa.RecordBatch], costs: Costs) -> Iterator[dict]:

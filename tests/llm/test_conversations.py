@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from tallyvault.llm import jobs
-from tallyvault.llm.conversations import plan_repairs, repair_conversations, transcript_digests
+from tallyvault.llm.conversations import SHORT_TURNS, plan_repairs, repair_conversations, transcript_digests
 from tallyvault.llm.repair_automaton import Costs, SuffixAutomaton
 from tallyvault.schemas import schema_of
-from tests.support import assert_same_rows, frame, rows_of, settings
+from tests.support import assert_same_rows, frame, measured, rows_of, settings
 
 TURNS = schema_of(conv_id=LongType(), turn=LongType(), role=StringType(), text=StringType())
 ROLES = {"u": "user", "a": "assistant"}
@@ -113,13 +113,15 @@ def test_each_distinct_suffix_is_computed_once_but_for_the_borders_of_ranges(spa
     assert n_plans == len(signatures) and len(suffixes) <= n_nodes <= len(suffixes) + 3 * 5
 
 
+@pytest.mark.parametrize("short", [0, 4, SHORT_TURNS])
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
-def test_odd_conversations_are_repaired_as_by_a_plain_search(spark, as_if_large, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr("tallyvault.llm.conversations.STRETCH_TURNS", 3)
+def test_odd_conversations_are_repaired_as_by_a_plain_search(spark, as_if_large, monkeypatch, broadcast_bytes, short):
+    monkeypatch.setattr("tallyvault.llm.conversations.SHORT_TURNS", short)
+    monkeypatch.setattr("tallyvault.llm.long_conversations.STRETCH_TURNS", 3)
     monkeypatch.setattr("tallyvault.operators.joins.MAX_BROADCAST_BYTES", broadcast_bytes)
     long_text = "word " * 300_000
     rows = odd_turns() + [(501, 0, "user", long_text + "one."), (501, 1, "user", long_text + "two.")]
-    clashing = {name: F.lit(name) for name in ("place", "signature", "audit", "digest", "first", "edit")}
+    clashing = {name: F.lit(name) for name in ("place", "signature", "audit", "digest", "first", "edit", "turns")}
     repairs = repair_conversations(frame(spark, rows, TURNS).repartition(3).withColumns(clashing))
     expected = {conv_id: plain_repair(turns) for conv_id, turns in by_conversation(rows).items()}
     assert_same_rows(repairs.report, [(conv_id, *figures) for conv_id, (figures, _) in expected.items()])
@@ -128,6 +130,19 @@ def test_odd_conversations_are_repaired_as_by_a_plain_search(spark, as_if_large,
     assert_same_rows(repairs.turns, turns)
     digests = [(conv_id, transcript_digest(own)) for conv_id, own in transcripts.items()]
     assert_same_rows(transcript_digests(repairs.turns), digests)
+    assert_same_rows(repairs.digests(), digests)
+
+
+def test_the_texts_of_short_conversations_are_shuffled_once(spark, as_if_large):
+    noise = F.concat(*[F.sha2(F.concat("id", F.lit(f" {part}")), 512) for part in range(16)], F.lit("."))
+    role = "if(id % 2 = 0, 'user', 'assistant') AS role"
+    turns = spark.range(4_000).withColumn("text", noise).selectExpr("id DIV 8 AS conv_id", "id AS turn", role, "text")
+    with measured(spark) as once:
+        turns.repartition("conv_id").write.format("noop").mode("append").save()
+    with measured(spark) as work:
+        repairs = repair_conversations(turns)
+        assert [len(rows.collect()) for rows in (repairs.report, repairs.turns, repairs.digests())] == [500, 4_000, 500]
+    assert work["bytes_shuffled"] < 1.1 * once["bytes_shuffled"]
 
 
 def test_the_turns_of_a_very_long_conversation_are_spread_over_tasks(spark, as_if_large):

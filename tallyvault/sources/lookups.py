@@ -3,11 +3,16 @@
 The table's files are sorted by the key and cut into small pages, whose least and greatest key Parquet records. Handed
 the keys themselves as a filter, the reader skips every row group and page that holds none. A key thus costs about one
 page in each of the table's folders, however large these are.
+
+Too many keys for that cost a scan of the table, but still no shuffle of it: they are broadcast, or a Bloom filter of
+them is. Only beyond some twelve million keys does the whole table go into the join.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyvault.operators.bloom import Sieve
+from tallyvault.operators.joins import try_broadcast
 from tallyvault.session import default_settings
 from tallyvault.sources.scratch import Scratch
 from tallyvault.sources.versioned import VersionedTable
@@ -16,6 +21,9 @@ from tallyvault.sources.versioned import VersionedTable
 MAX_KEYS = 16_384
 BYTES_PER_PAGE = 32 << 10
 
+# A table of fewer pages is sooner shuffled than the keys are measured.
+FEW_PAGES = 1_024
+
 # Spark tests a page against each key of a list only up to this length, and nests the tests that deep.
 KEYS_PER_LIST = 128
 _TEST_EACH_KEY = {"spark.sql.parquet.pushdown.inFilterThreshold": str(KEYS_PER_LIST)}
@@ -23,12 +31,25 @@ _TEST_EACH_KEY = {"spark.sql.parquet.pushdown.inFilterThreshold": str(KEYS_PER_L
 
 def rows_with_keys_of(table: VersionedTable, rows: DataFrame, scratch: Scratch) -> DataFrame:
     """The rows of `table` whose key, the text or integer column that it is sorted by, occurs in `rows`."""
-    stored, keys = table.read(), rows.select(table.sort_by).dropna().distinct()
-    limit = min(sum(table.folder_sizes()) // BYTES_PER_PAGE, MAX_KEYS)
+    stored, key, pages = table.read(), table.sort_by, sum(table.folder_sizes()) // BYTES_PER_PAGE
+    # Equal numbers of different widths have different hashes.
+    keys = rows.select(F.col(key).try_cast(stored.schema[key].dataType).alias(key)).dropna().distinct()
+    is_large, limit = pages >= FEW_PAGES, min(pages, MAX_KEYS)
+    if is_large:
+        keys = scratch.store(keys)
     if limit and len(few_keys := keys.limit(limit + 1).toArrow()[0]) <= limit:
         with default_settings(stored.sparkSession, _TEST_EACH_KEY):
-            return scratch.store(stored.where(_is_among(table.sort_by, sorted(few_keys.to_pylist()))))
-    return stored.join(keys, table.sort_by, "left_semi").select(*stored.columns)
+            return scratch.store(stored.where(_is_among(key, sorted(few_keys.to_pylist()))))
+    candidates, keys = _join_sides(stored, keys, key, scratch) if is_large else (stored, keys)
+    return candidates.join(keys, key, "left_semi").select(*stored.columns)
+
+
+def _join_sides(stored: DataFrame, keys: DataFrame, key: str, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The two sides, made such that their join leaves the rows of other keys where they lie."""
+    if (small := try_broadcast(keys)) is not None:
+        return stored, small
+    candidates, _ = Sieve(keys, key, scratch).split(stored, key)
+    return candidates, keys
 
 
 def _is_among(key: str, ascending: list[str] | list[int]) -> Column:

@@ -37,6 +37,19 @@ def test_a_lookup_equals_a_semi_join(spark, tmp_path, scratch, monkeypatch, max_
         assert_same_rows(found, [row for row in rows if row[1] is not None and row[1] in wanted])
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0], ids=["broadcast", "sieved"])
+def test_a_large_batch_does_not_shuffle_the_state(spark, tmp_path, scratch, as_if_large, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("tallyvault.sources.lookups.FEW_PAGES", 1)
+    monkeypatch.setattr("tallyvault.operators.joins.MAX_BROADCAST_BYTES", broadcast_bytes)
+    size, step = 1_000_000, 200
+    table = VersionedTable(Location(spark, str(tmp_path)), schema_of(bits=LongType(), key=LongType()), sort_by="key")
+    table.append(spark.range(size).selectExpr("-id AS bits", "id AS key"))
+    batch = spark.range(-step, size, step).selectExpr("int(id) AS key")
+    with measured(spark) as work:
+        assert_same_rows(rows_with_keys_of(table, batch, scratch), [(-key, key) for key in range(0, size, step)])
+    assert work["rows_shuffled"] < 5 * size / step
+
+
 def user_status(number: int, received_at: datetime) -> tuple:
     return number, received_at, uid(str(number)), received_at == FIRST, received_at.date()
 

@@ -3,7 +3,8 @@
 Both models grow with the corpus, so neither is broadcast or collected. Texts are packed into blocks of bounded size.
 Each block lists its distinct byte grams and words once, with their counts; Spark adds those up, builds the models and
 joins each block's list with them; and each block is scored with just its own part. However frequent a word is, it
-has one row per block.
+has one row per block. Blocks are dealt to the scoring tasks in turn, where a hash would give several to one task and
+none to the next.
 
 A text longer than a block makes a longer block and is scored whole. Other columns play no part, and an empty table
 gives an empty result.
@@ -20,7 +21,7 @@ import pyarrow as pa
 import zstandard
 from pandas import Index
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyvault.functions.aggregates import summed
@@ -28,6 +29,7 @@ from tallyvault.llm.context_tree import MAX_DEPTH, log10_probabilities
 from tallyvault.llm.documents import whole_text
 from tallyvault.llm.tasks import map_batches, pieces
 from tallyvault.llm.words import Words, utf8_of
+from tallyvault.session import shuffle_width
 from tallyvault.sources.scratch import Scratch
 
 BLOCK_BYTES = 32 << 20
@@ -57,8 +59,8 @@ def score_documents(docs: DataFrame, held_out: Column, depth: int = 4, block_byt
         raise ValueError(f"depth must be between 0 and {MAX_DEPTH}")
     scratch = Scratch(docs.sparkSession)
     rows = docs.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), whole_text().alias("text"))
-    page_columns = "block long, doc_ids array<long>, held_out array<boolean>, packed binary"
-    pages = scratch.store(map_batches(rows, partial(_pack, block_bytes=block_bytes), page_columns))
+    page_columns = "task int, block long, doc_ids array<long>, held_out array<boolean>, packed binary"
+    pages = _number_blocks(map_batches(rows, partial(_pack, block_bytes=block_bytes), page_columns), scratch)
     usage = scratch.store(map_batches(pages, partial(_tally, depth=depth), "block long, key long, count long"))
     counts = scratch.store(usage.groupBy("key").agg(*summed("count")))
 
@@ -66,11 +68,7 @@ def score_documents(docs: DataFrame, held_out: Column, depth: int = 4, block_byt
     grams = counts.where(F.col("key") >= 0).withColumnRenamed("key", "gram")
     model = log10_probabilities(grams, depth, scratch).union(words).toDF("key", "value")
     parts = usage.drop("count").join(scratch.store(model), "key")
-    scores = (
-        pages.groupBy("block")
-        .cogroup(parts.groupBy("block"))
-        .applyInArrow(lambda block, part: _score(block, part, depth), _SCORES)
-    )
+    scores = _dealt(pages).cogroup(_dealt(parts)).applyInArrow(lambda block, part: _score(block, part, depth), _SCORES)
 
     word_total, distinct_words = words.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     (ends,) = pages.agg(F.zeroifnull(F.sum(F.size(F.array_remove("held_out", True))))).first()
@@ -91,12 +89,13 @@ def score_documents(docs: DataFrame, held_out: Column, depth: int = 4, block_byt
 
 
 def _pack(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[dict]:
-    """Normalise and compress each piece of a partition into one page, and number the pages by block."""
-    first_block, packed_bytes = TaskContext.get().partitionId() << 32, 0
+    """Normalise and compress each piece of a partition into one page, and number the task's blocks from 0."""
+    task, packed_bytes = TaskContext.get().partitionId(), 0
     for piece in pieces(batches):
         text = b"\n".join(b" ".join(raw.lower().split()) for raw in utf8_of(piece["text"]))
         yield {
-            "block": [first_block + packed_bytes // block_bytes],
+            "task": [task],
+            "block": [packed_bytes // block_bytes],
             "doc_ids": [piece["doc_id"].to_pylist()],
             "held_out": [piece["held_out"].to_pylist()],
             "packed": [zstandard.compress(text, 1)],
@@ -104,6 +103,22 @@ def _pack(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[dict]
         packed_bytes += len(text) + 1
 
 
+def _number_blocks(pages: DataFrame, scratch: Scratch) -> DataFrame:
+    """Store the pages, and let the block numbers of each task go on from those of the task before."""
+    stored = scratch.store(pages)
+    # One row per task.
+    sizes = stored.groupBy("task").agg((F.max("block") + 1).alias("blocks"))
+    before = F.sum("blocks").over(Window.orderBy("task")) - F.col("blocks")
+    offsets = F.broadcast(scratch.store(sizes.select("task", before.alias("before"))))
+    return stored.join(offsets, "task").withColumn("block", F.col("before") + F.col("block")).drop("task", "before")
+
+
+def _dealt(rows: DataFrame) -> GroupedData:
+    width = shuffle_width(rows.sparkSession)
+    lanes = rows.withColumn("lane", (F.col("block") % width).cast("int"))
+    return lanes.repartitionById(width, "lane").groupBy("lane", "block")
+
+
 def _keys_of(page: dict, depth: int) -> tuple[Words, np.ndarray, np.ndarray]:
     """A page's texts, the key of each word, and the gram of each byte."""
     texts = Words(pa.array(zstandard.decompress(page["packed"]).split(b"\n"), pa.large_binary()))

@@ -12,6 +12,7 @@ from tallyvault.llm import jobs
 from tallyvault.llm.context_tree import log10_probabilities
 from tallyvault.llm.language_model import score_documents
 from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.support import settings
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -78,6 +79,13 @@ def test_the_chances_of_all_bytes_add_up_to_one_in_seen_and_unseen_contexts(spar
     assert [total for _, total in totals.collect()] == pytest.approx([1.0] * 3)
 
 
+def test_every_scoring_task_gets_the_same_number_of_blocks(spark):
+    docs = spark.range(0, 160, numPartitions=16).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        scored = score_documents(docs, F.lit(False), depth=1)
+        assert [size for _, size in scored.groupBy(F.spark_partition_id()).count().collect()] == [20] * 8
+
+
 def test_without_training_every_byte_costs_eight_bits(spark):
     (row,) = score_documents(documents(spark, [(1, "Some  text")]), F.lit(True), depth=1).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.n_bytes) == (3, 0, 0, 10)

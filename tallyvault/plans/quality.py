@@ -160,8 +160,8 @@ def table_schema_gate(
     """Check every file of a transaction table against its declared schema, and show which dates can be trusted.
 
     Stores `files_with_wrong_schema`, each with its path, column and verdict, and `schema_verdicts`, with the rows of
-    each date and, if all its files pass, their unblocked amount. Rows whose date cannot be read count as undated.
-    With `enforce`, a refused file fails the job and nothing is stored.
+    each date and, if all its files pass, their unblocked amount. Rows whose date cannot be read count as undated, as do
+    those of a file that lies where no scan looks. With `enforce`, a refused file fails the job and nothing is stored.
     """
     if table not in TRANSACTION_TABLES:
         raise JobError(f"choose a table from {', '.join(TRANSACTION_TABLES)}")

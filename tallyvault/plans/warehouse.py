@@ -105,8 +105,8 @@ def run_job_on_named_tables(
 
     The reports take a table of transactions and one of users, `trailing_count` one of transactions, and
     `compact_history` one of agreements. Any name may begin with a database and a dot. Columns are found by name, and
-    a missing table or column fails the run before anything is written. An `output_table` that exists is left as it is.
-    Returns its rows and control total as read back.
+    a missing table or column fails the run before anything is written, also if just one Parquet file lacks it. An
+    `output_table` that exists is left as it is. Returns its rows and control total as read back.
     """
     if job_name not in TABLE_JOBS:
         raise JobError(f"choose a job from {', '.join(TABLE_JOBS)}")

@@ -12,12 +12,16 @@ from pyspark.sql.types import DataType, IntegralType, StructType
 
 from tallyvault.errors import SchemaError
 from tallyvault.sources.files import Location
+from tallyvault.sources.footers import DeclaredTable
 from tallyvault.sources.scratch import releasing_scratch
 from tallyvault.sources.tables import is_published, publishing
 
 # The file in a bucketed table's folder from which any catalog can learn its layout again.
 LAYOUT_FILE = "_layout.json"
 
+# In a column's metadata: the value that Spark gives it in the files that lack it.
+_DEFAULT = "EXISTS_DEFAULT"
+
 
 @dataclass(frozen=True)
 class Buckets:
@@ -72,7 +76,8 @@ class CatalogTable:
         """Just the `declared` columns, and `partition` if the table is partitioned by it.
 
         They are found by name, in any case. Raises a `SchemaError` for those that are missing or of another type;
-        integers may have any width.
+        integers may have any width. In a Parquet table, so does any one file that lacks a column without a default.
+        A view, or a table of another format, is taken as the catalog describes it.
         """
         rows = self.read()
         stored, problems = {field.name.lower(): field.dataType for field in rows.schema}, []
@@ -84,8 +89,9 @@ class CatalogTable:
                 problems.append(f"{self.name}.{field.name} should be {wanted} but is {found}")
         if problems:
             raise SchemaError("; ".join(problems))
-        columns = self._spark.catalog.listColumns(self._quoted) if partition in stored else []
-        return rows.select(*declared.names, *[own.name for own in columns if own.isPartition and own.name == partition])
+        partitions = [own.name.lower() for own in self._spark.catalog.listColumns(self._quoted) if own.isPartition]
+        self._check_files(rows, set(declared.names).difference(partitions))
+        return rows.select(*declared.names, *[name for name in partitions if name == partition])
 
     def create(self, build: Callable[[], DataFrame]) -> None:
         """Create the table from `build()`. The catalog manages its files, so they go with it if it is dropped."""
@@ -106,6 +112,12 @@ class CatalogTable:
             self._register(draft, folder)
             self._take_over(draft)
 
+    def _check_files(self, rows: DataFrame, names: set[str]) -> None:
+        details = {row[0]: row[1] for row in self._spark.sql(f"DESCRIBE TABLE EXTENDED {self._quoted}").collect()}
+        if details.get("Provider", "").lower() == "parquet":
+            needed = [own for own in rows.schema if own.name.lower() in names and _DEFAULT not in own.metadata]
+            DeclaredTable(Location(self._spark, details["Location"]), StructType(needed), self.name, rows).check()
+
     def _write(self, rows: DataFrame, folder: Location, buckets: Buckets | None) -> None:
         if buckets is None:
             rows.write.parquet(str(folder))

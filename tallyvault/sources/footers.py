@@ -4,6 +4,9 @@ Spark fills a column that a file lacks with nulls, so one such file silently cha
 by its own footer. It passes if it has every declared column, in any case and order, with the declared type. Further
 columns mean nothing, a column of nulls is not missing, and a folder `column=value` above the file supplies that column.
 
+Spark also leaves out, without a word, files in a plain subfolder of a table and files beside its partition folders. Any
+of these that has rows is refused as misplaced. A folder whose name begins with `_` or `.` is no part of the table.
+
 The footers of a few files are read on the spot. Those of more are read by the executors, a few kilobytes of each file.
 Only files on a file system that PyArrow cannot open there are left to the session's own process.
 """
@@ -18,7 +21,7 @@ from urllib.parse import quote, unquote, urlsplit
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
-from pyspark.errors import AnalysisException, PySparkTypeError
+from pyspark.errors import AnalysisException, PySparkTypeError, SparkRuntimeException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
@@ -28,11 +31,12 @@ from tallyvault.errors import SchemaError
 from tallyvault.operators.joins import stack
 from tallyvault.schemas import schema_of
 from tallyvault.sources.files import Location
-from tallyvault.sources.listing import few_files, file_path, listed_files
+from tallyvault.sources.listing import few_files, file_path, listed_files, path_below
 from tallyvault.sources.scratch import Scratch
 from tallyvault.sources.shipping import ship_package
 
-PASSED, MISSING_COLUMN, WRONG_TYPE, UNREADABLE = "passed", "missing_column", "wrong_type", "unreadable"
+PASSED, MISSING_COLUMN, WRONG_TYPE = "passed", "missing_column", "wrong_type"
+UNREADABLE, MISPLACED = "unreadable", "misplaced"
 
 # `column_name` is the first of the `unusable_columns`, and `problem` describes all of them.
 FILE_VERDICTS = schema_of(
@@ -54,15 +58,21 @@ _MAGIC = b"PAR1"
 
 
 class DeclaredTable:
-    """The Parquet file or folder at `location`, which should have `schema`. Messages call it `name`."""
-
-    def __init__(self, location: Location, schema: StructType, name: str):
-        self._location = location
-        self._rule = _Rule(name, {field.name: field.dataType.simpleString() for field in schema}, location.depth)
-        try:
-            self._scan = location.spark.read.schema(schema).parquet(str(location))
-        except AnalysisException as error:
-            raise SchemaError(f"{name} cannot be read ({error.getCondition()})") from error
+    """The Parquet file or folder at `location`, which should have `schema`. Messages call it `name`.
+
+    A table of the catalog brings its `catalog_scan`. The catalog then says which files belong to it, and only missing
+    columns are refused, as Spark widens the types that it can and fails on the others.
+    """
+
+    def __init__(self, location: Location, schema: StructType, name: str, catalog_scan: DataFrame | None = None):
+        types = {field.name: field.dataType.simpleString() for field in schema}
+        self._location, self._rule = location, _Rule(name, types, location.depth, exact_types=catalog_scan is None)
+        self._scan, self._deep_scan = catalog_scan, None
+        if catalog_scan is None:
+            load = partial(_load, location, schema, name)
+            # Listed first, so that a file that arrives meanwhile is not taken for one that the scan leaves out.
+            self._deep_scan = load(recursiveFileLookup=True) if location.is_folder() else None
+            self._scan = load()
 
     def read(self) -> DataFrame:
         """All rows, from the very files that have been checked. Raises a `SchemaError` if any of them is refused."""
@@ -71,39 +81,60 @@ class DeclaredTable:
 
     def check(self, passed: "DeclaredTable | None" = None) -> None:
         """Raise a `SchemaError` if a file is refused. Those of an earlier listing that has `passed` may be skipped."""
-        paths = few_files(self._scan, FEW_FILES)
-        if paths is None:
+        few = self._few_files()
+        if few is None:
             with Scratch(self._location.spark) as scratch:
-                files = listed_files(self._scan)
-                new = files if passed is None else files.join(listed_files(passed._scan), "file_path", "left_anti")
+                files = self._files()
+                new = files if passed is None else files.join(passed._files(), files.columns, "left_anti")
                 enforce(self._judge_on_executors(new, scratch))
-        elif refused := [file for file in map(self._judge_here, sorted(paths)) if file["verdict"] != PASSED]:
+        elif refused := [file for file in map(self._judge_here, few) if file["verdict"] != PASSED]:
             raise _refusal(refused[0], len(refused))
 
     def verdicts(self, scratch: Scratch) -> DataFrame:
         """The `FILE_VERDICTS`, one row for each file."""
-        if (paths := few_files(self._scan, FEW_FILES)) is not None:
-            return self._table_of(map(self._judge_here, paths))
-        return self._judge_on_executors(listed_files(self._scan), scratch)
+        if (few := self._few_files()) is not None:
+            return self._table_of(map(self._judge_here, few))
+        return self._judge_on_executors(self._files(), scratch)
 
     def read_unchecked(self) -> DataFrame:
         """All rows, each with its `file_path`. Filter them by `is_from`, so that no unfit file is opened."""
         return self._scan.select(file_path(), *self._rule.declared)
 
+    def _files(self) -> DataFrame:
+        """The `file_path` of each file, and whether it `is_scanned`. A file beside partitions is listed, but is not."""
+        scanned = listed_files(self._scan).withColumn("is_scanned", F.lit(True))
+        if self._deep_scan is None:
+            return scanned
+        left_out = listed_files(self._deep_scan).join(scanned, "file_path", "left_anti")
+        in_partition = path_below(self._location).rlike("=.*/")
+        if not scanned.where(in_partition).isEmpty():
+            scanned = scanned.withColumn("is_scanned", in_partition)
+        return scanned.union(left_out.withColumn("is_scanned", F.lit(False)))
+
+    def _few_files(self) -> list[dict] | None:
+        """The same as a list in order of the paths, or None if they are many."""
+        scanned = few_files(self._scan, FEW_FILES)
+        below = [] if self._deep_scan is None else few_files(self._deep_scan, FEW_FILES)
+        if scanned is None or below is None:
+            return None
+        in_partitions = [path for path in scanned if below and self._rule.columns_of_folders(path)]
+        read = in_partitions or scanned
+        return [{"file_path": path, "is_scanned": path in read} for path in sorted({*scanned, *below})]
+
     def _judge_on_executors(self, files: DataFrame, scratch: Scratch) -> DataFrame:
         ship_package(self._location.spark)
         judge = partial(_judge_in_task, rule=self._rule, root=quote(self._location.qualified, safe="/:@"))
         judged = scratch.store(files.mapInArrow(judge, FILE_VERDICTS))
         parts, unreached = [judged.dropna(subset="verdict")], judged.where(F.isnull("verdict"))
         if not unreached.isEmpty():
-            waiting = (row.file_path for row in unreached.toLocalIterator())
+            waiting = files.join(unreached, "file_path", "left_semi").toLocalIterator()
             with ThreadPoolExecutor(PARALLEL_READS) as readers:
-                while paths := list(islice(waiting, FILES_AT_A_TIME)):
-                    parts.append(scratch.store(self._table_of(readers.map(self._judge_here, paths))))
+                while some := list(islice(waiting, FILES_AT_A_TIME)):
+                    parts.append(scratch.store(self._table_of(readers.map(self._judge_here, some))))
         return stack(parts)
 
-    def _judge_here(self, uri: str) -> dict:
-        return self._rule.judge(uri, Location(self._location.spark, unquote(uri)).read_tail)
+    def _judge_here(self, listed: Mapping) -> dict:
+        return self._rule.judge(listed, Location(self._location.spark, unquote(listed["file_path"])).read_tail)
 
     def _table_of(self, files: Iterable[dict]) -> DataFrame:
         table = pa.Table.from_pylist(list(files), to_arrow_schema(FILE_VERDICTS))
@@ -121,6 +152,17 @@ def enforce(verdicts: DataFrame) -> None:
         raise _refusal(first, count)
 
 
+def _load(location: Location, schema: StructType, name: str, **options: bool) -> DataFrame:
+    try:
+        return location.spark.read.schema(schema).options(**options).parquet(str(location))
+    except AnalysisException as error:
+        raise SchemaError(f"{name} cannot be read ({error.getCondition()})") from error
+    except SparkRuntimeException as error:
+        if not (error.getCondition() or "").startswith("CONFLICTING_"):
+            raise
+        raise SchemaError(f"the folders of {name} do not agree: {error}") from error
+
+
 def _refusal(first: Mapping, count: int) -> SchemaError:
     others = f" ({count} files are refused in all)" if count > 1 else ""
     return SchemaError(f"{first['problem']} in {unquote(first['file_path'])}{others}")
@@ -133,29 +175,40 @@ class _Rule:
     table: str
     declared: dict[str, str]
     depth: int
+    exact_types: bool
 
     def names_below(self, uri: str) -> list[str]:
         return unquote(urlsplit(uri).path).split("/")[self.depth + 1 :]
 
-    def judge(self, uri: str, read_tail: Callable[[int], bytes]) -> dict:
-        """The row of `FILE_VERDICTS` for a file whose last bytes `read_tail` gives."""
+    def columns_of_folders(self, uri: str) -> set[str]:
+        return {name.partition("=")[0].lower() for name in self.names_below(uri)[:-1] if "=" in name}
+
+    def judge(self, listed: Mapping, read_tail: Callable[[int], bytes]) -> dict:
+        """The row of `FILE_VERDICTS` for a `listed` file whose last bytes `read_tail` gives."""
+        uri = listed["file_path"]
         file = {"file_path": uri, "verdict": PASSED, "unusable_columns": [], "row_count": 0}
         # Spark takes no rows from summary files and from those without a byte.
         if uri.rpartition("/")[2].startswith("_") or not (end := read_tail(8)):
             return file
         footer = _parse(read_tail(int.from_bytes(end[:4], "little") + 8) if end[4:] == _MAGIC else b"")
+        lost = file | {"unusable_columns": list(self.declared)}
+        if not listed["is_scanned"]:
+            refusal = {"verdict": MISPLACED, "problem": f"{self.table} has rows where no scan of it looks"}
+            return lost | refusal | {"row_count": footer.num_rows} if footer and footer.num_rows else file
         if footer is None:
-            refusal = {"verdict": UNREADABLE, "problem": f"{self.table} has no Parquet footer", "row_count": None}
-            return file | refusal | {"unusable_columns": list(self.declared)}
+            return lost | {"verdict": UNREADABLE, "problem": f"{self.table} has no Parquet footer", "row_count": None}
         file["row_count"], stored = footer.num_rows, _column_types(footer)
-        supplied = {name.partition("=")[0].lower() for name in self.names_below(uri)[:-1] if "=" in name}
+        supplied = self.columns_of_folders(uri)
         found = {name: stored.get(name.lower()) for name in self.declared if name.lower() not in supplied}
-        if unusable := [name for name, kind in found.items() if kind != self.declared[name]]:
+        if unusable := [name for name, kind in found.items() if not self._fits(name, kind)]:
             problem = ", ".join(self._problem(name, found[name]) for name in unusable)
             file |= {"unusable_columns": unusable, "column_name": unusable[0], "problem": problem}
             file["verdict"] = WRONG_TYPE if found[unusable[0]] else MISSING_COLUMN
         return file
 
+    def _fits(self, column: str, found: str | None) -> bool:
+        return found == self.declared[column] if self.exact_types else found is not None
+
     def _problem(self, column: str, found: str | None) -> str:
         return f"{self.table}.{column} should be {self.declared[column]} but is {found or 'missing'}"
 
@@ -179,25 +232,26 @@ def _column_types(footer: pq.FileMetaData) -> dict[str, str]:
 
 
 def _judge_in_task(batches: Iterator[pa.RecordBatch], rule: _Rule, root: str) -> Iterator[pa.RecordBatch]:
-    """A file that cannot be opened here gets no verdict. After the first such, no other is tried."""
+    """A file outside `root` gets no verdict. Nor does one that cannot be opened here, and then no other is tried."""
     try:
         file_system, root_path = FileSystem.from_uri(root)
     except (pa.ArrowException, OSError):
         file_system = None
     is_reachable = file_system is not None
 
-    def judge(uri: str) -> dict:
+    def judge(listed: dict) -> dict:
         nonlocal is_reachable
-        if is_reachable:
+        uri = listed["file_path"]
+        if is_reachable and unquote(f"{uri}/").startswith(unquote(f"{root}/")):
             try:
                 with file_system.open_input_file("/".join([root_path, *rule.names_below(uri)])) as file:
                     size = file.size()
-                    return rule.judge(uri, lambda count: file.read_at(min(count, size), max(size - count, 0)))
+                    return rule.judge(listed, lambda count: file.read_at(min(count, size), max(size - count, 0)))
             except OSError:
                 is_reachable = False
         return {"file_path": uri}
 
     with ThreadPoolExecutor(PARALLEL_READS) as readers:
         for batch in batches:
-            files = list(readers.map(judge, batch["file_path"].to_pylist()))
+            files = list(readers.map(judge, batch.to_pylist()))
             yield pa.RecordBatch.from_pylist(files, to_arrow_schema(FILE_VERDICTS))

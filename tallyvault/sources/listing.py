@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyvault.sources.files import java_class
+from tallyvault.sources.files import Location, java_class
 
 
 def file_path() -> Column:
@@ -11,6 +11,11 @@ def file_path() -> Column:
     return F.col("_metadata.file_path").alias("file_path")
 
 
+def path_below(base: Location) -> Column:
+    """What follows the folder `base` in `file_path`, still escaped as in a URI."""
+    return F.regexp_replace("file_path", rf"\A[^/]*(?://[^/]*+)?+(?:/[^/]*){{{base.depth}}}/", "")
+
+
 def listed_files(scan: DataFrame) -> DataFrame:
     """The `file_path` of every file of `scan`, also of those that give no row."""
     spark, paths = scan.sparkSession, scan._jdf.inputFiles()

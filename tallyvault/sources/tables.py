@@ -27,8 +27,8 @@ def declared_table(spark: SparkSession, data_dir: str, name: str) -> DeclaredTab
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, which is one Parquet file or a folder of them, with its declared schema.
 
-    Raises a `SchemaError` if any file lacks a declared column or has it with another type. A folder that has no files
-    yet passes.
+    Raises a `SchemaError` if any file lacks a declared column, has it with another type, or lies where Spark would
+    leave it out. A folder that has no files yet passes.
     """
     return declared_table(spark, data_dir, name).read()
 

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tallyvault.functions.aggregates import summed
 from tallyvault.operators.ordering import ROW_INDEX_BITS
 from tallyvault.sources.files import Location
-from tallyvault.sources.listing import file_path, is_from, listed_files
+from tallyvault.sources.listing import file_path, is_from, listed_files, path_below
 
 SPLIT = ["file_path", "split_start"]
 PLACE = [*SPLIT, "line_in_split"]
@@ -59,9 +59,8 @@ class TextFiles:
 
     def file_name(self) -> Column:
         """The name, from the base folder on, of the file at `file_path`, or of the file that it is a piece of."""
-        below_base = F.regexp_replace("file_path", rf"\A[^/]*(?://[^/]*+)?+(?:/[^/]*){{{self.base.depth}}}/", "")
         of_piece = _unescaped(_unescaped(F.nullif(_piece_says(1), F.lit(""))))
-        return F.coalesce(of_piece, _unescaped(below_base))
+        return F.coalesce(of_piece, _unescaped(path_below(self.base)))
 
     def numbered(self, placed: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
         """`file_name` and `line_no` in the stead of `PLACE`. Lines beyond a first split need `split_offsets`."""

@@ -105,6 +105,45 @@ def test_a_folder_supplies_a_column_only_from_within_the_table(spark, tmp_path,
     assert read_table(spark, str(tmp_path), "bank_transactions").where("NOT is_blocked").count() == 2
 
 
+def lay_out(folder: Path, files: dict[str, pa.Table | bytes]) -> str:
+    data_dir = deliver(folder, [])
+    for name, content in files.items():
+        path = Path(data_dir, "bank_transactions.parquet", name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content) if isinstance(content, bytes) else pq.write_table(content, path)
+    return data_dir
+
+
+@pytest.mark.parametrize(
+    "names, message",
+    [
+        (["a.parquet", "late/b.parquet"], "where no scan of it looks in .*/late/b.parquet$"),
+        (["2023/a.parquet", "2024/b.parquet"], r"/2023/a.parquet \(2 files are refused in all\)"),
+        (["a.parquet", "batch=1/b.parquet"], "where no scan of it looks in .*transactions.parquet/a.parquet$"),
+        (["batch=1/a.parquet", "late/b.parquet"], "(?s)folders of bank_transactions do not agree.*/late"),
+    ],
+    ids=["in_a_subfolder", "only_in_subfolders", "beside_partitions", "in_a_folder_beside_partitions"],
+)
+def test_rows_that_a_scan_would_leave_out_fail_the_job(spark, tmp_path, either_way, names, message):
+    data_dir = lay_out(tmp_path, dict.fromkeys(names, rows_on(1)))
+    with pytest.raises(SchemaError, match=message):
+        category_report(spark, data_dir, str(tmp_path / "out"))
+    with pytest.raises(SchemaError, match=message):
+        Landing(spark, data_dir, 1).watch("bank_transactions")
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_misplaced_file_is_reported_and_one_without_rows_or_in_a_hidden_folder_is_not(spark, tmp_path, either_way):
+    harmless = {"notes/a.txt": b"a note", "late/none.parquet": rows_on(3).slice(0, 0), "_old/b.parquet": rows_on(4)}
+    data_dir = lay_out(tmp_path, {"a.parquet": rows_on(1), "late/b.parquet": rows_on(2).slice(1), **harmless})
+    assert_same_rows(
+        table_schema_gate(spark, data_dir, str(tmp_path / "out")),
+        [(day("2024-01-01"), "passed", None, 3, 20), (None, "misplaced", None, 2, None)],
+    )
+    (refused,) = spark.read.parquet(f"{tmp_path}/out/files_with_wrong_schema").collect()
+    assert refused.file_path.endswith("/late/b.parquet")
+
+
 def test_a_timestamp_with_a_zone_is_not_one_without(spark, small_dir, tmp_path, scratch):
     feed = read_table(spark, small_dir, "user_feed")
     feed.withColumn("received_at", feed.received_at.cast("timestamp")).write.parquet(f"{tmp_path}/feed")

@@ -3,15 +3,17 @@
 import re
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallyvault import cli
-from tallyvault.errors import JobError
+from tallyvault.errors import JobError, SchemaError
 from tallyvault.operators import colocated, report
 from tallyvault.plans import features_sql, history_sql, report_sql
 from tallyvault.plans.warehouse import build_warehouse, run_job_on_named_tables
 from tallyvault.plans.warehouse_sql import WAREHOUSE_TOTALS
+from tallyvault.schemas import AMOUNT, CATEGORY, TRANSACTIONS
 from tallyvault.sources.catalog import Buckets, CatalogTable
 from tallyvault.sources.tables import read_table
 from tests.support import SimulatedStop, assert_matches_sql, measured, plan_of, rows_of, run_with_stops
@@ -129,6 +131,37 @@ def test_a_run_that_fails_or_stops_leaves_no_table(spark, database, named, monke
     assert tables_in(spark, database) == ["payments", "people", "retyped"]
 
 
+@pytest.mark.parametrize("few_files", [32, 0], ids=["on_the_spot", "on_executors"])
+@pytest.mark.parametrize("place", ["loads/batch=2", "elsewhere/batch=1"])
+def test_one_file_without_a_column_fails_the_jobs_that_need_it(
+    spark, small_dir, database, named, tmp_path, monkeypatch, few_files, place
+):
+    monkeypatch.setattr("tallyvault.sources.footers.FEW_FILES", few_files)
+    base, rows = tmp_path / "é 1+1", pq.read_table(f"{small_dir}/bank_transactions.parquet")
+    layout = f"({TRANSACTIONS.toDDL()}, batch int) USING parquet PARTITIONED BY (batch)"
+    spark.sql(f"CREATE TABLE {database}.loads {layout} LOCATION '{base}/loads'")
+    # The file without the flag is made up for the test.
+    for batch, folder, content in [(1, "loads/batch=1", rows), (2, place, rows.drop_columns("is_blocked"))]:
+        spark.sql(f"ALTER TABLE {database}.loads ADD PARTITION (batch = {batch}) LOCATION '{base / folder}'")
+        pq.write_table(content, base / folder / "part.parquet")
+    with pytest.raises(SchemaError, match=f"loads.is_blocked should be boolean but is missing in .*{place}/part"):
+        named("category_report", ["loads", "people"])
+    assert tables_in(spark, database) == ["loads", "payments", "people"]
+    assert named("trailing_count", ["loads"]).first().row_count > 0
+
+
+def test_columns_that_the_catalog_supplies_or_widens_are_not_missing(spark, small_dir, database, named, tmp_path):
+    rows = read_table(spark, small_dir, "bank_transactions").where("NOT is_blocked").drop("is_blocked")
+    rows.write.partitionBy(CATEGORY).parquet(f"{tmp_path}/old")
+    layout = f"(user_id string, {AMOUNT} bigint, {CATEGORY} int) USING parquet PARTITIONED BY ({CATEGORY})"
+    spark.sql(f"CREATE TABLE {database}.old {layout} LOCATION '{tmp_path}/old'")
+    spark.sql(f"ALTER TABLE {database}.old ADD COLUMN is_blocked boolean DEFAULT false")
+    spark.catalog.recoverPartitions(f"{database}.old")
+    spark.sql(f"CREATE VIEW {database}.members AS SELECT * FROM {database}.people")
+    named("category_report", ["old", "members"])
+    assert_matches_sql(spark.table(f"{database}.output"), report_sql.CATEGORY_REPORT, small_dir)
+
+
 def test_the_command_line_takes_names_with_and_without_a_database(spark, small_dir, database, named, capsys):
     options = f"--job-name trailing_count --input-tables {database}.payments --output-table of_{database}"
     assert cli.main(["run_job_on_named_tables", *options.split()]) == 0

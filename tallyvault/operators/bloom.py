@@ -21,6 +21,7 @@ WORDS_PER_FILE = 1 << 24
 # Bounds a `Sieve`, which is broadcast. With more keys in a word than this, too many others would pass.
 MAX_SIEVE_WORDS = 1 << 20
 MAX_KEYS_PER_WORD = 12
+MAX_SIEVE_KEYS = MAX_SIEVE_WORDS * MAX_KEYS_PER_WORD
 
 
 def store_filter(target: Location, keys: DataFrame, key: str) -> DataFrame:

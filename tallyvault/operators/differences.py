@@ -7,6 +7,11 @@ bucket. Where all sums are 0 the tables agree, but for a chance of about 2^-64.
 Where just one row of a bucket differs, the sums are multiples of that row's own, and so reveal its hash (as in an
 invertible Bloom filter; Eppstein, Goodrich, Uyeda and Varghese, 2011). A second scan takes only that row from such a
 bucket, however large the tables are, and all rows from a bucket with several differences. It compares them exactly.
+
+Thousands of scattered differences reach every bucket. The sums tell how many they are, as a sum of n random numbers
+grows like the root of n (Alon, Matias and Szegedy, 1996). If they are few beside the rows of their buckets, a scan in
+between shuffles just the hashes of these rows, and a Bloom filter of those that do not cancel picks the rows to
+compare. Two differing rows with the same hash can then hide each other: among a million, with a chance of 10^-8.
 """
 
 from functools import reduce
@@ -15,6 +20,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyvault.operators.bloom import MAX_SIEVE_KEYS, Sieve
 from tallyvault.operators.joins import unused_name
 from tallyvault.sources.scratch import Scratch
 
@@ -22,6 +28,10 @@ from tallyvault.sources.scratch import Scratch
 BUCKETS = 2_048
 REGIONS = 512
 
+# A scan of hashes pays if it keeps this many rows out of the comparison, and this share of all rows.
+MIN_ROWS_SPARED = 4_000_000
+MIN_SHARE_SPARED = 0.75
+
 
 def _hash_of(names: list[str]) -> Column:
     # Spark's hash skips nulls, and would take (null, 1) for (1, null).
@@ -36,8 +46,11 @@ def _terms(row_hash: Column) -> dict[str, Column]:
     return terms
 
 
-def _unequal_buckets(hashes: DataFrame) -> DataFrame:
-    """Each `bucket` in which the tables differ, with the hash of its `only` differing row, or null for several."""
+def _describe_buckets(hashes: DataFrame) -> DataFrame:
+    """Each `bucket` with its `rows`, whether the tables `differ` there, and an estimate of the `differences`.
+
+    If just one row differs, `only` is its hash.
+    """
     signed = [F.try_sum(F.col("sign") * term).alias(name) for name, term in _terms(F.col("hash")).items()]
     high, low = (F.expr(f"{name} div nullif(copies, 0)") for name in ("hash_high", "hash_low"))
     guess = F.shiftleft(high, 32).bitwiseOR(low.bitwiseAND(0xFFFFFFFF))
@@ -45,8 +58,23 @@ def _unequal_buckets(hashes: DataFrame) -> DataFrame:
     # A sum that overflows is null, and leaves its whole bucket to the exact comparison.
     agrees = reduce(and_, [F.col(name).eqNullSafe(0) for name in terms])
     fits_guess = reduce(and_, [F.col(name) == F.try_multiply("copies", term) for name, term in terms.items()])
-    unequal = hashes.groupBy("bucket").agg(*signed).where(~agrees).withColumn("guess", guess)
-    return unequal.select("bucket", F.when(fits_guess, F.col("guess")).alias("only"))
+    # Half a checksum has the variance 2^64 / 12.
+    estimate = (F.pow("checksum_high", 2) + F.pow("checksum_low", 2)) * (6 / 2**64)
+    sums = hashes.groupBy("bucket").agg(F.count("*").alias("rows"), *signed).withColumn("guess", guess)
+    return sums.select(
+        "bucket",
+        "rows",
+        (~agrees).alias("differ"),
+        F.least(estimate, "rows").alias("differences"),
+        F.when(fits_guess, F.col("guess")).alias("only"),
+    )
+
+
+def _is_worth_sieving(buckets: DataFrame) -> bool:
+    spared = F.when(F.col("differ") & F.isnull("only"), F.col("rows") - F.col("differences"))
+    totals = [F.zeroifnull(F.sum(column)) for column in ("rows", "differences", spared)]
+    n_rows, n_differences, n_spared = buckets.agg(*totals).first()
+    return n_differences <= MAX_SIEVE_KEYS and n_spared >= max(MIN_ROWS_SPARED, MIN_SHARE_SPARED * n_rows)
 
 
 def unequal_copies(
@@ -55,7 +83,7 @@ def unequal_copies(
     """The rows that the two tables hold a different number of times, with both numbers. Null equals null.
 
     If differences gather at few values of a column, as they do at recent dates, name it as `clustered_by`. However
-    many there are, they then leave the buckets of the other values equal. Both tables are read twice.
+    many there are, they then leave the buckets of the other values equal. Both tables are read two or three times.
     """
     own_names = ("sign", "hash", "bucket", "unequal_bucket", "only")
     sign, row_hash, bucket, unequal_bucket, only = (unused_name(left, name) for name in own_names)
@@ -66,12 +94,16 @@ def unequal_copies(
         .withColumn(row_hash, _hash_of(left.columns))
         .withColumn(bucket, (region * BUCKETS + F.pmod(row_hash, F.lit(BUCKETS))).cast("int"))
     )
-    unequal = _unequal_buckets(sides.select(bucket, sign, row_hash).toDF("bucket", "sign", "hash"))
-    unequal = F.broadcast(Scratch(left.sparkSession).store(unequal).toDF(unequal_bucket, only))
+    scratch = Scratch(left.sparkSession)
+    buckets = scratch.store(_describe_buckets(sides.select(bucket, sign, row_hash).toDF("bucket", "sign", "hash")))
+    unequal = F.broadcast(buckets.where("differ").select("bucket", "only").toDF(unequal_bucket, only))
     may_differ = (F.col(bucket) == F.col(unequal_bucket)) & (F.isnull(only) | (F.col(only) == F.col(row_hash)))
+    suspects = sides.join(unequal, may_differ, "left_semi")
+    if _is_worth_sieving(buckets):
+        uncancelled = suspects.groupBy(row_hash).agg(F.sum(sign).alias(sign)).where(F.col(sign) != 0).select(row_hash)
+        suspects, _ = Sieve(scratch.store(uncancelled), row_hash, scratch).split(suspects, row_hash)
     return (
-        sides.join(unequal, may_differ, "left_semi")
-        .groupBy(*left.columns)
+        suspects.groupBy(*left.columns)
         .agg(F.count_if(F.col(sign) > 0).alias(left_count), F.count_if(F.col(sign) < 0).alias(right_count))
         .where(F.col(left_count) != F.col(right_count))
     )

@@ -16,11 +16,13 @@ NUMBERS = st.sampled_from([None, 0, 1])
 TABLES = st.lists(st.tuples(NUMBERS, NUMBERS, st.sampled_from([None, "", "a"])), max_size=30)
 
 
+@pytest.mark.parametrize("sieved", [False, True])
 @given(left=TABLES, right=TABLES, buckets=st.sampled_from([1, BUCKETS]), clustered_by=st.sampled_from([None, "sign"]))
 @example(left=[(None, 1, "a")], right=[(1, None, "a")], buckets=1, clustered_by=None)
 @example(left=[(0, 0, "")] * 2, right=[(1, 1, "")] * 2, buckets=1, clustered_by=None)
-def test_every_row_with_unequal_numbers_of_copies_is_found(spark, left, right, buckets, clustered_by):
+def test_every_row_with_unequal_numbers_of_copies_is_found(spark, sieved, left, right, buckets, clustered_by):
     with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("tallyvault.operators.differences._is_worth_sieving", lambda _: sieved)
         patch.setattr("tallyvault.operators.differences.BUCKETS", buckets)
         found = unequal_copies(frame(spark, left, SCHEMA), frame(spark, right, SCHEMA), "old", "new", clustered_by)
     old, new = Counter(left), Counter(right)
@@ -61,6 +63,25 @@ def test_scattered_differences_cost_only_the_buckets_that_hold_several(spark):
     assert work["rows_shuffled"] < 2 * size * (lost / BUCKETS) ** 2
 
 
+def test_differences_in_every_bucket_cost_the_hashes_of_the_rows_but_not_the_rows(spark, monkeypatch):
+    def compare(min_rows_spared: int) -> int:
+        monkeypatch.setattr("tallyvault.operators.differences.MIN_ROWS_SPARED", min_rows_spared)
+        with measured(spark) as work:
+            found = unequal_copies(left, left.where("id % 20 != 0"), "old", "new").drop("text")
+            assert_same_rows(found, [(number, 1, 0) for number in range(0, size, 20)])
+        return work["bytes_shuffled"]
+
+    size = 400_000
+    left = spark.range(size).selectExpr("id", "sha2(string(id), 256) AS text")
+    assert compare(min_rows_spared=0) < compare(min_rows_spared=2 * size) / 4
+
+
+def test_tables_that_differ_throughout_get_no_scan_of_hashes(spark, monkeypatch):
+    monkeypatch.setattr("tallyvault.operators.differences.MIN_ROWS_SPARED", 0)
+    monkeypatch.delattr("tallyvault.operators.differences.Sieve")
+    assert unequal_copies(spark.range(100_000), spark.range(50_000, 150_000), "old", "new").count() == 100_000
+
+
 def test_many_differences_on_one_day_leave_the_other_days_unshuffled(spark):
     left = spark.range(400_000).selectExpr("id", "id DIV 20000 AS day")
     found = unequal_copies(left, left.where("day < 19"), "old", "new", clustered_by="day")

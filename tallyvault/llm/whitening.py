@@ -14,11 +14,12 @@ the same for all rows. An empty table gives an empty result.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from statistics import mode
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyvault.functions.aggregates import summed
@@ -30,9 +31,13 @@ MAX_DIMENSIONS = 4_096
 
 BLOCK_ROWS = 4_096
 
+# These first rows suggest the length of the vectors. The model is the same whatever they suggest.
+TRIAL_ROWS = 64
+
 # A sum travels as two decimals, of what lies above and below this, as one could not hold the greatest.
 _HALF = 1 << 64
 _CELLS = "cell int, high decimal(38, 0), low decimal(38, 0)"
+_SCATTER = "row int, column int, n long, row_mean double, column_mean double, scatter double"
 
 
 @dataclass(frozen=True)
@@ -42,19 +47,21 @@ class Grid:
     scale: float = 1024
     offset: int = 100_000
 
-    def usable(self, embeddings: DataFrame) -> DataFrame:
-        """`vec_id` and `embedding` of the rows that have entries, all of them in range."""
+    def usable(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows whose `embedding` has entries, all of them in range: from one to `BLOCK_ROWS` at a time."""
         limit = ((1 << 61) - abs(self.offset)) / self.scale
-        in_range = F.forall("embedding", lambda entry: F.abs(entry.cast("double")) < limit)
-        return embeddings.where((F.size("embedding") > 0) & in_range).select(F.col("vec_id").cast("long"), "embedding")
+        for rows in (batch.slice(first, BLOCK_ROWS) for batch in batches for first in range(0, len(batch), BLOCK_ROWS)):
+            lengths = _lengths(rows["embedding"])
+            is_usable, out_of_range = lengths > 0, np.flatnonzero(~(np.abs(_entries(rows["embedding"])) < limit))
+            is_usable[np.searchsorted(np.cumsum(lengths), out_of_range, "right")] = False
+            if is_usable.any():
+                yield rows if is_usable.all() else rows.filter(is_usable)
 
     def blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-        """Up to `BLOCK_ROWS` rows at a time, with their vectors, which are of one length, as a matrix of integers."""
-        for batch in batches:
-            for first in range(0, len(batch), BLOCK_ROWS):
-                rows = batch.slice(first, BLOCK_ROWS)
-                entries = rows["embedding"].flatten().cast(pa.float64()).to_numpy().reshape(len(rows), -1)
-                yield rows, np.floor(entries * self.scale).astype(np.int64) + self.offset
+        """The `usable` rows with their vectors, which are of one length, as a matrix of integers."""
+        for rows in self.usable(batches):
+            entries = _entries(rows["embedding"]).reshape(len(rows), -1)
+            yield rows, np.floor(entries * self.scale).astype(np.int64) + self.offset
 
 
 @dataclass(frozen=True, eq=False)
@@ -77,7 +84,7 @@ class Whitening:
 
         That is the sum over the dimensions of (n * x - sums)^2, or null if it has more than 38 digits.
         """
-        rows = self.grid.usable(embeddings).where(F.size("embedding") == len(self.sums))
+        rows = embeddings.select(F.col("vec_id").cast("long"), "embedding").where(F.size("embedding") == len(self.sums))
         whiten = partial(_whiten, model=embeddings.sparkSession.sparkContext.broadcast(self))
         return map_batches(rows, whiten, "vec_id long, whitened array<double>, deviation decimal(38, 0)")
 
@@ -87,20 +94,17 @@ def fit_whitening(
 ) -> Whitening:
     """Learn up to `components` from all usable rows whose vector has `dimensions` entries.
 
-    By default that is the most common length, or the greater of two, which takes one more scan.
+    By default that is the most common length, or the greater of two. One scan is enough if most rows are usable and have
+    the length that prevails among the first. Otherwise another counts the lengths, and a third may follow.
     """
-    vectors = grid.usable(embeddings).select("embedding")
-    if dimensions is None:
-        (dimensions,) = vectors.agg(F.zeroifnull(-F.mode(-F.size("embedding"), deterministic=True))).first()
-    if dimensions > MAX_DIMENSIONS:
-        raise ValueError(f"vectors may have up to {MAX_DIMENSIONS} entries")
-    total = total_moments(vectors.where(F.size("embedding") == dimensions), grid, dimensions)
+    vectors = embeddings.select("embedding")
+    total = _moments_of_most(vectors, grid) if dimensions is None else total_moments(vectors, grid, dimensions)
     n, sums = total[-1, -1], total[-1, :-1]
     scatter = n * total[:-1, :-1] - np.outer(sums, sums)
     covariance = (scatter / max(n, 1) ** 2).astype(float)
 
     variances, directions = np.linalg.eigh(covariance)
-    rounding = variances.max(initial=0) * dimensions * np.finfo(float).eps
+    rounding = variances.max(initial=0) * len(sums) * np.finfo(float).eps
     chosen = np.flatnonzero(variances > rounding)[::-1][:components]
     variances, directions = variances[chosen], directions[:, chosen]
     signs = np.where(directions.max(axis=0, initial=0) >= -directions.min(axis=0, initial=0), 1, -1)
@@ -108,8 +112,11 @@ def fit_whitening(
 
 
 def total_moments(vectors: DataFrame, grid: Grid, dimensions: int) -> np.ndarray:
-    """The `moments` of all rows, whose `embedding` has `dimensions` usable entries."""
-    of_tasks = map_batches(vectors, partial(_moments_of_task, grid=grid), _CELLS)
+    """The `moments` of all usable rows whose `embedding` has `dimensions` entries."""
+    if dimensions > MAX_DIMENSIONS:
+        raise ValueError(f"vectors may have up to {MAX_DIMENSIONS} entries")
+    of_length = vectors.where(F.size("embedding") == dimensions)
+    of_tasks = map_batches(of_length, partial(_moments_of_task, grid=grid), _CELLS)
     cells = of_tasks.groupBy("cell").agg(*summed("high", "low")).toArrow().sort_by("cell")
     total = np.zeros((dimensions + 1, dimensions + 1), object)
     if len(cells):
@@ -119,16 +126,64 @@ def total_moments(vectors: DataFrame, grid: Grid, dimensions: int) -> np.ndarray
 
 
 def identity_error(whitened: DataFrame, components: int) -> float | None:
-    """The largest absolute entry of the covariance of the `whitened` rows less the identity. None if there is none."""
+    """The largest absolute entry of the covariance of the `whitened` rows less the identity. None if there is none.
+
+    Each task centres its rows on their mean, and the scatter of the means is added (Chan, Golub and LeVeque, 1979).
+    """
     if not components:
         return None
-    coordinate = F.col("whitened")
-    errors = [
-        F.abs(F.covar_pop(coordinate[row], coordinate[column]) - int(row == column))
-        for row in range(components)
-        for column in range(row + 1)
-    ]
-    return whitened.agg(F.array_max(F.array(*errors))).first()[0]
+    n, cell = F.col("n"), Window.partitionBy("row", "column")
+
+    def centred(mean: str) -> Column:
+        return F.col(mean) - F.sum(n * F.col(mean)).over(cell) / F.sum(n).over(cell)
+
+    error = F.abs(F.sum("scatter") / F.sum(n) - (F.col("row") == F.col("column")).cast("int"))
+    errors = (
+        map_batches(whitened.select("whitened"), _scatter_of_task, _SCATTER)
+        .withColumn("scatter", F.col("scatter") + n * centred("row_mean") * centred("column_mean"))
+        .groupBy("row", "column")
+        .agg(error.alias("error"))
+    )
+    return errors.agg(F.max("error")).first()[0]
+
+
+def _lengths(vectors: pa.ListArray) -> np.ndarray:
+    return vectors.value_lengths().fill_null(0).to_numpy()
+
+
+def _entries(vectors: pa.ListArray) -> np.ndarray:
+    """All entries end to end, as doubles. A null one is not a number."""
+    return vectors.flatten().cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False)
+
+
+def _moments_of_most(vectors: DataFrame, grid: Grid) -> np.ndarray:
+    """The `total_moments` of the most common length. That of the first rows is tried, and proved by a majority."""
+    first_lengths = vectors.select(F.zeroifnull(F.size("embedding"))).take(TRIAL_ROWS)
+    tried = mode([length for (length,) in first_lengths if 0 < length <= MAX_DIMENSIONS] or [0])
+    total = total_moments(vectors, grid, tried)
+    if 2 * total[-1, -1] > vectors.count():
+        return total
+    lengths = map_batches(vectors, partial(_lengths_of_task, grid=grid), "length int")
+    (commonest,) = lengths.agg(F.zeroifnull(-F.mode(-F.col("length"), deterministic=True))).first()
+    return total if commonest == tried else total_moments(vectors, grid, commonest)
+
+
+def _lengths_of_task(batches: Iterator[pa.RecordBatch], grid: Grid) -> Iterator[dict]:
+    return ({"length": _lengths(rows["embedding"])} for rows in grid.usable(batches))
+
+
+def _scatter_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    n, mean, scatter = 0, 0.0, 0.0
+    for batch in filter(len, batches):
+        rows = _entries(batch["whitened"]).reshape(len(batch), -1)
+        own_mean, share = rows.mean(axis=0), len(rows) / (n + len(rows))
+        centred, step = rows - own_mean, own_mean - mean
+        scatter += centred.T @ centred + np.outer(step, step) * n * share
+        n, mean = n + len(rows), mean + step * share
+    if n:
+        row, column = np.triu_indices(len(mean))
+        means = {"row_mean": mean[row], "column_mean": mean[column]}
+        yield {"row": row, "column": column, "n": np.full(len(row), n), **means, "scatter": scatter[row, column]}
 
 
 def _moments_of_task(batches: Iterator[pa.RecordBatch], grid: Grid) -> Iterator[dict]:

@@ -12,7 +12,7 @@ from tallyvault.llm import jobs
 from tallyvault.llm.bit_planes import moments
 from tallyvault.llm.whitening import fit_whitening, identity_error
 from tallyvault.schemas import schema_of
-from tests.support import frame, plan_of, rows_of
+from tests.support import frame, plan_of, rows_of, settings
 
 EMBEDDINGS = schema_of(vec_id=LongType(), embedding=ArrayType(DoubleType()))
 
@@ -93,3 +93,28 @@ def test_tied_components_are_white_and_those_without_variance_are_left_out(spark
 def test_the_identity_error_is_measured_on_centred_rows(spark):
     rows = spark.sql("VALUES (array(8D, 1D)), (array(12D, -1D)) AS rows(whitened)")
     assert identity_error(rows, 2) == pytest.approx(3)
+
+
+def test_the_identity_error_of_many_components_whose_mean_drifts_from_task_to_task(spark):
+    vectors = np.random.default_rng(2).normal(size=(600, 200)) + np.linspace(1e6, 1e6 + 9, 600)[:, None]
+    table = frame(spark, enumerate(vectors.tolist()), EMBEDDINGS).repartitionByRange(5, "vec_id")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        error = identity_error(table.withColumnRenamed("embedding", "whitened"), 200)
+    assert error == pytest.approx(np.abs(np.cov(vectors.T, bias=True) - np.eye(200)).max(), rel=1e-9)
+
+
+@pytest.mark.parametrize(
+    "first, dimensions, n",
+    [
+        ([[1.0, 2.0]] * 70, 3, 100),
+        ([[1.0, 2.0]] * 100, 3, 100),
+        ([[1.0, 2.0]] * 101, 2, 101),
+        ([[1.0, math.nan], [None, 2.0]] * 200, 3, 100),
+        ([None, []] * 200, 3, 100),
+    ],
+    ids=["fewer", "tied", "more", "more_but_unusable", "without_entries"],
+)
+def test_the_most_common_length_is_that_of_all_usable_rows_whatever_comes_first(spark, first, dimensions, n):
+    vectors = [*first, *np.random.default_rng(3).normal(size=(100, 3)).tolist()]
+    model = fit_whitening(frame(spark, enumerate(vectors), EMBEDDINGS))
+    assert (len(model.sums), model.n) == (dimensions, n)

@@ -5,14 +5,16 @@ are counted, first within each task, and dealt into shards of bounded size. A sh
 array of fingerprints and an array of counts, about seven bytes for each distinct line. It keeps neither line nor hash.
 
 An index within `MAX_BROADCAST_BYTES` goes to the documents, which probe it where they lie: no text is shuffled. A
-larger one stays in its shards, and the probes go to them. A shard that gets very many, as that of a line which a third
-of the corpus has, is copied into *lanes* that share them.
+larger one stays in its shards, and the probes go to them, but for those that a Bloom filter of the frequent lines'
+fingerprints rules out. A shard that gets very many, as that of a line which a third of the corpus has, is copied into
+*lanes* that share them.
 
 Texts are split at line feeds and used whole, however long. A null or empty text is one empty line, and a line with an
 empty key always stays. Every row is a document, whatever its id, so repeated rows count again and get equal results. A
 line that is repeated within a row counts once. Other columns play no part, and an empty table gives an empty result.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from math import ceil
 
@@ -28,8 +30,9 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType
 
 from tallyvault.llm.documents import ROW_KEY, keyed_texts, whole_text
 from tallyvault.llm.perfect_hash import PerfectHashes, build_levels
-from tallyvault.llm.tasks import map_pieces
+from tallyvault.llm.tasks import map_batches, map_pieces
 from tallyvault.llm.words import offsets_of, utf8_of
+from tallyvault.operators.bloom import Sieve
 from tallyvault.operators.joins import broadcast_if_small
 from tallyvault.operators.skew import salted_join
 from tallyvault.schemas import schema_of
@@ -107,6 +110,10 @@ class Shards:
         counts[held[is_known]] = self._counts[slots[is_known]]
         return counts
 
+    def fingerprints_from(self, min_documents: int) -> np.ndarray:
+        """The distinct fingerprints of the lines that so many documents have."""
+        return np.unique(self._fingerprints[self._counts >= min_documents])
+
 
 def index_lines(docs: DataFrame, shard_lines: int = SHARD_LINES) -> DataFrame:
     """The `INDEX` of all distinct keys in `docs`. It can be stored, and used with any threshold and any documents."""
@@ -138,8 +145,10 @@ def drop_frequent_lines(
         shards = docs.sparkSession.sparkContext.broadcast(Shards(index.toArrow().to_pylist()))
         probe = partial(_probe_and_cut, shards=shards, min_documents=min_documents, min_chars=min_chars)
         return map_pieces(texts.select("row_key.doc_id", "text"), probe, _CLEANED)
-    answers = _probe_in_shards(texts, index, n_shards or 1, min_documents, min_chars)
-    answered = salted_join(texts, Scratch(docs.sparkSession).store(answers), "row_key", "left")
+    with Scratch(docs.sparkSession) as scratch:
+        answers = _probe_in_shards(texts, index, n_shards or 1, min_documents, min_chars, scratch)
+        answers = Scratch(docs.sparkSession).store(answers)
+    answered = salted_join(texts, answers, "row_key", "left")
     return map_pieces(answered.select("row_key.doc_id", "text", "dropped_lines"), _cut, _CLEANED)
 
 
@@ -186,8 +195,21 @@ def _probe_and_cut(piece: pa.RecordBatch, shards: Broadcast, min_documents: int,
     return {"doc_id": piece["doc_id"], **lines.without(lines.keyed[is_frequent])}
 
 
+def _worth_sending(probes: DataFrame, index: DataFrame, min_documents: int, scratch: Scratch) -> DataFrame:
+    """The probes whose shard may have their fingerprint in a frequent line's slot."""
+
+    def list_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            yield {"mark": row["shard"] << 32 | Shards([row]).fingerprints_from(min_documents).astype(np.int64)}
+
+    frequent = Sieve(scratch.store(map_batches(index, list_frequent, "mark long")), "mark", scratch)
+    mark = F.shiftleft(F.col("shard").cast("long"), 32).bitwiseOR(F.col("low").bitwiseAND(0xFFFFFFFF))
+    sent, _ = frequent.split(probes.withColumn("mark", mark), "mark")
+    return sent.drop("mark")
+
+
 def _probe_in_shards(
-    texts: DataFrame, index: DataFrame, n_shards: int, min_documents: int, min_chars: int
+    texts: DataFrame, index: DataFrame, n_shards: int, min_documents: int, min_chars: int, scratch: Scratch
 ) -> DataFrame:
     """The `dropped_lines` of each `row_key` that has any."""
 
@@ -205,9 +227,9 @@ def _probe_in_shards(
 
     n_lanes = F.ceil(F.col("n_probes") / LANE_PROBES).cast("int")
     crowded = broadcast_if_small(index.select("shard", n_lanes.alias("n_lanes")).where(F.col("n_lanes") > 1))
+    asked = map_pieces(texts, ask, f"row_key {ROW_KEY}, line_no int, high long, low long")
     probes = (
-        map_pieces(texts, ask, f"row_key {ROW_KEY}, line_no int, high long, low long")
-        .withColumn("shard", _shard(n_shards))
+        _worth_sending(asked.withColumn("shard", _shard(n_shards)), index, min_documents, scratch)
         .withColumn("lane", F.hash("row_key", F.spark_partition_id()))
         .join(crowded, "shard", "left")
         .withColumn("lane", F.zeroifnull(F.pmod("lane", "n_lanes")))

@@ -23,7 +23,7 @@ PLAIN_RULES = (
 
 def plain_scan(doc_id, text) -> tuple:
     found = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -46,6 +46,13 @@ def test_findings_equal_a_plain_scan_of_every_row(spark, as_if_large, sample_row
     assert_same_rows(jobs.secret_findings(spark, str(tmp_path)), [plain_scan(*row) for row in rows])
 
 
+def test_an_assignment_is_reported_from_its_name_on_and_judged_by_its_value(spark, tmp_path):
+    rows = [(1, f"😀 token = '{HEX}'"), (2, f"password = {'z' * 11}")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.secret_findings(spark, str(tmp_path)).select("doc_id", "n_assign", "spans")
+    assert_same_rows(found, [(1, 1, "assign:2:27,hex:11:27"), (2, 0, "")])
+
+
 def test_only_unseen_blobs_and_changed_rules_are_scanned(spark, scratch, monkeypatch):
     def scan(rules, history):
         versions = documents(spark, history).select(F.col("doc_id").alias("path"), "text")

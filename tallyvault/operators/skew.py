@@ -26,6 +26,9 @@ SAMPLES_PER_HOT_KEY = 50
 PIECES_PER_HOT_KEY = 10
 MAX_PIECES = 4_096
 
+# About this many rows are sorted or grouped by one task, however large the table is.
+ROWS_PER_TASK = 250_000
+
 # The types that go into a salt. Sums of floats and collected arrays may come out otherwise when a task runs again.
 _EXACT_TYPES = {"boolean", "integer", "long", "decimal", "string", "binary", "date", "timestamp", "timestamp_ntz"}
 
@@ -55,6 +58,7 @@ class HotKeys:
         hot_sizes = [size for size in key_rows if size >= threshold]
 
         self.key = key
+        self.estimated_total = int(total_rows)
         self.estimated_rows = int(sum(hot_sizes))
         self.piece_rows = ceil(threshold / PIECES_PER_HOT_KEY)
         if self:
@@ -70,6 +74,10 @@ class HotKeys:
     def other_rows(self, rows: DataFrame) -> DataFrame:
         return self._match(rows, "left_anti") if self else rows
 
+    def others_by_key(self, rows: DataFrame) -> DataFrame:
+        """The `other_rows`, with all those of a key in one task."""
+        return shuffled(self.other_rows(rows), [self.key], self.estimated_total - self.estimated_rows)
+
     def join(self, facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join in which each hot key's facts are salted over several tasks.
 
@@ -90,6 +98,19 @@ class HotKeys:
         return join_null_safe(rows, F.broadcast(self._pieces.toDF(self.key, count)), [self.key], how)
 
 
+def shuffled(rows: DataFrame, keys: Sequence[str | Column], n_rows: int, in_order: bool = False) -> DataFrame:
+    """About `n_rows` `rows`, partitioned by hash or, if `in_order`, by range of `keys`, into tasks of bounded size.
+
+    Adaptive execution never gives a grouping or a window more tasks than are configured, and merges them by their
+    compressed bytes. So the number is left to it only while one task for each core is enough.
+    """
+    spark, repartition = rows.sparkSession, rows.repartitionByRange if in_order else rows.repartition
+    tasks, cores = ceil(n_rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism
+    if tasks <= min(int(spark.conf.get("spark.sql.shuffle.partitions")), cores):
+        return repartition(*keys)
+    return repartition(ceil(tasks / cores) * cores, *keys)
+
+
 def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join on `key`, on which `facts` may be skewed."""
     return HotKeys(facts, key).join(facts, lookup, [key], how)
@@ -102,7 +123,7 @@ def per_key(rows: DataFrame, key: str, compute: Callable[[DataFrame], DataFrame]
     brought together: each step shuffles them by its own, finer keys, and aggregates before it does.
     """
     hot = HotKeys(rows, key)
-    result = compute(hot.other_rows(rows).repartition(key))
+    result = compute(hot.others_by_key(rows))
     return result.unionByName(compute(hot.hot_rows(rows))) if hot else result
 
 

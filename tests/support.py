@@ -36,6 +36,18 @@ def frame(spark, rows, schema) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def many_transactions(spark, size: int) -> DataFrame:
+    """Made-up transactions of `size` / 20 users, each with one on each of 20 successive days."""
+    return spark.range(0, size, numPartitions=4).selectExpr(
+        "md5(string(id)) AS transaction_id",
+        "date_add(DATE '2024-01-20', int(id % 20)) AS date",
+        "string(id DIV 20) AS user_id",
+        "false AS is_blocked",
+        "1 AS transaction_amount",
+        "1 AS transaction_category_id",
+    )
+
+
 def write_tables(folder: Path, **tables) -> str:
     """Add one file with the given rows to each named table in `folder`."""
     for name, rows in tables.items():
@@ -97,7 +109,8 @@ def settings(spark, values: dict[str, str]):
 def measured(spark):
     """Yields a counter that, once the block is over, holds its `rows_read`, `rows_shuffled` and `bytes_shuffled`.
 
-    They come from an event log of just that block, as does the number of `python_plans`.
+    They come from an event log of just that block, as do the number of `python_plans` and the `largest_task`, which
+    is the most rows that one task has read from a shuffle.
     """
     context, work = spark.sparkContext._jsc.sc(), Counter()
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -120,6 +133,7 @@ def measured(spark):
                 work["rows_read"] += metrics["Input Metrics"]["Records Read"]
                 work["rows_shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
                 work["bytes_shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                work["largest_task"] = max(work["largest_task"], metrics["Shuffle Read Metrics"]["Total Records Read"])
 
 
 class SimulatedStop(Exception):

@@ -13,7 +13,7 @@ from tallyvault.operators.ordering import OrderedGroups, number_rows
 from tallyvault.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, salted_join
 from tallyvault.plans import estimates
 from tallyvault.sources.tables import read_report_inputs, read_table
-from tests.support import assert_same_rows, plan_of, settings
+from tests.support import assert_same_rows, many_transactions, measured, plan_of, settings
 
 ROWS = 60_000
 
@@ -40,6 +40,13 @@ def skewed(request, spark, many_tasks):
     return spark.range(0, ROWS, numPartitions=32).withColumn("user_id", user)
 
 
+@pytest.fixture
+def task_rows(monkeypatch) -> int:
+    """The rows that fill a task, so few that `ROWS` need many more tasks than are configured."""
+    monkeypatch.setattr("tallyvault.operators.skew.ROWS_PER_TASK", ROWS // 20, raising=False)
+    return ROWS // 20
+
+
 def test_the_sample_finds_just_the_hot_key(skewed):
     assert HotKeys(skewed, "user_id").hot_rows(skewed).count() == ROWS // 2
 
@@ -164,3 +171,10 @@ def test_ordinary_keys_take_one_shuffle_and_no_join_or_python(spark, small_dir,
     result = operator(read_table(spark, small_dir, table))
     assert shuffles(result) == 1
     assert not re.search("Join|Cartesian|Python", plan_of(result))
+
+
+def test_the_daily_series_of_more_rows_takes_more_tasks_not_larger_ones(spark, task_rows):
+    with measured(spark) as work:
+        sums = trailing.daily_series(many_transactions(spark, ROWS)).agg(F.sum("cnt_daily"), F.sum("total"))
+        assert_same_rows(sums, [(ROWS, 7 * ROWS)])
+    assert work["largest_task"] < 2 * task_rows

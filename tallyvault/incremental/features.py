@@ -10,6 +10,7 @@ from pyspark.sql.types import DateType, LongType, StringType
 from tallyvault.functions.calendar import WEEK, each_offset
 from tallyvault.incremental.transactions import ChangeLog
 from tallyvault.operators.joins import stack, try_broadcast
+from tallyvault.operators.skew import tasks_for
 from tallyvault.operators.trailing import trailing_count
 from tallyvault.operators.user_days import FEATURE_KEY, LookBack, dated, per_user, sum_before
 from tallyvault.schemas import schema_of
@@ -37,6 +38,7 @@ class Revision:
     step: int
     periods: list[str]
     rows: DataFrame
+    min_tasks: int = 1
 
     def changed_rows(self) -> DataFrame:
         """The inserts, whose `old_total` is null, the updates, and the deletes, whose `new_total` is null."""
@@ -97,7 +99,8 @@ class FeatureTable:
 
     def commit(self, revision: Revision) -> None:
         if revision.step > self.last_step:
-            self._table.replace_partitions(revision.rows.where("is_present"), revision.periods, revision.step)
+            present = revision.rows.where("is_present")
+            self._table.replace_partitions(present, revision.periods, revision.step, revision.min_tasks)
 
     def _revise(self, changes: DataFrame, step: int) -> Revision:
         changes = dated(changes)
@@ -122,7 +125,8 @@ class FeatureTable:
             copied = others.withColumns({"is_present": F.lit(True), "total": F.col("old_total")})
             affected = rows.join(few_users, "user_id", "left_semi")
             revised = per_user(stack([affected, changes]), _recount).unionByName(copied)
-        return Revision(step, reached, self._placed(revised).where(F.col(self._period).cast("string").isin(reached)))
+        placed = self._placed(revised).where(F.col(self._period).cast("string").isin(reached))
+        return Revision(step, reached, placed, tasks_for(stack([rows, changes]).count()) if self._table.gather else 1)
 
     def _placed(self, features: DataFrame) -> DataFrame:
         return features.withColumn(self._period, self._period_of(F.col("date")))

@@ -48,7 +48,7 @@ class HotKeys:
             .sample(rate, seed=0)
             .rollup(key)
             .agg((F.count("*") / rate).alias("rows"), F.grouping(key).alias("is_total"))
-            .where(F.col("rows") >= (fixed or NEVER_HOT_BELOW))
+            .where((F.col("is_total") == 1) | (F.col("rows") >= (fixed or NEVER_HOT_BELOW)))
             .orderBy(F.desc("is_total"), F.desc("rows"))
             .limit(MAX_HOT_KEYS + 1)
             .toArrow()
@@ -98,6 +98,10 @@ class HotKeys:
         return join_null_safe(rows, F.broadcast(self._pieces.toDF(self.key, count)), [self.key], how)
 
 
+def tasks_for(n_rows: int) -> int:
+    return ceil(n_rows / ROWS_PER_TASK)
+
+
 def shuffled(rows: DataFrame, keys: Sequence[str | Column], n_rows: int, in_order: bool = False) -> DataFrame:
     """About `n_rows` `rows`, partitioned by hash or, if `in_order`, by range of `keys`, into tasks of bounded size.
 
@@ -105,7 +109,7 @@ def shuffled(rows: DataFrame, keys: Sequence[str | Column], n_rows: int, in_orde
     compressed bytes. So the number is left to it only while one task for each core is enough.
     """
     spark, repartition = rows.sparkSession, rows.repartitionByRange if in_order else rows.repartition
-    tasks, cores = ceil(n_rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism
+    tasks, cores = tasks_for(n_rows), spark.sparkContext.defaultParallelism
     if tasks <= min(int(spark.conf.get("spark.sql.shuffle.partitions")), cores):
         return repartition(*keys)
     return repartition(ceil(tasks / cores) * cores, *keys)

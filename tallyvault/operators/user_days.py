@@ -96,5 +96,5 @@ def per_user(transactions: DataFrame, compute: Callable[[DataFrame, LookBack], D
     out: windows run over that user's daily sums, and the results are stored once and joined back.
     """
     hot = HotKeys(transactions, "user_id")
-    result = compute(hot.other_rows(transactions).repartition("user_id"), LookBack())
+    result = compute(hot.others_by_key(transactions), LookBack())
     return result.unionByName(compute(hot.hot_rows(transactions), LookBack(hot))) if hot else result

@@ -169,10 +169,15 @@ class VersionedTable:
     def replace_later_writes(self, rows: DataFrame) -> None:
         self._commit(self.folders[:1], self._write(rows), None)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[object], step: int | None = None) -> None:
-        """Make `rows` the content of `partitions`, emptying those that get none. Others keep their files."""
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Iterable[object], step: int | None = None, min_tasks: int = 1
+    ) -> None:
+        """Make `rows` the content of `partitions`, emptying those that get none. Others keep their files.
+
+        If the table gathers its rows, it does so in at least `min_tasks` tasks.
+        """
         replaced = set(self._folders_of(partitions))
-        self._commit([folder for folder in self.folders if folder not in replaced], self._write(rows), step)
+        self._commit([folder for folder in self.folders if folder not in replaced], self._write(rows, min_tasks), step)
 
     def _folders_of(self, partitions: Iterable[object]) -> list[str]:
         wanted = {None if value is None else str(value) for value in partitions}
@@ -189,7 +194,7 @@ class VersionedTable:
         with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
             return reader.parquet(*[f"{self.location}/{folder}" for folder in folders]).select(*self.schema.names)
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, min_tasks: int = 1) -> list[str]:
         """Write `rows` to new folders, which are not yet part of the table, and return these."""
         own = OwnFolder(self.location.spark, str(self.location), f"write=v{self._manifest['version'] + 1}")
         folder, self._own_writes[own] = own.name, 0
@@ -203,7 +208,8 @@ class VersionedTable:
         if self.gather:
             # The second key lets a large partition be cut, even one that consists of copies. Copies compress so
             # well that adaptive execution would join the pieces again, were the number of tasks not fixed.
-            rows = rows.repartitionByRange(shuffle_width(rows.sparkSession), self.partition_by, F.spark_partition_id())
+            tasks = max(shuffle_width(rows.sparkSession), min_tasks)
+            rows = rows.repartitionByRange(tasks, self.partition_by, F.spark_partition_id())
         rows.write.partitionBy(self.partition_by).parquet(f"{self.location}/{folder}")
         return [f"{folder}/{name}" for name in (self.location / folder).glob(f"{self.partition_by}=*")]
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from tallyvault.incremental.features import FeatureTable
 from tallyvault.operators import history, report, trailing
 from tallyvault.operators.bloom import Sieve
 from tallyvault.operators.joins import broadcast_if_small
@@ -17,6 +18,9 @@ from tests.support import assert_same_rows, many_transactions, measured, plan_of
 
 ROWS = 60_000
 
+# The sum of the weekly totals of `many_transactions`.
+SUM_OF_TOTALS = ROWS // 20 * sum(min(earlier_days, 7) for earlier_days in range(20))
+
 
 def shuffles(result) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan_of(result), re.MULTILINE))
@@ -178,3 +182,12 @@ def test_the_daily_series_of_more_rows_takes_more_tasks_not_larger_ones(spark, t
         sums = trailing.daily_series(many_transactions(spark, ROWS)).agg(F.sum("cnt_daily"), F.sum("total"))
         assert_same_rows(sums, [(ROWS, 7 * ROWS)])
     assert work["largest_task"] < 2 * task_rows
+
+
+def test_a_large_revision_is_counted_and_written_by_tasks_of_bounded_size(spark, task_rows, scratch):
+    rows, table = many_transactions(spark, ROWS), FeatureTable(scratch, "day")
+    with measured(spark) as work:
+        for step in range(2):
+            table.add(rows.where(F.dayofmonth("date") % 2 == step), step)
+    assert_same_rows(table.read().agg(F.count("*"), F.sum("total")), [(ROWS, SUM_OF_TOTALS)])
+    assert work["largest_task"] < 2 * task_rows

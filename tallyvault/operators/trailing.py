@@ -10,7 +10,7 @@ from tallyvault.functions.aggregates import summed
 from tallyvault.functions.calendar import WEEK, each_offset, over_days_before, within_days_before
 from tallyvault.operators.joins import stack
 from tallyvault.operators.ordering import ascending
-from tallyvault.operators.skew import HotKeys, per_key
+from tallyvault.operators.skew import HotKeys, per_key, shuffled
 from tallyvault.operators.user_days import (
     FEATURE_KEY,
     USER,
@@ -66,7 +66,8 @@ def _ordered_totals(
         user = ["user_id", "hot_date", "hot_id"]
         finished = finished.selectExpr(*FEATURE_KEY, "total", "date AS hot_date", "transaction_id AS hot_id")
         pending = pending.unionByName(finished.fillna(0, "total"), allowMissingColumns=True)
-    keys = pending.repartitionByRange(*ascending(user)).withColumn("is_first", is_first_with_id(user)).where("is_first")
+    ranged = shuffled(pending, ascending(user), hot.estimated_total, in_order=True)
+    keys = ranged.withColumn("is_first", is_first_with_id(user)).where("is_first")
     totals = with_weights(keys, user).select(*FEATURE_KEY, F.coalesce("total", total(user)).alias("total"))
     return totals.sortWithinPartitions(*ascending(USER_DAY))
 

@@ -191,3 +191,12 @@ def test_a_large_revision_is_counted_and_written_by_tasks_of_bounded_size(spark,
             table.add(rows.where(F.dayofmonth("date") % 2 == step), step)
     assert_same_rows(table.read().agg(F.count("*"), F.sum("total")), [(ROWS, SUM_OF_TOTALS)])
     assert work["largest_task"] < 2 * task_rows
+
+
+@pytest.mark.parametrize("definition", [trailing.trailing_count, trailing.trailing_distinct_count])
+def test_ordered_totals_of_more_rows_take_more_tasks_not_larger_ones(spark, task_rows, definition):
+    with measured(spark) as work:
+        rows = definition(many_transactions(spark, ROWS)).toArrow().to_pylist()
+    user_days = [(row["user_id"], row["date"]) for row in rows]
+    assert user_days == sorted(user_days) and sum(row["total"] for row in rows) == SUM_OF_TOTALS
+    assert work["largest_task"] < 2 * task_rows

@@ -26,6 +26,9 @@ from tallyvault.operators.user_days import (
 )
 from tallyvault.schemas import AMOUNT, CATEGORY, TRANSACTION_COLUMNS
 
+# The length of a block in the range join. Longer blocks send fewer days twice, but try more pairs.
+LOOK_BACKS_PER_BLOCK = 4
+
 
 def trailing_count(transactions: DataFrame, days: int = WEEK) -> DataFrame:
     """Each distinct transaction id, user and date with `total`, the user's daily counts of the `days` days before.
@@ -109,22 +112,39 @@ def total_disagreements(transactions: DataFrame, days: int = WEEK) -> DataFrame:
 
 
 def trailing_count_by_range_join(transactions: DataFrame, days: int = WEEK) -> DataFrame:
-    """`trailing_count` without any window: each day is joined with the days whose look-back it lies in."""
+    """`trailing_count` without any window: each row is joined with the user's days that lie in its look-back.
+
+    The join is by user and block of the calendar, so a day is sent to one or two blocks and not to each day that sees
+    it. An ordinary user's rows are shuffled once. For a hot user only the days are joined, and the rows stay spread.
+    """
+
+    def block(days_ahead: int = 0) -> Column:
+        return F.floor((F.unix_date("date") + days_ahead) / (LOOK_BACKS_PER_BLOCK * days))
 
-    def add_up(daily: DataFrame) -> DataFrame:
-        seen_from = daily.withColumn("ahead", each_offset(1, days)).withColumn("date", F.date_add("date", "ahead"))
-        pairs = daily.select(*USER_DAY).join(seen_from, USER_DAY, "left")
-        return pairs.groupBy(*USER_DAY).agg(F.zeroifnull(F.sum("cnt_daily")).alias("total"))
+    def add_up(rows: DataFrame, daily: DataFrame) -> DataFrame:
+        earlier = daily.select(*USER_DAY, "cnt_daily", F.explode(F.sequence(block(1), block(days))))
+        earlier = earlier.toDF("earlier_user", "earlier_date", "cnt_daily", "seen_from")
+        is_near = (F.col("user_id") == F.col("earlier_user")) & (F.col("block") == F.col("seen_from"))
+        pairs = rows.join(earlier, is_near & F.datediff("date", "earlier_date").between(1, days), "left")
+        return pairs.groupBy(*rows.columns).agg(F.zeroifnull(F.sum("cnt_daily")).alias("total")).drop("block")
 
     keys = dated(transactions).select(*FEATURE_KEY)
-    totals = add_up(daily_counts(keys))
-    return HotKeys(keys, "user_id").join(keys.distinct(), totals, USER_DAY).select(*FEATURE_KEY, "total")
+    hot = HotKeys(keys, "user_id")
+    ordinary = hot.other_rows(keys).withColumn("block", block())
+    ordinary = shuffled(ordinary, ["user_id", "block"], hot.estimated_total - hot.estimated_rows).distinct()
+    totals = add_up(ordinary, ordinary.groupBy(*USER_DAY, "block").agg(F.count("transaction_id").alias("cnt_daily")))
+    if not hot:
+        return totals
+    heavy = hot.hot_rows(keys)
+    heavy_days = add_up(heavy.select(*USER_DAY).distinct().withColumn("block", block()), daily_counts(heavy))
+    return totals.unionByName(hot.join(heavy.distinct(), heavy_days, USER_DAY))
 
 
 def compare_totals(expected: DataFrame, stored: DataFrame) -> DataFrame:
     """Each id, user and date of either feature table with `total`, `stored_total`, `stored_rows` and `is_equal`."""
     found = stored.select(*FEATURE_KEY, F.col("total").alias("stored_total"), F.lit(1).alias("stored_rows"))
-    both = stack([expected, found]).groupBy(*FEATURE_KEY).agg(*summed("total", "stored_total", "stored_rows"))
+    both = shuffled(stack([expected, found]), FEATURE_KEY, stored.count())
+    both = both.groupBy(*FEATURE_KEY).agg(*summed("total", "stored_total", "stored_rows"))
     is_equal = (F.col("total") == F.col("stored_total")) & (F.col("stored_rows") == 1)
     return both.fillna(0, "stored_rows").withColumn("is_equal", is_equal.eqNullSafe(True))
 

@@ -200,3 +200,10 @@ def test_ordered_totals_of_more_rows_take_more_tasks_not_larger_ones(spark, task
     user_days = [(row["user_id"], row["date"]) for row in rows]
     assert user_days == sorted(user_days) and sum(row["total"] for row in rows) == SUM_OF_TOTALS
     assert work["largest_task"] < 2 * task_rows
+
+
+def test_the_range_join_shuffles_each_row_once_and_each_day_at_most_twice(spark, task_rows):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), measured(spark) as work:
+        totals = trailing.trailing_count_by_range_join(many_transactions(spark, ROWS)).toArrow()["total"].to_pylist()
+    assert (len(totals), sum(totals)) == (ROWS, SUM_OF_TOTALS)
+    assert work["rows_shuffled"] < 3 * ROWS and work["largest_task"] < 4 * task_rows

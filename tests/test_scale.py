@@ -207,3 +207,11 @@ def test_the_range_join_shuffles_each_row_once_and_each_day_at_most_twice(spark,
         totals = trailing.trailing_count_by_range_join(many_transactions(spark, ROWS)).toArrow()["total"].to_pylist()
     assert (len(totals), sum(totals)) == (ROWS, SUM_OF_TOTALS)
     assert work["rows_shuffled"] < 3 * ROWS and work["largest_task"] < 4 * task_rows
+
+
+def test_disagreements_among_more_rows_take_more_tasks_not_larger_ones(spark, task_rows):
+    rows = many_transactions(spark, ROWS).withColumn("transaction_id", F.col("user_id"))
+    with measured(spark) as work:
+        found = trailing.total_disagreements(rows).groupBy("distinct_total").count()
+        assert_same_rows(found, [(1, ROWS // 20 * 18)])
+    assert work["largest_task"] < 2 * task_rows

@@ -58,7 +58,7 @@ def _too_recent() -> str:
 class _Memo(dict):
     """The results of `compute`, all forgotten whenever there are `limit` of them."""
 
-    def __init__(self, compute, limit: int, is_worth_keeping=lambda key: True):
+    def __init__(self, compute, limit: int, is_worth_keeping):
         self._compute, self._limit, self._is_worth_keeping = compute, limit, is_worth_keeping
 
     def __missing__(self, key):
@@ -160,7 +160,7 @@ class _Encoder:
             self._automaton.add_word(token.decode("latin-1"), (number, len(token) - 1))
         self._automaton.make_automaton()
 
-        self._compatible = _Memo(lambda pair: pair not in self._ranks and self._halves_meet(*pair), REMEMBERED_PAIRS)
+        self._verdicts = array("q", [-1]) * REMEMBERED_PAIRS
         self._words = _Memo(self._encode_word, REMEMBERED_WORDS, lambda word: len(word) <= REMEMBERED_WORD_LENGTH)
         self._find_words = regex.compile(SPLIT_PATTERN).findall
         self._to_symbol = dict.fromkeys(map(ord, vocabulary.as_symbols), "#")
@@ -181,6 +181,15 @@ class _Encoder:
         borders = accumulate(map(len, self._find_words(masked)), initial=0)
         return [text[start:end] for start, end in pairwise(borders)]
 
+    def _compatible(self, left: int, right: int) -> bool:
+        """Each slot of the verdicts remembers one pair in eight bytes: its number, and then the answer as one bit."""
+        pair = left * len(self._sizes) + right
+        verdict = self._verdicts[pair % REMEMBERED_PAIRS]
+        if verdict >> 1 != pair:
+            verdict = pair << 1 | ((left, right) not in self._ranks and self._halves_meet(left, right))
+            self._verdicts[pair % REMEMBERED_PAIRS] = verdict
+        return verdict & 1 == 1
+
     def _halves_meet(self, left: int, right: int) -> bool:
         """Whether merging their bytes side by side produces both tokens, with no earlier merge across the border.
 
@@ -212,7 +221,7 @@ class _Encoder:
                 dead_ends.add(position)
                 position -= sizes[chosen[-1]]
                 token = next_shorter[chosen.pop()]
-            elif position + sizes[token] not in dead_ends and (not chosen or compatible[chosen[-1], token]):
+            elif position + sizes[token] not in dead_ends and (not chosen or compatible(chosen[-1], token)):
                 chosen.append(token)
                 position += sizes[token]
                 token = longest[position]

@@ -16,6 +16,10 @@ from tallyvault.sources.shipping import ship_package
 # Array code needs some tens of bytes per byte of text. A longer text is never cut: it makes a longer piece.
 PIECE_BYTES = 1 << 20
 
+# The JVM and the Python worker each hold several copies of a batch outside the heap, and keep that memory afterwards.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 << 20
+
 
 def pieces(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in non-empty batches with about `PIECE_BYTES` in `column`."""
@@ -29,7 +33,7 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
 
 def map_batches(rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], ddl: str) -> DataFrame:
     """Run `compute` on each partition's batches. It yields dictionaries of the columns that `ddl` declares."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = DataType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)
 
@@ -47,7 +51,7 @@ def map_pieces(rows: DataFrame, compute: Callable[[pa.RecordBatch], dict], ddl:
 
 def text_function(compute: Callable[..., object], ddl: str, text: Column, *more: Column) -> Column:
     """The column of type `ddl` that `compute` makes from pieces of `text` and of any `more` columns."""
-    ship_package(SparkSession.active())
+    _prepare(SparkSession.active())
     kind = DataType.fromDDL(ddl)
     arrow_kind = to_arrow_type(kind)
 
@@ -59,5 +63,12 @@ def text_function(compute: Callable[..., object], ddl: str, text: Column, *more:
     return F.arrow_udf(run, kind)(text, *more)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session bounds its batches itself, bound them from now on: results are computed only later."""
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def _typed(values, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

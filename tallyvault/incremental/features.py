@@ -92,10 +92,17 @@ class FeatureTable:
 
     def revision_from(self, log: ChangeLog, scratch: Scratch) -> Revision:
         """Work out what the steps of `log` that the table does not have yet would do to it."""
+        revision = self._pending(log, scratch)
+        return replace(revision, rows=scratch.store(revision.rows))
+
+    def follow(self, log: ChangeLog, scratch: Scratch) -> None:
+        """Apply the steps of `log` that the table does not have yet, without storing the revised rows twice."""
+        self.commit(self._pending(log, scratch))
+
+    def _pending(self, log: ChangeLog, scratch: Scratch) -> Revision:
         is_present = (F.max(F.struct("step", "weight"))["weight"] > 0).alias("is_present")
         net_changes = scratch.store(log.changes_after(self.last_step).groupBy(*FEATURE_KEY).agg(is_present))
-        revision = self._revise(net_changes, log.last_step)
-        return replace(revision, rows=scratch.store(revision.rows))
+        return self._revise(net_changes, log.last_step)
 
     def commit(self, revision: Revision) -> None:
         if revision.step > self.last_step:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
 from tallyvault.incremental.keyed import KeyedTable
+from tallyvault.operators.bloom import Sieve
 from tallyvault.operators.feeds import MESSAGE_ORDER, latest_transactions
 from tallyvault.operators.skew import HotKeys, salted_join
 from tallyvault.schemas import TRANSACTION_COLUMNS, TRANSACTION_FEED, schema_of
@@ -103,7 +104,9 @@ class ChangeLog:
             return
         replaced = fresh.where(F.col("applied").isNotNull()).select("applied.*")
         if self._stored is not None:
-            stored_rows = salted_join(self._stored, fresh.where(F.isnull("applied")).select(ID), ID, "left_semi")
+            new_ids = fresh.where(F.isnull("applied")).select(ID)
+            candidates, _ = Sieve(new_ids, ID, scratch).split(self._stored, ID)
+            stored_rows = salted_join(candidates, new_ids, ID, "left_semi")
             replaced = replaced.unionByName(stored_rows, allowMissingColumns=True)
         added = fresh.drop("applied").withColumn("weight", F.lit(1))
         changes = added.unionByName(replaced.withColumn("weight", F.lit(-1)))

@@ -21,6 +21,8 @@ from tallyvault.incremental.features import FEATURES, FeatureTable, period_of
 from tallyvault.incremental.report import PER_USER, net_sums, weighted_sums
 from tallyvault.incremental.transactions import ID, ChangeLog
 from tallyvault.incremental.users import UserTable
+from tallyvault.operators.bloom import Sieve
+from tallyvault.operators.joins import stack
 from tallyvault.operators.report import category_totals, of_active_users, with_amount_rank
 from tallyvault.operators.skew import salted_join
 from tallyvault.schemas import AGREEMENTS, REPORT, TRANSACTIONS, USERS, schema_of
@@ -65,7 +67,7 @@ class Warehouse:
         self._location, self._unit = location, stored_by
         self._features = FeatureTable(location / "trailing_count", stored_by)
         by_period = schema_of(TRANSACTIONS, period=DateType())
-        self._transactions = VersionedTable(location / "transactions", by_period, "period", gather=True)
+        self._transactions = VersionedTable(location / "transactions", by_period, "period", gather=stored_by == "day")
         self._sums = VersionedTable(location / "user_sums", PER_USER)
 
     def latest(self) -> Snapshot | None:
@@ -121,12 +123,15 @@ class Warehouse:
         if self._transactions.last_step < step:
             changes = self._placed(log.changes_after(self._transactions.last_step))
             added, periods = changes.where(F.col("weight") > 0), self._transactions.partitions_of(changes)
-            others = salted_join(self._transactions.read(periods), added.select(ID), ID, "left_anti")
-            self._transactions.replace_partitions(others.union(added.select(*others.columns)), periods, step)
+            # The log takes back every stored row of an id that it replaces. Rows of other ids stay where they lie.
+            replaced_ids = scratch.store(changes.where(F.col("weight") < 0).select(ID).distinct())
+            suspects, untouched = Sieve(replaced_ids, ID, scratch).split(self._transactions.read(periods), ID)
+            cleared = salted_join(suspects, replaced_ids, ID, "left_anti")
+            self._transactions.replace_partitions(stack([untouched, cleared, added]), periods, step)
         if self._sums.last_step < step:
             self._sums.append_and_fold(weighted_sums(log.changes_after(self._sums.last_step)), step)
         if self._features.last_step < step:
-            self._features.commit(self._features.revision_from(log, scratch))
+            self._features.follow(log, scratch)
 
     def _store_report(self, users: DataFrame) -> None:
         totals = category_totals(of_active_users(net_sums(self._sums.read()), users))

@@ -24,9 +24,12 @@ from tallyvault.operators.bloom import MAX_SIEVE_KEYS, Sieve
 from tallyvault.operators.joins import unused_name
 from tallyvault.sources.scratch import Scratch
 
-# Rows are dealt by their hash into this many buckets, in each of as many regions. Both bound what is broadcast.
+# Rows are dealt by their hash into this many buckets, which bounds what is broadcast.
 BUCKETS = 2_048
+
+# A clustered table has buckets in each of its regions. Together they must be far fewer than the rows of a task.
 REGIONS = 512
+BUCKETS_PER_REGION = 128
 
 # A scan of hashes pays if it keeps this many rows out of the comparison, and this share of all rows.
 MIN_ROWS_SPARED = 4_000_000
@@ -88,11 +91,12 @@ def unequal_copies(
     own_names = ("sign", "hash", "bucket", "unequal_bucket", "only")
     sign, row_hash, bucket, unequal_bucket, only = (unused_name(left, name) for name in own_names)
     region = F.lit(0) if clustered_by is None else F.pmod(F.hash(clustered_by), F.lit(REGIONS))
+    width = BUCKETS if clustered_by is None else min(BUCKETS, BUCKETS_PER_REGION)
     sides = (
         left.withColumn(sign, F.lit(1))
         .unionByName(right.withColumn(sign, F.lit(-1)))
         .withColumn(row_hash, _hash_of(left.columns))
-        .withColumn(bucket, (region * BUCKETS + F.pmod(row_hash, F.lit(BUCKETS))).cast("int"))
+        .withColumn(bucket, (region * width + F.pmod(row_hash, F.lit(width))).cast("int"))
     )
     scratch = Scratch(left.sparkSession)
     buckets = scratch.store(_describe_buckets(sides.select(bucket, sign, row_hash).toDF("bucket", "sign", "hash")))

@@ -11,10 +11,11 @@ from tallyvault.incremental.warehouse import SCHEMAS, Snapshot, Warehouse
 from tallyvault.operators.differences import count_changes
 from tallyvault.operators.feeds import has_transaction_id, is_usable_status
 from tallyvault.operators.joins import stack
+from tallyvault.operators.skew import tasks_for
 from tallyvault.operators.timeline import is_placeable
 from tallyvault.plans import features, history, report
 from tallyvault.schemas import OPEN_END
-from tallyvault.session import timed
+from tallyvault.session import default_settings, shuffle_width, timed
 from tallyvault.sources.files import Location
 from tallyvault.sources.scratch import output_folder, releasing_scratch
 from tallyvault.sources.tables import check_schemas, is_published, publish_table, read_table
@@ -83,18 +84,35 @@ def refresh_warehouse(
     feeds = {name: read_table(spark, data_dir, name) for name in usable}
     warehouse = Warehouse(output / "warehouse", stored_by)
     if warehouse.latest() is None:
-        stored = ("bank_transactions", "bank_users", "dim_dep_agreement")
-        warehouse.load(*[read_table(spark, data_dir, name) for name in stored])
-    before, after = warehouse.latest(), warehouse.apply(**feeds)
-    for name, feed in feeds.items():
-        publish_table(output / f"warehouse/set_aside/refresh={after.number}/{name}", feed.where(~usable[name]()))
-    with releasing_scratch():
-        # Published first: once the refresh is committed, a restart would find nothing left to report.
-        changes = publish_table(output / "warehouse_changes", stack(_changes(name, before, after) for name in SCHEMAS))
+        names = ("bank_transactions", "bank_users", "dim_dep_agreement")
+        stored = [read_table(spark, data_dir, name) for name in names]
+        with default_settings(spark, _settings_for(stored)):
+            warehouse.load(*stored)
+    before = warehouse.latest()
+    with default_settings(spark, _settings_for([*map(before.read, ("transactions", "agreements")), *feeds.values()])):
+        after = warehouse.apply(**feeds)
+        set_aside = output / f"warehouse/set_aside/refresh={after.number}"
+        for name, feed in feeds.items():
+            publish_table(set_aside / name, feed.where(~usable[name]()))
+        with releasing_scratch():
+            counts = stack(_changes(name, before, after) for name in SCHEMAS)
+            # Published first: once the refresh is committed, a restart would find nothing left to report.
+            changes = publish_table(output / "warehouse_changes", counts)
     after.commit()
     return changes
 
 
+def _settings_for(tables: Sequence[DataFrame]) -> dict[str, str]:
+    """Tasks small enough to sort and group `tables` without spilling, and a codec that also shrinks random ids."""
+    n_rows = stack(table.select(F.lit(1)) for table in tables).count()
+    tasks = max(shuffle_width(tables[0].sparkSession), tasks_for(n_rows))
+    return {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(tasks),
+        "spark.sql.files.maxPartitionBytes": "64m",
+        "spark.sql.parquet.compression.codec": "zstd",
+    }
+
+
 def _changes(name: str, before: Snapshot, after: Snapshot) -> DataFrame:
     old, new = before.read(name).drop("sk"), after.read(name).drop("sk")
     counts = count_changes(old, new, "date" if "date" in old.columns else None)

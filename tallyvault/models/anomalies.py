@@ -35,7 +35,7 @@ def day_totals(transactions: DataFrame) -> DataFrame:
         days = rows.distinct().groupBy(*USER_DAY).agg(F.count("*").alias("day_count"), moved.alias("day_amount"))
         return days.withColumn("day_pause", F.coalesce(pause, F.lit(0)))
 
-    return per_key(dated(transactions), "user_id", add_up)
+    return per_key(dated(transactions), "user_id", add_up, spread_by=transactions.drop("user_id").columns)
 
 
 def score_days(days: DataFrame) -> DataFrame:

@@ -78,6 +78,21 @@ class HotKeys:
         """The `other_rows`, with all those of a key in one task."""
         return shuffled(self.other_rows(rows), [self.key], self.estimated_total - self.estimated_rows)
 
+    def distinct_hot_rows(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """The distinct `hot_rows`, ready for groupings and windows by key and `spread_by` in tasks of bounded size.
+
+        A plain `distinct` has only the configured number of tasks. Where those are too few, copies are first dropped
+        within each piece of an input partition, so that a row with very many does not bring them all to one task.
+        The pieces are cut from sorted rows, which makes them the same when a lost task runs again.
+        """
+        heavy, salt = self.hot_rows(rows), unused_name(rows, "_salt")
+        if _fits_default_tasks(heavy, self.estimated_rows):
+            return heavy.distinct()
+        piece = F.floor(F.monotonically_increasing_id() / self.piece_rows)
+        salted = heavy.sortWithinPartitions(*heavy.columns).withColumn(salt, piece)
+        thinned = shuffled(salted, salted.columns, self.estimated_rows).distinct().drop(salt)
+        return shuffled(thinned, [self.key, *spread_by], self.estimated_rows).distinct()
+
     def join(self, facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join in which each hot key's facts are salted over several tasks.
 
@@ -108,11 +123,11 @@ def shuffled(rows: DataFrame, keys: Sequence[str | Column], n_rows: int, in_orde
     Adaptive execution never gives a grouping or a window more tasks than are configured, and merges them by their
     compressed bytes. So the number is left to it only while one task for each core is enough.
     """
-    spark, repartition = rows.sparkSession, rows.repartitionByRange if in_order else rows.repartition
-    tasks, cores = tasks_for(n_rows), spark.sparkContext.defaultParallelism
-    if tasks <= min(int(spark.conf.get("spark.sql.shuffle.partitions")), cores):
+    repartition = rows.repartitionByRange if in_order else rows.repartition
+    if _fits_default_tasks(rows, n_rows):
         return repartition(*keys)
-    return repartition(ceil(tasks / cores) * cores, *keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return repartition(ceil(tasks_for(n_rows) / cores) * cores, *keys)
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -120,15 +135,28 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     return HotKeys(facts, key).join(facts, lookup, [key], how)
 
 
-def per_key(rows: DataFrame, key: str, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def per_key(
+    rows: DataFrame, key: str, compute: Callable[[DataFrame], DataFrame], spread_by: Sequence[str] = ()
+) -> DataFrame:
     """`compute(rows)` for a chain of groupings and windows whose keys all include `key`.
 
     Ordinary keys are shuffled once, by `key`, which serves every step of the chain. Hot keys are not
     brought together: each step shuffles them by its own, finer keys, and aggregates before it does.
+
+    A first step that only drops copies leaves too many rows for that. Such a chain names its finer keys as
+    `spread_by`, and gets the hot keys' rows from `HotKeys.distinct_hot_rows`.
     """
     hot = HotKeys(rows, key)
     result = compute(hot.others_by_key(rows))
-    return result.unionByName(compute(hot.hot_rows(rows))) if hot else result
+    if not hot:
+        return result
+    return result.unionByName(compute(hot.distinct_hot_rows(rows, spread_by) if spread_by else hot.hot_rows(rows)))
+
+
+def _fits_default_tasks(rows: DataFrame, n_rows: int) -> bool:
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return tasks_for(n_rows) <= min(configured, spark.sparkContext.defaultParallelism)
 
 
 def _row_hash(rows: DataFrame) -> Column:

@@ -63,7 +63,7 @@ def _ordered_totals(
     hot = HotKeys(rows, "user_id")
     pending = hot.other_rows(rows).withColumn("total", F.when(~is_dated(), F.lit(0).cast("long")))
     if hot:
-        heavy = with_weights(hot.hot_rows(rows).distinct(), user)
+        heavy = with_weights(hot.distinct_hot_rows(rows, ["transaction_id"]), user)
         finished = LookBack(hot).add(heavy, {"total": total(user)}, sums=heavy.drop(*FEATURE_KEY).columns)
         # The two further columns are null for ordinary users.
         user = ["user_id", "hot_date", "hot_id"]
@@ -76,16 +76,19 @@ def _ordered_totals(
 
 
 def _with_reuse(keys: DataFrame, user: Sequence[str], days: int) -> DataFrame:
-    """Add three weights to distinct `keys`: whether a row has an id, `repeats` it, and sees it come back (`recurs`).
+    """Add three weights to `keys`: whether a row has an id, `repeats` it, and sees it come back (`recurs`).
 
-    Only uses of the id by the same user and at most `days` days apart are considered.
+    Only uses of the id by the same user and at most `days` days apart are considered. Copies of a row lie side by
+    side in the window, and each weight goes to only one of them, so they need not be dropped beforehand.
     """
     same_id = Window.partitionBy(*user, "transaction_id").orderBy("date")
     has_id = F.col("transaction_id").isNotNull()
+    since_previous = F.datediff("date", F.lag("date").over(same_id))
+    until_next = F.datediff(F.lead("date").over(same_id), "date")
     weights = {
-        "ids": has_id,
-        "repeats": has_id & (F.datediff("date", F.lag("date").over(same_id)) <= days),
-        "recurs": has_id & (F.datediff(F.lead("date").over(same_id), "date") <= days),
+        "ids": has_id & ~since_previous.eqNullSafe(0),
+        "repeats": has_id & since_previous.between(1, days),
+        "recurs": has_id & until_next.between(1, days),
     }
     return keys.withColumns({name: holds.cast("int") for name, holds in weights.items()})
 
@@ -105,10 +108,10 @@ def total_disagreements(transactions: DataFrame, days: int = WEEK) -> DataFrame:
     totals = [sum_before("ids", days).alias("summed_total"), _distinct_ids(USER, days).alias("distinct_total")]
 
     def compare(rows: DataFrame) -> DataFrame:
-        daily = _with_reuse(rows.distinct(), USER, days).groupBy(*USER_DAY).agg(*summed("ids", "repeats", "recurs"))
+        daily = _with_reuse(rows, USER, days).groupBy(*USER_DAY).agg(*summed("ids", "repeats", "recurs"))
         return daily.select(*USER_DAY, *totals).where(F.col("summed_total") != F.col("distinct_total"))
 
-    return per_key(dated(transactions).select(*FEATURE_KEY), "user_id", compare)
+    return per_key(dated(transactions).select(*FEATURE_KEY), "user_id", compare, spread_by=["transaction_id"])
 
 
 def trailing_count_by_range_join(transactions: DataFrame, days: int = WEEK) -> DataFrame:

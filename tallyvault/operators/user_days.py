@@ -49,7 +49,8 @@ def over_user_days(transactions: DataFrame, compute: Callable[[DataFrame], DataF
 
     With one row per user and day, the calendar bounds every window that `compute` may open.
     """
-    return per_key(dated(transactions).select(*FEATURE_KEY), "user_id", lambda rows: compute(daily_counts(rows)))
+    keys = dated(transactions).select(*FEATURE_KEY)
+    return per_key(keys, "user_id", lambda rows: compute(daily_counts(rows)), spread_by=["transaction_id"])
 
 
 class LookBack:

@@ -60,7 +60,8 @@ def trailing_distinct_count(spark: SparkSession, data_dir: str, days: int = WEEK
 
 def daily_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table behind the feature: distinct transactions per user and day."""
-    return per_key(_transactions(spark, data_dir), "user_id", user_days.daily_counts)
+    keys = _transactions(spark, data_dir).select(*user_days.FEATURE_KEY)
+    return per_key(keys, "user_id", user_days.daily_counts, spread_by=["transaction_id"])
 
 
 def trailing_window_days(spark: SparkSession, data_dir: str, days: int = WEEK) -> DataFrame:

@@ -7,12 +7,13 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallyvault.incremental.features import FeatureTable
+from tallyvault.models.anomalies import day_totals
 from tallyvault.operators import history, report, trailing
 from tallyvault.operators.bloom import Sieve
 from tallyvault.operators.joins import broadcast_if_small
 from tallyvault.operators.ordering import OrderedGroups, number_rows
 from tallyvault.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, salted_join
-from tallyvault.plans import estimates
+from tallyvault.plans import estimates, features
 from tallyvault.sources.tables import read_report_inputs, read_table
 from tests.support import assert_same_rows, many_transactions, measured, plan_of, settings
 
@@ -51,6 +52,13 @@ def task_rows(monkeypatch) -> int:
     return ROWS // 20
 
 
+@pytest.fixture
+def one_hot_user(spark):
+    """Made-up transactions of a single user, a twentieth of them on each of 20 successive days."""
+    with settings(spark, {HOT_KEY_ROWS_SETTING: "2000"}):
+        yield many_transactions(spark, ROWS).withColumn("user_id", F.lit("ann")).localCheckpoint()
+
+
 def test_the_sample_finds_just_the_hot_key(skewed):
     assert HotKeys(skewed, "user_id").hot_rows(skewed).count() == ROWS // 2
 
@@ -215,3 +223,44 @@ def test_disagreements_among_more_rows_take_more_tasks_not_larger_ones(spark, ta
         found = trailing.total_disagreements(rows).groupBy("distinct_total").count()
         assert_same_rows(found, [(1, ROWS // 20 * 18)])
     assert work["largest_task"] < 2 * task_rows
+
+
+@pytest.mark.parametrize(
+    "operator, column, expected",
+    [
+        (trailing.trailing_count, "total", ROWS // 20 * SUM_OF_TOTALS),
+        (trailing.trailing_distinct_count, "total", ROWS // 20 * SUM_OF_TOTALS),
+        (trailing.daily_series, "total", 7 * ROWS),
+        (day_totals, "day_count", ROWS),
+    ],
+)
+def test_more_rows_of_a_hot_user_take_more_tasks(spark, one_hot_user, task_rows, operator, column, expected):
+    with measured(spark) as work:
+        assert sum(operator(one_hot_user).toArrow()[column].to_pylist()) == expected
+    assert work["largest_task"] < 2 * task_rows
+
+
+def test_daily_counts_of_a_hot_user_take_tasks_of_bounded_size(spark, one_hot_user, task_rows, tmp_path):
+    one_hot_user.write.parquet(str(tmp_path / "bank_transactions.parquet"))
+    with measured(spark) as work:
+        daily = features.daily_distinct_counts(spark, str(tmp_path))
+        assert_same_rows(daily.select("cnt_daily"), [(ROWS // 20,)] * 20)
+    assert work["largest_task"] < 2 * task_rows
+
+
+@pytest.mark.parametrize("copied_id", ["copied", None])
+def test_disagreements_of_a_hot_user_with_many_copies_take_bounded_tasks(spark, one_hot_user, task_rows, copied_id):
+    reused = many_transactions(spark, ROWS).selectExpr("user_id AS transaction_id", "'ann' AS user_id", "date")
+    copies = one_hot_user.select(F.lit(copied_id).cast("string"), "user_id", F.expr("DATE '2020-01-01'"))
+    rows, daily = reused.union(copies).localCheckpoint(), ROWS // 20
+    with measured(spark) as work:
+        found = trailing.total_disagreements(rows).select("summed_total", "distinct_total")
+        assert_same_rows(found, [(daily * min(earlier_days, 7), daily) for earlier_days in range(2, 20)])
+    assert work["largest_task"] < 2 * task_rows
+
+
+def test_disagreements_of_ordinary_users_build_no_hash_table_of_single_transactions(spark):
+    result = trailing.total_disagreements(many_transactions(spark, 100))
+    groupings = re.findall(r"^Keys .*", plan_of(result), re.MULTILINE)
+    assert groupings and not any("transaction_id" in keys for keys in groupings)
+    assert shuffles(result) == 1

@@ -105,7 +105,7 @@ class ChangeLog:
         replaced = fresh.where(F.col("applied").isNotNull()).select("applied.*")
         if self._stored is not None:
             new_ids = fresh.where(F.isnull("applied")).select(ID)
-            candidates, _ = Sieve(new_ids, ID, scratch).split(self._stored, ID)
+            candidates, _ = Sieve(new_ids, ID, scratch).split_and_store(self._stored, ID, scratch)
             stored_rows = salted_join(candidates, new_ids, ID, "left_semi")
             replaced = replaced.unionByName(stored_rows, allowMissingColumns=True)
         added = fresh.drop("applied").withColumn("weight", F.lit(1))

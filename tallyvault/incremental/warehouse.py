@@ -28,7 +28,7 @@ from tallyvault.operators.skew import salted_join
 from tallyvault.schemas import AGREEMENTS, REPORT, TRANSACTIONS, USERS, schema_of
 from tallyvault.sources.files import Location
 from tallyvault.sources.scratch import Scratch, releasing_scratch
-from tallyvault.sources.versioned import VersionedTable, latest_version, read_versioned
+from tallyvault.sources.versioned import VersionedTable, latest_version, read_versioned, split_versions
 
 SCHEMAS = {
     "transactions": TRANSACTIONS,
@@ -56,6 +56,15 @@ class Snapshot:
         folder, version = self.versions[name]
         return read_versioned(self.location.spark, f"{self.location}/{folder}", version).select(*SCHEMAS[name].names)
 
+    def split_from(self, earlier: "Snapshot", name: str) -> list[DataFrame]:
+        """A table's rows whose files have stayed since `earlier`, its other rows then, and its other rows now."""
+        if name in _MERGED:
+            now = self.read(name)
+            return [now.limit(0), earlier.read(name), now]
+        (folder, version), (_, earlier_version) = self.versions[name], earlier.versions[name]
+        parts = split_versions(self.location / folder, earlier_version, version)
+        return [rows.select(*SCHEMAS[name].names) for rows in parts]
+
     def commit(self) -> None:
         (self.location / f"_snapshots/{self.number:012d}.json").create_text(json.dumps(self.versions))
 
@@ -125,7 +134,8 @@ class Warehouse:
             added, periods = changes.where(F.col("weight") > 0), self._transactions.partitions_of(changes)
             # The log takes back every stored row of an id that it replaces. Rows of other ids stay where they lie.
             replaced_ids = scratch.store(changes.where(F.col("weight") < 0).select(ID).distinct())
-            suspects, untouched = Sieve(replaced_ids, ID, scratch).split(self._transactions.read(periods), ID)
+            sieve = Sieve(replaced_ids, ID, scratch)
+            suspects, untouched = sieve.split_and_store(self._transactions.read(periods), ID, scratch)
             cleared = salted_join(suspects, replaced_ids, ID, "left_anti")
             self._transactions.replace_partitions(stack([untouched, cleared, added]), periods, step)
         if self._sums.last_step < step:

@@ -73,6 +73,11 @@ class Sieve:
         passes = F.col(wanted).bitwiseAND(F.bitwise_not(F.zeroifnull(bits))) == 0
         return probed.where(passes).drop(word_no, bits, wanted), probed.where(~passes).drop(word_no, bits, wanted)
 
+    def split_and_store(self, rows: DataFrame, key: str, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+        """`split`, for a caller that reads the first part more than once. It is stored unless it is all of `rows`."""
+        suspects, others = self.split(rows, key)
+        return suspects if self._words is None else scratch.store(suspects), others
+
 
 def _word_no(key: str, word_count: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(word_count))

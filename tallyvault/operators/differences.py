@@ -52,7 +52,7 @@ def _terms(row_hash: Column) -> dict[str, Column]:
 def _describe_buckets(hashes: DataFrame) -> DataFrame:
     """Each `bucket` with its `rows`, whether the tables `differ` there, and an estimate of the `differences`.
 
-    If just one row differs, `only` is its hash.
+    `copies` is how many more of its rows come from the first table. If just one row differs, `only` is its hash.
     """
     signed = [F.try_sum(F.col("sign") * term).alias(name) for name, term in _terms(F.col("hash")).items()]
     high, low = (F.expr(f"{name} div nullif(copies, 0)") for name in ("hash_high", "hash_low"))
@@ -67,6 +67,7 @@ def _describe_buckets(hashes: DataFrame) -> DataFrame:
     return sums.select(
         "bucket",
         "rows",
+        "copies",
         (~agrees).alias("differ"),
         F.least(estimate, "rows").alias("differences"),
         F.when(fits_guess, F.col("guess")).alias("only"),
@@ -80,31 +81,48 @@ def _is_worth_sieving(buckets: DataFrame) -> bool:
     return n_differences <= MAX_SIEVE_KEYS and n_spared >= max(MIN_ROWS_SPARED, MIN_SHARE_SPARED * n_rows)
 
 
-def unequal_copies(
-    left: DataFrame, right: DataFrame, left_count: str, right_count: str, clustered_by: str | None = None
-) -> DataFrame:
-    """The rows that the two tables hold a different number of times, with both numbers. Null equals null.
-
-    If differences gather at few values of a column, as they do at recent dates, name it as `clustered_by`. However
-    many there are, they then leave the buckets of the other values equal. Both tables are read two or three times.
-    """
-    own_names = ("sign", "hash", "bucket", "unequal_bucket", "only")
-    sign, row_hash, bucket, unequal_bucket, only = (unused_name(left, name) for name in own_names)
+def _both_sides(left: DataFrame, right: DataFrame, clustered_by: str | None) -> DataFrame:
+    """The rows of both tables, with their sign, hash and bucket as the last three columns."""
+    sign, row_hash, bucket = (unused_name(left, name) for name in ("sign", "hash", "bucket"))
     region = F.lit(0) if clustered_by is None else F.pmod(F.hash(clustered_by), F.lit(REGIONS))
     width = BUCKETS if clustered_by is None else min(BUCKETS, BUCKETS_PER_REGION)
-    sides = (
+    return (
         left.withColumn(sign, F.lit(1))
         .unionByName(right.withColumn(sign, F.lit(-1)))
         .withColumn(row_hash, _hash_of(left.columns))
         .withColumn(bucket, (region * width + F.pmod(row_hash, F.lit(width))).cast("int"))
     )
-    scratch = Scratch(left.sparkSession)
-    buckets = scratch.store(_describe_buckets(sides.select(bucket, sign, row_hash).toDF("bucket", "sign", "hash")))
+
+
+def _stored_buckets(sides: DataFrame) -> DataFrame:
+    hashes = sides.select(*sides.columns[-3:]).toDF("sign", "hash", "bucket")
+    return Scratch(sides.sparkSession).store(_describe_buckets(hashes))
+
+
+def unequal_copies(
+    left: DataFrame,
+    right: DataFrame,
+    left_count: str,
+    right_count: str,
+    clustered_by: str | None = None,
+    buckets: DataFrame | None = None,
+) -> DataFrame:
+    """The rows that the two tables hold a different number of times, with both numbers. Null equals null.
+
+    If differences gather at few values of a column, as they do at recent dates, name it as `clustered_by`. However
+    many there are, they then leave the buckets of the other values equal. Both tables are read two or three times.
+    A caller that has made the first scan itself hands on its `buckets`.
+    """
+    sides = _both_sides(left, right, clustered_by)
+    buckets = _stored_buckets(sides) if buckets is None else buckets
+    sign, row_hash, bucket = sides.columns[-3:]
+    unequal_bucket, only = (unused_name(left, name) for name in ("unequal_bucket", "only"))
     unequal = F.broadcast(buckets.where("differ").select("bucket", "only").toDF(unequal_bucket, only))
     may_differ = (F.col(bucket) == F.col(unequal_bucket)) & (F.isnull(only) | (F.col(only) == F.col(row_hash)))
     suspects = sides.join(unequal, may_differ, "left_semi")
     if _is_worth_sieving(buckets):
         uncancelled = suspects.groupBy(row_hash).agg(F.sum(sign).alias(sign)).where(F.col(sign) != 0).select(row_hash)
+        scratch = Scratch(left.sparkSession)
         suspects, _ = Sieve(scratch.store(uncancelled), row_hash, scratch).split(suspects, row_hash)
     return (
         suspects.groupBy(*left.columns)
@@ -116,12 +134,14 @@ def unequal_copies(
 def count_changes(before: DataFrame, after: DataFrame, clustered_by: str | None = None) -> DataFrame:
     """One row with `rows_before`, `rows_after`, `rows_added` and `rows_removed`. Every copy of a row counts."""
     gain = F.col("new_copies") - F.col("old_copies")
-    changes = unequal_copies(before, after, "old_copies", "new_copies", clustered_by)
+    buckets = _stored_buckets(_both_sides(before, after, clustered_by))
+    changes = unequal_copies(before, after, "old_copies", "new_copies", clustered_by, buckets)
     zero, names = F.lit(0), ("rows_before", "rows_after", "rows_added", "rows_removed")
+    # The buckets have counted both tables already.
+    sizes = buckets.select(F.expr("(rows + copies) div 2"), F.expr("(rows - copies) div 2"), zero, zero)
     return (
         changes.select(zero, zero, F.greatest(gain, zero), F.greatest(-gain, zero))
         .toDF(*names)
-        .union(before.agg(F.count("*"), zero, zero, zero))
-        .union(after.agg(zero, F.count("*"), zero, zero))
-        .agg(*[F.sum(name).alias(name) for name in names])
+        .union(sizes)
+        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in names])
     )

@@ -114,6 +114,9 @@ def _settings_for(tables: Sequence[DataFrame]) -> dict[str, str]:
 
 
 def _changes(name: str, before: Snapshot, after: Snapshot) -> DataFrame:
-    old, new = before.read(name).drop("sk"), after.read(name).drop("sk")
+    # Files that the refresh has left in place hold no change, so their rows are only counted.
+    kept, old, new = (rows.drop("sk") for rows in after.split_from(before, name))
     counts = count_changes(old, new, "date" if "date" in old.columns else None)
+    n_kept = kept.count()
+    counts = counts.withColumns({size: F.col(size) + n_kept for size in ("rows_before", "rows_after")})
     return counts.select(F.lit(name).alias("table_name"), "*")

@@ -68,6 +68,17 @@ def read_versioned(spark: SparkSession, path: str, version: int | None = None) -
     return table.read() if key is None else current_rows(*table.first_and_later_writes(), key)
 
 
+def split_versions(location: Location, old_version: int, new_version: int) -> list[DataFrame]:
+    """The rows in the folders that two versions share, in those of just the old one, and in those of just the new one.
+
+    Not for a table that is kept by key, in which a later folder hides rows of an earlier one.
+    """
+    old, new = _read_manifest(location, old_version), _read_manifest(location, new_version)
+    table = VersionedTable(location, StructType.fromJson(new["schema"]), new["partition_by"])
+    was, now = set(old["folders"]), set(new["folders"])
+    return [table._read(sorted(folders)) for folders in (was & now, was - now, now - was)]
+
+
 class VersionedTable:
     """A table at `location`, optionally partitioned by one column of dates, numbers or plain labels.
 

@@ -34,6 +34,19 @@ def test_every_copy_counts_as_added_or_removed(spark):
     assert rows_of(count_changes(frame(spark, before, SCHEMA), frame(spark, after, SCHEMA))) == [(4, 3, 1, 2)]
 
 
+@pytest.mark.parametrize("old, new", [(0, 0), (0, 2), (3, 0), (2, 2)])
+def test_empty_tables_and_copies_of_a_null_row_are_counted(spark, old, new):
+    before, after = (frame(spark, [(None, None, None)] * copies, SCHEMA) for copies in (old, new))
+    assert rows_of(count_changes(before, after, "sign")) == [(old, new, max(new - old, 0), max(old - new, 0))]
+
+
+def test_the_sizes_of_the_tables_cost_no_scan_of_their_own(spark):
+    size = 100_000
+    with measured(spark) as work:
+        assert rows_of(count_changes(spark.range(size), spark.range(1, size + 2))) == [(size, size + 1, 2, 1)]
+    assert work["rows_read"] < 4.5 * size
+
+
 def test_one_altered_row_costs_a_checksum_for_each_bucket_and_the_rows_of_two(spark):
     size, tasks = 1_000_000, 2
     left = spark.range(0, size, numPartitions=tasks).selectExpr("id", "id % 7 AS value")

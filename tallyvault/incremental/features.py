@@ -1,7 +1,9 @@
 """The trailing-count feature table, stored by period so that a change rewrites only the periods it reaches."""
 
+from collections import Counter
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,12 +35,16 @@ def period_of(day: Column, unit: str) -> Column:
 
 @dataclass(frozen=True)
 class Revision:
-    """All old and new `rows` of the `periods` that a change reaches, with `is_present`, `old_total` and `total`."""
+    """All old and new `rows` of the `periods` that a change reaches, with `is_present`, `old_total` and `total`.
+
+    Where `sizes` are known, no period has more rows than they say.
+    """
 
     step: int
     periods: list[str]
     rows: DataFrame
     min_tasks: int = 1
+    sizes: dict[str, int] | None = None
 
     def changed_rows(self) -> DataFrame:
         """The inserts, whose `old_total` is null, the updates, and the deletes, whose `new_total` is null."""
@@ -47,10 +53,12 @@ class Revision:
         return changed.select(*FEATURE_KEY, "old_total", new_total.alias("new_total"))
 
 
-def _recount(rows: DataFrame, look_back: LookBack) -> DataFrame:
+def _recount(rows: DataFrame, look_back: LookBack, scratch: Scratch) -> DataFrame:
     """Match stored rows, which have `old_total`, with changes, which have `is_present`, and count what is left."""
     is_present = F.coalesce(F.max("is_present"), F.lit(True))
     keys = rows.groupBy(*FEATURE_KEY).agg(F.max("old_total").alias("old_total"), is_present.alias("is_present"))
+    if look_back.reads_rows_twice:
+        keys = scratch.store(keys)
     weighted = keys.withColumn("ids", (F.col("is_present") & F.col("transaction_id").isNotNull()).cast("int"))
     return look_back.add(weighted, {"total": sum_before("ids", WEEK)}, sums=["ids"]).drop("ids")
 
@@ -88,7 +96,8 @@ class FeatureTable:
 
     def add(self, transactions: DataFrame, step: int) -> None:
         """Insert transactions, and revise the totals of the week after each."""
-        self.commit(self._revise(transactions.select(*FEATURE_KEY, F.lit(True).alias("is_present")), step))
+        with Scratch(transactions.sparkSession) as scratch:
+            self.commit(self._revise(transactions.select(*FEATURE_KEY, F.lit(True).alias("is_present")), step, scratch))
 
     def revision_from(self, log: ChangeLog, scratch: Scratch) -> Revision:
         """Work out what the steps of `log` that the table does not have yet would do to it."""
@@ -102,38 +111,47 @@ class FeatureTable:
     def _pending(self, log: ChangeLog, scratch: Scratch) -> Revision:
         is_present = (F.max(F.struct("step", "weight"))["weight"] > 0).alias("is_present")
         net_changes = scratch.store(log.changes_after(self.last_step).groupBy(*FEATURE_KEY).agg(is_present))
-        return self._revise(net_changes, log.last_step)
+        return self._revise(net_changes, log.last_step, scratch)
 
     def commit(self, revision: Revision) -> None:
         if revision.step > self.last_step:
             present = revision.rows.where("is_present")
-            self._table.replace_partitions(present, revision.periods, revision.step, revision.min_tasks)
+            self._table.replace_partitions(present, revision.periods, revision.step, revision.min_tasks, revision.sizes)
 
-    def _revise(self, changes: DataFrame, step: int) -> Revision:
+    def _revise(self, changes: DataFrame, step: int, scratch: Scratch) -> Revision:
         changes = dated(changes)
         # Recomputing a period takes its own rows and those of the week before it.
         needs = (
-            changes.select("date")
-            .distinct()
+            changes.groupBy("date")
+            .count()
             .withColumn("ahead", each_offset(0, WEEK))
-            .select(self._period_of(F.date_add("date", "ahead")).alias("reached"), each_offset(0, WEEK).alias("back"))
-            .select(F.col("reached").cast("string"), self._period_of(F.date_sub("reached", "back")).cast("string"))
-            .distinct()
+            .withColumn("reached", self._period_of(F.date_add("date", "ahead")))
+            .withColumn("back", each_offset(0, WEEK))
+            .groupBy(F.col("reached").cast("string"), self._period_of(F.date_sub("reached", "back")).cast("string"))
+            .agg(F.sum(F.when((F.col("ahead") == 0) & (F.col("back") == 0), F.col("count")).otherwise(0)))
             .collect()
         )
-        reached = sorted({period for period, _ in needs})
-        stored = self._table.read({needed for _, needed in needs})
+        reached, needed = sorted({period for period, _, _ in needs}), {period for _, period, _ in needs}
+        stored = self._table.read(needed)
         rows = stored.select(*FEATURE_KEY, F.col("total").alias("old_total"))
-        few_users = try_broadcast(changes.select("user_id").distinct(), MAX_SINGLED_OUT_USERS)
+        recount, few_users = partial(_recount, scratch=scratch), None
+        if needed & self._table.partitions:
+            few_users = try_broadcast(scratch.store(changes.select("user_id").distinct()), MAX_SINGLED_OUT_USERS)
         if few_users is None:
-            revised = per_user(stack([rows, changes]), _recount)
+            revised = per_user(stack([rows, changes]), recount)
         else:
             others = rows.join(few_users, "user_id", "left_anti")
             copied = others.withColumns({"is_present": F.lit(True), "total": F.col("old_total")})
             affected = rows.join(few_users, "user_id", "left_semi")
-            revised = per_user(stack([affected, changes]), _recount).unionByName(copied)
+            revised = per_user(stack([affected, changes]), recount).unionByName(copied)
         placed = self._placed(revised).where(F.col(self._period).cast("string").isin(reached))
-        return Revision(step, reached, placed, tasks_for(stack([rows, changes]).count()) if self._table.gather else 1)
+        if not self._table.gather:
+            return Revision(step, reached, placed)
+        stored_sizes = stored.groupBy(self._period).count().select(F.col(self._period).cast("string"), "count")
+        sizes = Counter(dict(stored_sizes.collect()))
+        for period, _, n_changes in needs:
+            sizes[period] += n_changes
+        return Revision(step, reached, placed, tasks_for(sizes.total()), {period: sizes[period] for period in reached})
 
     def _placed(self, features: DataFrame) -> DataFrame:
         return features.withColumn(self._period, self._period_of(F.col("date")))

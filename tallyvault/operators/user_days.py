@@ -59,6 +59,10 @@ class LookBack:
     def __init__(self, hot: HotKeys | None = None):
         self._hot = hot
 
+    @property
+    def reads_rows_twice(self) -> bool:
+        return self._hot is not None
+
     def add(
         self,
         rows: DataFrame,

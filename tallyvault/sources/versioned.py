@@ -12,7 +12,7 @@ A write that stops before its manifest exists has no effect. One job at a time m
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +45,22 @@ def _manifest_at(location: Location, version: int) -> Location:
     return location / f"_versions/{version:012d}.json"
 
 
+def _cut_into_ranges(rows: DataFrame, column: str, sizes: Mapping[str, int], tasks: int) -> DataFrame:
+    """`rows` in `tasks` even ranges of the date `column`, given about how many rows each date has.
+
+    The dates are laid end to end, and a row's hash picks its place in the stretch of its date. The calendar bounds
+    their number, so they go into a literal; a broadcast join would cost each task a page of memory.
+    """
+    entries, total = [], 0
+    for day, size in sorted(sizes.items()):
+        length = max(size, 1)
+        entries.append(f"DATE '{day}', named_struct('start', {total}L, 'length', {length}L)")
+        total += length
+    stretch = F.try_element_at(F.expr(f"map({', '.join(entries)})"), F.col(column))
+    place = F.zeroifnull(stretch["start"] + F.pmod(F.xxhash64(*rows.columns), stretch["length"]))
+    return rows.repartitionById(tasks, F.floor(place / total * tasks).cast("int"))
+
+
 def latest_version(location: Location) -> int:
     """The number of commits that the table at `location` has had."""
     names = location.glob("_versions/*.json")
@@ -181,14 +197,21 @@ class VersionedTable:
         self._commit(self.folders[:1], self._write(rows), None)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable[object], step: int | None = None, min_tasks: int = 1
+        self,
+        rows: DataFrame,
+        partitions: Iterable[object],
+        step: int | None = None,
+        min_tasks: int = 1,
+        sizes: Mapping[str, int] | None = None,
     ) -> None:
         """Make `rows` the content of `partitions`, emptying those that get none. Others keep their files.
 
-        If the table gathers its rows, it does so in at least `min_tasks` tasks.
+        If the table gathers its rows, it does so in at least `min_tasks` tasks. It computes `rows` twice for that,
+        first for a sample, unless `sizes` tells about how many distinct rows each date gets.
         """
         replaced = set(self._folders_of(partitions))
-        self._commit([folder for folder in self.folders if folder not in replaced], self._write(rows, min_tasks), step)
+        kept = [folder for folder in self.folders if folder not in replaced]
+        self._commit(kept, self._write(rows, min_tasks, sizes), step)
 
     def _folders_of(self, partitions: Iterable[object]) -> list[str]:
         wanted = {None if value is None else str(value) for value in partitions}
@@ -205,7 +228,7 @@ class VersionedTable:
         with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
             return reader.parquet(*[f"{self.location}/{folder}" for folder in folders]).select(*self.schema.names)
 
-    def _write(self, rows: DataFrame, min_tasks: int = 1) -> list[str]:
+    def _write(self, rows: DataFrame, min_tasks: int = 1, sizes: Mapping[str, int] | None = None) -> list[str]:
         """Write `rows` to new folders, which are not yet part of the table, and return these."""
         own = OwnFolder(self.location.spark, str(self.location), f"write=v{self._manifest['version'] + 1}")
         folder, self._own_writes[own] = own.name, 0
@@ -217,10 +240,13 @@ class VersionedTable:
             writer.parquet(f"{self.location}/{folder}")
             return [folder]
         if self.gather:
-            # The second key lets a large partition be cut, even one that consists of copies. Copies compress so
-            # well that adaptive execution would join the pieces again, were the number of tasks not fixed.
             tasks = max(shuffle_width(rows.sparkSession), min_tasks)
-            rows = rows.repartitionByRange(tasks, self.partition_by, F.spark_partition_id())
+            if sizes:
+                rows = _cut_into_ranges(rows, self.partition_by, sizes, tasks)
+            else:
+                # The second key lets a large partition be cut, even one that consists of copies. Copies compress so
+                # well that adaptive execution would join the pieces again, were the number of tasks not fixed.
+                rows = rows.repartitionByRange(tasks, self.partition_by, F.spark_partition_id())
         rows.write.partitionBy(self.partition_by).parquet(f"{self.location}/{folder}")
         return [f"{folder}/{name}" for name in (self.location / folder).glob(f"{self.partition_by}=*")]
 

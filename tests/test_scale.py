@@ -201,6 +201,41 @@ def test_a_large_revision_is_counted_and_written_by_tasks_of_bounded_size(spark,
     assert work["largest_task"] < 2 * task_rows
 
 
+def test_a_revision_reads_its_batch_and_the_stored_rows_four_times_each(spark, scratch):
+    rows, table = many_transactions(spark, ROWS), FeatureTable(scratch, "day")
+    table.add(rows.where("date < '2024-01-30'"), 0)
+    with measured(spark) as work:
+        table.add(rows.where("date >= '2024-01-30'"), 1)
+    assert_same_rows(table.read().agg(F.count("*"), F.sum("total")), [(ROWS, SUM_OF_TOTALS)])
+    # The batch is filtered from all generated rows, which count as read; of the table, one week is needed.
+    assert work["rows_read"] < 4.5 * (ROWS + ROWS * 7 / 20)
+
+
+def test_a_revision_spreads_one_crowded_day_over_the_writing_tasks(spark, task_rows, scratch):
+    table = FeatureTable(scratch, "day")
+    rows = many_transactions(spark, ROWS).withColumn("date", F.least("date", F.lit("2024-01-22").cast("date")))
+    with measured(spark) as work:
+        table.add(rows, 0)
+    assert table.read().count() == ROWS and work["largest_task"] < 2 * task_rows
+
+
+@pytest.mark.parametrize("hot_key_rows", ["2", "1000"])
+def test_empty_undated_and_repeated_rows_in_a_revision(spark, scratch, hot_key_rows):
+    def add(step: int, values: str, condition: str = "true") -> None:
+        batch = spark.sql(f"SELECT string(a) transaction_id, string(b) user_id, date(c) date FROM {values} t(a, b, c)")
+        table.add(batch.where(condition), step)
+
+    table = FeatureTable(scratch, "day")
+    with settings(spark, {HOT_KEY_ROWS_SETTING: hot_key_rows}):
+        add(0, "VALUES ('x', NULL, '2024-01-01'), ('y', 'ann', NULL)")
+        add(1, "VALUES ('a', 'ann', '2024-01-03'), (NULL, 'ann', '2024-01-02'), ('b', 'bob', '2024-01-03')")
+        add(2, "VALUES ('z', 'ann', '2024-01-01')", "false")
+        add(3, "VALUES ('a', 'ann', '2024-01-01'), ('a', 'ann', '2024-01-01'), (NULL, 'ann', '2024-01-02')")
+    found = table.read().select("transaction_id", F.dayofmonth("date"), "total")
+    assert_same_rows(found, [("a", 1, 0), (None, 2, 1), ("a", 3, 1), ("b", 3, 0)])
+    assert table.last_step == 3
+
+
 @pytest.mark.parametrize("definition", [trailing.trailing_count, trailing.trailing_distinct_count])
 def test_ordered_totals_of_more_rows_take_more_tasks_not_larger_ones(spark, task_rows, definition):
     with measured(spark) as work:

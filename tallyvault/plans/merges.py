backfill_trailing_count: stop scanning the whole input for each month

Symptom: The cost of a backfill grew with months times rows when the input's files mix dates.
Evidence: Fourteen months of 2.0 M transactions read 93.0 M rows. No row group could be skipped, so each month scanned the whole input three times: for heavy users, for its ranges and for its shuffle.
Fix: If the input's splits mix many months, the three needed columns are first copied by month to scratch space, 16 months at a time and without a sort. Input that lies apart by date is read as before. Each month is still computed and committed on its own, with the same results.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1258 -> 1078 s, shuffle 1.57 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 36.60 -> 4.34 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 117 -> 84 MB; at 6 GB of input CPU 4196 -> 3104 s, shuffle 10.51 -> 10.39 GB, spill 0.00 -> 0.00 GB, read 217.26 -> 25.86 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 159 -> 151 MB; with hot keys, at 1 GB of input CPU 1443 -> 1138 s, shuffle 1.89 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 34.03 -> 4.12 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from tallyvault.functions.calendar import month_of
+from tallyvault.functions.calendar import WEEK, month_of
 from tallyvault.incremental.agreements import AgreementHistory
 from tallyvault.incremental.features import FeatureTable
 from tallyvault.incremental.report import LiveReport
@@ -20,8 +20,9 @@ from tallyvault.incremental.users import UserTable
 from tallyvault.operators import feeds
 from tallyvault.operators.joins import join_null_safe
 from tallyvault.operators.timeline import is_placeable
-from tallyvault.operators.user_days import dated
+from tallyvault.operators.user_days import FEATURE_KEY, dated
 from tallyvault.schemas import CATEGORY, TRANSACTION_COLUMNS, TRANSACTIONS, schema_of
+from tallyvault.session import default_settings
 from tallyvault.sources.scratch import Scratch, output_folder, releasing_scratch
 from tallyvault.sources.tables import publish_table, read_report_inputs, read_table
 from tallyvault.sources.versioned import VersionedTable
@@ -31,6 +32,12 @@ log = logging.getLogger(__name__)
 # A derived table's first step holds the stored transactions; a change log's steps follow it.
 STORED_STEP = 0
 
+# A backfill copies its input by month if the average split holds more of the wanted months than this.
+MAX_MONTHS_PER_SPLIT = 3
+
+# One copy serves this many months. That bounds its size, and the files that a task has open.
+MONTHS_PER_COPY = 16
+
 
 def append_new_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Combine stored and newly delivered transactions into one table in which no row occurs twice.
@@ -138,6 +145,19 @@ def refresh_trailing_count(
     return changed_rows
 
 
+def _copy_by_month(transactions: DataFrame, months: list[date], scratch: Scratch) -> DataFrame:
+    """The ids, users and dates that each of the ascending `months` needs, stored in a folder for each `month`."""
+    in_range = F.col("date").between(F.date_sub(F.lit(months[0]), WEEK), F.last_day(F.lit(months[-1])))
+    needed_by = F.explode(F.array_distinct(F.array(month_of("date"), month_of(F.date_add("date", WEEK)))))
+    keys = dated(transactions).where(in_range).select(*FEATURE_KEY, needed_by.alias("month"))
+    # With a writer for each month a task need not sort its split, and small row groups keep each writer small.
+    options = {"parquet.block.size": 2 << 20, "parquet.enable.dictionary": False, "compression": "zstd"}
+    path = f"{scratch}/by_month"
+    with default_settings(scratch.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(len(months) + 1)}):
+        keys.where(F.col("month").isin(months)).write.options(**options).partitionBy("month").parquet(path)
+    return scratch.spark.read.schema(keys.schema).parquet(path)
+
+
 def backfill_trailing_count(
     spark: SparkSession,
     data_dir: str,
@@ -149,24 +169,33 @@ def backfill_trailing_count(
     """Rebuild the feature table month by month, with correct values across month borders, and summarise each month.
 
     Keeps the table `backfilled_features`. Months that it already has are skipped unless `redo` is set.
-    Each month reads just its own dates and the week before, and is committed on its own.
+    Each month reads just its own dates and the week before, and is committed on its own. Where the input's files
+    mix many months, so that each month would scan them all, they are first copied by month to scratch space.
     """
     features = FeatureTable(output_folder(spark, output_dir) / "backfilled_features", "month")
     transactions = read_table(spark, data_dir, "bank_transactions")
-    days = dated(transactions).select("date")
+    days = dated(transactions).select("date", F.lit(True).alias("is_input"))
     if redo:
         # A stored month whose transactions are gone has to be emptied.
-        days = days.union(features.read().select("date"))
+        days = days.union(features.read().select("date", F.lit(False)))
     if first_month is not None:
         days = days.where(F.col("date") >= first_month.replace(day=1))
     if last_month is not None:
         days = days.where(F.col("date") <= F.last_day(F.lit(last_month)))
-    months = sorted(month for (month,) in days.select(month_of("date")).distinct().collect())
-    for month in months:
-        if redo or not features.has_period(month):
-            with releasing_scratch():
-                features.rebuild(transactions, month)
-            log.info("backfilled %s", f"{month:%Y-%m}")
+    split = F.when(F.col("is_input"), F.xxhash64(F.input_file_name(), F.input_file_block_start()))
+    places = days.select(month_of("date").alias("month"), split.alias("split")).distinct()
+    splits_of = dict(places.rollup("month").agg(F.count_distinct("split")).collect())
+    n_splits = splits_of.pop(None, 0)
+    pending = [month for month in sorted(splits_of) if redo or not features.has_period(month)]
+    for first in range(0, len(pending), MONTHS_PER_COPY):
+        months = pending[first : first + MONTHS_PER_COPY]
+        is_mixed = sum(splits_of[month] for month in months) > MAX_MONTHS_PER_SPLIT * n_splits
+        with Scratch(spark) as scratch:
+            copy = _copy_by_month(transactions, months, scratch) if is_mixed else None
+            for month in months:
+                with releasing_scratch():
+                    features.rebuild(transactions if copy is None else copy.where(F.col("month") == month), month)
+                log.info("backfilled %s", f"{month:%Y-%m}")
     return (
         features.read()
         .groupBy(month_of("date").alias("month_start"))

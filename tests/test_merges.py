@@ -13,7 +13,16 @@ from tallyvault.sources.files import Location
 from tallyvault.sources.tables import read_table
 from tallyvault.sources.versioned import read_versioned
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, day, rows_of, run_with_stops, sql_rows, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    day,
+    measured,
+    rows_of,
+    run_with_stops,
+    sql_rows,
+    write_tables,
+)
 
 FEEDS = ("transaction_feed", "user_feed", "agreement_feed")
 MERGED_FEATURES = f"WITH {merges_sql.MERGED} {features_sql.TRAILING_COUNT_OF_TABLE.format(table='merged')}"
@@ -165,3 +174,23 @@ def test_backfill_skips_finished_months_and_redoes_only_the_chosen_one(spark, tm
     assert backfill("doubled", dates * 2) == {1: (2, 0), 2: (2, 1), 3: (2, 4)}
     assert backfill("tripled", dates * 3, redo=True, **february) == {1: (2, 0), 2: (6, 9), 3: (2, 4)}
     assert backfill("emptied", [], redo=True, **february) == {1: (2, 0), 3: (2, 4)}
+
+
+def test_backfill_does_not_scan_a_file_of_mixed_months_for_each_of_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merges, "MONTHS_PER_COPY", 5, raising=False)
+    rows = [(f"t{n}", day(f"2024-0{n % 6 + 1}-{n % 29 + 1:02}"), f"u{n % 7}", False, 1, 1) for n in range(3_000)]
+    # Made-up odd rows: copies, an id on both sides of a month's border, and rows without an id, a user or a date.
+    border = [("x", day(date), "ann", False, 1, 1) for date in ("2024-01-24", "2024-01-25", "2024-02-01") * 2]
+    odd = [(None, day("2024-02-01"), "ann"), ("y", day("2024-09-01"), None), ("z", None, "ann")]
+    data_dir = write_tables(tmp_path / "in", bank_transactions=rows + border + [(*row, None, 1, 1) for row in odd])
+    with measured(spark) as work:
+        summary = merges.backfill_trailing_count(spark, data_dir, str(tmp_path / "out"))
+    assert_matches_sql(summary, merges_sql.BACKFILL_TRAILING_COUNT, data_dir)
+    assert work["rows_read"] < 10 * len(rows)
+
+
+def test_backfill_makes_no_copy_of_files_that_are_apart_by_month(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merges, "_copy_by_month", None, raising=False)
+    for month in range(1, 5):
+        data_dir = write_tables(tmp_path, bank_transactions=[("a", day(f"2024-0{month}-28"), "ann", False, 1, 1)])
+    assert_matches_sql(merges.backfill_trailing_count(spark, data_dir), merges_sql.BACKFILL_TRAILING_COUNT, data_dir)
